@@ -1,0 +1,149 @@
+"""Fitting one training set of any size across the cluster, with MLlib wherever it has the algorithm."""
+
+from collections.abc import Callable
+from contextlib import closing
+from functools import partial
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabscout.learners import boosting, in_task, kernel_svm
+from tabscout.learners.blocks import LABEL, ClusterRows, TaskRows, TrainingSet
+from tabscout.learners.pools import Learner
+from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel, NeighbourModel
+from tabscout.operators.encoding import FEATURES
+from tabscout.settings import SEED
+
+# MLlib holds every node of a model in one process, so trees of unlimited depth need a limit here.
+MAX_TREE_DEPTH = 30
+MAX_FOREST_DEPTH = 10
+
+_WEIGHT = "_weight"
+_REGRESSOR = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": PREDICTION}
+_CLASSIFIER = _REGRESSOR | {"probabilityCol": PROBABILITY, "rawPredictionCol": ""}
+
+
+def fit(learner: Learner, training: TrainingSet, seed: int = SEED) -> Transformer:
+    """A pipeline stage that adds ``PREDICTION`` and, for most classifiers, ``PROBABILITY``."""
+    if learner.family not in _FAMILIES:
+        raise ValueError(f"No learner is known by the name '{learner.name}'.")
+    return _FAMILIES[learner.family](training, seed, **learner.params)
+
+
+def fit_by_size(learner: Learner, training: TrainingSet, seed: int = SEED) -> Transformer:
+    """Like ``fit``, but a training set that is small is spared the hundreds of jobs and fitted by one task."""
+    if not training.is_small:
+        return fit(learner, training, seed)
+    n_classes = training.n_classes
+    fitted = training.single_block().map(lambda block: in_task.fit(learner, TaskRows(block), n_classes, seed))
+    return ArrayModel.of(learner.family, n_classes, fitted.collect()[0])
+
+
+def describe_settings(learner: Learner, on_cluster: bool) -> str:
+    """What is really trained for this learner, approximations included."""
+    forest = f"MLlib forest with 32 bins and depth {learner.params.get('depth') or MAX_FOREST_DEPTH}"
+    if learner.params.get("random_cuts"):
+        forest += ", using feature subsets without bootstrap in place of random cuts"
+    methods = {
+        "forest": forest if on_cluster else "exact trees trying the root of the features, or a third for regression",
+        "boosting": f"second-order boosting on up to {boosting.MAX_CUTS + 1} bins with overlapping rounds",
+        "kernel_svm": f"RBF kernel through about {kernel_svm.LANDMARKS} landmarks, with the loss squared",
+    }
+    parameters = ", ".join(f"{name}={value}" for name, value in learner.params.items())
+    return "; ".join(filter(None, [parameters, methods.get(learner.family), learner.scaled and "standardised"]))
+
+
+def _logistic(training: TrainingSet, seed: int, *, iterations: int, balanced: bool = False) -> Transformer:
+    """MLlib averages the loss, so a penalty of half the squared weights is ``1 / n`` on unstandardised ones."""
+    estimator = LogisticRegression(
+        **_CLASSIFIER,
+        family="multinomial",
+        regParam=1 / training.n_rows,
+        standardization=False,
+        maxIter=iterations,
+        tol=1e-10,
+    )
+    return _fit_mllib(estimator, training, balanced)
+
+
+def _linear(training: TrainingSet, seed: int, *, strength: float = 0.0, l1_share: float = 0.0) -> Transformer:
+    """MLlib divides the ridge weight by the label's deviation, which is undone here.
+
+    Plain least squares gets a vanishing ridge, which picks one solution when the indicators are collinear.
+    """
+    deviation = training.rows.agg(F.stddev_pop(LABEL)).first()[0]
+    lasso, ridge = strength * l1_share, (strength * (1 - l1_share) or 1e-11) * (deviation or 1.0)
+    estimator = LinearRegression(
+        **_REGRESSOR,
+        regParam=lasso + ridge,
+        elasticNetParam=lasso / (lasso + ridge),
+        standardization=not strength,
+        maxIter=2000,
+        tol=1e-14,
+    )
+    return estimator.fit(training.rows)
+
+
+def _naive_bayes(training: TrainingSet, seed: int) -> Transformer:
+    if not training.n_classes:
+        raise ValueError("Naive Bayes only classifies; it can't predict a number.")
+    return NaiveBayes(**_CLASSIFIER, modelType="gaussian").fit(training.rows)
+
+
+def _tree(training: TrainingSet, seed: int, *, depth: int = MAX_TREE_DEPTH) -> Transformer:
+    tree = DecisionTreeClassifier(**_CLASSIFIER) if training.n_classes else DecisionTreeRegressor(**_REGRESSOR)
+    return _fit_mllib(tree.setMaxDepth(depth).setSeed(seed), training)
+
+
+def _forest(
+    training: TrainingSet,
+    seed: int,
+    *,
+    trees: int,
+    depth: int = MAX_FOREST_DEPTH,
+    random_cuts: bool = False,
+    balanced: bool = False,
+) -> Transformer:
+    forest = RandomForestClassifier(**_CLASSIFIER) if training.n_classes else RandomForestRegressor(**_REGRESSOR)
+    forest.setParams(numTrees=trees, maxDepth=depth, bootstrap=not random_cuts, seed=seed)
+    return _fit_mllib(forest, training, balanced)
+
+
+def _fit_mllib(estimator: Estimator, training: TrainingSet, balanced: bool = False) -> Transformer:
+    rows = training.partitioned()
+    if training.n_classes:
+        rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": max(training.n_classes, 2)}})
+    if balanced:
+        rows, estimator = _with_class_weights(rows, training), estimator.setWeightCol(_WEIGHT)
+    rows = rows.persist()
+    try:
+        return estimator.fit(rows)
+    finally:
+        rows.unpersist()
+
+
+def _with_class_weights(rows: DataFrame, training: TrainingSet) -> DataFrame:
+    sizes = dict(training.rows.groupBy(LABEL).count().collect())
+    weights = [training.n_rows / (len(sizes) * sizes.get(label, 1)) for label in range(training.n_classes)]
+    return rows.withColumn(_WEIGHT, F.lit(weights)[F.col(LABEL).cast("int")])
+
+
+def _fit_blocks(family: str, algorithm: Callable, training: TrainingSet, seed: int, **params: float) -> ArrayModel:
+    with closing(ClusterRows(training)) as rows:
+        return ArrayModel.of(family, training.n_classes, algorithm(rows, training.n_classes, seed, **params))
+
+
+_FAMILIES = {
+    "logistic": _logistic,
+    "least_squares": _linear,
+    "elastic_net": _linear,
+    "naive_bayes": _naive_bayes,
+    "tree": _tree,
+    "forest": _forest,
+    "boosting": partial(_fit_blocks, "boosting", boosting.fit),
+    "kernel_svm": partial(_fit_blocks, "kernel_svm", kernel_svm.fit),
+    "knn": lambda training, seed, neighbours: NeighbourModel.of(training, neighbours),
+}

@@ -1,0 +1,95 @@
+"""Fitting one small training set inside a task.
+
+A corpus needs tens of fits for each of very many small datasets, and every MLlib fit costs dozens of Spark
+jobs. So Spark hands out the (dataset, fold) pairs that pass ``fits_in_task`` and these functions fit them.
+They answer to the same parameters as their counterparts in ``cluster``, which take all larger sets.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+from tabscout.learners import boosting, kernel_svm, small_forest
+from tabscout.learners.blocks import TaskRows, class_weights
+from tabscout.learners.pools import Learner
+from tabscout.learners.trees import Arrays, softmax
+from tabscout.operators.neighbours import nearest
+
+
+def fit(learner: Learner, rows: TaskRows, n_classes: int, seed: int) -> Arrays:
+    if learner.family not in _FAMILIES:
+        raise ValueError(f"No learner is known by the name '{learner.name}'.")
+    return _FAMILIES[learner.family][0](rows, n_classes, seed, **learner.params)
+
+
+def score(family: str, model: Arrays, x: np.ndarray) -> np.ndarray:
+    """A column of probabilities per class, or a single column of predicted values."""
+    return _FAMILIES[family][1](model, x)
+
+
+def _fit_logistic(rows: TaskRows, n_classes: int, seed: int, *, iterations: int, balanced: bool = False) -> Arrays:
+    """Multinomial log loss plus half the squared weights, stepping by Böhning's bound on the curvature."""
+    centre, y = rows.block["x"].mean(axis=0), rows.block["y"]
+    x = np.hstack([rows.block["x"] - centre, np.ones((len(y), 1))])
+    weighted, is_class = x.T * (class_weights(y) if balanced else 1.0), y[:, None] == np.arange(n_classes)
+    penalised = np.append(np.ones(len(centre)), 0.0)
+    inverse = np.linalg.inv(weighted @ x / 2 + np.diag(penalised))
+
+    def step(weights: np.ndarray) -> np.ndarray:
+        return weights - inverse @ (weighted @ (softmax(x @ weights, axis=1) - is_class) + penalised[:, None] * weights)
+
+    weights = _accelerate(step, np.zeros((x.shape[1], n_classes)), iterations)
+    return {"centre": centre, "weights": weights[:-1], "intercept": weights[-1]}
+
+
+def _fit_linear(rows: TaskRows, n_classes: int, seed: int, *, strength: float = 0.0, l1_share: float = 0.0) -> Arrays:
+    """Least squares or, with a ``strength``, the elastic net by proximal gradient steps."""
+    centre, mean = rows.block["x"].mean(axis=0), rows.block["y"].mean()
+    x, y = rows.block["x"] - centre, rows.block["y"][:, None] - mean
+    if not strength:
+        return {"centre": centre, "weights": np.linalg.lstsq(x, y)[0], "intercept": np.array([mean])}
+    gram, pull = x.T @ x / len(y) + strength * (1 - l1_share) * np.eye(len(centre)), x.T @ y / len(y)
+    rate = 1 / np.linalg.eigvalsh(gram)[-1]
+
+    def step(weights: np.ndarray) -> np.ndarray:
+        moved, shrink = weights - rate * (gram @ weights - pull), rate * strength * l1_share
+        return moved - moved.clip(-shrink, shrink)
+
+    return {"centre": centre, "weights": _accelerate(step, np.zeros_like(pull), 1000), "intercept": np.array([mean])}
+
+
+def _accelerate(step: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, iterations: int) -> np.ndarray:
+    """Repeat ``step`` with Nesterov's momentum, which restarts whenever it overshoots."""
+    ahead, streak = weights, 0
+    for _ in range(iterations):
+        moved = step(ahead)
+        if np.abs(moved - ahead).max() <= 1e-6 * np.abs(moved).max():
+            return moved
+        streak = 0 if np.vdot(ahead - moved, moved - weights) > 0 else streak + 1
+        ahead, weights = moved + streak / (streak + 3) * (moved - weights), moved
+    return weights
+
+
+def _score_linear(model: Arrays, x: np.ndarray) -> np.ndarray:
+    return (x - model["centre"]) @ model["weights"] + model["intercept"]
+
+
+def _fit_knn(rows: TaskRows, n_classes: int, seed: int, *, neighbours: int) -> Arrays:
+    y = rows.block["y"][:, None]
+    return {"x": rows.block["x"], "votes": y == np.arange(n_classes) if n_classes else y, "k": np.array(neighbours)}
+
+
+def _score_knn(model: Arrays, x: np.ndarray) -> np.ndarray:
+    return model["votes"][nearest(x, model["x"], int(model["k"]))[0]].mean(axis=1)
+
+
+_FAMILIES = {
+    "forest": (small_forest.fit, small_forest.score),
+    "tree": (small_forest.fit, small_forest.score),
+    "boosting": (boosting.fit, boosting.score),
+    "kernel_svm": (kernel_svm.fit, kernel_svm.score),
+    "logistic": (_fit_logistic, lambda model, x: softmax(_score_linear(model, x), axis=1)),
+    "least_squares": (_fit_linear, _score_linear),
+    "elastic_net": (_fit_linear, _score_linear),
+    "knn": (_fit_knn, _score_knn),
+}

@@ -1,0 +1,66 @@
+"""Support-vector machines with an RBF kernel, fitted in a few scans.
+
+The kernel is approximated through a few hundred landmark rows (Williams and Seeger, 2001). With the squared
+hinge or squared ε-insensitive loss, a Newton step is a ridge regression on the current support vectors
+(Chapelle, 2007), for which each block sends one Gram matrix per class.
+"""
+
+from functools import partial
+
+import numpy as np
+
+from tabscout.learners.blocks import Block, Rows
+from tabscout.learners.trees import Arrays, softmax
+
+LANDMARKS = 300
+NEWTON_STEPS = 6
+TUBE = 0.1
+
+
+def fit(rows: Rows, n_classes: int, seed: int, *, cost: float) -> Arrays:
+    """One machine per class against the rest, with gamma = 1 / (features × variance of all cells)."""
+    sample = rows.sample(LANDMARKS, seed)
+    landmarks = np.unique(sample["x"], axis=0)
+    cells, total, squares = rows.total(lambda block: [block["x"].size, block["x"].sum(), (block["x"] ** 2).sum()])
+    variance = squares / cells - (total / cells) ** 2
+    model = {"landmarks": landmarks, "gamma": np.array(1 / (landmarks.shape[1] * variance) if variance > 0 else 1.0)}
+    rows.update(lambda block: {"x": _similarities(model, block["x"]), "y": block["y"]})
+
+    # The last weight is the intercept, which is free. The ridge only keeps near-equal landmarks solvable.
+    penalty = np.pad(_similarities(model, landmarks)[:, :-1], (0, 1)) / (2 * cost)
+    penalty += np.eye(len(penalty)) * max(1e-8, 1e-12 * rows.count)
+    weights = np.zeros((len(penalty), n_classes if n_classes > 2 else 1))
+    weights[-1] = 0.0 if n_classes else sample["y"].mean()
+    for _ in range(NEWTON_STEPS):
+        grams, pulls = rows.total(partial(_support_sums, weights, n_classes))
+        step = np.linalg.solve(grams + penalty, (pulls - penalty @ weights).T[:, :, None])[:, :, 0].T
+        weights = weights + step
+        if np.abs(step).max() <= 1e-4 * np.abs(weights).max():
+            break
+    return model | {"weights": weights, "n_classes": np.array(n_classes)}
+
+
+def score(model: Arrays, x: np.ndarray) -> np.ndarray:
+    margins = _similarities(model, x) @ model["weights"]
+    if model["n_classes"] == 2:
+        margins = np.hstack([-margins, margins])
+    return softmax(margins, axis=1) if model["n_classes"] else margins
+
+
+def _similarities(model: Arrays, x: np.ndarray) -> np.ndarray:
+    """The kernel between each row and each landmark, followed by a column of ones."""
+    landmarks = model["landmarks"]
+    distances = (x**2).sum(axis=1)[:, None] - 2 * x @ landmarks.T + (landmarks**2).sum(axis=1)
+    return np.hstack([np.exp(-model["gamma"] * distances.clip(min=0)), np.ones((len(x), 1))])
+
+
+def _support_sums(weights: np.ndarray, n_classes: int, block: Block) -> list[np.ndarray]:
+    x, y = block["x"], block["y"][:, None]
+    if n_classes:
+        sign = np.where(y == np.arange(n_classes)[-weights.shape[1] :], 1.0, -1.0)
+        shortfall = sign * (1 - sign * (x @ weights)).clip(min=0)
+    else:
+        error = y - x @ weights
+        shortfall = error - error.clip(-TUBE, TUBE)
+    supports = (x[column != 0] for column in shortfall.T)
+    return [np.stack([support.T @ support for support in supports]), x.T @ shortfall]

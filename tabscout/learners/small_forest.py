@@ -1,0 +1,113 @@
+"""Forests and single trees for training sets that fit in one task. Larger ones go to MLlib."""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+
+from tabscout.learners.blocks import TaskRows, class_weights
+from tabscout.learners.trees import Arrays, join_levels, leaf_values
+
+# Trees are grown together, level by level, in batches of about this many (tree, row, feature) cells.
+CELLS_PER_BATCH = 2**22
+
+
+def fit(
+    rows: TaskRows,
+    n_classes: int,
+    seed: int,
+    *,
+    trees: int = 1,
+    depth: int | None = None,
+    random_cuts: bool = False,
+    balanced: bool = False,
+) -> Arrays:
+    """A random forest or, with ``random_cuts``, extremely randomized trees. A single tree sees everything."""
+    x, y, random = rows.block["x"], rows.block["y"], np.random.default_rng(seed % 2**32)
+    (n, width), centre = x.shape, 0.0 if n_classes else y.mean()
+    targets = y == np.arange(n_classes)[:, None] if n_classes else y - centre
+    stats = np.vstack([np.ones(n), targets]) * (class_weights(y) if balanced else 1.0)
+    ordered = np.sort(x, axis=0)
+    ranks = np.stack([np.searchsorted(ordered[:, no], x[:, no]) for no in range(width)], axis=1).astype(np.uint16)
+    tries = width if trees == 1 else math.ceil(math.sqrt(width) if n_classes else width / 3)
+    find_cuts = partial(_find_cuts, tries, random, random_cuts)
+
+    levels, batch = [], max(1, CELLS_PER_BATCH // (n * max(width, 8 * len(stats))))
+    for grown in range(0, trees, batch):
+        rows.check_time()
+        copies = np.ones((min(batch, trees - grown), n))
+        if trees > 1 and not random_cuts:
+            copies = random.multinomial(n, np.full(n, 1 / n), len(copies))
+        levels += _grow(ranks, y, stats, copies, depth or n, find_cuts)
+    model = join_levels(levels)
+    halfway = np.vstack([ordered[:-1] / 2 + ordered[1:] / 2, np.full(width, np.inf)])
+    threshold = halfway[model.pop("cut"), model["feature"]]
+    return model | {"threshold": threshold, "centre": np.array(centre)}
+
+
+def score(model: Arrays, x: np.ndarray) -> np.ndarray:
+    return model["centre"] + np.vstack([values.mean(axis=1, dtype=float) for values in leaf_values(model, x)])
+
+
+def _grow(
+    ranks: np.ndarray, y: np.ndarray, stats: np.ndarray, copies: np.ndarray, depth: int, find_cuts: Callable
+) -> Iterator[Arrays]:
+    """Yield the levels of one tree per row of ``copies``, which says how often the tree drew each data row."""
+    (node, row), roots, no_cut = np.nonzero(copies), np.arange(len(copies)), len(y) - 1
+    weighted = stats.take(row, axis=1) * copies[node, row]
+    while len(row):
+        depth, n_nodes = depth - 1, node[-1] + 1
+        feature, cut = np.zeros(n_nodes, int), np.full(n_nodes, no_cut)
+        split, feature[split], cut[split] = find_cuts(ranks.take(row, axis=0), node, weighted)
+        exits = 2 * node + (ranks[row, feature[node]] > cut[node])
+        sums = np.stack([np.bincount(exits, part, 2 * n_nodes) for part in weighted])
+        some_label = np.zeros(2 * n_nodes)
+        some_label[exits] = y[row]
+        impure = np.bincount(exits, y[row] != some_label[exits], 2 * n_nodes) > 0
+        grows = impure & np.repeat(cut != no_cut, 2) & (depth > 0)
+        child, value = np.where(grows, grows.cumsum() - 1, -1), sums[1:] / np.maximum(sums[0], 1e-300)
+        yield {"roots": roots, "feature": feature, "cut": cut, "child": child, "value": value.T.astype(np.float32)}
+        inner = np.flatnonzero(grows[exits])
+        inner = inner[np.argsort(exits[inner], kind="stable")]
+        node, row, weighted, roots = child[exits[inner]], row[inner], weighted.take(inner, axis=1), roots[:0]
+
+
+def _find_cuts(
+    tries: int, random: np.random.Generator, random_cuts: bool, ranks: np.ndarray, node: np.ndarray, weighted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes that can be split, each with the best feature and rank among ``tries`` random features."""
+    starts, width = np.flatnonzero(np.diff(node, prepend=-1) > 0), ranks.shape[1]
+    differs = np.packbits(ranks != ranks[starts].take(node, axis=0), axis=1)
+    varying = np.unpackbits(np.bitwise_or.reduceat(differs, starts), axis=1, count=width).view(bool)
+    # A node whose drawn features are all constant goes on to the first one that varies.
+    turns = ((random.permutation(width) + random.integers(width, size=(64, 1))) % width).astype(np.int32)
+    turn = np.where(varying, turns[random.integers(len(turns), size=len(starts))], width)
+    tried = varying & (turn <= np.maximum(tries - 1, turn.min(axis=1, keepdims=True)))
+
+    # A feature's lowest value always goes left, which leaves most one-hot cells out of the sort.
+    cells = np.flatnonzero(tried.take(node, axis=0) & (ranks > 0))
+    entry = cells // width
+    keys = (cells + (node[entry] - entry) * width) << 16 | ranks.take(cells)
+    order = np.argsort(keys)
+    keys, entry = keys[order], entry[order]
+
+    # Every distinct rank of a (node, feature) trial starts a right side, if that leaves a row on the left.
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1) > 0)
+    opens = np.diff(keys[firsts] >> 16, prepend=-1) > 0
+    ends = np.append(firsts[opens][1:], len(keys))[opens.cumsum() - 1]
+    usable = np.flatnonzero(ends - firsts < np.diff(starts, append=len(node))[node[entry[firsts]]])
+    if random_cuts:
+        trials = np.flatnonzero(np.diff(ends[usable], prepend=-1) > 0)
+        usable = usable[trials + random.integers(np.diff(trials, append=len(usable)))]
+    firsts, ends = firsts[usable], ends[usable]
+    below, above = np.where(opens[usable], 0, keys[firsts - 1] & 0xFFFF), keys[firsts] & 0xFFFF
+
+    at, running = node[entry[firsts]], np.zeros((len(weighted), len(keys) + 1))
+    np.cumsum(weighted.take(entry, axis=1), axis=1, out=running[:, 1:])
+    right = running.take(ends, axis=1) - running.take(firsts, axis=1)
+    left = np.add.reduceat(weighted, starts, axis=1).take(at, axis=1) - right
+    purity, best = sum((side[1:] ** 2).sum(axis=0) / side[0] for side in (left, right)), np.zeros(len(starts))
+    np.maximum.at(best, at, purity)
+    wins = np.flatnonzero(purity == best[at])
+    return at[wins], (keys[firsts[wins]] >> 16) % width, (below[wins] + above[wins]) // 2
