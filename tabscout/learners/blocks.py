@@ -1,92 +1,43 @@
-"""Training rows as NumPy blocks, for the iterative learners that MLlib lacks.
-
-Such a learner only ever samples rows, sums a statistic over them, or updates per-row state. ``ClusterRows``
-does each of these as a Spark job. ``TaskRows`` does them in place, for a training set that is known to be
-small and is one of many being fitted at once. Both lead to the same model.
-"""
+"""Training rows as NumPy blocks of ``x``, ``y`` and ``row_id``, for the iterative learners that MLlib lacks."""
 
 import math
-import pickle
 import time
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tabscout.operators.encoding import FEATURES
-from tabscout.runtime import as_matrix, shared_folder, ship_package
-
-LABEL = "_label"
-GROUP = "_group"
-
-# A training set within both bounds may be fitted inside one task: 64 MB as a dense matrix.
-MAX_TASK_ROWS = 2**15
-MAX_TASK_CELLS = 2**23
-# A set that is fitted across the cluster is cut into this many blocks at least, unless they would be tiny.
-MIN_BLOCKS = 8
-MIN_BLOCK_ROWS = 2_000
-
-# Updates are replayed from the last cached state, and that state is rebuilt from the last checkpoint.
-UPDATES_PER_CACHE = 4
-UPDATES_PER_CHECKPOINT = 32
 
 type Block = dict[str, np.ndarray]
 
 
-def fits_in_task(n_rows: int | Column, width: int | Column) -> bool | Column:
-    return (n_rows <= MAX_TASK_ROWS) & (n_rows * width <= MAX_TASK_CELLS)
-
+class Rows(Protocol):
+    """All that an iterative learner may do with its rows.
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Rows with a ``row_id``, ``FEATURES`` and ``LABEL``: a class index, or a number if ``n_classes`` is 0.
-
-    If they also have a ``GROUP``, the labels are grades by which to rank the rows of each group.
+    ``ClusterRows`` turns each of these into a Spark job. ``TaskRows`` does them in place, for a training set
+    that is known to be small and is one of many being fitted at once. Both lead to the same model.
     """
 
-    rows: DataFrame
-    n_rows: int
-    width: int
-    n_classes: int
-
-    @property
-    def is_small(self) -> bool:
-        return fits_in_task(self.n_rows, self.width + self.n_classes)
-
-    def partitioned(self) -> DataFrame:
-        """The rows in a layout that depends only on their ids, which makes seeded fits repeatable."""
-        needed = math.ceil(self.n_rows * (self.width + self.n_classes) / MAX_TASK_CELLS)
-        count = max(needed, min(MIN_BLOCKS, math.ceil(self.n_rows / MIN_BLOCK_ROWS)))
-        return self.rows.repartition(count, self._order[0]).sortWithinPartitions(*self._order)
+    count: int
 
-    def blocks(self) -> RDD:
-        return _as_blocks(self.partitioned())
+    def sample(self, size: int, seed: int) -> Block:
+        """About ``size`` rows, for choosing thresholds or landmarks."""
 
-    def single_block(self) -> RDD:
-        if not self.is_small:
-            raise ValueError(f"{self.n_rows} rows of {self.width} features don't fit in one task.")
-        return _as_blocks(self.rows.repartition(1).sortWithinPartitions(*self._order))
+    def total(self, measure: Callable[[Block], Sequence]) -> Sequence:
+        """The sum over all blocks of each array that ``measure`` returns."""
 
-    @property
-    def _order(self) -> list[str]:
-        return [GROUP, "row_id"] if GROUP in self.rows.columns else ["row_id"]
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace each block by ``change(block)``, which must be repeatable and leave its argument alone."""
 
 
 class TaskRows:
-    """One block of ``x``, ``y`` and ``row_id``, held by the task that fits it."""
+    """The ``Rows`` of a single block, held by the task that fits it within so many ``seconds``."""
 
     def __init__(self, block: Block, seconds: float | None = None):
         self.block, self.count = block, len(block["y"])
         self._deadline = math.inf if seconds is None else time.monotonic() + seconds
 
     def sample(self, size: int, seed: int) -> Block:
-        return _joined([_drawn(size / self.count, seed, self.block)])
+        return joined([drawn(size / self.count, seed, self.block)])
 
     def total(self, measure: Callable[[Block], Sequence]) -> Sequence:
         self.check_time()
@@ -100,44 +51,6 @@ class TaskRows:
             raise TimeoutError("timeout")
 
 
-class ClusterRows:
-    """Blocks spread over the cluster. This is an RDD because each pass updates opaque per-partition state."""
-
-    def __init__(self, training: TrainingSet):
-        shared_folder(training.rows.sparkSession)
-        self.count, self._updates = training.n_rows, 0
-        self._blocks = training.blocks().persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [self._blocks]
-        self._tree_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), 32)))
-
-    def sample(self, size: int, seed: int) -> Block:
-        """About ``size`` rows, for choosing thresholds or landmarks."""
-        return _joined(self._blocks.map(partial(_drawn, size / self.count, seed)).collect())
-
-    def total(self, measure: Callable[[Block], Sequence]) -> Sequence:
-        """The sum over all blocks of each array that ``measure`` returns."""
-        totals = self._blocks.map(measure).treeReduce(_added, self._tree_depth)
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
-        return totals
-
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace each block by ``change(block)``, which must be repeatable. It runs with the next total."""
-        self._blocks = self._blocks.map(change)
-        if self._updates % UPDATES_PER_CACHE == 0:
-            self._cached.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
-        if self._updates and self._updates % UPDATES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
-        self._updates += 1
-
-    def close(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
-
-type Rows = TaskRows | ClusterRows
-
-
 def uniform(row_ids: np.ndarray, *seeds: int) -> np.ndarray:
     """A number from 0 to 1 per row that depends only on its id and the seeds (SplitMix64's mixing function)."""
     bits = row_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(hash(seeds) % 2**64)
@@ -146,34 +59,22 @@ def uniform(row_ids: np.ndarray, *seeds: int) -> np.ndarray:
     return (bits >> np.uint64(11)) / 2.0**53
 
 
-def class_weights(y: np.ndarray) -> np.ndarray:
-    """Row weights under which all classes weigh the same and the rows 1 on average."""
-    _, label, sizes = np.unique(y, return_inverse=True, return_counts=True)
-    return len(y) / (len(sizes) * sizes[label])
-
-
-def _as_blocks(rows: DataFrame) -> RDD:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if found := list(batches):
-            table = pa.Table.from_batches(found)
-            block = {name: table[name].to_numpy() for name in table.column_names[1:]} | {"x": as_matrix(table["x"])}
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    ship_package(rows.sparkSession)
-    group = [F.col(GROUP).alias("group")] if GROUP in rows.columns else []
-    columns = rows.select(vector_to_array(FEATURES).alias("x"), F.col(LABEL).alias("y"), "row_id", *group)
-    return columns.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _drawn(share: float, seed: int, block: Block) -> Block:
+def drawn(share: float, seed: int, block: Block) -> Block:
     chosen = uniform(block["row_id"], seed) < share
     return {name: values[chosen] for name, values in block.items()}
 
 
-def _joined(samples: Sequence[Block]) -> Block:
-    order = np.argsort(np.concatenate([sample["row_id"] for sample in samples]))
-    return {name: np.concatenate([sample[name] for sample in samples])[order] for name in samples[0]}
+def joined(blocks: Sequence[Block]) -> Block:
+    """The rows of several blocks in the order of their ids."""
+    order = np.argsort(np.concatenate([block["row_id"] for block in blocks]))
+    return {name: np.concatenate([block[name] for block in blocks])[order] for name in blocks[0]}
 
 
-def _added(left: Sequence, right: Sequence) -> list:
+def added(left: Sequence, right: Sequence) -> list:
     return [a + b for a, b in zip(left, right, strict=True)]
+
+
+def class_weights(y: np.ndarray) -> np.ndarray:
+    """Row weights under which all classes weigh the same and the rows 1 on average."""
+    _, label, sizes = np.unique(y, return_inverse=True, return_counts=True)
+    return len(y) / (len(sizes) * sizes[label])

@@ -171,7 +171,8 @@ def _ordered_pairs(group: np.ndarray, grade: np.ndarray) -> Block:
     inside = other < np.searchsorted(group, group, "right")[:, None]
     better, place = np.nonzero(inside & (gain[:, None] > gain.take(other, mode="clip")))
     worse = first[better] + place
-    return {"first": first, "better": better, "worse": worse, "stake": (gain[better] - gain[worse]) / ideal[first[better]]}
+    stake = (gain[better] - gain[worse]) / ideal[first[better]]
+    return {"first": first, "better": better, "worse": worse, "stake": stake}
 
 
 def _ranking_derivatives(block: Block) -> tuple[np.ndarray, np.ndarray]:

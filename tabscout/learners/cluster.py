@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.learners import boosting, in_task, kernel_svm
-from tabscout.learners.blocks import LABEL, ClusterRows, TaskRows, TrainingSet
+from tabscout.learners.blocks import TaskRows
 from tabscout.learners.pools import Learner
 from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel, NeighbourModel
+from tabscout.learners.training_set import LABEL, ClusterRows, TrainingSet
 from tabscout.operators.encoding import FEATURES
 from tabscout.settings import SEED
 
@@ -38,7 +39,7 @@ def fit_by_size(learner: Learner, training: TrainingSet, seed: int = SEED) -> Tr
     if not training.is_small:
         return fit(learner, training, seed)
     n_classes = training.n_classes
-    fitted = training.single_block().map(lambda block: in_task.fit(learner, TaskRows(block), n_classes, seed))
+    fitted = training.blocks(1).map(lambda block: in_task.fit(learner, TaskRows(block), n_classes, seed))
     return ArrayModel.of(learner.family, n_classes, fitted.collect()[0])
 
 

@@ -15,13 +15,13 @@ class Learner(NamedTuple):
     scaled: bool = False
 
 
-_SHARES = {"row_share": 0.9, "feature_share": 0.85}
+_STOCHASTIC = {"row_share": 0.9, "feature_share": 0.85, "min_weight": 1}
 
-RANKER = Learner("ranker", "boosting", {"rounds": 220, "depth": 5, "rate": 0.05, "min_weight": 3, **_SHARES})
-BASELINE_BOOSTING = Learner("boosting", "boosting", {"rounds": 220, "depth": 5, "rate": 0.05, "min_weight": 1, **_SHARES})
+RANKER = Learner("ranker", "boosting", {"rounds": 220, "depth": 5, "rate": 0.05, **_STOCHASTIC, "min_weight": 3})
+BASELINE_BOOSTING = Learner("boosting", "boosting", {"rounds": 220, "depth": 5, "rate": 0.05, **_STOCHASTIC})
 STACKED_LEARNERS = (
     Learner("forest", "forest", {"trees": 250, "balanced": True}),
-    Learner("boosting", "boosting", {"rounds": 160, "depth": 4, "rate": 0.06, "min_weight": 1, **_SHARES}),
+    Learner("boosting", "boosting", {"rounds": 160, "depth": 4, "rate": 0.06, **_STOCHASTIC}),
 )
 STACKING_JUDGE = Learner("logistic_regression", "logistic", {"iterations": 1200})
 QUICK_FOREST = Learner("random_forest", "forest", {"trees": 50})
@@ -40,19 +40,19 @@ def cross_validation_pool(task: str) -> dict[str, Learner]:
         Learner("histogram_boosting", "boosting", {"rounds": 100, "depth": 6, "rate": 0.06, "min_rows": 20}),
         Learner("kernel_svm", "kernel_svm", {"cost": 1.0}, scaled=True),
         Learner("knn", "knn", {"neighbours": 7}, scaled=True),
-        Learner("stochastic_boosting", "boosting", {"rounds": rounds, "depth": 6, "rate": 0.05, "min_weight": 1, **_SHARES}),
+        Learner("stochastic_boosting", "boosting", {"rounds": rounds, "depth": 6, "rate": 0.05, **_STOCHASTIC}),
     )
 
 
 def holdout_pool(task: str) -> dict[str, Learner]:
     """The quick pool, for checking a recommendation on a single split."""
-    shares = {"row_share": 0.9, "feature_share": 0.9}
+    shares = _STOCHASTIC | {"feature_share": 0.9}
     return _by_name(
         _linear(task, iterations=400),
         Learner("random_forest", "forest", {"trees": 120, "depth": 10}),
         Learner("gradient_boosting", "boosting", {"rounds": 100, "depth": 3, "rate": 0.1}),
         Learner("decision_tree", "tree", {"depth": 8}),
-        Learner("stochastic_boosting", "boosting", {"rounds": 80, "depth": 4, "rate": 0.1, "min_weight": 1, **shares}),
+        Learner("stochastic_boosting", "boosting", {"rounds": 80, "depth": 4, "rate": 0.1, **shares}),
     )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.learners import cluster
-from tabscout.learners.blocks import GROUP, LABEL, TrainingSet
 from tabscout.learners.pools import RANKER, Learner
 from tabscout.learners.stages import ArrayModel
+from tabscout.learners.training_set import GROUP, LABEL, TrainingSet
 from tabscout.operators import ranking
 from tabscout.operators.encoding import FEATURES, Encoding, NumberCoding, number_coding, number_fills
 from tabscout.operators.runs import PROFILE_MEANS, profiles, scored

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+from numpy.random import Generator
 
 from tabscout.learners.blocks import TaskRows, class_weights
 from tabscout.learners.trees import Arrays, join_levels, leaf_values
@@ -74,7 +75,7 @@ def _grow(
 
 
 def _find_cuts(
-    tries: int, random: np.random.Generator, random_cuts: bool, ranks: np.ndarray, node: np.ndarray, weighted: np.ndarray
+    tries: int, random: Generator, random_cuts: bool, ranks: np.ndarray, node: np.ndarray, weighted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes that can be split, each with the best feature and rank among ``tries`` random features."""
     starts, width = np.flatnonzero(np.diff(node, prepend=-1) > 0), ranks.shape[1]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscout.learners import in_task
-from tabscout.learners.blocks import LABEL, TrainingSet
+from tabscout.learners.training_set import LABEL, TrainingSet
 from tabscout.learners.trees import Arrays
 from tabscout.operators.encoding import FEATURES
 from tabscout.operators.neighbours import nearest_neighbours

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tabscout.functions.values import finite, named
 from tabscout.learners import cluster
-from tabscout.learners.blocks import LABEL, TrainingSet
 from tabscout.learners.pools import Learner
 from tabscout.learners.stages import PREDICTION, ArrayModel
+from tabscout.learners.training_set import LABEL, TrainingSet
 from tabscout.operators.encoding import FEATURES, CategoryCoding, Encoding, Fill, fit_encodings
 from tabscout.operators.tables import ROW_ID, column_types
 from tabscout.runtime import collect_bounded, concurrently

@@ -1,0 +1,109 @@
+"""Encoded training rows, and their layout on the cluster."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabscout.learners.blocks import Block, added, drawn, joined
+from tabscout.operators.encoding import FEATURES
+from tabscout.runtime import as_matrix, shared_folder, ship_package
+
+LABEL = "_label"
+GROUP = "_group"
+
+# A training set within both bounds may be fitted inside one task: 64 MB as a dense matrix.
+MAX_TASK_ROWS = 2**15
+MAX_TASK_CELLS = 2**23
+# A set that is fitted across the cluster is cut into this many blocks at least, unless they would be tiny.
+MIN_BLOCKS = 8
+MIN_BLOCK_ROWS = 2_000
+
+# Updates are replayed from the last cached state, and that state is rebuilt from the last checkpoint.
+UPDATES_PER_CACHE = 4
+UPDATES_PER_CHECKPOINT = 32
+# No task, and not the application either, receives the totals of more than about this many others.
+TOTALS_PER_MERGE = 32
+
+
+def fits_in_task(n_rows: int | Column, width: int | Column) -> bool | Column:
+    return (n_rows <= MAX_TASK_ROWS) & (n_rows * width <= MAX_TASK_CELLS)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows with a ``row_id``, ``FEATURES`` and ``LABEL``: a class index, or a number if ``n_classes`` is 0.
+
+    If they also have a ``GROUP``, the labels are grades by which to rank the rows of each group.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    width: int
+    n_classes: int
+
+    @property
+    def is_small(self) -> bool:
+        return fits_in_task(self.n_rows, self.width + self.n_classes)
+
+    def partitioned(self, count: int | None = None) -> DataFrame:
+        """The rows in a layout that depends only on their ids, which makes seeded fits repeatable."""
+        needed = max(self.n_rows * (self.width + self.n_classes) / MAX_TASK_CELLS, self.n_rows / (2 * MAX_TASK_ROWS))
+        count = count or math.ceil(max(needed, min(MIN_BLOCKS, self.n_rows / MIN_BLOCK_ROWS)))
+        order = [GROUP, "row_id"] if GROUP in self.rows.columns else ["row_id"]
+        return self.rows.repartition(count, order[0]).sortWithinPartitions(*order)
+
+    def blocks(self, count: int | None = None) -> RDD:
+        """One ``Block`` per partition that has rows."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if found := list(batches):
+                table = pa.Table.from_batches(found)
+                block = {name: table[name].to_numpy() for name in table.column_names[1:]}
+                yield pa.record_batch({"block": [pickle.dumps(block | {"x": as_matrix(table["x"])})]})
+
+        ship_package(self.rows.sparkSession)
+        columns = [vector_to_array(FEATURES).alias("x"), F.col(LABEL).alias("y"), "row_id"]
+        if GROUP in self.rows.columns:
+            columns.append(F.col(GROUP).alias("group"))
+        rows = self.partitioned(count).select(columns)
+        return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+class ClusterRows:
+    """The ``Rows`` of a training set of any size. They are an RDD because every pass updates opaque state."""
+
+    def __init__(self, training: TrainingSet):
+        shared_folder(training.rows.sparkSession)
+        self.count, self._updates = training.n_rows, 0
+        self._blocks = training.blocks().persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached = [self._blocks]
+        self._tree_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), TOTALS_PER_MERGE)))
+
+    def sample(self, size: int, seed: int) -> Block:
+        return joined(self._blocks.map(partial(drawn, size / self.count, seed)).collect())
+
+    def total(self, measure: Callable[[Block], Sequence]) -> Sequence:
+        totals = self._blocks.map(measure).treeReduce(added, self._tree_depth)
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        return totals
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        self._blocks = self._blocks.map(change)
+        if self._updates % UPDATES_PER_CACHE == 0:
+            self._cached.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        if self._updates and self._updates % UPDATES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+        self._updates += 1
+
+    def close(self) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()

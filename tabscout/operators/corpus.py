@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscout.functions.targets import is_classification, task_type
@@ -16,6 +16,7 @@ from tabscout.settings import NUMBER_TYPES, NUMERIC_TYPES
 # Up to this many columns in all, a few numbers per column are small enough to broadcast.
 MAX_BROADCAST_COLUMNS = 200_000
 
+COLUMN = ["dataset_id", "col_no"]
 LABEL = ("label_number", "label_text")
 
 
@@ -54,6 +55,10 @@ class Corpus:
     rows: DataFrame
     column_bound: int
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
     @cached_property
     def hot(self) -> HotKeys:
         """The datasets that are too large for one task."""
@@ -70,16 +75,13 @@ class Corpus:
         return materialize(target_summary(self))
 
     def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows with facts about their dataset or its columns, without sending a dataset to one task."""
+        """Join rows with facts about their dataset or its columns, without sending a dataset to one task.
+
+        With too many columns to broadcast, the rows keep their salt, so that a further join needn't move them again.
+        """
         if self.column_bound <= MAX_BROADCAST_COLUMNS:
             return rows.join(F.broadcast(lookup), "dataset_id", how)
-        return self.hot.join(rows, lookup, ["dataset_id"], "row_id", how)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows in long runs of one dataset. With few datasets every partition has such runs without a shuffle."""
-        if self.column_bound > MAX_BROADCAST_COLUMNS:
-            rows = self.hot.salted(rows, "row_id").repartition("dataset_id", SALT).drop(SALT)
-        return rows.sortWithinPartitions("dataset_id")
+        return self._salted(rows).join(self.hot.replicated(lookup), ["dataset_id", SALT], how)
 
     def only(self, datasets: DataFrame) -> Self:
         """The datasets that occur in ``datasets``, which has at most one row for each dataset of the corpus."""
@@ -90,18 +92,26 @@ class Corpus:
     def materialized(self) -> Self:
         """The same corpus, computed once. For one that is derived and will be scanned several times."""
         steps = [partial(materialize, self.columns), partial(materialize, self.rows)]
-        return type(self)(*concurrently(self.rows.sparkSession, steps), self.column_bound)
+        return type(self)(*concurrently(self.spark, steps), self.column_bound)
 
     def sizes(self) -> DataFrame:
         return self.rows.groupBy("dataset_id").agg(F.count("*").alias("n_rows"))
 
-    def numbers(self, columns: DataFrame) -> DataFrame:
-        """One row per ``value`` of the given numeric columns, along with their other fields."""
-        return self._values(columns, number_at(F.col("col_no")))
+    def numbers(self) -> DataFrame:
+        """One ``(dataset_id, col_no, value)`` per number in any position, whatever is declared there.
 
-    def texts(self, columns: DataFrame) -> DataFrame:
-        """One row per ``value`` of the given categorical columns, along with their other fields."""
-        return self._values(columns, text_at(F.col("col_no")))
+        Aggregating these first and joining the columns afterwards spares the rows a join.
+        """
+        return self._values("nums", finite("value"))
+
+    def texts(self) -> DataFrame:
+        """Like ``numbers``, for the texts."""
+        return self._values("txts", F.col("value"))
+
+    def numbers_of(self, columns: DataFrame) -> DataFrame:
+        """One row per ``value`` of the given numeric columns, along with their other fields."""
+        cells = self.attach(self.rows, columns).withColumn("value", number_at(F.col("col_no")))
+        return cells.where(F.col("value").isNotNull()).select(*columns.columns, "value")
 
     def with_labels(self) -> DataFrame:
         """The rows of the datasets that have a target, with its cell as ``label_number`` or ``label_text``."""
@@ -142,9 +152,12 @@ class Corpus:
         renumbered = F.row_number().over(Window.partitionBy("dataset_id").orderBy(order)) - 1
         return replace(self, columns=columns.select(self.columns.columns).withColumn("col_no", renumbered), rows=rows)
 
-    def _values(self, columns: DataFrame, value: Column) -> DataFrame:
-        cells = self.attach(self.rows, columns).withColumn("value", value)
-        return cells.where(F.col("value").isNotNull()).drop("nums", "txts")
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        return rows if SALT in rows.columns else self.hot.salted(rows, "row_id")
+
+    def _values(self, cells: str, value: Column) -> DataFrame:
+        places = self.rows.select("dataset_id", F.posexplode(cells).alias("col_no", "value"))
+        return places.withColumn("value", value).where(F.col("value").isNotNull())
 
 
 def has_label() -> Column:
@@ -161,7 +174,7 @@ def cell_totals(rows: DataFrame) -> DataFrame:
         "dataset_id", or_zero("place").alias("col_no"), finite(F.col("cell.nums")).alias("number"), "cell.txts"
     )
     digest = F.when(F.col("txts").isNotNull(), F.xxhash64("txts"))
-    return cells.groupBy("dataset_id", "col_no").agg(
+    return cells.groupBy(COLUMN).agg(
         F.count("*").alias("rows_seen"),
         F.count("number").alias("numbers"),
         F.count_if(F.col("number") == 0).alias("zeros"),
@@ -179,7 +192,7 @@ def declared_stats(totals: DataFrame, columns: DataFrame) -> DataFrame:
     """Read ``cell_totals`` by each column's declared kind. Datasets without rows are left out."""
     # Every row is seen at position 0, so the largest count of a dataset is its number of rows.
     n_rows = F.max("rows_seen").over(Window.partitionBy("dataset_id"))
-    joined = columns.join(totals, ["dataset_id", "col_no"], "full").withColumn("n_rows", n_rows)
+    joined = columns.join(totals, COLUMN, "full").withColumn("n_rows", n_rows)
     numeric, numbers_vary = is_numeric(), F.col("min_value") < F.col("max_value")
     variance = F.when(numbers_vary, F.col("variance")).when(F.col("numbers") > 1, 0.0)
     return joined.where(F.col("data_type").isNotNull() & F.col("n_rows").isNotNull()).select(

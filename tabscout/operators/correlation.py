@@ -29,14 +29,15 @@ def covariance_summary(corpus: Corpus, columns: DataFrame) -> DataFrame:
 
     ``columns`` are varying rows of ``column_stats``. Datasets with fewer than two of them have no row.
     """
-    ship_package(corpus.rows.sparkSession)
+    ship_package(corpus.spark)
     described = F.struct("col_no", "mean", (F.col("max_value") - F.col("min_value")).alias("span"))
     layout = columns.groupBy("dataset_id").agg(F.sort_array(F.collect_list(described)).alias("layout"))
     layout = layout.where(F.size("layout") > 1)
     centred = F.transform("layout", lambda column: or_zero((number_at(column.col_no) - column.mean) / column.span))
-    rows = corpus.clustered(corpus.attach(corpus.rows, layout).select("dataset_id", "row_id", centred.alias("x")))
     triangles = (
-        rows.drop("row_id")
+        corpus.attach(corpus.rows, layout)
+        .select("dataset_id", centred.alias("x"))
+        .sortWithinPartitions("dataset_id")
         .mapInArrow(_product_sums, "dataset_id bigint, triangle array<double>")
         .select("dataset_id", F.posexplode("triangle").alias("cell", "product"))
         .groupBy("dataset_id", "cell")
@@ -59,11 +60,11 @@ def pairwise_correlations(corpus: Corpus) -> DataFrame:
 
     Pairs without such rows are left out, and ``correlation`` is null where a column is constant on them.
     """
-    ship_package(corpus.rows.sparkSession)
+    ship_package(corpus.spark)
     numbers = corpus.columns.where(is_number())
-    rows = corpus.packed(corpus.rows, numbers).select("dataset_id", "row_id", F.col("nums").alias("x"))
+    rows = corpus.packed(corpus.rows, numbers).select("dataset_id", F.col("nums").alias("x"))
     schema = "dataset_id bigint, place_a int, place_b int, n_rows bigint, " + ", ".join(f"{m} double" for m in _MOMENTS)
-    parts = corpus.clustered(rows).drop("row_id").mapInArrow(_pair_moments, schema)
+    parts = rows.sortWithinPartitions("dataset_id").mapInArrow(_pair_moments, schema)
     spread = F.sqrt("squares_a") * F.sqrt("squares_b")
     correlation = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("products") / spread)))
     pairs = _merge_moments(parts).select(*_PAIR, "n_rows", correlation.alias("correlation"))

@@ -184,7 +184,8 @@ def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Sca
         F.concat_ws("_", _pick(categorical, "col_no"), "value").alias("feature"),
     )
     texts = F.array(*[coding.column() for coding in modes]).cast("array<string>")
-    indicators = features.select(ROW_ID, F.posexplode(texts).alias("col_no", "value")).join(vocabulary, ["col_no", "value"])
+    cells = features.select(ROW_ID, F.posexplode(texts).alias("col_no", "value"))
+    indicators = cells.join(vocabulary, ["col_no", "value"])
     values = F.array(*[coding.column() for coding in encoding.numbers]).cast("array<double>")
     numbers = features.select(ROW_ID, F.posexplode(values).alias("feature_index", "value"))
     return numbers.select(

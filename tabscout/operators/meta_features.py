@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabscout.functions.targets import task_type
 from tabscout.functions.values import snap_to_zero
-from tabscout.operators.corpus import Corpus, is_feature, is_numeric
+from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_numeric
 from tabscout.operators.correlation import covariance_summary
 from tabscout.operators.shallow_tree import importance_variance
 from tabscout.runtime import concurrently, materialize
@@ -28,7 +28,7 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
 
     A dataset without a target is treated as if it had a constant numeric one.
     """
-    spark = corpus.rows.sparkSession
+    spark = corpus.spark
     concurrently(spark, [lambda: corpus.stats, lambda: corpus.targets])
     numeric = _numeric_features(corpus)
     measures = [_moments, _entropy, covariance_summary, *([importance_variance] if with_tree else [])]
@@ -111,8 +111,8 @@ def _moments(corpus: Corpus, columns: DataFrame) -> DataFrame:
     )
     # Filled cells lie on the mean and add nothing. Dividing by the span keeps the powers within range.
     deviation = F.col("value") - F.col("mean")
-    cells = corpus.numbers(columns).withColumns({"d": deviation / span, "far": F.abs(deviation) > F.col("reach")})
-    powers = cells.groupBy("dataset_id", "col_no", "n_rows", "non_null", "span").agg(
+    cells = corpus.numbers_of(columns).withColumns({"d": deviation / span, "far": F.abs(deviation) > F.col("reach")})
+    powers = cells.groupBy(*COLUMN, "n_rows", "non_null", "span").agg(
         *[F.expr(f"avg({' * '.join('d' * power)}) AS d{power}") for power in (1, 2, 3, 4)],
         F.count_if("far").alias("outliers"),
     )
@@ -140,11 +140,20 @@ def _moments(corpus: Corpus, columns: DataFrame) -> DataFrame:
 
 
 def _entropy(corpus: Corpus, columns: DataFrame) -> DataFrame:
-    column = ("dataset_id", "col_no", "n_rows")
-    present = corpus.numbers(columns).select(*column, "value", F.lit(1).alias("copies"))
-    filled = columns.select(*column, "mean", F.col("n_rows") - F.col("non_null"))
-    rounded = present.union(filled).groupBy(*column, F.rint(F.col("value") * ENTROPY_STEPS))
-    shares = rounded.agg((F.sum("copies") / F.col("n_rows")).alias("p"))
-    bits = shares.groupBy("dataset_id").agg(F.sum(-F.col("p") * F.log2(F.col("p") + 1e-12)).alias("bits"))
-    widths = columns.groupBy("dataset_id").count()
-    return bits.join(widths, "dataset_id").select("dataset_id", (F.col("bits") / F.col("count")).alias("mean_entropy"))
+    filled = columns.select(*COLUMN, "mean", F.col("n_rows") - F.col("non_null"))
+    share = F.col("copies") / F.col("n_rows")
+    return (
+        corpus.numbers()
+        .withColumn("copies", F.lit(1))
+        .union(filled)
+        .groupBy(*COLUMN, F.rint(F.col("value") * ENTROPY_STEPS))
+        .agg(F.sum("copies").alias("copies"))
+        # Equally common values add the same amount, and n rows allow only about √n different counts.
+        .groupBy(*COLUMN, "copies")
+        .count()
+        .join(columns, COLUMN)
+        .groupBy(COLUMN)
+        .agg(F.sum(-F.col("count") * share * F.log2(share + 1e-12)).alias("bits"))
+        .groupBy("dataset_id")
+        .agg(F.avg("bits").alias("mean_entropy"))
+    )

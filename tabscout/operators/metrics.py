@@ -19,9 +19,8 @@ def confusion_counts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 def classification_scores(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     """Accuracy and weighted F1 from ``confusion_counts``. F1 is the primary and the cross-validation score."""
     sides = F.expr(
-        """inline(array(
-            named_struct('label', actual, 'support', n_pairs, 'guesses', 0L, 'hits', if(actual = predicted, n_pairs, 0)),
-            named_struct('label', predicted, 'support', 0L, 'guesses', n_pairs, 'hits', 0L)))"""
+        """stack(2, actual, n_pairs, 0L, if(actual = predicted, n_pairs, 0L),
+                    predicted, 0L, n_pairs, 0L) AS (label, support, guesses, hits)"""
     )
     totals = [F.sum(name).alias(name) for name in ("support", "guesses", "hits")]
     classes = confusion.select(*by, sides).groupBy(*by, "label").agg(*totals)

@@ -6,11 +6,12 @@ cells whose bounding box lies within that distance. All levels are tables, so no
 except through Spark's own partitioning.
 """
 
-import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.operators.ordering import first_rows
@@ -23,11 +24,16 @@ FAN_OUT = 32
 # Cell numbers hold one digit of base FAN_OUT per level in 64 bits.
 MAX_LEVELS = 12
 SAMPLE_ROWS = 2048
+GAP_BONUS = 8
 MAX_BROADCAST_NUMBERS = 2_000_000
+QUERIES_PER_GROUP = 20_000
 QUERIES_PER_PRODUCT = 256
 # Distances that agree to this many places tie, and the lower row id wins.
 TIE_PLACES = 9
 
+_VISIT = "row_id bigint, x array<double>, reach double, home bigint, cell bigint"
+_FOUND = "row_id bigint, neighbour_row_id bigint, distance double, label double"
+
 
 def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
     """The ``k`` nearest points of every query, as ``(row_id, rank, neighbour_row_id, distance, label)``.
@@ -37,28 +43,25 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, slack: flo
     """
     ship_package(points.sparkSession)
     # Of identical points only the first k can ever be chosen, and without the others every cell can be cut.
-    points = first_rows(points.select("row_id", "x", "label"), ["x"], ["row_id"], k)
-    placed, cells_per_level = _place(points.unionByName(queries.select("row_id", "x"), allowMissingColumns=True))
+    points = first_rows(points.select("row_id", "x", "label"), [F.xxhash64("x"), F.hash("x")], ["row_id"], k)
+    placed, n_levels = _place(points.unionByName(queries.select("row_id", "x"), allowMissingColumns=True))
     points, queries = placed.where(F.col("label").isNotNull()), placed.where(F.col("label").isNull()).drop("label")
 
-    found = _search(queries, points, k)
-    if cells_per_level:
-        steps = [lambda: materialize(found), lambda: _boxes(points, cells_per_level)]
+    def search(asking: pa.Table, known: pa.Table) -> pa.Table:
+        return _search_cell(asking, known, k)
+
+    found = _by_cell(queries, points, search, _FOUND)
+    if n_levels:
+        steps = [partial(materialize, found), partial(_boxes, points, n_levels)]
         at_home, levels = concurrently(placed.sparkSession, steps)
         reach = F.when(F.count("*") == k, F.max("distance") / (1 + slack) + 10.0 ** (1 - TIE_PLACES))
-        visits = queries.join(at_home.groupBy("row_id").agg(reach.alias("reach")), "row_id", "left").select(
-            "row_id",
-            "x",
-            F.coalesce("reach", F.lit(math.inf)).alias("reach"),
-            F.col("cell").alias("home"),
-            F.lit(0).cast("bigint").alias("cell"),
+        visits = queries.join(at_home.groupBy("row_id").agg(reach.alias("reach")), "row_id", "left").selectExpr(
+            "row_id", "x", "coalesce(reach, double('inf')) AS reach", "cell AS home", "0L AS cell"
         )
-        visits = visits.repartition(task_count(placed.sparkSession), "row_id")
         for boxes in levels:
-            near = F.filter("children", lambda box: _squared_gap(F.col("x"), box.sides) <= F.col("reach") ** 2)
-            visits = visits.join(boxes, "cell").select("row_id", "x", "reach", "home", F.explode(near.cell).alias("cell"))
-        abroad = materialize(visits.where(F.col("cell") != F.col("home")).select(queries.columns))
-        found = at_home.union(_search(abroad, points, k))
+            visits = materialize(_by_cell(visits, boxes, _visit_children, _VISIT))
+        abroad = visits.where(F.col("cell") != F.col("home")).select(queries.columns)
+        found = at_home.union(_by_cell(abroad, points, search, _FOUND))
     return first_rows(found, ["row_id"], [F.round("distance", TIE_PLACES), "neighbour_row_id"], k, "rank")
 
 
@@ -83,13 +86,13 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
     return np.vstack(places), np.vstack(distances)
 
 
-def _place(rows: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Give every row a ``cell``, cutting until all cells are small. Also returns each level's number of cells."""
-    rows, cells_per_level = materialize(rows.withColumn("cell", F.lit(0).cast("bigint"))), []
+def _place(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Give every row a ``cell``, cutting until all cells are small. Also returns how many levels that took."""
+    rows, n_levels = materialize(rows.withColumn("cell", F.lit(0).cast("bigint"))), 0
     is_point = F.col("label").isNotNull()
     n_cells, largest = 1, rows.where(is_point).count()
     sizes = literal_frame(rows.sparkSession, [(0, largest)], "cell bigint, count bigint")
-    while largest > MAX_CELL_ROWS and len(cells_per_level) < MAX_LEVELS:
+    while largest > MAX_CELL_ROWS and n_levels < MAX_LEVELS:
         drawn = F.pmod(F.xxhash64("row_id", "count"), F.col("count")) < SAMPLE_ROWS
         sample = rows.where(is_point).join(_broadcast_if_small(sizes, n_cells), "cell").where(drawn)
         cuts = sample.groupBy("cell").applyInArrow(
@@ -104,8 +107,8 @@ def _place(rows: DataFrame) -> tuple[DataFrame, list[int]]:
         rows = materialize(rows.withColumn("cell", F.col("cell") * FAN_OUT + part).drop("cuts"))
         sizes = rows.where(is_point).groupBy("cell").count()
         n_cells, largest = sizes.agg(F.count("*"), F.max("count")).first()
-        cells_per_level.append(n_cells)
-    return rows, cells_per_level
+        n_levels += 1
+    return rows, n_levels
 
 
 def _cut_cell(sample: pa.Table) -> pa.Table:
@@ -114,7 +117,9 @@ def _cut_cell(sample: pa.Table) -> pa.Table:
     while len(parts) < min(FAN_OUT, sample["count"][0].as_py() / CELL_ROWS):
         part = max(range(len(parts)), key=lambda no: len(parts[no]))
         x = parts[part]
-        axis = int(x.var(axis=0).argmax())
+        # Cutting an indicator leaves a wide gap between the sides, which rules out many more visits.
+        two_valued = ((x == x.min(axis=0)) | (x == x.max(axis=0))).all(axis=0)
+        axis = int((x.var(axis=0) * np.where(two_valued, GAP_BONUS, 1)).argmax())
         values = x[:, axis]
         if values.min() == values.max():
             break
@@ -126,51 +131,52 @@ def _cut_cell(sample: pa.Table) -> pa.Table:
     return pa.table({"cell": sample["cell"][:1], "cuts": pa.array([cuts], pa.list_(cut))})
 
 
-def _boxes(points: DataFrame, cells_per_level: list[int]) -> list[DataFrame]:
-    """For each level from the top, every ``cell`` with the bounding boxes of its ``children``."""
-    width = points.select(F.size("x")).first()[0]
+def _boxes(points: DataFrame, n_levels: int) -> list[DataFrame]:
+    """For each level from the top: the corners ``low`` and ``high`` of every ``child``, with its parent ``cell``."""
     sides = points.select("cell", F.posexplode("x").alias("axis", "low")).withColumn("high", F.col("low"))
-    levels = []
-    for n_cells in reversed(cells_per_level):
+    parent, levels = F.expr(f"cell div {FAN_OUT}"), []
+    for _ in range(n_levels):
         sides = materialize(sides.groupBy("cell", "axis").agg(F.min("low").alias("low"), F.max("high").alias("high")))
-        boxes = sides.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("axis", "low", "high"))).alias("sides"))
-        parent = F.expr(f"cell div {FAN_OUT}")
-        families = boxes.groupBy(parent.alias("cell")).agg(F.collect_list(F.struct("cell", "sides")).alias("children"))
-        levels.insert(0, _broadcast_if_small(families, 3 * width * n_cells))
+        boxes = sides.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("axis", "low", "high"))).alias("box"))
+        levels.insert(0, boxes.select(parent.alias("cell"), F.col("cell").alias("child"), "box.low", "box.high"))
         sides = sides.withColumn("cell", parent)
     return levels
 
 
-def _squared_gap(x: Column, sides: Column) -> Column:
-    gaps = F.zip_with(x, sides, lambda value, side: F.greatest(side.low - value, value - side.high, F.lit(0.0)))
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _search(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Each query's nearest points within its ``cell``. A cell that draws very many queries is shared out."""
-    hot, tasks = HotKeys.find(queries, "cell"), task_count(queries.sparkSession)
-
-    def search_cell(asking: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("row_id")
-        places, distances = np.empty((asking.num_rows, 0), int), np.empty(0)
-        if asking.num_rows and known.num_rows:
-            places, distances = nearest(as_matrix(asking["x"]), as_matrix(known["x"]), k)
-        return pa.table(
-            {
-                "row_id": np.repeat(asking["row_id"].to_numpy(), places.shape[1]),
-                "neighbour_row_id": known["row_id"].take(places.ravel()),
-                "distance": distances.ravel(),
-                "label": known["label"].take(places.ravel()),
-            }
-        )
-
+def _by_cell(queries: DataFrame, contents: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Bring queries and contents together by ``cell``. A cell that draws very many queries is shared out."""
+    hot, tasks = HotKeys.find(queries, "cell", QUERIES_PER_GROUP), task_count(queries.sparkSession)
     # The work is far larger than the bytes suggest, so the number of tasks is fixed and not left to adapt.
     asking, known = (
         side.repartition(tasks, "cell", SALT).groupBy("cell", SALT)
-        for side in (hot.salted(queries.toDF(*queries.columns), "row_id"), hot.replicated(points))
+        for side in (hot.salted(queries.toDF(*queries.columns), "row_id"), hot.replicated(contents))
+    )
+    return asking.cogroup(known).applyInArrow(work, schema)
+
+
+def _visit_children(visits: pa.Table, boxes: pa.Table) -> pa.Table:
+    """A visit to each child whose box is within the query's reach."""
+    near = np.zeros((boxes.num_rows, visits.num_rows), bool)
+    if near.size:
+        x, reach = as_matrix(visits["x"]), visits["reach"].to_numpy()
+        for no, corners in enumerate(zip(as_matrix(boxes["low"]), as_matrix(boxes["high"]), strict=True)):
+            near[no] = np.linalg.norm(x - x.clip(*corners), axis=1) <= reach
+    child, visit = np.nonzero(near)
+    return visits.drop_columns(["cell", SALT]).take(visit).append_column("cell", boxes["child"].take(child))
+
+
+def _search_cell(asking: pa.Table, known: pa.Table, k: int) -> pa.Table:
+    known, places, distances = known.sort_by("row_id"), np.empty((asking.num_rows, 0), int), np.empty(0)
+    if asking.num_rows and known.num_rows:
+        places, distances = nearest(as_matrix(asking["x"]), as_matrix(known["x"]), k)
+    return pa.table(
+        {
+            "row_id": np.repeat(asking["row_id"].to_numpy(), places.shape[1]),
+            "neighbour_row_id": known["row_id"].take(places.ravel()),
+            "distance": distances.ravel(),
+            "label": known["label"].take(places.ravel()),
+        }
     )
-    schema = "row_id bigint, neighbour_row_id bigint, distance double, label double"
-    return asking.cogroup(known).applyInArrow(search_cell, schema)
 
 
 def _broadcast_if_small(frame: DataFrame, numbers: int) -> DataFrame:

@@ -52,7 +52,7 @@ def with_running_total(
 
 
 def first_rows(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int = 1, rank: str | None = None
+    frame: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], count: int = 1, rank: str | None = None
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``rank`` if that is given.
 

@@ -3,7 +3,6 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabscout.functions.values import finite, named, within_fences
 from tabscout.operators.encoding import CategoryCoding, NumberCoding, Scaling, fit_categories, number_coding

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from tabscout.functions.targets import target_preference
 from tabscout.functions.values import or_zero, within_fences
-from tabscout.operators.corpus import Corpus, is_feature, is_number, is_numeric
+from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_number, is_numeric
 from tabscout.operators.correlation import redundant_pairs
 from tabscout.operators.quantiles import QUARTILES, exact_quantiles
 from tabscout.runtime import concurrently, materialize
 from tabscout.settings import CLASSIFICATION, MIN_ROWS
 
-COLUMN = ["dataset_id", "col_no"]
-
 EMPTIEST_COLUMNS = 12
 # 2^13 registers give a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -60,13 +58,14 @@ def summary(corpus: Corpus) -> DataFrame:
 
 def coverage(corpus: Corpus) -> DataFrame:
     """Every column's missingness, its rank among the emptiest, and its exact number of distinct values."""
-    numbers = _distinct_values(corpus.numbers(corpus.columns.where(is_numeric()).select(COLUMN)))
-    distinct = numbers.union(_distinct_values(_all_texts(corpus)))
+    numbers = _distinct_values(corpus.numbers()).withColumn("numeric", F.lit(True))
+    distinct = numbers.union(_distinct_values(corpus.texts()).withColumn("numeric", F.lit(False)))
     missing = F.col("n_rows") - F.col("non_null")
     rank = F.row_number().over(Window.partitionBy("dataset_id").orderBy("non_null", "col_no"))
     return (
         corpus.columns.join(corpus.sizes(), "dataset_id")
-        .join(distinct, COLUMN, "left")
+        .withColumn("numeric", is_numeric())
+        .join(distinct, [*COLUMN, "numeric"], "left")
         .fillna(0, ["non_null", "distinct_values"])
         .select(
             *COLUMN,
@@ -85,7 +84,7 @@ def estimated_cardinality(corpus: Corpus) -> DataFrame:
     """Sketched distinct counts of the categorical columns. No value is shuffled."""
     # The sketch skips empty texts, which are values here, so it is fed their hashes.
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS))
-    counts = _all_texts(corpus).groupBy(COLUMN).agg(F.count("*").alias("non_null"), sketch.alias("estimate"))
+    counts = corpus.texts().groupBy(COLUMN).agg(F.count("*").alias("non_null"), sketch.alias("estimate"))
     estimate = or_zero(F.least("estimate", "non_null"))
     return (
         corpus.columns.where(~is_numeric())
@@ -108,12 +107,12 @@ def cardinality_limit() -> Column:
 
 def health(corpus: Corpus) -> DataFrame:
     """``summary`` with the state of the target, a readiness score from 100 down, and the warnings behind it."""
-    totals, targets = concurrently(corpus.rows.sparkSession, [lambda: materialize(summary(corpus)), lambda: corpus.targets])
+    totals, targets = concurrently(corpus.spark, [lambda: materialize(summary(corpus)), lambda: corpus.targets])
     varied = (
-        _distinct_values(_all_texts(corpus))
+        _distinct_values(corpus.texts())
         .join(totals.select("dataset_id", "n_rows"), "dataset_id")
         .where(F.col("distinct_values") > cardinality_limit())
-        .join(corpus.columns, COLUMN)
+        .join(corpus.columns.where(~is_numeric()), COLUMN)
         .groupBy("dataset_id")
         .agg(F.sort_array(F.collect_list(F.struct("col_no", "column_name"))).column_name.alias("names"))
     )
@@ -140,13 +139,13 @@ def health(corpus: Corpus) -> DataFrame:
 def feature_quartiles(corpus: Corpus) -> DataFrame:
     """The exact ``q1`` and ``q3`` of every number feature; null for one without a value."""
     features = corpus.columns.where(is_number() & is_feature()).select(COLUMN)
-    return features.join(exact_quantiles(corpus.numbers(features), COLUMN, QUARTILES, corpus.hot), COLUMN, "left")
+    return features.join(exact_quantiles(corpus.numbers(), COLUMN, QUARTILES, corpus.hot), COLUMN, "left")
 
 
 def fence_outliers(corpus: Corpus) -> DataFrame:
     """How many values of each number feature lie beyond its interquartile fences, also as a percentage of the rows."""
     quartiles = materialize(feature_quartiles(corpus))
-    beyond = corpus.numbers(quartiles).where(~within_fences(F.col("value"), F.col("q1"), F.col("q3")))
+    beyond = corpus.numbers_of(quartiles).where(~within_fences(F.col("value"), F.col("q1"), F.col("q3")))
     return (
         quartiles.join(corpus.sizes(), "dataset_id")
         .join(beyond.groupBy(COLUMN).count(), COLUMN, "left")
@@ -162,7 +161,7 @@ def fence_outliers(corpus: Corpus) -> DataFrame:
 
 def cleaning_advice(corpus: Corpus) -> DataFrame:
     """Which columns to drop, impute or trim, each with the ``measure`` behind the advice and a ``sentence``."""
-    stats, outliers = concurrently(corpus.rows.sparkSession, [lambda: corpus.stats, lambda: fence_outliers(corpus)])
+    stats, outliers = concurrently(corpus.spark, [lambda: corpus.stats, lambda: fence_outliers(corpus)])
     itself = (*COLUMN, F.col("col_no").alias("other_col_no"), "column_name", F.col("column_name").alias("other_name"))
     gaps = stats.where(_missing_percent() > 0).select(
         *itself,
@@ -226,12 +225,9 @@ def feature_counts(corpus: Corpus) -> DataFrame:
     )
 
 
-def _all_texts(corpus: Corpus) -> DataFrame:
-    return corpus.texts(corpus.columns.where(~is_numeric()).select(COLUMN))
-
-
 def _distinct_values(values: DataFrame) -> DataFrame:
-    return values.groupBy(COLUMN).agg(F.count("*").alias("non_null"), F.count_distinct("value").alias("distinct_values"))
+    distinct = F.count_distinct("value").alias("distinct_values")
+    return values.groupBy(COLUMN).agg(F.count("*").alias("non_null"), distinct)
 
 
 def _missing_percent() -> Column:

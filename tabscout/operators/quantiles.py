@@ -60,7 +60,7 @@ def table_quantiles(
 
 def estimated_quartiles(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Sketched quartiles and medians of the named columns, with an exact count of the outliers they imply."""
-    sketched = {no: (count, *(found or [None] * 3)) for no, count, found in _sketch(table, names, [0.25, 0.5, 0.75]).collect()}
+    sketched = {no: (count, *found) for no, count, found in _sketch(table, names, [0.25, 0.5, 0.75]).collect() if count}
     estimates = literal_frame(
         table.sparkSession,
         [(no, name, *sketched.get(no, (0, None, None, None))) for no, name in enumerate(names)],
@@ -68,7 +68,8 @@ def estimated_quartiles(table: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     cells = stack_numbers(table, names).join(F.broadcast(estimates), "col_no")
     outliers = cells.where(~within_fences(F.col("value"), F.col("q1"), F.col("q3"))).groupBy("col_no").count()
-    return estimates.join(outliers, "col_no", "left").withColumn("outlier_count", or_zero("count")).drop("col_no", "count")
+    counted = estimates.join(outliers, "col_no", "left")
+    return counted.withColumn("outlier_count", or_zero("count")).drop("col_no", "count")
 
 
 def _sketch(table: DataFrame, names: Sequence[str], shares: list[float]) -> DataFrame:

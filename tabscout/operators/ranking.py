@@ -24,7 +24,8 @@ def graded_runs(runs: DataFrame) -> DataFrame:
     error = F.abs("score")
     closeness = F.coalesce(F.try_divide(F.min(error).over(Window.partitionBy("dataset_id")), error), F.lit(1.0))
     merit = F.when(F.col("task_type") == REGRESSION, closeness).otherwise(F.col("score"))
-    penalty = F.when(F.col("mode") == FAST, cost_penalty(F.col("training_time"), F.col("inference_time"))).otherwise(0.0)
+    cost = cost_penalty(F.col("training_time"), F.col("inference_time"))
+    penalty = F.when(F.col("mode") == FAST, cost).otherwise(0.0)
     return (
         scored(runs)
         .withColumn("merit", merit)
@@ -51,7 +52,7 @@ def top_models(scores: DataFrame, count: int = TOP_K) -> DataFrame:
 def first_choices(scores: DataFrame, mode: str = ACCURATE) -> DataFrame:
     """Each dataset's top pick as ``meta_model`` and ``meta_probability``."""
     picks = top_models(scores.where(F.col("mode") == mode), 1)
-    return picks.select("dataset_id", F.col("model").alias("meta_model"), F.col("probability").alias("meta_probability"))
+    return picks.selectExpr("dataset_id", "model AS meta_model", "probability AS meta_probability")
 
 
 def modes_side_by_side(top: DataFrame) -> DataFrame:

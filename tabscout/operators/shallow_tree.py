@@ -46,8 +46,7 @@ def importance_variance(corpus: Corpus, columns: DataFrame) -> DataFrame:
 
 def _binned_rows(corpus: Corpus, layout: DataFrame) -> DataFrame:
     """Labelled rows as ``class``, ``weight`` and ``bins``, the number of cuts below each feature's value."""
-    targets = corpus.targets.where(F.col("n_unique") > 1)
-    facts = layout.join(targets.select("dataset_id", "task_type", "labelled_rows", "min_label", "max_label"), "dataset_id")
+    facts = layout.join(corpus.targets.where(F.col("n_unique") > 1), "dataset_id")
     filled = F.transform("layout", lambda column: F.coalesce(number_at(column.col_no), column.mean))
     rows = corpus.attach(corpus.labelled(), facts).withColumn("x", filled)
 
@@ -56,12 +55,13 @@ def _binned_rows(corpus: Corpus, layout: DataFrame) -> DataFrame:
     cuts = cuts.select("dataset_id", F.transform(_sorted_features(F.col("sample")), _quantiles).alias("cuts"))
 
     share = (F.col("label_number") - F.col("min_label")) / (F.col("max_label") - F.col("min_label"))
+    bins = F.zip_with("x", "cuts", lambda x, cuts: F.size(F.filter(cuts, lambda cut: cut < x)).cast("tinyint"))
     return corpus.attach(rows, cuts).select(
         "dataset_id",
         "row_id",
         F.when(is_classification(), F.xxhash64(*LABEL)).otherwise(0).alias("class"),
         F.when(is_classification(), 1.0).otherwise(F.rint(share * TARGET_STEPS)).alias("weight"),
-        F.zip_with("x", "cuts", lambda x, cuts: F.size(F.filter(cuts, lambda cut: cut < x)).cast("tinyint")).alias("bins"),
+        bins.alias("bins"),
     )
 
 

@@ -26,18 +26,21 @@ class HotKeys:
     salts: Mapping[int, int]
 
     @classmethod
-    def find(cls, frame: DataFrame, key: str) -> Self:
-        """Count the rows per key, reading no other column."""
+    def find(cls, frame: DataFrame, key: str, piece_rows: int | None = None) -> Self:
+        """Count the rows per key, reading no other column. ``piece_rows`` cuts hot keys finer than usual."""
         spark = frame.sparkSession
         largest = frame.rollup(key).count().orderBy(F.desc("count")).take(2 * task_count(spark) + 1)
         sizes = {value: count for value, count in largest}
         total = sizes.pop(None, 0)
-        return cls.of_sizes(spark, key, sizes, total)
+        return cls.of_sizes(spark, key, sizes, total, piece_rows)
 
     @classmethod
-    def of_sizes(cls, spark: SparkSession, key: str, sizes: Mapping[int, int], total: int) -> Self:
+    def of_sizes(
+        cls, spark: SparkSession, key: str, sizes: Mapping[int, int], total: int, piece_rows: int | None = None
+    ) -> Self:
         share = max(MIN_ROWS_PER_SALT, total / (2 * task_count(spark)))
-        return cls(key, {value: math.ceil(size / share) for value, size in sizes.items() if size > share})
+        piece_rows = piece_rows or share
+        return cls(key, {value: math.ceil(size / piece_rows) for value, size in sizes.items() if size > share})
 
     def __bool__(self) -> bool:
         return bool(self.salts)

@@ -23,7 +23,7 @@ ROWS_PER_FOLD = 5
 
 def eligibility(corpus: Corpus) -> DataFrame:
     """``target_summary`` with ``cv_status`` and ``holdout_status``: 'ok', or why that benchmark can't run."""
-    stats, targets = concurrently(corpus.rows.sparkSession, [lambda: corpus.stats, lambda: corpus.targets])
+    stats, targets = concurrently(corpus.spark, [lambda: corpus.stats, lambda: corpus.targets])
     features = stats.groupBy("dataset_id").agg(
         F.count_if(is_feature()).alias("n_features"), F.count_if(is_feature() & F.col("varying")).alias("n_varying")
     )

@@ -77,7 +77,7 @@ CORRELATED_PAIRS = f"WITH {_AUDIT} SELECT * FROM twins"
 IQR_OUTLIERS = f"WITH {_AUDIT} SELECT * FROM outliers"
 
 _NUMBER_CELLS = " UNION ALL ".join(
-    f"SELECT row_id, '{name}' AS name, {finite(name)} AS x FROM machine_checks"
+    f"SELECT row_id, '{name}' AS name, {finite(name)} AS x FROM machine_checks UNION ALL SELECT NULL, '{name}', NULL"
     for name in (*NUMBER_FEATURES, "repair_hours")
 )
 
@@ -85,7 +85,7 @@ CORRELATION_MATRIX = f"""
 WITH numbers AS ({_NUMBER_CELLS}),
 shared AS (
     SELECT a.name AS feature_x, b.name AS feature_y, a.x + 0 * b.x AS x, b.x + 0 * a.x AS y
-    FROM numbers a JOIN numbers b USING (row_id))
+    FROM numbers a JOIN numbers b ON a.row_id IS NOT DISTINCT FROM b.row_id)
 SELECT feature_x, feature_y, count(x) AS n_rows,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round_even(100 * corr(x, y), 0) / 100 + 0 END AS correlation
 FROM shared GROUP BY ALL"""

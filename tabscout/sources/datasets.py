@@ -1,7 +1,7 @@
 """Sources of a corpus: the dataset repository's tables, or ordinary typed tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tabscout.functions.targets import single_target
 from tabscout.functions.values import named
 from tabscout.operators.corpus import Corpus
+from tabscout.operators.skew import SALT
 from tabscout.operators.tables import ROW_ID, column_types
-from tabscout.runtime import literal_frame
+from tabscout.runtime import concurrently, literal_frame, materialize
 from tabscout.settings import NUMERIC_TYPES
 from tabscout.sources.store import Store
 from tabscout.sources.tables import SCHEMAS, read_table
@@ -18,12 +19,12 @@ from tabscout.sources.tables import SCHEMAS, read_table
 
 def read_corpus(spark: SparkSession, data_dir: str, with_targets: bool = True) -> Corpus:
     """All datasets of the repository. The catalog is read only if their targets are wanted."""
-    columns = declared = read_table(spark, data_dir, "dataset_columns")
-    if with_targets:
-        columns = mark_catalog_targets(columns, read_table(spark, data_dir, "dataset_catalog"))
-    else:
-        columns = columns.withColumn("is_target", F.lit(False))
-    return Corpus(columns, unzip_cells(read_table(spark, data_dir, "dataset_rows")), declared.count())
+    columns, rows = (read_table(spark, data_dir, name) for name in ("dataset_columns", "dataset_rows"))
+    if not with_targets:
+        return Corpus(columns.withColumn("is_target", F.lit(False)), unzip_cells(rows), columns.count())
+    marked = mark_catalog_targets(columns, read_table(spark, data_dir, "dataset_catalog"))
+    marked, n_columns = concurrently(spark, [partial(materialize, marked), columns.count])
+    return Corpus(marked, unzip_cells(rows), n_columns)
 
 
 def unzip_cells(rows: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def mark_catalog_targets(columns: DataFrame, catalog: DataFrame) -> DataFrame:
 def write_corpus(store: Store, corpus: Corpus) -> Corpus:
     """Store a corpus in the repository's own layout and return it as read back."""
     cells = F.arrays_zip(F.col("nums").alias("num"), F.col("txts").alias("txt"))
-    zipped = corpus.rows.withColumn("cells", cells).drop("nums", "txts")
+    zipped = corpus.rows.withColumn("cells", cells).drop("nums", "txts", SALT)
     columns, rows = store.write_all(dataset_columns=corpus.columns, dataset_rows=zipped)
     return Corpus(columns, unzip_cells(rows), corpus.column_bound)
 

@@ -52,7 +52,7 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(found: Sequence[Mapping], expected: Sequence[Mapping], tolerance: float = 1e-8) -> None:
@@ -83,7 +83,8 @@ def assert_matches_sql(found: pa.Table, sql: str, folder: Path | str) -> None:
 
 def weighted_f1(actual: pd.Series, predicted: pd.Series) -> float:
     def f1(label: object) -> float:
-        return 2 * ((actual == label) & (predicted == label)).sum() / ((actual == label).sum() + (predicted == label).sum())
+        is_actual, is_predicted = actual == label, predicted == label
+        return 2 * (is_actual & is_predicted).sum() / (is_actual.sum() + is_predicted.sum())
 
     return sum(share * f1(label) for label, share in actual.value_counts(normalize=True).items())
 
