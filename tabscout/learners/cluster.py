@@ -20,6 +20,7 @@ from tabscout.settings import SEED
 
 # MLlib holds every node of a model in one process, so trees of unlimited depth need a limit here.
 MAX_TREE_DEPTH = 30
+MAX_TREE_LEAVES = 2**18
 MAX_FOREST_DEPTH = 10
 
 _WEIGHT = "_weight"
@@ -36,11 +37,7 @@ def fit(learner: Learner, training: TrainingSet, seed: int = SEED) -> Transforme
 
 def fit_by_size(learner: Learner, training: TrainingSet, seed: int = SEED) -> Transformer:
     """Like ``fit``, but a training set that is small is spared the hundreds of jobs and fitted by one task."""
-    if not training.is_small:
-        return fit(learner, training, seed)
-    n_classes = training.n_classes
-    fitted = training.blocks(1).map(lambda block: in_task.fit(learner, TaskRows(block), n_classes, seed))
-    return ArrayModel.of(learner.family, n_classes, fitted.collect()[0])
+    return (_fit_in_task if training.is_small else fit)(learner, training, seed)
 
 
 def describe_settings(learner: Learner, on_cluster: bool) -> str:
@@ -54,7 +51,7 @@ def describe_settings(learner: Learner, on_cluster: bool) -> str:
         "kernel_svm": f"RBF kernel through about {kernel_svm.LANDMARKS} landmarks, with the loss squared",
     }
     parameters = ", ".join(f"{name}={value}" for name, value in learner.params.items())
-    return "; ".join(filter(None, [parameters, methods.get(learner.family), learner.scaled and "standardised"]))
+    return "; ".join(filter(None, [parameters, methods.get(learner.family), f"scaling={learner.scaling}"]))
 
 
 def _logistic(training: TrainingSet, seed: int, *, iterations: int, balanced: bool = False) -> Transformer:
@@ -95,8 +92,10 @@ def _naive_bayes(training: TrainingSet, seed: int) -> Transformer:
 
 
 def _tree(training: TrainingSet, seed: int, *, depth: int = MAX_TREE_DEPTH) -> Transformer:
+    if training.n_rows > MAX_TREE_LEAVES:
+        depth = min(depth, MAX_TREE_LEAVES.bit_length() - 1)
     tree = DecisionTreeClassifier(**_CLASSIFIER) if training.n_classes else DecisionTreeRegressor(**_REGRESSOR)
-    return _fit_mllib(tree.setMaxDepth(depth).setSeed(seed), training)
+    return _fit_mllib(tree.setParams(maxDepth=depth, cacheNodeIds=True, seed=seed), training)
 
 
 def _forest(
@@ -109,7 +108,7 @@ def _forest(
     balanced: bool = False,
 ) -> Transformer:
     forest = RandomForestClassifier(**_CLASSIFIER) if training.n_classes else RandomForestRegressor(**_REGRESSOR)
-    forest.setParams(numTrees=trees, maxDepth=depth, bootstrap=not random_cuts, seed=seed)
+    forest.setParams(numTrees=trees, maxDepth=depth, bootstrap=not random_cuts, cacheNodeIds=True, seed=seed)
     return _fit_mllib(forest, training, balanced)
 
 
@@ -132,7 +131,16 @@ def _with_class_weights(rows: DataFrame, training: TrainingSet) -> DataFrame:
     return rows.withColumn(_WEIGHT, F.lit(weights)[F.col(LABEL).cast("int")])
 
 
+def _fit_in_task(learner: Learner, training: TrainingSet, seed: int) -> ArrayModel:
+    n_classes = training.n_classes
+    fitted = training.blocks(1).map(lambda block: in_task.fit(learner, TaskRows(block), n_classes, seed))
+    return ArrayModel.of(learner.family, n_classes, fitted.collect()[0])
+
+
 def _fit_blocks(family: str, algorithm: Callable, training: TrainingSet, seed: int, **params: float) -> ArrayModel:
+    """A job per scan, unless there is a single block and hence nothing to add up between scans."""
+    if training.n_blocks == 1:
+        return _fit_in_task(Learner(family, family, params), training, seed)
     with closing(ClusterRows(training)) as rows:
         return ArrayModel.of(family, training.n_classes, algorithm(rows, training.n_classes, seed, **params))
 

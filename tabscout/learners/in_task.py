@@ -38,7 +38,7 @@ def _fit_logistic(rows: TaskRows, n_classes: int, seed: int, *, iterations: int,
     def step(weights: np.ndarray) -> np.ndarray:
         return weights - inverse @ (weighted @ (softmax(x @ weights, axis=1) - is_class) + penalised[:, None] * weights)
 
-    weights = _accelerate(step, np.zeros((x.shape[1], n_classes)), iterations)
+    weights = _accelerate(step, np.zeros((x.shape[1], n_classes)), iterations, 1e-6)
     return {"centre": centre, "weights": weights[:-1], "intercept": weights[-1]}
 
 
@@ -55,15 +55,16 @@ def _fit_linear(rows: TaskRows, n_classes: int, seed: int, *, strength: float =
         moved, shrink = weights - rate * (gram @ weights - pull), rate * strength * l1_share
         return moved - moved.clip(-shrink, shrink)
 
-    return {"centre": centre, "weights": _accelerate(step, np.zeros_like(pull), 1000), "intercept": np.array([mean])}
+    weights = _accelerate(step, np.zeros_like(pull), 1000, 1e-9)
+    return {"centre": centre, "weights": weights, "intercept": np.array([mean])}
 
 
-def _accelerate(step: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, iterations: int) -> np.ndarray:
+def _accelerate(step: Callable, weights: np.ndarray, iterations: int, tolerance: float) -> np.ndarray:
     """Repeat ``step`` with Nesterov's momentum, which restarts whenever it overshoots."""
     ahead, streak = weights, 0
     for _ in range(iterations):
         moved = step(ahead)
-        if np.abs(moved - ahead).max() <= 1e-6 * np.abs(moved).max():
+        if np.abs(moved - ahead).max() <= tolerance * np.abs(moved).max():
             return moved
         streak = 0 if np.vdot(ahead - moved, moved - weights) > 0 else streak + 1
         ahead, weights = moved + streak / (streak + 3) * (moved - weights), moved

@@ -1,18 +1,18 @@
 """The learners that are benchmarked, with their settings. One name means one learner in every report."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from tabscout.settings import CLASSIFICATION
 
 
 class Learner(NamedTuple):
-    """A named algorithm ``family`` with its parameters. ``scaled`` asks for standardised numbers."""
+    """A named algorithm ``family`` with its parameters, and the ``scaling`` that its numeric inputs get."""
 
     name: str
     family: str
     params: Mapping[str, float | bool | None]
-    scaled: bool = False
+    scaling: Literal["none", "centre", "standard"] = "none"
 
 
 _STOCHASTIC = {"row_share": 0.9, "feature_share": 0.85, "min_weight": 1}
@@ -32,14 +32,14 @@ def cross_validation_pool(task: str) -> dict[str, Learner]:
     classifies = task == CLASSIFICATION
     rounds = 220 if classifies else 260
     return _by_name(
-        Learner("logistic_regression", "logistic", {"iterations": 1200, "balanced": True}, scaled=True)
+        Learner("logistic_regression", "logistic", {"iterations": 1200, "balanced": True}, "standard")
         if classifies
-        else Learner("elastic_net", "elastic_net", {"strength": 0.05, "l1_share": 0.2}, scaled=True),
+        else Learner("elastic_net", "elastic_net", {"strength": 0.05, "l1_share": 0.2}, "standard"),
         Learner("random_forest", "forest", {"trees": 220}),
         Learner("extra_trees", "forest", {"trees": 220, "random_cuts": True}),
         Learner("histogram_boosting", "boosting", {"rounds": 100, "depth": 6, "rate": 0.06, "min_rows": 20}),
-        Learner("kernel_svm", "kernel_svm", {"cost": 1.0}, scaled=True),
-        Learner("knn", "knn", {"neighbours": 7}, scaled=True),
+        Learner("kernel_svm", "kernel_svm", {"cost": 1.0}, "standard"),
+        Learner("knn", "knn", {"neighbours": 7}, "standard"),
         Learner("stochastic_boosting", "boosting", {"rounds": rounds, "depth": 6, "rate": 0.05, **_STOCHASTIC}),
     )
 
@@ -65,14 +65,15 @@ def selectable_pool(task: str) -> dict[str, Learner]:
         holdout_pool(task)["gradient_boosting"],
         Learner("kernel_svm", "kernel_svm", {"cost": 1.0}),
         Learner("knn", "knn", {"neighbours": 5}),
-        Learner("naive_bayes", "naive_bayes", {}),
+        Learner("naive_bayes", "naive_bayes", {}, "centre"),
     )
 
 
 def _linear(task: str, iterations: int) -> Learner:
+    """Centring changes no prediction, but keeps the fit precise for large values with a small spread."""
     if task == CLASSIFICATION:
-        return Learner("logistic_regression", "logistic", {"iterations": iterations})
-    return Learner("linear_regression", "least_squares", {})
+        return Learner("logistic_regression", "logistic", {"iterations": iterations}, "centre")
+    return Learner("linear_regression", "least_squares", {}, "centre")
 
 
 def _by_name(*learners: Learner) -> dict[str, Learner]:

@@ -45,7 +45,7 @@ class SmallTrial:
     def run(self, learner: Learner, seed: int, seconds: float | None) -> tuple[dict, list[dict]]:
         """The times or the error of one learner, and its predictions."""
         numbers, known = self.numbers, self.numbers[self.train]
-        if learner.scaled:
+        if learner.scaling == "standard":
             numbers = (numbers - known.mean(axis=0)) / np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1.0)
         x = np.hstack([numbers, *self.indicators])
         x = x if x.size else np.zeros((len(x), 1))

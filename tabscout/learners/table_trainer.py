@@ -15,13 +15,14 @@ from tabscout.learners import cluster
 from tabscout.learners.pools import Learner
 from tabscout.learners.stages import PREDICTION, ArrayModel
 from tabscout.learners.training_set import LABEL, TrainingSet
-from tabscout.operators.encoding import FEATURES, CategoryCoding, Encoding, Fill, fit_encodings
+from tabscout.operators.encoding import FEATURES, CategoryCoding, Encoding, Fill, Scaling, fit_encodings
 from tabscout.operators.tables import ROW_ID, column_types
 from tabscout.runtime import collect_bounded, concurrently
 from tabscout.settings import CLASSIFICATION, SEED
 
 PREDICTED = "_predicted"
 MAX_CLASSES = 1000
+SCALINGS = ("none", "centre", "standard")
 
 
 def target_value(table: DataFrame, target: str, task: str) -> Column:
@@ -34,13 +35,13 @@ def target_value(table: DataFrame, target: str, task: str) -> Column:
 
 @dataclass(frozen=True)
 class TableTrainer:
-    """Labelled rows with what all learners share: the sorted classes and the encodings, scaled or not."""
+    """Labelled rows with what all learners share: the sorted classes and an encoding per scaling."""
 
     rows: DataFrame
     label: Column
     n_rows: int
     classes: list[str]
-    encodings: Mapping[bool, Encoding]
+    encodings: Mapping[Scaling, Encoding]
 
     @classmethod
     def learn(cls, train: DataFrame, target: str, task: str, features: Fill | Encoding) -> Self:
@@ -55,19 +56,18 @@ class TableTrainer:
             classes = rows.groupBy(value if task == CLASSIFICATION else F.lit(None).cast("string")).count()
             return dict(collect_bounded(classes, MAX_CLASSES, "classes"))
 
-        def encode() -> dict[bool, Encoding]:
+        def encode() -> dict[Scaling, Encoding]:
             if isinstance(features, Encoding):
-                return {False: features, True: features}
-            found = fit_encodings(rows.drop(target), features, ["none", "standard"])
-            return {False: found["none"], True: found["standard"]}
+                return dict.fromkeys(SCALINGS, features)
+            return fit_encodings(rows.drop(target), features, SCALINGS)
 
         sizes, encodings = concurrently(train.sparkSession, [count_classes, encode])
         classes = sorted(sizes) if task == CLASSIFICATION else []
         label = CategoryCoding(LABEL, None, classes).slot().cast("double") if task == CLASSIFICATION else F.col(LABEL)
         return cls(rows.withColumn(LABEL, value), label, sum(sizes.values()), classes, encodings)
 
-    def training_set(self, scaled: bool) -> TrainingSet:
-        encoding = self.encodings[scaled]
+    def training_set(self, scaling: Scaling) -> TrainingSet:
+        encoding = self.encodings[scaling]
         rows = encoding.transform(self.rows).select(ROW_ID, FEATURES, self.label.alias(LABEL))
         return TrainingSet(rows, self.n_rows, max(1, len(encoding.feature_names)), len(self.classes))
 
@@ -75,16 +75,19 @@ class TableTrainer:
         """A pipeline that adds ``PREDICTED`` to raw rows: a class as text, or a number."""
         if not self.n_rows:
             raise ValueError("There are no labelled rows to train on.")
-        model = cluster.fit(learner, self.training_set(learner.scaled), seed)
+        model = cluster.fit(learner, self.training_set(learner.scaling), seed)
         if self.classes:
             decoder = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED, labels=self.classes)
         else:
             decoder = SQLTransformer(statement=f"SELECT *, {PREDICTION} AS {PREDICTED} FROM __THIS__")
-        return PipelineModel([self.encodings[learner.scaled], model, decoder])
+        return PipelineModel([self.encodings[learner.scaling], model, decoder])
 
 
-def coefficients(pipeline: PipelineModel) -> list[tuple[str | None, str, float]]:
-    """A linear pipeline's ``(class, feature, coefficient)``, intercepts included; regression has no class."""
+def coefficients(pipeline: PipelineModel) -> list[tuple[str | None, str, float, float, float]]:
+    """A linear pipeline's ``(class, feature, coefficient, centre, scale)``, intercepts included.
+
+    A coefficient applies to ``(value - centre) / scale``. Regression has no class.
+    """
     encoding, model, decoder = pipeline.stages
     if isinstance(decoder, IndexToString):
         labels = decoder.getLabels()
@@ -92,7 +95,12 @@ def coefficients(pipeline: PipelineModel) -> list[tuple[str | None, str, float]]
     else:
         labels, weights = [None], [[model.intercept, *model.coefficients.toArray()]]
     names = ["(intercept)", *encoding.feature_names]
-    return [(label, name, float(weight)) for label, row in zip(labels, weights) for name, weight in zip(names, row)]
+    scalings = {coding.name: (coding.centre, coding.scale) for coding in encoding.numbers}
+    return [
+        (label, name, float(weight), *scalings.get(name, (0.0, 1.0)))
+        for label, row in zip(labels, weights)
+        for name, weight in zip(names, row)
+    ]
 
 
 def importances(pipeline: PipelineModel) -> list[tuple[str, float]]:

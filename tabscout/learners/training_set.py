@@ -53,12 +53,15 @@ class TrainingSet:
     def is_small(self) -> bool:
         return fits_in_task(self.n_rows, self.width + self.n_classes)
 
+    @property
+    def n_blocks(self) -> int:
+        needed = max(self.n_rows * (self.width + self.n_classes) / MAX_TASK_CELLS, self.n_rows / (2 * MAX_TASK_ROWS))
+        return math.ceil(max(needed, min(MIN_BLOCKS, self.n_rows / MIN_BLOCK_ROWS)))
+
     def partitioned(self, count: int | None = None) -> DataFrame:
         """The rows in a layout that depends only on their ids, which makes seeded fits repeatable."""
-        needed = max(self.n_rows * (self.width + self.n_classes) / MAX_TASK_CELLS, self.n_rows / (2 * MAX_TASK_ROWS))
-        count = count or math.ceil(max(needed, min(MIN_BLOCKS, self.n_rows / MIN_BLOCK_ROWS)))
         order = [GROUP, "row_id"] if GROUP in self.rows.columns else ["row_id"]
-        return self.rows.repartition(count, order[0]).sortWithinPartitions(*order)
+        return self.rows.repartition(count or self.n_blocks, order[0]).sortWithinPartitions(*order)
 
     def blocks(self, count: int | None = None) -> RDD:
         """One ``Block`` per partition that has rows."""

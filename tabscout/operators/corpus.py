@@ -182,6 +182,7 @@ def cell_totals(rows: DataFrame) -> DataFrame:
         F.max("number").alias("max_value"),
         F.avg("number").alias("mean"),
         F.var_samp("number").alias("variance"),
+        F.var_samp(F.col("number") - _landmark("number")).alias("local_variance"),
         F.count("txts").alias("texts"),
         F.sum(F.octet_length("txts")).alias("text_bytes"),
         (F.min(digest) < F.max(digest)).alias("texts_vary"),
@@ -194,7 +195,11 @@ def declared_stats(totals: DataFrame, columns: DataFrame) -> DataFrame:
     n_rows = F.max("rows_seen").over(Window.partitionBy("dataset_id"))
     joined = columns.join(totals, COLUMN, "full").withColumn("n_rows", n_rows)
     numeric, numbers_vary = is_numeric(), F.col("min_value") < F.col("max_value")
-    variance = F.when(numbers_vary, F.col("variance")).when(F.col("numbers") > 1, 0.0)
+    variance = (
+        F.when(numbers_vary & (_landmark("min_value") == _landmark("max_value")), F.col("local_variance"))
+        .when(numbers_vary, F.col("variance"))
+        .when(F.col("numbers") > 1, 0.0)
+    )
     return joined.where(F.col("data_type").isNotNull() & F.col("n_rows").isNotNull()).select(
         *columns.columns,
         "n_rows",
@@ -238,3 +243,8 @@ def target_summary(corpus: Corpus) -> DataFrame:
         .withColumn("class_balance", F.when(is_classification(), F.col("smallest_class") / F.col("largest_class")))
         .drop("data_type")
     )
+
+
+def _landmark(number: str) -> Column:
+    """The nearest multiple of 2^20. Huge values with a small spread share one, and lose no digits relative to it."""
+    return F.rint(F.col(number) / 2**20) * 2**20

@@ -6,6 +6,7 @@ a rerun never doubles rows, and nothing is ever deleted.
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -45,8 +46,9 @@ class Store:
         create_file(self.spark, f"{folder}/{mark}", b"")
 
     def latest(self, name: str) -> str | None:
-        """The folder of the newest complete version, if there is one."""
-        return next((folder for folder in reversed(self._versions(name)) if self._marked(folder, COMPLETE)), None)
+        """Where a Spark reader finds the newest complete version, if there is one."""
+        complete = (folder for folder in reversed(self._versions(name)) if self._marked(folder, COMPLETE))
+        return next(map(_escaped, complete), None)
 
     def write(self, name: str, frame: DataFrame, form: str = "parquet") -> DataFrame:
         """Replace the result ``name`` and return its rows as read back."""
@@ -84,7 +86,7 @@ class Store:
         folders = self._live_versions(name)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.parquet(*folders)
+        rows = self.spark.read.parquet(*map(_escaped, folders))
         if len(folders) > 1:
             newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -101,7 +103,7 @@ class Store:
         return live
 
     def _versions(self, name: str) -> list[str]:
-        files, pattern = locate(self.spark, f"{self.root}/{name}/v[0-9]*")
+        files, pattern = locate(self.spark, _escaped(f"{self.root}/{name}") + "/v[0-9]*")
         return sorted((status.getPath().toString() for status in files.globStatus(pattern) or []), key=_number)
 
     def _marked(self, folder: str, mark: str) -> bool:
@@ -109,5 +111,10 @@ class Store:
         return files.exists(marker)
 
 
+def _escaped(folder: str) -> str:
+    """Readers take a path as a pattern, whereas writers take it literally."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+
+
 def _number(folder: str) -> int:
     return int(folder.rsplit("/v", 1)[1])

@@ -27,7 +27,7 @@ LINEAR = ("logistic", "least_squares", "elastic_net")
 
 
 def as_training_set(spark, y: np.ndarray, n_classes: int, **more: np.ndarray) -> TrainingSet:
-    rows = spark.createDataFrame(pd.DataFrame({"row_id": range(len(y)), "x": list(X), LABEL: y, **more}))
+    rows = spark.createDataFrame(pd.DataFrame({"row_id": range(len(y)), "x": X.tolist(), LABEL: y, **more}))
     return TrainingSet(rows.withColumn(FEATURES, array_to_vector("x")).drop("x"), len(y), X.shape[1], n_classes)
 
 
