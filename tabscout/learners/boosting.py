@@ -52,16 +52,16 @@ def fit(
     while len(born):
         scan = len(levels)
         sums, sizes = rows.total(partial(_histograms, n_classes, len(born), len(slot_end), row_share, (seed, scan)))
-        least = np.maximum(min_weight, min_rows * sums[1, :, 0] / np.maximum(sizes, 1))
+        least = np.maximum(min_weight, min_rows * sums[:, 0].imag / np.maximum(sizes, 1))
         slot, gain, sides = _best_splits(sums, slot_end, allowed[born], least)
-        grows = np.repeat((gain > 0) & (scan - born < depth - 1), 2) & (sides[1] >= np.repeat(2 * least, 2))
+        grows = np.repeat((gain > 0) & (scan - born < depth - 1), 2) & (sides.imag >= np.repeat(2 * least, 2))
         level = {
             "roots": np.flatnonzero(born == scan),
             "feature": slot_feature[slot],
             "threshold": slot_cut[slot],
             "gain": gain,
             "child": np.where(grows, grows.cumsum() - 1, -1),
-            "value": np.where(grows, 0.0, -rate * sides[0] / (sides[1] + LEAF_PENALTY)),
+            "value": np.where(grows, 0.0, -rate * sides.real / (sides.imag + LEAF_PENALTY)),
         }
         levels.append(level)
         new_trees = outputs if scan + 1 < rounds else 0
@@ -93,66 +93,78 @@ def _start(cuts: list[np.ndarray], outputs: int, centre: float, scale: float, bl
 
     ``columns`` lists where a row adds to a histogram: column 0 for the node's total, then one per feature that
     is above its lowest bin, which skips the zeros of one-hot features. Shorter lists are padded with a spare.
+    Every row that is on its way down a tree has an entry in ``row``, ``node`` and ``cell``, its place in ``margins``.
     """
-    bins = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, block["x"].T)], axis=1)
-    starts = np.cumsum([0, *map(len, cuts)])
-    columns = np.sort(np.where(bins > 0, starts[:-1] + bins, starts[-1] + 1), axis=1)[:, : (bins > 0).sum(axis=1).max()]
+    bins = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, block["x"].T)])
+    starts, n = np.cumsum([0, *map(len, cuts)])[:, None], len(block["y"])
+    columns = np.sort(np.where(bins > 0, starts[:-1] + bins, starts[-1] + 1), axis=0)[: (bins > 0).sum(axis=0).max()]
     state = {
         "bins": bins.astype(np.uint8),
-        "columns": np.insert(columns, 0, 0, axis=1).astype(np.int32),
+        "columns": np.insert(columns, 0, 0, axis=0).astype(np.min_scalar_type(starts[-1, 0] + 1)),
         "y": (block["y"] - centre) / scale,
         "row_id": block["row_id"],
-        "margins": np.zeros((outputs, len(bins))),
-        "cell": np.arange(outputs * len(bins)),
-        "node": np.repeat(np.arange(outputs), len(bins)),
+        "margins": np.zeros((outputs, n)),
+        "row": np.tile(np.arange(n), outputs),
+        "node": np.repeat(np.arange(outputs), n),
+        "cell": np.arange(outputs * n),
     }
     return state | (_ordered_pairs(block["group"], block["y"]) if "group" in block else {})
 
 
-def _histograms(n_classes: int, n_nodes: int, n_slots: int, row_share: float, seeds: tuple, block: Block) -> list:
-    """Sums of gradients and hessians by open node and column, and each node's number of rows."""
-    margins, y, cell = block["margins"], block["y"], block["cell"]
+def _derivatives(n_classes: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and hessian of the loss at every margin."""
+    margins = block["margins"]
     if "better" in block:
-        derivatives = _ranking_derivatives(block)
-    elif n_classes:
-        p = softmax(margins, axis=0) if n_classes > 2 else (1 + np.tanh(margins / 2)) / 2
-        is_class = y == np.arange(n_classes)[-len(margins) :, None]
-        derivatives = p - is_class, p * (1 - p) * min(len(margins), 2)
-    else:
-        derivatives = margins - y, np.ones_like(margins)
-    drawn, row = uniform(block["row_id"], *seeds) < row_share, cell % len(y)
-    places = (block["columns"].take(row, axis=0) + (block["node"] * (n_slots + 2))[:, None]).ravel()
-    rounded = [(np.rint(part * GRID) * (drawn / GRID)).take(cell) for part in derivatives]
-    sums = [np.bincount(places, part.repeat(block["columns"].shape[1]), n_nodes * (n_slots + 2)) for part in rounded]
-    return [np.reshape(sums, (2, n_nodes, -1)), np.bincount(block["node"], drawn[row], n_nodes)]
+        return _ranking_derivatives(block)
+    if not n_classes:
+        return margins - block["y"], np.ones_like(margins)
+    p = softmax(margins, axis=0) if n_classes > 2 else (1 + np.tanh(margins / 2)) / 2
+    is_class = block["y"] == np.arange(n_classes)[-len(margins) :, None]
+    return p - is_class, p * (1 - p) * min(len(margins), 2)
+
+
+def _histograms(n_classes: int, n_nodes: int, n_slots: int, row_share: float, seeds: tuple, block: Block) -> list:
+    """Sums by open node and column, and each node's number of rows.
+
+    A gradient and its hessian travel as the two parts of one complex number, which halves the passes.
+    """
+    (gradient, hessian), row, node = _derivatives(n_classes, block), block["row"], block["node"]
+    drawn = uniform(block["row_id"], *seeds) < row_share
+    rounded = (np.rint((gradient + 1j * hessian) * GRID) * (drawn / GRID)).take(block["cell"])
+    sums, offset = np.zeros(n_nodes * (n_slots + 2), complex), node * (n_slots + 2)
+    for column in block["columns"]:
+        np.add.at(sums, offset + column.take(row), rounded)
+    return [sums.reshape(n_nodes, -1), np.bincount(node, drawn.take(row), n_nodes)]
 
 
 def _best_splits(sums: np.ndarray, slot_end: np.ndarray, allowed: np.ndarray, least: np.ndarray) -> tuple:
-    """Each node's best slot and gain, and the gradient and hessian sums at its two exits."""
-    running = sums.cumsum(axis=2)
-    right = running.take(slot_end, axis=2) - running[:, :, : len(slot_end)]
-    total = sums[:, :, :1]
-    left = total - right
-    worth = left[0] ** 2 / (left[1] + LEAF_PENALTY) + right[0] ** 2 / (right[1] + LEAF_PENALTY)
-    worth *= allowed & (np.minimum(left[1], right[1]) >= least[:, None])
-    nodes, slot, total = np.arange(len(least)), worth.argmax(axis=1), total[:, :, 0]
-    gain = worth[nodes, slot] - total[0] ** 2 / (total[1] + LEAF_PENALTY)
+    """Each node's best slot and gain, and the sums at its two exits. A side's hessian must reach ``least``."""
+
+    def worth(side: np.ndarray) -> np.ndarray:
+        return side.real**2 / (side.imag + LEAF_PENALTY)
+
+    running, total = sums.cumsum(axis=1), sums[:, 0]
+    right = running.take(slot_end, axis=1) - running[:, : len(slot_end)]
+    left = total[:, None] - right
+    worths = (worth(left) + worth(right)) * (allowed & (np.minimum(left.imag, right.imag) >= least[:, None]))
+    nodes, slot = np.arange(len(total)), worths.argmax(axis=1)
+    gain = worths[nodes, slot] - worth(total)
     splits = gain > 1e-6
-    goes_right = right[:, nodes, slot] * splits
-    sides = np.stack([total - goes_right, goes_right], axis=2).reshape(2, -1)
-    return np.where(splits, slot, len(slot_end)), gain * splits, sides
+    goes_right = right[nodes, slot] * splits
+    return np.where(splits, slot, len(slot_end)), gain * splits, np.array([total - goes_right, goes_right]).T.ravel()
 
 
 def _advance(level: Arrays, cut_bin: np.ndarray, new_trees: int, block: Block) -> Block:
     """Move rows down one level, add the leaves they reach to their margins, and start the new trees."""
-    margins, cell, node, n = block["margins"], block["cell"], block["node"], len(block["y"])
-    exits = 2 * node + (block["bins"][cell % n, level["feature"][node]] > cut_bin[node])
-    node = level["child"][exits]
-    inner, fresh = np.flatnonzero(node >= 0), np.arange(new_trees * n)
+    margins, row, node, cell, n = block["margins"], block["row"], block["node"], block["cell"], len(block["y"])
+    exits = 2 * node + (block["bins"].take((level["feature"] * n).take(node) + row) > cut_bin.take(node))
+    node, roots = level["child"].take(exits), level["child"].max() + 1 + np.arange(new_trees)
+    inner = np.flatnonzero(node >= 0)
     return block | {
-        "margins": margins + np.bincount(cell, level["value"][exits], margins.size).reshape(margins.shape),
-        "cell": np.concatenate([cell[inner], fresh]),
-        "node": np.concatenate([node[inner], level["child"].max() + 1 + fresh // n]),
+        "margins": margins + np.bincount(cell, level["value"].take(exits), margins.size).reshape(margins.shape),
+        "row": np.concatenate([row.take(inner), *[np.arange(n)] * new_trees]),
+        "node": np.concatenate([node.take(inner), roots.repeat(n)]),
+        "cell": np.concatenate([cell.take(inner), np.arange(new_trees * n)]),
     }
 
 

@@ -1,7 +1,9 @@
 """Fitting one training set of any size across the cluster, with MLlib wherever it has the algorithm."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from contextlib import closing
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Estimator, Transformer
@@ -10,11 +12,12 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscout.learners import boosting, in_task, kernel_svm
-from tabscout.learners.blocks import TaskRows
+from tabscout.learners import boosting, in_task, kernel_svm, small_forest
+from tabscout.learners.blocks import Block, TaskRows
 from tabscout.learners.pools import Learner
 from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel, NeighbourModel
-from tabscout.learners.training_set import LABEL, ClusterRows, TrainingSet
+from tabscout.learners.training_set import LABEL, SPREAD_FOR_MLLIB, ClusterRows, TrainingSet
+from tabscout.learners.trees import Arrays
 from tabscout.operators.encoding import FEATURES
 from tabscout.settings import SEED
 
@@ -22,6 +25,9 @@ from tabscout.settings import SEED
 MAX_TREE_DEPTH = 30
 MAX_TREE_LEAVES = 2**18
 MAX_FOREST_DEPTH = 10
+# The usual and the largest number of rows for one full-depth tree of a forest, which bound the model's size.
+ROWS_PER_SHARE = 4_096
+MAX_ROWS_PER_SHARE = 16_384
 
 _WEIGHT = "_weight"
 _REGRESSOR = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": PREDICTION}
@@ -40,21 +46,26 @@ def fit_by_size(learner: Learner, training: TrainingSet, seed: int = SEED) -> Tr
     return (_fit_in_task if training.is_small else fit)(learner, training, seed)
 
 
-def describe_settings(learner: Learner, on_cluster: bool) -> str:
-    """What is really trained for this learner, approximations included."""
-    forest = f"MLlib forest with 32 bins and depth {learner.params.get('depth') or MAX_FOREST_DEPTH}"
-    if learner.params.get("random_cuts"):
-        forest += ", using feature subsets without bootstrap in place of random cuts"
-    methods = {
-        "forest": forest if on_cluster else "exact trees trying the root of the features, or a third for regression",
-        "boosting": f"second-order boosting on up to {boosting.MAX_CUTS + 1} bins with overlapping rounds",
-        "kernel_svm": f"RBF kernel through about {kernel_svm.LANDMARKS} landmarks, with the loss squared",
-    }
-    parameters = ", ".join(f"{name}={value}" for name, value in learner.params.items())
-    return "; ".join(filter(None, [parameters, methods.get(learner.family), f"scaling={learner.scaling}"]))
-
-
-def _logistic(training: TrainingSet, seed: int, *, iterations: int, balanced: bool = False) -> Transformer:
+def describe_settings(learner: Learner, training: TrainingSet | None = None) -> str:
+    """What is really trained for this learner, approximations included: by ``fit`` on ``training``, or in a task."""
+    method = None
+    if learner.family == "boosting":
+        method = f"second-order boosting on up to {boosting.MAX_CUTS + 1} bins with overlapping rounds"
+    elif learner.family == "kernel_svm":
+        method = f"RBF kernel through about {kernel_svm.LANDMARKS} landmarks, with the loss squared"
+    elif learner.family == "forest":
+        method = "splits try the root of the features, or a third of them for regression"
+        if training and "depth" not in learner.params:
+            shares = _forest_shares(training, learner.params["trees"])
+            fallback = f"MLlib trees of depth {MAX_FOREST_DEPTH} on 32 bins, whose cuts are never random"
+            method += "; " + (f"each tree grows on one of {shares} random shares of the rows" if shares else fallback)
+    parameters = ", ".join(f"{name}={value}" for name, value in {**learner.params, "scaling": learner.scaling}.items())
+    return f"{parameters}; {method}" if method else parameters
+
+
+def _logistic(
+    training: TrainingSet, seed: int, *, iterations: int, balanced: bool = False, tolerance: float = 1e-6
+) -> Transformer:
     """MLlib averages the loss, so a penalty of half the squared weights is ``1 / n`` on unstandardised ones."""
     estimator = LogisticRegression(
         **_CLASSIFIER,
@@ -62,7 +73,7 @@ def _logistic(training: TrainingSet, seed: int, *, iterations: int, balanced: bo
         regParam=1 / training.n_rows,
         standardization=False,
         maxIter=iterations,
-        tol=1e-10,
+        tol=tolerance,
     )
     return _fit_mllib(estimator, training, balanced)
 
@@ -80,7 +91,7 @@ def _linear(training: TrainingSet, seed: int, *, strength: float = 0.0, l1_share
         elasticNetParam=lasso / (lasso + ridge),
         standardization=not strength,
         maxIter=2000,
-        tol=1e-14,
+        tol=1e-12,
     )
     return estimator.fit(training.rows)
 
@@ -103,17 +114,41 @@ def _forest(
     seed: int,
     *,
     trees: int,
-    depth: int = MAX_FOREST_DEPTH,
+    depth: int | None = None,
     random_cuts: bool = False,
     balanced: bool = False,
 ) -> Transformer:
+    if depth is None and (shares := _forest_shares(training, trees)):
+        return _forest_in_shares(training, seed, shares, trees, random_cuts=random_cuts, balanced=balanced)
     forest = RandomForestClassifier(**_CLASSIFIER) if training.n_classes else RandomForestRegressor(**_REGRESSOR)
-    forest.setParams(numTrees=trees, maxDepth=depth, bootstrap=not random_cuts, cacheNodeIds=True, seed=seed)
-    return _fit_mllib(forest, training, balanced)
+    forest.setParams(numTrees=trees, maxDepth=depth or MAX_FOREST_DEPTH, bootstrap=not random_cuts, seed=seed)
+    return _fit_mllib(forest.setCacheNodeIds(True), training, balanced)
+
+
+def _forest_shares(training: TrainingSet, trees: int) -> int:
+    """Into how many shares to cut the rows for a deep forest; 0 if even one share per tree is too large."""
+    shares = min(trees, max(training.n_blocks, math.ceil(training.n_rows / ROWS_PER_SHARE)))
+    share = replace(training, n_rows=training.n_rows // shares)
+    return shares if share.is_small and share.n_rows <= MAX_ROWS_PER_SHARE else 0
+
+
+def _forest_in_shares(training: TrainingSet, seed: int, shares: int, trees: int, **params: bool) -> ArrayModel:
+    """Deal the rows into random shares, each of which grows its part of the trees to full depth (Breiman, 1999).
+
+    That takes one scan, whereas MLlib takes one per level and has neither unlimited depth nor random cuts.
+    """
+    n_classes = training.n_classes
+
+    def grow(no: int, blocks: Iterator[Block]) -> Iterator[Arrays]:
+        for block in blocks:
+            yield small_forest.fit(TaskRows(block), n_classes, seed + no, trees=len(range(no, trees, shares)), **params)
+
+    parts = training.blocks(shares).mapPartitionsWithIndex(grow).collect()
+    return ArrayModel.of("forest", n_classes, small_forest.united(parts))
 
 
 def _fit_mllib(estimator: Estimator, training: TrainingSet, balanced: bool = False) -> Transformer:
-    rows = training.partitioned()
+    rows = training.partitioned(training.n_partitions(SPREAD_FOR_MLLIB))
     if training.n_classes:
         rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": max(training.n_classes, 2)}})
     if balanced:

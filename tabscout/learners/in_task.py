@@ -6,6 +6,7 @@ They answer to the same parameters as their counterparts in ``cluster``, which t
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
@@ -27,7 +28,9 @@ def score(family: str, model: Arrays, x: np.ndarray) -> np.ndarray:
     return _FAMILIES[family][1](model, x)
 
 
-def _fit_logistic(rows: TaskRows, n_classes: int, seed: int, *, iterations: int, balanced: bool = False) -> Arrays:
+def _fit_logistic(
+    rows: TaskRows, n_classes: int, seed: int, *, iterations: int, balanced: bool = False, tolerance: float = 1e-6
+) -> Arrays:
     """Multinomial log loss plus half the squared weights, stepping by Böhning's bound on the curvature."""
     centre, y = rows.block["x"].mean(axis=0), rows.block["y"]
     x = np.hstack([rows.block["x"] - centre, np.ones((len(y), 1))])
@@ -38,7 +41,7 @@ def _fit_logistic(rows: TaskRows, n_classes: int, seed: int, *, iterations: int,
     def step(weights: np.ndarray) -> np.ndarray:
         return weights - inverse @ (weighted @ (softmax(x @ weights, axis=1) - is_class) + penalised[:, None] * weights)
 
-    weights = _accelerate(step, np.zeros((x.shape[1], n_classes)), iterations, 1e-6)
+    weights = _accelerate(step, np.zeros((x.shape[1], n_classes)), iterations, tolerance)
     return {"centre": centre, "weights": weights[:-1], "intercept": weights[-1]}
 
 
@@ -86,7 +89,7 @@ def _score_knn(model: Arrays, x: np.ndarray) -> np.ndarray:
 
 _FAMILIES = {
     "forest": (small_forest.fit, small_forest.score),
-    "tree": (small_forest.fit, small_forest.score),
+    "tree": (partial(small_forest.fit, plain=True), small_forest.score),
     "boosting": (boosting.fit, boosting.score),
     "kernel_svm": (kernel_svm.fit, kernel_svm.score),
     "logistic": (_fit_logistic, lambda model, x: softmax(_score_linear(model, x), axis=1)),

@@ -24,7 +24,10 @@ STACKED_LEARNERS = (
     Learner("boosting", "boosting", {"rounds": 160, "depth": 4, "rate": 0.06, **_STOCHASTIC}),
 )
 STACKING_JUDGE = Learner("logistic_regression", "logistic", {"iterations": 1200})
-QUICK_FOREST = Learner("random_forest", "forest", {"trees": 50})
+PRECISE_LOGISTIC = Learner(
+    "logistic_regression", "logistic", {"iterations": 1200, "balanced": True, "tolerance": 1e-10}, "standard"
+)
+QUICK_FOREST = Learner("random_forest", "forest", {"trees": 50, "depth": 10})
 
 
 def cross_validation_pool(task: str) -> dict[str, Learner]:

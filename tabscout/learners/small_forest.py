@@ -1,14 +1,14 @@
-"""Forests and single trees for training sets that fit in one task. Larger ones go to MLlib."""
+"""Forests and single trees on rows that fit in one task."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 from numpy.random import Generator
 
 from tabscout.learners.blocks import TaskRows, class_weights
-from tabscout.learners.trees import Arrays, join_levels, leaf_values
+from tabscout.learners.trees import Arrays, join_levels, leaf_values, moved
 
 # Trees are grown together, level by level, in batches of about this many (tree, row, feature) cells.
 CELLS_PER_BATCH = 2**22
@@ -23,28 +23,39 @@ def fit(
     depth: int | None = None,
     random_cuts: bool = False,
     balanced: bool = False,
+    plain: bool = False,
 ) -> Arrays:
-    """A random forest or, with ``random_cuts``, extremely randomized trees. A single tree sees everything."""
+    """A random forest or, with ``random_cuts``, extremely randomized trees. A ``plain`` tree draws nothing."""
     x, y, random = rows.block["x"], rows.block["y"], np.random.default_rng(seed % 2**32)
     (n, width), centre = x.shape, 0.0 if n_classes else y.mean()
     targets = y == np.arange(n_classes)[:, None] if n_classes else y - centre
     stats = np.vstack([np.ones(n), targets]) * (class_weights(y) if balanced else 1.0)
     ordered = np.sort(x, axis=0)
     ranks = np.stack([np.searchsorted(ordered[:, no], x[:, no]) for no in range(width)], axis=1).astype(np.uint16)
-    tries = width if trees == 1 else math.ceil(math.sqrt(width) if n_classes else width / 3)
+    tries = width if plain else math.ceil(math.sqrt(width) if n_classes else width / 3)
     find_cuts = partial(_find_cuts, tries, random, random_cuts)
 
     levels, batch = [], max(1, CELLS_PER_BATCH // (n * max(width, 8 * len(stats))))
     for grown in range(0, trees, batch):
         rows.check_time()
         copies = np.ones((min(batch, trees - grown), n))
-        if trees > 1 and not random_cuts:
+        if not plain and not random_cuts:
             copies = random.multinomial(n, np.full(n, 1 / n), len(copies))
         levels += _grow(ranks, y, stats, copies, depth or n, find_cuts)
     model = join_levels(levels)
     halfway = np.vstack([ordered[:-1] / 2 + ordered[1:] / 2, np.full(width, np.inf)])
     threshold = halfway[model.pop("cut"), model["feature"]]
-    return model | {"threshold": threshold, "centre": np.array(centre)}
+    return united([model | {"threshold": threshold, "centre": np.array(centre)}])
+
+
+def united(forests: Sequence[Arrays]) -> Arrays:
+    """One forest with the trees of all of these, in compact types."""
+    starts = np.cumsum([0, *(len(forest["feature"]) for forest in forests)])
+    parts = [moved(forest, start, start) for forest, start in zip(forests, starts)]
+    links = {name: np.concatenate([part[name] for part in parts], dtype="i4") for name in ("roots", "feature", "child")}
+    numbers = {name: np.concatenate([part[name] for part in parts]) for name in ("threshold", "value")}
+    centre = np.average([part["centre"] for part in parts], weights=[len(part["roots"]) for part in parts])
+    return links | numbers | {"centre": np.array(centre)}
 
 
 def score(model: Arrays, x: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,9 +22,10 @@ GROUP = "_group"
 # A training set within both bounds may be fitted inside one task: 64 MB as a dense matrix.
 MAX_TASK_ROWS = 2**15
 MAX_TASK_CELLS = 2**23
-# A set that is fitted across the cluster is cut into this many blocks at least, unless they would be tiny.
-MIN_BLOCKS = 8
-MIN_BLOCK_ROWS = 2_000
+# Short of that bound, rows are spread over up to so many partitions as long as each gets so many rows.
+# A task in Python costs far more than one in the JVM, so blocks are kept larger than MLlib's partitions.
+SPREAD_FOR_BLOCKS = {2: 2_000, 64: 16_000}
+SPREAD_FOR_MLLIB = {8: 2_000, 64: 16_000}
 
 # Updates are replayed from the last cached state, and that state is rebuilt from the last checkpoint.
 UPDATES_PER_CACHE = 4
@@ -53,17 +54,20 @@ class TrainingSet:
     def is_small(self) -> bool:
         return fits_in_task(self.n_rows, self.width + self.n_classes)
 
+    def n_partitions(self, spread: Mapping[int, int]) -> int:
+        needed = self.n_rows * max(self.width + self.n_classes, 64) / MAX_TASK_CELLS
+        return math.ceil(max(needed, *(min(count, self.n_rows / rows) for count, rows in spread.items())))
+
     @property
     def n_blocks(self) -> int:
-        needed = max(self.n_rows * (self.width + self.n_classes) / MAX_TASK_CELLS, self.n_rows / (2 * MAX_TASK_ROWS))
-        return math.ceil(max(needed, min(MIN_BLOCKS, self.n_rows / MIN_BLOCK_ROWS)))
+        return self.n_partitions(SPREAD_FOR_BLOCKS)
 
-    def partitioned(self, count: int | None = None) -> DataFrame:
+    def partitioned(self, count: int) -> DataFrame:
         """The rows in a layout that depends only on their ids, which makes seeded fits repeatable."""
         order = [GROUP, "row_id"] if GROUP in self.rows.columns else ["row_id"]
-        return self.rows.repartition(count or self.n_blocks, order[0]).sortWithinPartitions(*order)
+        return self.rows.repartition(count, order[0]).sortWithinPartitions(*order)
 
-    def blocks(self, count: int | None = None) -> RDD:
+    def blocks(self, count: int) -> RDD:
         """One ``Block`` per partition that has rows."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +90,7 @@ class ClusterRows:
     def __init__(self, training: TrainingSet):
         shared_folder(training.rows.sparkSession)
         self.count, self._updates = training.n_rows, 0
-        self._blocks = training.blocks().persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = training.blocks(training.n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached = [self._blocks]
         self._tree_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), TOTALS_PER_MERGE)))
 

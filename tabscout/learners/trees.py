@@ -13,13 +13,15 @@ type Arrays = dict[str, np.ndarray]
 PATHS_PER_STEP = 2**16
 
 
+def moved(nodes: Arrays, roots_by: int, children_by: int) -> Arrays:
+    child = np.where(nodes["child"] < 0, -1, nodes["child"] + children_by)
+    return nodes | {"roots": nodes["roots"] + roots_by, "child": child}
+
+
 def join_levels(levels: Sequence[Arrays]) -> Arrays:
     """Chain levels whose ``child`` counts within the next level and whose ``roots`` count within their own."""
     starts = np.cumsum([0, *(len(level["feature"]) for level in levels)])
-    placed = [
-        level | {"roots": level["roots"] + start, "child": np.where(level["child"] < 0, -1, level["child"] + end)}
-        for level, start, end in zip(levels, starts, starts[1:], strict=False)
-    ]
+    placed = list(map(moved, levels, starts, starts[1:]))
     return {name: np.concatenate([level[name] for level in placed]) for name in levels[0]}
 
 

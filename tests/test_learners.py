@@ -7,18 +7,19 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 
 from tabscout.learners import cluster, in_task, training_set, trials
 from tabscout.learners.baselines import fit_stacking
 from tabscout.learners.blocks import TaskRows
 from tabscout.learners.pools import Learner, cross_validation_pool, holdout_pool
-from tabscout.learners.stages import PREDICTION, PROBABILITY
+from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel
 from tabscout.learners.training_set import GROUP, LABEL, TrainingSet
 from tabscout.operators.encoding import FEATURES
 from tabscout.plans.benchmarks import cross_validate_tables
 from tabscout.settings import CLASSIFICATION, REGRESSION
 from tabscout.sources.tables import MACHINE_TARGETS, read_machine_checks
-from tests.support import to_pandas
+from tests.support import r2, to_pandas
 
 X = np.random.default_rng(2).normal(size=(900, 3)).round(2)
 RADIUS = np.hypot(X[:, 0], X[:, 1])
@@ -68,7 +69,7 @@ def test_a_single_tree_takes_the_best_cut():
 
 @pytest.mark.parametrize(("n_classes", "more"), [(0, {}), (3, {}), (0, {GROUP: np.arange(900) // 6})])
 def test_boosting_gives_the_same_trees_from_many_blocks(spark, monkeypatch, n_classes, more):
-    monkeypatch.setattr(training_set, "MIN_BLOCK_ROWS", 200)
+    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {5: 1})
     monkeypatch.setattr(training_set, "UPDATES_PER_CHECKPOINT", 4)
     monkeypatch.setattr(training_set, "TOTALS_PER_MERGE", 2)
     learner = Learner("boosting", "boosting", {"rounds": 6, "depth": 3, "rate": 0.3, "row_share": 0.9})
@@ -82,7 +83,7 @@ def test_boosting_gives_the_same_trees_from_many_blocks(spark, monkeypatch, n_cl
     ("n_classes", "name"), [(3, "logistic_regression"), (3, "kernel_svm"), (0, "elastic_net"), (0, "linear_regression")]
 )
 def test_convex_learners_agree_in_both_places(spark, monkeypatch, n_classes, name):
-    monkeypatch.setattr(training_set, "MIN_BLOCK_ROWS", 300)
+    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
     y = np.digitize(X[:, 0] + RADIUS, [0.5, 2]) * 1.0
     training, learner = as_training_set(spark, y, n_classes), learners_for(n_classes)[name]
     output = vector_to_array(PROBABILITY)[0] if n_classes else PREDICTION
@@ -93,6 +94,16 @@ def test_convex_learners_agree_in_both_places(spark, monkeypatch, n_classes, nam
     assert spread_out == pytest.approx(in_one_task, abs=1e-3)
 
 
+@pytest.mark.parametrize(("most_rows", "kind"), [(200, ArrayModel), (10, RandomForestRegressionModel)])
+def test_deep_forests_are_grown_in_shares_while_a_share_fits_a_task(spark, monkeypatch, most_rows, kind):
+    monkeypatch.setattr(cluster, "ROWS_PER_SHARE", 200)
+    monkeypatch.setattr(cluster, "MAX_ROWS_PER_SHARE", most_rows)
+    training, learner = as_training_set(spark, RADIUS, 0), Learner("forest", "forest", {"trees": 30})
+    model = cluster.fit(learner, replace(training, rows=training.rows.where("row_id < 700"), n_rows=700))
+    test = to_pandas(model.transform(training.rows.where("row_id >= 700")).select(LABEL, PREDICTION))
+    assert isinstance(model, kind) and r2(test[LABEL], test[PREDICTION]) > 0.75
+
+
 def test_stacking_learns_and_reloads(spark, tmp_path):
     members = [Learner("forest", "forest", {"trees": 20}), holdout_pool(CLASSIFICATION)["logistic_regression"]]
     training = as_training_set(spark, TARGETS[3], 3)
