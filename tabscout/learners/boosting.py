@@ -93,7 +93,7 @@ def _start(cuts: list[np.ndarray], outputs: int, centre: float, scale: float, bl
 
     ``columns`` lists where a row adds to a histogram: column 0 for the node's total, then one per feature that
     is above its lowest bin, which skips the zeros of one-hot features. Shorter lists are padded with a spare.
-    Every row that is on its way down a tree has an entry in ``row``, ``node`` and ``cell``, its place in ``margins``.
+    Every row that is on its way down a tree has an entry in ``node`` and in ``cell``, its place in ``margins``.
     """
     bins = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, block["x"].T)])
     starts, n = np.cumsum([0, *map(len, cuts)])[:, None], len(block["y"])
@@ -104,9 +104,8 @@ def _start(cuts: list[np.ndarray], outputs: int, centre: float, scale: float, bl
         "y": (block["y"] - centre) / scale,
         "row_id": block["row_id"],
         "margins": np.zeros((outputs, n)),
-        "row": np.tile(np.arange(n), outputs),
-        "node": np.repeat(np.arange(outputs), n),
-        "cell": np.arange(outputs * n),
+        "node": np.arange(outputs, dtype=np.int32).repeat(n),
+        "cell": np.arange(outputs * n, dtype=np.int32),
     }
     return state | (_ordered_pairs(block["group"], block["y"]) if "group" in block else {})
 
@@ -128,9 +127,9 @@ def _histograms(n_classes: int, n_nodes: int, n_slots: int, row_share: float, se
 
     A gradient and its hessian travel as the two parts of one complex number, which halves the passes.
     """
-    (gradient, hessian), row, node = _derivatives(n_classes, block), block["row"], block["node"]
+    (gradient, hessian), (cell, row, node) = _derivatives(n_classes, block), _travellers(block)
     drawn = uniform(block["row_id"], *seeds) < row_share
-    rounded = (np.rint((gradient + 1j * hessian) * GRID) * (drawn / GRID)).take(block["cell"])
+    rounded = (np.rint((gradient + 1j * hessian) * GRID) * (drawn / GRID)).take(cell)
     sums, offset = np.zeros(n_nodes * (n_slots + 2), complex), node * (n_slots + 2)
     for column in block["columns"]:
         np.add.at(sums, offset + column.take(row), rounded)
@@ -156,18 +155,23 @@ def _best_splits(sums: np.ndarray, slot_end: np.ndarray, allowed: np.ndarray, le
 
 def _advance(level: Arrays, cut_bin: np.ndarray, new_trees: int, block: Block) -> Block:
     """Move rows down one level, add the leaves they reach to their margins, and start the new trees."""
-    margins, row, node, cell, n = block["margins"], block["row"], block["node"], block["cell"], len(block["y"])
+    margins, n, (cell, row, node) = block["margins"], len(block["y"]), _travellers(block)
     exits = 2 * node + (block["bins"].take((level["feature"] * n).take(node) + row) > cut_bin.take(node))
     node, roots = level["child"].take(exits), level["child"].max() + 1 + np.arange(new_trees)
     inner = np.flatnonzero(node >= 0)
     return block | {
         "margins": margins + np.bincount(cell, level["value"].take(exits), margins.size).reshape(margins.shape),
-        "row": np.concatenate([row.take(inner), *[np.arange(n)] * new_trees]),
-        "node": np.concatenate([node.take(inner), roots.repeat(n)]),
-        "cell": np.concatenate([cell.take(inner), np.arange(new_trees * n)]),
+        "node": np.concatenate([node.take(inner), roots.repeat(n)], dtype=np.int32),
+        "cell": np.concatenate([cell.take(inner), np.arange(new_trees * n)], dtype=np.int32),
     }
 
 
+def _travellers(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cell, row and node of everything on its way down a tree, widened from how they are stored."""
+    cell, n = block["cell"].astype(np.intp), len(block["y"])
+    return cell, cell - cell // n * n, block["node"].astype(np.intp)
+
+
 def _ordered_pairs(group: np.ndarray, grade: np.ndarray) -> Block:
     """The pairs of differently graded rows within each group, and what swapping them is worth in NDCG.
 

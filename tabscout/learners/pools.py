@@ -23,7 +23,7 @@ STACKED_LEARNERS = (
     Learner("forest", "forest", {"trees": 250, "balanced": True}),
     Learner("boosting", "boosting", {"rounds": 160, "depth": 4, "rate": 0.06, **_STOCHASTIC}),
 )
-STACKING_JUDGE = Learner("logistic_regression", "logistic", {"iterations": 1200})
+STACKING_BLENDER = Learner("logistic_regression", "logistic", {"iterations": 1200})
 PRECISE_LOGISTIC = Learner(
     "logistic_regression", "logistic", {"iterations": 1200, "balanced": True, "tolerance": 1e-10}, "standard"
 )

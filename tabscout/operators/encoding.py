@@ -37,6 +37,7 @@ type Scaling = Literal["none", "centre", "standard", "minmax"]
 
 # A learner gets indicators for this many of a column's commonest categories; rarer ones count as unseen.
 MAX_CATEGORIES = 256
+MAX_BROADCAST_VOCABULARY_BYTES = 2**24
 
 
 class NumberCoding(NamedTuple):
@@ -175,7 +176,7 @@ def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Sca
             lambda: materialize(category_counts(train, categorical).withColumn("_table", F.lit(0))),
         ],
     )
-    size = counts.count()
+    size, n_bytes = counts.agg(F.count("*"), F.sum(F.octet_length("value") + 32)).first()
     hot = HotKeys.of_sizes(features.sparkSession, "_table", {0: size}, size)
     vocabulary = with_position(counts, ["col_no", "value"], hot).select(
         "col_no",
@@ -185,7 +186,11 @@ def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Sca
     )
     texts = F.array(*[coding.column() for coding in modes]).cast("array<string>")
     cells = features.select(ROW_ID, F.posexplode(texts).alias("col_no", "value"))
-    indicators = cells.join(vocabulary, ["col_no", "value"])
+    if (n_bytes or 0) <= MAX_BROADCAST_VOCABULARY_BYTES:
+        indicators = cells.join(F.broadcast(vocabulary), ["col_no", "value"])
+    else:
+        cells, vocabulary = (side.withColumn("key", F.xxhash64("col_no", "value")) for side in (cells, vocabulary))
+        indicators = HotKeys.find(cells, "key").join(cells, vocabulary, ["key", "col_no", "value"], ROW_ID)
     values = F.array(*[coding.column() for coding in encoding.numbers]).cast("array<double>")
     numbers = features.select(ROW_ID, F.posexplode(values).alias("feature_index", "value"))
     return numbers.select(

@@ -162,7 +162,8 @@ def _visit_children(visits: pa.Table, boxes: pa.Table) -> pa.Table:
         for no, corners in enumerate(zip(as_matrix(boxes["low"]), as_matrix(boxes["high"]), strict=True)):
             near[no] = np.linalg.norm(x - x.clip(*corners), axis=1) <= reach
     child, visit = np.nonzero(near)
-    return visits.drop_columns(["cell", SALT]).take(visit).append_column("cell", boxes["child"].take(child))
+    found = visits.drop_columns(["cell", SALT]).take(visit).append_column("cell", boxes["child"].take(child))
+    return found.set_column(1, "x", found["x"].cast(pa.list_(pa.float64())))
 
 
 def _search_cell(asking: pa.Table, known: pa.Table, k: int) -> pa.Table:

@@ -56,7 +56,7 @@ def first_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``rank`` if that is given.
 
-    Spark applies the limit before the shuffle as well, so the size of a group doesn't matter.
+    Spark applies a limit of up to 1,000 before the shuffle as well, so the size of a group doesn't matter.
     """
     numbered = frame.withColumn(rank or "_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(rank or "_rank") <= count).drop("_rank")

@@ -11,8 +11,8 @@ from tabscout.operators.tables import categorical_columns, columns_of, summarize
 from tabscout.runtime import concurrently
 from tabscout.settings import NUMBER_TYPES
 
-# Indicators become columns of the prepared table, which limits how many there can be.
-MAX_INDICATOR_COLUMNS = 5_000
+# Indicators become columns of the prepared table, so a feature must have fewer categories than this.
+CATEGORY_LIMIT = 1000
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def preprocess(
             table.sparkSession,
             [
                 lambda: {name: found for name, found in summarize_numbers(current, numbers).items() if found.count},
-                lambda: fit_categories(current, texts, MAX_INDICATOR_COLUMNS + 2 if encode else 1),
+                lambda: fit_categories(current, texts, CATEGORY_LIMIT if encode else 1),
             ],
         )
 
@@ -88,8 +88,7 @@ def preprocess(
         log.append(f"Applied {scaling} scaling to the number features.")
     if not encode:
         return Prepared(rows, [], log)
+    if varied := [coding.name for coding in categories if len(coding.categories) == CATEGORY_LIMIT]:
+        raise ValueError(f"{varied} have too many categories for a column each; model_matrix has no such limit.")
     log.append("One-hot encoded the categorical features, dropping the first category of each.")
-    prepared = Prepared(rows, [coding._replace(fill=None) for coding in categories], log)
-    if len(prepared.indicators()) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"More than {MAX_INDICATOR_COLUMNS} indicators; use model_matrix, which has no such limit.")
-    return prepared
+    return Prepared(rows, [coding._replace(fill=None) for coding in categories], log)

@@ -8,6 +8,7 @@ from tabscout.functions.values import or_zero, within_fences
 from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_number, is_numeric
 from tabscout.operators.correlation import redundant_pairs
 from tabscout.operators.quantiles import QUARTILES, exact_quantiles
+from tabscout.operators.skew import HotKeys
 from tabscout.runtime import concurrently, materialize
 from tabscout.settings import CLASSIFICATION, MIN_ROWS
 
@@ -214,6 +215,14 @@ def fingerprints(corpus: Corpus) -> DataFrame:
     return content.join(layouts, "dataset_id").select("dataset_id", "n_rows", fingerprint.alias("fingerprint"))
 
 
+def with_originals(prints: DataFrame) -> DataFrame:
+    """Add to ``fingerprints`` the lowest dataset with the same content as ``same_as``, however many copies it has."""
+    keyed = materialize(prints.withColumn("key", F.xxhash64("fingerprint")))
+    originals = keyed.groupBy("key", "fingerprint").agg(F.min("dataset_id").alias("same_as"))
+    joined = HotKeys.find(keyed, "key").join(keyed, originals, ["key", "fingerprint"], "dataset_id")
+    return joined.select(*prints.columns, "same_as")
+
+
 def feature_counts(corpus: Corpus) -> DataFrame:
     """Per dataset: its rows, whether it has a target, and how many features have a value or none."""
     has_value = F.col("non_null") > 0

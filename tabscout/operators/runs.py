@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabscout.functions.values import finite, or_zero
 from tabscout.operators.ordering import first_rows
-from tabscout.settings import META_COLUMNS, META_FEATURES
+from tabscout.runtime import collect_bounded, literal_frame
+from tabscout.settings import MAX_LEARNERS, META_COLUMNS, META_FEATURES
 
 RUN_KEY = ["dataset_id", "model"]
 # The later of two runs of a model on a dataset is the one that is greater in these columns.
@@ -39,9 +40,10 @@ def archived_runs(records: DataFrame, log: DataFrame) -> DataFrame:
 def best_models(runs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The winner among each dataset's current runs. Ties go to the earlier candidate, unlisted models last."""
     precedence = F.struct(-F.col("score"), F.col("ordinal").isNull(), "ordinal", "model")
-    listed = runs.join(candidates.select("model", "ordinal"), "model", "left")
+    listed = collect_bounded(candidates.select("model", "ordinal"), MAX_LEARNERS, "candidate models")
     return (
-        listed.groupBy("dataset_id")
+        runs.join(F.broadcast(literal_frame(runs.sparkSession, listed, "model string, ordinal int")), "model", "left")
+        .groupBy("dataset_id")
         .agg(
             F.min(F.when(F.col("score").isNotNull(), precedence)).model.alias("best_model"),
             F.max("score").alias("best_score"),

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from tabscout.learners.recommender import PROFILE_FEATURES, fit_ranking_encoding
 from tabscout.operators import ranking, runs, splits
 from tabscout.runtime import collect_bounded, literal_frame, materialize
 from tabscout.settings import MAX_LEARNERS, META_COLUMNS
+from tabscout.sources import meta_csv
 from tabscout.sources.store import Store
 from tabscout.sources.tables import read_table
 
@@ -87,8 +87,9 @@ def meta_dataset_export(spark: SparkSession, data_dir: str, output_dir: str | No
         materialize(runs.current_runs(read_table(spark, data_dir, "model_runs"))),
         read_table(spark, data_dir, "candidate_models"),
     )
-    timings = "map_values(model_timings)"
-    return through_csv(Store(spark, output_dir), "meta_dataset_csv", nested.drop("best_score")).selectExpr(
+    store, timings = Store(spark, output_dir), "map_values(model_timings)"
+    meta_csv.write(store, nested)
+    return meta_csv.read(store).selectExpr(
         "dataset_id",
         "dataset_name",
         "task_type",
@@ -103,14 +104,6 @@ def meta_dataset_export(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def through_csv(store: Store, name: str, nested: DataFrame) -> DataFrame:
-    """Write rows in id order as CSV, with their maps as JSON text, and read them back with the maps typed again."""
-    maps = {field.name: field.dataType for field in nested.schema if isinstance(field.dataType, MapType)}
-    flat = nested.withColumns({column: F.to_json(column, {"ignoreNullFields": "false"}) for column in maps})
-    stored = store.write(name, flat.orderBy("dataset_id"), "csv")
-    return stored.withColumns({column: F.from_json(column, kind) for column, kind in maps.items()})
-
-
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.archived_runs(read_table(spark, data_dir, "meta_records"), read_table(spark, data_dir, "model_runs"))
 

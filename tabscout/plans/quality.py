@@ -44,6 +44,12 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return advice.select("dataset_id", "advice", "col_no", "other_col_no", "column_name", "measure")
 
 
+def table_cleaning_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the advice of ``eda_report`` for the large table and its label, as sentences."""
+    corpus = tables_as_corpus([(read_machine_checks(spark, data_dir, "label"), "label")])
+    return quality.cleaning_advice(corpus).select("advice", "column_name", "other_name", "measure", "sentence")
+
+
 def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every column's coverage and cardinality, marking the emptiest and the too varied."""
     return quality.coverage(read_corpus(spark, data_dir, with_targets=False))
@@ -106,6 +112,4 @@ def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint each dataset's content, and name the first dataset that has the same content."""
-    prints = materialize(quality.fingerprints(read_corpus(spark, data_dir, with_targets=False)))
-    originals = prints.groupBy("fingerprint").agg(F.min("dataset_id").alias("same_as"))
-    return prints.join(originals, "fingerprint").select("dataset_id", "n_rows", "fingerprint", "same_as")
+    return quality.with_originals(quality.fingerprints(read_corpus(spark, data_dir, with_targets=False)))

@@ -15,11 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 12
+RECORDS_PER_RUN = 1024
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ARCHIVE = f"{__package__}.zip"
 _shipping = threading.Lock()
 
@@ -29,6 +32,8 @@ def build_session(name: str = "tabscout", settings: dict[str, str] | None = None
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -104,6 +109,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Deal the records that were cut out of files over the tasks in runs, so that a long file is shared out."""
+    run = F.expr(f"row_id div {RECORDS_PER_RUN}")
+    return records.repartition(task_count(records.sparkSession), "dataset_id", run)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that has to be small, refusing to fetch more than ``limit`` of them."""
     rows = frame.take(limit + 1)

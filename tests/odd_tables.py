@@ -71,7 +71,7 @@ def odd_datasets() -> dict[int, tuple]:
         ),
         2: (
             (None, 90.0, "price"),
-            [("x", "real"), ("twin", "real"), ("stamp", "integer"), ("one", "real"), ("nil", "real"), ("price", "real")],
+            [(name, "real") for name in ("x", "twin", "stamp", "one", "nil", "price")],
             [
                 [a, None if no % 9 == 0 else -3 * a + b / 10, 1.75e9 + no % 7, 7 if no % 2 else None, None, 2 * a + b]
                 for no, (a, b) in enumerate(zip(x, noise))
@@ -101,7 +101,7 @@ def odd_datasets() -> dict[int, tuple]:
         16: (
             ("learnable classes", 90.0, "label"),
             [("x", "real"), ("noise", "real"), ("kind", "nominal"), ("label", "nominal")],
-            [[a, b, "ab"[no % 2] if no % 11 else None, "up" if a > 0 else "down"] for no, (a, b) in enumerate(zip(x, noise))],
+            [[x[no], noise[no], "ab"[no % 2] if no % 11 else None, "up" if x[no] > 0 else "down"] for no in range(90)],
         ),
         17: (("no target named", None, None), [("t", "date")], [["2024-01-01"], ["2024-01-02"]]),
     }
@@ -180,7 +180,8 @@ def _write_archive(folder: Path) -> None:
         (105, "accurate"): {"knn": 1.0, "kernel_svm": 2.0},
         (105, "Fast"): {"knn": 1.0},
     }
-    write_table(folder, "ranker_scores", [(*group, *entry) for group, found in scores.items() for entry in found.items()])
+    rows = [(*group, *entry) for group, found in scores.items() for entry in found.items()]
+    write_table(folder, "ranker_scores", rows)
     write_table(
         folder,
         "automl_results",
@@ -203,8 +204,8 @@ def _write_predictions(folder: Path) -> None:
         (103, ""): [("", ""), ("a", "A"), ("a ", "a")],
         (105, "knn"): [("a", "b"), ("1\n", "1.0")],
         (107, "knn"): [(str(no % 3), f"{no % 2}.0") for no in range(70)],
-        (102, "knn"): [(" 1.5 ", "+1e0"), (".5", "5."), ("nan", "1"), ("1", "inf"), ("1d", "1"), ("1e999", "1"), ("", "1")],
-        (102, "elastic_net"): [("2", "3"), ("2\n", "2"), ("٣", "3")],
+        (102, "knn"): [(" 1.5 ", "+1e0"), (".5", "5."), ("nan", "1"), ("1", "inf"), ("1d", "1"), ("1e999", "1")],
+        (102, "elastic_net"): [("2", "3"), ("2\n", "2"), ("", "1"), ("٣", "3")],
         (104, "knn"): [("0.1", "0.1")] * 3,
         (104, "elastic_net"): [("0.1", "0.2")] * 3,
         (999, "knn"): [("1", "1")],

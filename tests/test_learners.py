@@ -15,6 +15,7 @@ from tabscout.learners.blocks import TaskRows
 from tabscout.learners.pools import Learner, cross_validation_pool, holdout_pool
 from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel
 from tabscout.learners.training_set import GROUP, LABEL, TrainingSet
+from tabscout.operators import neighbours
 from tabscout.operators.encoding import FEATURES
 from tabscout.plans.benchmarks import cross_validate_tables
 from tabscout.settings import CLASSIFICATION, REGRESSION
@@ -104,6 +105,31 @@ def test_deep_forests_are_grown_in_shares_while_a_share_fits_a_task(spark, monke
     assert isinstance(model, kind) and r2(test[LABEL], test[PREDICTION]) > 0.75
 
 
+def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
+    monkeypatch.setattr(training_set, "UPDATES_PER_CHECKPOINT", 4)
+    learner = Learner("boosting", "boosting", {"rounds": 8, "depth": 2, "rate": 0.3, "row_share": 0.5})
+    training, total = as_training_set(spark, TARGETS[2], 2), training_set.ClusterRows.total
+
+    def total_after_a_loss(rows, measure):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return total(rows, measure)
+
+    monkeypatch.setattr(training_set.ClusterRows, "total", total_after_a_loss)
+    np.testing.assert_equal(cluster.fit(learner, training).arrays, cluster.fit_by_size(learner, training).arrays)
+
+
+def test_neighbour_model_matches_a_full_search_also_when_reloaded(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 200)
+    training = as_training_set(spark, RADIUS, 0)
+    PipelineModel([cluster.fit(learners_for(0)["knn"], training)]).save(str(tmp_path / "knn"))
+    found = PipelineModel.load(str(tmp_path / "knn")).transform(training.rows).select("row_id", PREDICTION)
+    nearest = np.linalg.norm(X[:, None] - X, axis=2).round(9).argsort(kind="stable")[:, :7]
+    assert [value for _, value in sorted(found.collect())] == pytest.approx(RADIUS[nearest].mean(axis=1))
+
+
 def test_stacking_learns_and_reloads(spark, tmp_path):
     members = [Learner("forest", "forest", {"trees": 20}), holdout_pool(CLASSIFICATION)["logistic_regression"]]
     training = as_training_set(spark, TARGETS[3], 3)

@@ -23,7 +23,7 @@ def test_no_cross_join_row_udf_or_single_partition(spark, odd_dir, capsys, job):
 
 @pytest.mark.parametrize(
     ("job", "unread"),
-    [(profiling.meta_moments, "txt:string"), (quality.approx_cardinality, "num:double"), (cleaning.sample_cap, "cells")],
+    [(profiling.meta_moments, "txt:"), (quality.approx_cardinality, "num:"), (cleaning.sample_cap, "cells")],
 )
 def test_only_the_needed_kind_of_cell_is_read(spark, odd_dir, capsys, job, unread):
     scans = [line for line in plan_of(job(spark, odd_dir), capsys).splitlines() if line.startswith("ReadSchema")]

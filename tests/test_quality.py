@@ -1,6 +1,7 @@
 """Estimates, fingerprints, quantiles and reports, which SQL doesn't state."""
 
 import json
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,8 @@ from tests.support import NAN, read_input, run_sql, to_pandas
 
 
 def test_approx_cardinality(spark, odd_dir):
-    exact = run_sql(quality_sql.COLUMN_COVERAGE, odd_dir).to_pandas().query("data_type in ('nominal', 'string', 'date')")
+    exact = run_sql(quality_sql.COLUMN_COVERAGE, odd_dir).to_pandas()
+    exact = exact.query("data_type in ('nominal', 'string', 'date')")
     found = to_pandas(quality.approx_cardinality(spark, odd_dir))
     both = found.merge(exact, on=["dataset_id", "col_no", "non_null", "high_cardinality"])
     assert len(both) == len(found) == len(exact) and (both.distinct_estimate == both.distinct_values).all()
@@ -94,6 +96,18 @@ def test_eda_report_is_written_as_sentences(spark, odd_dir, tmp_path):
     assert "Drop 'nil': 100.0% of its cells are missing." in text and "  price: 0.0%" in text
 
 
+def test_table_cleaning_advice(spark, odd_dir):
+    table = read_input(odd_dir, "machine_checks").drop(columns=["row_id", "repair_hours"])
+    numbers, missing = table.select_dtypes("number"), 100 * table.isna().mean()
+    (q1, q3), r = numbers.quantile([0.25, 0.75]).values, (numbers - numbers.min()).corr()
+    beyond = 100 * ((numbers < q1 - 1.5 * (q3 - q1)) | (numbers > q3 + 1.5 * (q3 - q1))).mean()
+    expected = {("drop" if share > 40 else "impute", name, name): share for name, share in missing.items() if share}
+    expected |= {("outliers", name, name): share for name, share in beyond.items() if share > 5}
+    expected |= {("drop_one", a, b): r.at[a, b] for a, b in combinations(r, 2) if abs(r.at[a, b]) > 0.9}
+    found = quality.table_cleaning_advice(spark, odd_dir).collect()
+    assert {row[:3]: row.measure for row in found} == pytest.approx(expected)
+
+
 def test_prepared_table_has_an_indicator_per_slot_but_the_first(spark, odd_dir, tmp_path):
     slots = to_pandas(features.preprocess_table(spark, odd_dir, tmp_path)).set_index("row_id").sort_index()
     written = to_pandas(Store(spark, tmp_path).read("prepared_table")).set_index("row_id").sort_index()

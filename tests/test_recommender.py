@@ -14,7 +14,7 @@ from tabscout.learners.recommender import RANKING_FEATURES, Recommender, held_ou
 from tabscout.learners.stages import ArrayModel
 from tabscout.operators.ranking import ranking_quality
 from tabscout.plans import archive_sql, profiling, recommending, training
-from tabscout.plans.archive import read_archive
+from tabscout.plans.archive import meta_dataset_export, read_archive
 from tabscout.runtime import materialize
 from tabscout.sources.store import Store
 from tabscout.sources.tables import read_table
@@ -32,10 +32,12 @@ def assert_ranked(rows: pd.DataFrame, by: list[str]) -> None:
 def test_rankers_beat_chance_on_unseen_datasets(spark, medium_dir):
     scores = materialize(training.ranker_out_of_fold(spark, medium_dir))
     rows, labels = to_pandas(scores), run_sql(archive_sql.RANKING_ROWS, medium_dir).to_pandas()
-    assert len(rows) == len(labels) == len(rows.merge(labels)) and (rows.groupby("dataset_id").fold.nunique() == 1).all()
+    assert len(rows) == len(labels) == len(rows.merge(labels))
+    assert (rows.groupby("dataset_id").fold.nunique() == 1).all()
     for _, mode in rows.groupby("mode"):
         assert mode.train_label[mode.groupby("dataset_id").score.idxmax()].mean() > mode.train_label.mean() + 1
-    ranked, tied = (to_pandas(ranking_quality(s)).set_index("mode") for s in (scores, scores.withColumn("score", F.lit(0))))
+    rankings = (scores, scores.withColumn("score", F.lit(0)))
+    ranked, tied = (to_pandas(ranking_quality(ranking)).set_index("mode") for ranking in rankings)
     assert (ranked.ndcg_at_3 - tied.ndcg_at_3 > 0.03).all()
 
 
@@ -98,6 +100,13 @@ def test_unfinished_saves_are_ignored_and_unreadable_ones_replaced(spark, odd_di
     assert recommender.offers != retrained.offers == Recommender.load(Store(spark, tmp_path)).offers
 
 
+def test_the_exported_csv_is_enough_to_retrain(spark, odd_dir, tmp_path):
+    meta_dataset_export(spark, odd_dir, tmp_path)
+    from_archive = Recommender.fit(read_archive(spark, odd_dir))
+    from_export = recommending.saved_recommender(spark, None, tmp_path)
+    assert from_export.offers == [pytest.approx(offer) for offer in from_archive.offers]
+
+
 def test_recommend_for_corpus(spark, odd_dir, model_dir):
     rows = to_pandas(recommending.recommend_for_corpus(spark, odd_dir, model_dir=model_dir))
     assert set(rows.dataset_id) == {row.dataset_id for row in profiling.meta_shape(spark, odd_dir).collect()}
@@ -118,7 +127,8 @@ def test_recommend_for_table(spark, odd_dir, model_dir, tmp_path):
 def test_recommend_for_csv(spark, model_dir, tmp_path):
     varied = "x,kind,y\n" + "".join(f"{no},k{no % 3},{no * no}\n" for no in range(8))
     files = [(varied, "y"), (varied, None), (varied, "Y"), ("x,y\n1,1\n1,2\n", "y"), ("x\n1\n2\n", "")]
-    write_table(tmp_path, "csv_uploads", [(no, 1, at(0), "f.csv", *file, "Hybrid", 0.2, 1) for no, file in enumerate(files)])
+    uploads = [(no, 1, at(0), "f.csv", *file, "Hybrid", 0.2, 1) for no, file in enumerate(files)]
+    write_table(tmp_path, "csv_uploads", uploads)
     rows = to_pandas(recommending.recommend_for_csv(spark, str(tmp_path), tmp_path / "out", model_dir))
     assert_ranked(rows, ["upload_id"])
     assert set(zip(rows.upload_id, rows.task_type, rows.n_rows, rows.n_features)) == {
@@ -139,11 +149,13 @@ def test_empty_tables_and_unknown_targets_are_rejected(spark, recommender):
 
 def test_contributions_add_up_to_the_score(spark, odd_dir, model_dir, recommender):
     rows = to_pandas(recommending.explain_recommendation(spark, odd_dir, model_dir=model_dir))
-    firsts = to_pandas(recommender.recommend(read_table(spark, odd_dir, "meta_records"), ["accurate"]).where("rank = 1"))
+    top = recommender.recommend(read_table(spark, odd_dir, "meta_records"), ["accurate"])
+    firsts = to_pandas(top.where("rank = 1"))
     assert len(rows) == 5 * len(firsts) == len(rows.merge(firsts, on=["dataset_id", "model", "score"]))
     for _, five in rows.sort_values("rank").groupby("dataset_id"):
         assert five.feature.is_unique and five.contribution.abs().is_monotonic_decreasing
-        assert (five.base_value + five.contribution.sum() + five.other_contribution).values == pytest.approx(five.score.values)
+        total = five.base_value + five.contribution.sum() + five.other_contribution
+        assert total.values == pytest.approx(five.score.values)
 
 
 def test_an_additive_ranker_is_explained_exactly(spark, odd_dir, recommender):

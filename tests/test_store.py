@@ -23,7 +23,7 @@ def test_a_rerun_replaces_and_a_failed_write_changes_nothing(spark, tmp_path):
 
 
 def test_csv_keeps_awkward_texts(spark, tmp_path):
-    texts = [None, "", " padded ", 'say "hi", \\', "one\ntwo", "one\r\ntwo", "lone\r", "#not a comment", "名前", "null", '"']
+    texts = [None, "", " padded ", 'say "hi", \\', "one\ntwo", "one\r\ntwo", "lone\r", "#hash", "名前", "null", '"']
     rows = [(text, no / 3, text) for no, text in enumerate(texts)]
     found = Store(spark, tmp_path).write("texts", spark.createDataFrame(rows, "a string, x double, b string"), "csv")
     assert sorted(found.collect(), key=lambda row: row.x) == rows
