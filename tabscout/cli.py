@@ -160,7 +160,4 @@ def _read(options: argparse.Namespace) -> DataFrame:
 
 
 def _print_report(report: DataFrame) -> None:
-    found = report.selectExpr("to_json(struct(*))").first()
-    if found is None:
-        raise ValueError("The recommender knows no learner for this table's task.")
-    print(json.dumps(json.loads(found[0]), indent=2))
+    print(json.dumps(json.loads(report.selectExpr("to_json(struct(*))").first()[0]), indent=2))

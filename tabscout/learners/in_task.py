@@ -48,7 +48,8 @@ def _fit_logistic(
 def _fit_linear(rows: TaskRows, n_classes: int, seed: int, *, strength: float = 0.0, l1_share: float = 0.0) -> Arrays:
     """Least squares or, with a ``strength``, the elastic net by proximal gradient steps."""
     centre, mean = rows.block["x"].mean(axis=0), rows.block["y"].mean()
-    x, y = rows.block["x"] - centre, rows.block["y"][:, None] - mean
+    # LAPACK can loop forever on numbers that have overflowed.
+    x, y = np.asarray_chkfinite(rows.block["x"] - centre), np.asarray_chkfinite(rows.block["y"][:, None] - mean)
     if not strength:
         return {"centre": centre, "weights": np.linalg.lstsq(x, y)[0], "intercept": np.array([mean])}
     gram, pull = x.T @ x / len(y) + strength * (1 - l1_share) * np.eye(len(centre)), x.T @ y / len(y)

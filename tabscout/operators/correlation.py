@@ -51,7 +51,7 @@ def covariance_summary(corpus: Corpus, columns: DataFrame) -> DataFrame:
         "dataset_id",
         F.col("summary.correlation").alias("mean_abs_correlation"),
         snap_to_zero(F.col("summary.first")).alias("pca_component_1_var"),
-        snap_to_zero(F.col("summary.second")).alias("pca_component_2_var"),
+        snap_to_zero(F.least("summary.second", 1 - F.col("summary.first"))).alias("pca_component_2_var"),
     )
 
 

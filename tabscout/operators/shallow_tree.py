@@ -55,7 +55,7 @@ def _binned_rows(corpus: Corpus, layout: DataFrame) -> DataFrame:
     cuts = cuts.select("dataset_id", F.transform(_sorted_features(F.col("sample")), _quantiles).alias("cuts"))
 
     share = (F.col("label_number") - F.col("min_label")) / (F.col("max_label") - F.col("min_label"))
-    bins = F.zip_with("x", "cuts", lambda x, cuts: F.size(F.filter(cuts, lambda cut: cut < x)).cast("tinyint"))
+    bins = F.zip_with("x", "cuts", lambda x, cuts: _count_below(x, cuts, 0, CUTS).cast("tinyint"))
     return corpus.attach(rows, cuts).select(
         "dataset_id",
         "row_id",
@@ -71,7 +71,16 @@ def _sorted_features(rows: Column) -> Column:
 
 def _quantiles(ordered: Column) -> Column:
     steps = F.sequence(F.lit(0), F.lit(CUTS - 1))
-    return F.array_distinct(F.transform(steps, lambda step: ordered[(step * F.size(ordered) / CUTS).cast("int")]))
+    return F.transform(steps, lambda step: ordered[(step * F.size(ordered) / CUTS).cast("int")])
+
+
+def _count_below(value: Column, cuts: Column, least: int, most: int) -> Column:
+    """How many of the sorted cuts lie below the value, as a binary search unrolled into conditions."""
+    if least == most:
+        return F.lit(least)
+    middle = (least + most) // 2
+    lower, upper = _count_below(value, cuts, least, middle), _count_below(value, cuts, middle + 1, most)
+    return F.when(cuts[middle] < value, upper).otherwise(lower)
 
 
 def _best_splits(rows: DataFrame, n_nodes: int) -> DataFrame:

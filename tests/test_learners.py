@@ -60,6 +60,13 @@ def test_constant_features_and_targets_do_no_harm(n_classes, y):
         assert scores == pytest.approx(1 / n_classes if n_classes else 4, abs=0.2), learner.name
 
 
+@pytest.mark.filterwarnings("ignore:overflow")
+def test_least_squares_refuses_numbers_that_overflow():
+    block = {"x": np.where(X > 1, 1.7e308, X), "y": RADIUS, "row_id": np.arange(900)}
+    with pytest.raises(ValueError, match="infs"):
+        in_task.fit(learners_for(0)["linear_regression"], TaskRows(block), 0, 42)
+
+
 def test_a_single_tree_takes_the_best_cut():
     stump = Learner("stump", "tree", {"depth": 1})
     model = in_task.fit(stump, TaskRows({"x": X, "y": RADIUS, "row_id": np.arange(900)}), 0, 42)
