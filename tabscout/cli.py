@@ -140,7 +140,8 @@ def _run(options: argparse.Namespace) -> None:
     job = jobs().get(options.job)
     if job is None:
         raise ValueError(f"There is no job '{options.job}'.")
-    store, accepted = Store(_session(), options.output_dir), inspect.signature(job).parameters
+    store = Store(_session(), options.output_dir)
+    accepted = inspect.signature(job).parameters
     folders = {name: getattr(options, name) for name in ("output_dir", "model_dir") if name in accepted}
     store.write(options.job, job(store.spark, options.data_dir, **folders))
     print(store.latest(options.job))

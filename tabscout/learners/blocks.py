@@ -33,7 +33,8 @@ class TaskRows:
     """The ``Rows`` of a single block, held by the task that fits it within so many ``seconds``."""
 
     def __init__(self, block: Block, seconds: float | None = None):
-        self.block, self.count = block, len(block["y"])
+        self.block = block
+        self.count = len(block["y"])
         self._deadline = math.inf if seconds is None else time.monotonic() + seconds
 
     def sample(self, size: int, seed: int) -> Block:

@@ -44,7 +44,8 @@ def fit(
     counts = np.array([len(points) for points in cuts])
     slot_feature = np.append(np.repeat(np.arange(len(cuts)), counts), 0)
     slot_bin = np.concatenate([*map(np.arange, counts), [MAX_CUTS]])
-    slot_cut, slot_end = np.concatenate([*cuts, [np.inf]]), np.repeat(counts.cumsum(), counts)
+    slot_cut = np.concatenate([*cuts, [np.inf]])
+    slot_end = np.repeat(counts.cumsum(), counts)
     draws = np.random.default_rng(seed % 2**32).random((rounds, len(cuts))).argsort(axis=1)
     allowed = (draws < np.ceil(feature_share * len(cuts)))[:, slot_feature[:-1]]
 
@@ -72,7 +73,8 @@ def fit(
 
 def score(model: Arrays, x: np.ndarray) -> np.ndarray:
     """Class probabilities, or a single column with the predicted value or ranking score."""
-    n_classes, (centre, scale) = int(model["n_classes"]), model["target"]
+    n_classes = int(model["n_classes"])
+    centre, scale = model["target"]
     outputs = n_classes if n_classes > 2 else 1
     margins = np.vstack([values.reshape(len(values), -1, outputs).sum(axis=1) for values in leaf_values(model, x)])
     if n_classes == 2:
@@ -82,7 +84,8 @@ def score(model: Arrays, x: np.ndarray) -> np.ndarray:
 
 def _cut_points(values: np.ndarray) -> np.ndarray:
     """Every value but the largest if there are few, else quantiles, of which small samples get fewer."""
-    count, distinct = min(MAX_CUTS, int(2 * np.sqrt(len(values)))), np.unique(values)
+    count = min(MAX_CUTS, int(2 * np.sqrt(len(values))))
+    distinct = np.unique(values)
     if len(distinct) <= count:
         return distinct[: max(1, len(distinct) - 1)]
     return np.unique(np.sort(values)[np.arange(1, count + 1) * len(values) // (count + 1)])
@@ -96,7 +99,8 @@ def _start(cuts: list[np.ndarray], outputs: int, centre: float, scale: float, bl
     Every row that is on its way down a tree has an entry in ``node`` and in ``cell``, its place in ``margins``.
     """
     bins = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, block["x"].T)])
-    starts, n = np.cumsum([0, *map(len, cuts)])[:, None], len(block["y"])
+    starts = np.cumsum([0, *map(len, cuts)])[:, None]
+    n = len(block["y"])
     columns = np.sort(np.where(bins > 0, starts[:-1] + bins, starts[-1] + 1), axis=0)[: (bins > 0).sum(axis=0).max()]
     state = {
         "bins": bins.astype(np.uint8),
@@ -127,10 +131,12 @@ def _histograms(n_classes: int, n_nodes: int, n_slots: int, row_share: float, se
 
     A gradient and its hessian travel as the two parts of one complex number, which halves the passes.
     """
-    (gradient, hessian), (cell, row, node) = _derivatives(n_classes, block), _travellers(block)
+    gradient, hessian = _derivatives(n_classes, block)
+    cell, row, node = _travellers(block)
     drawn = uniform(block["row_id"], *seeds) < row_share
     rounded = (np.rint((gradient + 1j * hessian) * GRID) * (drawn / GRID)).take(cell)
-    sums, offset = np.zeros(n_nodes * (n_slots + 2), complex), node * (n_slots + 2)
+    sums = np.zeros(n_nodes * (n_slots + 2), complex)
+    offset = node * (n_slots + 2)
     for column in block["columns"]:
         np.add.at(sums, offset + column.take(row), rounded)
     return [sums.reshape(n_nodes, -1), np.bincount(node, drawn.take(row), n_nodes)]
@@ -142,11 +148,13 @@ def _best_splits(sums: np.ndarray, slot_end: np.ndarray, allowed: np.ndarray, le
     def worth(side: np.ndarray) -> np.ndarray:
         return side.real**2 / (side.imag + LEAF_PENALTY)
 
-    running, total = sums.cumsum(axis=1), sums[:, 0]
+    running = sums.cumsum(axis=1)
+    total = sums[:, 0]
     right = running.take(slot_end, axis=1) - running[:, : len(slot_end)]
     left = total[:, None] - right
     worths = (worth(left) + worth(right)) * (allowed & (np.minimum(left.imag, right.imag) >= least[:, None]))
-    nodes, slot = np.arange(len(total)), worths.argmax(axis=1)
+    nodes = np.arange(len(total))
+    slot = worths.argmax(axis=1)
     gain = worths[nodes, slot] - worth(total)
     splits = gain > 1e-6
     goes_right = right[nodes, slot] * splits
@@ -155,9 +163,12 @@ def _best_splits(sums: np.ndarray, slot_end: np.ndarray, allowed: np.ndarray, le
 
 def _advance(level: Arrays, cut_bin: np.ndarray, new_trees: int, block: Block) -> Block:
     """Move rows down one level, add the leaves they reach to their margins, and start the new trees."""
-    margins, n, (cell, row, node) = block["margins"], len(block["y"]), _travellers(block)
+    margins = block["margins"]
+    n = len(block["y"])
+    cell, row, node = _travellers(block)
     exits = 2 * node + (block["bins"].take((level["feature"] * n).take(node) + row) > cut_bin.take(node))
-    node, roots = level["child"].take(exits), level["child"].max() + 1 + np.arange(new_trees)
+    node = level["child"].take(exits)
+    roots = level["child"].max() + 1 + np.arange(new_trees)
     inner = np.flatnonzero(node >= 0)
     return block | {
         "margins": margins + np.bincount(cell, level["value"].take(exits), margins.size).reshape(margins.shape),
@@ -168,7 +179,8 @@ def _advance(level: Arrays, cut_bin: np.ndarray, new_trees: int, block: Block) -
 
 def _travellers(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The cell, row and node of everything on its way down a tree, widened from how they are stored."""
-    cell, n = block["cell"].astype(np.intp), len(block["y"])
+    cell = block["cell"].astype(np.intp)
+    n = len(block["y"])
     return cell, cell - cell // n * n, block["node"].astype(np.intp)
 
 
@@ -193,11 +205,14 @@ def _ordered_pairs(group: np.ndarray, grade: np.ndarray) -> Block:
 
 def _ranking_derivatives(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """LambdaMART's pairwise logistic gradients, weighted by the change in NDCG (Burges, 2010)."""
-    scores, better, worse = block["margins"][0], block["better"], block["worse"]
+    scores = block["margins"][0]
+    better = block["better"]
+    worse = block["worse"]
     discount = _discounts(block["first"], scores)
     wrong = (1 - np.tanh((scores[better] - scores[worse]) / 2)) / 2
     pull = wrong * block["stake"] * np.abs(discount[better] - discount[worse])
-    curvature, n = 2 * pull * (1 - wrong), len(scores)
+    curvature = 2 * pull * (1 - wrong)
+    n = len(scores)
     gradient = np.bincount(worse, pull, n) - np.bincount(better, pull, n)
     return gradient, np.bincount(worse, curvature, n) + np.bincount(better, curvature, n)
 

@@ -84,7 +84,8 @@ def _linear(training: TrainingSet, seed: int, *, strength: float = 0.0, l1_share
     Plain least squares gets a vanishing ridge, which picks one solution when the indicators are collinear.
     """
     deviation = training.rows.agg(F.stddev_pop(LABEL)).first()[0]
-    lasso, ridge = strength * l1_share, (strength * (1 - l1_share) or 1e-11) * (deviation or 1.0)
+    lasso = strength * l1_share
+    ridge = (strength * (1 - l1_share) or 1e-11) * (deviation or 1.0)
     estimator = LinearRegression(
         **_REGRESSOR,
         regParam=lasso + ridge,
@@ -152,7 +153,8 @@ def _fit_mllib(estimator: Estimator, training: TrainingSet, balanced: bool = Fal
     if training.n_classes:
         rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": max(training.n_classes, 2)}})
     if balanced:
-        rows, estimator = _with_class_weights(rows, training), estimator.setWeightCol(_WEIGHT)
+        rows = _with_class_weights(rows, training)
+        estimator = estimator.setWeightCol(_WEIGHT)
     rows = rows.persist()
     try:
         return estimator.fit(rows)

@@ -32,9 +32,11 @@ def _fit_logistic(
     rows: TaskRows, n_classes: int, seed: int, *, iterations: int, balanced: bool = False, tolerance: float = 1e-6
 ) -> Arrays:
     """Multinomial log loss plus half the squared weights, stepping by Böhning's bound on the curvature."""
-    centre, y = rows.block["x"].mean(axis=0), rows.block["y"]
+    centre = rows.block["x"].mean(axis=0)
+    y = rows.block["y"]
     x = np.hstack([rows.block["x"] - centre, np.ones((len(y), 1))])
-    weighted, is_class = x.T * (class_weights(y) if balanced else 1.0), y[:, None] == np.arange(n_classes)
+    weighted = x.T * (class_weights(y) if balanced else 1.0)
+    is_class = y[:, None] == np.arange(n_classes)
     penalised = np.append(np.ones(len(centre)), 0.0)
     inverse = np.linalg.inv(weighted @ x / 2 + np.diag(penalised))
 
@@ -47,16 +49,20 @@ def _fit_logistic(
 
 def _fit_linear(rows: TaskRows, n_classes: int, seed: int, *, strength: float = 0.0, l1_share: float = 0.0) -> Arrays:
     """Least squares or, with a ``strength``, the elastic net by proximal gradient steps."""
-    centre, mean = rows.block["x"].mean(axis=0), rows.block["y"].mean()
+    centre = rows.block["x"].mean(axis=0)
+    mean = rows.block["y"].mean()
     # LAPACK can loop forever on numbers that have overflowed.
-    x, y = np.asarray_chkfinite(rows.block["x"] - centre), np.asarray_chkfinite(rows.block["y"][:, None] - mean)
+    x = np.asarray_chkfinite(rows.block["x"] - centre)
+    y = np.asarray_chkfinite(rows.block["y"][:, None] - mean)
     if not strength:
         return {"centre": centre, "weights": np.linalg.lstsq(x, y)[0], "intercept": np.array([mean])}
-    gram, pull = x.T @ x / len(y) + strength * (1 - l1_share) * np.eye(len(centre)), x.T @ y / len(y)
+    gram = x.T @ x / len(y) + strength * (1 - l1_share) * np.eye(len(centre))
+    pull = x.T @ y / len(y)
     rate = 1 / np.linalg.eigvalsh(gram)[-1]
 
     def step(weights: np.ndarray) -> np.ndarray:
-        moved, shrink = weights - rate * (gram @ weights - pull), rate * strength * l1_share
+        moved = weights - rate * (gram @ weights - pull)
+        shrink = rate * strength * l1_share
         return moved - moved.clip(-shrink, shrink)
 
     weights = _accelerate(step, np.zeros_like(pull), 1000, 1e-9)
@@ -71,7 +77,8 @@ def _accelerate(step: Callable, weights: np.ndarray, iterations: int, tolerance:
         if np.abs(moved - ahead).max() <= tolerance * np.abs(moved).max():
             return moved
         streak = 0 if np.vdot(ahead - moved, moved - weights) > 0 else streak + 1
-        ahead, weights = moved + streak / (streak + 3) * (moved - weights), moved
+        ahead = moved + streak / (streak + 3) * (moved - weights)
+        weights = moved
     return weights
 
 

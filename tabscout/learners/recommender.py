@@ -128,7 +128,8 @@ def fit_ranking_encoding(rows: DataFrame) -> tuple[Encoding, int]:
 
 def with_own_offer(runs: DataFrame, offers: list[dict]) -> DataFrame:
     """Add the profile of each run's model for its task, or nulls if it has none."""
-    task, model = F.col("task_type"), F.col("model")
+    task = F.col("task_type")
+    model = F.col("model")
     own = F.filter(_literal(offers), lambda offer: (offer.task_type == task) & (offer.model == model))
     return _unpacked(runs.withColumn("offer", F.get(own, 0)))
 

@@ -26,8 +26,11 @@ def fit(
     plain: bool = False,
 ) -> Arrays:
     """A random forest or, with ``random_cuts``, extremely randomized trees. A ``plain`` tree draws nothing."""
-    x, y, random = rows.block["x"], rows.block["y"], np.random.default_rng(seed % 2**32)
-    (n, width), centre = x.shape, 0.0 if n_classes else y.mean()
+    x = rows.block["x"]
+    y = rows.block["y"]
+    random = np.random.default_rng(seed % 2**32)
+    n, width = x.shape
+    centre = 0.0 if n_classes else y.mean()
     targets = y == np.arange(n_classes)[:, None] if n_classes else y - centre
     stats = np.vstack([np.ones(n), targets]) * (class_weights(y) if balanced else 1.0)
     ordered = np.sort(x, axis=0)
@@ -35,7 +38,8 @@ def fit(
     tries = width if plain else math.ceil(math.sqrt(width) if n_classes else width / 3)
     find_cuts = partial(_find_cuts, tries, random, random_cuts)
 
-    levels, batch = [], max(1, CELLS_PER_BATCH // (n * max(width, 8 * len(stats))))
+    levels = []
+    batch = max(1, CELLS_PER_BATCH // (n * max(width, 8 * len(stats))))
     for grown in range(0, trees, batch):
         rows.check_time()
         copies = np.ones((min(batch, trees - grown), n))
@@ -66,11 +70,14 @@ def _grow(
     ranks: np.ndarray, y: np.ndarray, stats: np.ndarray, copies: np.ndarray, depth: int, find_cuts: Callable
 ) -> Iterator[Arrays]:
     """Yield the levels of one tree per row of ``copies``, which says how often the tree drew each data row."""
-    (node, row), roots, no_cut = np.nonzero(copies), np.arange(len(copies)), len(y) - 1
+    node, row = np.nonzero(copies)
+    roots = np.arange(len(copies))
+    no_cut = len(y) - 1
     weighted = stats.take(row, axis=1) * copies[node, row]
     while len(row):
         depth, n_nodes = depth - 1, node[-1] + 1
-        feature, cut = np.zeros(n_nodes, int), np.full(n_nodes, no_cut)
+        feature = np.zeros(n_nodes, int)
+        cut = np.full(n_nodes, no_cut)
         split, feature[split], cut[split] = find_cuts(ranks.take(row, axis=0), node, weighted)
         exits = 2 * node + (ranks[row, feature[node]] > cut[node])
         sums = np.stack([np.bincount(exits, part, 2 * n_nodes) for part in weighted])
@@ -78,18 +85,23 @@ def _grow(
         some_label[exits] = y[row]
         impure = np.bincount(exits, y[row] != some_label[exits], 2 * n_nodes) > 0
         grows = impure & np.repeat(cut != no_cut, 2) & (depth > 0)
-        child, value = np.where(grows, grows.cumsum() - 1, -1), sums[1:] / np.maximum(sums[0], 1e-300)
+        child = np.where(grows, grows.cumsum() - 1, -1)
+        value = sums[1:] / np.maximum(sums[0], 1e-300)
         yield {"roots": roots, "feature": feature, "cut": cut, "child": child, "value": value.T.astype(np.float32)}
         inner = np.flatnonzero(grows[exits])
         inner = inner[np.argsort(exits[inner], kind="stable")]
-        node, row, weighted, roots = child[exits[inner]], row[inner], weighted.take(inner, axis=1), roots[:0]
+        node = child[exits[inner]]
+        row = row[inner]
+        weighted = weighted.take(inner, axis=1)
+        roots = roots[:0]
 
 
 def _find_cuts(
     tries: int, random: Generator, random_cuts: bool, ranks: np.ndarray, node: np.ndarray, weighted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes that can be split, each with the best feature and rank among ``tries`` random features."""
-    starts, width = np.flatnonzero(np.diff(node, prepend=-1) > 0), ranks.shape[1]
+    starts = np.flatnonzero(np.diff(node, prepend=-1) > 0)
+    width = ranks.shape[1]
     differs = np.packbits(ranks != ranks[starts].take(node, axis=0), axis=1)
     varying = np.unpackbits(np.bitwise_or.reduceat(differs, starts), axis=1, count=width).view(bool)
     # A node whose drawn features are all constant goes on to the first one that varies.
@@ -112,14 +124,18 @@ def _find_cuts(
     if random_cuts:
         trials = np.flatnonzero(np.diff(ends[usable], prepend=-1) > 0)
         usable = usable[trials + random.integers(np.diff(trials, append=len(usable)))]
-    firsts, ends = firsts[usable], ends[usable]
-    below, above = np.where(opens[usable], 0, keys[firsts - 1] & 0xFFFF), keys[firsts] & 0xFFFF
+    firsts = firsts[usable]
+    ends = ends[usable]
+    below = np.where(opens[usable], 0, keys[firsts - 1] & 0xFFFF)
+    above = keys[firsts] & 0xFFFF
 
-    at, running = node[entry[firsts]], np.zeros((len(weighted), len(keys) + 1))
+    at = node[entry[firsts]]
+    running = np.zeros((len(weighted), len(keys) + 1))
     np.cumsum(weighted.take(entry, axis=1), axis=1, out=running[:, 1:])
     right = running.take(ends, axis=1) - running.take(firsts, axis=1)
     left = np.add.reduceat(weighted, starts, axis=1).take(at, axis=1) - right
-    purity, best = sum((side[1:] ** 2).sum(axis=0) / side[0] for side in (left, right)), np.zeros(len(starts))
+    purity = sum((side[1:] ** 2).sum(axis=0) / side[0] for side in (left, right))
+    best = np.zeros(len(starts))
     np.maximum.at(best, at, purity)
     wins = np.flatnonzero(purity == best[at])
     return at[wins], (keys[firsts[wins]] >> 16) % width, (below[wins] + above[wins]) // 2

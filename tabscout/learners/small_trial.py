@@ -26,7 +26,9 @@ class SmallTrial:
     """
 
     def __init__(self, table: pa.Table, task: str, trial: int, fill: str):
-        self.table, self.timed, in_fold = table, trial == TIMING_TRIAL, table["fold"].to_numpy() == trial
+        self.table = table
+        self.timed = trial == TIMING_TRIAL
+        in_fold = table["fold"].to_numpy() == trial
         self.test = np.arange(min(TIMED_PREDICTIONS, len(in_fold))) if self.timed else np.flatnonzero(in_fold)
         self.train = train = np.flatnonzero(in_fold if in_fold.all() else ~in_fold)
         labels = table["label"].take(train).to_numpy()
@@ -44,7 +46,8 @@ class SmallTrial:
 
     def run(self, learner: Learner, seed: int, seconds: float | None) -> tuple[dict, list[dict]]:
         """The times or the error of one learner, and its predictions."""
-        numbers, known = self.numbers, self.numbers[self.train]
+        numbers = self.numbers
+        known = self.numbers[self.train]
         if learner.scaling == "standard":
             numbers = (numbers - known.mean(axis=0)) / np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1.0)
         x = np.hstack([numbers, *self.indicators])
@@ -54,7 +57,7 @@ class SmallTrial:
             started = time.perf_counter()
             model = in_task.fit(learner, TaskRows(block, seconds), len(self.classes), seed)
             fitted = time.perf_counter()
-            scores = in_task.score(learner.family, model, x[self.test])
+            scores = np.asarray_chkfinite(in_task.score(learner.family, model, x[self.test]))
         except Exception as error:
             return {"error": failure_reason(error)}, []
         times = {"training_time": fitted - started, "inference_time": time.perf_counter() - fitted}

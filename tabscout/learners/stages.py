@@ -62,7 +62,8 @@ class ArrayModel(_StoredModel):
     def scores(self, features: Column) -> Column:
         """For an array of features, the array of class probabilities, or of the one predicted value."""
         ship_package(SparkSession.active())
-        family, arrays = self.getOrDefault(self.family), self.arrays
+        family = self.getOrDefault(self.family)
+        arrays = self.arrays
 
         def score_batch(rows: pa.Array) -> pa.Array:
             scores = in_task.score(family, arrays, as_matrix(rows))
@@ -86,7 +87,8 @@ class ArrayModel(_StoredModel):
         return self
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored, scores = dataset.withColumn("_scores", self.scores(vector_to_array(FEATURES))), F.col("_scores")
+        scored = dataset.withColumn("_scores", self.scores(vector_to_array(FEATURES)))
+        scores = F.col("_scores")
         if not self.getOrDefault(self.n_classes):
             return scored.withColumn(PREDICTION, scores[0]).drop("_scores")
         likeliest = (F.array_position(scores, F.array_max(scores)) - 1).cast("double")

@@ -93,7 +93,8 @@ def coefficients(pipeline: PipelineModel) -> list[tuple[str | None, str, float,
         labels = decoder.getLabels()
         weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
     else:
-        labels, weights = [None], [[model.intercept, *model.coefficients.toArray()]]
+        labels = [None]
+        weights = [[model.intercept, *model.coefficients.toArray()]]
     names = ["(intercept)", *encoding.feature_names]
     scalings = {coding.name: (coding.centre, coding.scale) for coding in encoding.numbers}
     return [

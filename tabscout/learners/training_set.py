@@ -89,7 +89,8 @@ class ClusterRows:
 
     def __init__(self, training: TrainingSet):
         shared_folder(training.rows.sparkSession)
-        self.count, self._updates = training.n_rows, 0
+        self.count = training.n_rows
+        self._updates = 0
         self._blocks = training.blocks(training.n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached = [self._blocks]
         self._tree_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), TOTALS_PER_MERGE)))

@@ -27,16 +27,22 @@ def join_levels(levels: Sequence[Arrays]) -> Arrays:
 
 def leaf_values(trees: Arrays, x: np.ndarray) -> Iterator[np.ndarray]:
     """For consecutive chunks of ``x``, the value that each row reaches in each tree, indexed by row and tree."""
-    roots, step = trees["roots"], max(1, PATHS_PER_STEP // len(trees["roots"]))
+    roots = trees["roots"]
+    step = max(1, PATHS_PER_STEP // len(trees["roots"]))
     for start in range(0, len(x), step):
         chunk = x[start : start + step]
-        node, offset = np.tile(roots, len(chunk)), np.repeat(np.arange(len(chunk)) * x.shape[1], len(roots))
-        walking, leaves, cells = np.arange(len(node)), np.empty(len(node), int), chunk.ravel()
+        node = np.tile(roots, len(chunk))
+        offset = np.repeat(np.arange(len(chunk)) * x.shape[1], len(roots))
+        walking = np.arange(len(node))
+        leaves = np.empty(len(node), int)
+        cells = chunk.ravel()
         while len(walking):
             leaves[walking] = exits = 2 * node + (cells[offset + trees["feature"][node]] > trees["threshold"][node])
             node = trees["child"][exits]
             inner = np.flatnonzero(node >= 0)
-            walking, offset, node = walking[inner], offset[inner], node[inner]
+            walking = walking[inner]
+            offset = offset[inner]
+            node = node[inner]
         yield trees["value"][leaves.reshape(len(chunk), -1)]
 
 

@@ -1,5 +1,6 @@
 """Many datasets with different schemas, held in two tables so that one plan processes all of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Self
@@ -33,6 +34,10 @@ def is_feature() -> Column:
     return ~F.col("is_target")
 
 
+def has_label() -> Column:
+    return F.col("label_number").isNotNull() | F.col("label_text").isNotNull()
+
+
 def number_at(col_no: Column) -> Column:
     return finite(F.get("nums", col_no))
 
@@ -89,6 +94,12 @@ class Corpus:
         columns = self.columns.join(ids, "dataset_id", "left_semi")
         return replace(self, columns=columns, rows=self.attach(self.rows, ids, "left_semi"))
 
+    def among(self, ids: Sequence[int]) -> Self:
+        """The few datasets with these ids. Unlike the join of ``only``, this filter reaches the scan."""
+        chosen = F.col("dataset_id").isin(list(ids))
+        columns = self.columns.where(chosen)
+        return type(self)(columns, self.rows.where(chosen), columns.count())
+
     def materialized(self) -> Self:
         """The same corpus, computed once. For one that is derived and will be scanned several times."""
         steps = [partial(materialize, self.columns), partial(materialize, self.rows)]
@@ -160,10 +171,6 @@ class Corpus:
         return places.withColumn("value", value).where(F.col("value").isNotNull())
 
 
-def has_label() -> Column:
-    return F.col("label_number").isNotNull() | F.col("label_text").isNotNull()
-
-
 def cell_totals(rows: DataFrame) -> DataFrame:
     """Fixed-width totals of the numbers and of the texts at every position of every dataset.
 
@@ -173,6 +180,7 @@ def cell_totals(rows: DataFrame) -> DataFrame:
     cells = cells.select(
         "dataset_id", or_zero("place").alias("col_no"), finite(F.col("cell.nums")).alias("number"), "cell.txts"
     )
+    # Comparing hashes keeps the aggregate's state fixed-width, however long the texts are.
     digest = F.when(F.col("txts").isNotNull(), F.xxhash64("txts"))
     return cells.groupBy(COLUMN).agg(
         F.count("*").alias("rows_seen"),
@@ -184,7 +192,6 @@ def cell_totals(rows: DataFrame) -> DataFrame:
         F.var_samp("number").alias("variance"),
         F.var_samp(F.col("number") - _landmark("number")).alias("local_variance"),
         F.count("txts").alias("texts"),
-        F.sum(F.octet_length("txts")).alias("text_bytes"),
         (F.min(digest) < F.max(digest)).alias("texts_vary"),
     )
 
@@ -194,7 +201,8 @@ def declared_stats(totals: DataFrame, columns: DataFrame) -> DataFrame:
     # Every row is seen at position 0, so the largest count of a dataset is its number of rows.
     n_rows = F.max("rows_seen").over(Window.partitionBy("dataset_id"))
     joined = columns.join(totals, COLUMN, "full").withColumn("n_rows", n_rows)
-    numeric, numbers_vary = is_numeric(), F.col("min_value") < F.col("max_value")
+    numeric = is_numeric()
+    numbers_vary = F.col("min_value") < F.col("max_value")
     variance = (
         F.when(numbers_vary & (_landmark("min_value") == _landmark("max_value")), F.col("local_variance"))
         .when(numbers_vary, F.col("variance"))
@@ -208,12 +216,11 @@ def declared_stats(totals: DataFrame, columns: DataFrame) -> DataFrame:
         F.when(numeric, or_zero("zeros")).alias("zeros"),
         *[F.when(numeric, F.col(name)).alias(name) for name in ("min_value", "max_value", "mean")],
         F.when(numeric, variance).alias("variance"),
-        or_zero(F.when(numeric, 8 * F.col("numbers")).otherwise(F.col("text_bytes"))).alias("logical_bytes"),
     )
 
 
 def column_stats(corpus: Corpus) -> DataFrame:
-    """Each column with its dataset's ``n_rows`` and its count, range, mean, variance and size, in one scan."""
+    """Each column with its dataset's ``n_rows`` and its count, range, mean and variance, in one scan."""
     return declared_stats(cell_totals(corpus.rows), corpus.columns)
 
 

@@ -88,7 +88,8 @@ def redundant_pairs(corpus: Corpus) -> DataFrame:
 
 def _merge_moments(parts: DataFrame) -> DataFrame:
     """Combine one row of moments per task. Means are taken relative to the lowest, so constants stay exact."""
-    pair, size = Window.partitionBy(*_PAIR), F.col("n_rows")
+    pair = Window.partitionBy(*_PAIR)
+    size = F.col("n_rows")
     shifted = parts.withColumns({side: F.col(f"mean_{side}") - F.min(f"mean_{side}").over(pair) for side in "ab"})
 
     def merged(within: str, left: str, right: str) -> Column:
@@ -108,7 +109,8 @@ def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
 
     def runs() -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            ids, offsets = batch["dataset_id"].to_numpy(), batch["x"].offsets.to_numpy()
+            ids = batch["dataset_id"].to_numpy()
+            offsets = batch["x"].offsets.to_numpy()
             values = batch["x"].values.to_numpy(zero_copy_only=False)
             for start, stop in pairwise([0, *np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]):
                 yield int(ids[start]), values[offsets[start] : offsets[stop]].reshape(stop - start, -1)
@@ -131,7 +133,8 @@ def _spectra(triangles: pd.Series, spans: pd.Series) -> pd.DataFrame:
         if not (np.isfinite(products).all() and np.isfinite(span).all()):
             rows.append((0.0, 0.0, 0.0))
             continue
-        length, scale = np.sqrt(products.diagonal()), span / span.max()
+        length = np.sqrt(products.diagonal())
+        scale = span / span.max()
         correlations = np.abs(products / np.outer(length, length))[np.triu_indices_from(products, 1)]
         variances = np.linalg.eigvalsh(products * np.outer(scale, scale), "U").clip(min=0)
         rows.append((min(correlations.mean(), 1.0), *variances[:-3:-1] / variances.sum()))
@@ -156,7 +159,8 @@ def _centred_moments(x: np.ndarray) -> np.ndarray:
     present, found = ~np.isnan(x), []
     for first in range(x.shape[1]):
         shared = present[:, first, None] & present[:, first:]
-        (mean_a, a), (mean_b, b) = _centre(x[:, first, None], shared), _centre(x[:, first:], shared)
+        mean_a, a = _centre(x[:, first, None], shared)
+        mean_b, b = _centre(x[:, first:], shared)
         found.append(np.stack([shared.sum(0), mean_a, mean_b, (a * a).sum(0), (b * b).sum(0), (a * b).sum(0)]))
     return np.hstack(found)
 
@@ -171,6 +175,7 @@ def _centre(values: np.ndarray, shared: np.ndarray) -> Sequence[np.ndarray]:
 def _pooled(old: np.ndarray, new: np.ndarray) -> np.ndarray:
     """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
     size = old[0] + new[0]
-    share, (step_a, step_b) = new[0] / np.maximum(size, 1), new[1:3] - old[1:3]
+    share = new[0] / np.maximum(size, 1)
+    step_a, step_b = new[1:3] - old[1:3]
     between = old[0] * share * np.stack([step_a * step_a, step_b * step_b, step_a * step_b])
     return np.vstack([size, old[1] + share * step_a, old[2] + share * step_b, old[3:] + new[3:] + between])

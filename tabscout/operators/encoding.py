@@ -167,7 +167,8 @@ def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Sca
 
     In this long form the categories stay in a table and are joined, so there can be any number of them.
     """
-    numeric, categorical = columns_of(features, NUMERIC_TYPES), categorical_columns(features)
+    numeric = columns_of(features, NUMERIC_TYPES)
+    categorical = categorical_columns(features)
     encoding, modes, counts = concurrently(
         features.sparkSession,
         [

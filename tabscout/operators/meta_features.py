@@ -28,12 +28,16 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
 
     A dataset without a target is treated as if it had a constant numeric one.
     """
-    spark = corpus.spark
-    concurrently(spark, [lambda: corpus.stats, lambda: corpus.targets])
+    concurrently(corpus.spark, [lambda: corpus.stats, lambda: corpus.targets])
     numeric = _numeric_features(corpus)
-    measures = [_moments, _entropy, covariance_summary, *([importance_variance] if with_tree else [])]
-    parts = concurrently(spark, [lambda measure=measure: materialize(measure(corpus, numeric)) for measure in measures])
-    described = _beside_shape(corpus, *parts).join(corpus.targets, "dataset_id", "left")
+    # Within one plan, the measures that join the rows share a single shuffle of them.
+    parts = [measure(corpus, numeric) for measure in (_moments, _entropy, covariance_summary)]
+    measured = _beside_shape(corpus, *parts)
+    if with_tree:
+        steps = [lambda: materialize(measured), lambda: materialize(importance_variance(corpus, numeric))]
+        measured, fitted = concurrently(corpus.spark, steps)
+        measured = measured.join(fitted, "dataset_id", "left").fillna(0.0)
+    described = measured.join(corpus.targets, "dataset_id", "left")
     described = described.withColumns(
         {
             "task_type": F.coalesce("task_type", task_type(F.lit(True), F.lit(1), F.col("n_samples"))),
@@ -46,7 +50,8 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
 
 def shape(corpus: Corpus) -> DataFrame:
     """Size, mix of column kinds, missingness and sparsity. Nothing is filled for these."""
-    missing, cells = F.col("n_rows") - F.col("non_null"), F.sum("n_rows")
+    missing = F.col("n_rows") - F.col("non_null")
+    cells = F.sum("n_rows")
     return (
         varying_features(corpus)
         .groupBy("dataset_id")
@@ -102,7 +107,9 @@ def _beside_shape(corpus: Corpus, *parts: DataFrame) -> DataFrame:
 
 
 def _moments(corpus: Corpus, columns: DataFrame) -> DataFrame:
-    n, present, span = F.col("n_rows").cast("double"), F.col("non_null"), F.col("span")
+    n = F.col("n_rows").cast("double")
+    present = F.col("non_null")
+    span = F.col("span")
     columns = columns.withColumns(
         {
             "span": F.col("max_value") - F.col("min_value"),

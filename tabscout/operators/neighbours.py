@@ -45,7 +45,8 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, slack: flo
     # Of identical points only the first k can ever be chosen, and without the others every cell can be cut.
     points = first_rows(points.select("row_id", "x", "label"), [F.xxhash64("x"), F.hash("x")], ["row_id"], k)
     placed, n_levels = _place(points.unionByName(queries.select("row_id", "x"), allowMissingColumns=True))
-    points, queries = placed.where(F.col("label").isNotNull()), placed.where(F.col("label").isNull()).drop("label")
+    points = placed.where(F.col("label").isNotNull())
+    queries = placed.where(F.col("label").isNull()).drop("label")
 
     def search(asking: pa.Table, known: pa.Table) -> pa.Table:
         return _search_cell(asking, known, k)
@@ -70,9 +71,12 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
 
     A matrix product draws up a shortlist, whose distances are then taken again without its rounding error.
     """
-    k, centre = min(k, len(points)), points.mean(axis=0)
+    k = min(k, len(points))
+    centre = points.mean(axis=0)
     centred = points - centre
-    lengths, places, distances = (centred**2).sum(axis=1), [], []
+    lengths = (centred**2).sum(axis=1)
+    places = []
+    distances = []
     for start in range(0, len(queries), QUERIES_PER_PRODUCT):
         chunk = queries[start : start + QUERIES_PER_PRODUCT]
         rough = lengths - (2 * (chunk - centre)) @ centred.T
@@ -88,9 +92,11 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
 
 def _place(rows: DataFrame) -> tuple[DataFrame, int]:
     """Give every row a ``cell``, cutting until all cells are small. Also returns how many levels that took."""
-    rows, n_levels = materialize(rows.withColumn("cell", F.lit(0).cast("bigint"))), 0
+    rows = materialize(rows.withColumn("cell", F.lit(0).cast("bigint")))
+    n_levels = 0
     is_point = F.col("label").isNotNull()
-    n_cells, largest = 1, rows.where(is_point).count()
+    n_cells = 1
+    largest = rows.where(is_point).count()
     sizes = literal_frame(rows.sparkSession, [(0, largest)], "cell bigint, count bigint")
     while largest > MAX_CELL_ROWS and n_levels < MAX_LEVELS:
         drawn = F.pmod(F.xxhash64("row_id", "count"), F.col("count")) < SAMPLE_ROWS
@@ -113,7 +119,8 @@ def _place(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def _cut_cell(sample: pa.Table) -> pa.Table:
     """Keep halving the largest part of a cell's sample along its most varied axis."""
-    parts, cuts = [as_matrix(sample.sort_by("row_id")["x"])], []
+    parts = [as_matrix(sample.sort_by("row_id")["x"])]
+    cuts = []
     while len(parts) < min(FAN_OUT, sample["count"][0].as_py() / CELL_ROWS):
         part = max(range(len(parts)), key=lambda no: len(parts[no]))
         x = parts[part]
@@ -134,7 +141,8 @@ def _cut_cell(sample: pa.Table) -> pa.Table:
 def _boxes(points: DataFrame, n_levels: int) -> list[DataFrame]:
     """For each level from the top: the corners ``low`` and ``high`` of every ``child``, with its parent ``cell``."""
     sides = points.select("cell", F.posexplode("x").alias("axis", "low")).withColumn("high", F.col("low"))
-    parent, levels = F.expr(f"cell div {FAN_OUT}"), []
+    parent = F.expr(f"cell div {FAN_OUT}")
+    levels = []
     for _ in range(n_levels):
         sides = materialize(sides.groupBy("cell", "axis").agg(F.min("low").alias("low"), F.max("high").alias("high")))
         boxes = sides.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("axis", "low", "high"))).alias("box"))
@@ -145,7 +153,8 @@ def _boxes(points: DataFrame, n_levels: int) -> list[DataFrame]:
 
 def _by_cell(queries: DataFrame, contents: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Bring queries and contents together by ``cell``. A cell that draws very many queries is shared out."""
-    hot, tasks = HotKeys.find(queries, "cell", QUERIES_PER_GROUP), task_count(queries.sparkSession)
+    hot = HotKeys.find(queries, "cell", QUERIES_PER_GROUP)
+    tasks = task_count(queries.sparkSession)
     # The work is far larger than the bytes suggest, so the number of tasks is fixed and not left to adapt.
     asking, known = (
         side.repartition(tasks, "cell", SALT).groupBy("cell", SALT)
@@ -158,7 +167,8 @@ def _visit_children(visits: pa.Table, boxes: pa.Table) -> pa.Table:
     """A visit to each child whose box is within the query's reach."""
     near = np.zeros((boxes.num_rows, visits.num_rows), bool)
     if near.size:
-        x, reach = as_matrix(visits["x"]), visits["reach"].to_numpy()
+        x = as_matrix(visits["x"])
+        reach = visits["reach"].to_numpy()
         for no, corners in enumerate(zip(as_matrix(boxes["low"]), as_matrix(boxes["high"]), strict=True)):
             near[no] = np.linalg.norm(x - x.clip(*corners), axis=1) <= reach
     child, visit = np.nonzero(near)
@@ -167,7 +177,9 @@ def _visit_children(visits: pa.Table, boxes: pa.Table) -> pa.Table:
 
 
 def _search_cell(asking: pa.Table, known: pa.Table, k: int) -> pa.Table:
-    known, places, distances = known.sort_by("row_id"), np.empty((asking.num_rows, 0), int), np.empty(0)
+    known = known.sort_by("row_id")
+    places = np.empty((asking.num_rows, 0), int)
+    distances = np.empty(0)
     if asking.num_rows and known.num_rows:
         places, distances = nearest(as_matrix(asking["x"]), as_matrix(known["x"]), k)
     return pa.table(

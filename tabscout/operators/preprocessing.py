@@ -58,8 +58,10 @@ def preprocess(
     The target and boolean columns pass through unchanged, and a column without a value stays null.
     """
     features = table.drop(target) if target else table
-    numbers, texts = columns_of(features, NUMBER_TYPES), categorical_columns(features)
-    rows, log = table.withColumns({name: finite(name) for name in numbers}), []
+    numbers = columns_of(features, NUMBER_TYPES)
+    texts = categorical_columns(features)
+    rows = table.withColumns({name: finite(name) for name in numbers})
+    log = []
 
     def learn(current: DataFrame) -> list:
         return concurrently(

@@ -43,7 +43,9 @@ def column_roles(columns: DataFrame) -> DataFrame:
 def summary(corpus: Corpus) -> DataFrame:
     """Counts of rows, columns, missing cells, duplicates and bytes, from one pass over the distinct rows."""
     distinct = corpus.packed(corpus.rows, corpus.columns).groupBy("dataset_id", "nums", "txts").count()
-    numbers, texts, copies = F.size(F.array_compact("nums")), F.array_compact("txts"), F.col("count")
+    numbers = F.size(F.array_compact("nums"))
+    texts = F.array_compact("txts")
+    copies = F.col("count")
     text_bytes = F.aggregate(texts, F.lit(0).cast("bigint"), lambda total, text: total + F.octet_length(text))
     width = F.size("nums") + F.size("txts")
     return distinct.groupBy("dataset_id").agg(

@@ -71,7 +71,9 @@ def ranking_quality(rows: DataFrame, by: Sequence[str] = ("mode",)) -> DataFrame
 
     Both orders break ties by name. For NDCG, models with equal scores share their mean label instead.
     """
-    predicted, true, size = F.col("predicted"), F.col("true_rank"), F.count("*")
+    predicted = F.col("predicted")
+    true = F.col("true_rank")
+    size = F.count("*")
     ranked = finite_scores(rows).withColumns(
         {
             "predicted": _rank_by("score"),

@@ -79,7 +79,8 @@ def _count_below(value: Column, cuts: Column, least: int, most: int) -> Column:
     if least == most:
         return F.lit(least)
     middle = (least + most) // 2
-    lower, upper = _count_below(value, cuts, least, middle), _count_below(value, cuts, middle + 1, most)
+    lower = _count_below(value, cuts, least, middle)
+    upper = _count_below(value, cuts, middle + 1, most)
     return F.when(cuts[middle] < value, upper).otherwise(lower)
 
 
@@ -102,7 +103,8 @@ def _best_splits(rows: DataFrame, n_nodes: int) -> DataFrame:
     per_feature = per_class.groupBy("dataset_id", "node", "feature").agg(
         F.array(*map(F.expr, purities)).alias("purities"), F.expr("sum(w * w) / sum(n) AS unsplit")
     )
-    best, unsplit = F.array_max("purities"), F.col("unsplit")
+    best = F.array_max("purities")
+    unsplit = F.col("unsplit")
     split = F.struct((best - unsplit).alias("gain"), "feature", (F.array_position("purities", best) - 1).alias("cut"))
     useful = per_feature.where(best > unsplit * (1 + 1e-12)).select("dataset_id", "node", split.alias("split"))
     by_node = [F.max(F.when(F.col("node") == node, F.col("split"))) for node in range(n_nodes)]

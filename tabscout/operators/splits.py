@@ -56,7 +56,8 @@ def cap_rows(rows: DataFrame, hot: HotKeys, cap: int = MAX_ROWS, seed: int = SEE
 
 def holdout_plan(targets: DataFrame, test_size: Column | float = TEST_SIZE, seed: Column | int = SEED) -> DataFrame:
     """The rows of ``target_summary`` that can be split, with ``train_rows``, ``test_rows`` and ``stratified``."""
-    labelled, classes = F.col("labelled_rows"), F.col("n_unique")
+    labelled = F.col("labelled_rows")
+    classes = F.col("n_unique")
     test_rows = F.ceil(labelled * test_size)
     room_for_classes = F.least(test_rows, labelled - test_rows) >= classes
     return targets.where(labelled >= MIN_HOLDOUT_ROWS).withColumns(
@@ -84,7 +85,8 @@ def fold_plan(targets: DataFrame) -> DataFrame:
 
     A dataset with hardly any labelled rows or a one-row class gets a single fold and is scored on it.
     """
-    labelled, smallest = F.col("labelled_rows"), F.col("smallest_class")
+    labelled = F.col("labelled_rows")
+    smallest = F.col("smallest_class")
     on_train = (labelled < MIN_ROWS_TO_FOLD) | (is_classification() & (smallest == 1))
     possible = F.when(is_classification(), smallest).otherwise(F.greatest(F.lit(2), F.floor(labelled / ROWS_PER_FOLD)))
     n_folds = F.when(on_train, 1).otherwise(F.least(F.lit(FOLDS), possible)).cast("int")

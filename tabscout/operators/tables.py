@@ -69,7 +69,8 @@ class NumberSummary:
         """The mean and population deviation once the gaps hold ``fill``, without another scan."""
         if not self.varying:
             return fill, 0.0
-        present, shift = self.count / self.n_rows, fill - self.mean
+        present = self.count / self.n_rows
+        shift = fill - self.mean
         variance = present * self.variance + present * (1 - present) * shift * shift
         return self.mean + (1 - present) * shift, math.sqrt(variance)
 

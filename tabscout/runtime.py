@@ -1,6 +1,7 @@
 """Session helpers: the shared folder, lineage cuts, bounded collects and concurrent jobs."""
 
 import io
+import re
 import tempfile
 import threading
 import uuid
@@ -85,7 +86,8 @@ def ship_package(spark: SparkSession) -> None:
 
     with _shipping:
         if not any(name.endswith(f"/{_ARCHIVE}") for name in spark.sparkContext.listFiles):
-            content, location = io.BytesIO(), f"{new_shared_folder(spark)}/{_ARCHIVE}"
+            content = io.BytesIO()
+            location = f"{new_shared_folder(spark)}/{_ARCHIVE}"
             with zipfile.ZipFile(content, "w") as archive:
                 add(archive, resources.files(__package__), __package__)
             create_file(spark, location, content.getvalue())
@@ -146,8 +148,10 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     """Cancel the Spark jobs of the enclosed code once ``seconds`` have passed, and raise ``TimeoutError``."""
-    context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
-    finished, expired = threading.Event(), threading.Event()
+    context = spark.sparkContext
+    tag = f"time-limit-{uuid.uuid4().hex}"
+    finished = threading.Event()
+    expired = threading.Event()
 
     def watch() -> None:
         # An iterative fit may be between two jobs, so cancelling is repeated until it stops.
@@ -171,5 +175,6 @@ def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
 def failure_reason(error: Exception) -> str:
     """One line that says why something failed, for a report."""
     cause = getattr(error, "java_exception", None)
-    lines = (cause.toString() if cause is not None else str(error)).strip().splitlines()
-    return lines[0] if lines else type(error).__name__
+    text = (str(error) if cause is None else cause.toString()).strip() or type(error).__name__
+    raised_in_task = re.search(r"^[\w.]+(Error|Exception): .*", text.partition("Traceback")[2], re.MULTILINE)
+    return raised_in_task[0] if raised_in_task else text.splitlines()[0]

@@ -77,7 +77,8 @@ class Store:
         if len(self._live_versions(name)) > MAX_CHANGE_FOLDERS:
             changed = materialize(changed)
             kept = self.read_upserted(name, keys, changed.schema).join(changed, list(keys), "left_anti")
-            changed, mark = changed.unionByName(kept), COMPLETE
+            changed = changed.unionByName(kept)
+            mark = COMPLETE
         with self.new_version(name, mark) as folder:
             changed.withColumn("_version", F.lit(_number(folder))).write.parquet(folder)
 

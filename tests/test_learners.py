@@ -82,7 +82,8 @@ def test_boosting_gives_the_same_trees_from_many_blocks(spark, monkeypatch, n_cl
     monkeypatch.setattr(training_set, "TOTALS_PER_MERGE", 2)
     learner = Learner("boosting", "boosting", {"rounds": 6, "depth": 3, "rate": 0.3, "row_share": 0.9})
     training = as_training_set(spark, TARGETS[3], n_classes, **more)
-    spread_out, in_one_task = cluster.fit(learner, training).arrays, cluster.fit_by_size(learner, training).arrays
+    spread_out = cluster.fit(learner, training).arrays
+    in_one_task = cluster.fit_by_size(learner, training).arrays
     assert spread_out["gain"].any()
     np.testing.assert_equal(spread_out, in_one_task)
 
@@ -93,7 +94,8 @@ def test_boosting_gives_the_same_trees_from_many_blocks(spark, monkeypatch, n_cl
 def test_convex_learners_agree_in_both_places(spark, monkeypatch, n_classes, name):
     monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
     y = np.digitize(X[:, 0] + RADIUS, [0.5, 2]) * 1.0
-    training, learner = as_training_set(spark, y, n_classes), learners_for(n_classes)[name]
+    training = as_training_set(spark, y, n_classes)
+    learner = learners_for(n_classes)[name]
     output = vector_to_array(PROBABILITY)[0] if n_classes else PREDICTION
     spread_out, in_one_task = (
         dict(fit(learner, training).transform(training.rows).select("row_id", output).collect())
@@ -106,7 +108,8 @@ def test_convex_learners_agree_in_both_places(spark, monkeypatch, n_classes, nam
 def test_deep_forests_are_grown_in_shares_while_a_share_fits_a_task(spark, monkeypatch, most_rows, kind):
     monkeypatch.setattr(cluster, "ROWS_PER_SHARE", 200)
     monkeypatch.setattr(cluster, "MAX_ROWS_PER_SHARE", most_rows)
-    training, learner = as_training_set(spark, RADIUS, 0), Learner("forest", "forest", {"trees": 30})
+    training = as_training_set(spark, RADIUS, 0)
+    learner = Learner("forest", "forest", {"trees": 30})
     model = cluster.fit(learner, replace(training, rows=training.rows.where("row_id < 700"), n_rows=700))
     test = to_pandas(model.transform(training.rows.where("row_id >= 700")).select(LABEL, PREDICTION))
     assert isinstance(model, kind) and r2(test[LABEL], test[PREDICTION]) > 0.75
@@ -116,7 +119,8 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
     monkeypatch.setattr(training_set, "UPDATES_PER_CHECKPOINT", 4)
     learner = Learner("boosting", "boosting", {"rounds": 8, "depth": 2, "rate": 0.3, "row_share": 0.5})
-    training, total = as_training_set(spark, TARGETS[2], 2), training_set.ClusterRows.total
+    training = as_training_set(spark, TARGETS[2], 2)
+    total = training_set.ClusterRows.total
 
     def total_after_a_loss(rows, measure):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():

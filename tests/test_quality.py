@@ -39,7 +39,8 @@ def test_large_cardinalities_are_within_five_percent(spark):
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_approx_quartiles(spark, folder, request):
     folder = request.getfixturevalue(folder)
-    table, rows = read_input(folder, "machine_checks"), quality.approx_quartiles(spark, folder).collect()
+    table = read_input(folder, "machine_checks")
+    rows = quality.approx_quartiles(spark, folder).collect()
     assert len(rows) == 9
     for row in rows:
         values = table[row.feature].dropna()
@@ -56,7 +57,8 @@ def test_approx_quartiles(spark, folder, request):
 
 def test_bracketed_quantiles_are_exact(spark):
     columns = ("exp(randn(1)) AS smooth", "id % 2 AS tied", "7 AS `a.b`", "if(id < 4, id, NULL) AS rare")
-    table, shares = spark.range(250_000).selectExpr(*columns), {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    table = spark.range(250_000).selectExpr(*columns)
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     found = table_quantiles(table, summarize_numbers(table, table.columns), shares)
     for name, values in to_pandas(table).items():
         assert found[name] == pytest.approx(np.nanquantile(values, list(shares.values())), rel=1e-14)
@@ -98,8 +100,10 @@ def test_eda_report_is_written_as_sentences(spark, odd_dir, tmp_path):
 
 def test_table_cleaning_advice(spark, odd_dir):
     table = read_input(odd_dir, "machine_checks").drop(columns=["row_id", "repair_hours"])
-    numbers, missing = table.select_dtypes("number"), 100 * table.isna().mean()
-    (q1, q3), r = numbers.quantile([0.25, 0.75]).values, (numbers - numbers.min()).corr()
+    numbers = table.select_dtypes("number")
+    missing = 100 * table.isna().mean()
+    q1, q3 = numbers.quantile([0.25, 0.75]).values
+    r = (numbers - numbers.min()).corr()
     beyond = 100 * ((numbers < q1 - 1.5 * (q3 - q1)) | (numbers > q3 + 1.5 * (q3 - q1))).mean()
     expected = {("drop" if share > 40 else "impute", name, name): share for name, share in missing.items() if share}
     expected |= {("outliers", name, name): share for name, share in beyond.items() if share > 5}

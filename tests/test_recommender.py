@@ -31,7 +31,8 @@ def assert_ranked(rows: pd.DataFrame, by: list[str]) -> None:
 
 def test_rankers_beat_chance_on_unseen_datasets(spark, medium_dir):
     scores = materialize(training.ranker_out_of_fold(spark, medium_dir))
-    rows, labels = to_pandas(scores), run_sql(archive_sql.RANKING_ROWS, medium_dir).to_pandas()
+    rows = to_pandas(scores)
+    labels = run_sql(archive_sql.RANKING_ROWS, medium_dir).to_pandas()
     assert len(rows) == len(labels) == len(rows.merge(labels))
     assert (rows.groupby("dataset_id").fold.nunique() == 1).all()
     for _, mode in rows.groupby("mode"):
@@ -168,7 +169,8 @@ def test_an_additive_ranker_is_explained_exactly(spark, odd_dir, recommender):
         "n_classes": np.array(0),
         "target": np.array([0.0, 1.0]),
     }
-    rankers, background = {"accurate": ArrayModel.of("boosting", 0, stumps)}, np.array(recommender.background)
+    rankers = {"accurate": ArrayModel.of("boosting", 0, stumps)}
+    background = np.array(recommender.background)
     additive = Recommender(recommender.offers, recommender.encoding, rankers, recommender.background)
     described = read_table(spark, odd_dir, "meta_records").limit(1).withColumn("meta_n_samples", F.lit(1e12))
     found = {row.feature: row.contribution for row in explain(additive, described, count=20).collect()}

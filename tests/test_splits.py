@@ -42,7 +42,9 @@ def test_holdout_split(spark, folder):
     found = to_pandas(cleaning.holdout_split(spark, folder))
     assert sorted(found.row_id) == sorted(labelled.row_id)
     for _, rows in found.merge(labelled).groupby("dataset_id"):
-        n, held_out, sizes = len(rows), math.ceil(len(rows) / 5), rows.label.value_counts()
+        n = len(rows)
+        held_out = math.ceil(len(rows) / 5)
+        sizes = rows.label.value_counts()
         possible = sizes.min() > 1 and 1 < len(sizes) <= min(held_out, n - held_out)
         assert set(rows.stratified) == {possible and rows.task.iloc[0] == "classification"}
         assert set(rows.test_rows) == {held_out} == {rows.is_test.sum()}

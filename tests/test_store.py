@@ -3,8 +3,9 @@
 import time
 
 import pytest
+from pyspark.errors import PythonException
 
-from tabscout.runtime import collect_bounded, time_limit
+from tabscout.runtime import collect_bounded, failure_reason, time_limit
 from tabscout.sources import store as store_module
 from tabscout.sources.store import Store
 
@@ -31,7 +32,9 @@ def test_csv_keeps_awkward_texts(spark, tmp_path):
 
 def test_upserts_keep_the_newest_row_also_after_folding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
-    store, schema, expected = Store(spark, tmp_path), "id bigint, step int", {}
+    store = Store(spark, tmp_path)
+    schema = "id bigint, step int"
+    expected = {}
     assert store.read_upserted("table", ["id"], schema).isEmpty()
     for step in range(5):
         store.upsert("table", spark.range(step, step + 2).selectExpr("id", f"{step} AS step"), ["id"])
@@ -44,6 +47,12 @@ def test_an_unexpectedly_large_result_is_not_collected(spark):
         collect_bounded(spark.range(4), 3, "things")
 
 
+def test_a_failure_in_a_task_is_reported_by_its_own_message(spark):
+    with pytest.raises(PythonException) as caught:
+        spark.range(1).mapInArrow(lambda batches: (int("x") for _ in batches), "id bigint").collect()
+    assert failure_reason(caught.value) == "ValueError: invalid literal for int() with base 10: 'x'"
+
+
 def test_time_limit_cancels_running_jobs(spark):
     started = time.monotonic()
     with pytest.raises(TimeoutError), time_limit(spark, 0.5):
