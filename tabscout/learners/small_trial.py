@@ -15,8 +15,8 @@ from tabscout.settings import CLASSIFICATION
 # The trial that fits on all rows and predicts a few of them, only to be timed.
 TIMING_TRIAL = -1
 TIMED_PREDICTIONS = 32
-# In a task, a column gets indicators for this many of its commonest categories.
-TASK_CATEGORIES = 64
+# In a trial, a column gets indicators for this many of its commonest categories, so that ids do no harm.
+TRIAL_CATEGORIES = 64
 
 
 class SmallTrial:
@@ -68,5 +68,5 @@ class SmallTrial:
     def _indicators(self, codes: np.ndarray) -> np.ndarray:
         """``codes`` number the categories in sorted order from 1, with 0 for a gap."""
         categories, sizes = np.unique(codes[self.train][codes[self.train] > 0], return_counts=True)
-        commonest = categories[np.argsort(-sizes, kind="stable")[:TASK_CATEGORIES]]
+        commonest = categories[np.argsort(-sizes, kind="stable")[:TRIAL_CATEGORIES]]
         return np.where(codes > 0, codes, commonest[0] if len(commonest) else 0)[:, None] == np.sort(commonest)

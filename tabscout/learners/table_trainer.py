@@ -15,7 +15,7 @@ from tabscout.learners import cluster
 from tabscout.learners.pools import Learner
 from tabscout.learners.stages import PREDICTION, ArrayModel
 from tabscout.learners.training_set import LABEL, TrainingSet
-from tabscout.operators.encoding import FEATURES, CategoryCoding, Encoding, Fill, Scaling, fit_encodings
+from tabscout.operators.encoding import FEATURES, MAX_CATEGORIES, CategoryCoding, Encoding, Fill, Scaling, fit_encodings
 from tabscout.operators.tables import ROW_ID, column_types
 from tabscout.runtime import collect_bounded, concurrently
 from tabscout.settings import CLASSIFICATION, SEED
@@ -44,7 +44,9 @@ class TableTrainer:
     encodings: Mapping[Scaling, Encoding]
 
     @classmethod
-    def learn(cls, train: DataFrame, target: str, task: str, features: Fill | Encoding) -> Self:
+    def learn(
+        cls, train: DataFrame, target: str, task: str, features: Fill | Encoding, categories: int = MAX_CATEGORIES
+    ) -> Self:
         """Prepare to fit on the labelled rows of ``train``.
 
         ``features`` is a ready encoding, or else how to fill gaps when one is learned from all other columns.
@@ -59,7 +61,7 @@ class TableTrainer:
         def encode() -> dict[Scaling, Encoding]:
             if isinstance(features, Encoding):
                 return dict.fromkeys(SCALINGS, features)
-            return fit_encodings(rows.drop(target), features, SCALINGS)
+            return fit_encodings(rows.drop(target), features, SCALINGS, categories)
 
         sizes, encodings = concurrently(train.sparkSession, [count_classes, encode])
         classes = sorted(sizes) if task == CLASSIFICATION else []

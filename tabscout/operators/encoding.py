@@ -4,6 +4,7 @@ Everything is learned from training rows and can then be applied to any rows.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Literal, NamedTuple, Self
@@ -30,13 +31,15 @@ from tabscout.operators.tables import (
 from tabscout.runtime import concurrently, materialize
 from tabscout.settings import NUMERIC_TYPES
 
+logger = logging.getLogger(__name__)
+
 FEATURES = "_features"
 
 type Fill = Literal["mean", "median"]
 type Scaling = Literal["none", "centre", "standard", "minmax"]
 
 # A learner gets indicators for this many of a column's commonest categories; rarer ones count as unseen.
-MAX_CATEGORIES = 256
+MAX_CATEGORIES = 1000
 MAX_BROADCAST_VOCABULARY_BYTES = 2**24
 
 
@@ -108,7 +111,9 @@ class Encoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return dataset.withColumn(FEATURES, array_to_vector(self.as_array()))
 
 
-def fit_encodings(features: DataFrame, fill: Fill, scalings: Sequence[Scaling]) -> dict[Scaling, Encoding]:
+def fit_encodings(
+    features: DataFrame, fill: Fill, scalings: Sequence[Scaling], max_categories: int = MAX_CATEGORIES
+) -> dict[Scaling, Encoding]:
     """An encoding of all columns of the training rows ``features`` for each scaling, from shared statistics.
 
     Columns without a training value are dropped.
@@ -119,7 +124,7 @@ def fit_encodings(features: DataFrame, fill: Fill, scalings: Sequence[Scaling])
         fills = number_fills(features, summaries, fill)
         return {how: [number_coding(name, summaries[name], fills[name], how) for name in fills] for how in scalings}
 
-    fit_texts = partial(fit_categories, features, categorical_columns(features))
+    fit_texts = partial(fit_categories, features, categorical_columns(features), max_categories)
     numbers, categories = concurrently(features.sparkSession, [fit_numbers, fit_texts])
     return {scaling: Encoding.of(codings, categories) for scaling, codings in numbers.items()}
 
@@ -159,6 +164,8 @@ def fit_categories(train: DataFrame, names: Sequence[str], keep: int = MAX_CATEG
         commonest = first_rows(category_counts(train, names), ["col_no"], [F.desc("n_rows"), "value"], keep, "rank")
         for _, col_no, value in sorted(commonest.select("rank", "col_no", "value").collect()):
             found[col_no].append(value)
+    if full := [name for name, values in zip(names, found) if len(values) == MAX_CATEGORIES]:
+        logger.warning("Only the %d commonest categories of %s get an indicator.", MAX_CATEGORIES, full)
     return [CategoryCoding(name, next(iter(values), None), sorted(values)) for name, values in zip(names, found)]
 
 

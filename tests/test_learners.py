@@ -162,7 +162,7 @@ def test_small_and_large_datasets_are_cross_validated_alike(spark, odd_dir, monk
     tables = [(read_machine_checks(spark, odd_dir, target), target) for target in MACHINE_TARGETS]
 
     def evaluate() -> pd.DataFrame:
-        found = to_pandas(cross_validate_tables(tables, trials.Protocol(pools, "mean")))
+        found = to_pandas(cross_validate_tables(tables, trials.TrialSetup(pools, "mean")))
         return found.set_index(["model", "target_column"]).sort_index()
 
     in_tasks = evaluate()
@@ -176,8 +176,8 @@ def test_small_and_large_datasets_are_cross_validated_alike(spark, odd_dir, monk
 
 def test_a_slow_learner_times_out_without_stopping_the_others(spark, odd_dir):
     pool = [cross_validation_pool(CLASSIFICATION)[name] for name in ("knn", "stochastic_boosting")]
-    protocol = trials.Protocol({CLASSIFICATION: pool, REGRESSION: []}, "mean", task_seconds=0.0)
-    found = cross_validate_tables([(read_machine_checks(spark, odd_dir, "label"), "label")], protocol).collect()
+    setup = trials.TrialSetup({CLASSIFICATION: pool, REGRESSION: []}, "mean", task_seconds=0.0)
+    found = cross_validate_tables([(read_machine_checks(spark, odd_dir, "label"), "label")], setup).collect()
     assert {row.model: (row.score is None, row.reason) for row in found} == {
         "knn": (False, None),
         "stochastic_boosting": (True, "timeout"),
