@@ -14,6 +14,7 @@ import numpy as np
 from tabscout.learners.blocks import Block, Rows, uniform
 from tabscout.learners.trees import Arrays, join_levels, leaf_values, softmax
 
+# Cuts are chosen on a sample of this size; the histograms count every row.
 SAMPLE_ROWS = 2_000
 MAX_CUTS = 63
 LEAF_PENALTY = 1.0
@@ -49,10 +50,12 @@ def fit(
     draws = np.random.default_rng(seed % 2**32).random((rounds, len(cuts))).argsort(axis=1)
     allowed = (draws < np.ceil(feature_share * len(cuts)))[:, slot_feature[:-1]]
 
+    # ``born`` has an entry per open node: the round that its tree belongs to.
     levels, born = [], np.zeros(outputs, int)
     while len(born):
         scan = len(levels)
         sums, sizes = rows.total(partial(_histograms, n_classes, len(born), len(slot_end), row_share, (seed, scan)))
+        # A minimum number of rows becomes a minimum hessian, at the node's mean hessian per row.
         least = np.maximum(min_weight, min_rows * sums[:, 0].imag / np.maximum(sizes, 1))
         slot, gain, sides = _best_splits(sums, slot_end, allowed[born], least)
         grows = np.repeat((gain > 0) & (scan - born < depth - 1), 2) & (sides.imag >= np.repeat(2 * least, 2))

@@ -64,7 +64,7 @@ def compare_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the logged ranker scores against the real results, for each mode."""
+    """Compare the logged ranker scores with the real results, for each mode."""
     key = [*ranking.GROUP, "model"]
     labels = ranking.graded_runs(read_archive(spark, data_dir)).select(*key, "train_label")
     return ranking.ranking_quality(read_table(spark, data_dir, "ranker_scores").join(labels, key))

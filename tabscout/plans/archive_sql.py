@@ -52,7 +52,7 @@ WHERE rank <= 3"""
 
 RANKING_METRICS = f"""
 WITH {ARCHIVE},
-judged AS (
+compared AS (
     SELECT dataset_id, mode, model, r.score, train_label,
         avg(train_label) OVER (PARTITION BY dataset_id, mode, r.score) AS gain
     FROM ranker_scores r JOIN graded USING (dataset_id, mode, model) WHERE isfinite(r.score)),
@@ -61,7 +61,7 @@ tops AS (
         list(model ORDER BY score DESC, model)[:3] AS picked, list(gain ORDER BY score DESC, model)[:3] AS gains,
         list(model ORDER BY train_label DESC, model)[:3] AS best,
         list(train_label ORDER BY train_label DESC)[:3] AS ideal
-    FROM judged GROUP BY dataset_id, mode)
+    FROM compared GROUP BY dataset_id, mode)
 SELECT mode, count(*) AS n_datasets, avg((picked[1] = best[1])::INT) AS top_1_accuracy,
     avg(list_contains(picked, best[1])::INT) AS top_3_accuracy,
     avg(CASE WHEN size = 1 THEN 1 WHEN ideal[1] = 0 THEN 0

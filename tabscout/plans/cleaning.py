@@ -16,7 +16,7 @@ QUICK_LOOK_ROWS = 100
 
 
 def column_pruning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every feature, write the corpus without the empty and constant ones, and list datasets left with none."""
+    """Check every feature, write the corpus without the empty and constant ones, and list datasets left with none."""
     corpus = read_corpus(spark, data_dir)
     store = Store(spark, output_dir)
     kept = corpus.stats.groupBy("dataset_id").agg(F.count_if(is_feature() & F.col("varying")).alias("kept"))

@@ -71,16 +71,15 @@ class Store:
         with self.new_version(name) as folder:
             create_file(self.spark, f"{folder}/{name}.json", json.dumps(content, indent=2).encode())
 
-    def upsert(self, name: str, changed: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows with these keys, writing only the changes until enough have piled up to fold them."""
-        mark = CHANGES
+    def upsert(self, name: str, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace the rows with these keys, and return the changed rows as read back.
+
+        Only the changes are written. Once enough of them have piled up they are folded into a whole version.
+        """
+        folder = self._write_rows(name, changed, CHANGES)
         if len(self._live_versions(name)) > MAX_CHANGE_FOLDERS:
-            changed = materialize(changed)
-            kept = self.read_upserted(name, keys, changed.schema).join(changed, list(keys), "left_anti")
-            changed = changed.unionByName(kept)
-            mark = COMPLETE
-        with self.new_version(name, mark) as folder:
-            changed.withColumn("_version", F.lit(_number(folder))).write.parquet(folder)
+            self._write_rows(name, self.read_upserted(name, keys, changed.schema), COMPLETE)
+        return self.spark.read.schema(changed.schema).parquet(_escaped(folder))
 
     def read_upserted(self, name: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
         """The newest row of every key. A table that was never written is empty."""
@@ -93,6 +92,11 @@ class Store:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop("_version", "_age")
 
+    def _write_rows(self, name: str, rows: DataFrame, mark: str) -> str:
+        with self.new_version(name, mark) as folder:
+            rows.withColumn("_version", F.lit(_number(folder))).write.parquet(folder)
+        return folder
+
     def _live_versions(self, name: str) -> list[str]:
         """The newest complete version and the changes published after it."""
         live = []
