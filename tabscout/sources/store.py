@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabscout.runtime import concurrently, create_file, locate, materialize, new_shared_folder
+from tabscout.runtime import concurrently, create_file, locate, new_shared_folder
 
 COMPLETE = "_COMPLETE"
 CHANGES = "_CHANGES"
