@@ -30,10 +30,11 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def sliced_udf(kernel: Kernel, returns: pa.DataType, size: int = SLICE_BYTES) -> Callable[[Column | str], Column]:
-    """A column function that gives ``kernel`` one bounded slice at a time. Several can share one Python worker."""
+    """A column function that gives ``kernel`` one bounded slice of its argument at a time."""
 
-    def run(batch: pa.Array) -> pa.Array:
-        return pa.chunked_array(map(kernel, slices(batch, size)), returns).combine_chunks()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(kernel, slices(batch, size))
 
     return F.arrow_udf(run, from_arrow_type(returns))
 
@@ -43,13 +44,8 @@ def map_texts(docs: DataFrame, name: str, kernel: Kernel, returns: pa.DataType,
 
     The kernel sees no nulls, and U+FFFD in place of bytes that aren't UTF-8.
     """
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(kernel, slices(batch, size))
-
     ship_package(docs.sparkSession)
-    return docs.withColumn(name, F.arrow_udf(run, from_arrow_type(returns))(F.make_valid_utf8(text_of())))
+    return docs.withColumn(name, sliced_udf(kernel, returns, size)(F.make_valid_utf8(text_of())))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tabscout.llm.batches import flat_bytes, map_texts, offsets_of, ranges, sliced_udf
+from tabscout.llm.documents import shielded, unpacked
 from tabscout.runtime import ship_package
 
 TOKEN_IDS = pa.list_(pa.int32())
@@ -183,6 +184,26 @@ def decode_tokens(encoded: DataFrame, tokenizer: ByteBPE) -> DataFrame:
     return encoded.withColumn("decoded_text", sliced_udf(tokenizer.decode, pa.string(), DECODE_SLICE_TOKENS)("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: ByteBPE, as_bytes: bool = False) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two.
+
+    With ``as_bytes``, ``token_ids`` is binary, 32 little-endian bits per id, as trainers read it from their shards.
+    """
+    fields = pa.struct([("token_ids", pa.binary() if as_bytes else TOKEN_IDS), ("decoded_text", pa.string())])
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([_as_bytes(ids) if as_bytes else ids, tokenizer.decode(ids)], fields=fields)
+
+    coded = map_texts(shielded(docs, "text"), "both", both_ways, fields, ENCODE_SLICE_BYTES)
+    return unpacked(coded.select("row", "both.*"), "token_ids", "decoded_text")
+
+
+def _as_bytes(lists: pa.Array) -> pa.Array:
+    buffers = map(pa.py_buffer, (4 * lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *buffers])
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in "aaaa", every second one from the left."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))

@@ -1,14 +1,9 @@
 """Each operator applied to a whole table of the input folder, as a function ``(spark, data_dir)``."""
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscout.llm.batches import sliced_udf
-from tabscout.llm.bpe import ByteBPE, decode_tokens, encode_texts
+from tabscout.llm.bpe import ByteBPE, encode_and_decode
 from tabscout.llm.classifier import score_quality, train_classifier
 from tabscout.llm.exact_dedup import mark_exact_duplicates
 from tabscout.llm.license_scan import scan_licenses
@@ -92,10 +87,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and the SHA-256 of its ids (32 bits, little-endian) and of their decoded text."""
     tokenizer = ByteBPE.load(folder=tokenizer_dir)
-    return decode_tokens(encode_texts(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer, as_bytes=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(_id_digests, pa.string())("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -125,8 +120,3 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     scored = score_quality(docs, train_classifier(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    ids, offsets = lists.flatten().to_numpy().astype("<u4"), lists.offsets.to_numpy()
-    return pa.array([hashlib.sha256(own).hexdigest() for own in np.split(ids, offsets[1:-1] - offsets[0])], pa.string())

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Regex, Tokenizer, normalizers
 
 from tabscout.llm import bpe
-from tabscout.llm.bpe import TOKEN_IDS, ByteBPE, decode_tokens, encode_texts
+from tabscout.llm.bpe import TOKEN_IDS, ByteBPE, decode_tokens, encode_and_decode, encode_texts
 from tests.llm.support import ODD_ROWS, documents, results
 
 PIECES = [*"'''sdtml   \n\t\x1c\x85 aA1²!é日😀", "ll", "re", "ve", "the", "<|endoftext|>", "<|"]
@@ -55,6 +55,7 @@ def test_other_kinds_of_vocabulary_are_refused():
 
 def test_odd_rows_round_trip(spark, own, library):
     docs = documents(spark, ODD_ROWS, "token_ids", "decoded_text")
-    for row in results(decode_tokens(encode_texts(docs, own), own), ODD_ROWS):
+    apart, together = decode_tokens(encode_texts(docs, own), own), encode_and_decode(docs, own)
+    for row in results(apart, ODD_ROWS) + results(together, ODD_ROWS):
         text = row["text"] or ""
         assert (row["token_ids"], row["decoded_text"]) == (library.encode(text).ids, text)
