@@ -6,7 +6,7 @@ A stage takes ``(spark, docs, sf_dir)``. All but the last return the columns tha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscout.llm.bpe import ByteBPE, decode_tokens, encode_texts
+from tabscout.llm.bpe import ByteBPE, encode_and_decode
 from tabscout.llm.documents import WORD, shielded, text_of
 from tabscout.llm.jobs import read_documents, training_mix
 from tabscout.llm.line_dedup import drop_recurring_lines
@@ -45,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row of token ids per row of the mix. ``round_trips`` says whether they decode to the text again."""
-    tokenizer = ByteBPE.load()
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, ByteBPE.load()).select(
         "doc_id",
         "lang",
         "source",
