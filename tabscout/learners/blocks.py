@@ -1,4 +1,8 @@
-"""Training rows as NumPy blocks of ``x``, ``y`` and ``row_id``, for the iterative learners that MLlib lacks."""
+"""Training rows as NumPy blocks of ``x``, ``y`` and ``row_id``, for the iterative learners that MLlib lacks.
+
+``x`` is *coded*: the numbers, then for each categorical column the place of its category, or -1 for an unseen one.
+Learners treat that as one indicator per category, without ever storing the zeros.
+"""
 
 import math
 import time
@@ -8,6 +12,12 @@ from typing import Protocol
 import numpy as np
 
 type Block = dict[str, np.ndarray]
+# Distinct keys in order, and a matrix with a column of sums for each.
+type Tally = tuple[np.ndarray, np.ndarray]
+
+
+def added(left: Sequence, right: Sequence) -> list:
+    return [a + b for a, b in zip(left, right, strict=True)]
 
 
 class Rows(Protocol):
@@ -15,15 +25,23 @@ class Rows(Protocol):
 
     ``ClusterRows`` turns each of these into a Spark job. ``TaskRows`` does them in place, for a training set
     that is known to be small and is one of many being fitted at once. Both lead to the same model.
+
+    A block has about ``block_rows`` rows, and ``categories`` counts the categories of each categorical column.
     """
 
     count: int
+    block_rows: int
+    categories: Sequence[int]
+    is_grouped: bool
 
     def sample(self, size: int, seed: int) -> Block:
-        """About ``size`` rows, for choosing thresholds or landmarks."""
+        """About ``size`` rows, for choosing landmarks."""
 
-    def total(self, measure: Callable[[Block], Sequence]) -> Sequence:
-        """The sum over all blocks of each array that ``measure`` returns."""
+    def total(self, measure: Callable[[Block], Sequence], merge: Callable = added) -> Sequence:
+        """What ``measure`` returns, merged over all blocks; by default the sum of each array."""
+
+    def decide[T](self, measure: Callable[[Block], Tally], stride: int, choose: Callable[[Tally], T]) -> list[T]:
+        """Add up tallies too large to gather, and apply ``choose`` to parts that keep each ``key // stride`` whole."""
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace each block by ``change(block)``, which must be repeatable and leave its argument alone."""
@@ -32,18 +50,23 @@ class Rows(Protocol):
 class TaskRows:
     """The ``Rows`` of a single block, held by the task that fits it within so many ``seconds``."""
 
-    def __init__(self, block: Block, seconds: float | None = None):
+    def __init__(self, block: Block, seconds: float | None = None, categories: Sequence[int] = ()):
         self.block = block
-        self.count = len(block["y"])
+        self.count = self.block_rows = len(block["y"])
+        self.categories = categories
+        self.is_grouped = "group" in block
         self._deadline = math.inf if seconds is None else time.monotonic() + seconds
 
     def sample(self, size: int, seed: int) -> Block:
         return joined([drawn(size / self.count, seed, self.block)])
 
-    def total(self, measure: Callable[[Block], Sequence]) -> Sequence:
+    def total(self, measure: Callable[[Block], Sequence], merge: Callable = added) -> Sequence:
         self.check_time()
         return measure(self.block)
 
+    def decide[T](self, measure: Callable[[Block], Tally], stride: int, choose: Callable[[Tally], T]) -> list[T]:
+        return [choose(self.total(measure))]
+
     def update(self, change: Callable[[Block], Block]) -> None:
         self.block = change(self.block)
 
@@ -52,12 +75,23 @@ class TaskRows:
             raise TimeoutError("timeout")
 
 
-def uniform(row_ids: np.ndarray, *seeds: int) -> np.ndarray:
-    """A number from 0 to 1 per row that depends only on its id and the seeds (SplitMix64's mixing function)."""
-    bits = row_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(hash(seeds) % 2**64)
+def mixed(ids: np.ndarray, *seeds: int) -> np.ndarray:
+    """64 bits per id that depend only on it and the seeds (SplitMix64's mixing function)."""
+    bits = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(hash(seeds) % 2**64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
-    return (bits >> np.uint64(11)) / 2.0**53
+        bits = (bits ^ (bits >> shift)) * np.uint64(factor)
+    return bits ^ (bits >> 31)
+
+
+def uniform(ids: np.ndarray, *seeds: int) -> np.ndarray:
+    """``mixed`` as numbers from 0 to 1."""
+    return (mixed(ids, *seeds) >> 11) / 2.0**53
+
+
+def tallied(keys: np.ndarray, values: np.ndarray) -> Tally:
+    """Add up the columns of ``values`` that have the same key."""
+    distinct, owner = np.unique(keys, return_inverse=True)
+    return distinct, np.array([np.bincount(owner, part, len(distinct)) for part in values], float)
 
 
 def drawn(share: float, seed: int, block: Block) -> Block:
@@ -71,10 +105,6 @@ def joined(blocks: Sequence[Block]) -> Block:
     return {name: np.concatenate([block[name] for block in blocks])[order] for name in blocks[0]}
 
 
-def added(left: Sequence, right: Sequence) -> list:
-    return [a + b for a, b in zip(left, right, strict=True)]
-
-
 def class_weights(y: np.ndarray) -> np.ndarray:
     """Row weights under which all classes weigh the same and the rows 1 on average."""
     _, label, sizes = np.unique(y, return_inverse=True, return_counts=True)

@@ -1,24 +1,24 @@
 """Second-order gradient boosting on histograms, for regression, any number of classes, and ranking.
 
-MLlib's boosting knows neither more than two classes nor ranking, and scans the data once per level of every
-tree. Here one scan serves a whole round: it opens the round's trees and adds a level to those of the previous
-rounds. Upper splits thus rest on gradients that are a few rounds old, but every leaf value on current ones.
-Blocks send only sums of gradients per node and bin, which are rounded to a binary grid first. That makes
-them exact, so the model doesn't depend on how the rows are partitioned or in which order tasks finish.
+MLlib's boosting knows neither more than two classes nor ranking. Here a scan adds one level to the trees of all
+classes. Blocks send only exact sums of gradients per node and place, so the model doesn't depend on how the rows
+are partitioned or in which order tasks finish.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 
 from tabscout.learners.blocks import Block, Rows, uniform
+from tabscout.learners.slots import Slots, exits, on_grid
 from tabscout.learners.trees import Arrays, join_levels, leaf_values, softmax
 
-# Cuts are chosen on a sample of this size; the histograms count every row.
-SAMPLE_ROWS = 2_000
+# A number has this many cuts, or twice the root of the number of rows if that is less.
 MAX_CUTS = 63
 LEAF_PENALTY = 1.0
-GRID = 2.0**20
+
+_CELLS_PER_STEP = 2**16
 
 
 def fit(
@@ -34,44 +34,34 @@ def fit(
     min_weight: float = 1e-3,
     min_rows: int = 0,
 ) -> Arrays:
-    """Grow ``rounds`` trees per class. Rows are drawn anew for every scan, features for every round."""
-    sample = rows.sample(SAMPLE_ROWS, seed)
-    cuts = [_cut_points(column) for column in sample["x"].T]
-    centre, scale = (0.0, 1.0) if n_classes or "group" in sample else (sample["y"].mean(), sample["y"].std() or 1.0)
+    """Grow ``rounds`` trees per class, each on the current gradients of one draw of rows and features."""
+    slots = Slots.learn(rows, min(MAX_CUTS, math.isqrt(4 * rows.count)))
+    target = (0.0, 1.0) if n_classes or rows.is_grouped else slots.target
     outputs = n_classes if n_classes > 2 else 1
-    rows.update(partial(_start, cuts, outputs, centre, scale))
-
-    # A slot is one cut of one feature. The last slot is a cut that no row passes, taken by leaves.
-    counts = np.array([len(points) for points in cuts])
-    slot_feature = np.append(np.repeat(np.arange(len(cuts)), counts), 0)
-    slot_bin = np.concatenate([*map(np.arange, counts), [MAX_CUTS]])
-    slot_cut = np.concatenate([*cuts, [np.inf]])
-    slot_end = np.repeat(counts.cumsum(), counts)
-    draws = np.random.default_rng(seed % 2**32).random((rounds, len(cuts))).argsort(axis=1)
-    allowed = (draws < np.ceil(feature_share * len(cuts)))[:, slot_feature[:-1]]
-
-    # ``born`` has an entry per open node: the round that its tree belongs to.
-    levels, born = [], np.zeros(outputs, int)
-    while len(born):
-        scan = len(levels)
-        sums, sizes = rows.total(partial(_histograms, n_classes, len(born), len(slot_end), row_share, (seed, scan)))
-        # A minimum number of rows becomes a minimum hessian, at the node's mean hessian per row.
-        least = np.maximum(min_weight, min_rows * sums[:, 0].imag / np.maximum(sizes, 1))
-        slot, gain, sides = _best_splits(sums, slot_end, allowed[born], least)
-        grows = np.repeat((gain > 0) & (scan - born < depth - 1), 2) & (sides.imag >= np.repeat(2 * least, 2))
-        level = {
-            "roots": np.flatnonzero(born == scan),
-            "feature": slot_feature[slot],
-            "threshold": slot_cut[slot],
-            "gain": gain,
-            "child": np.where(grows, grows.cumsum() - 1, -1),
-            "value": np.where(grows, 0.0, -rate * sides.real / (sides.imag + LEAF_PENALTY)),
-        }
-        levels.append(level)
-        new_trees = outputs if scan + 1 < rounds else 0
-        born = np.concatenate([np.repeat(born, 2)[grows], np.full(new_trees, scan + 1)])
-        rows.update(partial(_advance, level, slot_bin[slot], new_trees))
-    return join_levels(levels) | {"n_classes": np.array(n_classes), "target": np.array([centre, scale])}
+    rows.update(partial(_start, slots, outputs, *target))
+    random = np.random.default_rng(seed % 2**32)
+
+    levels = []
+    for round_no in range(rounds):
+        allowed = (random.permutation(slots.width) < math.ceil(feature_share * slots.width))[slots.feature]
+        rows.update(partial(_plant, n_classes, row_share, (seed, round_no)))
+        n_nodes = outputs
+        for level in range(depth):
+            sums, sizes = rows.total(partial(_histograms, n_nodes, slots.none + 1))
+            slot, gain, sides, least = _best_splits(sums, slots, allowed, min_weight, min_rows / np.maximum(sizes, 1))
+            grows = ((sides.imag >= 2 * least) & (gain[:, None] > 0) & (level < depth - 1)).ravel()
+            child = np.where(grows, grows.cumsum() - 1, -1)
+            value = np.where(grows, 0.0, (-rate * sides.real / (sides.imag + LEAF_PENALTY)).ravel())
+            roots = np.arange(0 if level else outputs)
+            levels.append({"roots": roots, "slot": slot, "gain": gain, "child": child, "value": value})
+            rows.update(partial(_descend, slots.tests(slot), child, value))
+            if not (n_nodes := np.count_nonzero(grows)):
+                break
+
+    nodes = join_levels(levels)
+    slot = nodes.pop("slot")
+    facts = {"n_classes": np.array(n_classes), "target": np.array(target), "categories": np.array(rows.categories, int)}
+    return nodes | {"feature": slots.feature[slot], "threshold": slots.threshold[slot]} | facts
 
 
 def score(model: Arrays, x: np.ndarray) -> np.ndarray:
@@ -85,38 +75,31 @@ def score(model: Arrays, x: np.ndarray) -> np.ndarray:
     return softmax(margins, axis=1) if n_classes else centre + scale * margins
 
 
-def _cut_points(values: np.ndarray) -> np.ndarray:
-    """Every value but the largest if there are few, else quantiles, of which small samples get fewer."""
-    count = min(MAX_CUTS, int(2 * np.sqrt(len(values))))
-    distinct = np.unique(values)
-    if len(distinct) <= count:
-        return distinct[: max(1, len(distinct) - 1)]
-    return np.unique(np.sort(values)[np.arange(1, count + 1) * len(values) // (count + 1)])
-
-
-def _start(cuts: list[np.ndarray], outputs: int, centre: float, scale: float, block: Block) -> Block:
-    """Replace the features by their bins, and put every row at the roots of the first round.
-
-    ``columns`` lists where a row adds to a histogram: column 0 for the node's total, then one per feature that
-    is above its lowest bin, which skips the zeros of one-hot features. Shorter lists are padded with a spare.
-    Every row that is on its way down a tree has an entry in ``node`` and in ``cell``, its place in ``margins``.
-    """
-    bins = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, block["x"].T)])
-    starts = np.cumsum([0, *map(len, cuts)])[:, None]
-    n = len(block["y"])
-    columns = np.sort(np.where(bins > 0, starts[:-1] + bins, starts[-1] + 1), axis=0)[: (bins > 0).sum(axis=0).max()]
+def _start(slots: Slots, outputs: int, centre: float, scale: float, block: Block) -> Block:
+    """Replace the features by their places, and start all margins at 0."""
     state = {
-        "bins": bins.astype(np.uint8),
-        "columns": np.insert(columns, 0, 0, axis=0).astype(np.min_scalar_type(starts[-1, 0] + 1)),
+        "places": slots.places(block["x"]),
         "y": (block["y"] - centre) / scale,
         "row_id": block["row_id"],
-        "margins": np.zeros((outputs, n)),
-        "node": np.arange(outputs, dtype=np.int32).repeat(n),
-        "cell": np.arange(outputs * n, dtype=np.int32),
+        "margins": np.zeros((outputs, len(block["y"]))),
     }
     return state | (_ordered_pairs(block["group"], block["y"]) if "group" in block else {})
 
 
+def _plant(n_classes: int, row_share: float, seeds: tuple, block: Block) -> Block:
+    """Put every row at the roots of a round. ``cell`` is the place in ``margins`` of each row on its way down.
+
+    A gradient and its hessian travel as the two parts of one complex number, which halves the passes.
+    """
+    outputs, n = block["margins"].shape
+    gradient, hessian = _derivatives(n_classes, block)
+    drawn = uniform(block["row_id"], *seeds) < row_share
+    pulls = (on_grid(gradient) + 1j * on_grid(hessian)) * drawn
+    cell = np.arange(outputs * n)
+    node = cell // n
+    return block | {"pulls": pulls, "drawn": drawn, "cell": cell, "node": node, "row": cell - node * n}
+
+
 def _derivatives(n_classes: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The gradient and hessian of the loss at every margin."""
     margins = block["margins"]
@@ -129,62 +112,46 @@ def _derivatives(n_classes: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     return p - is_class, p * (1 - p) * min(len(margins), 2)
 
 
-def _histograms(n_classes: int, n_nodes: int, n_slots: int, row_share: float, seeds: tuple, block: Block) -> list:
-    """Sums by open node and column, and each node's number of rows.
-
-    A gradient and its hessian travel as the two parts of one complex number, which halves the passes.
-    """
-    gradient, hessian = _derivatives(n_classes, block)
-    cell, row, node = _travellers(block)
-    drawn = uniform(block["row_id"], *seeds) < row_share
-    rounded = (np.rint((gradient + 1j * hessian) * GRID) * (drawn / GRID)).take(cell)
-    sums = np.zeros(n_nodes * (n_slots + 2), complex)
-    offset = node * (n_slots + 2)
-    for column in block["columns"]:
-        np.add.at(sums, offset + column.take(row), rounded)
-    return [sums.reshape(n_nodes, -1), np.bincount(node, drawn.take(row), n_nodes)]
+def _histograms(n_nodes: int, n_places: int, block: Block) -> list:
+    """Sums by open node and place, to which a row adds once per column, and each node's number of drawn rows."""
+    node, row, places = block["node"], block["row"], block["places"]
+    pulls, offset = block["pulls"].take(block["cell"]), node * n_places
+    sums = np.zeros(n_nodes * n_places, complex)
+    step = min(len(places), 1 + _CELLS_PER_STEP // (len(row) + 1))
+    repeated = np.concatenate([pulls] * step)
+    for first in range(0, len(places), step):
+        cells = (offset + places[first : first + step].take(row, axis=1)).ravel()
+        np.add.at(sums, cells, repeated[: len(cells)])
+    return [sums.reshape(n_nodes, -1), np.bincount(node, block["drawn"].take(row), n_nodes)]
 
 
-def _best_splits(sums: np.ndarray, slot_end: np.ndarray, allowed: np.ndarray, least: np.ndarray) -> tuple:
-    """Each node's best slot and gain, and the sums at its two exits. A side's hessian must reach ``least``."""
+def _best_splits(sums: np.ndarray, slots: Slots, allowed: np.ndarray, min_weight: float, min_share: np.ndarray) -> tuple:
+    """Each node's best slot and gain, the sums at its two exits, and the least hessian that a side must have."""
 
     def worth(side: np.ndarray) -> np.ndarray:
         return side.real**2 / (side.imag + LEAF_PENALTY)
 
     running = sums.cumsum(axis=1)
-    total = sums[:, 0]
-    right = running.take(slot_end, axis=1) - running[:, : len(slot_end)]
-    left = total[:, None] - right
-    worths = (worth(left) + worth(right)) * (allowed & (np.minimum(left.imag, right.imag) >= least[:, None]))
-    nodes = np.arange(len(total))
-    slot = worths.argmax(axis=1)
-    gain = worths[nodes, slot] - worth(total)
+    total = (running[:, -1:].copy().view(float) / slots.n_columns).view(complex)
+    least = np.maximum(min_weight, min_share[:, None] * total.imag)
+    right = running.take(slots.end, axis=1) - running
+    left = total - right
+    worths = (worth(left) + worth(right)) * (allowed & (np.minimum(left.imag, right.imag) >= least))
+    nodes, slot = np.arange(len(total)), worths.argmax(axis=1)
+    gain = worths[nodes, slot] - worth(total[:, 0])
     splits = gain > 1e-6
-    goes_right = right[nodes, slot] * splits
-    return np.where(splits, slot, len(slot_end)), gain * splits, np.array([total - goes_right, goes_right]).T.ravel()
-
-
-def _advance(level: Arrays, cut_bin: np.ndarray, new_trees: int, block: Block) -> Block:
-    """Move rows down one level, add the leaves they reach to their margins, and start the new trees."""
-    margins = block["margins"]
-    n = len(block["y"])
-    cell, row, node = _travellers(block)
-    exits = 2 * node + (block["bins"].take((level["feature"] * n).take(node) + row) > cut_bin.take(node))
-    node = level["child"].take(exits)
-    roots = level["child"].max() + 1 + np.arange(new_trees)
-    inner = np.flatnonzero(node >= 0)
-    return block | {
-        "margins": margins + np.bincount(cell, level["value"].take(exits), margins.size).reshape(margins.shape),
-        "node": np.concatenate([node.take(inner), roots.repeat(n)], dtype=np.int32),
-        "cell": np.concatenate([cell.take(inner), np.arange(new_trees * n)], dtype=np.int32),
-    }
-
-
-def _travellers(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cell, row and node of everything on its way down a tree, widened from how they are stored."""
-    cell = block["cell"].astype(np.intp)
-    n = len(block["y"])
-    return cell, cell - cell // n * n, block["node"].astype(np.intp)
+    slot[~splits] = slots.none
+    return slot, gain * splits, np.array([left[nodes, slot], right[nodes, slot]]).T, least
+
+
+def _descend(tests: tuple, child: np.ndarray, value: np.ndarray, block: Block) -> Block:
+    """Move rows down one level, and add the leaves that they reach to their margins."""
+    cell, row, margins = block["cell"], block["row"], block["margins"]
+    taken = exits(tests, block["places"], block["node"], row)
+    node = child.take(taken)
+    (inner,) = (node >= 0).nonzero()
+    margins = margins + np.bincount(cell, value.take(taken), margins.size).reshape(margins.shape)
+    return block | {"margins": margins, "node": node.take(inner), "cell": cell.take(inner), "row": row.take(inner)}
 
 
 def _ordered_pairs(group: np.ndarray, grade: np.ndarray) -> Block:

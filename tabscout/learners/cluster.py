@@ -1,9 +1,6 @@
 """Fitting one training set of any size across the cluster, with MLlib wherever it has the algorithm."""
 
-import math
-from collections.abc import Callable, Iterator
 from contextlib import closing
-from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Estimator, Transformer
@@ -12,53 +9,52 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscout.learners import boosting, in_task, kernel_svm, small_forest
-from tabscout.learners.blocks import Block, TaskRows
+from tabscout.learners import boosting, forest, in_task, kernel_svm
+from tabscout.learners.blocks import TaskRows
 from tabscout.learners.pools import Learner
 from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel, NeighbourModel
 from tabscout.learners.training_set import LABEL, SPREAD_FOR_MLLIB, ClusterRows, TrainingSet
-from tabscout.learners.trees import Arrays
-from tabscout.operators.encoding import FEATURES
+from tabscout.operators.encoding import CODED, FEATURES
 from tabscout.settings import SEED
 
-# MLlib holds every node of a model in one process, so trees of unlimited depth need a limit here.
-MAX_TREE_DEPTH = 30
-MAX_TREE_LEAVES = 2**18
-MAX_FOREST_DEPTH = 10
-# The usual and the largest number of rows for one full-depth tree of a forest, which bound the model's size.
-ROWS_PER_SHARE = 4_096
-MAX_ROWS_PER_SHARE = 16_384
-
 _WEIGHT = "_weight"
 _REGRESSOR = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": PREDICTION}
 _CLASSIFIER = _REGRESSOR | {"probabilityCol": PROBABILITY, "rawPredictionCol": ""}
 
 
 def fit(learner: Learner, training: TrainingSet, seed: int = SEED) -> Transformer:
-    """A pipeline stage that adds ``PREDICTION`` and, for most classifiers, ``PROBABILITY``."""
+    """A pipeline stage that adds ``PREDICTION`` and, for most classifiers, ``PROBABILITY``.
+
+    The algorithm follows from the learner alone, never from the size. MLlib has neither very deep trees nor random cuts.
+    """
     if learner.family not in _FAMILIES:
         raise ValueError(f"No learner is known by the name '{learner.name}'.")
+    if learner.family in ("tree", "forest") and ("depth" not in learner.params or "random_cuts" in learner.params):
+        return fit_by_size(learner, training, seed)
     return _FAMILIES[learner.family](training, seed, **learner.params)
 
 
 def fit_by_size(learner: Learner, training: TrainingSet, seed: int = SEED) -> Transformer:
-    """Like ``fit``, but a training set that is small is spared the hundreds of jobs and fitted by one task."""
-    return (_fit_in_task if training.is_small else fit)(learner, training, seed)
-
-
-def describe_settings(learner: Learner, training: TrainingSet | None = None) -> str:
-    """What is really trained for this learner, approximations included: by ``fit`` on ``training``, or in a task."""
-    method = None
-    if learner.family == "boosting":
-        method = f"second-order boosting on up to {boosting.MAX_CUTS + 1} bins with overlapping rounds"
-    elif learner.family == "kernel_svm":
-        method = f"RBF kernel through about {kernel_svm.LANDMARKS} landmarks, with the loss squared"
-    elif learner.family == "forest":
-        method = "splits try the root of the features, or a third of them for regression"
-        if training and "depth" not in learner.params:
-            shares = _forest_shares(training, learner.params["trees"])
-            fallback = f"MLlib trees of depth {MAX_FOREST_DEPTH} on 32 bins, whose cuts are never random"
-            method += "; " + (f"each tree grows on one of {shares} random shares of the rows" if shares else fallback)
+    """The model of ``in_task.fit``, at any size. A small training set is spared hundreds of jobs and gets one task."""
+    if training.is_small:
+        return _fit_in_task(learner, training, seed)
+    if learner.family in in_task.BLOCK_LEARNERS:
+        return _fit_blocks(learner.family, training, seed, **learner.params)
+    return fit(learner, training, seed)
+
+
+def describe_settings(learner: Learner) -> str:
+    """What ``fit_by_size`` really trains for this learner, approximations included."""
+    limits = (
+        f"up to {forest.MAX_CUTS} cuts per number, depth up to {learner.params.get('depth', forest.MAX_DEPTH)}, "
+        f"leaves of at least 1/{forest.MAX_LEAVES} of the rows"
+    )
+    method = {
+        "boosting": f"second-order boosting on up to {boosting.MAX_CUTS} cuts per number, from a sketch of all rows",
+        "kernel_svm": f"RBF kernel through about {kernel_svm.LANDMARKS} landmarks, with the loss squared",
+        "forest": f"splits try the root of the features, or a third of them for regression; {limits}",
+        "tree": limits,
+    }.get(learner.family)
     parameters = ", ".join(f"{name}={value}" for name, value in {**learner.params, "scaling": learner.scaling}.items())
     return f"{parameters}; {method}" if method else parameters
 
@@ -103,53 +99,18 @@ def _naive_bayes(training: TrainingSet, seed: int) -> Transformer:
     return NaiveBayes(**_CLASSIFIER, modelType="gaussian").fit(training.rows)
 
 
-def _tree(training: TrainingSet, seed: int, *, depth: int = MAX_TREE_DEPTH) -> Transformer:
-    if training.n_rows > MAX_TREE_LEAVES:
-        depth = min(depth, MAX_TREE_LEAVES.bit_length() - 1)
+def _tree(training: TrainingSet, seed: int, *, depth: int) -> Transformer:
     tree = DecisionTreeClassifier(**_CLASSIFIER) if training.n_classes else DecisionTreeRegressor(**_REGRESSOR)
     return _fit_mllib(tree.setParams(maxDepth=depth, cacheNodeIds=True, seed=seed), training)
 
 
-def _forest(
-    training: TrainingSet,
-    seed: int,
-    *,
-    trees: int,
-    depth: int | None = None,
-    random_cuts: bool = False,
-    balanced: bool = False,
-) -> Transformer:
-    if depth is None and (shares := _forest_shares(training, trees)):
-        return _forest_in_shares(training, seed, shares, trees, random_cuts=random_cuts, balanced=balanced)
-    forest = RandomForestClassifier(**_CLASSIFIER) if training.n_classes else RandomForestRegressor(**_REGRESSOR)
-    forest.setParams(numTrees=trees, maxDepth=depth or MAX_FOREST_DEPTH, bootstrap=not random_cuts, seed=seed)
-    return _fit_mllib(forest.setCacheNodeIds(True), training, balanced)
-
-
-def _forest_shares(training: TrainingSet, trees: int) -> int:
-    """Into how many shares to cut the rows for a deep forest; 0 if even one share per tree is too large."""
-    shares = min(trees, max(training.n_blocks, math.ceil(training.n_rows / ROWS_PER_SHARE)))
-    share = replace(training, n_rows=training.n_rows // shares)
-    return shares if share.is_small and share.n_rows <= MAX_ROWS_PER_SHARE else 0
-
-
-def _forest_in_shares(training: TrainingSet, seed: int, shares: int, trees: int, **params: bool) -> ArrayModel:
-    """Deal the rows into random shares, each of which grows its part of the trees to full depth (Breiman, 1999).
-
-    That takes one scan, whereas MLlib takes one per level and has neither unlimited depth nor random cuts.
-    """
-    n_classes = training.n_classes
-
-    def grow(no: int, blocks: Iterator[Block]) -> Iterator[Arrays]:
-        for block in blocks:
-            yield small_forest.fit(TaskRows(block), n_classes, seed + no, trees=len(range(no, trees, shares)), **params)
-
-    parts = training.blocks(shares).mapPartitionsWithIndex(grow).collect()
-    return ArrayModel.of("forest", n_classes, small_forest.united(parts))
+def _forest(training: TrainingSet, seed: int, *, trees: int, depth: int, balanced: bool = False) -> Transformer:
+    estimator = RandomForestClassifier(**_CLASSIFIER) if training.n_classes else RandomForestRegressor(**_REGRESSOR)
+    return _fit_mllib(estimator.setParams(numTrees=trees, maxDepth=depth, cacheNodeIds=True, seed=seed), training, balanced)
 
 
 def _fit_mllib(estimator: Estimator, training: TrainingSet, balanced: bool = False) -> Transformer:
-    rows = training.partitioned(training.n_partitions(SPREAD_FOR_MLLIB))
+    rows = training.partitioned(training.n_partitions(SPREAD_FOR_MLLIB)).drop(CODED)
     if training.n_classes:
         rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": max(training.n_classes, 2)}})
     if balanced:
@@ -169,17 +130,18 @@ def _with_class_weights(rows: DataFrame, training: TrainingSet) -> DataFrame:
 
 
 def _fit_in_task(learner: Learner, training: TrainingSet, seed: int) -> ArrayModel:
-    n_classes = training.n_classes
-    fitted = training.blocks(1).map(lambda block: in_task.fit(learner, TaskRows(block), n_classes, seed))
+    n_classes, as_rows = training.n_classes, partial(TaskRows, categories=training.categories)
+    fitted = training.blocks(1).map(lambda block: in_task.fit(learner, as_rows(block), n_classes, seed))
     return ArrayModel.of(learner.family, n_classes, fitted.collect()[0])
 
 
-def _fit_blocks(family: str, algorithm: Callable, training: TrainingSet, seed: int, **params: float) -> ArrayModel:
+def _fit_blocks(family: str, training: TrainingSet, seed: int, **params: float) -> ArrayModel:
     """A job per scan, unless there is a single block and hence nothing to add up between scans."""
     if training.n_blocks == 1:
         return _fit_in_task(Learner(family, family, params), training, seed)
     with closing(ClusterRows(training)) as rows:
-        return ArrayModel.of(family, training.n_classes, algorithm(rows, training.n_classes, seed, **params))
+        arrays = in_task.BLOCK_LEARNERS[family](rows, training.n_classes, seed, **params)
+    return ArrayModel.of(family, training.n_classes, arrays)
 
 
 _FAMILIES = {
@@ -189,7 +151,7 @@ _FAMILIES = {
     "naive_bayes": _naive_bayes,
     "tree": _tree,
     "forest": _forest,
-    "boosting": partial(_fit_blocks, "boosting", boosting.fit),
-    "kernel_svm": partial(_fit_blocks, "kernel_svm", kernel_svm.fit),
+    "boosting": partial(_fit_blocks, "boosting"),
+    "kernel_svm": partial(_fit_blocks, "kernel_svm"),
     "knn": lambda training, seed, neighbours: NeighbourModel.of(training, neighbours),
 }

@@ -2,16 +2,15 @@
 
 A corpus needs tens of fits for each of very many small datasets, and every MLlib fit costs dozens of Spark
 jobs. So Spark hands out the (dataset, fold) pairs that pass ``fits_in_task`` and these functions fit them.
-They answer to the same parameters as their counterparts in ``cluster``, which take all larger sets.
+``cluster.fit_by_size`` gives the same models for all larger sets.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 
-from tabscout.learners import boosting, kernel_svm, small_forest
-from tabscout.learners.blocks import TaskRows, class_weights
+from tabscout.learners import boosting, forest, kernel_svm, linear
+from tabscout.learners.blocks import TaskRows
 from tabscout.learners.pools import Learner
 from tabscout.learners.trees import Arrays, softmax
 from tabscout.operators.neighbours import nearest
@@ -28,80 +27,30 @@ def score(family: str, model: Arrays, x: np.ndarray) -> np.ndarray:
     return _FAMILIES[family][1](model, x)
 
 
-def _fit_logistic(
-    rows: TaskRows, n_classes: int, seed: int, *, iterations: int, balanced: bool = False, tolerance: float = 1e-6
-) -> Arrays:
-    """Multinomial log loss plus half the squared weights, stepping by Böhning's bound on the curvature."""
-    centre = rows.block["x"].mean(axis=0)
-    y = rows.block["y"]
-    x = np.hstack([rows.block["x"] - centre, np.ones((len(y), 1))])
-    weighted = x.T * (class_weights(y) if balanced else 1.0)
-    is_class = y[:, None] == np.arange(n_classes)
-    penalised = np.append(np.ones(len(centre)), 0.0)
-    inverse = np.linalg.inv(weighted @ x / 2 + np.diag(penalised))
-
-    def step(weights: np.ndarray) -> np.ndarray:
-        return weights - inverse @ (weighted @ (softmax(x @ weights, axis=1) - is_class) + penalised[:, None] * weights)
-
-    weights = _accelerate(step, np.zeros((x.shape[1], n_classes)), iterations, tolerance)
-    return {"centre": centre, "weights": weights[:-1], "intercept": weights[-1]}
-
-
-def _fit_linear(rows: TaskRows, n_classes: int, seed: int, *, strength: float = 0.0, l1_share: float = 0.0) -> Arrays:
-    """Least squares or, with a ``strength``, the elastic net by proximal gradient steps."""
-    centre = rows.block["x"].mean(axis=0)
-    mean = rows.block["y"].mean()
-    # LAPACK can loop forever on numbers that have overflowed.
-    x = np.asarray_chkfinite(rows.block["x"] - centre)
-    y = np.asarray_chkfinite(rows.block["y"][:, None] - mean)
-    if not strength:
-        return {"centre": centre, "weights": np.linalg.lstsq(x, y)[0], "intercept": np.array([mean])}
-    gram = x.T @ x / len(y) + strength * (1 - l1_share) * np.eye(len(centre))
-    pull = x.T @ y / len(y)
-    rate = 1 / np.linalg.eigvalsh(gram)[-1]
-
-    def step(weights: np.ndarray) -> np.ndarray:
-        moved = weights - rate * (gram @ weights - pull)
-        shrink = rate * strength * l1_share
-        return moved - moved.clip(-shrink, shrink)
-
-    weights = _accelerate(step, np.zeros_like(pull), 1000, 1e-9)
-    return {"centre": centre, "weights": weights, "intercept": np.array([mean])}
-
-
-def _accelerate(step: Callable, weights: np.ndarray, iterations: int, tolerance: float) -> np.ndarray:
-    """Repeat ``step`` with Nesterov's momentum, which restarts whenever it overshoots."""
-    ahead, streak = weights, 0
-    for _ in range(iterations):
-        moved = step(ahead)
-        if np.abs(moved - ahead).max() <= tolerance * np.abs(moved).max():
-            return moved
-        streak = 0 if np.vdot(ahead - moved, moved - weights) > 0 else streak + 1
-        ahead = moved + streak / (streak + 3) * (moved - weights)
-        weights = moved
-    return weights
-
-
-def _score_linear(model: Arrays, x: np.ndarray) -> np.ndarray:
-    return (x - model["centre"]) @ model["weights"] + model["intercept"]
-
-
 def _fit_knn(rows: TaskRows, n_classes: int, seed: int, *, neighbours: int) -> Arrays:
     y = rows.block["y"][:, None]
-    return {"x": rows.block["x"], "votes": y == np.arange(n_classes) if n_classes else y, "k": np.array(neighbours)}
+    votes = y == np.arange(n_classes) if n_classes else y
+    return {"x": rows.block["x"], "votes": votes, "k": np.array(neighbours), "categories": np.array(rows.categories)}
 
 
 def _score_knn(model: Arrays, x: np.ndarray) -> np.ndarray:
-    return model["votes"][nearest(x, model["x"], int(model["k"]))[0]].mean(axis=1)
+    return model["votes"][nearest(x, model["x"], int(model["k"]), len(model["categories"]))[0]].mean(axis=1)
 
 
+# These work on any ``Rows``, and so on the cluster as well.
+BLOCK_LEARNERS = {
+    "forest": forest.fit,
+    "tree": partial(forest.fit, plain=True),
+    "boosting": boosting.fit,
+    "kernel_svm": kernel_svm.fit,
+}
 _FAMILIES = {
-    "forest": (small_forest.fit, small_forest.score),
-    "tree": (partial(small_forest.fit, plain=True), small_forest.score),
-    "boosting": (boosting.fit, boosting.score),
-    "kernel_svm": (kernel_svm.fit, kernel_svm.score),
-    "logistic": (_fit_logistic, lambda model, x: softmax(_score_linear(model, x), axis=1)),
-    "least_squares": (_fit_linear, _score_linear),
-    "elastic_net": (_fit_linear, _score_linear),
+    "forest": (BLOCK_LEARNERS["forest"], forest.score),
+    "tree": (BLOCK_LEARNERS["tree"], forest.score),
+    "boosting": (BLOCK_LEARNERS["boosting"], boosting.score),
+    "kernel_svm": (BLOCK_LEARNERS["kernel_svm"], kernel_svm.score),
+    "logistic": (linear.fit_logistic, lambda model, x: softmax(linear.score(model, x), axis=1)),
+    "least_squares": (linear.fit_regression, linear.score),
+    "elastic_net": (linear.fit_regression, linear.score),
     "knn": (_fit_knn, _score_knn),
 }

@@ -5,26 +5,30 @@ hinge or squared ε-insensitive loss, a Newton step is a ridge regression on the
 (Chapelle, 2007), for which each block sends one Gram matrix per class.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 
-from tabscout.learners.blocks import Block, Rows
+from tabscout.learners.blocks import Block, Rows, added
 from tabscout.learners.trees import Arrays, softmax
+from tabscout.operators.neighbours import differing_indicators
 
 LANDMARKS = 300
 NEWTON_STEPS = 6
 TUBE = 0.1
+# Kernel values are computed for this many rows at a time and never stored.
+ROWS_PER_STEP = 2048
 
 
 def fit(rows: Rows, n_classes: int, seed: int, *, cost: float) -> Arrays:
     """One machine per class against the rest, with gamma = 1 / (features × variance of all cells)."""
     sample = rows.sample(LANDMARKS, seed)
     landmarks = np.unique(sample["x"], axis=0)
-    cells, total, squares = rows.total(lambda block: [block["x"].size, block["x"].sum(), (block["x"] ** 2).sum()])
-    variance = squares / cells - (total / cells) ** 2
-    model = {"landmarks": landmarks, "gamma": np.array(1 / (landmarks.shape[1] * variance) if variance > 0 else 1.0)}
-    rows.update(lambda block: {"x": _similarities(model, block["x"]), "y": block["y"]})
+    model = {"landmarks": landmarks, "categories": np.array(rows.categories, int)}
+    width = landmarks.shape[1] - len(rows.categories) + sum(rows.categories)
+    mean, mean_square = np.array(rows.total(partial(_cell_sums, len(rows.categories)))) / (rows.count * width)
+    variance = mean_square - mean**2
+    model["gamma"] = np.array(1 / (width * variance) if variance > 0 else 1.0)
 
     # The last weight is the intercept, which is free. The ridge only keeps near-equal landmarks solvable.
     penalty = np.pad(_similarities(model, landmarks)[:, :-1], (0, 1)) / (2 * cost)
@@ -32,7 +36,7 @@ def fit(rows: Rows, n_classes: int, seed: int, *, cost: float) -> Arrays:
     weights = np.zeros((len(penalty), n_classes if n_classes > 2 else 1))
     weights[-1] = 0.0 if n_classes else sample["y"].mean()
     for _ in range(NEWTON_STEPS):
-        grams, pulls = rows.total(partial(_support_sums, weights, n_classes))
+        grams, pulls = rows.total(partial(_support_sums, model, weights, n_classes))
         step = np.linalg.solve(grams + penalty, (pulls - penalty @ weights).T[:, :, None])[:, :, 0].T
         weights = weights + step
         if np.abs(step).max() <= 1e-4 * np.abs(weights).max():
@@ -41,26 +45,41 @@ def fit(rows: Rows, n_classes: int, seed: int, *, cost: float) -> Arrays:
 
 
 def score(model: Arrays, x: np.ndarray) -> np.ndarray:
-    margins = _similarities(model, x) @ model["weights"]
+    margins = np.vstack([_similarities(model, x[step]) @ model["weights"] for step in _steps(len(x))])
     if model["n_classes"] == 2:
         margins = np.hstack([-margins, margins])
     return softmax(margins, axis=1) if model["n_classes"] else margins
 
 
+def _steps(n_rows: int) -> list[slice]:
+    return [slice(start, start + ROWS_PER_STEP) for start in range(0, n_rows, ROWS_PER_STEP)]
+
+
+def _cell_sums(n_categorical: int, block: Block) -> list[float]:
+    numbers, codes = np.hsplit(block["x"], [block["x"].shape[1] - n_categorical])
+    ones = np.count_nonzero(codes >= 0)
+    return [numbers.sum() + ones, (numbers**2).sum() + ones]
+
+
 def _similarities(model: Arrays, x: np.ndarray) -> np.ndarray:
     """The kernel between each row and each landmark, followed by a column of ones."""
-    landmarks = model["landmarks"]
-    distances = (x**2).sum(axis=1)[:, None] - 2 * x @ landmarks.T + (landmarks**2).sum(axis=1)
-    return np.hstack([np.exp(-model["gamma"] * distances.clip(min=0)), np.ones((len(x), 1))])
-
-
-def _support_sums(weights: np.ndarray, n_classes: int, block: Block) -> list[np.ndarray]:
-    x, y = block["x"], block["y"][:, None]
-    if n_classes:
-        sign = np.where(y == np.arange(n_classes)[-weights.shape[1] :], 1.0, -1.0)
-        shortfall = sign * (1 - sign * (x @ weights)).clip(min=0)
-    else:
-        error = y - x @ weights
-        shortfall = error - error.clip(-TUBE, TUBE)
-    supports = (x[column != 0] for column in shortfall.T)
-    return [np.stack([support.T @ support for support in supports]), x.T @ shortfall]
+    n_numbers = x.shape[1] - len(model["categories"])
+    (own, own_codes), (marks, mark_codes) = (np.hsplit(rows, [n_numbers]) for rows in (x, model["landmarks"]))
+    distances = ((own**2).sum(axis=1)[:, None] - 2 * own @ marks.T + (marks**2).sum(axis=1)).clip(min=0)
+    distances += differing_indicators(own_codes[:, None], mark_codes)
+    return np.hstack([np.exp(-model["gamma"] * distances), np.ones((len(x), 1))])
+
+
+def _support_sums(model: Arrays, weights: np.ndarray, n_classes: int, block: Block) -> list[np.ndarray]:
+    def sums(step: slice) -> list[np.ndarray]:
+        x, y = _similarities(model, block["x"][step]), block["y"][step, None]
+        if n_classes:
+            sign = np.where(y == np.arange(n_classes)[-weights.shape[1] :], 1.0, -1.0)
+            shortfall = sign * (1 - sign * (x @ weights)).clip(min=0)
+        else:
+            error = y - x @ weights
+            shortfall = error - error.clip(-TUBE, TUBE)
+        supports = (x[column != 0] for column in shortfall.T)
+        return [np.stack([support.T @ support for support in supports]), x.T @ shortfall]
+
+    return reduce(added, map(sums, _steps(len(block["y"]))))

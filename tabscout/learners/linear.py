@@ -1,0 +1,149 @@
+"""Linear models on a training set that lies in one task. They minimise what MLlib minimises on larger ones."""
+
+from collections import deque
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+from tabscout.learners.blocks import TaskRows, class_weights
+from tabscout.learners.trees import Arrays
+
+
+class _OneHot:
+    """The matrix of numbers and indicators that coded rows stand for, without its zeros."""
+
+    def __init__(self, numbers: np.ndarray, codes: np.ndarray, categories: Sequence[int]):
+        starts = np.cumsum([numbers.shape[1], *categories])
+        self.numbers, self.n_numbers, self.width = numbers, numbers.shape[1], int(starts[-1])
+        self.ones = np.where(codes >= 0, codes + starts[:-1], self.width).astype(int).T
+
+    def indicators_times(self, weights: np.ndarray) -> np.ndarray:
+        return sum(np.vstack([weights, np.zeros(weights.shape[1])])[self.ones])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return self.numbers @ weights[: self.n_numbers] + self.indicators_times(weights)
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        outputs = values.shape[1]
+        sums = np.zeros((self.width + 1, outputs))
+        for ones in self.ones:
+            np.add.at(sums.ravel(), (ones[:, None] * outputs + np.arange(outputs)).ravel(), values.ravel())
+        sums[: self.n_numbers] = self.numbers.T @ values
+        return sums[:-1]
+
+
+def fit_logistic(
+    rows: TaskRows, n_classes: int, seed: int, *, iterations: int, balanced: bool = False, tolerance: float = 1e-6
+) -> Arrays:
+    """Multinomial log loss plus half the squared weights."""
+    centre, x = _centred(rows)
+    y = rows.block["y"]
+    weight = (class_weights(y) if balanced else np.ones(len(y)))[:, None]
+    is_class = y[:, None] == np.arange(n_classes)
+    penalised = np.arange(x.width)[:, None] > 0
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        rows.check_time()
+        margins = x.times(weights)
+        margins -= margins.max(axis=1, keepdims=True)
+        logs = margins - np.log(np.exp(margins).sum(axis=1, keepdims=True))
+        loss = (penalised * weights**2).sum() / 2 - (weight * is_class * logs).sum()
+        return loss, x.transposed_times(weight * (np.exp(logs) - is_class)) + penalised * weights
+
+    curvature = x.numbers.T @ (weight * x.numbers) / 4 + np.diag(penalised[: x.n_numbers, 0])
+    rescale = _preconditioner(curvature, x.transposed_times(weight)[x.n_numbers :] / 4 + 1)
+    return _model(rows, centre, _minimise(objective, rescale, (x.width, n_classes), iterations, 1e-4 * tolerance))
+
+
+def fit_regression(rows: TaskRows, n_classes: int, seed: int, *, strength: float = 0.0, l1_share: float = 0.0) -> Arrays:
+    """Least squares or, with a ``strength``, the elastic net by proximal gradient steps."""
+    centre, x = _centred(rows)
+    mean = rows.block["y"].mean()
+    y = np.asarray_chkfinite(rows.block["y"][:, None] - mean)
+    ridge, gram = strength * (1 - l1_share), np.asarray_chkfinite(x.numbers.T @ x.numbers / len(y))
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        rows.check_time()
+        errors = x.times(weights) - y
+        errors -= errors.mean()
+        return np.vdot(errors, errors) / (2 * len(y)), x.transposed_times(errors) / len(y)
+
+    def proximal_step(weights: np.ndarray) -> np.ndarray:
+        moved, shrink = weights - rate * (objective(weights)[1] + ridge * weights), rate * strength * l1_share
+        return moved - moved.clip(-shrink, shrink)
+
+    if strength:
+        rate = 1 / (np.linalg.eigvalsh(gram)[-1] + len(rows.categories) / 2 + ridge)
+        weights = _accelerate(proximal_step, np.zeros((x.width, 1)), 1000, 1e-9)
+    else:
+        weights = _minimise(objective, _preconditioner(gram, 1.0), (x.width, 1), 1000, 1e-14)
+    weights[0] += mean - x.times(weights).mean()
+    return _model(rows, centre, weights)
+
+
+def score(model: Arrays, x: np.ndarray) -> np.ndarray:
+    """The margins. A matrix product could round equal rows differently, depending on their place in the batch."""
+    numbers, codes = np.hsplit(x, [len(model["centre"])])
+    of_numbers = np.einsum("rn,no->ro", numbers - model["centre"], model["weights"][: numbers.shape[1]])
+    return of_numbers + _OneHot(numbers, codes, model["categories"]).indicators_times(model["weights"]) + model["intercept"]
+
+
+def _centred(rows: TaskRows) -> tuple[np.ndarray, _OneHot]:
+    """The means of the numbers, and the features with those taken off, after a column of ones."""
+    numbers, codes = np.hsplit(rows.block["x"], [rows.block["x"].shape[1] - len(rows.categories)])
+    centre = numbers.mean(axis=0)
+    # LAPACK can loop forever on numbers that have overflowed.
+    return centre, _OneHot(np.insert(np.asarray_chkfinite(numbers - centre), 0, 1, axis=1), codes, rows.categories)
+
+
+def _model(rows: TaskRows, centre: np.ndarray, weights: np.ndarray) -> Arrays:
+    return {"centre": centre, "weights": weights[1:], "intercept": weights[0], "categories": np.array(rows.categories, int)}
+
+
+def _preconditioner(of_numbers: np.ndarray, of_indicators: np.ndarray | float) -> Callable:
+    """Dividing by a rough curvature: the whole matrix for the numbers, and a diagonal for the indicators."""
+    size = np.sqrt(np.where(of_numbers.diagonal() > 0, of_numbers.diagonal(), 1.0))
+    inverse = np.linalg.inv(of_numbers / np.outer(size, size) + 1e-10 * np.eye(len(size))) / np.outer(size, size)
+    return lambda pull: np.vstack([inverse @ pull[: len(size)], pull[len(size) :] / of_indicators])
+
+
+def _minimise(objective: Callable, rescale: Callable, shape: tuple, iterations: int, tolerance: float) -> np.ndarray:
+    """Limited-memory BFGS from zero, until a step promises less than ``tolerance`` of the first loss."""
+    weights, history = np.zeros(shape), deque(maxlen=10)
+    loss, gradient = objective(weights)
+    negligible, stretch = tolerance * loss, 1.0
+    for _ in range(iterations):
+        step, factors = -gradient, []
+        for moved, change, curvature in reversed(history):
+            factors.insert(0, np.vdot(moved, step) / curvature)
+            step -= factors[0] * change
+        step = stretch * rescale(step)
+        for (moved, change, curvature), factor in zip(history, factors):
+            step += (factor - np.vdot(change, step) / curvature) * moved
+
+        while (promise := -np.vdot(gradient, step)) > negligible and np.isfinite(promise):
+            new_loss, new_gradient = objective(weights + step)
+            if new_loss <= loss - 1e-4 * promise:
+                break
+            step /= 2
+        else:
+            return weights
+        change = new_gradient - gradient
+        if (curvature := np.vdot(step, change)) > 0:
+            history.append((step, change, curvature))
+            stretch = curvature / np.vdot(change, rescale(change))
+        weights, loss, gradient = weights + step, new_loss, new_gradient
+    return weights
+
+
+def _accelerate(step: Callable, weights: np.ndarray, iterations: int, tolerance: float) -> np.ndarray:
+    """Repeat ``step`` with Nesterov's momentum, which restarts whenever it overshoots."""
+    ahead, streak = weights, 0
+    for _ in range(iterations):
+        moved = step(ahead)
+        if np.abs(moved - ahead).max() <= tolerance * np.abs(moved).max():
+            return moved
+        streak = 0 if np.vdot(ahead - moved, moved - weights) > 0 else streak + 1
+        ahead = moved + streak / (streak + 3) * (moved - weights)
+        weights = moved
+    return weights

@@ -1,0 +1,69 @@
+"""A fitted learner with its preprocessing in one value, so that a table can hold a model per dataset."""
+
+import io
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tabscout.learners import in_task
+from tabscout.learners.trees import Arrays, gain_shares
+from tabscout.runtime import as_matrix
+
+
+class PackedEncoding(NamedTuple):
+    """How packed rows become coded ones, by places in their ``nums`` and ``txts``.
+
+    ``numbers`` are ``(place, fill, centre, scale)`` and ``texts`` are ``(place, fill, sorted categories)``.
+    """
+
+    numbers: Sequence[Sequence]
+    texts: Sequence[Sequence]
+
+    def apply(self, rows: pa.Table) -> np.ndarray:
+        cells = as_matrix(rows["nums"]).T
+        columns = [(np.where(np.isnan(cells[no]), fill, cells[no]) - centre) / scale for no, fill, centre, scale in self.numbers]
+        for place, fill, categories in self.texts:
+            texts = pc.list_element(rows["txts"], place).fill_null(fill)
+            columns.append(pc.index_in(texts, pa.array(categories, texts.type)).fill_null(-1).to_numpy())
+        return np.column_stack(columns or [np.zeros(len(rows))]).astype(float)
+
+
+@dataclass(frozen=True)
+class PackedModel:
+    """``classes`` is empty for regression."""
+
+    encoding: PackedEncoding
+    classes: Sequence[str]
+    family: str
+    arrays: Arrays
+
+    def predict(self, rows: pa.Table) -> pa.Array:
+        """A class or a finite number for each packed row, as text."""
+        scores = np.asarray_chkfinite(in_task.score(self.family, self.arrays, self.encoding.apply(rows)))
+        if self.classes:
+            return pa.array(self.classes, pa.string()).take(scores.argmax(axis=1))
+        return pa.array(scores[:, 0].astype(str))
+
+    def importances(self) -> list[tuple[bool, int, str | None, float]]:
+        """``(numeric, place, category, importance)``: shares of the split gain, or mean absolute coefficients."""
+        features = [(True, place, None) for place, *_ in self.encoding.numbers]
+        features += [(False, place, category) for place, _, categories in self.encoding.texts for category in categories]
+        is_linear = "gain" not in self.arrays
+        weights = np.abs(self.arrays["weights"]).mean(axis=1) if is_linear else gain_shares(self.arrays, len(features))
+        return [(*feature, weight) for feature, weight in zip(features, weights.tolist())]
+
+    def to_bytes(self) -> bytes:
+        packed, header = io.BytesIO(), json.dumps([self.encoding, self.classes, self.family]).encode()
+        np.savez(packed, header=np.frombuffer(header, np.uint8), **self.arrays)
+        return packed.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Self:
+        arrays = dict(np.load(io.BytesIO(packed)))
+        encoding, classes, family = json.loads(arrays.pop("header").tobytes())
+        return cls(PackedEncoding(*encoding), classes, family, arrays)

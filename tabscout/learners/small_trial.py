@@ -1,22 +1,21 @@
 """One trial of a dataset that is small enough for a task."""
 
-import time
+from collections import Counter
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tabscout.learners import in_task
 from tabscout.learners.blocks import TaskRows
+from tabscout.learners.packed_model import PackedEncoding, PackedModel
 from tabscout.learners.pools import Learner
-from tabscout.runtime import as_matrix, failure_reason
+from tabscout.runtime import as_matrix
 from tabscout.settings import CLASSIFICATION
 
 # The trial that fits on all rows and predicts a few of them, only to be timed.
 TIMING_TRIAL = -1
 TIMED_PREDICTIONS = 32
-# In a trial, a column gets indicators for this many of its commonest categories, so that ids do no harm.
-TRIAL_CATEGORIES = 64
 
 
 class SmallTrial:
@@ -26,47 +25,35 @@ class SmallTrial:
     """
 
     def __init__(self, table: pa.Table, task: str, trial: int, fill: str):
-        self.table = table
-        self.timed = trial == TIMING_TRIAL
+        self.task, self.fill = task, fill
         in_fold = table["fold"].to_numpy() == trial
-        self.test = np.arange(min(TIMED_PREDICTIONS, len(in_fold))) if self.timed else np.flatnonzero(in_fold)
-        self.train = train = np.flatnonzero(in_fold if in_fold.all() else ~in_fold)
-        labels = table["label"].take(train).to_numpy()
-        self.classes, y = np.unique(labels, return_inverse=True) if task == CLASSIFICATION else ((), labels)
-        self.y = y.astype(float)
-
-        numbers = as_matrix(table["nums"])
-        numbers = numbers[:, ~np.isnan(numbers[train]).all(axis=0)]
-        average = np.nanmean if fill == "mean" else np.nanmedian
-        self.numbers = np.where(np.isnan(numbers), [average(column) for column in numbers[train].T], numbers)
-
-        texts = table["txts"].combine_chunks().flatten()
-        codes = pc.if_else(texts.is_valid(), pc.rank(texts, tiebreaker="dense").cast("int64"), 0).to_numpy()
-        self.indicators = [self._indicators(column) for column in codes.reshape(len(in_fold), -1).T]
-
-    def run(self, learner: Learner, seed: int, seconds: float | None) -> tuple[dict, list[dict]]:
-        """The times or the error of one learner, and its predictions."""
-        numbers = self.numbers
-        known = self.numbers[self.train]
-        if learner.scaling == "standard":
-            numbers = (numbers - known.mean(axis=0)) / np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1.0)
-        x = np.hstack([numbers, *self.indicators])
-        x = x if x.size else np.zeros((len(x), 1))
-        block = {"x": x[self.train], "y": self.y, "row_id": self.table["row_id"].to_numpy()[self.train]}
-        try:
-            started = time.perf_counter()
-            model = in_task.fit(learner, TaskRows(block, seconds), len(self.classes), seed)
-            fitted = time.perf_counter()
-            scores = np.asarray_chkfinite(in_task.score(learner.family, model, x[self.test]))
-        except Exception as error:
-            return {"error": failure_reason(error)}, []
-        times = {"training_time": fitted - started, "inference_time": time.perf_counter() - fitted}
-        predicted = self.classes[scores.argmax(axis=1)] if len(self.classes) else scores[:, 0].astype(str)
-        pairs = self.table.select(["row_id", "label"]).take(self.test).rename_columns(["row_id", "actual"])
-        return times, [] if self.timed else pairs.append_column("predicted", pa.array(predicted)).to_pylist()
-
-    def _indicators(self, codes: np.ndarray) -> np.ndarray:
-        """``codes`` number the categories in sorted order from 1, with 0 for a gap."""
-        categories, sizes = np.unique(codes[self.train][codes[self.train] > 0], return_counts=True)
-        commonest = categories[np.argsort(-sizes, kind="stable")[:TRIAL_CATEGORIES]]
-        return np.where(codes > 0, codes, commonest[0] if len(commonest) else 0)[:, None] == np.sort(commonest)
+        self.test = table[:TIMED_PREDICTIONS] if trial == TIMING_TRIAL else table.filter(in_fold)
+        self.train = table if in_fold.all() else table.filter(~in_fold)
+
+    def fit(self, learner: Learner, seed: int, seconds: float | None) -> PackedModel:
+        labels = self.train["label"].to_numpy()
+        classes, y = np.unique(labels, return_inverse=True) if self.task == CLASSIFICATION else ([], labels)
+        numbers = [coding if learner.scaling == "standard" else (*coding[:2], 0.0, 1.0) for coding in self._numbers]
+        encoding = PackedEncoding(numbers, self._texts)
+        block = {"x": encoding.apply(self.train), "y": y.astype(float), "row_id": self.train["row_id"].to_numpy()}
+        rows = TaskRows(block, seconds, [len(categories) for *_, categories in self._texts])
+        return PackedModel(encoding, list(classes), learner.family, in_task.fit(learner, rows, len(classes), seed))
+
+    @cached_property
+    def _numbers(self) -> list[tuple]:
+        codings = []
+        for place, cells in enumerate(as_matrix(self.train["nums"]).T):
+            if not np.isnan(cells).all():
+                fill = np.nanmean(cells) if self.fill == "mean" else np.nanmedian(cells)
+                filled = np.where(np.isnan(cells), fill, cells)
+                codings.append((place, fill, filled.mean(), filled.std() if np.ptp(filled) > 0 else 1.0))
+        return codings
+
+    @cached_property
+    def _texts(self) -> list[tuple]:
+        codings = []
+        for place, cells in enumerate(zip(*self.train["txts"].to_pylist())):
+            sizes = Counter(cells)
+            if categories := sorted(sizes.keys() - {None}):
+                codings.append((place, max(categories, key=sizes.get), categories))
+        return codings

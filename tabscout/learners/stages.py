@@ -6,7 +6,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tabscout.learners import in_task
 from tabscout.learners.training_set import LABEL, TrainingSet
-from tabscout.learners.trees import Arrays
-from tabscout.operators.encoding import FEATURES
+from tabscout.learners.trees import Arrays, gain_shares
+from tabscout.operators.encoding import coded_features
 from tabscout.operators.neighbours import nearest_neighbours
 from tabscout.runtime import as_matrix, literal_frame, ship_package
 
@@ -60,7 +60,7 @@ class ArrayModel(_StoredModel):
         return model
 
     def scores(self, features: Column) -> Column:
-        """For an array of features, the array of class probabilities, or of the one predicted value."""
+        """For an array of coded features, the array of class probabilities, or of the one predicted value."""
         ship_package(SparkSession.active())
         family = self.getOrDefault(self.family)
         arrays = self.arrays
@@ -73,9 +73,8 @@ class ArrayModel(_StoredModel):
         return F.arrow_udf(score_batch, "array<double>").asNondeterministic()(features)
 
     def split_gains(self, width: int) -> np.ndarray:
-        """Each feature's share of the total gain of a boosted model's splits."""
-        gains = np.bincount(self.arrays["feature"], self.arrays["gain"], width)
-        return gains / (gains.sum() or 1.0)
+        """Each feature's share of the total gain of a tree model's splits."""
+        return gain_shares(self.arrays, width)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         packed = io.BytesIO()
@@ -87,7 +86,7 @@ class ArrayModel(_StoredModel):
         return self
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("_scores", self.scores(vector_to_array(FEATURES)))
+        scored = dataset.withColumn("_scores", self.scores(coded_features(dataset)))
         scores = F.col("_scores")
         if not self.getOrDefault(self.n_classes):
             return scored.withColumn(PREDICTION, scores[0]).drop("_scores")
@@ -99,12 +98,14 @@ class NeighbourModel(_StoredModel):
     """Predicts the vote or the mean of the nearest training rows, which stay a distributed table."""
 
     neighbours = Param(Params._dummy(), "neighbours", "how many training rows decide")
+    n_categorical = Param(Params._dummy(), "n_categorical", "how many of the coded features are categorical")
     points: DataFrame
 
     @classmethod
     def of(cls, training: TrainingSet, neighbours: int) -> Self:
-        model = cls()._set(neighbours=neighbours, n_classes=training.n_classes)
-        model.points = training.rows.select("row_id", vector_to_array(FEATURES).alias("x"), F.col(LABEL).alias("label"))
+        model = cls()._set(neighbours=neighbours, n_classes=training.n_classes, n_categorical=len(training.categories))
+        x = coded_features(training.rows).alias("x")
+        model.points = training.rows.select("row_id", x, F.col(LABEL).alias("label"))
         return model
 
     def as_table(self, spark: SparkSession) -> DataFrame:
@@ -115,7 +116,8 @@ class NeighbourModel(_StoredModel):
         return self
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        queries = dataset.select("row_id", vector_to_array(FEATURES).alias("x"))
-        found = nearest_neighbours(queries, self.points, self.getOrDefault(self.neighbours))
+        queries = dataset.select("row_id", coded_features(dataset).alias("x"))
+        k, n_categorical = map(self.getOrDefault, (self.neighbours, self.n_categorical))
+        found = nearest_neighbours(queries, self.points, k, n_categorical=n_categorical)
         verdict = F.mode("label", deterministic=True) if self.getOrDefault(self.n_classes) else F.avg("label")
         return dataset.join(found.groupBy("row_id").agg(verdict.alias(PREDICTION)), "row_id")

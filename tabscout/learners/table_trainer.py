@@ -1,6 +1,6 @@
 """Training learners on one large typed table, as pipelines that take its raw rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,13 +15,21 @@ from tabscout.learners import cluster
 from tabscout.learners.pools import Learner
 from tabscout.learners.stages import PREDICTION, ArrayModel
 from tabscout.learners.training_set import LABEL, TrainingSet
-from tabscout.operators.encoding import FEATURES, MAX_CATEGORIES, CategoryCoding, Encoding, Fill, Scaling, fit_encodings
+from tabscout.operators.encoding import (
+    CODED,
+    FEATURES,
+    MAX_CATEGORIES,
+    CategoryCoding,
+    Encoding,
+    Fill,
+    Scaling,
+    fit_encodings,
+)
 from tabscout.operators.tables import ROW_ID, column_types
 from tabscout.runtime import collect_bounded, concurrently
 from tabscout.settings import CLASSIFICATION, SEED
 
 PREDICTED = "_predicted"
-MAX_CLASSES = 1000
 SCALINGS = ("none", "centre", "standard")
 
 
@@ -44,9 +52,7 @@ class TableTrainer:
     encodings: Mapping[Scaling, Encoding]
 
     @classmethod
-    def learn(
-        cls, train: DataFrame, target: str, task: str, features: Fill | Encoding, categories: int = MAX_CATEGORIES
-    ) -> Self:
+    def learn(cls, train: DataFrame, target: str, task: str, features: Fill | Encoding) -> Self:
         """Prepare to fit on the labelled rows of ``train``.
 
         ``features`` is a ready encoding, or else how to fill gaps when one is learned from all other columns.
@@ -56,12 +62,12 @@ class TableTrainer:
 
         def count_classes() -> dict[str | None, int]:
             classes = rows.groupBy(value if task == CLASSIFICATION else F.lit(None).cast("string")).count()
-            return dict(collect_bounded(classes, MAX_CLASSES, "classes"))
+            return dict(collect_bounded(classes, MAX_CATEGORIES, "classes"))
 
         def encode() -> dict[Scaling, Encoding]:
             if isinstance(features, Encoding):
                 return dict.fromkeys(SCALINGS, features)
-            return fit_encodings(rows.drop(target), features, SCALINGS, categories)
+            return fit_encodings(rows.drop(target), features, SCALINGS)
 
         sizes, encodings = concurrently(train.sparkSession, [count_classes, encode])
         classes = sorted(sizes) if task == CLASSIFICATION else []
@@ -70,14 +76,15 @@ class TableTrainer:
 
     def training_set(self, scaling: Scaling) -> TrainingSet:
         encoding = self.encodings[scaling]
-        rows = encoding.transform(self.rows).select(ROW_ID, FEATURES, self.label.alias(LABEL))
-        return TrainingSet(rows, self.n_rows, max(1, len(encoding.feature_names)), len(self.classes))
+        sizes = encoding.category_sizes
+        rows = encoding.transform(self.rows).select(ROW_ID, FEATURES, *[CODED] * bool(sizes), self.label.alias(LABEL))
+        return TrainingSet(rows, self.n_rows, max(1, len(encoding.numbers) + len(sizes)), len(self.classes), sizes)
 
-    def fit(self, learner: Learner, seed: int = SEED) -> PipelineModel:
+    def fit(self, learner: Learner, seed: int = SEED, fit_model: Callable = cluster.fit) -> PipelineModel:
         """A pipeline that adds ``PREDICTED`` to raw rows: a class as text, or a number."""
         if not self.n_rows:
             raise ValueError("There are no labelled rows to train on.")
-        model = cluster.fit(learner, self.training_set(learner.scaling), seed)
+        model = fit_model(learner, self.training_set(learner.scaling), seed)
         if self.classes:
             decoder = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED, labels=self.classes)
         else:

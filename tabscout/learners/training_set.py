@@ -6,20 +6,20 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscout.learners.blocks import Block, added, drawn, joined
-from tabscout.operators.encoding import FEATURES
+from tabscout.learners.blocks import Block, Tally, added, drawn, joined, tallied
+from tabscout.operators.encoding import coded_features
 from tabscout.runtime import as_matrix, shared_folder, ship_package
 
 LABEL = "_label"
 GROUP = "_group"
 
-# A training set within both bounds may be fitted inside one task: 64 MB as a dense matrix.
+# A training set within both bounds may be fitted inside one task: 64 MB of coded rows.
 MAX_TASK_ROWS = 2**15
 MAX_TASK_CELLS = 2**23
 # Short of that bound, rows are spread over up to so many partitions as long as each gets so many rows.
@@ -42,13 +42,15 @@ def fits_in_task(n_rows: int | Column, width: int | Column) -> bool | Column:
 class TrainingSet:
     """Rows with a ``row_id``, ``FEATURES`` and ``LABEL``: a class index, or a number if ``n_classes`` is 0.
 
-    If they also have a ``GROUP``, the labels are grades by which to rank the rows of each group.
+    If they also have a ``GROUP``, the labels are grades by which to rank the rows of each group. ``width`` counts a
+    categorical column once, and ``categories`` says how many indicators each of those stands for.
     """
 
     rows: DataFrame
     n_rows: int
     width: int
     n_classes: int
+    categories: Sequence[int] = ()
 
     @property
     def is_small(self) -> bool:
@@ -77,7 +79,7 @@ class TrainingSet:
                 yield pa.record_batch({"block": [pickle.dumps(block | {"x": as_matrix(table["x"])})]})
 
         ship_package(self.rows.sparkSession)
-        columns = [vector_to_array(FEATURES).alias("x"), F.col(LABEL).alias("y"), "row_id"]
+        columns = [coded_features(self.rows).alias("x"), F.col(LABEL).alias("y"), "row_id"]
         if GROUP in self.rows.columns:
             columns.append(F.col(GROUP).alias("group"))
         rows = self.partitioned(count).select(columns)
@@ -90,6 +92,9 @@ class ClusterRows:
     def __init__(self, training: TrainingSet):
         shared_folder(training.rows.sparkSession)
         self.count = training.n_rows
+        self.block_rows = math.ceil(training.n_rows / training.n_blocks)
+        self.categories = training.categories
+        self.is_grouped = GROUP in training.rows.columns
         self._updates = 0
         self._blocks = training.blocks(training.n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached = [self._blocks]
@@ -98,12 +103,28 @@ class ClusterRows:
     def sample(self, size: int, seed: int) -> Block:
         return joined(self._blocks.map(partial(drawn, size / self.count, seed)).collect())
 
-    def total(self, measure: Callable[[Block], Sequence]) -> Sequence:
-        totals = self._blocks.map(measure).treeReduce(added, self._tree_depth)
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
+    def total(self, measure: Callable[[Block], Sequence], merge: Callable = added) -> Sequence:
+        totals = self._blocks.map(measure).treeReduce(merge, self._tree_depth)
+        self._release_earlier_states()
         return totals
 
+    def decide[T](self, measure: Callable[[Block], Tally], stride: int, choose: Callable[[Tally], T]) -> list[T]:
+        n_parts = self._blocks.getNumPartitions()
+
+        def dealt(block: Block) -> Iterator[tuple[int, Tally]]:
+            keys, sums = measure(block)
+            part = keys // stride % n_parts
+            order = np.argsort(part, kind="stable")
+            shares = np.split(order, np.searchsorted(part[order], np.arange(1, n_parts)))
+            return enumerate((keys[share], sums[:, share]) for share in shares)
+
+        def merged(left: Tally, right: Tally) -> Tally:
+            return tallied(*map(np.hstack, zip(left, right)))
+
+        choices = self._blocks.flatMap(dealt).reduceByKey(merged, n_parts, int).values().map(choose).collect()
+        self._release_earlier_states()
+        return choices
+
     def update(self, change: Callable[[Block], Block]) -> None:
         self._blocks = self._blocks.map(change)
         if self._updates % UPDATES_PER_CACHE == 0:
@@ -115,3 +136,7 @@ class ClusterRows:
     def close(self) -> None:
         while self._cached:
             self._cached.pop().unpersist()
+
+    def _release_earlier_states(self) -> None:
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()

@@ -1,7 +1,8 @@
 """Tree ensembles as flat arrays.
 
 Node ``i`` sends a row out by exit ``2i + 1`` if ``x[feature[i]] > threshold[i]``, else by exit ``2i``. An exit
-leads to the node ``child[exit]`` or, if that is -1, is a leaf with ``value[exit]``.
+leads to the node ``child[exit]`` or, if that is -1, is a leaf with ``value[exit]``. Features count the numbers and
+then the indicators of the model's ``categories``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,14 +21,15 @@ def moved(nodes: Arrays, roots_by: int, children_by: int) -> Arrays:
 
 def join_levels(levels: Sequence[Arrays]) -> Arrays:
     """Chain levels whose ``child`` counts within the next level and whose ``roots`` count within their own."""
-    starts = np.cumsum([0, *(len(level["feature"]) for level in levels)])
+    starts = np.cumsum([0, *(len(level["gain"]) for level in levels)])
     placed = list(map(moved, levels, starts, starts[1:]))
     return {name: np.concatenate([level[name] for level in placed]) for name in levels[0]}
 
 
 def leaf_values(trees: Arrays, x: np.ndarray) -> Iterator[np.ndarray]:
-    """For consecutive chunks of ``x``, the value that each row reaches in each tree, indexed by row and tree."""
+    """For consecutive chunks of coded rows, the value that each reaches in each tree, indexed by row and tree."""
     roots = trees["roots"]
+    column, low, high = _intervals(trees, x.shape[1])
     step = max(1, PATHS_PER_STEP // len(trees["roots"]))
     for start in range(0, len(x), step):
         chunk = x[start : start + step]
@@ -37,7 +39,9 @@ def leaf_values(trees: Arrays, x: np.ndarray) -> Iterator[np.ndarray]:
         leaves = np.empty(len(node), int)
         cells = chunk.ravel()
         while len(walking):
-            leaves[walking] = exits = 2 * node + (cells[offset + trees["feature"][node]] > trees["threshold"][node])
+            cell = cells[offset + column[node]]
+            passes = cell > low[node] if high is None else (cell > low[node]) & (cell <= high[node])
+            leaves[walking] = exits = 2 * node + passes
             node = trees["child"][exits]
             inner = np.flatnonzero(node >= 0)
             walking = walking[inner]
@@ -46,6 +50,24 @@ def leaf_values(trees: Arrays, x: np.ndarray) -> Iterator[np.ndarray]:
         yield trees["value"][leaves.reshape(len(chunk), -1)]
 
 
+def gain_shares(trees: Arrays, width: int) -> np.ndarray:
+    """Each feature's share of the total gain of the splits."""
+    gains = np.bincount(trees["feature"], trees["gain"], width)
+    return gains / (gains.sum() or 1.0)
+
+
+def _intervals(trees: Arrays, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Each node's split as ``low < cell <= high`` on a column of coded rows. Numbers need no upper end."""
+    feature, categories = trees["feature"], trees.get("categories", ())
+    if not len(categories):
+        return feature, trees["threshold"], None
+    n_numbers = n_columns - len(categories)
+    starts = np.cumsum([0, *[1] * n_numbers, *categories])
+    column = np.searchsorted(starts, feature, side="right") - 1
+    code, is_number = feature - starts[column], column < n_numbers
+    return column, trees["threshold"] + np.where(is_number, 0, code - 1), np.where(is_number, np.inf, code)
+
+
 def softmax(margins: np.ndarray, axis: int) -> np.ndarray:
     weights = np.exp(margins - margins.max(axis, keepdims=True))
     return weights / weights.sum(axis, keepdims=True)

@@ -38,6 +38,10 @@ def has_label() -> Column:
     return F.col("label_number").isNotNull() | F.col("label_text").isNotNull()
 
 
+def label_as_text() -> Column:
+    return F.coalesce("label_text", F.col("label_number").cast("string"))
+
+
 def number_at(col_no: Column) -> Column:
     return finite(F.get("nums", col_no))
 

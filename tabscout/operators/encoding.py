@@ -4,19 +4,22 @@ Everything is learned from training rows and can then be applied to any rows.
 """
 
 import json
-import logging
+import zlib
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import Literal, NamedTuple, Self
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tabscout.functions.values import finite, named
+from tabscout.functions.values import finite, named, or_zero
 from tabscout.operators.ordering import first_rows, with_position
 from tabscout.operators.quantiles import MEDIAN, table_quantiles
 from tabscout.operators.skew import HotKeys
@@ -28,18 +31,17 @@ from tabscout.operators.tables import (
     columns_of,
     summarize_numbers,
 )
-from tabscout.runtime import concurrently, materialize
+from tabscout.runtime import collect_bounded, concurrently, materialize
 from tabscout.settings import NUMERIC_TYPES
 
-logger = logging.getLogger(__name__)
-
 FEATURES = "_features"
+CODED = "_coded"
 
 type Fill = Literal["mean", "median"]
 type Scaling = Literal["none", "centre", "standard", "minmax"]
 
-# A learner gets indicators for this many of a column's commonest categories; rarer ones count as unseen.
-MAX_CATEGORIES = 1000
+# A model holds all its categories in one process. A table with more is refused; none is ever left out.
+MAX_CATEGORIES = 200_000
 MAX_BROADCAST_VOCABULARY_BYTES = 2**24
 
 
@@ -68,18 +70,24 @@ class CategoryCoding(NamedTuple):
 
     def slot(self) -> Column:
         """The place of the value among the categories, from 0; null if it is not one of them."""
-        known = F.from_json(F.lit(json.dumps(self.categories)), "array<string>")
-        return (F.nullifzero(F.array_position(known, self.column())) - 1).cast("int")
-
-    def indicators(self) -> Column:
-        """A 0 or 1 for every category. An unseen value's 1 lands behind the last of them and is cut off."""
-        width = len(self.categories)
-        marked = F.array_insert(F.array_repeat(F.lit(0.0), width), F.coalesce(self.slot(), F.lit(width)) + 1, 1.0)
-        return F.slice(marked, 1, width)
+        # A hash table written as a literal, so that the lookup stays an expression and takes constant time.
+        table = [{"texts": [], "slots": []} for _ in range(len(self.categories) // 4 + 1)]
+        for slot, category in enumerate(self.categories):
+            bucket = table[zlib.crc32(category.encode()) % len(table)]
+            bucket["texts"].append(category)
+            bucket["slots"].append(slot)
+        buckets = F.from_json(F.lit(json.dumps(table)), "array<struct<texts array<string>, slots array<int>>>")
+        own = buckets[(F.crc32(self.column().cast("binary")) % len(table)).cast("int")]
+        return F.get(own.slots, F.array_position(own.texts, self.column()).cast("int") - 1)
 
 
 class Encoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds the vector ``FEATURES``: the numbers in order, then the indicators."""
+    """A pipeline stage that adds the features in two forms, of which only the one that is used gets computed.
+
+    ``FEATURES`` is MLlib's sparse vector: the numbers in order, then the indicators. ``CODED`` is an array of the
+    numbers and, for each categorical column, the place of its category, or -1 for an unseen one. Without categories the
+    two are the same, and ``CODED`` is left out.
+    """
 
     codings = Param(Params._dummy(), "codings", "the codings of the numeric and the categorical columns, as JSON")
 
@@ -100,20 +108,42 @@ class Encoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         indicators = [f"{coding.name}_{category}" for coding in self.categories for category in coding.categories]
         return [coding.name for coding in self.numbers] + indicators
 
+    @property
+    def category_sizes(self) -> list[int]:
+        return [len(coding.categories) for coding in self.categories if coding.categories]
+
     def as_array(self) -> Column:
-        """The features as an array. Without any there is a single 0, because learners need a column."""
-        if not self.feature_names:
-            return F.array(F.lit(0.0))
-        numbers = F.array(*[coding.column() for coding in self.numbers])
-        return F.concat(numbers, *[coding.indicators() for coding in self.categories])
+        """The coded features. Without any there is a single 0, because learners need a column."""
+        cells = [*(coding.column() for coding in self.numbers), *(F.coalesce(slot, F.lit(-1)) for slot in self._slots())]
+        return F.array(*cells or [F.lit(0)]).cast("array<double>")
+
+    def _slots(self) -> list[Column]:
+        return [coding.slot() for coding in self.categories if coding.categories]
+
+    def _as_sparse_vector(self) -> Column:
+        numbers = [coding.column() for coding in self.numbers]
+        *starts, width = accumulate(self.category_sizes, initial=len(numbers))
+        slots = self._slots()
+        # An unseen category is stored as a 0 in its column's first indicator.
+        indices = [*map(F.lit, range(len(numbers))), *(or_zero(slot) + start for slot, start in zip(slots, starts))]
+        values = [*numbers, *(slot.isNotNull().cast("double") for slot in slots)]
+        fields = {"type": F.lit(0), "size": F.lit(width), "indices": F.array(*indices), "values": F.array(*values)}
+        # No function builds a sparse vector inside the JVM, but the JSON reader can read one.
+        stored = F.array(F.struct(*(value.alias(name) for name, value in fields.items())))
+        return F.from_json(F.to_json(stored), ArrayType(VectorUDT()))[0]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(FEATURES, array_to_vector(self.as_array()))
+        if not self.category_sizes:
+            return dataset.withColumn(FEATURES, array_to_vector(self.as_array()))
+        return dataset.withColumns({FEATURES: self._as_sparse_vector(), CODED: self.as_array()})
+
+
+def coded_features(rows: DataFrame) -> Column:
+    """The ``CODED`` array of encoded rows, or the plain numbers of rows that have only ``FEATURES``."""
+    return F.col(CODED) if CODED in rows.columns else vector_to_array(FEATURES)
 
 
-def fit_encodings(
-    features: DataFrame, fill: Fill, scalings: Sequence[Scaling], max_categories: int = MAX_CATEGORIES
-) -> dict[Scaling, Encoding]:
+def fit_encodings(features: DataFrame, fill: Fill, scalings: Sequence[Scaling]) -> dict[Scaling, Encoding]:
     """An encoding of all columns of the training rows ``features`` for each scaling, from shared statistics.
 
     Columns without a training value are dropped.
@@ -124,7 +154,7 @@ def fit_encodings(
         fills = number_fills(features, summaries, fill)
         return {how: [number_coding(name, summaries[name], fills[name], how) for name in fills] for how in scalings}
 
-    fit_texts = partial(fit_categories, features, categorical_columns(features), max_categories)
+    fit_texts = partial(fit_categories, features, categorical_columns(features))
     numbers, categories = concurrently(features.sparkSession, [fit_numbers, fit_texts])
     return {scaling: Encoding.of(codings, categories) for scaling, codings in numbers.items()}
 
@@ -157,15 +187,18 @@ def number_coding(name: str, summary: NumberSummary, fill: float, scaling: Scali
     raise ValueError(f"Unknown scaling '{scaling}'.")
 
 
-def fit_categories(train: DataFrame, names: Sequence[str], keep: int = MAX_CATEGORIES) -> list[CategoryCoding]:
-    """The ``keep`` commonest categories of each column. The commonest, or the smallest of those, fills gaps."""
+def fit_categories(train: DataFrame, names: Sequence[str], fills_only: bool = False) -> list[CategoryCoding]:
+    """All categories of each column. The commonest, or the smallest of those, fills gaps.
+
+    With ``fills_only`` just that one is fetched, so there may be any number of others.
+    """
     found = [[] for _ in names]
     if names:
-        commonest = first_rows(category_counts(train, names), ["col_no"], [F.desc("n_rows"), "value"], keep, "rank")
-        for _, col_no, value in sorted(commonest.select("rank", "col_no", "value").collect()):
-            found[col_no].append(value)
-    if full := [name for name, values in zip(names, found) if len(values) == MAX_CATEGORIES]:
-        logger.warning("Only the %d commonest categories of %s get an indicator.", MAX_CATEGORIES, full)
+        counts = category_counts(train, names)
+        counts = first_rows(counts, ["col_no"], [F.desc("n_rows"), "value"]) if fills_only else counts
+        rows = collect_bounded(counts, MAX_CATEGORIES, "categories; drop the columns that merely identify rows")
+        for row in sorted(rows, key=lambda row: (-row.n_rows, row.value)):
+            found[row.col_no].append(row.value)
     return [CategoryCoding(name, next(iter(values), None), sorted(values)) for name, values in zip(names, found)]
 
 
@@ -180,7 +213,7 @@ def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Sca
         features.sparkSession,
         [
             lambda: fit_encoding(train.select(*map(named, numeric)), fill, scaling),
-            lambda: fit_categories(train, categorical, keep=1),
+            lambda: fit_categories(train, categorical, fills_only=True),
             lambda: materialize(category_counts(train, categorical).withColumn("_table", F.lit(0))),
         ],
     )

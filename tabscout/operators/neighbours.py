@@ -35,21 +35,29 @@ _VISIT = "row_id bigint, x array<double>, reach double, home bigint, cell bigint
 _FOUND = "row_id bigint, neighbour_row_id bigint, distance double, label double"
 
 
-def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, points: DataFrame, k: int, slack: float = 0.0, n_categorical: int = 0
+) -> DataFrame:
     """The ``k`` nearest points of every query, as ``(row_id, rank, neighbour_row_id, distance, label)``.
 
     Both inputs have a ``row_id`` and an array ``x``, and points have a numeric ``label``. The result is exact
     unless ``slack`` is positive; then each neighbour is at most ``1 + slack`` times as far as the true one.
+
+    The last ``n_categorical`` entries of ``x`` are numbers of categories, or -1, and count as one-hot indicators would.
     """
     ship_package(points.sparkSession)
     # Of identical points only the first k can ever be chosen, and without the others every cell can be cut.
     points = first_rows(points.select("row_id", "x", "label"), [F.xxhash64("x"), F.hash("x")], ["row_id"], k)
-    placed, n_levels = _place(points.unionByName(queries.select("row_id", "x"), allowMissingColumns=True))
+    both = points.unionByName(queries.select("row_id", "x"), allowMissingColumns=True)
+    placed, n_levels = _place(both, n_categorical)
     points = placed.where(F.col("label").isNotNull())
     queries = placed.where(F.col("label").isNull()).drop("label")
 
     def search(asking: pa.Table, known: pa.Table) -> pa.Table:
-        return _search_cell(asking, known, k)
+        return _search_cell(asking, known, k, n_categorical)
+
+    def visit_children(visits: pa.Table, boxes: pa.Table) -> pa.Table:
+        return _visit_children(visits, boxes, n_categorical)
 
     found = _by_cell(queries, points, search, _FOUND)
     if n_levels:
@@ -60,29 +68,38 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, slack: flo
             "row_id", "x", "coalesce(reach, double('inf')) AS reach", "cell AS home", "0L AS cell"
         )
         for boxes in levels:
-            visits = materialize(_by_cell(visits, boxes, _visit_children, _VISIT))
+            visits = materialize(_by_cell(visits, boxes, visit_children, _VISIT))
         abroad = visits.where(F.col("cell") != F.col("home")).select(queries.columns)
         found = at_home.union(_by_cell(abroad, points, search, _FOUND))
     return first_rows(found, ["row_id"], [F.round("distance", TIE_PLACES), "neighbour_row_id"], k, "rank")
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def differing_indicators(left: np.ndarray, right: np.ndarray) -> np.ndarray | int:
+    """The squared distance between one-hot forms of the category numbers along the last axis; -1 is all zeros."""
+    pairs = zip(np.moveaxis(left, -1, 0), np.moveaxis(right, -1, 0), strict=True)
+    return sum((one != other) * ((one >= 0).astype(np.int16) + (other >= 0)) for one, other in pairs)
+
+
+def nearest(queries: np.ndarray, points: np.ndarray, k: int, n_categorical: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The places and distances of each query's nearest points, in order; earlier points win ties.
 
     A matrix product draws up a shortlist, whose distances are then taken again without its rounding error.
     """
     k = min(k, len(points))
+    n_numbers = points.shape[1] - n_categorical
+    points, codes = np.hsplit(points, [n_numbers])
     centre = points.mean(axis=0)
     centred = points - centre
     lengths = (centred**2).sum(axis=1)
     places = []
     distances = []
     for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-        chunk = queries[start : start + QUERIES_PER_PRODUCT]
-        rough = lengths - (2 * (chunk - centre)) @ centred.T
+        chunk, own_codes = np.hsplit(queries[start : start + QUERIES_PER_PRODUCT], [n_numbers])
+        rough = lengths - (2 * (chunk - centre)) @ centred.T + differing_indicators(own_codes[:, None], codes)
         last = np.partition(rough, k - 1, axis=1)[:, k - 1, None]
         query, point = np.nonzero(rough <= last + 1e-7 * (1 + np.abs(last)) + 1e-12 * lengths.max())
-        distance = np.linalg.norm(chunk[query] - points[point], axis=1)
+        squares = ((chunk[query] - points[point]) ** 2).sum(axis=1)
+        distance = np.sqrt(squares + differing_indicators(own_codes[query], codes[point]))
         order = np.lexsort((point, distance.round(TIE_PLACES), query))
         chosen = order[np.searchsorted(query, np.arange(len(chunk)))[:, None] + np.arange(k)]
         places.append(point[chosen])
@@ -90,7 +107,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
     return np.vstack(places), np.vstack(distances)
 
 
-def _place(rows: DataFrame) -> tuple[DataFrame, int]:
+def _place(rows: DataFrame, n_categorical: int) -> tuple[DataFrame, int]:
     """Give every row a ``cell``, cutting until all cells are small. Also returns how many levels that took."""
     rows = materialize(rows.withColumn("cell", F.lit(0).cast("bigint")))
     n_levels = 0
@@ -102,7 +119,8 @@ def _place(rows: DataFrame) -> tuple[DataFrame, int]:
         drawn = F.pmod(F.xxhash64("row_id", "count"), F.col("count")) < SAMPLE_ROWS
         sample = rows.where(is_point).join(_broadcast_if_small(sizes, n_cells), "cell").where(drawn)
         cuts = sample.groupBy("cell").applyInArrow(
-            _cut_cell, "cell bigint, cuts array<struct<part: bigint, axis: bigint, above: double, into: bigint>>"
+            lambda table: _cut_cell(table, n_categorical),
+            "cell bigint, cuts array<struct<part: bigint, axis: bigint, above: double, into: bigint>>",
         )
         part = F.aggregate(
             "cuts",
@@ -117,16 +135,14 @@ def _place(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, n_levels
 
 
-def _cut_cell(sample: pa.Table) -> pa.Table:
+def _cut_cell(sample: pa.Table, n_categorical: int) -> pa.Table:
     """Keep halving the largest part of a cell's sample along its most varied axis."""
     parts = [as_matrix(sample.sort_by("row_id")["x"])]
     cuts = []
     while len(parts) < min(FAN_OUT, sample["count"][0].as_py() / CELL_ROWS):
         part = max(range(len(parts)), key=lambda no: len(parts[no]))
         x = parts[part]
-        # Cutting an indicator leaves a wide gap between the sides, which rules out many more visits.
-        two_valued = ((x == x.min(axis=0)) | (x == x.max(axis=0))).all(axis=0)
-        axis = int((x.var(axis=0) * np.where(two_valued, GAP_BONUS, 1)).argmax())
+        axis = int(_spreads(x, n_categorical).argmax())
         values = x[:, axis]
         if values.min() == values.max():
             break
@@ -138,6 +154,14 @@ def _cut_cell(sample: pa.Table) -> pa.Table:
     return pa.table({"cell": sample["cell"][:1], "cuts": pa.array([cuts], pa.list_(cut))})
 
 
+def _spreads(x: np.ndarray, n_categorical: int) -> np.ndarray:
+    """How much each axis is worth cutting. A flag or a category leaves a wide gap, which rules out many more visits."""
+    numbers, codes = np.hsplit(x, [x.shape[1] - n_categorical])
+    two_valued = ((numbers == numbers.min(axis=0)) | (numbers == numbers.max(axis=0))).all(axis=0)
+    commonest = np.array([np.unique(column, return_counts=True)[1].max() for column in codes.T]) / len(x)
+    return np.append(numbers.var(axis=0) * np.where(two_valued, GAP_BONUS, 1), GAP_BONUS * commonest * (1 - commonest))
+
+
 def _boxes(points: DataFrame, n_levels: int) -> list[DataFrame]:
     """For each level from the top: the corners ``low`` and ``high`` of every ``child``, with its parent ``cell``."""
     sides = points.select("cell", F.posexplode("x").alias("axis", "low")).withColumn("high", F.col("low"))
@@ -163,25 +187,29 @@ def _by_cell(queries: DataFrame, contents: DataFrame, work: Callable, schema: st
     return asking.cogroup(known).applyInArrow(work, schema)
 
 
-def _visit_children(visits: pa.Table, boxes: pa.Table) -> pa.Table:
+def _visit_children(visits: pa.Table, boxes: pa.Table, n_categorical: int) -> pa.Table:
     """A visit to each child whose box is within the query's reach."""
     near = np.zeros((boxes.num_rows, visits.num_rows), bool)
     if near.size:
         x = as_matrix(visits["x"])
         reach = visits["reach"].to_numpy()
-        for no, corners in enumerate(zip(as_matrix(boxes["low"]), as_matrix(boxes["high"]), strict=True)):
-            near[no] = np.linalg.norm(x - x.clip(*corners), axis=1) <= reach
+        codes = slice(x.shape[1] - n_categorical, None)
+        for no, (low, high) in enumerate(zip(as_matrix(boxes["low"]), as_matrix(boxes["high"]), strict=True)):
+            squares = (x - x.clip(low, high)) ** 2
+            # A category outside the box differs from all in it, and least from its lowest, which may be -1.
+            squares[:, codes] = (squares[:, codes] > 0) * ((x[:, codes] >= 0).astype(int) + (low[codes] >= 0))
+            near[no] = np.sqrt(squares.sum(axis=1)) <= reach
     child, visit = np.nonzero(near)
     found = visits.drop_columns(["cell", SALT]).take(visit).append_column("cell", boxes["child"].take(child))
     return found.set_column(1, "x", found["x"].cast(pa.list_(pa.float64())))
 
 
-def _search_cell(asking: pa.Table, known: pa.Table, k: int) -> pa.Table:
+def _search_cell(asking: pa.Table, known: pa.Table, k: int, n_categorical: int) -> pa.Table:
     known = known.sort_by("row_id")
     places = np.empty((asking.num_rows, 0), int)
     distances = np.empty(0)
     if asking.num_rows and known.num_rows:
-        places, distances = nearest(as_matrix(asking["x"]), as_matrix(known["x"]), k)
+        places, distances = nearest(as_matrix(asking["x"]), as_matrix(known["x"]), k, n_categorical)
     return pa.table(
         {
             "row_id": np.repeat(asking["row_id"].to_numpy(), places.shape[1]),

@@ -5,14 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tabscout.functions.values import finite, named, within_fences
-from tabscout.operators.encoding import (
-    MAX_CATEGORIES,
-    CategoryCoding,
-    NumberCoding,
-    Scaling,
-    fit_categories,
-    number_coding,
-)
+from tabscout.operators.encoding import CategoryCoding, NumberCoding, Scaling, fit_categories, number_coding
 from tabscout.operators.quantiles import QUARTILES, table_quantiles
 from tabscout.operators.tables import categorical_columns, columns_of, summarize_numbers
 from tabscout.runtime import concurrently
@@ -72,7 +65,7 @@ def preprocess(
             table.sparkSession,
             [
                 lambda: {name: found for name, found in summarize_numbers(current, numbers).items() if found.count},
-                lambda: fit_categories(current, texts, MAX_CATEGORIES if encode else 1),
+                lambda: fit_categories(current, texts, fills_only=not encode),
             ],
         )
 
@@ -94,7 +87,5 @@ def preprocess(
         log.append(f"Applied {scaling} scaling to the number features.")
     if not encode:
         return Prepared(rows, [], log)
-    if varied := [coding.name for coding in categories if len(coding.categories) == MAX_CATEGORIES]:
-        raise ValueError(f"{varied} have too many categories for a column each; model_matrix has no such limit.")
     log.append("One-hot encoded the categorical features, dropping the first category of each.")
     return Prepared(rows, [coding._replace(fill=None) for coding in categories], log)

@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
 
-from tabscout.learners import cluster, in_task, training_set, trials
+from tabscout.learners import cluster, in_task, slots, training_set, trials
 from tabscout.learners.baselines import fit_stacking
 from tabscout.learners.blocks import TaskRows
 from tabscout.learners.pools import Learner, cross_validation_pool, holdout_pool
-from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel
+from tabscout.learners.stages import PREDICTION, PROBABILITY
+from tabscout.learners.table_trainer import PREDICTED, TableTrainer
 from tabscout.learners.training_set import GROUP, LABEL, TrainingSet
 from tabscout.operators import neighbours
 from tabscout.operators.encoding import FEATURES
@@ -26,6 +26,7 @@ X = np.random.default_rng(2).normal(size=(900, 3)).round(2)
 RADIUS = np.hypot(X[:, 0], X[:, 1])
 TARGETS = {0: RADIUS, 2: (RADIUS > 1.2) * 1.0, 3: np.digitize(RADIUS, [0.9, 1.5]) * 1.0}
 LINEAR = ("logistic", "least_squares", "elastic_net")
+BRIEF_BOOSTING = {"rounds": 2, "depth": 2, "rate": 0.5, "row_share": 0.9}
 
 
 def as_training_set(spark, y: np.ndarray, n_classes: int, **more: np.ndarray) -> TrainingSet:
@@ -104,15 +105,86 @@ def test_convex_learners_agree_in_both_places(spark, monkeypatch, n_classes, nam
     assert spread_out == pytest.approx(in_one_task, abs=1e-3)
 
 
-@pytest.mark.parametrize(("most_rows", "kind"), [(200, ArrayModel), (10, RandomForestRegressionModel)])
-def test_deep_forests_are_grown_in_shares_while_a_share_fits_a_task(spark, monkeypatch, most_rows, kind):
-    monkeypatch.setattr(cluster, "ROWS_PER_SHARE", 200)
-    monkeypatch.setattr(cluster, "MAX_ROWS_PER_SHARE", most_rows)
-    training = as_training_set(spark, RADIUS, 0)
-    learner = Learner("forest", "forest", {"trees": 30})
-    model = cluster.fit(learner, replace(training, rows=training.rows.where("row_id < 700"), n_rows=700))
-    test = to_pandas(model.transform(training.rows.where("row_id >= 700")).select(LABEL, PREDICTION))
-    assert isinstance(model, kind) and r2(test[LABEL], test[PREDICTION]) > 0.75
+@pytest.mark.parametrize(("n_classes", "params"), [(0, {}), (3, {"random_cuts": True, "balanced": True})])
+def test_deep_forests_are_the_same_from_one_block_or_many(spark, monkeypatch, n_classes, params):
+    training = as_training_set(spark, TARGETS[n_classes], n_classes)
+    training = replace(training, rows=training.rows.where("row_id < 700"), n_rows=700)
+    learner = Learner("forest", "forest", {"trees": 30, **params})
+    in_one_task = in_task.score("forest", cluster.fit(learner, training).arrays, X[700:])
+    monkeypatch.setattr(training_set, "MAX_TASK_ROWS", 10)
+    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
+    np.testing.assert_equal(in_task.score("forest", cluster.fit(learner, training).arrays, X[700:]), in_one_task)
+    if n_classes:
+        assert (in_one_task.argmax(axis=1) == TARGETS[3][700:]).mean() > 0.8
+    else:
+        assert r2(pd.Series(RADIUS[700:]), in_one_task[:, 0]) > 0.75
+
+
+def test_boosting_matches_a_plain_sequential_booster():
+    x, y = X.round(), RADIUS
+    scale = y.std()
+
+    def tree(rows: np.ndarray, errors: np.ndarray, depth: int) -> np.ndarray:
+        def worth(side: np.ndarray) -> float:
+            return errors[side].sum() ** 2 / (side.sum() + 1)
+
+        lefts = [rows & (column <= cut) for column in x.T for cut in np.unique(column[rows])[:-1]]
+        left = max(lefts, key=lambda left: worth(left) + worth(rows & ~left), default=rows)
+        if not depth or worth(left) + worth(rows & ~left) <= worth(rows) + 1e-6 * scale**2:
+            return rows * errors[rows].sum() / (rows.sum() + 1)
+        return tree(left, errors, depth - 1) + tree(rows & ~left, errors, depth - 1)
+
+    expected = np.full(len(y), y.mean())
+    for _ in range(8):
+        expected += 0.3 * tree(np.ones(len(y), bool), y - expected, 3)
+    learner = Learner("boosting", "boosting", {"rounds": 8, "depth": 3, "rate": 0.3})
+    model = in_task.fit(learner, TaskRows({"x": x, "y": y, "row_id": np.arange(len(y))}), 0, 42)
+    assert in_task.score("boosting", model, x)[:, 0] == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("flag", [-1.0, 9.0])
+def test_boosting_learns_a_rare_extreme_value(flag):
+    x = np.random.default_rng(0).random((100_000, 1))
+    x[:30] = flag
+    block = {"x": x, "y": x[:, 0] + 100 * (x[:, 0] == flag), "row_id": np.arange(len(x))}
+    model = in_task.fit(Learner("boosting", "boosting", {"rounds": 10, "depth": 2, "rate": 0.5}), TaskRows(block), 0, 42)
+    assert in_task.score("boosting", model, x[28:32])[:, 0] == pytest.approx(block["y"][28:32], abs=0.5)
+
+
+def test_sketches_of_parts_merge_into_that_of_the_whole(monkeypatch):
+    monkeypatch.setattr(slots, "SKETCH_BUCKETS", 50)
+    values = np.concatenate([X.ravel(), 1e9 + RADIUS])
+    parts = [slots.Sketch.of(part) for part in np.split(values, [3, 2000])]
+    whole = slots.Sketch.of(values)
+    np.testing.assert_equal(parts[2].merged(parts[0]).merged(parts[1]), whole)
+    assert whole.counts.sum() == len(values) and 20 < len(whole.low) <= 50
+
+
+@pytest.mark.parametrize("name", [name for name in learners_for(3) | learners_for(0) if name != "random_forest"])
+def test_coded_categories_count_as_their_indicators(name):
+    n_classes = 3 if name in learners_for(3) else 0
+    codes = np.column_stack([np.digitize(RADIUS + X[:, 2], [0, 1, 2, 3]) - 1, np.arange(900) % 2])[:300]
+    indicators = np.hstack([X[:300], codes[:, :1] == range(4), codes[:, 1:] == range(2)])
+    learner = learners_for(n_classes)[name]
+    learner = learner._replace(params={key: 20 if key in ("trees", "rounds") else v for key, v in learner.params.items()})
+
+    def scores(x: np.ndarray, categories: list[int]) -> np.ndarray:
+        rows = TaskRows({"x": x[:250], "y": TARGETS[n_classes][:250], "row_id": np.arange(250)}, categories=categories)
+        return in_task.score(learner.family, in_task.fit(learner, rows, n_classes, 42), x[250:])
+
+    assert scores(np.hstack([X[:300], codes]), [4, 2]) == pytest.approx(scores(indicators, []), abs=1e-3)
+
+
+@pytest.mark.parametrize("n_categories", [200, 2000])
+def test_a_label_set_by_many_categories_is_learned(spark, n_categories):
+    table = spark.range(8 * n_categories).selectExpr(
+        "id AS row_id", f"concat('k', id % {n_categories}) AS kind", f"string(hash(id % {n_categories}) > 0) AS label"
+    )
+    logistic = cross_validation_pool(CLASSIFICATION)["logistic_regression"]
+    setup = trials.TrialSetup({CLASSIFICATION: [logistic], REGRESSION: []}, "mean")
+    assert cross_validate_tables([(table, "label")], setup).first().score > 0.99
+    pipeline = TableTrainer.learn(table, "label", CLASSIFICATION, "mean").fit(logistic)
+    assert pipeline.transform(table).where(f"label != {PREDICTED}").isEmpty()
 
 
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
@@ -122,10 +194,10 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     training = as_training_set(spark, TARGETS[2], 2)
     total = training_set.ClusterRows.total
 
-    def total_after_a_loss(rows, measure):
+    def total_after_a_loss(rows, *how):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return total(rows, measure)
+        return total(rows, *how)
 
     monkeypatch.setattr(training_set.ClusterRows, "total", total_after_a_loss)
     np.testing.assert_equal(cluster.fit(learner, training).arrays, cluster.fit_by_size(learner, training).arrays)
@@ -156,8 +228,8 @@ def test_stacking_learns_and_reloads(spark, tmp_path):
 def test_small_and_large_datasets_are_cross_validated_alike(spark, odd_dir, monkeypatch):
     failing = Learner("mystery", "unknown", {})
     pools = {
-        CLASSIFICATION: [cross_validation_pool(CLASSIFICATION)["knn"], failing],
-        REGRESSION: [cross_validation_pool(REGRESSION)["elastic_net"], failing],
+        CLASSIFICATION: [learners_for(3)["knn"], Learner("forest", "forest", {"trees": 9, "depth": 2}), failing],
+        REGRESSION: [learners_for(0)["elastic_net"], Learner("boosting", "boosting", BRIEF_BOOSTING), failing],
     }
     tables = [(read_machine_checks(spark, odd_dir, target), target) for target in MACHINE_TARGETS]
 
@@ -170,13 +242,24 @@ def test_small_and_large_datasets_are_cross_validated_alike(spark, odd_dir, monk
     on_cluster = evaluate()
     assert on_cluster.score.values == pytest.approx(in_tasks.score.values, abs=1e-3, nan_ok=True)
     for found in (in_tasks, on_cluster):
-        assert found.score.count() == found.training_time.count() == 2
+        assert found.score.count() == found.training_time.count() == 4
         assert set(found.reason["mystery"]) == {"No learner is known by the name 'mystery'."}
 
 
+@pytest.mark.filterwarnings("ignore:overflow")
+def test_a_broken_dataset_does_not_stop_the_others(spark):
+    sound, broken = (spark.range(60).selectExpr(f"{x} AS x", "id * 2 AS y") for x in ("id", "1.7e308 - id * 1e300"))
+    setup = trials.TrialSetup({CLASSIFICATION: [], REGRESSION: [learners_for(0)["linear_regression"]]}, "mean")
+    found = cross_validate_tables([(sound, "y"), (broken.withColumnRenamed("y", "z"), "z")], setup).collect()
+    assert {row.target_column: (row.score, bool(row.reason)) for row in found} == {
+        "y": (pytest.approx(0, abs=1e-6), False),
+        "z": (None, True),
+    }
+
+
 def test_a_slow_learner_times_out_without_stopping_the_others(spark, odd_dir):
     pool = [cross_validation_pool(CLASSIFICATION)[name] for name in ("knn", "stochastic_boosting")]
-    setup = trials.TrialSetup({CLASSIFICATION: pool, REGRESSION: []}, "mean", task_seconds=0.0)
+    setup = trials.TrialSetup({CLASSIFICATION: pool, REGRESSION: []}, "mean", fit_seconds=0.0)
     found = cross_validate_tables([(read_machine_checks(spark, odd_dir, "label"), "label")], setup).collect()
     assert {row.model: (row.score is None, row.reason) for row in found} == {
         "knn": (False, None),
