@@ -2,15 +2,16 @@
 
 from tabscout.learners.holdout import Holdout, benchmark
 from tabscout.learners.recommender import Recommender
+from tabscout.learners.winners import predict_rows
 from tabscout.operators.meta_features import describe
 from tabscout.operators.preprocessing import preprocess
 from tabscout.operators.quality import cleaning_advice, health
-from tabscout.plans.analysis import analyze
+from tabscout.plans.analysis import analyze, audit_csv, audit_table, report_is_stale
 from tabscout.plans.benchmarks import cross_validate_tables, train_selected
 from tabscout.plans.recommending import recommend_csv, recommend_table, saved_recommender
 from tabscout.plans.training import train_from_catalog
 from tabscout.runtime import build_session
-from tabscout.sources.csv_files import read_csv
+from tabscout.sources.csv_files import UnusableFile, read_csv
 from tabscout.sources.datasets import read_corpus, tables_as_corpus
 from tabscout.sources.store import Store
 
@@ -18,18 +19,23 @@ __all__ = [
     "Holdout",
     "Recommender",
     "Store",
+    "UnusableFile",
     "analyze",
+    "audit_csv",
+    "audit_table",
     "benchmark",
     "build_session",
     "cleaning_advice",
     "cross_validate_tables",
     "describe",
     "health",
+    "predict_rows",
     "preprocess",
     "read_corpus",
     "read_csv",
     "recommend_csv",
     "recommend_table",
+    "report_is_stale",
     "saved_recommender",
     "tables_as_corpus",
     "train_from_catalog",

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscout.learners.recommender import Recommender
+from tabscout.learners.trials import FIT_SECONDS
 from tabscout.plans import (
     analysis,
     archive,
@@ -20,6 +21,7 @@ from tabscout.plans import (
     recommending,
     scoring,
     training,
+    upload_analysis,
     uploads,
 )
 from tabscout.runtime import build_session, materialize
@@ -32,6 +34,7 @@ _JOB_MODULES = (
     training,
     recommending,
     analysis,
+    upload_analysis,
     uploads,
     profiling,
     quality,
@@ -82,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "data_dir", "output_dir")
     train.add_argument("--limit", type=int, help="use only this many of the smallest usable datasets")
     train.add_argument("--max-rows", type=int, help="sample larger datasets down to this many rows")
+    train.add_argument("--fit-seconds", type=float, default=FIT_SECONDS, help="skip a fit that takes longer")
 
     recommend = command("recommend", _recommend, "table", "model_dir")
     recommend.add_argument("--mode", choices=MODES, default=ACCURATE)
@@ -95,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (recommend, analyze):
         subparser.add_argument("--target", help="the column to predict")
         subparser.add_argument("--format", choices=("csv", "json", "parquet", "orc"), default="csv")
-        subparser.add_argument("--multi-line", action="store_true", help="a record may span several lines")
+        subparser.add_argument("--multi-line", action="store_true", help="a JSON record may span several lines")
         subparser.add_argument("--archive", help="input folder to train a recommender from if none is saved")
 
     command("metrics", _metrics, "model_dir")
@@ -106,13 +110,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _train(options: argparse.Namespace) -> None:
     """Benchmark the catalog's datasets and train a recommender on the results."""
-    arguments = (options.data_dir, options.output_dir, options.limit, options.max_rows)
+    arguments = (options.data_dir, options.output_dir, options.limit, options.max_rows, options.fit_seconds)
     training.train_from_catalog(_session(), *arguments).show(truncate=False)
 
 
 def _recommend(options: argparse.Namespace) -> None:
     """Print the three most promising learners for a table as JSON."""
-    recommender = recommending.saved_recommender(_session(), options.archive, options.model_dir, evaluate=True)
+    recommender = recommending.saved_recommender(_session(), options.archive, options.model_dir)
     _print_report(recommending.recommend_table(_read(options), recommender, options.target, options.mode))
 
 
@@ -154,7 +158,7 @@ def _session() -> SparkSession:
 def _read(options: argparse.Namespace) -> DataFrame:
     """The table at the given path. Text formats are parsed once, because the table is scanned many times."""
     if options.format == "csv":
-        return materialize(read_csv(_session(), options.table, options.multi_line))
+        return read_csv(_session(), options.table, options.target)
     if options.format == "json":
         return materialize(_session().read.json(options.table, multiLine=options.multi_line, mode="FAILFAST"))
     return _session().read.load(options.table, options.format)

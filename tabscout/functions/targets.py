@@ -1,5 +1,7 @@
 """Rules that name a dataset's target and tell which task it poses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,14 @@ def target_preference(name: Column, col_no: Column) -> Column:
     return F.struct(telling.alias("telling"), col_no.alias("col_no"))
 
 
-def guess_target(names: list[str]) -> str:
+def guess_target_place(names: Sequence[str]) -> int:
     """The choice of ``target_preference`` among the column names of one table."""
-    last_by_lower_name = {name.lower(): name for name in names}
-    return next((last_by_lower_name[hint] for hint in TARGET_NAMES if hint in last_by_lower_name), names[-1])
+    telling = {name: rank for rank, name in enumerate(reversed(TARGET_NAMES), start=1)}
+    return max(range(len(names)), key=lambda col_no: (telling.get(names[col_no].lower(), 0), col_no))
+
+
+def guess_target(names: Sequence[str]) -> str:
+    return names[guess_target_place(names)]
 
 
 def task_type(is_numeric: Column, n_unique: Column, labelled_rows: Column) -> Column:

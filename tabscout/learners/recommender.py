@@ -2,10 +2,12 @@
 
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import Self
+from zipfile import BadZipFile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ QUALITY_MEASURES = ("top_1_accuracy", "top_3_accuracy", "ndcg_at_3", "map_at_3")
 BACKGROUND_ROWS = 16
 SAVED_AS = "recommender"
 
+# How Spark reports a file that is missing or damaged, as opposed to a store that is failing just now.
+_DAMAGE = re.compile("PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|ChecksumException|EOFException|not a Parquet file")
 _OFFER = "task_type string, model string, model_id int, " + ", ".join(f"{name} double" for name in PROFILE_FEATURES)
 
 
@@ -107,7 +111,7 @@ class Recommender:
             raise FileNotFoundError(f"{store.root} holds no saved recommender.")
         readers = [partial(ArrayModel.load, f"{folder}/{mode}") for mode in MODES]
         *rankers, line = concurrently(store.spark, [*readers, store.spark.read.text(f"{folder}/state.json").first])
-        state = json.loads(line.value)
+        state = json.loads(line.value if line else "")
         encoding = Encoding.of([NumberCoding(*fields) for fields in state.pop("codings")])
         return cls(encoding=encoding, rankers=dict(zip(MODES, rankers, strict=True)), **state)
 
@@ -172,12 +176,17 @@ def fit_and_evaluate(runs: DataFrame, learner: Learner = RANKER) -> Recommender:
 
 
 def load_or_train(store: Store, train: Callable[[], Recommender]) -> Recommender:
-    """The saved recommender or, if it is absent or unreadable, the one that ``train`` returns, which is saved."""
+    """The saved recommender or, if it is absent or unreadable, the one that ``train`` returns, which is saved.
+
+    Any other error is raised, so that a passing fault of the store doesn't put a new model over a good one.
+    """
     try:
         return Recommender.load(store)
     except FileNotFoundError:
         logger.info("There is no recommender in %s yet; training one.", store.root)
-    except Exception:
+    except Exception as error:
+        if not isinstance(error, (ValueError, LookupError, TypeError, BadZipFile)) and not _DAMAGE.search(str(error)):
+            raise
         logger.warning("The recommender in %s is unreadable; training a new one.", store.root, exc_info=True)
     recommender = train()
     if recommender.rankers:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabscout.functions.values import or_zero, snap_to_zero
 from tabscout.operators.corpus import Corpus, is_number, number_at
+from tabscout.operators.skew import matrix_cells
 from tabscout.runtime import ship_package
 
 REDUNDANT_CORRELATION = 0.9
@@ -80,6 +81,21 @@ def pairwise_correlations(corpus: Corpus) -> DataFrame:
     return pairs.select("dataset_id", "col_no_a", "col_no_b", "name_a", "name_b", "n_rows", "correlation")
 
 
+def correlation_matrices(corpus: Corpus) -> DataFrame:
+    """``pairwise_correlations`` to two places, for every ordered pair of number columns including the diagonal."""
+    numbers = corpus.columns.where(is_number()).select("dataset_id", F.struct("col_no", "column_name").alias("a"))
+    cells = matrix_cells(numbers, ["dataset_id"], "a", "b").withColumns(
+        {"col_no_a": F.least("a.col_no", "b.col_no"), "col_no_b": F.greatest("a.col_no", "b.col_no")}
+    )
+    return cells.join(pairwise_correlations(corpus), ["dataset_id", "col_no_a", "col_no_b"], "left").select(
+        "dataset_id",
+        *(F.col(side).col_no.alias(f"col_no_{side}") for side in "ab"),
+        *(F.col(side).column_name.alias(f"name_{side}") for side in "ab"),
+        or_zero("n_rows").alias("n_rows"),
+        (F.rint(F.col("correlation") * 100) / 100 + 0.0).alias("correlation"),
+    )
+
+
 def redundant_pairs(corpus: Corpus) -> DataFrame:
     """The pairs of different number columns that carry nearly the same information."""
     strong = F.abs("correlation") > REDUNDANT_CORRELATION

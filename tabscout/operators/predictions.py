@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.functions.values import decimal_number
 from tabscout.operators import metrics
 from tabscout.operators.ordering import first_rows
-from tabscout.operators.skew import HotKeys
+from tabscout.operators.skew import HotKeys, matrix_cells
 from tabscout.runtime import materialize
 from tabscout.settings import CLASSIFICATION, REGRESSION
 
@@ -88,9 +88,7 @@ def full_confusion(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every cell of each group's matrix over all its actual and predicted labels, zeros included."""
     counts = materialize(counts.groupBy(*by, "actual", "predicted").agg(F.sum("n_pairs").alias("n_pairs")))
     labels = counts.select(*by, F.explode(F.array("actual", "predicted")).alias("actual")).distinct()
-    # The result has a row per two labels, so a group's list of labels is small wherever the result fits at all.
-    lists = labels.withColumn("labels", F.collect_list("actual").over(Window.partitionBy(*by)))
-    cells = lists.repartition(*by, "actual").select(*by, "actual", F.explode("labels").alias("predicted"))
+    cells = matrix_cells(labels, by, "actual", "predicted")
     return cells.join(counts, [*by, "actual", "predicted"], "left").fillna(0, "n_pairs")
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.functions.targets import is_classification
-from tabscout.operators.corpus import LABEL, Corpus, number_at
+from tabscout.operators.corpus import COLUMN, LABEL, Corpus, number_at
+from tabscout.operators.ordering import with_running_total
 from tabscout.runtime import materialize
 
 DEPTH = 3
-# Every row is counted, but the cuts tried are CUTS quantiles of about CUT_ROWS rows of the dataset.
+# The cuts tried are this many exact quantiles of a feature, from its minimum on.
 CUTS = 16
-CUT_ROWS = 2048
 # Targets become whole numbers up to this, so that their sums don't depend on the order of the rows.
 TARGET_STEPS = 2**20
 
@@ -27,8 +27,8 @@ def importance_variance(corpus: Corpus, columns: DataFrame) -> DataFrame:
 
     ``columns`` are the varying numeric rows of ``column_stats``; their gaps are filled with the mean.
     """
-    described = F.sort_array(F.collect_list(F.struct("col_no", "mean"))).alias("layout")
-    layout = columns.groupBy("dataset_id").agg(described).where(F.size("layout") > 1)
+    described = F.sort_array(F.collect_list(F.struct("col_no", "mean", "cuts"))).alias("layout")
+    layout = columns.join(_cuts(corpus), COLUMN).groupBy("dataset_id").agg(described).where(F.size("layout") > 1)
     rows = materialize(_binned_rows(corpus, layout)).withColumn("node", F.lit(0))
     levels = []
     for level in range(DEPTH - 1):
@@ -39,24 +39,25 @@ def importance_variance(corpus: Corpus, columns: DataFrame) -> DataFrame:
     splits = reduce(DataFrame.union, levels).select("dataset_id", F.inline(F.array_compact("splits")))
     gains = splits.groupBy("dataset_id", "feature").agg(F.sum("gain").alias("gain"))
     concentration = gains.groupBy("dataset_id").agg((F.sum(F.col("gain") ** 2) / F.sum("gain") ** 2).alias("squares"))
-    width = F.size("layout")
+    widths, width = columns.groupBy("dataset_id").count(), F.col("count")
     variance = F.greatest((F.col("squares") * width - 1) / width**2, F.lit(0.0))
-    return concentration.join(layout, "dataset_id").select("dataset_id", variance.alias("feature_importance_var"))
+    return concentration.join(widths, "dataset_id").select("dataset_id", variance.alias("feature_importance_var"))
+
+
+def _cuts(corpus: Corpus) -> DataFrame:
+    """The ``cuts`` of every column with numbers. They follow from the counts of its values, and not from row ids."""
+    ranked = with_running_total(corpus.numbers().groupBy(*COLUMN, "value").count(), COLUMN, ["value"], "count", corpus.hot)
+    cuts = [F.expr(f"max(if(before * {CUTS} <= total * {step}, value, NULL))") for step in range(CUTS)]
+    return ranked.groupBy(COLUMN).agg(F.array(*cuts).alias("cuts"))
 
 
 def _binned_rows(corpus: Corpus, layout: DataFrame) -> DataFrame:
     """Labelled rows as ``class``, ``weight`` and ``bins``, the number of cuts below each feature's value."""
     facts = layout.join(corpus.targets.where(F.col("n_unique") > 1), "dataset_id")
     filled = F.transform("layout", lambda column: F.coalesce(number_at(column.col_no), column.mean))
-    rows = corpus.attach(corpus.labelled(), facts).withColumn("x", filled)
-
-    sample = rows.where(F.pmod(F.xxhash64("row_id"), F.col("labelled_rows")) < CUT_ROWS)
-    cuts = sample.groupBy("dataset_id").agg(F.collect_list("x").alias("sample"))
-    cuts = cuts.select("dataset_id", F.transform(_sorted_features(F.col("sample")), _quantiles).alias("cuts"))
-
     share = (F.col("label_number") - F.col("min_label")) / (F.col("max_label") - F.col("min_label"))
-    bins = F.zip_with("x", "cuts", lambda x, cuts: _count_below(x, cuts, 0, CUTS).cast("tinyint"))
-    return corpus.attach(rows, cuts).select(
+    bins = F.zip_with(filled, "layout", lambda x, column: _count_below(x, column.cuts, 0, CUTS).cast("tinyint"))
+    return corpus.attach(corpus.labelled(), facts).select(
         "dataset_id",
         "row_id",
         F.when(is_classification(), F.xxhash64(*LABEL)).otherwise(0).alias("class"),
@@ -65,15 +66,6 @@ def _binned_rows(corpus: Corpus, layout: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_features(rows: Column) -> Column:
-    return F.transform(rows[0], lambda _, feature: F.sort_array(F.transform(rows, lambda row: row[feature])))
-
-
-def _quantiles(ordered: Column) -> Column:
-    steps = F.sequence(F.lit(0), F.lit(CUTS - 1))
-    return F.transform(steps, lambda step: ordered[(step * F.size(ordered) / CUTS).cast("int")])
-
-
 def _count_below(value: Column, cuts: Column, least: int, most: int) -> Column:
     """How many of the sorted cuts lie below the value, as a binary search unrolled into conditions."""
     if least == most:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscout.runtime import literal_frame, task_count
@@ -13,6 +13,7 @@ from tabscout.runtime import literal_frame, task_count
 SALT = "_salt"
 # Splitting a key costs more than it saves below this many rows.
 MIN_ROWS_PER_SALT = 20_000
+MATRIX_ROWS_PER_SALT = 64
 
 
 @dataclass(frozen=True)
@@ -71,3 +72,12 @@ class HotKeys:
             return frame.withColumn("_pieces", F.lit(1))
         pieces = literal_frame(frame.sparkSession, self.salts.items(), f"{self.key} bigint, _pieces int")
         return frame.join(F.broadcast(pieces), self.key, "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+
+
+def matrix_cells(labels: DataFrame, by: Sequence[str], row: str, column: str) -> DataFrame:
+    """The cells of each group's square matrix over its distinct labels ``row``. A large one is made in bands of rows."""
+    bands = F.ceil(F.count("*").over(Window.partitionBy(*by)) / MATRIX_ROWS_PER_SALT)
+    labels = labels.select(*by, row, bands.alias("_bands"))
+    rows = labels.select(*by, row, F.pmod(F.xxhash64(row), F.col("_bands")).alias(SALT))
+    columns = labels.select(*by, F.col(row).alias(column), F.explode(F.sequence(F.lit(0), F.col("_bands") - 1)).alias(SALT))
+    return rows.repartition(task_count(labels.sparkSession), *by, SALT).join(columns, [*by, SALT]).drop(SALT)

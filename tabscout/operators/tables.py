@@ -44,10 +44,16 @@ def categorical_columns(table: DataFrame) -> list[str]:
 
 
 def with_row_ids(table: DataFrame) -> DataFrame:
-    """The table with a unique ``row_id``. New ids are stored, so that a retried task can't change them."""
-    if ROW_ID in table.columns:
-        return table
-    return materialize(table.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    """The table with a unique ``row_id``. New ids are stored, so that a retried task can't change them.
+
+    Ids that the table brings along are checked, because joins on them would multiply or lose rows otherwise.
+    """
+    if ROW_ID not in table.columns:
+        return materialize(table.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    is_whole = isinstance(table.schema[ROW_ID].dataType, T.IntegralType)
+    if not is_whole or table.agg(F.count_distinct(ROW_ID) < F.count("*")).first()[0]:
+        raise ValueError(f"'{ROW_ID}' must hold a different whole number in every row; rename it if it is data.")
+    return table
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscout.functions.values import or_zero
 from tabscout.operators import correlation, distributions, quality
 from tabscout.operators.quantiles import estimated_quartiles
 from tabscout.operators.tables import columns_of
-from tabscout.runtime import literal_frame, materialize
+from tabscout.runtime import materialize
 from tabscout.settings import NUMBER_TYPES
 from tabscout.sources.datasets import mark_catalog_targets, read_corpus, tables_as_corpus
 from tabscout.sources.store import Store
@@ -76,15 +75,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full correlation matrix of the large table's number columns, to two places, in long form."""
     table = read_table(spark, data_dir, "machine_checks")
     names = columns_of(table, NUMBER_TYPES)
-    upper = correlation.pairwise_correlations(tables_as_corpus([(table.select("row_id", *names), None)]))
-    cells = [(x, y, min(i, j), max(i, j)) for i, x in enumerate(names) for j, y in enumerate(names)]
-    matrix = literal_frame(spark, cells, "feature_x string, feature_y string, col_no_a int, col_no_b int")
-    return matrix.join(upper, ["col_no_a", "col_no_b"], "left").select(
-        "feature_x",
-        "feature_y",
-        or_zero("n_rows").alias("n_rows"),
-        (F.rint(F.col("correlation") * 100) / 100 + 0.0).alias("correlation"),
-    )
+    matrix = correlation.correlation_matrices(tables_as_corpus([(table.select("row_id", *names), None)]))
+    return matrix.selectExpr("name_a AS feature_x", "name_b AS feature_y", "n_rows", "correlation")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ RECORDS_PER_RUN = 1024
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ARCHIVE = f"{__package__}.zip"
 _shipping = threading.Lock()
+_configuring = threading.RLock()
 
 
 def build_session(name: str = "tabscout", settings: dict[str, str] | None = None) -> SparkSession:
@@ -146,6 +147,18 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [future.result() for future in futures]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the enclosed code only. Threads take turns, so that none restores it under another."""
+    with _configuring:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     """Cancel the Spark jobs of the enclosed code once ``seconds`` have passed, and raise ``TimeoutError``."""

@@ -29,6 +29,12 @@ def assert_ranked(rows: pd.DataFrame, by: list[str]) -> None:
     assert set(rows.task_type[rows.model == "logistic_regression"]) <= {"classification"}
 
 
+def assert_evaluated(metrics: dict) -> None:
+    assert set(metrics["modes"]) == {"accurate", "fast"} and metrics["n_datasets"] > 1
+    for measures in metrics["modes"].values():
+        assert len(measures) == 4 and all(0 <= value <= 1 + 1e-9 for value in measures.values())
+
+
 def test_rankers_beat_chance_on_unseen_datasets(spark, medium_dir):
     scores = materialize(training.ranker_out_of_fold(spark, medium_dir))
     rows = to_pandas(scores)
@@ -99,6 +105,16 @@ def test_unfinished_saves_are_ignored_and_unreadable_ones_replaced(spark, odd_di
     (tmp_path / "recommender" / "v000001" / "state.json").write_text("{cut off")
     retrained = recommending.saved_recommender(spark, odd_dir, tmp_path)
     assert recommender.offers != retrained.offers == Recommender.load(Store(spark, tmp_path)).offers
+    assert_evaluated(Recommender.load(Store(spark, tmp_path)).metrics)
+
+
+def test_a_failing_store_does_not_cause_retraining(spark, odd_dir, model_dir, monkeypatch):
+    def fail(store):
+        raise ConnectionError("made up for the test")
+
+    monkeypatch.setattr(Recommender, "load", fail)
+    with pytest.raises(ConnectionError):
+        recommending.saved_recommender(spark, odd_dir, model_dir)
 
 
 def test_the_exported_csv_is_enough_to_retrain(spark, odd_dir, tmp_path):
@@ -122,7 +138,8 @@ def test_recommend_for_table(spark, odd_dir, model_dir, tmp_path):
         expected = [len(table), table[target].nunique(), table[target].isna().sum(), table.duplicated().sum()]
         assert rows[rows.target_column == target].iloc[:, -4:].values.tolist() == [expected] * 6
     report = json.loads(Store(spark, tmp_path).read("recommendations", "text").first().value)
-    assert len(report["meta_features"]) == 16 and len(report["explanation"]) == 5 and report["recommender_metrics"]
+    assert len(report["meta_features"]) == 16 and len(report["explanation"]) == 5
+    assert_evaluated(report["recommender_metrics"])
 
 
 def test_recommend_for_csv(spark, model_dir, tmp_path):
@@ -141,6 +158,13 @@ def test_recommend_for_csv(spark, model_dir, tmp_path):
     assert dict(set_aside.collect()) == {2: "unknown_target", 3: "no_features"}
 
 
+def test_recommend_csv_reads_quoted_breaks_and_repeated_names(spark, recommender, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text("y,x,y\n" + "".join(f'{no * no},"two\nlines {no % 2}",k\n' for no in range(8)))
+    report = recommending.recommend_csv(spark, str(path), recommender, "y").first()
+    assert (report.task_type, report.summary.n_rows, report.n_unique_target, len(report.top_3)) == ("regression", 8, 8, 3)
+
+
 def test_empty_tables_and_unknown_targets_are_rejected(spark, recommender):
     with pytest.raises(ValueError, match="empty"):
         recommending.recommend_table(spark.range(0), recommender)
