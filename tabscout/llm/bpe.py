@@ -10,6 +10,7 @@ import re
 import sys
 from collections.abc import Mapping, Sequence
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -113,7 +114,7 @@ class ByteBPE:
         lengths = self.token_offsets[ids + 1] - starts
         data = self.token_bytes[ranges(starts, lengths)].tobytes()
         bounds = offsets_of(lengths)[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())].tolist()
-        return pa.array([data[start:end].decode(errors="replace") for start, end in zip(bounds, bounds[1:])], pa.string())
+        return pa.array([data[start:end].decode(errors="replace") for start, end in pairwise(bounds)], pa.string())
 
     def _word_starts(self, texts: Sequence[str]) -> np.ndarray:
         """Which code points of the joined texts begin a word. An added token is one word and cuts the text in two."""
@@ -130,7 +131,8 @@ class ByteBPE:
         """The words' symbols before any merge, end to end, and how many each word has."""
         data, offsets = flat_bytes(words)
         symbols, lengths = self.byte_ids[data], np.diff(offsets)
-        which = pc.index_in(words, pa.array([token.encode() for token in self.added], words.type)).fill_null(-1).to_numpy()
+        added = pa.array([token.encode() for token in self.added], words.type)
+        which = pc.index_in(words, added).fill_null(-1).to_numpy()
         whole = np.flatnonzero(which >= 0)
         if len(whole):
             symbols[offsets[whole]], lengths[whole] = np.array(list(self.added.values()))[which[whole]], 1
@@ -181,7 +183,8 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBPE) -> DataFrame:
 def decode_tokens(encoded: DataFrame, tokenizer: ByteBPE) -> DataFrame:
     """Add ``decoded_text``, the text of ``token_ids``. A null or empty list gives the empty text."""
     ship_package(encoded.sparkSession)
-    return encoded.withColumn("decoded_text", sliced_udf(tokenizer.decode, pa.string(), DECODE_SLICE_TOKENS)("token_ids"))
+    decode = sliced_udf(tokenizer.decode, pa.string(), DECODE_SLICE_TOKENS)
+    return encoded.withColumn("decoded_text", decode("token_ids"))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: ByteBPE, as_bytes: bool = False) -> DataFrame:

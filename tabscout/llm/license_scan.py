@@ -193,7 +193,8 @@ class LicenseIndex:
         line = ((texts * len(self.templates) + numbers) << 32) + diagonals
         points, examples, hits = np.unique(line, return_index=True, return_counts=True)
         bands, below = self.bands[numbers[examples]], offsets_of(hits)
-        nearby = below[np.searchsorted(points, points + bands, "right")] - below[np.searchsorted(points, points - bands)]
+        lowest, highest = np.searchsorted(points, [points - bands, points + bands + 1])
+        nearby = below[highest] - below[lowest]
         strong = np.flatnonzero(nearby >= self.min_hits[numbers[examples]])
         chosen = examples[strong[np.argsort(-hits[strong], kind="stable")]]
         return np.stack([texts, numbers, diagonals, words], axis=1)[chosen].tolist()

@@ -52,7 +52,8 @@ def drop_recurring_lines(
     lines = _parsed_lines(docs, tree)
     occurrences = materialize(lines.drop("tokens"))
     templates = _generalised_shapes(lines, occurrences, tree, min_docs)
-    occurrences = templates.attach(occurrences, "digest", "left").withColumn("template", F.coalesce("template", "shape"))
+    occurrences = templates.attach(occurrences, "digest", "left")
+    occurrences = occurrences.withColumn("template", F.coalesce("template", "shape"))
 
     spread = occurrences.groupBy("template").agg(
         F.count_distinct("digest").alias("n_texts"), F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")

@@ -48,7 +48,8 @@ class MinHash:
         Just two permutations of the 32-bit numbers serve all coordinates: σ breaks up any structure in the input,
         and π is shifted circularly by one more place for each coordinate.
         """
-        sigma, pi = scramble(np.arange(1, 5, dtype=np.uint64) + np.uint64(4 * self.seed)).astype(np.uint32).reshape(2, 2)
+        keys = scramble(np.arange(1, 5, dtype=np.uint64) + np.uint64(4 * self.seed))
+        sigma, pi = keys.astype(np.uint32).reshape(2, 2)
         signatures = np.empty((self.bands * self.band_rows, len(sets)), np.uint32)
         if sets:
             starts = offsets_of([len(shingles) for shingles in sets])[:-1]

@@ -104,7 +104,8 @@ def judge_quality(
         nearest = _nearest_reference(text, words, F.col("has_reference"), references, rules)
         return F.struct(*_base_measures(text, words), nearest.alias("nearest"))
 
-    frame = with_fields(packed(docs, has_reference=has_reference), bind(_words(text), measures)).select("*", "nearest.*")
+    frame = with_fields(packed(docs, has_reference=has_reference), bind(_words(text), measures))
+    frame = frame.select("*", "nearest.*")
 
     n_words, n_repeat_words = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
@@ -192,8 +193,11 @@ def _class_shares(text: Column) -> Column:
     def lengths(rest: Column, classes: Sequence[str]) -> Column:
         if not classes:
             return F.array(F.length(rest))
-        peel, later = classes[0], classes[1:]
-        return bind(rest, lambda rest: F.concat(F.array(F.length(rest)), lengths(F.regexp_replace(rest, peel, ""), later)))
+
+        def with_later(rest: Column) -> Column:
+            return F.concat(F.array(F.length(rest)), lengths(F.regexp_replace(rest, classes[0], ""), classes[1:]))
+
+        return bind(rest, with_later)
 
     def shares(left: Column) -> Column:
         return F.transform(left, lambda length, at: (length - F.coalesce(F.get(left, at + 1), F.lit(0))) / left[0])

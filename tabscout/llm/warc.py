@@ -158,9 +158,9 @@ class _PartitionWriter:
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            self._record(page, original, payload.as_py())
+            self._record(page.as_py(), original.as_py(), payload.as_py())
             for batch in batches
-            for page, original, payload in zip(batch["page"].to_pylist(), batch["original"].to_pylist(), batch["payload"])
+            for page, original, payload in zip(*batch.columns)
         )
         if (first := next(records, None)) is None:
             return

@@ -43,7 +43,8 @@ def test_characters_are_classed_as_the_library_does(kind, others):
 
 def test_any_ids_decode_as_in_the_library(own, library):
     dice = random.Random(0)
-    lists = [[dice.choice([dice.randrange(256), dice.randrange(50_300), 50_256]) for _ in range(no % 9)] for no in range(3000)]
+    ids = [*range(256), *dice.sample(range(50_256), 200), *range(50_256, 50_270)]
+    lists = [dice.choices(ids, k=no % 9) for no in range(3000)]
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert own.decode(pa.array([*lists, None, [None, -1]], TOKEN_IDS)).to_pylist() == [*expected, "", ""]
 

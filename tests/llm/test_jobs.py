@@ -92,7 +92,8 @@ def test_token_digests_match_the_library(beside_input):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     for row in beside_input("token_digests").itertuples():
         ids = library.encode(row.text, add_special_tokens=False).ids
-        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest())
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
 
 

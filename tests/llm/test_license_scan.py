@@ -18,7 +18,10 @@ MIT_TEXT = next(text for template, text in zip(TEMPLATES, WORDINGS) if template[
 
 def scan(*texts: str) -> list[list[tuple]]:
     found = INDEX.scan(pa.array(texts)).to_pylist()
-    return [[(m["license"], text[m["start"] : m["end"]], m["coverage"]) for m in own] for text, own in zip(texts, found)]
+    return [
+        [(match["license"], text[match["start"] : match["end"]], match["coverage"]) for match in matches]
+        for text, matches in zip(texts, found)
+    ]
 
 
 def test_every_template_is_found_whole_and_alone():
@@ -34,7 +37,7 @@ def test_case_comment_marks_and_edits_only_lower_the_coverage():
 
 
 def test_lookalikes_fragments_and_neighbouring_texts_do_not_match():
-    texts = ["Released under the Acme License.", MIT_TEXT[:400], "Licensed under CC BY-NC 9.9", "All rights", "reserved"]
+    texts = ["Released under the Acme License", MIT_TEXT[:400], "Licensed under CC BY-NC 9.9", "All rights", "reserved"]
     assert scan(*texts, "", LONG_TEXT) == [[]] * 7
 
 
@@ -61,7 +64,8 @@ def test_a_wide_band_scores_like_the_full_matrix():
         for row, expected in enumerate(template):
             for column, word in enumerate(words):
                 gaps = cells.get((row - 1, column), 0) - 1, cells.get((row, column - 1), 0) - 1
-                cells[row, column] = max(0, *gaps, cells.get((row - 1, column - 1), 0) + (2 if word == expected else -1))
+                paired = cells.get((row - 1, column - 1), 0) + (2 if word == expected else -1)
+                cells[row, column] = max(0, *gaps, paired)
         assert align(template, set(), words, 0, 12).score == max(cells.values())
 
 

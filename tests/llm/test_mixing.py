@@ -29,7 +29,8 @@ def mixes(docs):
 
 @pytest.fixture(scope="module")
 def marked(docs, mixes):
-    return [sorted(results(mark_mix(docs, mix), ROWS), key=lambda row: (row["own_draw"], row["source"] or "")) for mix in mixes]
+    found = (results(mark_mix(docs, mix), ROWS) for mix in mixes)
+    return [sorted(rows, key=lambda row: (row["own_draw"], row["source"] or "")) for rows in found]
 
 
 def test_excess_is_shared_again_by_weight():

@@ -86,7 +86,8 @@ def test_verdicts(judged):
 def test_distances_are_jensen_shannon(spark):
     reference = LanguageReference("en", [0.2, 0.7, 0.05, 0.05, 0.0, 0.0], ["the", "of"], [0.1, 0.05])
     (row,) = results(judge_quality(documents(spark, [(1, "the Cat, 7 + " * 50)]), [reference]))
-    assert row["class_distance"] == pytest.approx(distance([n / 13 for n in (4, 5, 1, 1, 1, 1)], reference.class_shares))
+    class_shares = [count / 13 for count in (4, 5, 1, 1, 1, 1)]
+    assert row["class_distance"] == pytest.approx(distance(class_shares, reference.class_shares))
     assert row["word_distance"] == pytest.approx(distance([0.25, 0, 0.75], [0.1, 0.05, 0.85]))
 
 
