@@ -125,7 +125,9 @@ def _histograms(n_nodes: int, n_places: int, block: Block) -> list:
     return [sums.reshape(n_nodes, -1), np.bincount(node, block["drawn"].take(row), n_nodes)]
 
 
-def _best_splits(sums: np.ndarray, slots: Slots, allowed: np.ndarray, min_weight: float, min_share: np.ndarray) -> tuple:
+def _best_splits(
+    sums: np.ndarray, slots: Slots, allowed: np.ndarray, min_weight: float, min_share: np.ndarray
+) -> tuple:
     """Each node's best slot and gain, the sums at its two exits, and the least hessian that a side must have."""
 
     def worth(side: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ _CLASSIFIER = _REGRESSOR | {"probabilityCol": PROBABILITY, "rawPredictionCol": "
 def fit(learner: Learner, training: TrainingSet, seed: int = SEED) -> Transformer:
     """A pipeline stage that adds ``PREDICTION`` and, for most classifiers, ``PROBABILITY``.
 
-    The algorithm follows from the learner alone, never from the size. MLlib has neither very deep trees nor random cuts.
+    The algorithm follows from the learner, never from the size. MLlib has neither very deep trees nor random cuts.
     """
     if learner.family not in _FAMILIES:
         raise ValueError(f"No learner is known by the name '{learner.name}'.")
@@ -106,7 +106,8 @@ def _tree(training: TrainingSet, seed: int, *, depth: int) -> Transformer:
 
 def _forest(training: TrainingSet, seed: int, *, trees: int, depth: int, balanced: bool = False) -> Transformer:
     estimator = RandomForestClassifier(**_CLASSIFIER) if training.n_classes else RandomForestRegressor(**_REGRESSOR)
-    return _fit_mllib(estimator.setParams(numTrees=trees, maxDepth=depth, cacheNodeIds=True, seed=seed), training, balanced)
+    estimator.setParams(numTrees=trees, maxDepth=depth, cacheNodeIds=True, seed=seed)
+    return _fit_mllib(estimator, training, balanced)
 
 
 def _fit_mllib(estimator: Estimator, training: TrainingSet, balanced: bool = False) -> Transformer:

@@ -117,7 +117,7 @@ class _Grower:
         order = np.argsort(node)
         return node[order], slot[order], gain[order], sides[order].reshape(-1, sides.shape[2])
 
-    def _next_buds(self, buds: Arrays, node: np.ndarray, sides: np.ndarray, first_node: int) -> tuple[Arrays, np.ndarray]:
+    def _next_buds(self, buds: Arrays, node: np.ndarray, sides: np.ndarray, first_node: int) -> tuple:
         """The buds of the next scan, and which of them each exit of the present ones leads to, or -1."""
         old_exits = (2 * node[:, None] + [0, 1]).ravel()
         level = buds["level"][node].repeat(2) + 1

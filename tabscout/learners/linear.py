@@ -55,7 +55,9 @@ def fit_logistic(
     return _model(rows, centre, _minimise(objective, rescale, (x.width, n_classes), iterations, 1e-4 * tolerance))
 
 
-def fit_regression(rows: TaskRows, n_classes: int, seed: int, *, strength: float = 0.0, l1_share: float = 0.0) -> Arrays:
+def fit_regression(
+    rows: TaskRows, n_classes: int, seed: int, *, strength: float = 0.0, l1_share: float = 0.0
+) -> Arrays:
     """Least squares or, with a ``strength``, the elastic net by proximal gradient steps."""
     centre, x = _centred(rows)
     mean = rows.block["y"].mean()
@@ -85,7 +87,8 @@ def score(model: Arrays, x: np.ndarray) -> np.ndarray:
     """The margins. A matrix product could round equal rows differently, depending on their place in the batch."""
     numbers, codes = np.hsplit(x, [len(model["centre"])])
     of_numbers = np.einsum("rn,no->ro", numbers - model["centre"], model["weights"][: numbers.shape[1]])
-    return of_numbers + _OneHot(numbers, codes, model["categories"]).indicators_times(model["weights"]) + model["intercept"]
+    of_indicators = _OneHot(numbers, codes, model["categories"]).indicators_times(model["weights"])
+    return of_numbers + of_indicators + model["intercept"]
 
 
 def _centred(rows: TaskRows) -> tuple[np.ndarray, _OneHot]:
@@ -97,7 +100,8 @@ def _centred(rows: TaskRows) -> tuple[np.ndarray, _OneHot]:
 
 
 def _model(rows: TaskRows, centre: np.ndarray, weights: np.ndarray) -> Arrays:
-    return {"centre": centre, "weights": weights[1:], "intercept": weights[0], "categories": np.array(rows.categories, int)}
+    categories = np.array(rows.categories, int)
+    return {"centre": centre, "weights": weights[1:], "intercept": weights[0], "categories": categories}
 
 
 def _preconditioner(of_numbers: np.ndarray, of_indicators: np.ndarray | float) -> Callable:

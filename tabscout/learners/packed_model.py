@@ -26,7 +26,10 @@ class PackedEncoding(NamedTuple):
 
     def apply(self, rows: pa.Table) -> np.ndarray:
         cells = as_matrix(rows["nums"]).T
-        columns = [(np.where(np.isnan(cells[no]), fill, cells[no]) - centre) / scale for no, fill, centre, scale in self.numbers]
+        columns = [
+            (np.where(np.isnan(cells[place]), fill, cells[place]) - centre) / scale
+            for place, fill, centre, scale in self.numbers
+        ]
         for place, fill, categories in self.texts:
             texts = pc.list_element(rows["txts"], place).fill_null(fill)
             columns.append(pc.index_in(texts, pa.array(categories, texts.type)).fill_null(-1).to_numpy())
@@ -52,7 +55,7 @@ class PackedModel:
     def importances(self) -> list[tuple[bool, int, str | None, float]]:
         """``(numeric, place, category, importance)``: shares of the split gain, or mean absolute coefficients."""
         features = [(True, place, None) for place, *_ in self.encoding.numbers]
-        features += [(False, place, category) for place, _, categories in self.encoding.texts for category in categories]
+        features += [(False, place, category) for place, _, known in self.encoding.texts for category in known]
         is_linear = "gain" not in self.arrays
         weights = np.abs(self.arrays["weights"]).mean(axis=1) if is_linear else gain_shares(self.arrays, len(features))
         return [(*feature, weight) for feature, weight in zip(features, weights.tolist())]

@@ -114,7 +114,7 @@ class Encoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def as_array(self) -> Column:
         """The coded features. Without any there is a single 0, because learners need a column."""
-        cells = [*(coding.column() for coding in self.numbers), *(F.coalesce(slot, F.lit(-1)) for slot in self._slots())]
+        cells = [coding.column() for coding in self.numbers] + [F.coalesce(slot, F.lit(-1)) for slot in self._slots()]
         return F.array(*cells or [F.lit(0)]).cast("array<double>")
 
     def _slots(self) -> list[Column]:

@@ -46,7 +46,8 @@ def importance_variance(corpus: Corpus, columns: DataFrame) -> DataFrame:
 
 def _cuts(corpus: Corpus) -> DataFrame:
     """The ``cuts`` of every column with numbers. They follow from the counts of its values, and not from row ids."""
-    ranked = with_running_total(corpus.numbers().groupBy(*COLUMN, "value").count(), COLUMN, ["value"], "count", corpus.hot)
+    counts = corpus.numbers().groupBy(*COLUMN, "value").count()
+    ranked = with_running_total(counts, COLUMN, ["value"], "count", corpus.hot)
     cuts = [F.expr(f"max(if(before * {CUTS} <= total * {step}, value, NULL))") for step in range(CUTS)]
     return ranked.groupBy(COLUMN).agg(F.array(*cuts).alias("cuts"))
 

@@ -75,9 +75,10 @@ class HotKeys:
 
 
 def matrix_cells(labels: DataFrame, by: Sequence[str], row: str, column: str) -> DataFrame:
-    """The cells of each group's square matrix over its distinct labels ``row``. A large one is made in bands of rows."""
+    """The cells of each group's square matrix over its distinct labels ``row``. A large one is made in bands."""
     bands = F.ceil(F.count("*").over(Window.partitionBy(*by)) / MATRIX_ROWS_PER_SALT)
     labels = labels.select(*by, row, bands.alias("_bands"))
     rows = labels.select(*by, row, F.pmod(F.xxhash64(row), F.col("_bands")).alias(SALT))
-    columns = labels.select(*by, F.col(row).alias(column), F.explode(F.sequence(F.lit(0), F.col("_bands") - 1)).alias(SALT))
+    every_band = F.explode(F.sequence(F.lit(0), F.col("_bands") - 1))
+    columns = labels.select(*by, F.col(row).alias(column), every_band.alias(SALT))
     return rows.repartition(task_count(labels.sparkSession), *by, SALT).join(columns, [*by, SALT]).drop(SALT)

@@ -50,13 +50,17 @@ def _stitched(lines: DataFrame, ends_in_quotes: Callable[[Column], Column]) -> D
     lines = lines.withColumns({"run": run, "stays_open": ends_in_quotes(F.concat(F.lit('"'), "line"))})
     in_run, in_file = _so_far(["file", "run"], "position"), _so_far(["file"], "run")
     lines = _accumulated(lines, in_run).withColumns(
-        {"ends_if_closed": F.count_if(~F.col("opens")).over(in_run), "ends_if_open": F.count_if(~F.col("stays_open")).over(in_run)}
+        {
+            "ends_if_closed": F.count_if(~F.col("opens")).over(in_run),
+            "ends_if_open": F.count_if(~F.col("stays_open")).over(in_run),
+        }
     )
     lines = materialize(lines)
 
     outcome = ("opens", "stays_open", "ends_if_closed", "ends_if_open")
     runs = lines.groupBy("file", "run").agg(*(F.max_by(name, "position").alias(name) for name in outcome))
-    runs = _accumulated(runs, in_file).withColumn("was_open", F.lag("opens", 1, False).over(Window.partitionBy("file").orderBy("run")))
+    was_open = F.lag("opens", 1, False).over(Window.partitionBy("file").orderBy("run"))
+    runs = _accumulated(runs, in_file).withColumn("was_open", was_open)
     ends = F.when(F.col("was_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
     runs = materialize(runs.withColumn("earlier", F.sum(ends).over(in_file) - ends))
     if not runs.groupBy("file").agg(F.max_by("opens", "run").alias("opens")).where("opens").isEmpty():

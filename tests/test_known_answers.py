@@ -13,7 +13,8 @@ from tests.support import NAN, at, records, write_table
 def write_corpus(folder, datasets: dict[int, tuple]) -> None:
     """Each dataset is ``(name, stated rows, target, rows)``, with a number column x and a text column y."""
     write_table(folder, "dataset_catalog", [(no, *entry[:3]) for no, entry in datasets.items()])
-    write_table(folder, "dataset_columns", [(no, *c) for no in datasets for c in ((0, "x", "real"), (1, "y", "nominal"))])
+    columns = ((0, "x", "real"), (1, "y", "nominal"))
+    write_table(folder, "dataset_columns", [(no, *column) for no in datasets for column in columns])
     rows = [(no, [{"num": x}, {"txt": y}], at(0)) for no, entry in datasets.items() for x, y in entry[3]]
     write_table(folder, "dataset_rows", [(row_id, *row) for row_id, row in enumerate(rows)])
 
@@ -75,7 +76,8 @@ def test_candidate_rows_are_filled_and_scaled_by_the_runs(spark, tmp_path):
 
 
 def test_ranking_metrics(spark, tmp_path):
-    write_archive(tmp_path, {1: 1.0, 2: 1.0}, [(1, "a", 0.9), (1, "b", 0.7), (1, "c", 0.5), (1, "d", 0.1), (2, "a", 0.5)])
+    scores = [(1, "a", 0.9), (1, "b", 0.7), (1, "c", 0.5), (1, "d", 0.1), (2, "a", 0.5)]
+    write_archive(tmp_path, {1: 1.0, 2: 1.0}, scores)
     logged = [(1, "a", 1.0), (1, "b", 3.0), (1, "c", 0.0), (1, "d", 2.0), (2, "a", 0.0)]
     write_table(tmp_path, "ranker_scores", [(no, "accurate", model, score) for no, model, score in logged])
     # The labels are 18, 14, 10 and 2, and the predicted order is b, d, a.
@@ -94,5 +96,6 @@ def test_sample_cap_draws_exactly_its_limit(spark, tmp_path):
 
 def test_a_table_of_copies_is_described_alike_with_and_without_row_ids(spark):
     table = spark.range(300_000).selectExpr("id AS row_id", "id % 2 AS a", "id % 3 AS b", "string(id % 2) AS y")
-    with_ids, without = records(describe(tables_as_corpus([(table, "y"), (table.drop("row_id"), "y")])).drop("dataset_id"))
+    corpus = tables_as_corpus([(table, "y"), (table.drop("row_id"), "y")])
+    with_ids, without = records(describe(corpus).drop("dataset_id"))
     assert with_ids == pytest.approx(without) and without["feature_importance_var"] == 0.25

@@ -147,7 +147,8 @@ def test_boosting_learns_a_rare_extreme_value(flag):
     x = np.random.default_rng(0).random((100_000, 1))
     x[:30] = flag
     block = {"x": x, "y": x[:, 0] + 100 * (x[:, 0] == flag), "row_id": np.arange(len(x))}
-    model = in_task.fit(Learner("boosting", "boosting", {"rounds": 10, "depth": 2, "rate": 0.5}), TaskRows(block), 0, 42)
+    learner = Learner("boosting", "boosting", {"rounds": 10, "depth": 2, "rate": 0.5})
+    model = in_task.fit(learner, TaskRows(block), 0, 42)
     assert in_task.score("boosting", model, x[28:32])[:, 0] == pytest.approx(block["y"][28:32], abs=0.5)
 
 
@@ -166,7 +167,8 @@ def test_coded_categories_count_as_their_indicators(name):
     codes = np.column_stack([np.digitize(RADIUS + X[:, 2], [0, 1, 2, 3]) - 1, np.arange(900) % 2])[:300]
     indicators = np.hstack([X[:300], codes[:, :1] == range(4), codes[:, 1:] == range(2)])
     learner = learners_for(n_classes)[name]
-    learner = learner._replace(params={key: 20 if key in ("trees", "rounds") else v for key, v in learner.params.items()})
+    fewer = {key: 20 for key in ("trees", "rounds") if key in learner.params}
+    learner = learner._replace(params=learner.params | fewer)
 
     def scores(x: np.ndarray, categories: list[int]) -> np.ndarray:
         rows = TaskRows({"x": x[:250], "y": TARGETS[n_classes][:250], "row_id": np.arange(250)}, categories=categories)

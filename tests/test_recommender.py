@@ -162,7 +162,8 @@ def test_recommend_csv_reads_quoted_breaks_and_repeated_names(spark, recommender
     path = tmp_path / "table.csv"
     path.write_text("y,x,y\n" + "".join(f'{no * no},"two\nlines {no % 2}",k\n' for no in range(8)))
     report = recommending.recommend_csv(spark, str(path), recommender, "y").first()
-    assert (report.task_type, report.summary.n_rows, report.n_unique_target, len(report.top_3)) == ("regression", 8, 8, 3)
+    assert (report.task_type, report.summary.n_rows, report.n_unique_target) == ("regression", 8, 8)
+    assert len(report.top_3) == 3
 
 
 def test_empty_tables_and_unknown_targets_are_rejected(spark, recommender):
