@@ -24,11 +24,15 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class Features:
-    """Features are hashed into ``2 ** bucket_bits`` buckets. N-grams include the blank at either end of a word."""
+    """Features are hashed into ``2 ** bucket_bits`` buckets. N-grams include the blank at either end of a word.
+
+    A word has some sixteen n-grams but starts only one pair, so a pair counts ``pair_weight`` times in the average.
+    """
 
     bucket_bits: int = 18
     min_gram: int = 2
     max_gram: int = 4
+    pair_weight: float = 4.0
 
 
 @dataclass(frozen=True)
@@ -162,7 +166,8 @@ def _hashed(texts: pa.Array, features: Features) -> _Hashed:
 def _bag(text: str, features: Features) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a text, and the share of its features that fall into each."""
     hashed = _hashed(pa.array([text], pa.string()), features)
-    counts = np.concatenate([np.bincount(hashed.words.codes)[hashed.word_of_subword], np.ones(len(hashed.pairs))])
+    of_pairs = np.full(len(hashed.pairs), features.pair_weight)
+    counts = np.concatenate([np.bincount(hashed.words.codes)[hashed.word_of_subword], of_pairs])
     buckets, inverse = np.unique(np.concatenate([hashed.subwords, hashed.pairs]), return_inverse=True)
     return buckets, (np.bincount(inverse, counts) / max(counts.sum(), 1)).astype(np.float32)
 
@@ -173,7 +178,7 @@ def _scores(features: Features, margins: np.ndarray, prior: float, texts: pa.Arr
     def per_text(of_subwords: np.ndarray | None, of_pairs: np.ndarray | None) -> np.ndarray:
         of_words = np.bincount(hashed.word_of_subword, of_subwords)[hashed.words.codes]
         by_words = np.bincount(hashed.text_of_word, of_words, len(texts))
-        return by_words + np.bincount(hashed.text_of_pair, of_pairs, len(texts))
+        return by_words + features.pair_weight * np.bincount(hashed.text_of_pair, of_pairs, len(texts))
 
     margin = per_text(margins[hashed.subwords], margins[hashed.pairs]) / np.maximum(per_text(None, None), 1) + prior
     return pa.array(np.exp(-np.logaddexp(0, -margin)))

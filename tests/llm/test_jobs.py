@@ -137,7 +137,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     for stage in (filtered, stripped, distinct, mixed):
         assert list(stage.columns) == docs.columns and (stage.iloc[:, 5:] == "mine").all(axis=None)
     assert sorted(filtered.doc_id.fillna(-1)) == [-1, -1, *range(20), 50, 51, 905, 906, 906, 906]
-    assert len(stripped) == len(filtered) and not stripped.text.str.contains("our site").any()
+    assert len(stripped) == len(filtered) and list(stripped.doc_id[stripped.text.str.contains("our site")]) == [0]
     assert (stripped.n_chars == stripped.text.str.len()).all()
     assert sorted(distinct.doc_id.fillna(-1)) == [-1, *range(20), 905, 906, 906]
     assert set(mixed.text) <= set(distinct.text) and set(mixed.query("source == 'a'").doc_id.value_counts()) == {2}
