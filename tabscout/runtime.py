@@ -63,6 +63,17 @@ def new_shared_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{__package__}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A ``new_shared_folder`` that is removed again, with whatever the enclosed code wrote into it."""
+    folder = new_shared_folder(spark)
+    try:
+        yield folder
+    finally:
+        files, path = locate(spark, folder)
+        files.delete(path, True)
+
+
 def locate(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location, which may lie on any store that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
