@@ -50,6 +50,10 @@ def text_at(col_no: Column) -> Column:
     return F.get("txts", col_no)
 
 
+def labels_at(col_no: Column, numeric: Column) -> dict[str, Column]:
+    return {"label_number": F.when(numeric, number_at(col_no)), "label_text": F.when(~numeric, text_at(col_no))}
+
+
 @dataclass(frozen=True)
 class Corpus:
     """The columns and rows of any number of datasets.
@@ -81,7 +85,7 @@ class Corpus:
     @cached_property
     def targets(self) -> DataFrame:
         """``target_summary``, computed once."""
-        return materialize(target_summary(self))
+        return materialize(target_summary(self.columns, self.with_labels()))
 
     def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows with facts about their dataset or its columns, without sending a dataset to one task.
@@ -131,10 +135,7 @@ class Corpus:
     def with_labels(self) -> DataFrame:
         """The rows of the datasets that have a target, with its cell as ``label_number`` or ``label_text``."""
         target = self.columns.where("is_target").select("dataset_id", "col_no", is_numeric().alias("numeric"))
-        labels = {
-            "label_number": F.when(F.col("numeric"), number_at(F.col("col_no"))),
-            "label_text": F.when(~F.col("numeric"), text_at(F.col("col_no"))),
-        }
+        labels = labels_at(F.col("col_no"), F.col("numeric"))
         return self.attach(self.rows, target).withColumns(labels).drop("col_no", "numeric")
 
     def labelled(self) -> DataFrame:
@@ -228,15 +229,15 @@ def column_stats(corpus: Corpus) -> DataFrame:
     return declared_stats(cell_totals(corpus.rows), corpus.columns)
 
 
-def label_counts(corpus: Corpus) -> DataFrame:
-    """``n_rows`` per dataset and target value. Unlabelled rows count under a null label."""
-    return corpus.with_labels().groupBy("dataset_id", *LABEL).agg(F.count("*").alias("n_rows"))
+def label_counts(labels: DataFrame) -> DataFrame:
+    """``n_rows`` per dataset and target value of rows ``with_labels``. Unlabelled rows count under a null label."""
+    return labels.groupBy("dataset_id", *LABEL).agg(F.count("*").alias("n_rows"))
 
 
-def target_summary(corpus: Corpus) -> DataFrame:
+def target_summary(columns: DataFrame, labels: DataFrame) -> DataFrame:
     """The task, completeness, range and class balance of every dataset that has a target."""
     class_size = F.when(has_label(), F.col("n_rows"))
-    counts = label_counts(corpus).groupBy("dataset_id")
+    counts = label_counts(labels).groupBy("dataset_id")
     summary = counts.agg(
         F.sum("n_rows").alias("n_rows"),
         or_zero(F.sum(class_size)).alias("labelled_rows"),
@@ -246,7 +247,7 @@ def target_summary(corpus: Corpus) -> DataFrame:
         F.min("label_number").alias("min_label"),
         F.max("label_number").alias("max_label"),
     )
-    target = corpus.columns.where("is_target").select("dataset_id", F.col("column_name").alias("target"), "data_type")
+    target = columns.where("is_target").select("dataset_id", F.col("column_name").alias("target"), "data_type")
     return (
         summary.join(target, "dataset_id")
         .withColumn("missing_targets", F.col("n_rows") - F.col("labelled_rows"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscout.functions.values import or_zero, snap_to_zero
-from tabscout.operators.corpus import Corpus, is_number, number_at
+from tabscout.operators.corpus import Corpus, is_number
 from tabscout.operators.skew import matrix_cells
 from tabscout.runtime import ship_package
 
@@ -25,19 +25,15 @@ _PAIR = ("dataset_id", "place_a", "place_b")
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
 
 
-def covariance_summary(corpus: Corpus, columns: DataFrame) -> DataFrame:
-    """The mean absolute correlation and first two explained-variance ratios of the mean-filled ``columns``.
+def covariance_summary(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The mean absolute correlation and first two explained-variance ratios of each dataset's numbers ``x``.
 
-    ``columns`` are varying rows of ``column_stats``. Datasets with fewer than two of them have no row.
+    These are centred and divided by the ``span`` in its ``layout``. Datasets with fewer than two have no row.
     """
-    ship_package(corpus.spark)
-    described = F.struct("col_no", "mean", (F.col("max_value") - F.col("min_value")).alias("span"))
-    layout = columns.groupBy("dataset_id").agg(F.sort_array(F.collect_list(described)).alias("layout"))
-    layout = layout.where(F.size("layout") > 1)
-    centred = F.transform("layout", lambda column: or_zero((number_at(column.col_no) - column.mean) / column.span))
+    ship_package(rows.sparkSession)
     triangles = (
-        corpus.attach(corpus.rows, layout)
-        .select("dataset_id", centred.alias("x"))
+        rows.select("dataset_id", "x")
+        .where(F.size("x") > 1)
         .sortWithinPartitions("dataset_id")
         .mapInArrow(_product_sums, "dataset_id bigint, triangle array<double>")
         .select("dataset_id", F.posexplode("triangle").alias("cell", "product"))
@@ -47,7 +43,7 @@ def covariance_summary(corpus: Corpus, columns: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("cell", "product"))).product.alias("triangle"))
     )
     summarize = F.pandas_udf(_spectra, "correlation double, first double, second double")
-    summaries = triangles.join(layout, "dataset_id").withColumn("summary", summarize("triangle", "layout.span"))
+    summaries = triangles.join(layouts, "dataset_id").withColumn("summary", summarize("triangle", "layout.span"))
     return summaries.select(
         "dataset_id",
         F.col("summary.correlation").alias("mean_abs_correlation"),

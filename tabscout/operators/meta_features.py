@@ -7,14 +7,14 @@ Every function returns one row per dataset that has a varying feature.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscout.functions.targets import task_type
 from tabscout.functions.values import snap_to_zero
-from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_numeric
+from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_numeric, labels_at, number_at, target_summary
 from tabscout.operators.correlation import covariance_summary
-from tabscout.operators.shallow_tree import importance_variance
+from tabscout.operators.shallow_tree import bin_of, importance_variance, quantile_cuts
 from tabscout.runtime import concurrently, materialize
 from tabscout.settings import META_FEATURES, TOLERANCE
 
@@ -27,17 +27,28 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
     """``task_type`` and all meta-features. ``with_tree=False`` leaves out the only one that fits a model.
 
     A dataset without a target is treated as if it had a constant numeric one.
+
+    The rows are read three times, for the columns' totals, the counts of their values and ``_laid_out``. Only the last
+    joins them with anything, so they are shuffled at most once.
     """
-    concurrently(corpus.spark, [lambda: corpus.stats, lambda: corpus.targets])
+    counts, _ = concurrently(corpus.spark, [lambda: materialize(_value_counts(corpus)), lambda: corpus.stats])
     numeric = _numeric_features(corpus)
-    # Within one plan, the measures that join the rows share a single shuffle of them.
-    parts = [measure(corpus, numeric) for measure in (_moments, _entropy, covariance_summary)]
-    measured = _beside_shape(corpus, *parts)
-    if with_tree:
-        steps = [lambda: materialize(measured), lambda: materialize(importance_variance(corpus, numeric))]
-        measured, fitted = concurrently(corpus.spark, steps)
-        measured = measured.join(fitted, "dataset_id", "left").fillna(0.0)
-    described = measured.join(corpus.targets, "dataset_id", "left")
+
+    def from_counts() -> DataFrame:
+        cells = corpus.hot.join(counts, numeric, COLUMN, "value")
+        return materialize(_beside_shape(corpus, _moments(corpus, cells), _entropy(counts, numeric)))
+
+    def from_rows() -> list[DataFrame]:
+        layouts = materialize(_layouts(corpus, counts if with_tree else None))
+        rows = materialize(_laid_out(corpus, layouts))
+        targets = materialize(target_summary(corpus.columns, rows))
+        steps = [lambda: materialize(covariance_summary(rows, layouts))]
+        if with_tree:
+            steps.append(lambda: materialize(importance_variance(corpus, rows, targets)))
+        return [targets, *concurrently(corpus.spark, steps)]
+
+    measured, (targets, *parts) = concurrently(corpus.spark, [from_counts, from_rows])
+    described = _beside(measured, *parts).join(targets, "dataset_id", "left")
     described = described.withColumns(
         {
             "task_type": F.coalesce("task_type", task_type(F.lit(True), F.lit(1), F.col("n_samples"))),
@@ -68,22 +79,25 @@ def shape(corpus: Corpus) -> DataFrame:
 
 def moments(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean variance, bias-corrected skewness and kurtosis, and the share of z-score outliers."""
-    return _beside_shape(corpus, _moments(corpus, _numeric_features(corpus)))
+    cells = corpus.numbers_of(_numeric_features(corpus)).withColumn("copies", F.lit(1))
+    return _beside_shape(corpus, _moments(corpus, cells))
 
 
 def entropy(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean entropy of the numeric features, in bits."""
-    return _beside_shape(corpus, _entropy(corpus, _numeric_features(corpus)))
+    return _beside_shape(corpus, _entropy(corpus.numbers().withColumn("copies", F.lit(1)), _numeric_features(corpus)))
 
 
 def covariation(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean absolute correlation and the variance that two principal components explain."""
-    return _beside_shape(corpus, covariance_summary(corpus, _numeric_features(corpus)))
+    layouts = _layouts(corpus)
+    return _beside_shape(corpus, covariance_summary(_laid_out(corpus, layouts), layouts))
 
 
 def importance_spread(corpus: Corpus) -> DataFrame:
     """``shape`` with the variance of a shallow tree's feature importances."""
-    return _beside_shape(corpus, importance_variance(corpus, _numeric_features(corpus)))
+    rows = materialize(_laid_out(corpus, _layouts(corpus, _value_counts(corpus))).drop("x"))
+    return _beside_shape(corpus, importance_variance(corpus, rows, materialize(target_summary(corpus.columns, rows))))
 
 
 def readable_profile(described: DataFrame) -> DataFrame:
@@ -102,26 +116,58 @@ def _numeric_features(corpus: Corpus) -> DataFrame:
     return varying_features(corpus).where(is_numeric()).drop("column_name")
 
 
+def _value_counts(corpus: Corpus) -> DataFrame:
+    return corpus.numbers().groupBy(*COLUMN, "value").agg(F.count("*").alias("copies"))
+
+
+def _layouts(corpus: Corpus, counts: DataFrame | None = None) -> DataFrame:
+    """A row per dataset with its ``target`` and the ``layout`` of its numeric features, with cuts from ``counts``."""
+    columns = corpus.stats.where(F.col("is_target") | (F.col("varying") & is_numeric()))
+    if counts is None:
+        columns = columns.withColumn("cuts", F.lit(None).cast("array<double>"))
+    else:
+        columns = columns.join(quantile_cuts(counts, corpus.hot), COLUMN, "left")
+    feature = F.struct("col_no", "mean", _span().alias("span"), "cuts")
+    return columns.groupBy("dataset_id").agg(
+        F.sort_array(F.collect_list(F.when(is_feature(), feature))).alias("layout"),
+        F.max(F.when(F.col("is_target"), F.struct("col_no", is_numeric().alias("numeric")))).alias("target"),
+    )
+
+
+def _laid_out(corpus: Corpus, layouts: DataFrame) -> DataFrame:
+    """Each row's label and its filled numeric features: centred and scaled in ``x``, and as the tree's ``bins``."""
+    filled = F.transform("layout", lambda column: F.coalesce(number_at(column.col_no), column.mean))
+    columns = labels_at(F.col("target.col_no"), F.col("target.numeric")) | {
+        "x": F.zip_with(filled, "layout", lambda value, column: (value - column.mean) / column.span),
+        "bins": F.zip_with(filled, "layout", lambda value, column: bin_of(value, column.cuts)),
+    }
+    return corpus.attach(corpus.rows, layouts).withColumns(columns).select("dataset_id", "row_id", *columns)
+
+
+def _span() -> Column:
+    return F.col("max_value") - F.col("min_value")
+
+
+def _beside(first: DataFrame, *parts: DataFrame) -> DataFrame:
+    return reduce(lambda left, part: left.join(part, "dataset_id", "left"), parts, first).fillna(0.0)
+
+
 def _beside_shape(corpus: Corpus, *parts: DataFrame) -> DataFrame:
-    return reduce(lambda left, part: left.join(part, "dataset_id", "left"), parts, shape(corpus)).fillna(0.0)
+    return _beside(shape(corpus), *parts)
 
 
-def _moments(corpus: Corpus, columns: DataFrame) -> DataFrame:
+def _moments(corpus: Corpus, cells: DataFrame) -> DataFrame:
+    """``cells`` are the ``copies`` of each ``value`` of the numeric features, beside their ``column_stats``."""
     n = F.col("n_rows").cast("double")
     present = F.col("non_null")
     span = F.col("span")
-    columns = columns.withColumns(
-        {
-            "span": F.col("max_value") - F.col("min_value"),
-            "reach": (OUTLIER_DEVIATIONS + TOLERANCE) * F.sqrt(F.col("variance") * (present - 1) / (n - 1)),
-        }
-    )
+    reach = (OUTLIER_DEVIATIONS + TOLERANCE) * F.sqrt(F.col("variance") * (present - 1) / (n - 1))
     # Filled cells lie on the mean and add nothing. Dividing by the span keeps the powers within range.
     deviation = F.col("value") - F.col("mean")
-    cells = corpus.numbers_of(columns).withColumns({"d": deviation / span, "far": F.abs(deviation) > F.col("reach")})
+    cells = cells.withColumns({"span": _span(), "d": deviation / _span(), "far": F.abs(deviation) > reach})
     powers = cells.groupBy(*COLUMN, "n_rows", "non_null", "span").agg(
-        *[F.expr(f"avg({' * '.join('d' * power)}) AS d{power}") for power in (1, 2, 3, 4)],
-        F.count_if("far").alias("outliers"),
+        *[F.expr(f"sum(copies * {' * '.join('d' * power)}) / sum(copies) AS d{power}") for power in (1, 2, 3, 4)],
+        F.expr("sum(if(far, copies, 0)) AS outliers"),
     )
     # d1 is the rounding error of the mean, which matters for huge values with a small spread.
     d1, d2, d3, d4 = (F.col(f"d{power}") for power in (1, 2, 3, 4))
@@ -146,13 +192,11 @@ def _moments(corpus: Corpus, columns: DataFrame) -> DataFrame:
     return means.join(sizes, "dataset_id").withColumn("outlier_percentage", share).drop("outliers", "cells")
 
 
-def _entropy(corpus: Corpus, columns: DataFrame) -> DataFrame:
+def _entropy(cells: DataFrame, columns: DataFrame) -> DataFrame:
     filled = columns.select(*COLUMN, "mean", F.col("n_rows") - F.col("non_null"))
     share = F.col("copies") / F.col("n_rows")
     return (
-        corpus.numbers()
-        .withColumn("copies", F.lit(1))
-        .union(filled)
+        cells.union(filled)
         .groupBy(*COLUMN, F.rint(F.col("value") * ENTROPY_STEPS))
         .agg(F.sum("copies").alias("copies"))
         # Equally common values add the same amount, and n rows allow only about √n different counts.

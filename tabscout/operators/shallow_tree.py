@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.functions.targets import is_classification
-from tabscout.operators.corpus import COLUMN, LABEL, Corpus, number_at
+from tabscout.operators.corpus import COLUMN, LABEL, Corpus, has_label
 from tabscout.operators.ordering import with_running_total
+from tabscout.operators.skew import HotKeys
 from tabscout.runtime import materialize
 
 DEPTH = 3
@@ -22,14 +23,31 @@ CUTS = 16
 TARGET_STEPS = 2**20
 
 
-def importance_variance(corpus: Corpus, columns: DataFrame) -> DataFrame:
+def quantile_cuts(counts: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ``cuts`` of every column, from the ``copies`` of each ``value``. Row ids play no part."""
+    ranked = with_running_total(counts, COLUMN, ["value"], "copies", hot)
+    cuts = [F.expr(f"max(if(before * {CUTS} <= total * {step}, value, NULL))") for step in range(CUTS)]
+    return ranked.groupBy(COLUMN).agg(F.array(*cuts).alias("cuts"))
+
+
+def bin_of(value: Column, cuts: Column) -> Column:
+    return _count_below(value, cuts, 0, CUTS).cast("tinyint")
+
+
+def importance_variance(corpus: Corpus, binned: DataFrame, targets: DataFrame) -> DataFrame:
     """The population variance of the tree's feature importances, for the datasets whose tree has a split.
 
-    ``columns`` are the varying numeric rows of ``column_stats``; their gaps are filled with the mean.
+    ``binned`` has each row's label and the ``bins`` of its features, and ``targets`` is the ``target_summary``.
     """
-    described = F.sort_array(F.collect_list(F.struct("col_no", "mean", "cuts"))).alias("layout")
-    layout = columns.join(_cuts(corpus), COLUMN).groupBy("dataset_id").agg(described).where(F.size("layout") > 1)
-    rows = materialize(_binned_rows(corpus, layout)).withColumn("node", F.lit(0))
+    share = (F.col("label_number") - F.col("min_label")) / (F.col("max_label") - F.col("min_label"))
+    usable = binned.where(has_label() & (F.size("bins") > 1))
+    rows = corpus.attach(usable, targets.where(F.col("n_unique") > 1)).withColumns(
+        {
+            "class": F.when(is_classification(), F.xxhash64(*LABEL)).otherwise(0),
+            "weight": F.when(is_classification(), 1.0).otherwise(F.rint(share * TARGET_STEPS)),
+            "node": F.lit(0),
+        }
+    )
     levels = []
     for level in range(DEPTH - 1):
         levels.append(materialize(_best_splits(rows, 2**level)))
@@ -37,34 +55,10 @@ def importance_variance(corpus: Corpus, columns: DataFrame) -> DataFrame:
     levels.append(_best_splits(rows, 2 ** (DEPTH - 1)))
 
     splits = reduce(DataFrame.union, levels).select("dataset_id", F.inline(F.array_compact("splits")))
-    gains = splits.groupBy("dataset_id", "feature").agg(F.sum("gain").alias("gain"))
-    concentration = gains.groupBy("dataset_id").agg((F.sum(F.col("gain") ** 2) / F.sum("gain") ** 2).alias("squares"))
-    widths, width = columns.groupBy("dataset_id").count(), F.col("count")
-    variance = F.greatest((F.col("squares") * width - 1) / width**2, F.lit(0.0))
-    return concentration.join(widths, "dataset_id").select("dataset_id", variance.alias("feature_importance_var"))
-
-
-def _cuts(corpus: Corpus) -> DataFrame:
-    """The ``cuts`` of every column with numbers. They follow from the counts of its values, and not from row ids."""
-    counts = corpus.numbers().groupBy(*COLUMN, "value").count()
-    ranked = with_running_total(counts, COLUMN, ["value"], "count", corpus.hot)
-    cuts = [F.expr(f"max(if(before * {CUTS} <= total * {step}, value, NULL))") for step in range(CUTS)]
-    return ranked.groupBy(COLUMN).agg(F.array(*cuts).alias("cuts"))
-
-
-def _binned_rows(corpus: Corpus, layout: DataFrame) -> DataFrame:
-    """Labelled rows as ``class``, ``weight`` and ``bins``, the number of cuts below each feature's value."""
-    facts = layout.join(corpus.targets.where(F.col("n_unique") > 1), "dataset_id")
-    filled = F.transform("layout", lambda column: F.coalesce(number_at(column.col_no), column.mean))
-    share = (F.col("label_number") - F.col("min_label")) / (F.col("max_label") - F.col("min_label"))
-    bins = F.zip_with(filled, "layout", lambda x, column: _count_below(x, column.cuts, 0, CUTS).cast("tinyint"))
-    return corpus.attach(corpus.labelled(), facts).select(
-        "dataset_id",
-        "row_id",
-        F.when(is_classification(), F.xxhash64(*LABEL)).otherwise(0).alias("class"),
-        F.when(is_classification(), 1.0).otherwise(F.rint(share * TARGET_STEPS)).alias("weight"),
-        bins.alias("bins"),
-    )
+    gains = splits.groupBy("dataset_id", "width", "feature").agg(F.sum("gain").alias("gain"))
+    squares, width = F.sum(F.col("gain") ** 2) / F.sum("gain") ** 2, F.max("width")
+    variance = F.greatest((squares * width - 1) / width**2, F.lit(0.0))
+    return gains.groupBy("dataset_id").agg(variance.alias("feature_importance_var"))
 
 
 def _count_below(value: Column, cuts: Column, least: int, most: int) -> Column:
@@ -80,8 +74,9 @@ def _count_below(value: Column, cuts: Column, least: int, most: int) -> Column:
 def _best_splits(rows: DataFrame, n_nodes: int) -> DataFrame:
     """Per dataset, ``splits[node]``: the best ``(gain, feature, cut)``, or null where no cut helps."""
     per_class = (
-        rows.select("dataset_id", "node", "class", "weight", F.posexplode("bins").alias("feature", "bin"))
-        .groupBy("dataset_id", "node", "feature", "class")
+        rows.withColumn("width", F.size("bins"))
+        .select("dataset_id", "width", "node", "class", "weight", F.posexplode("bins").alias("feature", "bin"))
+        .groupBy("dataset_id", "width", "node", "feature", "class")
         .agg(
             F.sum("weight").alias("w"),
             F.count("*").alias("n"),
@@ -93,12 +88,13 @@ def _best_splits(rows: DataFrame, n_nodes: int) -> DataFrame:
         f"try_divide(sum(w{cut} * w{cut}), sum(n{cut})) + try_divide(sum(pow(w - w{cut}, 2)), sum(n) - sum(n{cut}))"
         for cut in range(CUTS)
     ]
-    per_feature = per_class.groupBy("dataset_id", "node", "feature").agg(
+    per_feature = per_class.groupBy("dataset_id", "width", "node", "feature").agg(
         F.array(*map(F.expr, purities)).alias("purities"), F.expr("sum(w * w) / sum(n) AS unsplit")
     )
     best = F.array_max("purities")
     unsplit = F.col("unsplit")
-    split = F.struct((best - unsplit).alias("gain"), "feature", (F.array_position("purities", best) - 1).alias("cut"))
+    cut = F.array_position("purities", best) - 1
+    split = F.struct((best - unsplit).alias("gain"), "feature", cut.alias("cut"), "width")
     useful = per_feature.where(best > unsplit * (1 + 1e-12)).select("dataset_id", "node", split.alias("split"))
     by_node = [F.max(F.when(F.col("node") == node, F.col("split"))) for node in range(n_nodes)]
     return useful.groupBy("dataset_id").agg(F.array(*by_node).alias("splits"))

@@ -29,7 +29,8 @@ def corpus_meta_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def target_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each dataset's task, and how complete and balanced its target is."""
-    return target_summary(read_corpus(spark, data_dir)).select(
+    corpus = read_corpus(spark, data_dir)
+    return target_summary(corpus.columns, corpus.with_labels()).select(
         "dataset_id", "target", "task_type", "labelled_rows", "missing_targets", "n_unique", "class_balance"
     )
 
