@@ -16,7 +16,8 @@ def text_of(column: str = "text") -> Column:
 
 def digest_of(text: Column) -> Column:
     """16 bytes that stand for a text in joins, where ids can't because they may be null or repeated."""
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+    # A key that is known not to be null gets no inferred filter, so two joins on it can share one shuffle.
+    return F.coalesce(F.substring(F.unhex(F.sha2(text, 256)), 1, 16), F.lit(b""))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

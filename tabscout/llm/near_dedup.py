@@ -50,8 +50,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     copied = _classes(docs, minhash).where((F.col("n_shingles") > 0) & (F.col("is_linked") | (F.col("n_rows") > 1)))
     copied = Lookup(copied.select("digest", "n_rows", "component_id", "leads"), ["digest"], demand="n_rows")
     marked = copied.attach(_with_digest(docs), "row.doc_id", "left")
-    leaders = marked.where(F.col("leads") & F.col("row.doc_id").eqNullSafe(F.col("component_id")))
-    return marked.where(F.col("leads").isNull()).union(leaders.dropDuplicates(["digest"])).select("row.*")
+    # As a plain equality the comparison of ids would become a join key, and cost the two parts their shared shuffle.
+    is_leader = F.col("leads") & F.col("row.doc_id").eqNullSafe(F.col("component_id"))
+    role = F.when(F.col("leads").isNull(), "alone").when(is_leader, "leader")
+    alone, leaders = marked.where(role == "alone"), marked.where(role == "leader").dropDuplicates(["digest"])
+    return alone.union(leaders).select("row.*")
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:
