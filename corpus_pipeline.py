@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscout.llm.bpe import ByteBPE, encode_and_decode
-from tabscout.llm.documents import WORD, shielded, text_of
+from tabscout.llm.documents import WORD, text_of
 from tabscout.llm.jobs import read_documents, training_mix
 from tabscout.llm.line_dedup import drop_recurring_lines
 from tabscout.llm.mixing import take_mix
@@ -27,7 +27,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each line stays in the first document that has it. Otherwise an article with many edited copies would vanish
     here altogether, before the next stage could keep one of them.
     """
-    cleaned = drop_recurring_lines(shielded(docs, "doc_id", "text"), keep_first=True)
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"), keep_first=True)
     cleaned = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(WORD))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cleaned.select(row.alias("row")).select("row.*")
