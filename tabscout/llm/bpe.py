@@ -175,7 +175,9 @@ class ByteBPE:
 def encode_texts(docs: DataFrame, tokenizer: ByteBPE) -> DataFrame:
     """Add ``token_ids``, without a shuffle. A null or empty text has none.
 
-    No token is added or cut off, and an added token such as ``<|endoftext|>`` inside a text gets its own id.
+    No token is added, none is cut off however long the text, and an added token such as ``<|endoftext|>`` inside a
+    text gets its own id. Repeated rows get equal results, an empty table gives none, and other columns are carried
+    along unless the result has their name.
     """
     return map_texts(docs, "token_ids", tokenizer.encode, TOKEN_IDS, ENCODE_SLICE_BYTES)
 

@@ -95,7 +95,11 @@ def train_classifier(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability of label 1, without a shuffle. A text without words gets the model's prior."""
+    """Add ``score``, the probability of label 1, without a shuffle.
+
+    A null text or one without words gets the model's prior, and a long one is scored whole. Repeated rows get equal
+    results, an empty table gives none, and other columns are carried along unless the result has their name.
+    """
     # The output layer is linear, so it is applied to each vector once rather than to each text's average.
     contrast = np.array([-1, 1], np.float32)
     margins, prior = model.vectors @ (model.output @ contrast), float(model.bias @ contrast)

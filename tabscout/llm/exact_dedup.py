@@ -18,6 +18,8 @@ def mark_exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"]
 
     Null and empty texts are equal; nothing else is normalised. A null id stays only if its group has no other.
     Rows that repeat both the text and the id that stays are the same document: all count, and all are marked kept.
+    Long texts are compared whole, an empty table gives no rows, and other columns are carried along unless a result
+    has their name.
     """
     winner = {"smallest": F.min, "largest": F.max}[keep]
     doc_id = F.col("row.doc_id")

@@ -47,7 +47,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     Coverage is the share of the template's words that were aligned with equal words. Spans count code points and
     exclude their end. Of overlapping matches, that with the best alignment score stays, then the better covered, then
-    the earlier template. A null or empty text has an empty list. There is no shuffle; the index travels with the tasks.
+    the earlier template. There is no shuffle; the index travels with the tasks.
+
+    A null or empty text has an empty list, and a long one is scanned whole. Repeated rows get equal results, an empty
+    table gives none, and other columns are carried along unless the result has their name.
     """
     return map_texts(docs, "license_matches", LicenseIndex(templates, min_coverage).scan, MATCHES)
 

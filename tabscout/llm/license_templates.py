@@ -1,5 +1,7 @@
 """The licence wordings that a scan looks for by default, under their SPDX identifiers."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -36,11 +38,8 @@ _NAMES = [
 
 # The conditions that Creative Commons licences combine, and the combinations and versions in use.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
-for _code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
-    _spelled = "-".join(_CONDITIONS[part] for part in _code.split("-"))
-    for _version, _title in (("3.0", _spelled.replace("NoDerivatives", "NoDerivs")), ("4.0", _spelled)):
-        _NAMES.append((f"CC-{_code}-{_version}", f"{{CC {_code} {_version}}}"))
-        _NAMES.append((f"CC-{_code}-{_version}", f"a Creative Commons {{{_title} {_version}}} License"))
+_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_VERSIONS = ("3.0", "4.0")
 
 # The standard texts and file headers, as their stewards publish them for reuse.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -78,8 +77,22 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 License as published by the Free Software Foundation, either version {%s} of the License, or (at your option) any
 {later} version."""
 
+
+def _creative_commons_names() -> Iterator[tuple[str, str]]:
+    for code, version in product(_COMBINATIONS, _VERSIONS):
+        title = "-".join(_CONDITIONS[part] for part in code.split("-"))
+        title = title if version >= "4" else title.replace("NoDerivatives", "NoDerivs")
+        yield f"CC-{code}-{version}", f"{{CC {code} {version}}}"
+        yield f"CC-{code}-{version}", f"a Creative Commons {{{title} {version}}} License"
+
+
+def _notices() -> Iterator[Template]:
+    for (spdx, name), verb in product([*_NAMES, *_creative_commons_names()], ("Licensed", "Released")):
+        yield Template(spdx, "notice", f"{verb} under {name}")
+
+
 TEMPLATES = (
-    *(Template(spdx, "notice", f"{verb} under {name}") for spdx, name in _NAMES for verb in ("Licensed", "Released")),
+    *_notices(),
     Template("LicenseRef-all-rights-reserved", "notice", "{All rights reserved}"),
     Template("Unlicense", "header", "This is free and {unencumbered} software released into the public domain."),
     Template("MIT", "text", _MIT),

@@ -48,6 +48,8 @@ def drop_recurring_lines(
 
     Copies of one text count once, so they don't turn each other into boilerplate, and neither do repeats inside
     a text. Lines without a word always stay. A null text stays null, and a text that loses all its lines is empty.
+    Lines and texts of any length are parsed whole. Repeated rows get equal results, an empty table gives none, and
+    other columns are carried along unless a result has their name.
     """
     lines = _parsed_lines(docs, tree)
     occurrences = materialize(lines.drop("tokens"))

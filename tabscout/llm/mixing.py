@@ -82,6 +82,8 @@ def mark_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Add a document's ``size`` in words, its ``source_size`` and ``target``, its ``copies`` and the words ``taken``.
 
     Null and empty texts have size 0. A source that the mix doesn't know has null figures and no copies.
+    Long texts count whole, a null id draws by its text, and repeated rows get equal results. An empty table gives no
+    rows, and other columns are carried along unless a result has their name.
     """
     schema = "mixed_source string, source_size bigint, target double, passes int, threshold bigint"
     quotas = F.broadcast(literal_frame(docs.sparkSession, mix.quotas, schema))

@@ -33,6 +33,8 @@ def mark_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     A row is kept if ``component_id`` is its own id. Texts without words, null ones included, are linked with nothing,
     not even with each other. Null ids rank last, so ``component_id`` is null only if the whole component has no id.
+    Long texts are compared whole. Repeated rows get equal results, an empty table gives none, and other columns are
+    carried along unless a result has their name.
     """
     classes = _classes(docs, minhash).select("digest", "n_rows", "n_shingles", "component_id")
     marked = Lookup(classes, ["digest"], demand="n_rows").attach(_with_digest(docs), "row.doc_id")
@@ -108,12 +110,10 @@ def _candidate_texts(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> L
 def _components(members: DataFrame, texts: Lookup, minhash: MinHash) -> Lookup:
     def confirmed(seats: DataFrame) -> Lookup:
         blocks = texts.attach(seats, "task").repartition(task_count(seats.sparkSession), "cell", "task")
-        links = blocks.drop("node").groupBy("cell", "task").applyInArrow(confirm, "node bigint, other bigint")
+        blocks = blocks.drop("node").groupBy("cell", "task")
+        links = blocks.applyInArrow(lambda block: minhash.confirm(block), "node bigint, other bigint")
         return connected_components(links)
 
-    def confirm(block):
-        return minhash.confirm(block)
-
     sizes = members.groupBy("cell").agg(_block_count().alias("blocks"), F.count("*").alias("size"))
     crowded = Lookup(sizes.where(F.col("blocks") > 1), ["cell"], demand="size")
     seats = crowded.attach(members, "node", "left_anti").select("cell", F.lit(0).cast("long").alias("task"), "node")

@@ -95,6 +95,9 @@ def judge_quality(
     A text is kept if it passes the base rules and some reference is within both limits, whatever its ``lang`` says.
     A distance that can't be judged is null and rejects nothing: below its minimum length, without any reference,
     and for words if ``lang`` names a language that has no reference.
+
+    Long texts are measured whole. Repeated rows get equal results, an empty table gives none, and other columns are
+    carried along unless a result has their name.
     """
     known = [reference.lang for reference in references]
     has_reference = F.col("lang").isNull() | F.col("lang").isin(known)

@@ -132,8 +132,11 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
     mixes letters and digits and has a random-looking window, with that ``alphabet`` and its highest ``entropy``, unless
     the allow-list excuses the string that it is part of. The allow-list never removes a pattern's match.
 
-    Spans count code points and exclude their ``end``; those of different kinds may overlap. A null or empty text has
-    an empty list. The secrets themselves are not copied into the result.
+    Spans count code points and exclude their ``end``; those of different kinds may overlap. The secrets themselves
+    are not copied into the result.
+
+    A null or empty text has an empty list, and a long one is scanned whole. Repeated rows get equal results, an empty
+    table gives none, and other columns are carried along unless the result has their name.
     """
     return map_texts(docs, "secrets", scanner.scan, SECRETS)
 

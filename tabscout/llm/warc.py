@@ -100,7 +100,8 @@ def write_archives(
 
     Of the pages that share a payload of at least ``min_revisit_bytes``, that with the smallest id, then URL, is the
     response and the others revisit it. Null ids rank last, and a row that is repeated whole repeats its record. Null
-    html is an empty payload, a null URL becomes ``about:blank``, and other columns are ignored.
+    html is an empty payload, a null URL becomes ``about:blank``, and other columns are ignored. Long pages are
+    written whole, and an empty table leaves an empty folder.
 
     Each non-empty partition becomes one file, which gets its name only when complete, so a retried task replaces it.
     """

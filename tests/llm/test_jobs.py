@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tabscout.llm import jobs, jobs_sql
 from tabscout.runtime import literal_frame
-from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, edited, prose, words_of
-from tests.support import assert_matches_sql, read_input
+from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, edited, prose, results, words_of
+from tests.support import assert_matches_sql, read_input, records
 
 JOBS = {
     job.__name__: job
@@ -142,3 +142,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert sorted(distinct.doc_id.fillna(-1)) == [-1, *range(20), 905, 906, 906]
     assert set(mixed.text) <= set(distinct.text) and set(mixed.query("source == 'a'").doc_id.value_counts()) == {2}
     assert sorted(encoded.doc_id.fillna(-1)) == sorted(mixed.doc_id.fillna(-1)) and encoded.round_trips.all()
+
+
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark):
+    docs, stages = documents(spark, ODD_ROWS, "dropped_lines", "copies", "token_ids"), dict(corpus_pipeline.STAGES)
+    results(stages["line_dedup"](spark, docs, ""), ODD_ROWS)
+    mixed = Counter((row["doc_id"], row["text"]) for row in results(stages["source_mix"](spark, docs, "")))
+    assert mixed and mixed <= Counter(row[:2] for row in ODD_ROWS * 2)
+    encoded = records(stages["bpe"](spark, docs, ""))
+    assert len(encoded) == len(ODD_ROWS) and all(row["round_trips"] for row in encoded)
+    assert {row["doc_id"] for row in encoded if not row["n_tokens"]} == {900, 901}
