@@ -1,6 +1,8 @@
 """From raw documents to the token ids of a training mix: filter, strip boilerplate, deduplicate, mix and encode.
 
-A stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+A stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, extra ones
+included and untouched, whatever their names. Any column may be null, texts are processed whole, and an empty table
+stays empty. Repeated rows are treated alike until the third stage leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,27 +27,32 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove recurring lines and bring ``n_chars`` up to date. A document that loses its last word by this goes.
 
     Each line stays in the first document that has it. Otherwise an article with many edited copies would vanish
-    here altogether, before the next stage could keep one of them.
+    here altogether, before the next stage could keep one of them. Rows that lose no line, such as those with a null
+    or empty text, are unchanged.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"), keep_first=True)
-    cleaned = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(WORD))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    is_whole = F.size("dropped_lines") == 0
+    n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return cleaned.where(is_whole | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of equal or similar texts."""
+    """Keep one row, that with the smallest id, of each group of equal or similar texts. Wordless rows stay."""
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target. A document that is taken twice has two equal rows."""
+    """Bring each source to its target. A document that is taken twice has two equal rows, and null is a source."""
     return take_mix(docs, training_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row of token ids per row of the mix. ``round_trips`` says whether they decode to the text again."""
+    """A row of token ids per row of the mix. ``round_trips`` says whether they decode to the text again.
+
+    A null or empty text has no ids.
+    """
     return encode_and_decode(docs, ByteBPE.load()).select(
         "doc_id",
         "lang",
