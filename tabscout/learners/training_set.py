@@ -24,7 +24,7 @@ MAX_TASK_ROWS = 2**15
 MAX_TASK_CELLS = 2**23
 # Short of that bound, rows are spread over up to so many partitions as long as each gets so many rows.
 # A task in Python costs far more than one in the JVM, so blocks are kept larger than MLlib's partitions.
-SPREAD_FOR_BLOCKS = {2: 2_000, 64: 16_000}
+SPREAD_FOR_BLOCKS = {64: 16_000}
 SPREAD_FOR_MLLIB = {8: 2_000, 64: 16_000}
 
 # Updates are replayed from the last cached state, and that state is rebuilt from the last checkpoint.
