@@ -9,7 +9,6 @@ from tabscout.llm.joins import Lookup
 from tabscout.llm.license_scan import scan_licenses
 from tabscout.llm.quality_rules import drop_low_quality
 from tabscout.llm.secret_scan import scan_secrets
-from tabscout.runtime import session_setting
 from tabscout.sources.tables import read_table
 
 
@@ -29,11 +28,11 @@ def test_row_by_row_operators_make_one_pass_without_a_shuffle(spark, small_dir,
     assert "Exchange" not in plan and plan.count("EvalPython") == python_steps
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("demand", ["count", None])
-def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark, demand):
-    rows = spark.range(30_000).selectExpr("id", "string(if(id % 3 = 0, -1, id % 1000)) AS key")
-    joined = Lookup(rows.groupBy("key").count(), ["key"], demand=demand).attach(rows.hint("merge"), "id")
-    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+@pytest.mark.usefixtures("without_broadcasts", "as_if_huge")
+class TestWithHotKeysAndNoBroadcast:
+    @pytest.mark.parametrize("demand", ["count", None])
+    def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(self, spark, demand):
+        rows = spark.range(30_000).selectExpr("id", "string(if(id % 3 = 0, -1, id % 1000)) AS key")
+        joined = Lookup(rows.groupBy("key").count(), ["key"], demand=demand).attach(rows, "id")
         shares = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("count") == 10_000)).collect()
-    assert sum(share for _, share in shares) == 10_000 and max(share for _, share in shares) <= 5_100
+        assert sum(share for _, share in shares) == 10_000 and max(share for _, share in shares) <= 5_100
