@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.operators.skew import HotKeys
@@ -15,9 +15,10 @@ ROW_BYTES = 64
 
 def measured(frame: DataFrame, size: Column) -> tuple[DataFrame, int]:
     """Compute ``frame`` once into the shared folder, and add up ``size`` over its rows on the way."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, F.sum(size).alias("total")))
-    return stored, observation.get["total"] or 0
+    observed = frame.observe("size", F.sum(size))
+    stored = materialize(observed)
+    # An ``Observation`` object would leave the session unserializable, which breaks MLlib's models in it.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("size").get(0) or 0
 
 
 class Lookup:

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tabscout.llm.bpe import ByteBPE, encode_and_decode
 from tabscout.llm.classifier import fit, score_quality
-from tabscout.llm.joins import Lookup
+from tabscout.llm.joins import ROW_BYTES, Lookup
 from tabscout.llm.license_scan import scan_licenses
 from tabscout.llm.quality_rules import drop_low_quality
 from tabscout.llm.secret_scan import scan_secrets
@@ -28,6 +30,13 @@ def test_row_by_row_operators_make_one_pass_without_a_shuffle(spark, small_dir,
     assert "Exchange" not in plan and plan.count("EvalPython") == python_steps
 
 
+def test_measuring_a_lookup_leaves_the_session_usable_for_mllib(spark):
+    rows = spark.range(9).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert Lookup(rows.select("label").distinct(), ["label"], extra_bytes=F.col("label")).bytes == 9 * ROW_BYTES + 36
+    assert Lookup(rows.where("label < 0").groupBy("label").count(), ["label"]).is_empty
+    assert len(LinearRegression().fit(rows).transform(rows).collect()) == 9
+
+
 @pytest.mark.usefixtures("without_broadcasts", "as_if_huge")
 class TestWithHotKeysAndNoBroadcast:
     @pytest.mark.parametrize("demand", ["count", None])
