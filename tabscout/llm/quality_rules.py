@@ -142,7 +142,8 @@ def _total(numbers: Column, kind: str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character takes less than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _base_measures(text: Column, words: Column) -> list[Column]:
@@ -172,20 +173,22 @@ def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Count in n log n steps. Windows are first sorted as numbers, a hash above a start, and the few ties as words."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", words[start], *(words[start + step] for step in range(1, REPEAT_WINDOW)))
+    def followers(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(1, REPEAT_WINDOW)]
+
+    def numbered(first: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, *followers(start)), 32) + start
 
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(window(start).alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", words[start], *followers(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return _total(steps, "long")
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    numbers = F.transform(firsts, lambda _, start: F.shiftleft(F.crc32(window(start).cast("binary")), 32) + start)
-    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    suspects = _with_twins(F.transform(firsts, numbered), lambda number: F.shiftright(number, 32))
     repeated = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect.words)
     return bind(F.sort_array(repeated.start), covered)
 
