@@ -28,15 +28,23 @@ class Lookup:
     are shuffled, and keys with more than half a task's share of the rows are salted. The result is the same.
 
     ``extra_bytes`` is the size of a row's columns of varying length. ``demand`` names a column that says how many
-    rows will ask for each key, which saves counting them.
+    rows will ask for each key, which saves counting them. ``shuffled`` rules the broadcast out, for a table that
+    is no smaller than the rows.
     """
 
     def __init__(
-        self, table: DataFrame, on: Sequence[str], *, extra_bytes: Column | int = 0, demand: str | None = None
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        *,
+        extra_bytes: Column | int = 0,
+        demand: str | None = None,
+        shuffled: bool = False,
     ) -> None:
         self.table, self.bytes = measured(table, F.lit(ROW_BYTES) + extra_bytes)
         self.on = list(on)
         self.demand = demand
+        self.shuffled = shuffled or self.bytes > MAX_BROADCAST_BYTES
 
     @property
     def is_empty(self) -> bool:
@@ -44,7 +52,7 @@ class Lookup:
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` with the table. The column ``spread_by`` should vary among the rows of one key."""
-        if self.bytes <= MAX_BROADCAST_BYTES:
+        if not self.shuffled:
             return rows.join(F.broadcast(self.table), self.on, how)
         key = F.xxhash64(*self.on)
         rows, table = rows.withColumns({"_key": key, "_spread": F.col(spread_by)}), self.table.withColumn("_key", key)
@@ -54,4 +62,4 @@ class Lookup:
     def _hot_keys(self, table: DataFrame) -> HotKeys:
         spark = table.sparkSession
         largest = table.select("_key", self.demand).orderBy(F.desc(self.demand)).take(2 * task_count(spark))
-        return HotKeys.of_sizes(spark, "_key", dict(largest), table.agg(F.sum(self.demand)).first()[0])
+        return HotKeys.of_sizes(spark, "_key", dict(largest), table.agg(F.sum(self.demand)).first()[0] or 0)

@@ -37,7 +37,7 @@ def mark_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     carried along unless a result has their name.
     """
     classes = _classes(docs, minhash).select("digest", "n_rows", "n_shingles", "component_id")
-    marked = Lookup(classes, ["digest"], demand="n_rows").attach(_with_digest(docs), "row.doc_id")
+    marked = Lookup(classes, ["digest"], demand="n_rows", shuffled=True).attach(_with_digest(docs), "row.doc_id")
     doc_id = F.col("row.doc_id")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(doc_id)
     marked = marked.withColumns({"component_id": component_id, "kept": doc_id.eqNullSafe(component_id)})
@@ -104,7 +104,7 @@ def _candidate_texts(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> L
     texts = Lookup(wanted, ["digest"], demand="n_rows").attach(rows, "doc_id")
     texts = texts.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     texts = texts.select("node", F.make_valid_utf8("text").alias("text")).distinct()
-    return Lookup(texts, ["node"], extra_bytes=F.octet_length("text"))
+    return Lookup(texts, ["node"], shuffled=True)
 
 
 def _components(members: DataFrame, texts: Lookup, minhash: MinHash) -> Lookup:
