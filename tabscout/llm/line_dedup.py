@@ -22,6 +22,7 @@ from tabscout.runtime import materialize
 WILDCARD = "<*>"
 _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*+"
 _IRREGULAR_SPACE = r"\s{2,}|[\x09-\x0D]"
+_BITMAP_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -98,15 +99,23 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.select("doc_id", "digest", "line_no", tokens, leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
 
 
+def _in_mixed_leaves(lines: DataFrame, occurrences: DataFrame, min_docs: int) -> DataFrame:
+    """At least the lines of the leaves that have several shapes and enough lines for a template.
+
+    They are picked without a shuffle, by a bitmap of fixed size. Leaves that slip through yield no constants.
+    """
+    word, bit = F.pmod(F.shiftright("leaf", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(leaf & 63))")
+    is_mixed = (F.count("*") >= min_docs) & (F.min("shape") != F.max("shape"))
+    mixed = occurrences.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed")
+    bitmap = materialize(mixed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return lines.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+
+
 def _generalised_shapes(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree, min_docs: int) -> Lookup:
-    """The template of each shape that is generalised. Tokens are fetched only for leaves that could hold one."""
-    leaves = occurrences.groupBy("leaf").agg(
-        F.count("*").alias("n_rows"), (F.min("shape") != F.max("shape")).alias("is_mixed")
-    )
-    mixed = Lookup(leaves.where(F.col("is_mixed") & (F.col("n_rows") >= min_docs)), ["leaf"], demand="n_rows")
+    """The template of each shape that is generalised."""
     tail = F.slice(F.split("tokens", " "), tree.leading_tokens + 1, F.octet_length("tokens"))
     shapes = materialize(
-        mixed.attach(lines.select("leaf", "shape", "tokens", "doc_id"), "doc_id", "left_semi")
+        _in_mixed_leaves(lines, occurrences, min_docs)
         .groupBy("leaf", "shape", "tokens")
         .count()
         .select("leaf", "shape", "count", F.transform(tail, lambda token, at: F.xxhash64(at, token)).alias("fields"))
