@@ -25,6 +25,7 @@ RECORDS_PER_RUN = 1024
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ARCHIVE = f"{__package__}.zip"
+_IDS_PER_PARTITION = 1 << 33
 _shipping = threading.Lock()
 _configuring = threading.RLock()
 
@@ -119,9 +120,15 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan is left alone."""
+    """Give every core a share of a scan that would leave half of them idle; a large scan is left alone.
+
+    Only splits with rows count, since a file of one row group is read by one task however it is split. The probe reads
+    no column and stops as soon as it has seen enough splits.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    enough = cores // 2 + 1
+    first_rows = scan.select().where(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0)
+    return scan if len(first_rows.take(enough)) == enough else scan.repartition(cores)
 
 
 def spread_records(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabscout.operators.ordering import with_position
 from tabscout.operators.skew import HotKeys
 from tabscout.plans import archive, cleaning, profiling, quality, scoring
+from tabscout.runtime import session_setting, spread
 
 
 def plan_of(frame, capsys) -> str:
@@ -30,6 +31,16 @@ def test_only_the_needed_kind_of_cell_is_read(spark, odd_dir, capsys, job, unrea
     assert scans and not any(unread in scan for scan in scans)
 
 
+def test_only_a_scan_with_few_row_groups_is_spread(spark, tmp_path, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    for name, n_files in (("one", 1), ("many", cores)):
+        spark.range(0, 5000, 1, n_files).write.parquet(str(tmp_path / name))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "512"):
+        one, many = (spread(spark.read.parquet(str(tmp_path / name))) for name in ("one", "many"))
+        assert one.select(F.spark_partition_id()).distinct().count() == cores
+        assert "Exchange" not in plan_of(many, capsys) and one.count() == many.count() == 5000
+
+
 class TestWithHotKeysAndNoBroadcast:
     def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(self, spark, as_if_huge):
         rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key")
