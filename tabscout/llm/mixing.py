@@ -3,47 +3,50 @@
 Every document draws a hash. A source's target is met by whole passes over it plus the documents whose draw lies below
 a threshold. The threshold is found in a histogram of words by hash bucket, of which only the boundary bucket is
 refined. All budgets share the draws, so the mix for a smaller budget is part of the mix for a larger one.
+
+Sizes, targets and thresholds are tables, and only totals are collected, so every web host can be a source of its own.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscout.llm.documents import WORD, packed, shielded, text_of, unpacked, with_fields
-from tabscout.runtime import collect_bounded, literal_frame, materialize
+from tabscout.llm.joins import Lookup
+from tabscout.operators.ordering import with_position
+from tabscout.operators.skew import HotKeys
+from tabscout.runtime import literal_frame, materialize
 
-MAX_SOURCES = 200_000
 DRAW_BITS = 60
 BUCKET_BITS = 10
 
-type Source = str | None
-type Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
-
-
-class Quota(NamedTuple):
-    """What a mix takes of a source: all of it ``passes`` times, and once more the draws below ``threshold``."""
-
-    source: Source
-    source_size: int
-    target: float
-    passes: int
-    threshold: int
+# Weights by source, or a function that adds the column ``weight`` to the rows of ``source, source_size, n_docs``.
+type Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Mix:
-    quotas: Sequence[Quota]
+    """``quotas`` has a row per ``source`` with its ``source_size`` and ``target``.
+
+    The mix takes all of a source ``passes`` times, and once more the draws below its ``threshold``.
+    """
+
+    quotas: Lookup
     seed: int
 
 
 def repeating_weights(*weights: float) -> Weights:
     """Deal these weights in turn to the sources, which are ordered by code point with null last."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+
+    def deal(sources: DataFrame) -> DataFrame:
+        together = materialize(sources.withColumn("everything", F.lit(0).cast("long")))
+        placed = with_position(together, ["source_key"], HotKeys.find(together, "everything"))
+        turn = (F.col("position") % len(weights)).cast("int")
+        return placed.select(*sources.columns, F.lit(list(map(float, weights)))[turn].alias("weight"))
+
+    return deal
 
 
 def plan_mixes(
@@ -53,29 +56,19 @@ def plan_mixes(
 
     Sources share a budget by weight. None gives more than ``max_passes`` times its size; the excess goes to the others
     by weight, or stays unspent if all are exhausted. A source without a weight gives nothing, and null is a source like
-    any other. More than ``MAX_SOURCES`` sources are refused.
+    any other. An empty table gives mixes without quotas.
 
     Documents are taken whole, so a source misses its target by at most half the document on the threshold. Rows that
     repeat both id and text draw alike and count as one document of their joint size.
     """
-    draws = materialize(docs.select("source", _size(text_of()).alias("size"), _draw(seed).alias("draw")))
-    sizes = dict(collect_bounded(draws.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources"))
-    sources = sorted(sizes, key=lambda source: (source is None, source))
-    weights = weights(sources) if callable(weights) else weights
-    total = sum(sizes.values())
-    targets = [capped_targets(sizes, weights, Fraction(budget) * total, max_passes) for budget in budgets]
-
-    def whole_and_rest(source: Source, target: Fraction) -> tuple[int, Fraction]:
-        return divmod(target, sizes[source] or 1)
-
-    rests = {(source, whole_and_rest(source, of[source])[1]) for of in targets for source in sources}
-    thresholds = _find_thresholds(draws, [(source, rest) for source, rest in rests if rest])
-
-    def quota(source: Source, target: Fraction) -> Quota:
-        passes, rest = whole_and_rest(source, target)
-        return Quota(source, sizes[source], float(target), passes, thresholds.get((source, rest), 0))
-
-    return [Mix([quota(source, of[source]) for source in sources], seed) for of in targets]
+    draws = docs.select(F.col("source").cast("string"), _size(text_of()).alias("size"), _draw(seed).alias("draw"))
+    draws = materialize(draws).withColumn("source_key", _source_key())
+    sources = draws.groupBy("source_key", "source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
+    )
+    sources = materialize(weights(sources) if callable(weights) else _with_listed_weights(sources, weights))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    return [Mix(_quotas(draws, capped_targets(sources, budget * total, max_passes)), seed) for budget in budgets]
 
 
 def mark_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -85,12 +78,10 @@ def mark_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     Long texts count whole, a null id draws by its text, and repeated rows get equal results. An empty table gives no
     rows, and other columns are carried along unless a result has their name.
     """
-    schema = "mixed_source string, source_size bigint, target double, passes int, threshold bigint"
-    quotas = F.broadcast(literal_frame(docs.sparkSession, mix.quotas, schema))
-    sized = with_fields(packed(docs, draw=_draw(mix.seed)), F.struct(_size(text_of("row.text")).alias("size")))
+    drawn = packed(docs, source_key=_source_key(), draw=_draw(mix.seed))
+    sized = with_fields(drawn, F.struct(_size(text_of("row.text")).alias("size")))
     copies = F.coalesce(F.col("passes") + (F.col("draw") < F.col("threshold")).cast("int"), F.lit(0))
-    marked = sized.join(quotas, F.col("row.source").eqNullSafe(F.col("mixed_source")), "left")
-    marked = marked.withColumns({"copies": copies, "taken": copies * F.col("size")})
+    marked = mix.quotas.attach(sized, "draw", "left").withColumns({"copies": copies, "taken": copies * F.col("size")})
     return unpacked(marked, "size", "source_size", "target", "taken", "copies")
 
 
@@ -100,20 +91,29 @@ def take_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     return marked.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: Fraction, max_passes: float
-) -> dict[Source, Fraction]:
-    """Share ``budget`` by weight. Sources that run out first are served first, and leave their excess to the rest."""
-    if budget < 0 or max_passes < 0 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("Budgets, weights and passes can't be negative.")
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    open_weight = sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        targets[source] = min(budget * shares[source] / open_weight, Fraction(max_passes) * sizes[source])
-        budget -= targets[source]
-        open_weight -= shares[source]
-    return targets
+def capped_targets(sources: DataFrame, budget: float, max_passes: float) -> DataFrame:
+    """Add ``target``, a share of ``budget`` by ``weight`` that stops at ``max_passes`` times the ``source_size``.
+
+    Each step is one aggregate, which shares what the exhausted sources leave among the rest, until no more run out.
+    """
+    if budget < 0 or max_passes < 0:
+        raise ValueError("Budgets and passes can't be negative.")
+    weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    ceiling = F.col("source_size") * float(max_passes)
+    share, n_exhausted = F.lit(0.0), -1
+    while True:
+        is_exhausted = share >= ceiling
+        totals = sources.agg(
+            F.count_if(is_exhausted).alias("n_exhausted"),
+            F.sum(F.when(is_exhausted, ceiling).otherwise(0.0)).alias("spent"),
+            F.sum(F.when(~is_exhausted, weight)).alias("open_weight"),
+            F.bool_or((weight < 0) | (weight >= float("inf"))).alias("is_invalid"),
+        ).first()
+        if totals.is_invalid:
+            raise ValueError("Weights have to be finite and can't be negative.")
+        if totals.n_exhausted <= n_exhausted or not totals.open_weight:
+            return sources.withColumn("target", F.least(share, ceiling))
+        share, n_exhausted = weight * max(budget - totals.spent, 0.0) / totals.open_weight, totals.n_exhausted
 
 
 def _size(text: Column) -> Column:
@@ -124,28 +124,47 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), text_of()), 64 - DRAW_BITS)
 
 
-def _find_thresholds(draws: DataFrame, wanted: Sequence[tuple[Source, Fraction]]) -> dict[tuple[Source, Fraction], int]:
-    """For each source and number of words, the draw below which the source comes nearest to that many."""
-    thresholds = {}
-    searches = [(number, source, 0, float(words)) for number, (source, words) in enumerate(wanted)]
-    earlier = Window.partitionBy("search").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shift = DRAW_BITS
-    while searches:
-        bounds = literal_frame(draws.sparkSession, searches, "search int, of string, prefix bigint, missing double")
-        inside = F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("draw", shift) == F.col("prefix"))
-        shift = max(shift - BUCKET_BITS, 0)
-        boundaries = (
-            draws.where(F.col("size") > 0)
-            .join(F.broadcast(bounds), inside)
-            .groupBy("search", "source", "missing", F.shiftright("draw", shift).alias("bucket"))
+def _source_key() -> Column:
+    """The source as a join key that is never null, and that sorts like the source with null last."""
+    return F.coalesce(F.concat(F.lit("named "), F.col("source").cast("string")), F.lit("unnamed"))
+
+
+def _by_source(table: DataFrame, *keys: str, demand: str | None = None) -> Lookup:
+    return Lookup(table, ["source_key", *keys], extra_bytes=2 * F.octet_length("source_key"), demand=demand)
+
+
+def _with_listed_weights(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    listed = literal_frame(sources.sparkSession, weights.items(), "source string, weight double")
+    return sources.join(listed.select(_source_key().alias("source_key"), "weight"), "source_key", "left")
+
+
+def _quotas(draws: DataFrame, targets: DataFrame) -> Lookup:
+    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")
+    rests = targets.select("source_key", (F.col("target") - passes * F.col("source_size")).alias("missing"))
+    quotas = targets.join(_find_thresholds(draws, rests.where(F.col("missing") > 0)), "source_key", "left").select(
+        *("source_key", "source", "source_size", "target", "n_docs"),
+        passes.alias("passes"),
+        F.coalesce("threshold", F.lit(0)).alias("threshold"),
+    )
+    return _by_source(quotas, demand="n_docs")
+
+
+def _find_thresholds(draws: DataFrame, rests: DataFrame) -> DataFrame:
+    """For each source of ``rests``, the draw below which it comes nearest to the number of words ``missing``."""
+    missing, words = F.col("missing"), F.col("words")
+    so_far = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    draws = draws.where(F.col("size") > 0)
+    boundaries = _by_source(rests.withColumn("prefix", F.lit(0).cast("long")), "prefix")
+    for shift in range(DRAW_BITS, 0, -BUCKET_BITS):
+        histograms = (
+            boundaries.attach(draws.withColumn("prefix", F.shiftright("draw", shift)), "draw")
+            .groupBy("source_key", "missing", F.shiftright("draw", max(shift - BUCKET_BITS, 0)).alias("bucket"))
             .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
-            .withColumn("missing", F.col("missing") - (F.sum("words").over(earlier) - F.col("words")))
-            .where((F.col("missing") > 0) & (F.col("missing") <= F.col("words")))
+            .withColumn("missing", missing - (F.sum(words).over(so_far) - words))
         )
-        found, searches = collect_bounded(boundaries, len(searches), "boundary buckets"), []
-        for row in found:
-            if row.lowest == row.highest:
-                thresholds[wanted[row.search]] = row.lowest + (2 * row.missing >= row.words)
-            else:
-                searches.append((row.search, row.source, row.bucket, row.missing))
-    return thresholds
+        crossing = histograms.where((missing > 0) & (missing <= words))
+        boundaries = _by_source(crossing.withColumnRenamed("bucket", "prefix"), "prefix")
+        if boundaries.table.where(F.col("lowest") != F.col("highest")).isEmpty():
+            break
+    threshold = F.col("lowest") + (2 * missing >= words).cast("int")
+    return boundaries.table.select("source_key", threshold.alias("threshold"))

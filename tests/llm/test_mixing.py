@@ -1,12 +1,13 @@
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabscout.llm import mixing
 from tabscout.llm.mixing import capped_targets, mark_mix, plan_mixes, repeating_weights, take_mix
+from tabscout.runtime import literal_frame
 from tests.llm.support import ODD_ROWS, documents, nulls_last, results, words_of
 
 SOURCES = ["hot"] * 5 + ["Zeta", "éta", "éta", None]
@@ -33,21 +34,64 @@ def marked(docs, mixes):
     return [sorted(rows, key=lambda row: (row["own_draw"], row["source"] or "")) for rows in found]
 
 
-def test_excess_is_shared_again_by_weight():
-    sizes = {"a": 10, "b": 200, "c": 50, "empty": 0, "unweighted": 40}
-    weights = {"a": 3, "b": 1, "c": 2, "empty": 3, "absent": 9}
-    assert capped_targets(sizes, weights, Fraction(30), 2) == {"a": 15, "b": 5, "c": 10, "empty": 0, "unweighted": 0}
-    assert capped_targets(sizes, weights, Fraction(200), 2) == {"a": 20, "b": 80, "c": 100, "empty": 0, "unweighted": 0}
-    assert sum(capped_targets(sizes, weights, Fraction(9000), 2).values()) == 520
-    with pytest.raises(ValueError, match="negative"):
-        capped_targets(sizes, {"a": -1}, Fraction(1), 2)
+def expected_quotas(sizes: dict) -> dict:
+    """Each source's size and target under the weights 3, 1, 2 and a budget of 1.5, in exact fractions."""
+    weights = dict(zip(sorted(sizes, key=nulls_last), cycle([3, 1, 2])))
+    budget, open_weight, quotas = Fraction(3, 2) * sum(sizes.values()), sum(weights.values()), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        target = min(budget * weights[source] / open_weight, 2 * sizes[source])
+        budget, open_weight = budget - target, open_weight - weights[source]
+        quotas[source] = sizes[source], float(target)
+    return quotas
+
+
+def quotas_of(mix) -> dict:
+    return {row["source"]: (row["source_size"], row["target"]) for row in mix.quotas.table.toArrow().to_pylist()}
+
+
+def test_excess_is_shared_again_by_weight(spark):
+    rows = [("a", 10, 3), ("b", 200, 1), ("c", 50, 2), ("empty", 0, 3), ("unweighted", 40, None)]
+    sources = literal_frame(spark, rows, "source string, source_size bigint, weight double")
+
+    def targets(budget: int) -> dict:
+        return dict(capped_targets(sources, budget, 2).select("source", "target").collect())
+
+    assert targets(30) == {"a": 15, "b": 5, "c": 10, "empty": 0, "unweighted": 0}
+    assert targets(200) == {"a": 20, "b": 80, "c": 100, "empty": 0, "unweighted": 0}
+    assert sum(targets(9000).values()) == 520
+    for weight in (-1.0, float("nan")):
+        with pytest.raises(ValueError, match="negative"):
+            capped_targets(sources.withColumn("weight", F.lit(weight)), 1, 2)
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(mixes):
-    sources = sorted({row[3] for row in ROWS}, key=nulls_last)
-    sizes = {source: sum(len(words_of(row[1])) for row in ROWS if row[3] == source) for source in sources}
-    expected = capped_targets(sizes, dict(zip(sources, [3, 1, 2] * 3)), Fraction(3, 2) * sum(sizes.values()), 2)
-    assert [quota[:3] for quota in mixes[2].quotas] == [(s, sizes[s], float(expected[s])) for s in sources]
+    sizes = {source: sum(len(words_of(row[1])) for row in ROWS if row[3] == source) for source in {r[3] for r in ROWS}}
+    assert quotas_of(mixes[2]) == expected_quotas(sizes)
+
+
+def test_only_listed_sources_give_words(docs):
+    quotas = quotas_of(plan_mixes(docs, {"hot": 3, None: 1, "absent": 9}, [0.5])[0])
+    total = sum(size for size, _ in quotas.values())
+    giving = {source: target for source, (_, target) in quotas.items() if target}
+    assert giving == {"hot": 3 * total / 8, None: total / 8}
+
+
+def test_more_sources_than_a_broadcast_holds(spark):
+    host = "if(id % 3 = 0, 'hot', concat('host-', id, '.example.org')) AS source"
+    docs = spark.range(450_000).selectExpr("id AS doc_id", "repeat('word ', int(id % 7)) AS text", host)
+    (mix,) = plan_mixes(docs, repeating_weights(3, 1, 2), [1.5])
+    sizes = Counter()
+    for no in range(450_000):
+        sizes[f"host-{no}.example.org" if no % 3 else "hot"] += no % 7
+    assert mix.quotas.shuffled and quotas_of(mix) == expected_quotas(sizes)
+    is_near = F.abs(F.sum("taken") - F.max("target")) <= F.max("size") / 2
+    assert mark_mix(docs, mix).groupBy("source").agg(is_near.alias("is_near")).where("is_near").count() == len(sizes)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_salted_joins_give_the_same_mix(docs, mixes):
+    (mix,) = plan_mixes(docs, repeating_weights(3, 1, 2), [BUDGETS[2]])
+    assert set(mix.quotas.table.collect()) == set(mixes[2].quotas.table.collect())
 
 
 def test_thresholds_come_as_near_as_sorting_would(marked):
