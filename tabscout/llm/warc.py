@@ -15,17 +15,19 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabscout.llm.documents import digest_of, text_of
 from tabscout.llm.joins import Lookup
-from tabscout.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, labelled_digest, salvage, serialize
+from tabscout.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, labelled_digest, next_cut, salvage, serialize
 from tabscout.runtime import locate, materialize, ship_package
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 4 << 20
+# Above the gigabyte or so at which crawlers usually close a file, so that theirs are read only once.
+SPLIT_BYTES = 2 << 30
 
 _MANIFEST = pa.schema([("file", pa.string()), ("n_records", pa.int64()), ("n_bytes", pa.int64())])
 _ITEMS = pa.schema(
@@ -125,20 +127,50 @@ def write_archives(
     return materialize(records.mapInArrow(writer.write, from_arrow_schema(_MANIFEST)))
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> Archives:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, split_bytes: int = SPLIT_BYTES
+) -> Archives:
     """Read every ``.warc`` and ``.warc.gz`` file below ``folder``, skipping and logging whatever is damaged.
 
-    A task streams whole files and holds one record at a time. A record above ``max_record_bytes`` is a gap too, as its
+    A task streams its files and holds one record at a time. A record above ``max_record_bytes`` is a gap too, as its
     length is more likely corrupt than true. Fields that a record lacks are null; an empty folder has no rows.
+
+    A file above ``split_bytes`` is shared among tasks, in pieces of about that size that begin at sound records.
+    Finding those takes one more parallel read of it. A single gzip member can't be cut.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        locations = (location for batch in batches for location in batch["path"].to_pylist())
-        return _batched(row for location in locations for row in _read_file(location, max_record_bytes))
+        pieces = (piece for batch in batches for piece in batch.to_pylist())
+        return _batched(row for piece in pieces for row in _read_piece(**piece, max_record_bytes=max_record_bytes))
 
     ship_package(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return Archives(listing.load(folder).select("path").mapInArrow(read, from_arrow_schema(_ITEMS)))
+    files = listing.load(folder).select(F.col("path").alias("location"), "length")
+    is_large = F.col("length") > split_bytes
+    pieces = files.where(~is_large).selectExpr("location", "0L AS start", "length AS stop")
+    if n_ranges := files.where(is_large).agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0]:
+        pieces = pieces.union(_cut_into_pieces(files.where(is_large), n_ranges, split_bytes, max_record_bytes))
+    return Archives(pieces.mapInArrow(read, from_arrow_schema(_ITEMS)))
+
+
+def _cut_into_pieces(files: DataFrame, n_ranges: int, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """``location, start, stop`` of pieces that cover the files. Each range of bytes proposes the cut after it."""
+
+    @F.udf(returnType="bigint", useArrow=False)
+    def cut_after(location: str, start: int) -> int | None:
+        with _open(location) as file:
+            return next_cut(file, start, start + split_bytes, max_record_bytes)
+
+    length, start = F.col("length"), F.col("start")
+    starts = F.sequence(F.lit(0).cast("long"), length - 1, F.lit(split_bytes).cast("long"))
+    ranges = files.withColumn("start", F.explode(starts)).where(start + split_bytes < length).repartition(n_ranges)
+    proposals = ranges.select("location", start, cut_after("location", start).alias("cut"))
+    proposals = proposals.union(files.select("location", length, length))
+    # A range inside a long record may follow an archive in its payload. The range that began the record overrules it.
+    in_order = Window.partitionBy("location").orderBy(start)
+    pieces = proposals.withColumn("stop", F.max("cut").over(in_order))
+    pieces = pieces.select("location", F.coalesce(F.lag("stop").over(in_order), F.lit(0)).alias("start"), "stop")
+    return materialize(pieces.where(start < F.col("stop")).repartition(n_ranges))
 
 
 def _page(page_id: Column, url: Column) -> Column:
@@ -151,6 +183,11 @@ def _file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
 
+def _open(location: str) -> pa.NativeFile:
+    files, path = _file_system(location)
+    return files.open_input_file(path)
+
+
 @dataclass(frozen=True)
 class _PartitionWriter:
     folder: str
@@ -206,10 +243,9 @@ def _escaped(url: str) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
 
 
-def _read_file(location: str, max_record_bytes: int) -> Iterator[dict]:
-    files, path = _file_system(location)
-    with files.open_input_file(path) as file:
-        for item in salvage(file, max_record_bytes):
+def _read_piece(location: str, start: int, stop: int, max_record_bytes: int) -> Iterator[dict]:
+    with _open(location) as file:
+        for item in salvage(file, max_record_bytes, start, stop):
             if isinstance(item, Gap):
                 _log.warning("Quarantined bytes %d to %d of %s: %s", item.offset, item.end, location, item.problem)
             yield {"file": location} | (item._asdict() if isinstance(item, Gap) else _as_row(item))

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -48,16 +50,20 @@ def serialize(fields: Mapping[str, object], block: bytes, compress: bool = True)
     return gzip.compress(record, 6, mtime=0) if compress else record
 
 
-def salvage(file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES, start: int = 0, stop: float = math.inf
+) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped archive, and the gaps between them, holding one record at a time.
 
     The checks are the gzip checksum, version line, header syntax, required fields, length, trailer and block digest.
     After a failure, reading resumes at the next gzip member or version line that passes them. Neighbouring gaps are
     reported as one, with the first problem. A gap in a member of several records covers the whole member, although
     its sound records are returned.
+
+    ``start`` and ``stop`` confine the reading to a piece of the file, and should come from ``next_cut``.
     """
     gap = None
-    for item in _scan(file, max_record_bytes):
+    for item in _scan(file, max_record_bytes, start, stop):
         if isinstance(item, Gap):
             gap = gap._replace(end=item.end) if gap else item
             continue
@@ -69,6 +75,22 @@ def salvage(file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterato
         yield gap
 
 
+def next_cut(file: BinaryIO, start: int, stop: int, max_record_bytes: int = MAX_RECORD_BYTES) -> int | None:
+    """Where the file can be cut from ``stop`` on: before a sound record, or at its end.
+
+    Searching at ``stop`` might find an archive inside a payload, so the records are followed from the first sound one
+    after ``start``. If none begins before ``stop``, there is no answer.
+    """
+
+    def offsets(start: int, stop: float) -> Iterator[int]:
+        return (item.offset for item in _scan(file, max_record_bytes, start, stop) if isinstance(item, Record))
+
+    if (first := next(offsets(start, stop), None)) is None:
+        return None
+    size = file.seek(0, io.SEEK_END)
+    return next((offset for offset in offsets(first, size) if offset >= stop), size)
+
+
 class _BadRecord(Exception):
     pass
 
@@ -101,19 +123,19 @@ class _Cursor:
         del self.ahead[:size]
         self.position += size
 
-    def advance_to_next(self, start: re.Pattern) -> None:
-        """Move on by at least one byte, to where ``start`` matches or the stream ends."""
+    def advance_to_next(self, start: re.Pattern, stop: float = math.inf) -> None:
+        """Move on by at least one byte, to where ``start`` matches or the stream ends. Give up beyond ``stop``."""
         self.advance(len(self.peek(1)))
         while not (found := start.search(self.ahead)):
             self.advance(max(len(self.ahead) - _VERSION_BYTES, 0))
-            if not self.has(len(self.ahead) + 1):
+            if self.position >= stop or not self.has(len(self.ahead) + 1):
                 break
         self.advance(found.start() if found else len(self.ahead))
 
 
-def _scan(file: BinaryIO, limit: int) -> Iterator[Record | Gap]:
-    cursor = _Cursor.in_file(file, 0)
-    while cursor.has(1):
+def _scan(file: BinaryIO, limit: int, start: int, stop: float) -> Iterator[Record | Gap]:
+    cursor = _Cursor.in_file(file, start)
+    while cursor.position < stop and cursor.has(1):
         offset = cursor.position
         try:
             if cursor.peek(len(_GZIP_MAGIC)) == _GZIP_MAGIC:
@@ -123,7 +145,7 @@ def _scan(file: BinaryIO, limit: int) -> Iterator[Record | Gap]:
         except (_BadRecord, _BadMember) as problem:
             # A broken member may have swallowed the start of the next one.
             cursor = cursor if cursor.position == offset else _Cursor.in_file(file, offset)
-            cursor.advance_to_next(_ANY_START)
+            cursor.advance_to_next(_ANY_START, stop)
             yield Gap(offset, cursor.position, str(problem))
 
 

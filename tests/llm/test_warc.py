@@ -110,3 +110,22 @@ def test_reader_logs_the_gaps_of_each_file(spark, tmp_path):
     assert sorted(bytes(row.payload) for row in archives.records.collect()) == sorted([BLOCKS[1], *BLOCKS[3:5]])
     (gap,) = archives.gaps.collect()
     assert gap.file.endswith("broken.warc.gz") and (gap.offset, gap.end) == (len(first), len(first) + 50)
+
+
+@pytest.mark.parametrize("split_bytes", [450, 1700])
+def test_files_read_in_pieces_give_the_same_records_and_gaps(spark, tmp_path, split_bytes):
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:outer>", "WARC-Date": "2024-01-01T00:00:00Z"}
+    for name, compress in (("plain.warc", False), ("packed.warc.gz", True)):
+        sound = [record(no, compress) for no in range(len(BLOCKS))]
+        nesting = serialize(fields, b"".join(sound[:3] * 2), compress=False)
+        parts = [bytes(600), *sound[:3], nesting, sound[3][:-40], sound[4], bytes(1000), sound[5], nesting]
+        (tmp_path / name).write_bytes(b"".join(parts))
+    (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(b"".join(record(no, False) for no in range(5))))
+    (tmp_path / "noise.warc").write_bytes(random.Random(0).randbytes(2000))
+    (tmp_path / "short.warc").write_bytes(record(0, False))
+
+    whole = read_archives(spark, str(tmp_path)).items.orderBy("file", "offset", "record_id").collect()
+    pieces = read_archives(spark, str(tmp_path), split_bytes=split_bytes).items
+    assert pieces.orderBy("file", "offset", "record_id").collect() == whole
+    assert Counter(row.problem is None for row in whole) == {True: 20, False: 7}
+    assert pieces.where(F.col("file").endswith("plain.warc")).select(F.spark_partition_id()).distinct().count() > 1
