@@ -6,6 +6,7 @@ guarantees a common fingerprint wherever ``GRAM + WINDOW - 1`` characters agree.
 places in templates. Where enough of them line up, the words are aligned in a band around that diagonal.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -122,6 +123,10 @@ class _Folded:
         return np.searchsorted(offsets_of(self.ends - self.starts), places, side="right") - 1
 
 
+def _spaced(words: Sequence[str]) -> str:
+    return " ".join(["", *words, ""])
+
+
 @cache
 def _folding() -> np.ndarray:
     characters = map(chr, range(1 << 16))
@@ -133,7 +138,7 @@ class LicenseIndex:
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> None:
         self.templates, self.min_coverage = templates, min_coverage
-        self.words, self.required, postings = [], [], []
+        self.words, self.required, self.phrases, postings = [], [], [], []
         for number, template in enumerate(templates):
             folded = _Folded(template.text)
             if len(folded.characters) < GRAM + WINDOW - 1:
@@ -141,6 +146,8 @@ class LicenseIndex:
             self.words.append(folded.words(0, len(folded.starts)))
             depth = np.cumsum([(character == "{") - (character == "}") for character in template.text])
             self.required.append(set(np.flatnonzero(depth[folded.starts]).tolist()))
+            braced = map(_Folded, re.findall(r"\{(.*?)\}", template.text, re.DOTALL))
+            self.phrases.append([_spaced(phrase.words(0, len(phrase.starts))) for phrase in braced])
             places, hashes = winnow(folded.characters)
             postings.append(np.stack([hashes, np.full(len(places), number), folded.word_at(places)]))
         self.bands = np.array([min(len(words) // 5 + 2, MAX_BAND) for words in self.words])
@@ -173,14 +180,19 @@ class LicenseIndex:
             first = max(diagonal - band, int(first_words[text]))
             # The filler is the last word before the next text.
             words = folded.words(first, min(diagonal + len(template) + band, int(first_words[text + 1]) - 1))
-            if (number, word) in aligned or not all(template[key] in words for key in required):
+            if (number, word) in aligned or not self._has_phrases(number, words):
                 continue
             found = align(template, required, words, diagonal - first, band)
             aligned.update((number, first + inside) for inside in range(found.first, found.last + 1))
             coverage = found.matched / len(template)
-            if coverage >= self.min_coverage and found.required == len(required):
+            matched = words[found.first : found.last + 1]
+            if coverage >= self.min_coverage and found.required == len(required) and self._has_phrases(number, matched):
                 yield found.score, coverage, number, text, first + found.first, first + found.last
 
+    def _has_phrases(self, number: int, words: Sequence[str]) -> bool:
+        spaced = _spaced(words)
+        return all(phrase in spaced for phrase in self.phrases[number])
+
     def _candidates(self, folded: _Folded, first_words: np.ndarray) -> list[list[int]]:
         """The text, template, diagonal and one word of each diagonal with enough hits in its band, strongest first."""
         places, hashes = winnow(folded.characters)

@@ -6,7 +6,10 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a licence. Words in braces tell it from similar ones, and a match has to contain them all."""
+    """A wording of a licence. Words in braces tell it from similar ones.
+
+    A match has to contain them all, and those of one pair of braces with no other word between them.
+    """
 
     license: str
     form: str
@@ -39,7 +42,12 @@ _NAMES = [
 # The conditions that Creative Commons licences combine, and the combinations and versions in use.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_VERSIONS = ("3.0", "4.0")
+_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# Further licences that source files state by their SPDX tag alone.
+_TAG_ONLY = ("0BSD", "BSL-1.0", "EPL-1.0", "MIT-0", "MPL-1.1", "Zlib")
+# A tag of these licences also says whether later versions apply.
+_GNU_VERSIONS = ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GFDL-1.3")
 
 # The standard texts and file headers, as their stewards publish them for reuse.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -83,7 +91,7 @@ def _creative_commons_names() -> Iterator[tuple[str, str]]:
         title = "-".join(_CONDITIONS[part] for part in code.split("-"))
         title = title if version >= "4" else title.replace("NoDerivatives", "NoDerivs")
         yield f"CC-{code}-{version}", f"{{CC {code} {version}}}"
-        yield f"CC-{code}-{version}", f"a Creative Commons {{{title} {version}}} License"
+        yield f"CC-{code}-{version}", f"a Creative Commons {{{title}}} {{{version}}} License"
 
 
 def _notices() -> Iterator[Template]:
@@ -91,8 +99,26 @@ def _notices() -> Iterator[Template]:
         yield Template(spdx, "notice", f"{verb} under {name}")
 
 
+def _tags() -> Iterator[Template]:
+    """Machine-readable tags. The matches of a tag that lists several licences overlap, so only one is reported."""
+    named = (spdx for spdx, _ in [*_NAMES, *_creative_commons_names()])
+    scoped = map("-".join, product(_GNU_VERSIONS, ("only", "or-later")))
+    for spdx in dict.fromkeys([*named, *_TAG_ONLY, *scoped]):
+        yield Template(spdx, "tag", f"{{SPDX}}-License-Identifier: {{{spdx}}}")
+
+
+def _links() -> Iterator[Template]:
+    """The addresses of the Creative Commons deeds, which are often all that a web page says of its licence."""
+    yield Template("CC0-1.0", "link", "{creativecommons}.org/publicdomain/{zero}/1.0")
+    for code, version in product(_COMBINATIONS, _VERSIONS):
+        path = f"{code.lower()}/{version}"
+        yield Template(f"CC-{code}-{version}", "link", f"{{creativecommons}}.org/licenses/{{{path}}}")
+
+
 TEMPLATES = (
     *_notices(),
+    *_tags(),
+    *_links(),
     Template("LicenseRef-all-rights-reserved", "notice", "{All rights reserved}"),
     Template("Unlicense", "header", "This is free and {unencumbered} software released into the public domain."),
     Template("MIT", "text", _MIT),

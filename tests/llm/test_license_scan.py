@@ -41,6 +41,22 @@ def test_lookalikes_fragments_and_neighbouring_texts_do_not_match():
     assert scan(*texts, "", LONG_TEXT) == [[]] * 7
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\n#include <stdio.h>", ["GPL-2.0-or-later"]),
+        ("# spdx-license-identifier: lgpl-2.1-only", ["LGPL-2.1-only"]),
+        ("# SPDX-License-Identifier: MIT\nretries = 0", ["MIT"]),
+        ("/* SPDX-License-Identifier: GPL-2.0\n * sooner or later */", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: Acme-1.0", []),
+        ('<a href="https://creativecommons.org/licenses/by-nc-sa/2.5/deed.de">', ["CC-BY-NC-SA-2.5"]),
+        ("See https://creativecommons.org/licenses/ for a list", []),
+    ],
+)
+def test_tags_and_links_name_their_exact_licence(text, expected):
+    assert [name for name, *_ in scan(text)[0]] == expected
+
+
 def test_each_of_many_notices_is_reported():
     (found,) = scan("All rights reserved. " * 50 + "Distributed under the MIT License.")
     assert found == [("LicenseRef-all-rights-reserved", "All rights reserved", 1.0)] * 50 + [
