@@ -4,20 +4,21 @@ A text is the average of the learned vectors of its hashed words, character n-gr
 that average gives the probabilities of the labels 0 and 1. Only the text is an input.
 """
 
+import io
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscout.llm.batches import Words, map_texts, ranges, runs, scramble
 from tabscout.llm.documents import text_of
-from tabscout.runtime import materialize
+from tabscout.runtime import create_file, materialize
 
 _SPACE = ord(" ")
 
@@ -56,11 +57,24 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A vector per bucket of ``features``, and the softmax layer over their average. Its size is fixed by those."""
+
     features: Features
     vectors: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model as one new file, on any store that Spark can reach, to score other corpora with."""
+        content = io.BytesIO()
+        np.savez_compressed(content, vectors=self.vectors, output=self.output, bias=self.bias, **asdict(self.features))
+        create_file(spark, location, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        arrays = dict(np.load(io.BytesIO(spark.read.format("binaryFile").load(location).first().content)))
+        return cls(Features(**{name: arrays.pop(name).item() for name in asdict(Features())}), **arrays)
+
 
 def train_classifier(
     docs: DataFrame, labels: DataFrame, features: Features = Features(), training: Training = Training()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabscout.llm import classifier
-from tabscout.llm.classifier import Training, fit, score_quality, train_classifier
+from tabscout.llm.classifier import Features, QualityModel, Training, fit, score_quality, train_classifier
 from tabscout.runtime import literal_frame
 from tests.llm.support import ODD_ROWS, documents, prose, results
 
@@ -46,5 +46,12 @@ def test_the_sample_is_bounded_whole_and_repeatable(spark, monkeypatch):
     assert train_classifier(docs.coalesce(1), labels, training=Training(max_docs=20, max_chars=75))[0] == texts[:7]
 
 
+def test_a_saved_model_loads_unchanged(spark, tmp_path):
+    _, texts, labels = zip(*map(example, range(6)))
+    model = fit(texts, labels, Features(bucket_bits=10, pair_weight=2.5), Training(min_steps=20))
+    model.save(spark, str(tmp_path / "quality.npz"))
+    np.testing.assert_equal(vars(QualityModel.load(spark, str(tmp_path / "quality.npz"))), vars(model))
+
+
 def test_without_labels_every_score_is_a_half(spark):
     assert {row["score"] for row in results(score_quality(documents(spark, ODD_ROWS[:5]), fit([], [])))} == {0.5}
