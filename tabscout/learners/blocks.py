@@ -94,6 +94,19 @@ def tallied(keys: np.ndarray, values: np.ndarray) -> Tally:
     return distinct, np.array([np.bincount(owner, part, len(distinct)) for part in values], float)
 
 
+def dealt(tally: Tally, stride: int, n_parts: int) -> list[Tally]:
+    """The tally in so many parts, of which one gets all the keys with the same ``key // stride``."""
+    keys, sums = tally
+    part = keys // stride % n_parts
+    order = np.argsort(part, kind="stable")
+    shares = np.split(order, np.searchsorted(part[order], np.arange(1, n_parts)))
+    return [(keys[share], sums[:, share]) for share in shares]
+
+
+def merged_tallies(left: Tally, right: Tally) -> Tally:
+    return tallied(*map(np.hstack, zip(left, right)))
+
+
 def drawn(share: float, seed: int, block: Block) -> Block:
     chosen = uniform(block["row_id"], seed) < share
     return {name: values[chosen] for name, values in block.items()}

@@ -1,5 +1,6 @@
-"""Fitting one training set of any size across the cluster, with MLlib wherever it has the algorithm."""
+"""Fitting training sets of any size across the cluster, with MLlib wherever it has the algorithm."""
 
+from collections.abc import Sequence
 from contextlib import closing
 from functools import partial
 
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from tabscout.learners import boosting, forest, in_task, kernel_svm
 from tabscout.learners.blocks import TaskRows
 from tabscout.learners.pools import Learner
+from tabscout.learners.shared_scans import fit_in_step
 from tabscout.learners.stages import PREDICTION, PROBABILITY, ArrayModel, NeighbourModel
 from tabscout.learners.training_set import LABEL, SPREAD_FOR_MLLIB, ClusterRows, TrainingSet
 from tabscout.operators.encoding import CODED, FEATURES
+from tabscout.runtime import concurrently, task_count
 from tabscout.settings import SEED
 
 _WEIGHT = "_weight"
@@ -43,6 +46,31 @@ def fit_by_size(learner: Learner, training: TrainingSet, seed: int = SEED) -> Tr
     return fit(learner, training, seed)
 
 
+def shares_scans(learner: Learner, training: TrainingSet) -> bool:
+    """Whether a fit takes a job per scan although one scan doesn't fill the cluster."""
+    is_iterative = learner.family in in_task.BLOCK_LEARNERS and not training.is_small
+    return is_iterative and 1 < training.n_blocks <= task_count(training.rows.sparkSession)
+
+
+def fit_each(
+    learner: Learner, trainings: Sequence[TrainingSet], seeds: Sequence[int] | None = None
+) -> list[Transformer]:
+    """The models of ``fit_by_size`` for several sets, such as folds, with their scans shared wherever that pays."""
+    if not trainings:
+        return []
+    seeds = seeds or [SEED] * len(trainings)
+    sharing = [no for no, training in enumerate(trainings) if shares_scans(learner, training)]
+    alone = [no for no in range(len(trainings)) if no not in sharing]
+    fits = [partial(fit_by_size, learner, trainings[no], seeds[no]) for no in alone]
+    models = dict(zip(alone, concurrently(trainings[0].rows.sparkSession, fits), strict=True))
+    if sharing:
+        fit_rows = partial(in_task.BLOCK_LEARNERS[learner.family], **learner.params)
+        fits = [partial(fit_rows, n_classes=trainings[no].n_classes, seed=seeds[no]) for no in sharing]
+        for no, arrays in zip(sharing, fit_in_step([trainings[no] for no in sharing], fits), strict=True):
+            models[no] = ArrayModel.of(learner.family, trainings[no].n_classes, arrays)
+    return [models[no] for no in range(len(trainings))]
+
+
 def describe_settings(learner: Learner) -> str:
     """What ``fit_by_size`` really trains for this learner, approximations included."""
     limits = (

@@ -55,22 +55,33 @@ class Recommender:
     @classmethod
     def fit(cls, runs: DataFrame, learner: Learner = RANKER, seed: int = SEED) -> Self:
         """Learn profiles, fills, scaling and both rankers from ``archived_runs`` and from nothing else."""
+        return cls.fit_each([runs], learner, seed)[0]
+
+    @classmethod
+    def fit_each(cls, archives: Sequence[DataFrame], learner: Learner = RANKER, seed: int = SEED) -> list[Self]:
+        """A recommender per archive. The rankers of all archives and modes are fitted together."""
+        prepared = concurrently(archives[0].sparkSession, [partial(cls._prepare, runs) for runs in archives])
+        sets = [training for _, by_mode in prepared for training in by_mode.values()]
+        rankers = iter(cluster.fit_each(learner, sets, [seed] * len(sets)))
+        return [replace(bare, rankers={mode: next(rankers) for mode in by_mode}) for bare, by_mode in prepared]
+
+    @classmethod
+    def _prepare(cls, runs: DataFrame) -> tuple[Self, dict[str, TrainingSet]]:
+        """The recommender without its rankers, and the rows that each of them is to learn from."""
         offers = _offers(runs)
         rows = with_own_offer(ranking.graded_runs(runs), offers)
         rows = materialize(rows.withColumn("row_id", F.xxhash64("dataset_id", "model")))
         once = rows.where(F.col("mode") == ACCURATE)
         encoding, n_rows = fit_ranking_encoding(once)
         if not n_rows:
-            return cls([], encoding, {})
+            return cls([], encoding, {}), {}
         grades = (F.col("train_label").cast("double").alias(LABEL), F.col("dataset_id").alias(GROUP))
         encoded = encoding.transform(rows).select("mode", "row_id", FEATURES, *grades)
-        by_mode = [encoded.where(F.col("mode") == mode).drop("mode") for mode in MODES]
-        sets = [TrainingSet(graded, n_rows, len(RANKING_FEATURES), 0) for graded in by_mode]
-        fits = [partial(cluster.fit_by_size, learner, training, seed) for training in sets]
-        draw = partial(by_mode[0].orderBy("row_id").select(FEATURES).take, BACKGROUND_ROWS)
-        *rankers, drawn = concurrently(runs.sparkSession, [*fits, draw])
+        by_mode = {mode: encoded.where(F.col("mode") == mode).drop("mode") for mode in MODES}
+        sets = {mode: TrainingSet(graded, n_rows, len(RANKING_FEATURES), 0) for mode, graded in by_mode.items()}
+        drawn = by_mode[ACCURATE].orderBy("row_id").select(FEATURES).take(BACKGROUND_ROWS)
         background = [row[0].toArray().tolist() for row in drawn]
-        return cls(offers, encoding, dict(zip(MODES, rankers, strict=True)), background, {"n_runs": n_rows})
+        return cls(offers, encoding, {}, background, {"n_runs": n_rows}), sets
 
     def candidates(self, described: DataFrame) -> DataFrame:
         """Each dataset, given by its ``task_type`` and meta-features, once per model on offer for its task."""
@@ -144,13 +155,12 @@ def out_of_fold_scores(runs: DataFrame, learner: Learner = RANKER) -> DataFrame:
     n_folds = next((row.n_folds for row in folds.take(1)), 1)
     runs = materialize(runs.join(folds, "dataset_id", "left"))
 
-    def score_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold").eqNullSafe(fold)
-        others = Recommender.fit(runs.where(~held_out), learner)
+    def score_fold(held_out: Column, others: Recommender) -> DataFrame:
         scores = others.score(with_own_offer(scored(runs).where(held_out), others.offers))
         return scores.select("dataset_id", "mode", "model", "score")
 
-    scores = concurrently(runs.sparkSession, [partial(score_fold, fold) for fold in range(n_folds)])
+    in_fold = [F.col("fold").eqNullSafe(fold) for fold in range(n_folds)]
+    scores = map(score_fold, in_fold, Recommender.fit_each([runs.where(~held_out) for held_out in in_fold], learner))
     labels = ranking.graded_runs(runs).select("dataset_id", "mode", "model", "train_label", "fold", "n_folds")
     return labels.join(reduce(DataFrame.union, scores), ["dataset_id", "mode", "model"])
 

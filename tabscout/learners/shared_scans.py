@@ -1,0 +1,147 @@
+"""Fitting one iterative learner on several training sets in the same Spark jobs.
+
+A booster scans its rows a thousand times, and for a set of moderate size a job costs more than the scan in it. Folds,
+modes and datasets therefore advance in step: a partition holds a *bundle* of blocks by set, and one job brings every
+set its own sums. No set's rows meet in one task, and each model is the one that a fit on its own gives.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import CancelledError, ThreadPoolExecutor
+from contextlib import closing
+from functools import partial, reduce
+from itertools import accumulate
+from queue import SimpleQueue
+from typing import NamedTuple
+
+from pyspark import RDD
+
+from tabscout.learners.blocks import Block, Rows, Tally, added, dealt, drawn, joined, merged_tallies
+from tabscout.learners.training_set import CachedBlocks, TrainingSet
+from tabscout.runtime import concurrently
+
+type Bundle = dict[int, Block]
+
+
+def fit_in_step[T](trainings: Sequence[TrainingSet], fits: Sequence[Callable[[Rows], T]]) -> list[T]:
+    """Run each of ``fits`` on the rows of its training set, with one job for the n-th scans of them all."""
+    members = [_MemberRows(training) for training in trainings]
+    homes = _homes(trainings)
+    with closing(CachedBlocks(_bundles(trainings, homes))) as bundles, ThreadPoolExecutor(len(fits)) as pool:
+        models = [pool.submit(member.run, fit) for member, fit in zip(members, fits, strict=True)]
+        try:
+            scans = dict.fromkeys(range(len(members)))
+            while scans := {no: scan for no in scans if (scan := members[no].scans.get())}:
+                bundles.update(partial(_changed, {no: members[no].take_changes() for no in scans}))
+                for no, answer in (_totals(bundles, scans) | _decisions(bundles, scans, homes)).items():
+                    members[no].answers.put(answer)
+        finally:
+            for member in members:
+                member.answers.put(CancelledError())
+        return [model.result() for model in models]
+
+
+class _Total(NamedTuple):
+    measure: Callable[[Block], Sequence]
+    merge: Callable
+
+
+class _Decision(NamedTuple):
+    measure: Callable[[Block], Tally]
+    stride: int
+    choose: Callable
+
+
+class _MemberRows:
+    """The ``Rows`` of one of the sets. Its fit waits at every scan until the shared job has answered."""
+
+    def __init__(self, training: TrainingSet):
+        self.count, self.block_rows = training.n_rows, training.block_rows
+        self.categories, self.is_grouped = training.categories, training.is_grouped
+        self.scans, self.answers = SimpleQueue(), SimpleQueue()
+        self._changes = []
+
+    def run[T](self, fit: Callable[[Rows], T]) -> T:
+        try:
+            return fit(self)
+        finally:
+            self.scans.put(None)
+
+    def sample(self, size: int, seed: int) -> Block:
+        share = size / self.count
+        return joined(self.total(lambda block: [drawn(share, seed, block)], lambda left, right: left + right))
+
+    def total(self, measure: Callable[[Block], Sequence], merge: Callable = added) -> Sequence:
+        return self._ask(_Total(measure, merge))
+
+    def decide[T](self, measure: Callable[[Block], Tally], stride: int, choose: Callable[[Tally], T]) -> list[T]:
+        return self._ask(_Decision(measure, stride, choose))
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        self._changes.append(change)
+
+    def take_changes(self) -> list[Callable[[Block], Block]]:
+        changes, self._changes = self._changes, []
+        return changes
+
+    def _ask(self, scan: _Total | _Decision) -> Sequence:
+        self.scans.put(scan)
+        if isinstance(answer := self.answers.get(), CancelledError):
+            raise answer
+        return answer
+
+
+def _homes(trainings: Sequence[TrainingSet]) -> list[list[int]]:
+    """The bundle of every block of every set. There are enough bundles to fill the cores and to keep each small."""
+    counts = [training.n_blocks for training in trainings]
+    cores = trainings[0].rows.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(sum(training.task_loads for training in trainings))
+    n_bundles = min(sum(counts), max(cores, needed, *counts))
+    firsts = accumulate(counts, initial=0)
+    return [[(first + place) % n_bundles for place in range(count)] for first, count in zip(firsts, counts)]
+
+
+def _bundles(trainings: Sequence[TrainingSet], homes: list[list[int]]) -> RDD:
+    def addressed(no: int) -> RDD:
+        own = homes[no]
+        blocks = trainings[no].blocks(len(own))
+        return blocks.mapPartitionsWithIndex(lambda place, found: ((own[place], (no, block)) for block in found))
+
+    spark = trainings[0].rows.sparkSession
+    blocks = spark.sparkContext.union(concurrently(spark, [partial(addressed, no) for no in range(len(trainings))]))
+    return blocks.partitionBy(max(map(max, homes)) + 1, int).values().glom().map(dict)
+
+
+def _changed(changes: Mapping[int, Sequence[Callable]], bundle: Bundle) -> Bundle:
+    """The blocks after their sets' changes. Those of the fits that have ended are let go."""
+    return {no: reduce(lambda block, change: change(block), changes[no], bundle[no]) for no in bundle if no in changes}
+
+
+def _merged(merges: Mapping[int, Callable], left: dict, right: dict) -> dict:
+    return left | right | {no: merges[no](left[no], right[no]) for no in left.keys() & right.keys()}
+
+
+def _totals(bundles: CachedBlocks, scans: Mapping[int, _Total | _Decision]) -> dict[int, Sequence]:
+    asked = {no: scan for no, scan in scans.items() if isinstance(scan, _Total)}
+
+    def measure(bundle: Bundle) -> dict[int, Sequence]:
+        return {no: asked[no].measure(bundle[no]) for no in bundle if no in asked}
+
+    return bundles.total(measure, partial(_merged, {no: scan.merge for no, scan in asked.items()})) if asked else {}
+
+
+def _decisions(
+    bundles: CachedBlocks, scans: Mapping[int, _Total | _Decision], homes: list[list[int]]
+) -> dict[int, list]:
+    asked = {no: scan for no, scan in scans.items() if isinstance(scan, _Decision)}
+
+    def deal(bundle: Bundle) -> Iterator[tuple[int, dict[int, Tally]]]:
+        for no in bundle.keys() & asked.keys():
+            shares = dealt(asked[no].measure(bundle[no]), asked[no].stride, len(homes[no]))
+            yield from ((home, {no: share}) for home, share in zip(homes[no], shares, strict=True))
+
+    def choose(tallies: dict[int, Tally]) -> dict:
+        return {no: asked[no].choose(tally) for no, tally in tallies.items()}
+
+    parts = bundles.by_part(deal, partial(_merged, dict.fromkeys(asked, merged_tallies)), choose) if asked else []
+    return {no: [part[no] for part in parts if no in part] for no in asked}

@@ -6,13 +6,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscout.learners.blocks import Block, Tally, added, drawn, joined, tallied
+from tabscout.learners.blocks import Block, Tally, added, dealt, drawn, joined, merged_tallies
 from tabscout.operators.encoding import coded_features
 from tabscout.runtime import as_matrix, shared_folder, ship_package
 
@@ -24,7 +23,8 @@ MAX_TASK_ROWS = 2**15
 MAX_TASK_CELLS = 2**23
 # Short of that bound, rows are spread over up to so many partitions as long as each gets so many rows.
 # A task in Python costs far more than one in the JVM, so blocks are kept larger than MLlib's partitions.
-SPREAD_FOR_BLOCKS = {64: 16_000}
+BLOCK_ROWS = 16_000
+SPREAD_FOR_BLOCKS = {64: BLOCK_ROWS}
 SPREAD_FOR_MLLIB = {8: 2_000, 64: 16_000}
 
 # Updates are replayed from the last cached state, and that state is rebuilt from the last checkpoint.
@@ -56,17 +56,29 @@ class TrainingSet:
     def is_small(self) -> bool:
         return fits_in_task(self.n_rows, self.width + self.n_classes)
 
+    @property
+    def is_grouped(self) -> bool:
+        return GROUP in self.rows.columns
+
+    @property
+    def task_loads(self) -> float:
+        """The size of the rows, in multiples of what one task may hold."""
+        return self.n_rows * max(self.width + self.n_classes, 64) / MAX_TASK_CELLS
+
     def n_partitions(self, spread: Mapping[int, int]) -> int:
-        needed = self.n_rows * max(self.width + self.n_classes, 64) / MAX_TASK_CELLS
-        return math.ceil(max(needed, *(min(count, self.n_rows / rows) for count, rows in spread.items())))
+        return math.ceil(max(self.task_loads, *(min(count, self.n_rows / rows) for count, rows in spread.items())))
 
     @property
     def n_blocks(self) -> int:
         return self.n_partitions(SPREAD_FOR_BLOCKS)
 
+    @property
+    def block_rows(self) -> int:
+        return math.ceil(self.n_rows / self.n_blocks)
+
     def partitioned(self, count: int) -> DataFrame:
         """The rows in a layout that depends only on their ids, which makes seeded fits repeatable."""
-        order = [GROUP, "row_id"] if GROUP in self.rows.columns else ["row_id"]
+        order = [GROUP, "row_id"] if self.is_grouped else ["row_id"]
         return self.rows.repartition(count, order[0]).sortWithinPartitions(*order)
 
     def blocks(self, count: int) -> RDD:
@@ -78,50 +90,36 @@ class TrainingSet:
                 block = {name: table[name].to_numpy() for name in table.column_names[1:]}
                 yield pa.record_batch({"block": [pickle.dumps(block | {"x": as_matrix(table["x"])})]})
 
+        shared_folder(self.rows.sparkSession)
         ship_package(self.rows.sparkSession)
         columns = [coded_features(self.rows).alias("x"), F.col(LABEL).alias("y"), "row_id"]
-        if GROUP in self.rows.columns:
+        if self.is_grouped:
             columns.append(F.col(GROUP).alias("group"))
         rows = self.partitioned(count).select(columns)
         return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-class ClusterRows:
-    """The ``Rows`` of a training set of any size. They are an RDD because every pass updates opaque state."""
+class CachedBlocks:
+    """The state of an iterative fit, one element per partition. It is an RDD because every pass updates it opaquely."""
 
-    def __init__(self, training: TrainingSet):
-        shared_folder(training.rows.sparkSession)
-        self.count = training.n_rows
-        self.block_rows = math.ceil(training.n_rows / training.n_blocks)
-        self.categories = training.categories
-        self.is_grouped = GROUP in training.rows.columns
+    def __init__(self, blocks: RDD):
+        self.n_parts = blocks.getNumPartitions()
         self._updates = 0
-        self._blocks = training.blocks(training.n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._cached = [self._blocks]
-        self._tree_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), TOTALS_PER_MERGE)))
+        self._tree_depth = max(1, math.ceil(math.log(self.n_parts, TOTALS_PER_MERGE)))
 
-    def sample(self, size: int, seed: int) -> Block:
-        return joined(self._blocks.map(partial(drawn, size / self.count, seed)).collect())
+    def gather[T](self, pick: Callable[[Block], T]) -> list[T]:
+        return self._blocks.map(pick).collect()
 
-    def total(self, measure: Callable[[Block], Sequence], merge: Callable = added) -> Sequence:
+    def total[T](self, measure: Callable[[Block], T], merge: Callable[[T, T], T] = added) -> T:
         totals = self._blocks.map(measure).treeReduce(merge, self._tree_depth)
         self._release_earlier_states()
         return totals
 
-    def decide[T](self, measure: Callable[[Block], Tally], stride: int, choose: Callable[[Tally], T]) -> list[T]:
-        n_parts = self._blocks.getNumPartitions()
-
-        def dealt(block: Block) -> Iterator[tuple[int, Tally]]:
-            keys, sums = measure(block)
-            part = keys // stride % n_parts
-            order = np.argsort(part, kind="stable")
-            shares = np.split(order, np.searchsorted(part[order], np.arange(1, n_parts)))
-            return enumerate((keys[share], sums[:, share]) for share in shares)
-
-        def merged(left: Tally, right: Tally) -> Tally:
-            return tallied(*map(np.hstack, zip(left, right)))
-
-        choices = self._blocks.flatMap(dealt).reduceByKey(merged, n_parts, int).values().map(choose).collect()
+    def by_part[T](self, deal: Callable[[Block], Iterator[tuple[int, T]]], merge: Callable, choose: Callable) -> list:
+        """Merge what the blocks ``deal`` to each partition, and gather only what ``choose`` makes of it there."""
+        choices = self._blocks.flatMap(deal).reduceByKey(merge, self.n_parts, int).values().map(choose).collect()
         self._release_earlier_states()
         return choices
 
@@ -140,3 +138,19 @@ class ClusterRows:
     def _release_earlier_states(self) -> None:
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
+
+
+class ClusterRows(CachedBlocks):
+    """The ``Rows`` of a training set of any size, with a Spark job for each scan."""
+
+    def __init__(self, training: TrainingSet):
+        super().__init__(training.blocks(training.n_blocks))
+        self.count, self.block_rows = training.n_rows, training.block_rows
+        self.categories, self.is_grouped = training.categories, training.is_grouped
+
+    def sample(self, size: int, seed: int) -> Block:
+        return joined(self.gather(partial(drawn, size / self.count, seed)))
+
+    def decide[T](self, measure: Callable[[Block], Tally], stride: int, choose: Callable[[Tally], T]) -> list[T]:
+        n_parts = self.n_parts
+        return self.by_part(lambda block: enumerate(dealt(measure(block), stride, n_parts)), merged_tallies, choose)

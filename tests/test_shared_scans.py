@@ -1,0 +1,104 @@
+"""Fits that share their scans give the models of separate fits, in fewer jobs."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from tabscout.learners import cluster, in_task, training_set, trials
+from tabscout.learners.blocks import TaskRows
+from tabscout.learners.pools import Learner
+from tabscout.learners.recommender import out_of_fold_scores
+from tabscout.learners.shared_scans import fit_in_step
+from tabscout.plans.archive import read_archive
+from tabscout.plans.benchmarks import cross_validate_tables
+from tabscout.runtime import materialize
+from tabscout.settings import CLASSIFICATION, REGRESSION
+from tests.test_learners import BRIEF_BOOSTING, TARGETS, X, as_training_set
+
+BOOSTER = Learner("boosting", "boosting", BRIEF_BOOSTING)
+# The number of classes, the rows and the seed of each set.
+SETS = [(3, 900, 1), (0, 500, 2), (2, 700, 3), (3, 40, 4)]
+
+
+def use_small_blocks(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Spread sets of over 60 rows over three blocks. The list returned gets the size of every group that shares."""
+    monkeypatch.setattr(training_set, "MAX_TASK_ROWS", 60)
+    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
+    groups = []
+    monkeypatch.setattr(cluster, "fit_in_step", lambda sets, fits: groups.append(len(sets)) or fit_in_step(sets, fits))
+    return groups
+
+
+@pytest.fixture
+def sets(spark):
+    wholes = [(as_training_set(spark, TARGETS[n_classes], n_classes), n_rows) for n_classes, n_rows, _ in SETS]
+    return [replace(whole, rows=whole.rows.where(f"row_id < {n_rows}"), n_rows=n_rows) for whole, n_rows in wholes]
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [BOOSTER, Learner("forest", "forest", {"trees": 4, "depth": 3}), Learner("svm", "kernel_svm", {"cost": 1.0})],
+    ids=lambda learner: learner.name,
+)
+def test_each_set_gets_the_model_of_its_own_fit(sets, monkeypatch, learner):
+    groups = use_small_blocks(monkeypatch)
+    models = cluster.fit_each(learner, sets, [seed for *_, seed in SETS])
+    assert groups == [3]
+    for model, (n_classes, n_rows, seed) in zip(models, SETS, strict=True):
+        rows = TaskRows({"x": X[:n_rows], "y": TARGETS[n_classes][:n_rows], "row_id": np.arange(n_rows)})
+        expected = in_task.score(learner.family, in_task.fit(learner, rows, n_classes, seed), X)
+        tolerance = 1e-3 if learner.family == "kernel_svm" else 0
+        assert in_task.score(learner.family, model.arrays, X) == pytest.approx(expected, abs=tolerance)
+
+
+def test_the_longest_fit_sets_the_number_of_jobs(sets, monkeypatch):
+    use_small_blocks(monkeypatch)
+    jobs, total = [], training_set.CachedBlocks.total
+    monkeypatch.setattr(training_set.CachedBlocks, "total", lambda *given: jobs.append(1) or total(*given))
+
+    def counting(scans: int):
+        return lambda rows: [rows.total(lambda block: [len(block["y"])])[0] for _ in range(scans)]
+
+    assert fit_in_step(sets[:3], [counting(1), counting(3), counting(0)]) == [[900], [500] * 3, []]
+    assert len(jobs) == 3
+
+
+def test_a_failed_scan_ends_every_fit(sets, monkeypatch):
+    use_small_blocks(monkeypatch)
+    with pytest.raises(Exception, match="KeyError"):
+        fit_in_step(sets[:2], [lambda rows: rows.total(lambda block: block["absent"]), lambda rows: rows.sample(5, 0)])
+
+
+def test_folds_and_modes_of_the_ranker_share_their_scans(spark, small_dir, monkeypatch):
+    runs = materialize(read_archive(spark, small_dir))
+    in_tasks = sorted(out_of_fold_scores(runs, BOOSTER).collect())
+    groups = use_small_blocks(monkeypatch)
+    assert sorted(out_of_fold_scores(runs, BOOSTER).collect()) == in_tasks and groups == [10]
+    assert len({row.score for row in in_tasks}) > 10
+
+
+def test_large_datasets_share_scans_beside_small_ones_and_survive_a_joint_failure(spark, monkeypatch):
+    unlucky = BOOSTER._replace(name="unlucky", params=BRIEF_BOOSTING | {"rounds": 1, "depth": 1})
+    setup = trials.TrialSetup({CLASSIFICATION: [BOOSTER], REGRESSION: [BOOSTER, unlucky]}, "mean")
+    targets = {"tiny": (55, "id * id"), "number": (150, "id * id"), "kind": (200, "string(id % 50 < 20)")}
+    tables = [(spark.range(n).selectExpr("id % 50 AS x", f"{y} AS {name}"), name) for name, (n, y) in targets.items()]
+
+    def scores() -> dict:
+        return {(row.target_column, row.model): row.score for row in cross_validate_tables(tables, setup).collect()}
+
+    def fit_each(learner, *rest, original=cluster.fit_each):
+        if learner == unlucky:
+            raise ConnectionError("made up for the test")
+        return original(learner, *rest)
+
+    in_tasks = scores()
+    groups = use_small_blocks(monkeypatch)
+    monkeypatch.setattr(cluster, "fit_each", fit_each)
+    assert scores() == pytest.approx(in_tasks) and groups == [10]
+    assert len(in_tasks) == 5 and None not in in_tasks.values()
+
+
+def test_a_wave_holds_as_many_large_datasets_as_fill_the_tasks():
+    sizes = [*((name, 10) for name in "abcdefg"), ("h", 100_000), ("i", 100_000), ("j", 10**9)]
+    assert ["".join(wave) for wave in trials._filling(sizes, 8)] == ["abcdef", "gh", "i", "j"]
