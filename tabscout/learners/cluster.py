@@ -73,10 +73,8 @@ def fit_each(
 
 def describe_settings(learner: Learner) -> str:
     """What ``fit_by_size`` really trains for this learner, approximations included."""
-    limits = (
-        f"up to {forest.MAX_CUTS} cuts per number, depth up to {learner.params.get('depth', forest.MAX_DEPTH)}, "
-        f"leaves of at least 1/{forest.MAX_LEAVES} of the rows"
-    )
+    depth = f"depth up to {learner.params['depth']}" if "depth" in learner.params else "any depth"
+    limits = f"up to {forest.MAX_CUTS} cuts per number, {depth}, leaves down to one row"
     method = {
         "boosting": f"second-order boosting on up to {boosting.MAX_CUTS} cuts per number, from a sketch of all rows",
         "kernel_svm": f"RBF kernel through about {kernel_svm.LANDMARKS} landmarks, with the loss squared",

@@ -16,9 +16,6 @@ from tabscout.learners.slots import Slots, exits, on_grid
 from tabscout.learners.trees import Arrays, leaf_values, moved
 
 MAX_CUTS = 511
-MAX_DEPTH = 64
-# A leaf holds at least one in so many training rows, which bounds the size of a tree.
-MAX_LEAVES = 4096
 # Trees are grown in batches of about this many (tree, row, column) cells per block.
 CELLS_PER_BATCH = 2**23
 
@@ -33,12 +30,16 @@ def fit(
     seed: int,
     *,
     trees: int = 1,
-    depth: int = MAX_DEPTH,
+    depth: float = math.inf,
     random_cuts: bool = False,
     balanced: bool = False,
     plain: bool = False,
 ) -> Arrays:
-    """A random forest or, with ``random_cuts``, extremely randomized trees. A ``plain`` tree draws nothing."""
+    """A random forest or, with ``random_cuts``, extremely randomized trees. A ``plain`` tree draws nothing.
+
+    A leaf may hold a single row. Without a ``depth``, a tree grows for as long as a split improves it: a split sets
+    one category apart, so a column may need as many levels as it has categories.
+    """
     slots = Slots.learn(rows, MAX_CUTS)
     target = (0.0, 1.0) if n_classes else slots.target
     class_weights = np.ones(n_classes)
@@ -48,8 +49,7 @@ def fit(
     rows.update(partial(_start, slots, class_weights, *target))
 
     tries = slots.width if plain else math.ceil(math.sqrt(slots.width) if n_classes else slots.width / 3)
-    least = math.ceil(rows.count / MAX_LEAVES)
-    grower = _Grower(slots, bool(n_classes), seed, depth, tries, least, random_cuts, not (plain or random_cuts))
+    grower = _Grower(slots, bool(n_classes), seed, depth, tries, random_cuts, not (plain or random_cuts))
     batch = max(1, CELLS_PER_BATCH // (rows.block_rows * max(slots.n_columns, 4 * (n_classes + 3))))
     batches = [grower.grow(rows, np.arange(trees)[first : first + batch]) for first in range(0, trees, batch)]
     starts = np.cumsum([0, *(len(nodes["feature"]) for nodes in batches)]).tolist()
@@ -70,9 +70,8 @@ class _Grower:
     slots: Slots
     classifies: bool
     seed: int
-    depth: int
+    depth: float
     tries: int
-    least: int
     random_cuts: bool
     bootstrap: bool
 
@@ -112,7 +111,7 @@ class _Grower:
         circle = np.append(0, points[slots.feature]).astype(np.uint32)
         arcs = ((np.minimum(buds["tries"], slots.width) << 32) - 1) // slots.width
         count = partial(_histograms, stride, circle, buds["path"].astype(np.uint32), arcs.astype(np.uint32))
-        choose = partial(_best_splits, slots, self.least, buds["path"] if self.random_cuts else None)
+        choose = partial(_best_splits, slots, buds["path"] if self.random_cuts else None)
         node, slot, gain, sides = map(np.concatenate, zip(*rows.decide(count, stride, choose)))
         order = np.argsort(node)
         return node[order], slot[order], gain[order], sides[order].reshape(-1, sides.shape[2])
@@ -121,7 +120,7 @@ class _Grower:
         """The buds of the next scan, and which of them each exit of the present ones leads to, or -1."""
         old_exits = (2 * node[:, None] + [0, 1]).ravel()
         level = buds["level"][node].repeat(2) + 1
-        grows = (sides[:, 0] >= 2 * self.least) & (level < self.depth)
+        grows = (sides[:, 0] > 1) & (level < self.depth)
         if self.classifies:
             grows &= sides[:, 2:].max(axis=1) < sides[:, 1]
         paths = mixed(buds["path"][node].repeat(2) + (old_exits & 1).astype(np.uint64))
@@ -182,7 +181,7 @@ def _histograms(stride: int, circle: np.ndarray, arc_start: np.ndarray, arc: np.
     return tallied(keys, np.hstack([totals.take(present, axis=1), stats.take(entry, axis=1)]))
 
 
-def _best_splits(slots: Slots, least: int, paths: np.ndarray | None, tally: Tally) -> tuple:
+def _best_splits(slots: Slots, paths: np.ndarray | None, tally: Tally) -> tuple:
     """The nodes that a cut improves, each with the best one. Given their ``paths``, one random cut per feature vies."""
     keys, sums = tally
     node, place = np.divmod(keys, slots.none + 1)
@@ -194,7 +193,7 @@ def _best_splits(slots: Slots, least: int, paths: np.ndarray | None, tally: Tall
     ends = np.append(np.flatnonzero(opens)[1:], len(keys))[trial]
     total_at = np.flatnonzero(place == 0)[(place == 0).cumsum() - 1]
     n_right = running[0, ends] - running[0, :-1]
-    usable = np.flatnonzero(np.minimum(n_right, sums[0, total_at] - n_right) >= least)
+    usable = np.flatnonzero(np.minimum(n_right, sums[0, total_at] - n_right) > 0)
     if paths is not None:
         firsts = np.flatnonzero(np.diff(trial[usable], prepend=-1))
         draw = uniform(paths[node[usable[firsts]]] + slots.feature[place[usable[firsts]] - 1].astype(np.uint64), 0)

@@ -120,6 +120,22 @@ def test_deep_forests_are_the_same_from_one_block_or_many(spark, monkeypatch, n_
         assert r2(pd.Series(RADIUS[700:]), in_one_task[:, 0]) > 0.75
 
 
+@pytest.mark.parametrize("params", [{"plain": True}, {"trees": 9}, {"trees": 9, "random_cuts": True}])
+def test_deep_trees_learn_a_label_set_by_a_rare_category(params):
+    y = (np.arange(30_000) < 5) * 1.0
+    rows = TaskRows({"x": y[:, None], "y": y, "row_id": np.arange(len(y))}, categories=[2])
+    model = in_task.fit(Learner("forest", "forest", params), rows, 2, 42)
+    assert in_task.score("forest", model, np.array([[0.0], [1.0]])).argmax(axis=1).tolist() == [0, 1]
+
+
+@pytest.mark.parametrize("n_classes", [0, 2])
+def test_a_deep_tree_tells_thousands_of_one_row_categories_apart(n_classes):
+    codes = np.arange(5_000)
+    block = {"x": codes[:, None] * 1.0, "y": (codes % 10 == 0) * 1.0, "row_id": codes}
+    model = in_task.fit(Learner("tree", "tree", {}), TaskRows(block, categories=[len(codes)]), n_classes, 42)
+    assert in_task.score("tree", model, block["x"])[:, -1] == pytest.approx(block["y"], abs=1e-5)
+
+
 def test_boosting_matches_a_plain_sequential_booster():
     x, y = X.round(), RADIUS
     scale = y.std()
