@@ -3,7 +3,8 @@
 1. Tokens that are plainly variable (with a digit, ``@`` or ``://``) are masked. The result is the line's *shape*.
 2. A tree of fixed depth sends each shape to a *leaf* by its token count and its leading tokens.
 3. Inside a leaf the distinct shapes vote: a token that many of them have at the same position is *constant*.
-   A shape with enough constants is generalised to the *template* of just those. Any other is its own template.
+   A shape with enough constants is generalised to the *template* of just those. The others vote again among
+   themselves until no new template appears, and each that is left then is its own template.
 4. Lines whose template recurs across documents are dropped.
 
 The tree is never built in one place: a leaf is a grouping key, and every count is combined inside tasks first.
@@ -11,13 +12,14 @@ Shapes, leaves and templates are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.llm.documents import WORD, bind, digest_of, packed, text_of, unpacked, with_fields
 from tabscout.llm.joins import Lookup
-from tabscout.runtime import materialize
+from tabscout.runtime import materialize, scratch_folder
 
 WILDCARD = "<*>"
 _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*+"
@@ -30,8 +32,8 @@ class TemplateTree:
     """How lines are generalised.
 
     ``leading_tokens`` is the depth of the tree below the token count. A token is constant if ``constant_share`` of its
-    leaf's shapes have it. A shape is generalised if ``similarity`` of the tokens after the leading ones are constant,
-    which keeps sentences apart that merely begin alike.
+    leaf's remaining shapes have it. A shape is generalised if ``similarity`` of the tokens after the leading ones are
+    constant, which keeps sentences apart that merely begin alike.
     """
 
     leading_tokens: int = 2
@@ -112,7 +114,7 @@ def _in_mixed_leaves(lines: DataFrame, occurrences: DataFrame, min_docs: int) ->
 
 
 def _generalised_shapes(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree, min_docs: int) -> Lookup:
-    """The template of each shape that is generalised."""
+    """The template of each shape that is generalised. A leaf votes until all its shapes are, or no further one."""
     tail = F.slice(F.split("tokens", " "), tree.leading_tokens + 1, F.octet_length("tokens"))
     shapes = materialize(
         _in_mixed_leaves(lines, occurrences, min_docs)
@@ -121,6 +123,23 @@ def _generalised_shapes(lines: DataFrame, occurrences: DataFrame, tree: Template
         .select("leaf", "shape", "count", F.transform(tail, lambda token, at: F.xxhash64(at, token)).alias("fields"))
     )
 
+    spark, is_left = lines.sparkSession, F.col("template").isNull()
+    with scratch_folder(spark) as folder:
+        for no in count():
+            # Unlike a checkpoint, a file resets the optimizer's size estimate, which every join would multiply.
+            voted = _vote(shapes, tree, min_docs)
+            voted.write.parquet(f"{folder}/{no}")
+            stored = spark.read.schema(voted.schema).option("recursiveFileLookup", True)
+            voted = stored.parquet(f"{folder}/{no}")
+            leaves = voted.groupBy("leaf").agg(F.count_if(is_left).alias("n_left"), F.count("template").alias("n_new"))
+            unsettled = Lookup(leaves.where("n_left > 1 AND n_new > 0"), ["leaf"], demand="n_left")
+            if unsettled.is_empty:
+                return Lookup(stored.parquet(folder).where(~is_left).select("shape", "template"), ["shape"])
+            shapes = unsettled.attach(voted.where(is_left), "shape").select(shapes.columns)
+
+
+def _vote(shapes: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
+    """The shapes of the leaves that have constants, with a ``template`` that is null where they have too few."""
     # A constant of a recurring template is in at least min_docs lines; rarer fields needn't meet their leaf.
     votes = (
         shapes.select("leaf", "count", F.explode("fields").alias("field"))
@@ -138,8 +157,8 @@ def _generalised_shapes(lines: DataFrame, occurrences: DataFrame, tree: Template
     constants = Lookup(constants, ["leaf"], extra_bytes=8 * F.size("constants"), demand="voters")
 
     fixed = F.array_intersect("fields", "constants")
-    similar = constants.attach(shapes, "shape").where(F.size(fixed) >= tree.similarity * F.size("fields"))
-    return Lookup(similar.select("shape", F.xxhash64("leaf", fixed).alias("template")), ["shape"])
+    template = F.when(F.size(fixed) >= tree.similarity * F.size("fields"), F.xxhash64("leaf", fixed))
+    return constants.attach(shapes, "shape").select(*shapes.columns, template.alias("template"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
