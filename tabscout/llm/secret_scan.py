@@ -1,9 +1,11 @@
 """Secret scans: fixed patterns, and sliding-window Shannon entropy for keys that follow no pattern."""
 
+import math
 import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +26,20 @@ SECRETS = pa.list_(
     )
 )
 ENTROPY_KIND = "entropy"
+MIN_KEY_CHARS = 16
 
 _WINDOWS_PER_STEP = 1 << 18
 _CONTEXT_CHARS = 32
 # Entropies are summed as whole multiples of 1 / _UNIT, so that rounding errors don't build up along a text.
 _UNIT = 1 << 40
+# A window that is spelt unlike words may fall so far short of its limit, as random ones do by chance repeats.
+_CHANCE_BITS = 0.3
+# How often each letter occurs among a thousand of English text.
+_LETTER_COUNTS = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
+# Pairs that are far more usual in English or German than their letters suggest.
+_USUAL_PAIRS = "ch ck ht ke ng pf ph qu sc sh st th tz zu".split()
+# The share of capitals in ordinary or camel-case words, and in those written in capitals.
+_CAPITAL_SHARES = (0.1, 0.95)
 
 
 class Pattern(NamedTuple):
@@ -129,8 +140,11 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
     """Add ``secrets``, the spans found in each text, by ``start`` and then in the order of the kinds. No shuffle.
 
     Each pattern gives its leftmost non-overlapping matches, whole. Kind ``entropy`` adds every run of an alphabet that
-    mixes letters and digits and has a random-looking window, with that ``alphabet`` and its highest ``entropy``, unless
-    the allow-list excuses the string that it is part of. The allow-list never removes a pattern's match.
+    has ``MIN_KEY_CHARS``, a letter and a random-looking window, with that ``alphabet`` and its highest ``entropy``,
+    unless the allow-list excuses the string that it is part of. The allow-list never removes a pattern's match.
+
+    A run shorter than its alphabet's window is one window, with the limit scaled to its length. Entropy alone can't
+    tell such runs, or those without a digit, from words and names, so their spelling must also be unlike that of words.
 
     Spans count code points and exclude their ``end``; those of different kinds may overlap. The secrets themselves
     are not copied into the result.
@@ -164,20 +178,65 @@ def _runs_of(data: bytes, characters: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _random_runs(data: bytes, alphabet: Alphabet) -> Iterator[tuple[int, int, str, float]]:
     starts, ends = _runs_of(data, alphabet.characters)
-    is_long = ends - starts >= alphabet.window
-    spans = zip(starts[is_long].tolist(), ends[is_long].tolist())
-    spans = [(start, end) for start, end in spans if _mixes_letters_and_digits(data[start:end])]
-    if not spans:
-        return
-    symbols = np.frombuffer(b"".join(data[start:end] for start, end in spans), np.uint8)
-    step, overlap = _WINDOWS_PER_STEP, alphabet.window - 1
-    pieces = (symbols[first : first + step + overlap] for first in range(0, len(symbols) - overlap, step))
-    entropies = np.concatenate([window_entropies(piece, alphabet.window) for piece in pieces])
-    for (start, end), first in zip(spans, offsets_of([end - start for start, end in spans])):
-        bits = entropies[first : first + end - start - overlap].max()
-        if bits >= alphabet.min_bits:
-            yield start, end, alphabet.name, bits
-
-
-def _mixes_letters_and_digits(run: bytes) -> bool:
-    return not run.isalpha() and bool(re.search(rb"[0-9]", run) and re.search(rb"[A-Za-z]", run))
+    is_long = ends - starts >= min(MIN_KEY_CHARS, alphabet.window)
+    by_window = {}
+    for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
+        if re.search(rb"[A-Za-z]", data[start:end]):
+            by_window.setdefault(min(end - start, alphabet.window), []).append((start, end))
+    for window, spans in by_window.items():
+        limit = alphabet.min_bits * (_mean_entropy(alphabet, window) / _mean_entropy(alphabet, alphabet.window))
+        symbols = np.frombuffer(b"".join(data[start:end] for start, end in spans), np.uint8)
+        step, overlap = _WINDOWS_PER_STEP, window - 1
+        pieces = [symbols[first : first + step + overlap] for first in range(0, len(symbols) - overlap, step)]
+        entropies = np.concatenate([window_entropies(piece, window) for piece in pieces])
+        is_gibberish = np.concatenate([_unlike_words(piece, window, alphabet) for piece in pieces])
+        is_gibberish &= entropies >= limit - _CHANCE_BITS
+        for (start, end), first in zip(spans, offsets_of([end - start for start, end in spans])):
+            own = slice(first, first + end - start - overlap)
+            bits = entropies[own].max()
+            entropy_suffices = window == alphabet.window and re.search(rb"[0-9]", data[start:end])
+            if (entropy_suffices and bits >= limit) or is_gibberish[own].any():
+                yield start, end, alphabet.name, bits
+
+
+@cache
+def _mean_entropy(alphabet: Alphabet, length: int) -> float:
+    """The expected entropy of a random string, in which each character's count is binomial."""
+    size = len(alphabet.characters)
+    chance, bits = (1 - 1 / size) ** length, 0.0
+    for count in range(1, length + 1):
+        chance *= (length - count + 1) / (count * (size - 1))
+        bits += chance * count / length * math.log2(length / count)
+    return size * bits
+
+
+def _unlike_words(symbols: np.ndarray, window: int, alphabet: Alphabet) -> np.ndarray:
+    """Whether each run of ``window`` symbols is likelier as a random draw from the alphabet than as words."""
+    steps = [np.append(0, _spelling_costs(share)[symbols[:-1], symbols[1:]]) for share in _CAPITAL_SHARES]
+    costs = np.cumsum(steps, axis=1)
+    as_words = (costs[:, window - 1 :] - costs[:, : len(symbols) - window + 1]).min(axis=0) / _UNIT
+    return as_words > (window - 1) * math.log2(len(alphabet.characters))
+
+
+@cache
+def _spelling_costs(capital_share: float) -> np.ndarray:
+    """How surprising each ASCII character (column) is after another (row) in words and names, in bits times ``_UNIT``.
+
+    There, common letters prevail, vowels and consonants take turns, and digits keep together.
+    """
+
+    def among(characters: str) -> np.ndarray:
+        return np.isin(np.arange(128), list(characters.encode()))
+
+    upper, lower, digit = map(among, (string.ascii_uppercase, string.ascii_lowercase, string.digits))
+    letter, vowel = upper | lower, among("aeiouyAEIOUY")
+    weights = np.full((128, 128), 0.1)
+    weights[:, upper] = weights[:, lower] = _LETTER_COUNTS
+    weights[np.ix_(letter, letter)] *= np.where(vowel[letter, None] == vowel[letter], 0.5, 1.5)
+    for first, second in _USUAL_PAIRS:
+        weights[np.ix_(among(first + first.upper()), among(second + second.upper()))] += 300
+    weights[:, upper] *= capital_share
+    weights[:, lower] *= 1 - capital_share
+    weights[:, digit] = np.where(digit, 150, 3)[:, None]
+    weights[:, among("/_-")] = np.where(digit, 200, 30)[:, None]
+    return np.round(np.log2(weights.sum(axis=1, keepdims=True) / weights) * _UNIT).astype(np.int64)

@@ -57,6 +57,19 @@ def test_nearly_all_random_keys_are_found(alphabet, monkeypatch):
     assert sum([(span["start"], span["end"]) for span in spans] == [(0, 40)] for spans in found) >= 294
 
 
+@pytest.mark.parametrize("length", [16, 20, 24, 32])
+@pytest.mark.parametrize("characters", [string.ascii_letters + string.digits, string.ascii_letters], ids=len)
+def test_short_keys_and_keys_without_digits_are_found(characters, length):
+    keys = ["".join(random.Random(no).choices(characters, k=length)) for no in range(1000)]
+    found = SecretScanner(patterns=()).scan(pa.array(keys)).to_pylist()
+    assert sum([(span["start"], span["end"]) for span in spans] == [(0, length)] for spans in found) >= 980
+
+
+def test_long_words_and_names_are_no_keys():
+    words = "incomprehensibility Geschwindigkeitsbegrenzung MISUNDERSTANDINGS counterproductive"
+    assert scan(f"{words} getElementsByTagName python3-requests docs/reference/index MAX_BROADCAST_BYTES") == []
+
+
 @pytest.mark.parametrize("window", [1, 7, 24, 300])
 def test_incremental_entropy_matches_counting_afresh(window):
     symbols = np.random.default_rng(window).zipf(1.5, 300).astype(np.uint8)
