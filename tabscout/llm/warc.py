@@ -128,12 +128,18 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, split_bytes: int = SPLIT_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
+    *,
+    strict: bool = False,
 ) -> Archives:
     """Read every ``.warc`` and ``.warc.gz`` file below ``folder``, skipping and logging whatever is damaged.
 
     A task streams its files and holds one record at a time. A record above ``max_record_bytes`` is a gap too, as its
     length is more likely corrupt than true. Fields that a record lacks are null; an empty folder has no rows.
+    With ``strict``, for archives that have to be complete, a gap fails the job that reads it.
 
     A file above ``split_bytes`` is shared among tasks, in pieces of about that size that begin at sound records.
     Finding those takes one more parallel read of it. A single gzip member can't be cut.
@@ -141,7 +147,7 @@ def read_archives(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())
-        return _batched(row for piece in pieces for row in _read_piece(**piece, max_record_bytes=max_record_bytes))
+        return _batched(row for piece in pieces for row in _read_piece(max_record_bytes, strict, **piece))
 
     ship_package(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -243,10 +249,12 @@ def _escaped(url: str) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
 
 
-def _read_piece(location: str, start: int, stop: int, max_record_bytes: int) -> Iterator[dict]:
+def _read_piece(max_record_bytes: int, strict: bool, location: str, start: int, stop: int) -> Iterator[dict]:
     with _open(location) as file:
         for item in salvage(file, max_record_bytes, start, stop):
             if isinstance(item, Gap):
+                if strict:
+                    raise ValueError(f"Bytes {item.offset} to {item.end} of {location} are unreadable: {item.problem}.")
                 _log.warning("Quarantined bytes %d to %d of %s: %s", item.offset, item.end, location, item.problem)
             yield {"file": location} | (item._asdict() if isinstance(item, Gap) else _as_row(item))
 

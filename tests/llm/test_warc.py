@@ -11,7 +11,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tabscout.llm import warc_records
+from tabscout.llm import jobs, warc_records
 from tabscout.llm.warc import read_archives, write_archives
 from tabscout.llm.warc_records import Gap, Record, salvage, serialize
 from tabscout.runtime import literal_frame
@@ -129,3 +129,26 @@ def test_files_read_in_pieces_give_the_same_records_and_gaps(spark, tmp_path, sp
     assert pieces.orderBy("file", "offset", "record_id").collect() == whole
     assert Counter(row.problem is None for row in whole) == {True: 20, False: 7}
     assert pieces.where(F.col("file").endswith("plain.warc")).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def write_pages(spark, folder, rows: list[tuple]) -> None:
+    literal_frame(spark, rows, "page_id bigint, url string, html string").write.parquet(f"{folder}/pages.parquet")
+
+
+def test_a_page_above_the_default_record_size_is_captured(spark, tmp_path):
+    size = warc_records.MAX_RECORD_BYTES + 1
+    write_pages(spark, tmp_path, [(1, "http://example.org/huge", "x" * size), (2, "http://example.org/a", "<p>")])
+    captures = jobs.archived_pages(spark, str(tmp_path))
+    assert dict(captures.select("page_id", "payload_bytes").collect()) == {1: size, 2: 3}
+
+
+def test_damage_to_fresh_archives_is_an_error(spark, tmp_path, monkeypatch):
+    def write_and_damage(pages, folder: str) -> None:
+        write_archives(pages, folder)
+        file = next(tmp_path.glob("archives/*.warc.gz"))
+        file.write_bytes(file.read_bytes()[:-20])
+
+    write_pages(spark, tmp_path, PAGES[:1])
+    monkeypatch.setattr(jobs, "write_archives", write_and_damage)
+    with pytest.raises(Exception, match="unreadable: truncated gzip member"):
+        jobs.archived_pages(spark, str(tmp_path), str(tmp_path / "archives")).collect()
