@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tabscout.llm.bpe import ByteBPE, encode_and_decode
 from tabscout.llm.classifier import score_quality, train_classifier
 from tabscout.llm.exact_dedup import mark_exact_duplicates
+from tabscout.llm.infilling import fill_in_middle
 from tabscout.llm.license_scan import scan_licenses
 from tabscout.llm.line_dedup import drop_recurring_lines
 from tabscout.llm.mixing import Mix, mark_mix, plan_mixes, repeating_weights
 from tabscout.llm.near_dedup import mark_near_duplicates
 from tabscout.llm.quality_rules import fit_references, judge_quality
 from tabscout.llm.secret_scan import ENTROPY_KIND, PATTERNS, scan_secrets
+from tabscout.llm.vector_search import VectorIndex
 from tabscout.llm.warc import read_archives, write_archives
 from tabscout.runtime import new_shared_folder, spread
 from tabscout.sources.tables import read_table
@@ -23,6 +25,8 @@ MIX_BUDGET = 1.5
 MIX_MAX_PASSES = 2
 HELD_OUT_ONE_IN = 5
 MIN_QUALITY_SCORE = 0.3
+QUERY_ONE_IN = 20
+NEIGHBOURS = 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +129,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     scored = score_quality(docs, train_classifier(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with the SHA-256 of the output and of the text rebuilt from it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return fill_in_middle(docs, with_text=False, verify=True).withColumnRenamed("n_units", "n")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth row of ``embeddings``, the twenty others with the largest inner products that are found."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings, NEIGHBOURS).search(embeddings.where(F.col("vec_id") % QUERY_ONE_IN == 0))
