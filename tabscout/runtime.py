@@ -40,6 +40,8 @@ def build_session(name: str = "tabscout", settings: dict[str, str] | None = None
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": "/tmp",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
