@@ -1,11 +1,13 @@
 """Line deduplication with a log-template tree, after Drain (He et al., 2017), in a form that ignores line order.
 
-1. Tokens that are plainly variable (with a digit, ``@`` or ``://``) are masked. The result is the line's *shape*.
+1. Runs that are plainly variable (with a digit, ``@`` or ``://``) are masked. The result is the line's *shape*.
 2. A tree of fixed depth sends each shape to a *leaf* by its token count and its leading tokens.
 3. Inside a leaf the distinct shapes vote: a token that many of them have at the same position is *constant*.
    A shape with enough constants is generalised to the *template* of just those. The others vote again among
-   themselves until no new template appears, and each that is left then is its own template.
-4. Lines whose template recurs across documents are dropped.
+   themselves until no new template appears.
+4. A leaf may hold so many templates that none wins a vote. So each shape that is left proposes its commonest tokens,
+   which become a template if they mostly occur together. Every other shape is its own template.
+5. Lines whose template recurs across documents are dropped.
 
 The tree is never built in one place: a leaf is a grouping key, and every count is combined inside tasks first.
 Shapes, leaves and templates are compared by 64-bit hashes.
@@ -22,9 +24,14 @@ from tabscout.llm.joins import Lookup
 from tabscout.runtime import materialize, scratch_folder
 
 WILDCARD = "<*>"
-_VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*+"
+# A run is of Latin, Greek and Cyrillic characters, so in a script without spaces it doesn't swallow a paragraph.
+_IN_RUN = r"[!-\u052F]"
+_VARIABLE_RUN = rf"(?<!{_IN_RUN}){_IN_RUN}*?(?:[0-9@]|://){_IN_RUN}*+"
 _IRREGULAR_SPACE = r"\s{2,}|[\x09-\x0D]"
 _BITMAP_WORDS = 1 << 19
+# A field is a hash of a token and its position, whose last bits are replaced by the token's length.
+_LENGTH_BITS = 16
+_LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,14 @@ class TemplateTree:
 
     ``leading_tokens`` is the depth of the tree below the token count. A token is constant if ``constant_share`` of its
     leaf's remaining shapes have it. A shape is generalised if ``similarity`` of the tokens after the leading ones are
-    constant, which keeps sentences apart that merely begin alike.
+    constant, which keeps sentences apart that merely begin alike. Neither masking nor generalising may leave less than
+    ``coverage`` of a line's characters, so a fixed label doesn't make boilerplate of a long token after it.
     """
 
     leading_tokens: int = 2
     constant_share: float = 0.2
     similarity: float = 0.5
+    coverage: float = 0.3
 
 
 def drop_recurring_lines(
@@ -81,12 +90,15 @@ def _pieces(text: Column, separator: str) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator))) + 1).cast("long")
 
 
-def _masked(line: Column) -> Column:
-    """The tokens between single spaces, the variable ones masked unless that would leave no letter."""
+def _masked(line: Column, tree: TemplateTree) -> Column:
+    """The tokens between single spaces, with the variable runs masked unless that would leave too little."""
 
     def mask(tidy: Column) -> Column:
-        masked = F.regexp_replace(tidy, _VARIABLE_TOKEN, WILDCARD)
-        return bind(masked, lambda masked: F.when(masked.rlike(r"\p{L}"), masked).otherwise(tidy))
+        def if_enough_is_left(masked: Column) -> Column:
+            is_covered = F.length(F.replace(masked, F.lit(WILDCARD))) >= tree.coverage * F.length(tidy)
+            return F.when(is_covered & masked.rlike(r"\p{L}"), masked).otherwise(tidy)
+
+        return bind(F.regexp_replace(tidy, _VARIABLE_RUN, WILDCARD), if_enough_is_left)
 
     is_plain = ~line.rlike(r"[0-9@:\x09-\x0D]") & ~line.contains("  ")
     return F.when(is_plain, F.trim(line)).otherwise(bind(F.trim(F.regexp_replace(line, _IRREGULAR_SPACE, " ")), mask))
@@ -95,7 +107,7 @@ def _masked(line: Column) -> Column:
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     texts = docs.select("doc_id", "text", digest_of(text_of()).alias("digest"))
     lines = texts.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = with_fields(lines.where(F.col("line").rlike(WORD)), F.struct(_masked(F.col("line")).alias("tokens")))
+    lines = with_fields(lines.where(F.col("line").rlike(WORD)), F.struct(_masked(F.col("line"), tree).alias("tokens")))
     tokens = F.col("tokens")
     leaf = F.xxhash64(_pieces(tokens, " "), F.substring_index(tokens, " ", tree.leading_tokens))
     return lines.select("doc_id", "digest", "line_no", tokens, leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
@@ -114,16 +126,31 @@ def _in_mixed_leaves(lines: DataFrame, occurrences: DataFrame, min_docs: int) ->
 
 
 def _generalised_shapes(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree, min_docs: int) -> Lookup:
-    """The template of each shape that is generalised. A leaf votes until all its shapes are, or no further one."""
+    """The template of each shape that is generalised."""
+
+    def field(token: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(at, token), _LENGTH_BITS) + F.least(F.length(token), F.lit(_LENGTH_MASK))
+
     tail = F.slice(F.split("tokens", " "), tree.leading_tokens + 1, F.octet_length("tokens"))
     shapes = materialize(
         _in_mixed_leaves(lines, occurrences, min_docs)
         .groupBy("leaf", "shape", "tokens")
         .count()
-        .select("leaf", "shape", "count", F.transform(tail, lambda token, at: F.xxhash64(at, token)).alias("fields"))
+        .select("leaf", "shape", "count", F.length("tokens").alias("n_chars"), F.transform(tail, field).alias("fields"))
     )
-
-    spark, is_left = lines.sparkSession, F.col("template").isNull()
+    voted = _voted_templates(shapes, tree, min_docs)
+    # Where two votes are enough for a constant, no template can have been outvoted.
+    crowded = shapes.groupBy("leaf").agg(F.count("*").alias("voters")).where(tree.constant_share * F.col("voters") > 2)
+    crowded = Lookup(crowded, ["leaf"], demand="voters")
+    if crowded.is_empty:
+        return voted
+    left = materialize(voted.attach(crowded.attach(shapes, "shape", "left_semi"), "shape", "left_anti"))
+    return Lookup(voted.table.union(_proposed_templates(left, tree, min_docs)), ["shape"])
+
+
+def _voted_templates(shapes: DataFrame, tree: TemplateTree, min_docs: int) -> Lookup:
+    """Let each leaf vote until all its shapes are generalised, or no further one."""
+    spark, is_left = shapes.sparkSession, F.col("template").isNull()
     with scratch_folder(spark) as folder:
         for no in count():
             # Unlike a checkpoint, a file resets the optimizer's size estimate, which every join would multiply.
@@ -140,25 +167,57 @@ def _generalised_shapes(lines: DataFrame, occurrences: DataFrame, tree: Template
 
 def _vote(shapes: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
     """The shapes of the leaves that have constants, with a ``template`` that is null where they have too few."""
-    # A constant of a recurring template is in at least min_docs lines; rarer fields needn't meet their leaf.
-    votes = (
-        shapes.select("leaf", "count", F.explode("fields").alias("field"))
-        .groupBy("leaf", "field")
-        .agg(F.count("*").alias("votes"), F.sum("count").alias("n_rows"))
-        .where((F.col("votes") > 1) & (F.col("n_rows") >= min_docs))
-    )
     voters = Lookup(shapes.groupBy("leaf").agg(F.count("*").alias("voters")), ["leaf"], demand="voters")
     constants = (
-        voters.attach(votes, "field")
+        voters.attach(_votes(shapes, min_docs), "field")
         .where(F.col("votes") >= tree.constant_share * F.col("voters"))
         .groupBy("leaf", "voters")
         .agg(F.collect_list("field").alias("constants"))
     )
     constants = Lookup(constants, ["leaf"], extra_bytes=8 * F.size("constants"), demand="voters")
 
-    fixed = F.array_intersect("fields", "constants")
-    template = F.when(F.size(fixed) >= tree.similarity * F.size("fields"), F.xxhash64("leaf", fixed))
-    return constants.attach(shapes, "shape").select(*shapes.columns, template.alias("template"))
+    def template(fixed: Column) -> Column:
+        is_similar = F.size(fixed) >= tree.similarity * F.size("fields")
+        return F.when(is_similar, _template(fixed, _characters(F.col("fields")), tree))
+
+    generalised = bind(F.array_intersect("fields", "constants"), template)
+    return constants.attach(shapes, "shape").select(*shapes.columns, generalised.alias("template"))
+
+
+def _votes(shapes: DataFrame, min_docs: int) -> DataFrame:
+    """How many shapes of its leaf have each field. One in under ``min_docs`` lines is no part of a recurring template."""
+    return (
+        shapes.select("leaf", "count", F.explode("fields").alias("field"))
+        .groupBy("leaf", "field")
+        .agg(F.count("*").alias("votes"), F.sum("count").alias("n_rows"))
+        .where((F.col("votes") > 1) & (F.col("n_rows") >= min_docs))
+    )
+
+
+def _proposed_templates(shapes: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
+    """Templates of each shape's commonest fields, at least two, if enough of the rarest one's shapes propose the same."""
+    needed = F.greatest(F.lit(2), F.ceil(tree.similarity * F.size("fields"))).cast("int").alias("needed")
+    facts = shapes.select("leaf", "shape", "n_chars", needed, _characters(F.col("fields")).alias("in_fields"), "fields")
+    cells = facts.withColumn("field", F.explode("fields")).drop("fields")
+    ballots = Lookup(_votes(shapes, min_docs), ["leaf", "field"], demand="votes").attach(cells, "shape")
+    ranked = F.sort_array(F.collect_list(F.struct("votes", "field")), asc=False).alias("ranked")
+    ballots = ballots.groupBy(cells.drop("field").columns).agg(ranked)
+    least = F.get("ranked", F.col("needed") - 1).votes
+    template = _template(F.filter("ranked", lambda entry: entry.votes >= least).field, F.col("in_fields"), tree)
+    proposals = ballots.select("shape", least.alias("least"), template.alias("template")).dropna()
+    proposals = materialize(proposals)
+    backed = proposals.groupBy("template", "least").count().where(F.col("count") >= tree.similarity * F.col("least"))
+    return Lookup(backed, ["template"], demand="count").attach(proposals, "shape").select("shape", "template")
+
+
+def _template(fixed: Column, in_fields: Column, tree: TemplateTree) -> Column:
+    """The template of a shape's ``fixed`` fields, or null if the others hold too many of its characters."""
+    covered = F.col("n_chars") - in_fields + _characters(fixed)
+    return F.when(covered >= tree.coverage * F.col("n_chars"), F.xxhash64("leaf", F.sort_array(fixed)))
+
+
+def _characters(fields: Column) -> Column:
+    return F.aggregate(fields, F.lit(0).cast("long"), lambda total, field: total + field.bitwiseAND(_LENGTH_MASK))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
