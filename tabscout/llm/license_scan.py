@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabscout.llm.batches import map_texts, offsets_of, ranges, runs
-from tabscout.llm.license_templates import TEMPLATES, Template
+from tabscout.llm.license_templates import TEMPLATES, Template, full_texts
 
 GRAM = 8
 WINDOW = 4
@@ -41,11 +41,17 @@ _SPACE = ord(" ")
 _SCREEN_BITS = 20
 # Stands between the texts of a batch, so that a text's fingerprints don't depend on its neighbours.
 _FILLER = f" {'0' * (GRAM + WINDOW)} "
+_TERM = r"[ \t(]*+[\w.:+-]++[ \t)]*+"
+_TAG = re.compile(rf"SPDX-License-Identifier:{_TERM}((?:(?:AND|OR|WITH)\b{_TERM})++)", re.IGNORECASE)
+_IDENTIFIER = re.compile(r"\w++(?:[.:-]\w++)*+")
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = (), min_coverage: float = 0.8) -> DataFrame:
     """Add ``license_matches``: the ``license``, ``form``, ``start``, ``end`` and ``coverage`` of each match, in order.
 
+    Without ``templates``, the built-in notices, tags, links and full texts are looked for. Every known term of a tag such
+    as ``MIT OR Apache-2.0`` is a match.
+
     Coverage is the share of the template's words that were aligned with equal words. Spans count code points and
     exclude their end. Of overlapping matches, that with the best alignment score stays, then the better covered, then
     the earlier template. There is no shuffle; the index travels with the tasks.
@@ -136,10 +142,11 @@ def _folding() -> np.ndarray:
 class LicenseIndex:
     """The inverted index of the templates' fingerprints, and the scan of a batch of texts against it."""
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> None:
-        self.templates, self.min_coverage = templates, min_coverage
+    def __init__(self, templates: Sequence[Template] = (), min_coverage: float = 0.8) -> None:
+        self.templates, self.min_coverage = templates or (*TEMPLATES, *full_texts()), min_coverage
+        self.tagged = {known.license.lower(): known.license for known in self.templates if known.form == "tag"}
         self.words, self.required, self.phrases, postings = [], [], [], []
-        for number, template in enumerate(templates):
+        for number, template in enumerate(self.templates):
             folded = _Folded(template.text)
             if len(folded.characters) < GRAM + WINDOW - 1:
                 raise ValueError(f"The template {template.text!r} is too short to have a fingerprint.")
@@ -162,7 +169,7 @@ class LicenseIndex:
         folded = _Folded(_FILLER.join(["", *texts, ""]))
         origins = offsets_of([len(text) + len(_FILLER) for text in texts]) + len(_FILLER)
         first_words = np.searchsorted(folded.starts, origins)
-        matches = [[] for _ in texts]
+        matches = [list(self._further_terms(text)) for text in texts]
         is_taken = np.zeros(len(folded.starts), bool)
         ranked = sorted(self._alignments(folded, first_words), key=lambda found: (-found[0], -found[1], *found[2:]))
         for _, coverage, number, text, first, last in ranked:
@@ -172,21 +179,33 @@ class LicenseIndex:
                 matches[text].append((*self.templates[number][:2], *span, coverage))
         return pa.array([sorted(found, key=lambda match: match[2]) for found in matches], MATCHES)
 
+    def _further_terms(self, text: str) -> Iterator[tuple]:
+        """The matches of the licences that tags list after their first."""
+        for tag in _TAG.finditer(text):
+            for term in _IDENTIFIER.finditer(text, *tag.span(1)):
+                if spdx := self.tagged.get(term[0].lower()):
+                    yield spdx, "tag", *term.span(), 1.0
+
     def _alignments(self, folded: _Folded, first_words: np.ndarray) -> Iterator[tuple]:
         """The score, coverage, template, text, first word and last word of each candidate that is good enough."""
-        aligned = set()
+        aligned, best_over = set(), np.zeros(len(folded.starts), int)
         for text, number, diagonal, word in self._candidates(folded, first_words):
             template, required, band = self.words[number], self.required[number], int(self.bands[number])
+            # Inside a match that scores more than this template could, there is nothing for it to win.
+            if (number, word) in aligned or best_over[word] > MATCH_SCORE * len(template):
+                continue
             first = max(diagonal - band, int(first_words[text]))
             # The filler is the last word before the next text.
             words = folded.words(first, min(diagonal + len(template) + band, int(first_words[text + 1]) - 1))
-            if (number, word) in aligned or not self._has_phrases(number, words):
+            if not self._has_phrases(number, words):
                 continue
             found = align(template, required, words, diagonal - first, band)
             aligned.update((number, first + inside) for inside in range(found.first, found.last + 1))
             coverage = found.matched / len(template)
             matched = words[found.first : found.last + 1]
             if coverage >= self.min_coverage and found.required == len(required) and self._has_phrases(number, matched):
+                covered = best_over[first + found.first : first + found.last + 1]
+                np.maximum(covered, found.score, out=covered)
                 yield found.score, coverage, number, text, first + found.first, first + found.last
 
     def _has_phrases(self, number: int, words: Sequence[str]) -> bool:

@@ -1,6 +1,9 @@
 """The licence wordings that a scan looks for by default, under their SPDX identifiers."""
 
+import re
 from collections.abc import Iterator
+from functools import cache
+from importlib import resources
 from itertools import product
 from typing import NamedTuple
 
@@ -49,6 +52,23 @@ _TAG_ONLY = ("0BSD", "BSL-1.0", "EPL-1.0", "MIT-0", "MPL-1.1", "Zlib")
 # A tag of these licences also says whether later versions apply.
 _GNU_VERSIONS = ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GFDL-1.3")
 
+# The long licences whose whole texts lie in the folder ``licenses``, with the titles that tell them apart.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "Artistic-1.0-Perl": "Artistic License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 # The standard texts and file headers, as their stewards publish them for reuse.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -96,15 +116,15 @@ def _creative_commons_names() -> Iterator[tuple[str, str]]:
 
 def _notices() -> Iterator[Template]:
     for (spdx, name), verb in product([*_NAMES, *_creative_commons_names()], ("Licensed", "Released")):
-        yield Template(spdx, "notice", f"{verb} under {name}")
+        yield Template(spdx, "notice", f"{verb} {{under}} {name}")
 
 
 def _tags() -> Iterator[Template]:
-    """Machine-readable tags. The matches of a tag that lists several licences overlap, so only one is reported."""
+    """Machine-readable tags, up to their first licence."""
     named = (spdx for spdx, _ in [*_NAMES, *_creative_commons_names()])
     scoped = map("-".join, product(_GNU_VERSIONS, ("only", "or-later")))
     for spdx in dict.fromkeys([*named, *_TAG_ONLY, *scoped]):
-        yield Template(spdx, "tag", f"{{SPDX}}-License-Identifier: {{{spdx}}}")
+        yield Template(spdx, "tag", f"{{SPDX-License-Identifier: {spdx}}}")
 
 
 def _links() -> Iterator[Template]:
@@ -133,3 +153,15 @@ TEMPLATES = (
     Template("LGPL-3.0-or-later", "header", _GNU % ("GNU Lesser General", "3")),
     Template("AGPL-3.0-or-later", "header", _GNU % ("GNU Affero General", "3")),
 )
+
+
+@cache
+def full_texts() -> tuple[Template, ...]:
+    """The long licences. A match of one covers the other licences and the sample notices that it mentions."""
+
+    def template(spdx: str, title: str) -> Template:
+        text = resources.files(__package__).joinpath("licenses", f"{spdx}.txt").read_text("utf-8")
+        wording = r"\s+".join(map(re.escape, title.split()))
+        return Template(spdx, "text", re.sub(wording, r"{\g<0>}", text, count=1, flags=re.IGNORECASE))
+
+    return tuple(template(*entry) for entry in _TITLES.items())

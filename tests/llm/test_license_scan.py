@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tabscout.llm.license_scan import GRAM, WINDOW, LicenseIndex, align, scan_licenses, winnow
-from tabscout.llm.license_templates import TEMPLATES, Template
+from tabscout.llm.license_templates import TEMPLATES, Template, full_texts
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, results
 
 INDEX = LicenseIndex()
@@ -49,6 +49,10 @@ def test_lookalikes_fragments_and_neighbouring_texts_do_not_match():
         ("# SPDX-License-Identifier: MIT\nretries = 0", ["MIT"]),
         ("/* SPDX-License-Identifier: GPL-2.0\n * sooner or later */", ["GPL-2.0"]),
         ("# SPDX-License-Identifier: Acme-1.0", []),
+        ("// SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only", ["Apache-2.0", "GPL-3.0-only"]),
+        ("SPDX-License-Identifier: ((GPL-2.0 WITH Linux-syscall-note) or MIT) AND Zlib.", ["GPL-2.0", "MIT", "Zlib"]),
+        ("SPDX-License-Identifier: Acme-1.0 OR ISC\nOR MIT", ["ISC"]),
+        ("Unlike the GNU Affero General Public License, version 3, ours is short.", []),
         ('<a href="https://creativecommons.org/licenses/by-nc-sa/2.5/deed.de">', ["CC-BY-NC-SA-2.5"]),
         ("See https://creativecommons.org/licenses/ for a list", []),
     ],
@@ -57,6 +61,30 @@ def test_tags_and_links_name_their_exact_licence(text, expected):
     assert [name for name, *_ in scan(text)[0]] == expected
 
 
+@pytest.mark.parametrize("template", full_texts(), ids=lambda template: template.license)
+def test_a_full_text_gives_its_own_licence_and_no_other(template):
+    commented = re.sub("[{}]", "", template.text).replace("\n", "\n# ")
+    assert [(name, coverage) for name, _, coverage in scan(f"{prose(0, 50)} {commented}")[0]] == [(template.license, 1)]
+
+
+def test_fingerprints_pick_what_aligning_every_template_finds():
+    dice, index, truth, picked = random.Random(0), LicenseIndex(TEMPLATES), [], []
+    for own in dice.choices(index.words, k=150):
+        words = [dice.choice(["", "other", f"{word} more"]) if dice.random() < 0.1 else word for word in own]
+        words = " ".join(["before", *words, "after"]).split()
+        for number, (template, required) in enumerate(zip(index.words, index.required)):
+            found = index._has_phrases(number, words) and align(template, required, words, 0, len(words + template))
+            if found and found.matched >= 0.8 * len(template) and found.required == len(required):
+                truth.append(number)
+                picked.append(bool(LicenseIndex([TEMPLATES[number]]).scan(pa.array([" ".join(words)]))[0].as_py()))
+    assert len(truth) > 80 and np.mean(picked) >= 0.98
+
+
+def test_equal_scores_go_to_the_earlier_template():
+    twins = [Template(name, "notice", "Licensed under the {Twin} License") for name in ("B", "A")]
+    assert [match["license"] for match in LicenseIndex(twins).scan(pa.array([twins[0].text]))[0].as_py()] == ["B"]
+
+
 def test_each_of_many_notices_is_reported():
     (found,) = scan("All rights reserved. " * 50 + "Distributed under the MIT License.")
     assert found == [("LicenseRef-all-rights-reserved", "All rights reserved", 1.0)] * 50 + [
