@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscout.llm.bpe import ByteBPE, encode_and_decode
-from tabscout.llm.documents import WORD, text_of
+from tabscout.llm.documents import WORD, shielded, text_of
 from tabscout.llm.jobs import read_documents, training_mix
 from tabscout.llm.line_dedup import drop_recurring_lines
 from tabscout.llm.mixing import take_mix
 from tabscout.llm.near_dedup import drop_near_duplicates
-from tabscout.llm.quality_rules import drop_low_quality, fit_references
+from tabscout.llm.quality_rules import QualityRules, drop_low_quality, fit_references
 from tabscout.runtime import new_shared_folder
 
+COPY_SHARE = 0.75
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them those with a null or empty text."""
@@ -24,18 +26,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines and bring ``n_chars`` up to date. A document that loses its last word by this goes.
+    """Remove recurring lines and bring ``n_chars`` up to date, without turning edited copies into scraps.
 
-    Each line stays in the first document that has it. Otherwise an article with many edited copies would vanish
-    here altogether, before the next stage could keep one of them. Rows that lose no line, such as those with a null
-    or empty text, are unchanged.
+    Each line stays in the first document that has it, or an article with many edited copies would vanish altogether.
+    A document goes if it loses half its characters and is then too short for the quality rules. A longer one that
+    would lose ``COPY_SHARE`` of them is likely such a copy, and stays whole so that the next stage can recognise it.
+    Rows that lose no line, such as those with a null or empty text, are unchanged.
     """
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"), keep_first=True)
-    is_whole = F.size("dropped_lines") == 0
-    n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(is_whole | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
+    cleaned = drop_recurring_lines(shielded(docs, "doc_id", "text"), keep_first=True)
+    lost = F.when(F.size("dropped_lines") > 0, 1 - F.length("text") / F.length("row.text")).otherwise(0)
+    is_scrap = (lost >= 0.5) & (F.regexp_count("text", F.lit(WORD)) < QualityRules().min_words)
+    stripped = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text"))
+    row = F.when((lost > 0) & (lost < COPY_SHARE), stripped).otherwise(F.col("row"))
+    return cleaned.where(~is_scrap).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tabscout.llm import jobs, jobs_sql
-from tabscout.runtime import literal_frame
+from tabscout.runtime import literal_frame, materialize
 from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, edited, prose, results, words_of
 from tests.support import assert_matches_sql, read_input, records
 
@@ -152,3 +152,12 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark):
     encoded = records(stages["bpe"](spark, docs, ""))
     assert len(encoded) == len(ODD_ROWS) and all(row["round_trips"] for row in encoded)
     assert {row["doc_id"] for row in encoded if not row["n_tokens"]} == {900, 901}
+
+
+@pytest.mark.parametrize("line_words", [20, 100])
+def test_edited_copies_of_an_article_leave_one_document_and_no_scraps(spark, line_words):
+    lines = [prose(no, line_words) for no in range(800 // line_words)]
+    copies = ["\n".join(f"Edited {line}" if at == no - 1 else line for at, line in enumerate(lines)) for no in range(8)]
+    stages = dict(corpus_pipeline.STAGES)
+    stripped = materialize(stages["line_dedup"](spark, documents(spark, enumerate(copies)), ""))
+    results(stages["near_dedup"](spark, stripped, ""), [(0, copies[0])])
