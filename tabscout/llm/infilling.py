@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from tabscout.llm.batches import slices
 from tabscout.llm.documents import packed, text_of, unpacked
 from tabscout.runtime import ship_package
 
@@ -30,9 +31,10 @@ UNITS_PER_PIECE = 16_384
 _PREFIX, _MIDDLE, _SUFFIX = range(3)
 _OUTPUT_ORDER = {PREFIX_FIRST: (_PREFIX, _SUFFIX, _MIDDLE), SUFFIX_FIRST: (_SUFFIX, _PREFIX, _MIDDLE)}
 _FACTS = pa.struct({"n_units": pa.int64(), "prefix_chars": pa.int64(), "middle_chars": pa.int64()})
-_POSITIONS_PER_SEGMENT = 1 << 28
-# A document's last piece has no text. It carries the caller's row and, once the others have passed, the results.
-_TRAILER = 3 * _POSITIONS_PER_SEGMENT
+# Positions come in stretches of this length: the output, then the restored prefix, middle and suffix.
+_STRETCH = 1 << 28
+# A document's last piece has no text, and carries the caller's row.
+_TRAILER = 4 * _STRETCH
 
 type Batches = Iterator[pa.RecordBatch]
 # A document's form, its pieces in order, and its ``_FACTS``.
@@ -101,18 +103,12 @@ def fill_in_middle(
     middle is empty. A null id draws like an empty one. Repeated rows each get the same result, an empty table gives
     none, and other columns are carried along unless a result has their name.
     """
-
-    def assemble(batches: Batches) -> Batches:
-        digested = _digested(batches, "output_sha256", with_text)
-        return _repositioned(digested, settings.marks) if verify else digested
-
-    results = ["text"] * with_text
-    pieces = _streamed(_shuffled_pieces(docs, "doc_id", settings.cut), assemble, "output_sha256", *results)
-    results += ["n_units", "form", "prefix_chars", "middle_chars", "output_sha256"]
+    pieces = _shuffled_pieces(docs, "doc_id", settings.cut)
     if verify:
-        pieces = _restored(pieces, with_text=False)
-        results.append("restored_sha256")
-    return unpacked(pieces.where(F.col("position") == _TRAILER).select("*", "facts.*"), *results)
+        pieces = _repositioned(pieces, settings.marks, keep_output=True)
+    results = ["text"] * with_text + ["n_units", "form", "prefix_chars", "middle_chars", "output_sha256"]
+    assembled = _assembled(pieces, "output_sha256" if with_text else None)
+    return unpacked(assembled.select("*", "facts.*"), *results, *["restored_sha256"] * verify)
 
 
 def restore_texts(rearranged: DataFrame, settings: Infilling = Infilling()) -> DataFrame:
@@ -121,8 +117,8 @@ def restore_texts(rearranged: DataFrame, settings: Infilling = Infilling()) -> D
     A null form counts as 'plain' and a null text as empty. Rows and other columns are treated as there.
     """
     pieces = _shuffled_pieces(rearranged, "form", settings.cut_output)
-    pieces = _restored(_streamed(pieces, lambda batches: _repositioned(batches, settings.marks)), with_text=True)
-    return unpacked(pieces, "text", "restored_sha256")
+    assembled = _assembled(_repositioned(pieces, settings.marks, keep_output=False), "restored_sha256")
+    return unpacked(assembled, "text", "restored_sha256")
 
 
 def _unit_edges(text: bytes) -> np.ndarray:
@@ -135,7 +131,7 @@ def _unit_edges(text: bytes) -> np.ndarray:
 
 
 def _shuffled_pieces(docs: DataFrame, detail: str, cut: Callable[..., Cut]) -> DataFrame:
-    """The pieces that ``cut`` makes of each row's ``detail`` and text, a document's together and in order.
+    """The pieces that ``cut`` makes of each row's ``detail`` and text, a document's in one partition.
 
     Ids may repeat, so the key is a digest of the content. With the input partition in it, copies stay spread out.
     """
@@ -145,7 +141,7 @@ def _shuffled_pieces(docs: DataFrame, detail: str, cut: Callable[..., Cut]) -> D
 
     def emit(batches: Batches) -> Batches:
         partition = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in _small_batches(batches):
             rows = []
             for no, (known, content) in enumerate(zip(batch["detail"].to_pylist(), batch["text"].to_pylist())):
                 key = xxhash.xxh3_128_digest(f"{partition}:{known}:".encode() + content)
@@ -158,57 +154,58 @@ def _shuffled_pieces(docs: DataFrame, detail: str, cut: Callable[..., Cut]) -> D
 
     schema = StructType.fromDDL("key binary, position int, form string, piece binary")
     schema = schema.add("facts", from_arrow_type(_FACTS)).add("row", inputs.schema["row"].dataType.toNullable())
-    return inputs.mapInArrow(emit, schema).repartition("key").sortWithinPartitions("key", "position")
+    return inputs.mapInArrow(emit, schema).repartition("key")
 
 
-def _streamed(pieces: DataFrame, step: Callable[[Batches], Batches], *added: str) -> DataFrame:
-    return pieces.mapInArrow(step, pieces.withColumns(dict.fromkeys(added, F.lit(None).cast("string"))).schema)
-
-
-def _restored(pieces: DataFrame, with_text: bool) -> DataFrame:
-    """Sort repositioned pieces again, digest them and keep the trailers."""
+def _small_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            yield batch[: len(texts)]
+            batch = batch[len(texts) :]
+
+
+def _repositioned(pieces: DataFrame, marks: list[bytes], keep_output: bool) -> DataFrame:
+    """Read each output in order, take out its sentinels, and give every piece its position in the original."""
+    piece, position = F.col("piece"), F.col("position")
+    announced = F.coalesce(*(F.when(F.substring(piece, 1, len(mark)) == mark, no) for no, mark in enumerate(marks)))
+    pieces = pieces.withColumn("announced", F.when(F.col("form") != PLAIN, announced))
+    so_far = Window.partitionBy("key").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = pieces.withColumn("segment", F.coalesce(F.last("announced", ignorenulls=True).over(so_far), F.lit(_PREFIX)))
+    start = F.coalesce(F.get(F.lit(list(map(len, marks))), "announced"), F.lit(0)) + 1
+    output = F.struct(position, piece)
+    original = output.withField("position", (1 + F.col("segment")) * _STRETCH + position)
+    original = original.withField("piece", F.substr(piece, start))
+    placed = F.when(position == _TRAILER, F.array(output)).otherwise(F.array(original, *[output] * keep_output))
+    return pieces.select("key", "form", "facts", "row", F.inline(placed))
+
+
+def _assembled(pieces: DataFrame, text_of_digest: str | None) -> DataFrame:
+    """Each trailer with the digests of the pieces before it, and the ``text`` that went into one of them.
+
+    The pieces of repeated rows come several times and count once.
+    """
+    names = ("output_sha256", "restored_sha256", "text")
 
     def assemble(batches: Batches) -> Batches:
-        for batch in _digested(batches, "restored_sha256", with_text):
-            yield batch.filter(batch["position"].to_numpy() == _TRAILER)
-
-    return _streamed(pieces.sortWithinPartitions("key", "position"), assemble, "restored_sha256", *["text"] * with_text)
-
-
-def _digested(batches: Batches, name: str, with_text: bool) -> Batches:
-    """Give each trailer the SHA-256 of the pieces before it. Those of repeated rows come twice and count once."""
-    document = last_position = None
-    for batch in batches:
-        digests, texts = [None] * len(batch), [None] * len(batch)
-        for no, (key, position, piece) in enumerate(_rows(batch, "key", "position", "piece")):
-            if key != document:
-                document, last_position, digest, kept = key, None, hashlib.sha256(), []
-            if position == _TRAILER:
-                digests[no], texts[no] = digest.hexdigest(), b"".join(kept)
-            elif position != last_position:
-                digest.update(piece)
-                kept += [piece] * with_text
-            last_position = position
-        batch = batch.append_column(name, pa.array(digests, pa.string()))
-        yield batch.append_column("text", pa.array(texts, pa.string())) if with_text else batch
-
-
-def _repositioned(batches: Batches, marks: list[bytes]) -> Batches:
-    """Read an output in order, take out its sentinels, and give each piece its position in the original."""
-    sentinel = re.compile(b"|".join(map(re.escape, marks)))
-    segment = _PREFIX
-    for batch in batches:
-        positions, pieces = [], []
-        for position, form, piece in _rows(batch, "position", "form", "piece"):
-            if position == _TRAILER:
-                segment = _PREFIX
-            elif form != PLAIN and (found := sentinel.match(piece)):
-                segment, piece = marks.index(found[0]), piece[found.end() :]
-            positions.append(segment * _POSITIONS_PER_SEGMENT + position)
-            pieces.append(piece)
-        changed = {"position": pa.array(positions, pa.int32()), "piece": pa.array(pieces, pa.binary())}
-        yield pa.record_batch({name: changed.get(name, batch[name]) for name in batch.schema.names})
-
-
-def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+        document = None
+        for batch in batches:
+            results = []
+            for key, position, piece in zip(*(batch[name].to_numpy(False) for name in ("key", "position", "piece"))):
+                if key != document:
+                    document, last_position, kept = key, None, []
+                    digests = {name: hashlib.sha256() for name in names[:2]}
+                if position == _TRAILER:
+                    results.append((*(digest.hexdigest() for digest in digests.values()), b"".join(kept)))
+                elif position != last_position:
+                    name = names[int(position >= _STRETCH)]
+                    digests[name].update(piece)
+                    kept += [piece] * (name == text_of_digest)
+                last_position = position
+            if results:
+                trailers = batch.select(carried).filter(batch["position"].to_numpy() == _TRAILER)
+                columns = (pa.array(column, pa.string()) for column in zip(*results))
+                yield pa.record_batch([*trailers.columns, *columns], [*carried, *names])
+
+    carried = ["form", "facts", "row"]
+    schema = pieces.select(*carried, *(F.lit(None).cast("string").alias(name) for name in names)).schema
+    return pieces.sortWithinPartitions("key", "position").mapInArrow(assemble, schema)
