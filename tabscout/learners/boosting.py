@@ -1,196 +1,315 @@
 """Second-order gradient boosting on histograms, for regression, any number of classes, and ranking.
 
-MLlib's boosting knows neither more than two classes nor ranking. Here a scan adds one level to the trees of all
-classes. Blocks send only exact sums of gradients per node and place, so the model doesn't depend on how the rows
-are partitioned or in which order tasks finish.
+MLlib's boosting knows neither more than two classes nor ranking. Here one aggregation adds a level to the trees of all
+sets and classes: blocks sum their gradients for the smaller child of each split, ``groupBy(set_id, node, slot)`` adds
+those up and takes them from the parent's histogram to give the sibling's, and only the chosen splits are collected.
+
+The sums are exact, so a model doesn't depend on the order in which tasks finish. A set that is a single block has
+nothing to add up between its levels, and runs through the same steps inside its task.
 """
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabscout.learners import objectives, trees
+from tabscout.learners.arrays import Runs, mixed, on_grid, softmax, tally, uniform
+from tabscout.learners.cuts import find_bins, with_bins
+from tabscout.learners.sets import Blocks, Facts, Ledger, features_of
+from tabscout.learners.slots import Slots
+from tabscout.operators.records import Record, frame_of, map_groups, map_records, records
+from tabscout.runtime import materialize
 
-from tabscout.learners.blocks import Block, Rows, uniform
-from tabscout.learners.slots import Slots, exits, on_grid
-from tabscout.learners.trees import Arrays, join_levels, leaf_values, softmax
-
-# A number has this many cuts, or twice the root of the number of rows if that is less.
-MAX_CUTS = 63
 LEAF_PENALTY = 1.0
-
-_CELLS_PER_STEP = 2**16
-
-
-def fit(
-    rows: Rows,
-    n_classes: int,
-    seed: int,
-    *,
-    rounds: int,
-    depth: int,
-    rate: float,
-    row_share: float = 1.0,
-    feature_share: float = 1.0,
-    min_weight: float = 1e-3,
-    min_rows: int = 0,
-) -> Arrays:
-    """Grow ``rounds`` trees per class, each on the current gradients of one draw of rows and features."""
-    slots = Slots.learn(rows, min(MAX_CUTS, math.isqrt(4 * rows.count)))
-    target = (0.0, 1.0) if n_classes or rows.is_grouped else slots.target
-    outputs = n_classes if n_classes > 2 else 1
-    rows.update(partial(_start, slots, outputs, *target))
-    random = np.random.default_rng(seed % 2**32)
-
-    levels = []
-    for round_no in range(rounds):
-        allowed = (random.permutation(slots.width) < math.ceil(feature_share * slots.width))[slots.feature]
-        rows.update(partial(_plant, n_classes, row_share, (seed, round_no)))
-        n_nodes = outputs
-        for level in range(depth):
-            sums, sizes = rows.total(partial(_histograms, n_nodes, slots.none + 1))
-            slot, gain, sides, least = _best_splits(sums, slots, allowed, min_weight, min_rows / np.maximum(sizes, 1))
-            grows = ((sides.imag >= 2 * least) & (gain[:, None] > 0) & (level < depth - 1)).ravel()
-            child = np.where(grows, grows.cumsum() - 1, -1)
-            value = np.where(grows, 0.0, (-rate * sides.real / (sides.imag + LEAF_PENALTY)).ravel())
-            roots = np.arange(0 if level else outputs)
-            levels.append({"roots": roots, "slot": slot, "gain": gain, "child": child, "value": value})
-            rows.update(partial(_descend, slots.tests(slot), child, value))
-            if not (n_nodes := np.count_nonzero(grows)):
+MIN_GAIN = 1e-6
+# The blocks' margins are stored anew after so many rounds. In between, each pass adds the latest trees again.
+ROUNDS_PER_CHECKPOINT = 4
+# The histograms of up to so many tasks go straight to their nodes, without being added up by slot on the way.
+TASKS_PER_MERGE = 64
+MODELS = f"{trees.SHARDS}, cuts array<array<double>>"
+
+_STATE = "set_id bigint, row_id array<bigint>, group array<bigint>, y array<double>, places binary, margins array<double>"
+_SUMS = ("n_rows", "gradient", "hessian")
+_CELLS = "set_id bigint, node int, slot int, " + ", ".join(f"{name} double" for name in _SUMS)
+_CHOICE = ("node", "split", "gain", "sides")
+_LEVEL = """set_id bigint, node int, split int, gain double, sides array<double>,
+    slot array<int>, n_rows array<double>, gradient array<double>, hessian array<double>"""
+
+
+class Settings(NamedTuple):
+    """``rounds`` trees per class, each grown on the current gradients of one draw of rows and features."""
+
+    rounds: int
+    depth: int
+    rate: float
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    min_weight: float = 1e-3
+    min_rows: int = 1
+    edge_cuts: bool = True
+
+
+def row_cells(facts: Facts) -> int:
+    return facts.n_columns * _outputs(facts)
+
+
+def fit(blocks: Blocks, ledger: Ledger, **params: float) -> DataFrame:
+    """The ``MODELS`` of the blocks' sets."""
+    settings, facts, ranks = Settings(**params), blocks.facts, "group" in blocks.table.columns
+    bins = find_bins(blocks, "set_id")
+
+    def booster(row: Record) -> _Booster:
+        return _Booster.of(row, facts[row["set_id"]], settings, ranks)
+
+    if blocks.most > 1:
+        boosters = {row["set_id"]: booster(row) for row in records(bins.toArrow())}
+        return frame_of(blocks.table.sparkSession, _fit_across_blocks(blocks, boosters, settings, ledger), MODELS)
+
+    def fit_block(block: Record) -> Iterator[Record]:
+        own, check_time, rounds = booster(block), ledger.timer(), []
+        rows = _Rows(own, own.binned(block))
+        for number in range(settings.rounds):
+            check_time()
+            rounds.append(current := own.new_round(number))
+            rows.start(current)
+            while len(current.open):
+                current.grow(settings, *own.best_splits(current, *rows.histograms(current, current.open)))
+                rows.descend(current.splits[-1])
+            rows.margins += current.value.take(rows.node)
+        yield own.model(rounds)
+
+    binned = with_bins(blocks, bins, "set_id", sum(own.n_numbers for own in facts.values()))
+    return map_records(binned.repartitionById(blocks.n_tasks, "task"), ledger.charged(fit_block), MODELS)
+
+
+def score(model: Record, x: np.ndarray) -> np.ndarray:
+    """Class probabilities, or a single column with the predicted value or ranking score."""
+    margins = np.vstack([sums for _, sums, _ in trees.votes(model, x)])
+    return softmax(margins, axis=1) if model["n_classes"] else margins
+
+
+def _fit_across_blocks(
+    blocks: Blocks, boosters: Mapping[int, "_Booster"], settings: Settings, ledger: Ledger
+) -> list[Record]:
+    shared = blocks.table.sparkSession.sparkContext.broadcast(boosters)
+    check_time, rounds = ledger.timer(len(boosters)), {set_id: [] for set_id in boosters}
+
+    def stored(table: DataFrame, change: partial) -> DataFrame:
+        return materialize(map_records(table, ledger.charged(change), _STATE))
+
+    state, applied = stored(blocks.table, partial(_bin_block, shared)), 0
+    for number in range(settings.rounds):
+        if number - applied == ROUNDS_PER_CHECKPOINT:
+            state = stored(state, partial(_catch_up, shared, {key: own[applied:] for key, own in rounds.items()}))
+            applied = number
+        for set_id, booster in boosters.items():
+            rounds[set_id].append(booster.new_round(number))
+        level = None
+        for depth in range(1, settings.depth + 1):
+            check_time()
+            if not (growing := {key: own[applied:] for key, own in rounds.items() if len(own[-1].open)}):
                 break
+            level = _next_level(state, level, shared, growing, ledger, blocks.n_tasks)
+            level = materialize(level) if depth < settings.depth else level
+            chosen = sorted(level.select("set_id", *_CHOICE).collect())
+            for set_id, own in growing.items():
+                own[-1].grow(settings, *map(np.array, zip(*(row[1:] for row in chosen if row.set_id == set_id))))
+    shared.unpersist()
+    return [booster.model(rounds[set_id]) for set_id, booster in boosters.items()]
 
-    nodes = join_levels(levels)
-    slot = nodes.pop("slot")
-    facts = {"n_classes": np.array(n_classes), "target": np.array(target), "categories": np.array(rows.categories, int)}
-    return nodes | {"feature": slots.feature[slot], "threshold": slots.threshold[slot]} | facts
 
+def _next_level(
+    state: DataFrame, parents: DataFrame | None, shared: Broadcast, growing: dict, ledger: Ledger, n_tasks: int
+) -> DataFrame:
+    """A row per node of the growing sets' lowest level, with its best split and its histogram."""
+    cells = map_records(state, ledger.charged(partial(_count_block, shared, growing)), _CELLS)
+    if parents is not None:
+        signed = (f"sign * {name} AS {name}" for name in _SUMS)
+        cells = cells.selectExpr("*", "explode(array(1, -1)) AS sign")
+        cells = cells.selectExpr("set_id", "node ^ int(sign < 0) AS node", "slot", *signed)
+        parents = parents.where(f"gain > 0 AND set_id IN ({', '.join(map(str, growing))})")
+        histogram = f"inline(arrays_zip(slot, {', '.join(_SUMS)}))"
+        cells = cells.union(parents.selectExpr("set_id", "2 * node + int(sides[0] < sides[3])", histogram))
+    if n_tasks <= TASKS_PER_MERGE:
+        cells = cells.repartition(n_tasks, "set_id", "node")
+    histograms = cells.groupBy("set_id", "node", "slot").agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
+    current = {set_id: own[-1] for set_id, own in growing.items()}
+    return map_groups(histograms.where("n_rows > 0").groupBy("set_id", "node"), partial(_choose, shared, current), _LEVEL)
 
-def score(model: Arrays, x: np.ndarray) -> np.ndarray:
-    """Class probabilities, or a single column with the predicted value or ranking score."""
-    n_classes = int(model["n_classes"])
-    centre, scale = model["target"]
-    outputs = n_classes if n_classes > 2 else 1
-    margins = np.vstack([values.reshape(len(values), -1, outputs).sum(axis=1) for values in leaf_values(model, x)])
-    if n_classes == 2:
-        margins = np.hstack([np.zeros_like(margins), margins])
-    return softmax(margins, axis=1) if n_classes else centre + scale * margins
-
-
-def _start(slots: Slots, outputs: int, centre: float, scale: float, block: Block) -> Block:
-    """Replace the features by their places, and start all margins at 0."""
-    state = {
-        "places": slots.places(block["x"]),
-        "y": (block["y"] - centre) / scale,
-        "row_id": block["row_id"],
-        "margins": np.zeros((outputs, len(block["y"]))),
-    }
-    return state | (_ordered_pairs(block["group"], block["y"]) if "group" in block else {})
-
-
-def _plant(n_classes: int, row_share: float, seeds: tuple, block: Block) -> Block:
-    """Put every row at the roots of a round. ``cell`` is the place in ``margins`` of each row on its way down.
-
-    A gradient and its hessian travel as the two parts of one complex number, which halves the passes.
-    """
-    outputs, n = block["margins"].shape
-    gradient, hessian = _derivatives(n_classes, block)
-    drawn = uniform(block["row_id"], *seeds) < row_share
-    pulls = (on_grid(gradient) + 1j * on_grid(hessian)) * drawn
-    cell = np.arange(outputs * n)
-    node = cell // n
-    return block | {"pulls": pulls, "drawn": drawn, "cell": cell, "node": node, "row": cell - node * n}
-
-
-def _derivatives(n_classes: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and hessian of the loss at every margin."""
-    margins = block["margins"]
-    if "better" in block:
-        return _ranking_derivatives(block)
-    if not n_classes:
-        return margins - block["y"], np.ones_like(margins)
-    p = softmax(margins, axis=0) if n_classes > 2 else (1 + np.tanh(margins / 2)) / 2
-    is_class = block["y"] == np.arange(n_classes)[-len(margins) :, None]
-    return p - is_class, p * (1 - p) * min(len(margins), 2)
-
-
-def _histograms(n_nodes: int, n_places: int, block: Block) -> list:
-    """Sums by open node and place, to which a row adds once per column, and each node's number of drawn rows."""
-    node, row, places = block["node"], block["row"], block["places"]
-    pulls, offset = block["pulls"].take(block["cell"]), node * n_places
-    sums = np.zeros(n_nodes * n_places, complex)
-    step = min(len(places), 1 + _CELLS_PER_STEP // (len(row) + 1))
-    repeated = np.concatenate([pulls] * step)
-    for first in range(0, len(places), step):
-        cells = (offset + places[first : first + step].take(row, axis=1)).ravel()
-        np.add.at(sums, cells, repeated[: len(cells)])
-    return [sums.reshape(n_nodes, -1), np.bincount(node, block["drawn"].take(row), n_nodes)]
-
-
-def _best_splits(
-    sums: np.ndarray, slots: Slots, allowed: np.ndarray, min_weight: float, min_share: np.ndarray
-) -> tuple:
-    """Each node's best slot and gain, the sums at its two exits, and the least hessian that a side must have."""
-
-    def worth(side: np.ndarray) -> np.ndarray:
-        return side.real**2 / (side.imag + LEAF_PENALTY)
-
-    running = sums.cumsum(axis=1)
-    total = (running[:, -1:].copy().view(float) / slots.n_columns).view(complex)
-    least = np.maximum(min_weight, min_share[:, None] * total.imag)
-    right = running.take(slots.end, axis=1) - running
-    left = total - right
-    worths = (worth(left) + worth(right)) * (allowed & (np.minimum(left.imag, right.imag) >= least))
-    nodes, slot = np.arange(len(total)), worths.argmax(axis=1)
-    gain = worths[nodes, slot] - worth(total[:, 0])
-    splits = gain > 1e-6
-    slot[~splits] = slots.none
-    return slot, gain * splits, np.array([left[nodes, slot], right[nodes, slot]]).T, least
-
-
-def _descend(tests: tuple, child: np.ndarray, value: np.ndarray, block: Block) -> Block:
-    """Move rows down one level, and add the leaves that they reach to their margins."""
-    cell, row, margins = block["cell"], block["row"], block["margins"]
-    taken = exits(tests, block["places"], block["node"], row)
-    node = child.take(taken)
-    (inner,) = (node >= 0).nonzero()
-    margins = margins + np.bincount(cell, value.take(taken), margins.size).reshape(margins.shape)
-    return block | {"margins": margins, "node": node.take(inner), "cell": cell.take(inner), "row": row.take(inner)}
-
-
-def _ordered_pairs(group: np.ndarray, grade: np.ndarray) -> Block:
-    """The pairs of differently graded rows within each group, and what swapping them is worth in NDCG.
-
-    A group is one dataset's handful of learners. Gains count from its lowest grade, since only differences
-    within it matter.
+
+def _bin_block(shared: Broadcast, block: Record) -> Iterator[Record]:
+    yield shared.value[block["set_id"]].binned(block)
+
+
+def _catch_up(shared: Broadcast, finished: Mapping[int, Sequence["_Round"]], state: Record) -> Iterator[Record]:
+    yield state | {"margins": _Rows(shared.value[state["set_id"]], state, finished[state["set_id"]]).margins.ravel()}
+
+
+def _count_block(shared: Broadcast, growing: Mapping[int, Sequence["_Round"]], state: Record) -> Iterator[Record]:
+    if state["set_id"] in growing:
+        *finished, current = growing[state["set_id"]]
+        rows = _Rows(shared.value[state["set_id"]], state, finished)
+        rows.start(current)
+        node, slot, sums = rows.histograms(current, current.smaller)
+        yield {"set_id": state["set_id"], "node": node, "slot": slot} | dict(zip(_SUMS, sums))
+
+
+def _choose(shared: Broadcast, current: Mapping[int, "_Round"], cells: pa.Table) -> Iterator[Record]:
+    set_ids, node, slot, *sums = (column.to_numpy() for column in cells.sort_by("slot").columns)
+    set_id = int(set_ids[0])
+    choice = shared.value[set_id].best_splits(current[set_id], node.astype(int), slot.astype(int), np.array(sums))
+    yield {"set_id": set_id, "slot": slot} | dict(zip(_SUMS, sums)) | dict(zip(_CHOICE, choice))
+
+
+def _outputs(facts: Facts) -> int:
+    return facts.n_classes if facts.n_classes > 2 else 1
+
+
+class _Round:
+    """The trees of one round, level by level. Node ``n`` of a level has the children ``2n`` and ``2n + 1`` in the next.
+
+    A node without a split passes its rows and its ``value`` on to the first. Of the lowest level's nodes, the ``open``
+    ones may yet be split, and the ``smaller`` ones have fewer rows than their siblings.
     """
-    first = np.searchsorted(group, group)
-    lowest = np.full(len(grade), np.inf)
-    np.minimum.at(lowest, first, grade)
-    gain = grade - lowest[first]
-    ideal = np.bincount(first, gain * _discounts(first, gain))
-    other = first[:, None] + np.arange(np.bincount(first).max())
-    inside = other < np.searchsorted(group, group, "right")[:, None]
-    better, place = np.nonzero(inside & (gain[:, None] > gain.take(other, mode="clip")))
-    worse = first[better] + place
-    stake = (gain[better] - gain[worse]) / ideal[first[better]]
-    return {"first": first, "better": better, "worse": worse, "stake": stake}
-
-
-def _ranking_derivatives(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """LambdaMART's pairwise logistic gradients, weighted by the change in NDCG (Burges, 2010)."""
-    scores = block["margins"][0]
-    better = block["better"]
-    worse = block["worse"]
-    discount = _discounts(block["first"], scores)
-    wrong = (1 - np.tanh((scores[better] - scores[worse]) / 2)) / 2
-    pull = wrong * block["stake"] * np.abs(discount[better] - discount[worse])
-    curvature = 2 * pull * (1 - wrong)
-    n = len(scores)
-    gradient = np.bincount(worse, pull, n) - np.bincount(better, pull, n)
-    return gradient, np.bincount(worse, curvature, n) + np.bincount(better, curvature, n)
-
-
-def _discounts(first: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """``1 / log2(1 + rank)`` of every row within its group, which starts at row ``first``."""
-    rank = np.empty(len(scores))
-    rank[np.argsort(first - 1j * scores, kind="stable")] = np.arange(len(scores)) - first + 1
-    return 1 / np.log2(1 + rank)
+
+    def __init__(self, number: int, outputs: int, allowed: np.ndarray, none: int):
+        self.number, self.allowed, self.none = number, allowed, none
+        self.splits, self.gains, self.value = [], [], np.zeros(outputs)
+        self.open = self.smaller = np.arange(outputs)
+
+    def grow(self, settings: Settings, node: np.ndarray, split: np.ndarray, gain: np.ndarray, sides: np.ndarray) -> None:
+        """Add a level. ``sides`` has each node's ``_SUMS`` on the left and on the right of its split."""
+        self.splits.append(np.full(len(self.value), self.none))
+        self.gains.append(np.zeros(len(self.value)))
+        self.splits[-1][node], self.gains[-1][node] = split, gain
+        n_rows, gradient, hessian = sides.reshape(-1, 3).T
+        children, is_split = (2 * node[:, None] + (0, 1)).ravel(), gain > 0
+        self.value = self.value.repeat(2)
+        self.value[children] = -settings.rate * gradient / (hessian + LEAF_PENALTY)
+        can_split = is_split.repeat(2) & (n_rows >= 2 * settings.min_rows) & (hessian >= 2 * settings.min_weight)
+        self.open = children[can_split & (len(self.splits) < settings.depth)]
+        self.smaller = (2 * node + (n_rows[::2] >= n_rows[1::2]))[is_split]
+
+
+@dataclass(frozen=True)
+class _Booster:
+    """What stays fixed while one set is fitted. Regression targets are fitted as ``(y - centre) / scale``."""
+
+    set_id: int
+    facts: Facts
+    settings: Settings
+    slots: Slots
+    centre: float
+    scale: float
+
+    @classmethod
+    def of(cls, bins: Record, facts: Facts, settings: Settings, ranks: bool) -> Self:
+        target = (0.0, 1.0) if ranks or facts.n_classes else (bins["centre"], bins["scale"] or 1.0)
+        slots = Slots.of_bins(bins["bins"], facts, settings.edge_cuts)
+        return cls(bins["set_id"], facts, settings, slots, *np.asarray_chkfinite(target))
+
+    def binned(self, block: Record) -> Record:
+        """The block's ``_STATE`` before the first round."""
+        y, places = (block["y"] - self.centre) / self.scale, self.slots.places(features_of(block)).tobytes()
+        return {"group": None} | block | {"y": y, "places": places, "margins": np.zeros(_outputs(self.facts) * len(y))}
+
+    def new_round(self, number: int) -> _Round:
+        n_features = self.slots.n_features
+        drawn = mixed(np.arange(n_features), self.facts.seed, number).argsort()
+        # The entry after the last is for unseen categories.
+        allowed = np.zeros(n_features + 1, bool)
+        allowed[drawn[: math.ceil(self.settings.feature_share * n_features)]] = True
+        return _Round(number, _outputs(self.facts), allowed, self.slots.none)
+
+    def best_splits(self, current: _Round, node: np.ndarray, slot: np.ndarray, sums: np.ndarray) -> tuple:
+        """The ``_CHOICE`` of each node, from the ``_SUMS`` of its slots in order."""
+        slots, settings = self.slots, self.settings
+        feature, nodes = slots.feature.take(slot), Runs(node)
+        total = np.add.reduceat(sums, nodes.starts, axis=1) / slots.n_columns
+        right = Runs(node * (slots.n_features + 1) + feature).suffix_sums(sums)
+        left = nodes.spread(total) - right
+        usable = current.allowed.take(feature) & (np.minimum(left[0], right[0]) >= settings.min_rows)
+        worth = (_worth(left) + _worth(right)) * (usable & (np.minimum(left[2], right[2]) >= settings.min_weight))
+        best = nodes.first_maxima(worth)
+        gain = worth.take(best) - _worth(total)
+        splits, chosen = gain > MIN_GAIN, slot.take(best)
+        # All slots after the previous one that has rows split the node alike, so the middle one is taken.
+        middle = np.maximum(np.minimum((slot.take(best - 1) + chosen) // 2 + 1, chosen), slots.first.take(chosen))
+        right = right.take(best, axis=1) * splits
+        return node.take(best), np.where(splits, middle, slots.none), gain * splits, np.concatenate([total - right, right]).T
+
+    def model(self, rounds: Sequence[_Round]) -> Record:
+        """The rounds as one shard, whose votes add up to the margins."""
+        slots, outputs = self.slots, _outputs(self.facts)
+        depth = max(len(own.splits) for own in rounds)
+        values = np.concatenate([own.value.repeat(1 << depth - len(own.splits)) for own in rounds]) * self.scale
+        values[: 1 << depth] += self.centre
+        alive, levels, n_nodes = np.arange(len(rounds) * outputs), [], 0
+        for level in range(depth + 1):
+            blank = np.full(outputs << level, slots.none), np.zeros(outputs << level)
+            grown = ((own.splits[level], own.gains[level]) if level < len(own.splits) else blank for own in rounds)
+            split, gain = (np.concatenate(parts)[alive] for parts in zip(*grown))
+            is_split, n_nodes = split != slots.none, n_nodes + len(alive)
+            child = np.where(is_split, n_nodes + 2 * is_split.cumsum() - 2, trees.LEAF)
+            levels.append((split, gain, child, (alive >> level) % outputs, values[alive << depth - level]))
+            alive = (2 * alive[is_split, None] + (0, 1)).ravel()
+        split, gain, child, output, value = map(np.concatenate, zip(*levels))
+        leaf = np.flatnonzero(child == trees.LEAF)
+        return {
+            **self.facts._asdict(),
+            **{"set_id": self.set_id, "part": self.set_id, "tier": 0, "n_roots": len(rounds) * outputs, "onward": []},
+            **{"column": slots.column[split], "threshold": slots.threshold[split], "gain": gain, "child": child},
+            **{"leaf": leaf, "label": output[leaf] + (self.facts.n_classes == 2), "share": value[leaf]},
+            "cuts": [slots.cuts(column) for column in range(slots.n_numbers)],
+        }
+
+
+def _worth(sums: np.ndarray) -> np.ndarray:
+    return sums[1] * sums[1] / (sums[2] + LEAF_PENALTY)
+
+
+class _Rows:
+    """A block's rows with their ``margins`` and the ``node`` that they have reached, both indexed by output and row."""
+
+    def __init__(self, booster: _Booster, state: Record, finished: Sequence[_Round] = ()):
+        self.booster, self.row_id, self.row = booster, state["row_id"], np.arange(len(state["y"]))
+        self.places = np.frombuffer(state["places"], booster.slots.place_type).reshape(-1, len(self.row))
+        self.margins = state["margins"].reshape(-1, len(self.row)).copy()
+        self.derivatives = objectives.derivatives(state["y"], booster.facts.n_classes, state["group"])
+        self.roots = np.indices(self.margins.shape)[0]
+        for own in finished:
+            self._walk(own)
+            self.margins += own.value.take(self.node)
+
+    def start(self, current: _Round) -> None:
+        self.pulls = [on_grid(part) for part in self.derivatives(self.margins)]
+        self.drawn = uniform(self.row_id, self.booster.facts.seed, current.number) < self.booster.settings.row_share
+        self._walk(current)
+
+    def descend(self, split: np.ndarray) -> None:
+        self.node = 2 * self.node + self.booster.slots.go_right(self.places, split, self.node, self.row)
+
+    def histograms(self, current: _Round, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes and slots that the drawn rows of the wanted nodes have, in order, with their ``_SUMS``."""
+        n_slots = self.booster.slots.none
+        offsets = np.full(len(current.value), -1)
+        offsets[wanted] = np.arange(0, len(wanted) * n_slots, n_slots)
+        offset = offsets.take(self.node)
+        (entry,) = ((offset >= 0) & self.drawn).ravel().nonzero()
+        cells = self.places.take(entry % len(self.row), axis=1) + offset.take(entry)
+        keys, sums = tally(cells, len(wanted) * n_slots, *(part.take(entry) for part in self.pulls))
+        rank = keys // n_slots
+        return wanted.take(rank), keys - rank * n_slots, sums
+
+    def _walk(self, current: _Round) -> None:
+        self.node = self.roots
+        for split in current.splits:
+            self.descend(split)

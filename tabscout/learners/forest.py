@@ -1,221 +1,271 @@
-"""Forests of deep trees, in which every tree draws from all training rows, however many there are.
+"""Forests of any size and depth, in which every tree draws from all training rows. They never leave the executors.
 
-Trees grow together, a level per scan. Blocks count their rows by node and place, the counts of each node are brought
-together, and only the chosen splits come back. Every draw is a hash of a row's id or of a node's path, so the trees
-don't depend on how the rows are partitioned.
+Trees grow in *tiers*, and rows are shuffled by the *part*, a node of a tree, that they have reached:
+
+- A small part is finished by one task, to any depth. Small sets are small from their roots on, and a task takes
+  several of their trees at once.
+- A large part gets cuts from the ranks of its own rows, so they grow finer as the tree closes in on a cluster. One
+  aggregation of histograms per level then grows its *top*, whose leaves are the parts of the next tier.
+
+Each top and each finished batch of subtrees is one shard of the node table. Scoring sends rows down the same tiers.
 """
 
 import math
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
+from itertools import accumulate, batched, count
 
 import numpy as np
-
-from tabscout.learners.blocks import Block, Rows, Tally, mixed, tallied, uniform
-from tabscout.learners.slots import Slots, exits, on_grid
-from tabscout.learners.trees import Arrays, leaf_values, moved
-
-MAX_CUTS = 511
-# Trees are grown in batches of about this many (tree, row, column) cells per block.
-CELLS_PER_BATCH = 2**23
-
-_MIN_GAIN = 1e-9
-# The distribution function of Poisson(1), which is how often a bootstrap sample holds a row.
-_POISSON = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabscout.learners.arrays import mixed, on_grid, tally
+from tabscout.learners.cuts import find_bins, with_bins
+from tabscout.learners.growth import Rule, SmallNode, child_paths, leaf_votes, split_large_node
+from tabscout.learners.sets import Blocks, Facts, Ledger, TrainingSets, features_of, packed_rows
+from tabscout.learners.slots import Slots
+from tabscout.learners.trees import LEAF, ONWARD, SHARDS, votes, walk
+from tabscout.operators.records import Kernel, Record, map_cogroups, map_groups, map_records, meet, records
+from tabscout.operators.skew import ROW_BYTES, sized_join
+from tabscout.runtime import as_matrix, materialize, ship_package, task_count
+
+# A part is small within both bounds.
+NODE_ROWS = 2**16
+NODE_CELLS = 2**22
+LEVELS_PER_TIER = 6
+# An entry is a row in a tree. A shard is grown from about so many, and a task takes at most so many at a time.
+SHARD_ENTRIES = 2**16
+TASK_ENTRIES = 2**20
+
+# The node of a top that is still to be examined.
+_OPEN = -3
+_ENTRIES = """set_id bigint, part bigint, path bigint, depth int, n_rows bigint, n_blocks bigint,
+    row_id bigint, x array<double>, y double, weight double"""
+_TOPS = f"""{SHARDS}, paths array<bigint>, depths array<int>, sizes array<bigint>,
+    centre double, scale double, least_block bigint, last_block bigint,
+    bins array<struct<column int, exact boolean, values array<double>, low double, high double>>"""
+_NODE_FIELDS = ("column", "threshold", "gain", "child", "paths", "depths", "sizes")
+_VOTE_FIELDS = ("leaf", "label", "share")
+_CELLS = "part bigint, node int, slot int, label int, n_rows double, weight double, total double"
+_BALLOTS = "set_id bigint, row_id bigint, part bigint, is_vote boolean, x array<double>"
 
 
 def fit(
-    rows: Rows,
-    n_classes: int,
-    seed: int,
+    sets: TrainingSets,
+    ledger: Ledger,
     *,
     trees: int = 1,
     depth: float = math.inf,
     random_cuts: bool = False,
     balanced: bool = False,
     plain: bool = False,
-) -> Arrays:
-    """A random forest or, with ``random_cuts``, extremely randomized trees. A ``plain`` tree draws nothing.
+) -> Iterator[tuple[list[int], partial[DataFrame]]]:
+    """Random forests or, with ``random_cuts``, extremely randomized trees. A ``plain`` tree draws nothing.
 
-    A leaf may hold a single row. Without a ``depth``, a tree grows for as long as a split improves it: a split sets
-    one category apart, so a column may need as many levels as it has categories.
+    Without a ``depth``, a tree grows until its leaves are pure or their rows can't be told apart. Yields some sets at a
+    time with the step that gives their shards.
     """
-    slots = Slots.learn(rows, MAX_CUTS)
-    target = (0.0, 1.0) if n_classes else slots.target
-    class_weights = np.ones(n_classes)
-    if balanced:
-        (sizes,) = rows.total(lambda block: [np.bincount(block["y"].astype(int), minlength=n_classes)])
-        class_weights = on_grid(rows.count / (np.count_nonzero(sizes) * np.maximum(sizes, 1)))
-    rows.update(partial(_start, slots, class_weights, *target))
-
-    tries = slots.width if plain else math.ceil(math.sqrt(slots.width) if n_classes else slots.width / 3)
-    grower = _Grower(slots, bool(n_classes), seed, depth, tries, random_cuts, not (plain or random_cuts))
-    batch = max(1, CELLS_PER_BATCH // (rows.block_rows * max(slots.n_columns, 4 * (n_classes + 3))))
-    batches = [grower.grow(rows, np.arange(trees)[first : first + batch]) for first in range(0, trees, batch)]
-    starts = np.cumsum([0, *(len(nodes["feature"]) for nodes in batches)]).tolist()
-    placed = list(map(moved, batches, starts, starts))
-    nodes = {name: np.concatenate([part[name] for part in placed]) for name in placed[0]}
-    return nodes | {"target": np.array(target), "categories": np.array(rows.categories, int)}
-
-
-def score(model: Arrays, x: np.ndarray) -> np.ndarray:
-    centre, scale = model["target"]
-    return centre + scale * np.vstack([values.mean(axis=1, dtype=float) for values in leaf_values(model, x)])
-
-
-@dataclass(frozen=True)
-class _Grower:
-    """A node tries ``tries`` random features, and four times as many whenever none of them can split it."""
-
-    slots: Slots
-    classifies: bool
-    seed: int
-    depth: float
-    tries: int
-    random_cuts: bool
-    bootstrap: bool
-
-    def grow(self, rows: Rows, trees: np.ndarray) -> Arrays:
-        rows.update(partial(_plant, trees.tolist(), self.seed if self.bootstrap else None))
-        (totals,) = rows.total(lambda block: [_node_totals(len(trees), block).T])
-        # A tree starts as a node that sends all rows to its first exit, and grows from there.
-        roots = np.flatnonzero(totals[:, 0])
-        grown = [(np.full(len(trees), self.slots.none), np.zeros(len(trees)), _values(totals.repeat(2, axis=0)))]
-        buds = self._buds(2 * np.arange(len(trees)), mixed(trees, self.seed), np.zeros(len(trees), int))
-        n_nodes, stems = len(trees), []
-        while len(buds["exit"]):
-            node, slot, gain, sides = self._find_splits(rows, buds, len(grown))
-            stems.append(buds["exit"][node])
-            grown.append((slot, gain, _values(sides)))
-            taken = np.full(len(buds["exit"]), self.slots.none)
-            taken[node] = slot
-            buds, successor = self._next_buds(buds, node, sides, n_nodes)
-            rows.update(partial(_descend, self.slots.tests(taken), successor))
-            n_nodes += len(node)
-
-        slot, gain, value = map(np.concatenate, zip(*grown))
-        child = np.full(2 * n_nodes, -1, np.int32)
-        child[np.concatenate(stems)] = np.arange(len(trees), n_nodes)
-        splits = {"feature": self.slots.feature[slot].astype(np.int32), "threshold": self.slots.threshold[slot]}
-        return splits | {"roots": roots, "gain": gain, "child": child, "value": value}
-
-    def _buds(self, exit: np.ndarray, path: np.ndarray, level: np.ndarray) -> Arrays:
-        """Leaves that may yet be split: the exits that they hang at, hashes of their paths, and their depths."""
-        return {"exit": exit, "path": path, "level": level, "tries": np.full(len(exit), self.tries)}
-
-    def _find_splits(self, rows: Rows, buds: Arrays, scan: int) -> tuple:
-        """The buds that split, in order, with their slots and gains and the sums at their exits."""
-        slots, stride = self.slots, self.slots.none + 1
-        # The features are shuffled around a circle of 2³² points, on which each bud has an arc.
-        points = (np.random.default_rng([self.seed % 2**32, scan]).permutation(slots.width) << 32) // slots.width
-        circle = np.append(0, points[slots.feature]).astype(np.uint32)
-        arcs = ((np.minimum(buds["tries"], slots.width) << 32) - 1) // slots.width
-        count = partial(_histograms, stride, circle, buds["path"].astype(np.uint32), arcs.astype(np.uint32))
-        choose = partial(_best_splits, slots, buds["path"] if self.random_cuts else None)
-        node, slot, gain, sides = map(np.concatenate, zip(*rows.decide(count, stride, choose)))
-        order = np.argsort(node)
-        return node[order], slot[order], gain[order], sides[order].reshape(-1, sides.shape[2])
-
-    def _next_buds(self, buds: Arrays, node: np.ndarray, sides: np.ndarray, first_node: int) -> tuple:
-        """The buds of the next scan, and which of them each exit of the present ones leads to, or -1."""
-        old_exits = (2 * node[:, None] + [0, 1]).ravel()
-        level = buds["level"][node].repeat(2) + 1
-        grows = (sides[:, 0] > 1) & (level < self.depth)
-        if self.classifies:
-            grows &= sides[:, 2:].max(axis=1) < sides[:, 1]
-        paths = mixed(buds["path"][node].repeat(2) + (old_exits & 1).astype(np.uint64))
-        fresh = self._buds(2 * first_node + np.flatnonzero(grows), paths[grows], level[grows])
-
-        retries = buds["tries"] < self.slots.width
-        retries[node] = False
-        widened = buds | {"tries": 4 * buds["tries"]}
-        live_exits = np.concatenate([old_exits[grows], 2 * np.flatnonzero(retries)])
-        successor = np.full(2 * len(retries), -1)
-        successor[live_exits] = np.arange(len(live_exits))
-        return {name: np.concatenate([fresh[name], widened[name][retries]]) for name in buds}, successor
-
-
-def _values(sums: np.ndarray) -> np.ndarray:
-    return (sums[:, 2:] / np.maximum(sums[:, 1:2], 1e-300)).astype(np.float32)
-
-
-def _start(slots: Slots, class_weights: np.ndarray, centre: float, scale: float, block: Block) -> Block:
-    """Replace the features by their places. A row's ``stats`` are 1, its weight, and that times each target."""
-    y, n_classes = block["y"], len(class_weights)
-    weight = class_weights[y.astype(int)] if n_classes else np.ones(len(y))
-    targets = y == np.arange(n_classes)[:, None] if n_classes else on_grid((y - centre) / scale)
-    stats = np.vstack([np.ones(len(y)), weight, weight * targets])
-    return {"places": slots.places(block["x"]), "stats": stats, "row_id": block["row_id"]}
-
-
-def _plant(trees: list[int], bootstrap_seed: int | None, block: Block) -> Block:
-    """An entry per tree and row that it drew, with the ``copies`` drawn and the ``node`` that they are at."""
-    copies = np.ones((len(trees), len(block["row_id"])), np.uint8)
-    if bootstrap_seed is not None:
-        copies[:] = [np.searchsorted(_POISSON, uniform(block["row_id"], bootstrap_seed, tree)) for tree in trees]
-    node, row = np.nonzero(copies)
-    return block | {"node": node, "row": row, "copies": copies[node, row]}
-
-
-def _entry_stats(block: Block) -> np.ndarray:
-    stats = block["stats"].take(block["row"], axis=1)
-    stats[1:] *= block["copies"]
-    return stats
-
-
-def _node_totals(n_nodes: int, block: Block, stats: np.ndarray | None = None) -> np.ndarray:
-    parts = _entry_stats(block) if stats is None else stats
-    return np.array([np.bincount(block["node"], part, n_nodes) for part in parts], float)
-
-
-def _histograms(stride: int, circle: np.ndarray, arc_start: np.ndarray, arc: np.ndarray, block: Block) -> Tally:
-    """Sums under the key ``node * stride + place`` for the features that a node tries. Place 0 has the node's total."""
-    node, row, places = block["node"], block["row"], block["places"]
-    column, entry = np.nonzero(circle.take(places).take(row, axis=1) - arc_start.take(node) <= arc.take(node))
-    place = places.take(column * places.shape[1] + row.take(entry))
-    entry, place = entry[place > 0], place[place > 0]
-    stats = _entry_stats(block)
-    totals = _node_totals(len(arc), block, stats)
-    present = np.flatnonzero(totals[0])
-    keys = np.concatenate([present * stride, node.take(entry) * stride + place])
-    return tallied(keys, np.hstack([totals.take(present, axis=1), stats.take(entry, axis=1)]))
-
-
-def _best_splits(slots: Slots, paths: np.ndarray | None, tally: Tally) -> tuple:
-    """The nodes that a cut improves, each with the best one. Given their ``paths``, one random cut per feature vies."""
-    keys, sums = tally
-    node, place = np.divmod(keys, slots.none + 1)
-    # Every place that occurs starts a right side, which runs to the last place of the same feature.
-    opens = np.diff(np.where(place > 0, keys - place + slots.end[place - 1], keys), prepend=-1) > 0
-    trial = opens.cumsum() - 1
-    running = np.zeros((len(sums), len(keys) + 1))
-    np.cumsum(sums, axis=1, out=running[:, 1:])
-    ends = np.append(np.flatnonzero(opens)[1:], len(keys))[trial]
-    total_at = np.flatnonzero(place == 0)[(place == 0).cumsum() - 1]
-    n_right = running[0, ends] - running[0, :-1]
-    usable = np.flatnonzero(np.minimum(n_right, sums[0, total_at] - n_right) > 0)
-    if paths is not None:
-        firsts = np.flatnonzero(np.diff(trial[usable], prepend=-1))
-        draw = uniform(paths[node[usable[firsts]]] + slots.feature[place[usable[firsts]] - 1].astype(np.uint64), 0)
-        usable = usable[firsts + (draw * np.diff(firsts, append=len(usable))).astype(int)]
-
-    def purity(side: np.ndarray) -> np.ndarray:
-        return sum(part * part for part in side[2:]) / side[1]
-
-    total = sums.take(total_at[usable], axis=1)
-    right = running.take(ends[usable], axis=1) - running.take(usable, axis=1)
-    gain, owner = purity(total - right) + purity(right) - purity(total), total_at[usable]
-    best = _MIN_GAIN * sums[1]
-    np.maximum.at(best, owner, gain)
-    wins = np.flatnonzero(gain == best[owner])
-    wins = wins[np.diff(owner[wins], prepend=-1) > 0]
-    at, right = usable[wins], right[:, wins]
-    # All slots between two neighbouring places split the node's rows alike, so the middle one is taken.
-    slot = (np.where(opens[at], slots.first[place[at] - 1], place[at - 1]) + place[at] - 1) // 2
-    return node[at], slot, gain[wins], np.stack([(total[:, wins] - right).T, right.T], axis=1)
-
-
-def _descend(tests: tuple, successor: np.ndarray, block: Block) -> Block:
-    node = successor.take(exits(tests, block["places"], block["node"], block["row"]))
-    live = np.flatnonzero(node >= 0)
-    return block | {"node": node.take(live), "row": block["row"].take(live), "copies": block["copies"].take(live)}
+
+    def rule(facts: Facts) -> Rule:
+        tries = math.ceil(math.sqrt(facts.n_features) if facts.n_classes else facts.n_features / 3)
+        node_rows = max(1, min(NODE_ROWS, NODE_CELLS // facts.n_columns))
+        return Rule(facts, depth, facts.n_features if plain else tries, random_cuts, not (plain or random_cuts), node_rows)
+
+    ship_package(sets.spark)
+    sets, rules = sets.weighted(balanced), {set_id: rule(facts) for set_id, facts in sets.facts.items()}
+    for grow, wanted in ((_grow_small_sets, True), (_grow_large_sets, False)):
+        if own := {key: each for key, each in rules.items() if (each.facts.n_rows <= each.node_rows) == wanted}:
+            yield list(own), partial(grow, sets.only(own), own, trees, ledger)
+
+
+def score(shards: DataFrame, rows: DataFrame, charged: Kernel) -> DataFrame:
+    """The mean vote of each row's trees. Rows meet the shards part by part, so no task holds a whole forest."""
+    roots = materialize(shards.groupBy("tier", "set_id", F.when(F.col("tier") == 0, F.col("part")).alias("part")).count())
+    n_roots, last_tier = roots.agg(F.count("*"), F.coalesce(F.max("tier"), F.lit(0))).first()
+    asking = sized_join(rows, roots.where("tier = 0").select("set_id", "part"), ["set_id"], n_roots * ROW_BYTES)
+    ballots = []
+    for tier in range(last_tier + 1):
+        found = meet(asking, shards.where(F.col("tier") == tier), "part", charged(_vote), _BALLOTS)
+        found = materialize(found) if tier < last_tier else found
+        ballots.append(found.where("is_vote"))
+        asking = found.where("NOT is_vote")
+    # The votes are added in the order of their values, so equal rows get equal sums.
+    gathered = reduce(DataFrame.union, ballots).groupBy("set_id", "row_id").agg(F.expr("sort_array(collect_list(x)) x"))
+    total = "aggregate(slice(x, 2, size(x)), x[0], (total, own) -> zip_with(total, own, (one, other) -> one + other))"
+    mean = "transform(slice(total, 1, size(total) - 1), share -> share / element_at(total, -1)) AS scores"
+    return gathered.selectExpr("*", f"explode(array({total})) AS total").selectExpr("set_id", "row_id", mean)
+
+
+def _grow_small_sets(sets: TrainingSets, rules: Mapping[int, Rule], n_trees: int, ledger: Ledger) -> DataFrame:
+    """Share each set's trees among as many parts as keep all tasks busy, and send each part a copy of the rows."""
+    tasks = task_count(sets.spark)
+    entries = dict(sorted(((key, own.n_rows * n_trees) for key, own in sets.facts.items()), key=lambda own: -own[1]))
+    per_part = min(TASK_ENTRIES, sum(entries.values()) / tasks)
+    counts = [min(n_trees, math.ceil(own / per_part)) for own in entries.values()]
+    rows = sets.beside("first_part bigint, n_parts int", dict(zip(entries, zip(accumulate(counts, initial=0), counts))))
+    n_tasks = min(sum(counts), 4 * tasks)
+    rows = rows.withColumn("part", F.expr("explode(sequence(first_part, first_part + n_parts - 1))"))
+    rows = rows.withColumn("task", (F.col("part") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+
+    @ledger.charged
+    def grow(part: Record) -> Iterator[Record]:
+        rule, check_time = rules[part["set_id"]], ledger.timer()
+        root = SmallNode(rule, features_of(part), part["y"])
+        own = range(part["part"] - part["first_part"], n_trees, part["n_parts"])
+        for some in batched(own, math.ceil(SHARD_ENTRIES / len(part["y"]))):
+            check_time()
+            weights = part["weight"] * [rule.copies(part["row_id"], tree) for tree in some]
+            yield _shard(part, rule, 0, len(some)) | root.grow(weights, rule.root_paths(np.array(some)), 0)
+
+    return map_groups(rows.groupBy("task", "part"), lambda own: grow(packed_rows(own.sort_by("row_id"))), SHARDS)
+
+
+def _grow_large_sets(sets: TrainingSets, rules: Mapping[int, Rule], n_trees: int, ledger: Ledger) -> DataFrame:
+    """Grow the trees in waves, since each has its own copy of the rows on their way down."""
+    shards, check_time = [], ledger.timer(len(rules))
+    for blocks in sets.in_blocks(lambda facts: facts.n_columns):
+        n_rows = sum(facts.n_rows for facts in blocks.facts.values())
+        for wave in batched(range(n_trees), math.ceil(TASK_ENTRIES * task_count(sets.spark) / n_rows)):
+            entries = map_records(blocks.table, ledger.charged(partial(_plant, rules, wave)), _ENTRIES)
+            grown = []
+            for tier in _tiers(entries, rules, ledger):
+                check_time()
+                grown.append(tier)
+            shards.append(materialize(reduce(DataFrame.union, grown)))
+    return reduce(DataFrame.union, shards)
+
+
+def _tiers(entries: DataFrame, rules: Mapping[int, Rule], ledger: Ledger) -> Iterator[DataFrame]:
+    spark, facts = entries.sparkSession, {set_id: rule.facts for set_id, rule in rules.items()}
+    for tier in count():
+        entries = materialize(entries)
+        small = entries.where("n_blocks = 1").repartition(4 * task_count(spark), "part").groupBy("part")
+        finished = map_groups(small, partial(_finish, ledger.charged(partial(_subtree, rules, tier))), SHARDS)
+        yield finished
+        large = entries.where("n_blocks > 1").withColumn("first_block", F.col("part"))
+        parts = large.select("part", "n_blocks").distinct()
+        n_parts, n_blocks, most = parts.agg(F.count("*"), F.sum("n_blocks"), F.max("n_blocks")).first()
+        if not n_parts:
+            return
+        blocks = Blocks.pack(large, facts, n_blocks, most, spark.sparkContext.defaultParallelism)
+        beside = partial(with_bins, blocks, key="part", n_columns=n_parts * max(own.n_columns for own in facts.values()))
+        roots = blocks.table.select("set_id", "part", "path", "depth", "n_rows").distinct()
+        roots = roots.join(find_bins(blocks, "part").hint("merge"), "part")
+        tops = materialize(map_records(roots, partial(_sprout, rules, tier), _TOPS))
+        for _ in range(LEVELS_PER_TIER):
+            cells = map_records(beside(tops), ledger.charged(partial(_count_block, rules)), _CELLS)
+            sums = (F.sum(name).alias(name) for name in ("n_rows", "weight", "total"))
+            histograms = cells.groupBy("part", "node", "slot", "label").agg(*sums)
+            sides = (side.repartition(min(4 * n_parts, task_count(spark)), "part") for side in (tops, histograms))
+            tops = materialize(map_cogroups(*(side.groupBy("part") for side in sides), partial(_advance, rules), _TOPS))
+            if tops.where(F.array_contains("child", _OPEN)).isEmpty():
+                break
+        is_open = F.transform("child", lambda child: F.greatest(child, F.lit(ONWARD)))
+        yield tops.withColumn("child", is_open).select(finished.columns)
+        entries = map_records(beside(tops), ledger.charged(partial(_pass_down, rules)), _ENTRIES)
+
+
+def _shard(part: Record, rule: Rule, tier: int, n_roots: int) -> Record:
+    return part | rule.facts._asdict() | {"tier": tier, "n_roots": n_roots, "onward": []}
+
+
+def _part_ids(set_id: int, paths: np.ndarray) -> np.ndarray:
+    """Above the numbers of the small sets' parts, and with room to number blocks from."""
+    return (mixed(paths, set_id) >> 3).astype(int) + 2**61
+
+
+def _entries(block: Record, rule: Rule, row: np.ndarray, path: np.ndarray, depth: np.ndarray, size: np.ndarray) -> Record:
+    own = {name: block[name][row] for name in ("row_id", "y", "weight")} | {"x": features_of(block)[row]}
+    node = {"path": path, "depth": depth, "n_rows": size, "n_blocks": -(-size // rule.node_rows)}
+    return own | node | {"set_id": block["set_id"], "part": _part_ids(block["set_id"], path)}
+
+
+def _plant(rules: Mapping[int, Rule], wave: tuple[int, ...], block: Record) -> Iterator[Record]:
+    rule = rules[block["set_id"]]
+    for tree in wave:
+        drawn = block | {"weight": block["weight"] * rule.copies(block["row_id"], tree)}
+        root = rule.root_paths(np.array([tree])), np.array([0]), np.array([rule.facts.n_rows])
+        yield _entries(drawn, rule, np.flatnonzero(drawn["weight"]), *root)
+
+
+def _finish(grow: Kernel[Record], entries: pa.Table) -> Iterator[Record]:
+    return grow(packed_rows(entries.sort_by("row_id")))
+
+
+def _subtree(rules: Mapping[int, Rule], tier: int, part: Record) -> Iterator[Record]:
+    rule = rules[part["set_id"]]
+    root = SmallNode(rule, features_of(part), part["y"])
+    yield _shard(part, rule, tier, 1) | root.grow(part["weight"][None], np.array([part["path"]]), part["depth"])
+
+
+def _sprout(rules: Mapping[int, Rule], tier: int, part: Record) -> Iterator[Record]:
+    root = zip(_NODE_FIELDS, (0, 0.0, 0.0, _OPEN, part["path"], part["depth"], part["n_rows"]))
+    nodes = {name: [value] for name, value in root} | dict.fromkeys(_VOTE_FIELDS, ())
+    yield _shard(part, rules[part["set_id"]], tier, 1) | nodes
+
+
+def _reached(block: Record) -> np.ndarray:
+    return np.vstack(list(walk(block, features_of(block)))).ravel()
+
+
+def _count_block(rules: Mapping[int, Rule], block: Record) -> Iterator[Record]:
+    """The histograms of the open nodes of the block's top."""
+    facts, node = rules[block["set_id"]].facts, _reached(block)
+    slots, outputs = Slots.of_bins(block["bins"], facts, edge_cuts=True), max(facts.n_classes, 1)
+    row = np.flatnonzero(block["child"][node] == _OPEN)
+    y, weight = block["y"][row], block["weight"][row]
+    label, target = (y.astype(int), 0) if facts.n_classes else (0, on_grid((y - block["centre"]) / (block["scale"] or 1)))
+    cells = (slots.places(features_of(block)[row]) + node[row] * slots.none) * outputs + label
+    keys, sums = tally(cells, len(block["child"]) * slots.none * outputs, weight, weight * target)
+    places = dict(zip(("node", "slot", "label"), np.unravel_index(keys, (len(block["child"]), slots.none, outputs))))
+    yield {"part": block["part"]} | places | dict(zip(("n_rows", "weight", "total"), sums))
+
+
+def _advance(rules: Mapping[int, Rule], stored: pa.Table, histograms: pa.Table) -> Iterator[Record]:
+    """Split the open nodes of a top. One that these cuts can't split goes on to the next tier for cuts of its own."""
+    (top,) = records(stored)
+    rule = rules[top["set_id"]]
+    slots, n_classes = Slots.of_bins(top["bins"], rule.facts, edge_cuts=True), rule.facts.n_classes
+    nodes = [dict(zip(_NODE_FIELDS, fields)) for fields in zip(*map(top.get, _NODE_FIELDS))]
+    ballots = list(zip(*map(top.get, _VOTE_FIELDS)))
+    histograms = histograms.sort_by([("slot", "ascending"), ("label", "ascending")])
+    for at in np.unique(histograms["node"]):
+        own = histograms.filter(histograms["node"].to_numpy() == at)
+        cells, node = {name: own[name].to_numpy() for name in own.column_names}, nodes[at]
+        cells["y"] = cells["label"] if n_classes else top["centre"] + top["scale"] * (cells["total"] / cells["weight"])
+        is_final = node["depths"] >= rule.depth or (n_classes and np.ptp(cells["label"]) == 0)
+        node |= {"child": LEAF if is_final or at == 0 else ONWARD, "sizes": cells["n_rows"].sum() // slots.n_columns}
+        splits = () if is_final else split_large_node(rule, slots, cells, top["paths"][[at]], at == 0 < top["scale"])
+        for column, threshold, gain, n_right in splits:
+            node |= {"column": column, "threshold": threshold, "gain": gain, "child": len(nodes)}
+            for path, size in zip(child_paths(np.array([node["paths"]])), (node["sizes"] - n_right, n_right)):
+                state = _OPEN if size > rule.node_rows else ONWARD
+                nodes.append(dict(zip(_NODE_FIELDS, (0, 0.0, 0.0, state, path, node["depths"] + 1, size))))
+            if (node := nodes[-2])["child"] != _OPEN:
+                break
+        if nodes[at]["child"] == LEAF:
+            ballots += zip(*leaf_votes(np.full(len(own), at, int), cells["y"], cells["weight"], n_classes).values())
+    top |= {name: np.array([node[name] for node in nodes]) for name in _NODE_FIELDS}
+    top |= dict(zip(_VOTE_FIELDS, map(np.array, zip(*sorted(ballots)))))
+    yield top | {"onward": _part_ids(top["set_id"], top["paths"])}
+
+
+def _pass_down(rules: Mapping[int, Rule], block: Record) -> Iterator[Record]:
+    node = _reached(block)
+    row = np.flatnonzero(block["child"][node] != LEAF)
+    facts = (block[name][node[row]] for name in ("paths", "depths", "sizes"))
+    yield _entries(block, rules[block["set_id"]], row, *facts)
+
+
+def _vote(meeting: Record) -> Iterator[Record]:
+    """For each row, the part's votes followed by their number, and the parts that the row has to go on to."""
+    row_id, x = meeting["rows"]["row_id"].to_numpy(), as_matrix(meeting["rows"]["x"])
+    total = 0
+    for shard in records(meeting["parts"]):
+        reached, sums, n_votes = map(np.concatenate, zip(*votes(shard, x)))
+        total = total + np.column_stack([sums, n_votes])
+        row, root = np.nonzero(shard["child"][reached] == ONWARD)
+        yield meeting | {"row_id": row_id[row], "part": shard["onward"][reached[row, root]], "is_vote": False, "x": x[row]}
+    voted = total[:, -1] > 0
+    yield meeting | {"row_id": row_id[voted], "part": 0, "is_vote": True, "x": np.asarray_chkfinite(total[voted])}

@@ -15,7 +15,10 @@ class Learner(NamedTuple):
     scaling: Literal["none", "centre", "standard"] = "none"
 
 
-_STOCHASTIC = {"row_share": 0.9, "feature_share": 0.85, "min_weight": 1}
+# These boosters cut at quantiles only, whereas plain gradient boosting can also set a rare extreme value apart.
+_BINNED = {"edge_cuts": False}
+_STOCHASTIC = {"row_share": 0.9, "feature_share": 0.85, "min_weight": 1, **_BINNED}
+_HISTOGRAM = {"rounds": 100, "depth": 6, "rate": 0.06, "min_rows": 20, **_BINNED}
 
 RANKER = Learner("ranker", "boosting", {"rounds": 220, "depth": 5, "rate": 0.05, **_STOCHASTIC, "min_weight": 3})
 BASELINE_BOOSTING = Learner("boosting", "boosting", {"rounds": 220, "depth": 5, "rate": 0.05, **_STOCHASTIC})
@@ -40,7 +43,7 @@ def cross_validation_pool(task: str) -> dict[str, Learner]:
         else Learner("elastic_net", "elastic_net", {"strength": 0.05, "l1_share": 0.2}, "standard"),
         Learner("random_forest", "forest", {"trees": 220}),
         Learner("extra_trees", "forest", {"trees": 220, "random_cuts": True}),
-        Learner("histogram_boosting", "boosting", {"rounds": 100, "depth": 6, "rate": 0.06, "min_rows": 20}),
+        Learner("histogram_boosting", "boosting", _HISTOGRAM),
         Learner("kernel_svm", "kernel_svm", {"cost": 1.0}, "standard"),
         Learner("knn", "knn", {"neighbours": 7}, "standard"),
         Learner("stochastic_boosting", "boosting", {"rounds": rounds, "depth": 6, "rate": 0.05, **_STOCHASTIC}),
@@ -66,6 +69,8 @@ def selectable_pool(task: str) -> dict[str, Learner]:
         Learner("decision_tree", "tree", {}),
         Learner("random_forest", "forest", {"trees": 100}),
         holdout_pool(task)["gradient_boosting"],
+        Learner("histogram_boosting", "boosting", _HISTOGRAM),
+        Learner("stochastic_boosting", "boosting", _HISTOGRAM | {"rate": 0.3, "min_rows": 1, "min_weight": 1}),
         Learner("kernel_svm", "kernel_svm", {"cost": 1.0}),
         Learner("knn", "knn", {"neighbours": 5}),
         Learner("naive_bayes", "naive_bayes", {}, "centre"),

@@ -6,18 +6,18 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from itertools import count
 from typing import Self
-from zipfile import BadZipFile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscout.learners import cluster
+from tabscout.learners.models import Models
 from tabscout.learners.pools import RANKER, Learner
-from tabscout.learners.stages import ArrayModel
-from tabscout.learners.training_set import GROUP, LABEL, TrainingSet
+from tabscout.learners.sets import Facts, TrainingSets
+from tabscout.learners.stages import SetModel
 from tabscout.operators import ranking
-from tabscout.operators.encoding import FEATURES, Encoding, NumberCoding, number_coding, number_fills
+from tabscout.operators.encoding import Encoding, NumberCoding, number_coding, number_fills
 from tabscout.operators.runs import PROFILE_MEANS, profiles, scored
 from tabscout.operators.splits import group_folds
 from tabscout.operators.tables import summarize_numbers
@@ -48,7 +48,7 @@ class Recommender:
 
     offers: list[dict]
     encoding: Encoding
-    rankers: dict[str, ArrayModel]
+    rankers: dict[str, SetModel]
     background: list[list[float]] = field(default_factory=list)
     metrics: dict = field(default_factory=dict)
 
@@ -59,29 +59,34 @@ class Recommender:
 
     @classmethod
     def fit_each(cls, archives: Sequence[DataFrame], learner: Learner = RANKER, seed: int = SEED) -> list[Self]:
-        """A recommender per archive. The rankers of all archives and modes are fitted together."""
+        """A recommender per archive. Each archive and mode is a training set, and all are fitted in one plan."""
         prepared = concurrently(archives[0].sparkSession, [partial(cls._prepare, runs) for runs in archives])
-        sets = [training for _, by_mode in prepared for training in by_mode.values()]
-        rankers = iter(cluster.fit_each(learner, sets, [seed] * len(sets)))
-        return [replace(bare, rankers={mode: next(rankers) for mode in by_mode}) for bare, by_mode in prepared]
+        ids = [dict(zip(MODES, count(no * len(MODES)))) if own.offers else {} for no, (own, _) in enumerate(prepared)]
+        rows, facts = [], {}
+        for (bare, graded), by_mode in zip(prepared, ids, strict=True):
+            for mode, set_id in by_mode.items():
+                rows.append(graded.where(F.col("mode") == mode).withColumn("set_id", F.lit(set_id).cast("bigint")))
+                facts[set_id] = Facts(bare.metrics["n_runs"], 0, len(RANKING_FEATURES), seed=seed)
+        models = Models.fit(learner, TrainingSets(reduce(DataFrame.union, rows).drop("mode"), facts)) if rows else None
+        return [
+            replace(bare, rankers={mode: SetModel.of(models, set_id, 0) for mode, set_id in by_mode.items()})
+            for (bare, _), by_mode in zip(prepared, ids, strict=True)
+        ]
 
     @classmethod
-    def _prepare(cls, runs: DataFrame) -> tuple[Self, dict[str, TrainingSet]]:
-        """The recommender without its rankers, and the rows that each of them is to learn from."""
+    def _prepare(cls, runs: DataFrame) -> tuple[Self, DataFrame]:
+        """The recommender without its rankers, and the rows that they are to learn from."""
         offers = _offers(runs)
         rows = with_own_offer(ranking.graded_runs(runs), offers)
         rows = materialize(rows.withColumn("row_id", F.xxhash64("dataset_id", "model")))
         once = rows.where(F.col("mode") == ACCURATE)
         encoding, n_rows = fit_ranking_encoding(once)
+        columns = {"x": encoding.as_array(), "y": F.col("train_label").cast("double"), "group": F.col("dataset_id")}
+        graded = rows.withColumns(columns).select("mode", "row_id", *columns)
         if not n_rows:
-            return cls([], encoding, {}), {}
-        grades = (F.col("train_label").cast("double").alias(LABEL), F.col("dataset_id").alias(GROUP))
-        encoded = encoding.transform(rows).select("mode", "row_id", FEATURES, *grades)
-        by_mode = {mode: encoded.where(F.col("mode") == mode).drop("mode") for mode in MODES}
-        sets = {mode: TrainingSet(graded, n_rows, len(RANKING_FEATURES), 0) for mode, graded in by_mode.items()}
-        drawn = by_mode[ACCURATE].orderBy("row_id").select(FEATURES).take(BACKGROUND_ROWS)
-        background = [row[0].toArray().tolist() for row in drawn]
-        return cls(offers, encoding, {}, background, {"n_runs": n_rows}), sets
+            return cls([], encoding, {}), graded
+        drawn = graded.where(F.col("mode") == ACCURATE).orderBy("row_id").take(BACKGROUND_ROWS)
+        return cls(offers, encoding, {}, [row.x for row in drawn], {"n_runs": n_rows}), graded
 
     def candidates(self, described: DataFrame) -> DataFrame:
         """Each dataset, given by its ``task_type`` and meta-features, once per model on offer for its task."""
@@ -120,7 +125,14 @@ class Recommender:
         folder = store.latest(SAVED_AS)
         if folder is None:
             raise FileNotFoundError(f"{store.root} holds no saved recommender.")
-        readers = [partial(ArrayModel.load, f"{folder}/{mode}") for mode in MODES]
+
+        def read_ranker(mode: str) -> SetModel:
+            # Fetching the trees now shows any damage to them.
+            ranker = SetModel.load(f"{folder}/{mode}")
+            ranker.record()
+            return ranker
+
+        readers = [partial(read_ranker, mode) for mode in MODES]
         *rankers, line = concurrently(store.spark, [*readers, store.spark.read.text(f"{folder}/state.json").first])
         state = json.loads(line.value if line else "")
         encoding = Encoding.of([NumberCoding(*fields) for fields in state.pop("codings")])
@@ -160,7 +172,8 @@ def out_of_fold_scores(runs: DataFrame, learner: Learner = RANKER) -> DataFrame:
         return scores.select("dataset_id", "mode", "model", "score")
 
     in_fold = [F.col("fold").eqNullSafe(fold) for fold in range(n_folds)]
-    scores = map(score_fold, in_fold, Recommender.fit_each([runs.where(~held_out) for held_out in in_fold], learner))
+    fitted = Recommender.fit_each([runs.where(~held_out) for held_out in in_fold], learner)
+    scores = concurrently(runs.sparkSession, [partial(score_fold, *fold) for fold in zip(in_fold, fitted, strict=True)])
     labels = ranking.graded_runs(runs).select("dataset_id", "mode", "model", "train_label", "fold", "n_folds")
     return labels.join(reduce(DataFrame.union, scores), ["dataset_id", "mode", "model"])
 
@@ -195,7 +208,7 @@ def load_or_train(store: Store, train: Callable[[], Recommender]) -> Recommender
     except FileNotFoundError:
         logger.info("There is no recommender in %s yet; training one.", store.root)
     except Exception as error:
-        if not isinstance(error, (ValueError, LookupError, TypeError, BadZipFile)) and not _DAMAGE.search(str(error)):
+        if not isinstance(error, (ValueError, LookupError, TypeError)) and not _DAMAGE.search(str(error)):
             raise
         logger.warning("The recommender in %s is unreadable; training a new one.", store.root, exc_info=True)
     recommender = train()

@@ -1,108 +1,73 @@
-"""The splits that trees may choose from: cuts of each number, from a sketch of all rows, and every category."""
+"""The splits that a tree may choose from."""
 
-from collections.abc import Sequence
-from typing import NamedTuple, Self
+from collections.abc import Mapping, Sequence
+from typing import Self
 
 import numpy as np
 
-from tabscout.learners.blocks import Block, Rows
-
-SKETCH_BUCKETS = 4096
-# Summands are rounded to this binary grid. Their sums are then exact, in whatever order tasks add them.
-GRID = 2.0**20
-
-
-class Sketch(NamedTuple):
-    """A column's values in buckets that ignore their last ``shift`` bits, as few as keep the buckets within bounds.
-
-    Merging the sketches of any parts of a column gives the very sketch of the whole.
-    """
-
-    low: np.ndarray
-    high: np.ndarray
-    counts: np.ndarray
-    shift: int = 0
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> Self:
-        return cls(values + 0.0, values + 0.0, np.ones(len(values), int))._bucketed()
-
-    def merged(self, other: Self) -> Self:
-        return Sketch(*map(np.concatenate, zip(self[:3], other[:3])), max(self.shift, other.shift))._bucketed()
-
-    def cuts(self, most: int) -> np.ndarray:
-        """Every gap between buckets if there are few, else quantiles and the gaps beside both extremes."""
-        gaps = np.arange(len(self.low) - 1)
-        if len(gaps) > most:
-            below = self.counts.cumsum()
-            quantiles = np.searchsorted(below, np.linspace(0, below[-1], most))
-            gaps = np.unique(np.minimum(quantiles, gaps[-1]))
-        halfway = self.high[gaps] / 2 + self.low[gaps + 1] / 2
-        return np.where(halfway < self.low[gaps + 1], halfway, self.high[gaps])
-
-    def centre_and_scale(self) -> tuple[float, float]:
-        centre = np.average(self.low, weights=self.counts)
-        return centre, np.sqrt(np.average((self.low - centre) ** 2, weights=self.counts)) or 1.0
-
-    def _bucketed(self) -> Self:
-        order = np.argsort(self.low)
-        bits = self.low[order].view(np.uint64)
-        changes, shift = bits[1:] ^ bits[:-1], self.shift
-        if len(changes) >= SKETCH_BUCKETS:
-            shift = max(shift, int(np.partition(changes, -SKETCH_BUCKETS)[-SKETCH_BUCKETS]).bit_length())
-        starts = np.flatnonzero(np.append(True, changes >> shift > 0))
-        high, counts = np.maximum.reduceat(self.high[order], starts), np.add.reduceat(self.counts[order], starts)
-        return Sketch(self.low[order[starts]], high, counts, shift)
+from tabscout.learners.sets import Facts
 
 
 class Slots:
-    """All possible splits, numbered column by column. The last slot is a split that no row passes.
+    """The bins of all columns, numbered column by column. A row has one *place* among them per column.
 
-    A row has one *place* per column: 1 plus the highest slot that it passes, or 0. It passes slot ``s`` exactly if
-    ``s < place <= end[s]`` in ``column[s]``. A category is a feature with one slot, so a column costs the same whether
-    it has two categories or thousands.
+    As a split, slot ``s`` sends to the right the rows whose place is from ``s`` to ``last[s]``: the numbers above
+    ``threshold[s]``, or one category. So a column costs a row the same whether it has two categories or thousands.
+    ``feature`` counts numbers and indicators, and is -1 for unseen categories. The slot ``none`` sends no row right.
     """
 
-    def __init__(self, cuts: Sequence[np.ndarray], categories: Sequence[int], target: tuple[float, float]):
-        self.cuts, self.target = cuts, target
-        self.n_columns, self.width = len(cuts) + len(categories), len(cuts) + sum(categories)
-        per_column = np.array([*map(len, cuts), *categories])
-        per_feature = np.concatenate([per_column[: len(cuts)], np.ones(sum(categories), int)])
-        self.column_starts = per_column.cumsum() - per_column
-        self.none = int(per_column.sum())
-        self.column = np.append(np.repeat(np.arange(self.n_columns), per_column), 0)
-        self.feature = np.append(np.repeat(np.arange(self.width), per_feature), 0)
-        self.end = np.append(np.repeat(per_feature.cumsum(), per_feature), self.none)
-        self.first = np.append(np.repeat(per_feature.cumsum() - per_feature, per_feature), self.none)
-        self.threshold = np.concatenate([*cuts, np.full(sum(categories), 0.5), [np.inf]])
+    def __init__(self, lows: Sequence[np.ndarray], highs: Sequence[np.ndarray], facts: Facts):
+        """For each column, the values that each of its bins lies between. For a category, both are its code."""
+        self.n_numbers, self.n_columns, self.n_features = facts.n_numbers, facts.n_columns, facts.n_features
+        self.starts = np.cumsum([0, *map(len, lows)])
+        self.none = int(self.starts[-1])
+        self.low, self.high = np.concatenate([*lows, [0.0]]), np.concatenate([*highs, [0.0]])
+        self.column = np.append(np.arange(self.n_columns).repeat(np.diff(self.starts)), 0)
+        self.is_category, slot = self.column >= self.n_numbers, np.arange(self.none + 1)
+        self.first = np.where(self.is_category, slot, self.starts[self.column])
+        self.last = np.where(self.is_category, slot, self.starts[self.column + 1] - 1)
+        self.threshold = self.between(slot - 1, slot)
+        code = np.where(self.is_category, self.low, 0).astype(int)
+        self.feature = np.where(code < 0, -1, np.cumsum([0, *[1] * self.n_numbers, *facts.categories])[self.column] + code)
 
     @classmethod
-    def learn(cls, rows: Rows, most_cuts: int) -> Self:
-        """One scan, which also finds ``target``: about the mean and deviation of the labels."""
-        n_categorical = len(rows.categories)
+    def of_bins(cls, bins: Sequence[Mapping] | None, facts: Facts, edge_cuts: bool) -> Self:
+        """From the result of ``find_bins``. With ``edge_cuts``, each extreme value gets a bin of its own."""
+        lows, highs = [], []
+        for column in bins or []:
+            values = np.array(column["values"])
+            if edge_cuts and not column["exact"]:
+                values = np.union1d(values, [column["low"], np.nextafter(column["high"], -np.inf)])
+            lows.append(values if column["exact"] else np.append(column["low"], values))
+            highs.append(values if column["exact"] else np.append(values, column["high"]))
+        codes = [np.arange(-1.0, size) for size in facts.categories]
+        return cls(lows + codes, highs + codes, facts)
 
-        def sketches(block: Block) -> list[Sketch]:
-            return [*map(Sketch.of, block["x"].T[: block["x"].shape[1] - n_categorical]), Sketch.of(block["y"])]
+    @classmethod
+    def of_rows(cls, x: np.ndarray, facts: Facts) -> Self:
+        """With a bin for every value that these rows have."""
+        values = [np.unique(column) for column in x.T]
+        return cls(values, values, facts)
 
-        *numbers, labels = rows.total(sketches, lambda left, right: list(map(Sketch.merged, left, right)))
-        return cls([sketch.cuts(most_cuts) for sketch in numbers], rows.categories, labels.centre_and_scale())
+    def cuts(self, column: int) -> np.ndarray:
+        return self.threshold[self.starts[column] + 1 : self.starts[column + 1]]
 
     def places(self, x: np.ndarray) -> np.ndarray:
         """The places of these rows, indexed by column and row."""
-        passed = np.vstack([*map(np.searchsorted, self.cuts, x.T), x.T[len(self.cuts) :].astype(int) + 1])
-        return np.where(passed > 0, self.column_starts[:, None] + passed, 0).astype(np.min_scalar_type(self.none))
-
-    def tests(self, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What ``exits`` needs to know of each node's slot."""
-        return self.column[slot], slot, self.end[slot]
-
-
-def exits(tests: tuple, places: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """By which exit each of these rows leaves its node."""
-    column, slot, end = tests
-    place = places.take((column * places.shape[1]).take(node) + row)
-    return 2 * node + ((slot.take(node) < place) & (place <= end.take(node)))
-
-
-def on_grid(values: np.ndarray) -> np.ndarray:
-    return np.rint(values * GRID) / GRID
+        places = [self.starts[no] + self.cuts(no).searchsorted(column) for no, column in enumerate(x.T)]
+        return np.array(places, self.place_type)
+
+    @property
+    def place_type(self) -> np.dtype:
+        return np.min_scalar_type(self.none)
+
+    def between(self, below: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """The thresholds of these slots if they lie halfway from an earlier one. A category's is just under its code."""
+        lower, upper = self.high[below], self.low[slot]
+        halfway = lower / 2 + upper / 2
+        return np.where(self.is_category[slot], upper - 0.5, np.where(halfway < upper, halfway, lower))
+
+    def go_right(self, places: np.ndarray, slot: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Whether each of these rows passes the ``slot`` of its node."""
+        place = places.take((self.column.take(slot) * places.shape[1]).take(node) + row)
+        return (slot.take(node) <= place) & (place <= self.last.take(slot).take(node))

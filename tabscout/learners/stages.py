@@ -1,123 +1,80 @@
-"""Fitted models that MLlib has no class for, as pipeline stages that save and load like its own."""
+"""The model of a single training set, and the names of its classes, as stages of an MLlib pipeline."""
 
-import io
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscout.learners import in_task
-from tabscout.learners.training_set import LABEL, TrainingSet
-from tabscout.learners.trees import Arrays, gain_shares
-from tabscout.operators.encoding import coded_features
-from tabscout.operators.neighbours import nearest_neighbours
-from tabscout.runtime import as_matrix, literal_frame, ship_package
+from tabscout.learners.models import SCORERS, Models, likeliest
+from tabscout.operators.encoding import CODED
+from tabscout.operators.records import Record, records
+from tabscout.operators.stored_stage import StoredStage
+from tabscout.operators.tables import ROW_ID, with_row_ids
+from tabscout.operators.vocabulary import Vocabulary, VocabularyStage
+from tabscout.runtime import as_matrix, ship_package
 
+SCORES = "_scores"
 PREDICTION = "_prediction"
-PROBABILITY = "_probability"
+PREDICTED = "_predicted"
 
 
-class _Writer(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.as_table(self.sparkSession).write.parquet(f"{path}/data")
-
-
-class _Reader(DefaultParamsReader):
-    def load(self, path: str) -> Transformer:
-        return super().load(path).restore(self.sparkSession.read.parquet(f"{path}/data"))
-
-
-class _StoredModel(Transformer, MLReadable, MLWritable):
-    """A stage that keeps its state in a Parquet table beside its parameters."""
+class SetModel(StoredStage):
+    """Adds the ``SCORES`` of ``Models.score`` to ``CODED`` rows, and the ``PREDICTION``: a class's code or a number."""
 
+    family = Param(Params._dummy(), "family", "the algorithm that fitted the model")
     n_classes = Param(Params._dummy(), "n_classes", "the number of classes, or 0 for regression")
 
-    def write(self) -> _Writer:
-        return _Writer(self)
-
     @classmethod
-    def read(cls) -> _Reader:
-        return _Reader(cls)
-
-
-class ArrayModel(_StoredModel):
-    """A model held in NumPy arrays, applied to Arrow batches without a shuffle."""
+    def of(cls, models: Models, set_id: int, n_classes: int) -> Self:
+        stage = cls()._set(family=models.family, n_classes=n_classes)
+        stage.table = models.table.where(F.col("set_id") == set_id).withColumn("set_id", F.lit(0).cast("bigint"))
+        return stage
 
-    family = Param(Params._dummy(), "family", "the algorithm that fitted the arrays")
-    arrays: Arrays
+    def models(self) -> Models:
+        return Models(self.getOrDefault(self.family), self.table)
 
-    @classmethod
-    def of(cls, family: str, n_classes: int, arrays: Arrays) -> Self:
-        model = cls()._set(family=family, n_classes=n_classes)
-        model.arrays = arrays
-        return model
+    def record(self) -> Record:
+        """The one row of a model of the ``SCORERS``, fetched once."""
+        if "_record" not in vars(self):
+            (self._record,) = records(self.table.toArrow())
+        return self._record
 
     def scores(self, features: Column) -> Column:
-        """For an array of coded features, the array of class probabilities, or of the one predicted value."""
-        ship_package(SparkSession.active())
-        family = self.getOrDefault(self.family)
-        arrays = self.arrays
+        """The scores of an array of coded features. Only a model of the ``SCORERS`` can do so, without a shuffle."""
+        ship_package(self.table.sparkSession)
+        scorer, model = SCORERS[self.getOrDefault(self.family)], self.record()
 
         def score_batch(rows: pa.Array) -> pa.Array:
-            scores = in_task.score(family, arrays, as_matrix(rows))
+            scores = scorer(model, as_matrix(rows))
             return pa.ListArray.from_arrays(np.arange(len(scores) + 1) * scores.shape[1], scores.ravel())
 
         # The mark keeps the optimizer from scoring twice, once for a filter and once for the result.
         return F.arrow_udf(score_batch, "array<double>").asNondeterministic()(features)
 
-    def split_gains(self, width: int) -> np.ndarray:
-        """Each feature's share of the total gain of a tree model's splits."""
-        return gain_shares(self.arrays, width)
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        packed = io.BytesIO()
-        np.savez_compressed(packed, **self.arrays)
-        return literal_frame(spark, [(packed.getvalue(),)], "arrays binary")
-
-    def restore(self, table: DataFrame) -> Self:
-        self.arrays = dict(np.load(io.BytesIO(table.first().arrays)))
-        return self
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("_scores", self.scores(coded_features(dataset)))
-        scores = F.col("_scores")
-        if not self.getOrDefault(self.n_classes):
-            return scored.withColumn(PREDICTION, scores[0]).drop("_scores")
-        likeliest = (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
-        return scored.withColumns({PROBABILITY: array_to_vector(scores), PREDICTION: likeliest}).drop("_scores")
+        if self.getOrDefault(self.family) in SCORERS:
+            scored = dataset.withColumn(SCORES, self.scores(F.col(CODED)))
+        else:
+            rows = with_row_ids(dataset.drop(SCORES))
+            scores = self.models().score(rows.selectExpr("0L AS set_id", f"bigint({ROW_ID})", f"{CODED} AS x"))
+            scored = rows.join(scores.select(ROW_ID, F.col("scores").alias(SCORES)), ROW_ID, "left")
+            scored = scored if ROW_ID in dataset.columns else scored.drop(ROW_ID)
+        prediction = likeliest(F.col(SCORES)) if self.getOrDefault(self.n_classes) else F.col(SCORES)[0]
+        return scored.withColumn(PREDICTION, prediction.cast("double"))
 
 
-class NeighbourModel(_StoredModel):
-    """Predicts the vote or the mean of the nearest training rows, which stay a distributed table."""
-
-    neighbours = Param(Params._dummy(), "neighbours", "how many training rows decide")
-    n_categorical = Param(Params._dummy(), "n_categorical", "how many of the coded features are categorical")
-    points: DataFrame
+class Decoder(VocabularyStage):
+    """Adds ``PREDICTED``: the class that ``PREDICTION`` is the code of or, without classes, that number itself."""
 
     @classmethod
-    def of(cls, training: TrainingSet, neighbours: int) -> Self:
-        model = cls()._set(neighbours=neighbours, n_classes=training.n_classes, n_categorical=len(training.categories))
-        x = coded_features(training.rows).alias("x")
-        model.points = training.rows.select("row_id", x, F.col(LABEL).alias("label"))
-        return model
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        return self.points
-
-    def restore(self, table: DataFrame) -> Self:
-        self.points = table
-        return self
+    def of(cls, classes: Vocabulary | None) -> Self:
+        return cls().keep(classes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        queries = dataset.select("row_id", coded_features(dataset).alias("x"))
-        k, n_categorical = map(self.getOrDefault, (self.neighbours, self.n_categorical))
-        found = nearest_neighbours(queries, self.points, k, n_categorical=n_categorical)
-        verdict = F.mode("label", deterministic=True) if self.getOrDefault(self.n_classes) else F.avg("label")
-        return dataset.join(found.groupBy("row_id").agg(verdict.alias(PREDICTION)), "row_id")
+        if self.table is None:
+            return dataset.withColumn(PREDICTED, F.col(PREDICTION))
+        names = self.table.select(F.col("code").cast("double").alias(PREDICTION), F.col("value").alias(PREDICTED))
+        return self.vocabulary().attach(dataset, names, [PREDICTION])

@@ -1,37 +1,32 @@
 """Training learners on one large typed table, as pipelines that take its raw rows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, SQLTransformer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscout.functions.values import finite, named
-from tabscout.learners import cluster
+from tabscout.learners import mllib
+from tabscout.learners.models import Models
 from tabscout.learners.pools import Learner
-from tabscout.learners.stages import PREDICTION, ArrayModel
-from tabscout.learners.training_set import LABEL, TrainingSet
-from tabscout.operators.encoding import (
-    CODED,
-    FEATURES,
-    MAX_CATEGORIES,
-    CategoryCoding,
-    Encoding,
-    Fill,
-    Scaling,
-    fit_encodings,
-)
-from tabscout.operators.tables import ROW_ID, column_types
-from tabscout.runtime import collect_bounded, concurrently
-from tabscout.settings import CLASSIFICATION, SEED
-
-PREDICTED = "_predicted"
+from tabscout.learners.sets import Facts, TrainingSets
+from tabscout.learners.stacking import Stack
+from tabscout.learners.stages import Decoder, SetModel
+from tabscout.operators.encoding import CODED, Encoding, Fill, Scaling, fit_encodings
+from tabscout.operators.tables import ROW_ID, category_counts, column_types
+from tabscout.operators.vocabulary import Vocabulary
+from tabscout.runtime import concurrently
+from tabscout.settings import CLASSIFICATION, FOLDS, SEED
+
 SCALINGS = ("none", "centre", "standard")
 
+_LABEL = "_label"
+
 
 def target_value(table: DataFrame, target: str, task: str) -> Column:
     """The target as a number for regression and as text for classification; null where it is missing."""
@@ -43,12 +38,12 @@ def target_value(table: DataFrame, target: str, task: str) -> Column:
 
 @dataclass(frozen=True)
 class TableTrainer:
-    """Labelled rows with what all learners share: the sorted classes and an encoding per scaling."""
+    """Labelled rows with what all learners share: the vocabulary of the classes, if any, and an encoding per scaling."""
 
     rows: DataFrame
-    label: Column
     n_rows: int
-    classes: list[str]
+    n_classes: int
+    classes: Vocabulary | None
     encodings: Mapping[Scaling, Encoding]
 
     @classmethod
@@ -57,72 +52,92 @@ class TableTrainer:
 
         ``features`` is a ready encoding, or else how to fill gaps when one is learned from all other columns.
         """
-        value = target_value(train, target, task)
-        rows = train.where(value.isNotNull())
+        rows = train.withColumn(_LABEL, target_value(train, target, task)).where(F.col(_LABEL).isNotNull())
 
-        def count_classes() -> dict[str | None, int]:
-            classes = rows.groupBy(value if task == CLASSIFICATION else F.lit(None).cast("string")).count()
-            return dict(collect_bounded(classes, MAX_CATEGORIES, "classes"))
+        def count_classes() -> tuple[int, int, Vocabulary | None]:
+            if task != CLASSIFICATION:
+                return rows.count(), 0, None
+            classes = Vocabulary.learn(category_counts(rows, [_LABEL]), ["col_no"])
+            n_rows, n_classes = classes.table.agg(F.sum("n_rows"), F.count("*")).first()
+            return n_rows or 0, n_classes, classes
 
         def encode() -> dict[Scaling, Encoding]:
             if isinstance(features, Encoding):
                 return dict.fromkeys(SCALINGS, features)
-            return fit_encodings(rows.drop(target), features, SCALINGS)
+            return fit_encodings(rows.drop(target, _LABEL), features, SCALINGS)
 
-        sizes, encodings = concurrently(train.sparkSession, [count_classes, encode])
-        classes = sorted(sizes) if task == CLASSIFICATION else []
-        label = CategoryCoding(LABEL, None, classes).slot().cast("double") if task == CLASSIFICATION else F.col(LABEL)
-        return cls(rows.withColumn(LABEL, value), label, sum(sizes.values()), classes, encodings)
+        counted, encodings = concurrently(train.sparkSession, [count_classes, encode])
+        return cls(rows, *counted, encodings)
 
-    def training_set(self, scaling: Scaling) -> TrainingSet:
+    def training_set(self, scaling: Scaling, seed: int = SEED) -> TrainingSets:
+        """The rows as the set 0."""
         encoding = self.encodings[scaling]
-        sizes = encoding.category_sizes
-        rows = encoding.transform(self.rows).select(ROW_ID, FEATURES, *[CODED] * bool(sizes), self.label.alias(LABEL))
-        return TrainingSet(rows, self.n_rows, max(1, len(encoding.numbers) + len(sizes)), len(self.classes), sizes)
+        rows, y = encoding.transform(self.rows), _LABEL
+        if self.classes:
+            codes = self.classes.table.selectExpr(f"value AS {_LABEL}", "double(code) AS _code")
+            rows, y = self.classes.attach(rows, codes, [_LABEL]), "_code"
+        rows = rows.selectExpr("0L AS set_id", f"bigint({ROW_ID}) AS row_id", f"{CODED} AS x", f"{y} AS y")
+        return TrainingSets(rows, {0: Facts(self.n_rows, self.n_classes, *encoding.layout(), seed)})
 
-    def fit(self, learner: Learner, seed: int = SEED, fit_model: Callable = cluster.fit) -> PipelineModel:
+    def fit(self, learner: Learner, seed: int = SEED) -> PipelineModel:
         """A pipeline that adds ``PREDICTED`` to raw rows: a class as text, or a number."""
+        training = self._checked_set(learner, seed)
+        if learner.family in mllib.ESTIMATORS:
+            return self._pipeline(learner, mllib.fit(learner, training))
+        return self._pipeline(learner, [SetModel.of(Models.fit(learner, training), 0, self.n_classes)])
+
+    def fit_calibrated(self, learner: Learner, seed: int = SEED, n_folds: int = FOLDS) -> PipelineModel:
+        """Like ``fit`` for a classifier, with ``SCORES`` that are calibrated probabilities.
+
+        A multinomial logistic model maps the learner's scores to them (Platt, 1999). It is fitted on scores from folds
+        that the learner hadn't seen, since those of its own training rows are too confident.
+        """
+        if not self.classes:
+            raise ValueError("Only a classifier can be calibrated.")
+        return self._pipeline(learner, Stack.fit(self._checked_set(learner, seed), [learner], n_folds).stages(0))
+
+    def _checked_set(self, learner: Learner, seed: int) -> TrainingSets:
         if not self.n_rows:
             raise ValueError("There are no labelled rows to train on.")
-        model = fit_model(learner, self.training_set(learner.scaling), seed)
-        if self.classes:
-            decoder = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED, labels=self.classes)
-        else:
-            decoder = SQLTransformer(statement=f"SELECT *, {PREDICTION} AS {PREDICTED} FROM __THIS__")
-        return PipelineModel([self.encodings[learner.scaling], model, decoder])
+        return self.training_set(learner.scaling, seed)
 
+    def _pipeline(self, learner: Learner, stages: list[Transformer]) -> PipelineModel:
+        return PipelineModel([self.encodings[learner.scaling], *stages, Decoder.of(self.classes)])
 
-def coefficients(pipeline: PipelineModel) -> list[tuple[str | None, str, float, float, float]]:
-    """A linear pipeline's ``(class, feature, coefficient, centre, scale)``, intercepts included.
+
+def coefficients(pipeline: PipelineModel) -> DataFrame:
+    """A linear pipeline's ``class, feature, coefficient, centre, scale``, intercepts included.
 
     A coefficient applies to ``(value - centre) / scale``. Regression has no class.
     """
-    encoding, model, decoder = pipeline.stages
-    if isinstance(decoder, IndexToString):
-        labels = decoder.getLabels()
-        weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
+    encoding, *_, model, decoder = pipeline.stages
+    rows = _weights(model).join(encoding.features(), "index", "left")
+    rows = rows.fillna({"feature": "(intercept)", "centre": 0.0, "scale": 1.0})
+    if decoder.table is None:
+        rows = rows.withColumn("class", F.lit(None).cast("string"))
+    else:
+        rows = rows.join(decoder.table.selectExpr("code AS output", "value AS class"), "output")
+    return rows.orderBy("output", "index").select("class", "feature", "coefficient", "centre", "scale")
+
+
+def importances(pipeline: PipelineModel, count: int) -> list[tuple[str, float]]:
+    """So many encoded features, most important first: by share of the split gain, or by mean absolute coefficient."""
+    encoding, *_, model, _ = pipeline.stages
+    if isinstance(model, SetModel):
+        found = encoding.features().join(model.models().importances(), ["column", "code"], "left")
     else:
-        labels = [None]
-        weights = [[model.intercept, *model.coefficients.toArray()]]
-    names = ["(intercept)", *encoding.feature_names]
-    scalings = {coding.name: (coding.centre, coding.scale) for coding in encoding.numbers}
-    return [
-        (label, name, float(weight), *scalings.get(name, (0.0, 1.0)))
-        for label, row in zip(labels, weights)
-        for name, weight in zip(names, row)
-    ]
-
-
-def importances(pipeline: PipelineModel) -> list[tuple[str, float]]:
-    """The encoded features, most important first: by share of the split gain, or by mean absolute coefficient."""
-    encoding, model, _ = pipeline.stages
-    names = encoding.feature_names
-    if isinstance(model, ArrayModel):
-        weights = model.split_gains(len(names))
-    elif hasattr(type(model), "featureImportances"):
-        weights = model.featureImportances.toArray()
-    elif hasattr(type(model), "coefficientMatrix"):
-        weights = np.abs(model.coefficientMatrix.toArray()).mean(axis=0)
+        weights = _weights(model).groupBy("index").agg(F.avg(F.abs("coefficient")).alias("importance"))
+        found = encoding.features().join(weights, "index")
+    ranked = found.select("feature", "importance").fillna(0.0).orderBy(F.desc("importance"), "feature")
+    return [tuple(row) for row in ranked.take(count)]
+
+
+def _weights(model: Transformer) -> DataFrame:
+    """The ``coefficient`` of each ``output`` and feature ``index`` of a linear model of MLlib. The intercept has -1."""
+    if hasattr(type(model), "coefficientMatrix"):
+        weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
     else:
-        weights = np.abs(model.coefficients.toArray())
-    return sorted(zip(names, map(float, weights)), key=lambda entry: (-entry[1], entry[0]))
+        weights = np.append(model.intercept, model.coefficients.toArray())[None]
+    output, place = np.indices(weights.shape).reshape(2, -1)
+    rows = pa.table({"output": output, "index": place - 1, "coefficient": weights.ravel()})
+    return SparkSession.active().createDataFrame(rows)

@@ -1,73 +1,71 @@
-"""Tree ensembles as flat arrays.
+"""The node table in which tree ensembles are kept, scored and saved. Each of its rows is a *shard* of bounded size.
 
-Node ``i`` sends a row out by exit ``2i + 1`` if ``x[feature[i]] > threshold[i]``, else by exit ``2i``. An exit
-leads to the node ``child[exit]`` or, if that is -1, is a leaf with ``value[exit]``. Features count the numbers and
-then the indicators of the model's ``categories``.
+A shard's arrays ``column``, ``threshold``, ``gain`` and ``child`` have an entry per node, its ``n_roots`` roots first.
+A node sends a row to the node ``child + 1`` if its number is above the threshold, or its category's code is the next
+whole number above it, and else to ``child``. A ``LEAF`` has *votes*: entries of ``leaf``, ``label`` and ``share``. An
+``ONWARD`` node continues as the root of the shard whose ``part`` is its entry of ``onward``, one ``tier`` down.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-type Arrays = dict[str, np.ndarray]
+from tabscout.operators.records import Record
+
+LEAF, ONWARD = -1, -2
+SHARDS = """set_id bigint, part bigint, tier int, n_classes int, n_numbers int, n_roots int,
+    column array<int>, threshold array<double>, gain array<double>, child array<int>, onward array<bigint>,
+    leaf array<int>, label array<int>, share array<double>"""
 
 PATHS_PER_STEP = 2**16
 
 
-def moved(nodes: Arrays, roots_by: int, children_by: int) -> Arrays:
-    child = np.where(nodes["child"] < 0, -1, nodes["child"] + children_by)
-    return nodes | {"roots": nodes["roots"] + roots_by, "child": child}
+def nodes(shards: DataFrame) -> DataFrame:
+    """A row per ``node`` of each shard, for looking at trees with SQL."""
+    fields = F.posexplode(F.arrays_zip("column", "threshold", "gain", "child")).alias("node", "fields")
+    return shards.select("set_id", "part", "tier", "n_numbers", fields).select("*", "fields.*").drop("fields")
 
 
-def join_levels(levels: Sequence[Arrays]) -> Arrays:
-    """Chain levels whose ``child`` counts within the next level and whose ``roots`` count within their own."""
-    starts = np.cumsum([0, *(len(level["gain"]) for level in levels)])
-    placed = list(map(moved, levels, starts, starts[1:]))
-    return {name: np.concatenate([level[name] for level in placed]) for name in levels[0]}
+def importances(shards: DataFrame) -> DataFrame:
+    """Each feature's share of the total gain of its set's splits. A feature is a ``column`` and a category's ``code``."""
+    code = F.when(F.col("column") >= F.col("n_numbers"), F.ceil("threshold").cast("int")).otherwise(0).alias("code")
+    gains = nodes(shards).where("child >= 0").groupBy("set_id", "column", code).agg(F.sum("gain").alias("gain"))
+    share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("set_id")))
+    return gains.select("set_id", "column", "code", share.alias("importance"))
 
 
-def leaf_values(trees: Arrays, x: np.ndarray) -> Iterator[np.ndarray]:
-    """For consecutive chunks of coded rows, the value that each reaches in each tree, indexed by row and tree."""
-    roots = trees["roots"]
-    column, low, high = _intervals(trees, x.shape[1])
-    step = max(1, PATHS_PER_STEP // len(trees["roots"]))
+def walk(shard: Record, x: np.ndarray) -> Iterator[np.ndarray]:
+    """For consecutive chunks of coded rows, the last node that each reaches, indexed by row and root."""
+    column, child, low = shard["column"].astype(int), shard["child"].astype(int), shard["threshold"]
+    high = np.where(column < shard["n_numbers"], np.inf, low + 1) if x.shape[1] > shard["n_numbers"] else None
+    n_roots = shard["n_roots"]
+    step = max(1, PATHS_PER_STEP // n_roots)
     for start in range(0, len(x), step):
         chunk = x[start : start + step]
-        node = np.tile(roots, len(chunk))
-        offset = np.repeat(np.arange(len(chunk)) * x.shape[1], len(roots))
-        walking = np.arange(len(node))
-        leaves = np.empty(len(node), int)
-        cells = chunk.ravel()
+        reached = np.tile(np.arange(n_roots), len(chunk))
+        walking = np.flatnonzero(child.take(reached) >= 0)
+        node, offset, cells = reached[walking], walking // n_roots * x.shape[1], chunk.ravel()
         while len(walking):
-            cell = cells[offset + column[node]]
-            passes = cell > low[node] if high is None else (cell > low[node]) & (cell <= high[node])
-            leaves[walking] = exits = 2 * node + passes
-            node = trees["child"][exits]
-            inner = np.flatnonzero(node >= 0)
-            walking = walking[inner]
-            offset = offset[inner]
-            node = node[inner]
-        yield trees["value"][leaves.reshape(len(chunk), -1)]
-
-
-def gain_shares(trees: Arrays, width: int) -> np.ndarray:
-    """Each feature's share of the total gain of the splits."""
-    gains = np.bincount(trees["feature"], trees["gain"], width)
-    return gains / (gains.sum() or 1.0)
-
-
-def _intervals(trees: Arrays, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """Each node's split as ``low < cell <= high`` on a column of coded rows. Numbers need no upper end."""
-    feature, categories = trees["feature"], trees.get("categories", ())
-    if not len(categories):
-        return feature, trees["threshold"], None
-    n_numbers = n_columns - len(categories)
-    starts = np.cumsum([0, *[1] * n_numbers, *categories])
-    column = np.searchsorted(starts, feature, side="right") - 1
-    code, is_number = feature - starts[column], column < n_numbers
-    return column, trees["threshold"] + np.where(is_number, 0, code - 1), np.where(is_number, np.inf, code)
-
-
-def softmax(margins: np.ndarray, axis: int) -> np.ndarray:
-    weights = np.exp(margins - margins.max(axis, keepdims=True))
-    return weights / weights.sum(axis, keepdims=True)
+            cell = cells.take(offset + column.take(node))
+            passes = cell > low.take(node) if high is None else (cell > low.take(node)) & (cell <= high.take(node))
+            reached[walking] = node = child.take(node) + passes
+            (inner,) = (child.take(node) >= 0).nonzero()
+            if len(inner) < len(walking):
+                walking, offset, node = walking.take(inner), offset.take(inner), node.take(inner)
+        yield reached.reshape(len(chunk), n_roots)
+
+
+def votes(shard: Record, x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For the chunks of ``walk``: the nodes reached, each row's shares by label, and how many trees voted on it."""
+    outputs = max(shard["n_classes"], 1)
+    counts = np.bincount(shard["leaf"], minlength=len(shard["child"]))
+    ends = counts.cumsum()
+    for reached in walk(shard, x):
+        own = counts.take(reached)
+        vote = (ends.take(reached.ravel()) - own.cumsum()).repeat(own.ravel())
+        vote += np.arange(len(vote))
+        cell = (np.arange(len(reached)) * outputs).repeat(own.sum(axis=1)) + shard["label"].take(vote)
+        sums = np.bincount(cell, shard["share"].take(vote), len(reached) * outputs)
+        yield reached, sums.reshape(-1, outputs), np.count_nonzero(own, axis=1)

@@ -4,25 +4,20 @@ Everything is learned from training rows and can then be applied to any rows.
 """
 
 import json
-import zlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 from typing import Literal, NamedTuple, Self
 
-from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tabscout.functions.values import finite, named, or_zero
+from tabscout.functions.values import finite, named
 from tabscout.operators.ordering import first_rows, with_position
 from tabscout.operators.quantiles import MEDIAN, table_quantiles
-from tabscout.operators.skew import HotKeys
+from tabscout.operators.skew import ROW_BYTES, HotKeys, sized_join
 from tabscout.operators.tables import (
     ROW_ID,
     NumberSummary,
@@ -31,18 +26,16 @@ from tabscout.operators.tables import (
     columns_of,
     summarize_numbers,
 )
-from tabscout.runtime import collect_bounded, concurrently, materialize
+from tabscout.operators.vocabulary import Vocabulary, VocabularyStage
+from tabscout.runtime import concurrently, literal_frame, materialize
 from tabscout.settings import NUMERIC_TYPES
 
-FEATURES = "_features"
 CODED = "_coded"
 
 type Fill = Literal["mean", "median"]
 type Scaling = Literal["none", "centre", "standard", "minmax"]
 
-# A model holds all its categories in one process. A table with more is refused; none is ever left out.
-MAX_CATEGORIES = 200_000
-MAX_BROADCAST_VOCABULARY_BYTES = 2**24
+_FEATURES = "index int, column int, code int, feature string, centre double, scale double"
 
 
 class NumberCoding(NamedTuple):
@@ -59,41 +52,33 @@ class NumberCoding(NamedTuple):
 
 
 class CategoryCoding(NamedTuple):
-    """A categorical column gets one indicator per entry of the sorted ``categories``, with ``fill`` in its gaps."""
+    """A categorical column gets an indicator for each of its ``size`` categories, with ``fill`` in its gaps."""
 
     name: str
     fill: str | None
-    categories: list[str]
+    size: int = 0
 
     def column(self) -> Column:
         return F.coalesce(named(self.name).cast("string"), F.lit(self.fill))
 
-    def slot(self) -> Column:
-        """The place of the value among the categories, from 0; null if it is not one of them."""
-        # A hash table written as a literal, so that the lookup stays an expression and takes constant time.
-        table = [{"texts": [], "slots": []} for _ in range(len(self.categories) // 4 + 1)]
-        for slot, category in enumerate(self.categories):
-            bucket = table[zlib.crc32(category.encode()) % len(table)]
-            bucket["texts"].append(category)
-            bucket["slots"].append(slot)
-        buckets = F.from_json(F.lit(json.dumps(table)), "array<struct<texts array<string>, slots array<int>>>")
-        own = buckets[(F.crc32(self.column().cast("binary")) % len(table)).cast("int")]
-        return F.get(own.slots, F.array_position(own.texts, self.column()).cast("int") - 1)
-
-
-class Encoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds the features in two forms, of which only the one that is used gets computed.
-
-    ``FEATURES`` is MLlib's sparse vector: the numbers in order, then the indicators. ``CODED`` is an array of the
-    numbers and, for each categorical column, the place of its category, or -1 for an unseen one. Without categories the
-    two are the same, and ``CODED`` is left out.
+
+class Encoding(VocabularyStage):
+    """A pipeline stage that adds ``CODED``: the numbers, then each categorical column's code, or -1 for an unseen one.
+
+    The categories are a table, in which ``col_no`` is the place of their column's coding. It is joined and saved, and
+    never gathered.
     """
 
     codings = Param(Params._dummy(), "codings", "the codings of the numeric and the categorical columns, as JSON")
 
     @classmethod
-    def of(cls, numbers: Sequence[NumberCoding], categories: Sequence[CategoryCoding] = ()) -> Self:
-        return cls()._set(codings=json.dumps([numbers, categories]))
+    def of(
+        cls,
+        numbers: Sequence[NumberCoding],
+        categories: Sequence[CategoryCoding] = (),
+        vocabulary: Vocabulary | None = None,
+    ) -> Self:
+        return cls()._set(codings=json.dumps([numbers, categories])).keep(vocabulary)
 
     @property
     def numbers(self) -> list[NumberCoding]:
@@ -103,44 +88,56 @@ class Encoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def categories(self) -> list[CategoryCoding]:
         return [CategoryCoding(*fields) for fields in json.loads(self.getOrDefault(self.codings))[1]]
 
-    @property
-    def feature_names(self) -> list[str]:
-        indicators = [f"{coding.name}_{category}" for coding in self.categories for category in coding.categories]
-        return [coding.name for coding in self.numbers] + indicators
-
-    @property
-    def category_sizes(self) -> list[int]:
-        return [len(coding.categories) for coding in self.categories if coding.categories]
-
-    def as_array(self) -> Column:
-        """The coded features. Without any there is a single 0, because learners need a column."""
-        cells = [coding.column() for coding in self.numbers] + [F.coalesce(slot, F.lit(-1)) for slot in self._slots()]
-        return F.array(*cells or [F.lit(0)]).cast("array<double>")
-
-    def _slots(self) -> list[Column]:
-        return [coding.slot() for coding in self.categories if coding.categories]
-
-    def _as_sparse_vector(self) -> Column:
-        numbers = [coding.column() for coding in self.numbers]
-        *starts, width = accumulate(self.category_sizes, initial=len(numbers))
-        slots = self._slots()
-        # An unseen category is stored as a 0 in its column's first indicator.
-        indices = [*map(F.lit, range(len(numbers))), *(or_zero(slot) + start for slot, start in zip(slots, starts))]
-        values = [*numbers, *(slot.isNotNull().cast("double") for slot in slots)]
-        fields = {"type": F.lit(0), "size": F.lit(width), "indices": F.array(*indices), "values": F.array(*values)}
-        # No function builds a sparse vector inside the JVM, but the JSON reader can read one.
-        stored = F.array(F.struct(*(value.alias(name) for name, value in fields.items())))
-        return F.from_json(F.to_json(stored), ArrayType(VectorUDT()))[0]
+    def layout(self) -> tuple[int, tuple[int, ...]]:
+        """How many numbers ``CODED`` has, and how many categories each of its further columns."""
+        sizes = tuple(coding.size for coding in self.categories if coding.size)
+        return len(self.numbers) if sizes else max(len(self.numbers), 1), sizes
+
+    def as_array(self, codes: Sequence[Column] = ()) -> Column:
+        """The numbers followed by these codes. Without either there is a single 0, because learners need a column."""
+        return F.array(*[*(coding.column() for coding in self.numbers), *codes] or [F.lit(0)]).cast("array<double>")
+
+    def with_codes(self, dataset: DataFrame) -> DataFrame:
+        """Add ``_code<col_no>`` for each categorical column, which is null where the vocabulary lacks its value."""
+        for no, coding in enumerate(self.categories):
+            entries = self.table.where(F.col("col_no") == no).selectExpr("value AS _value", f"code AS _code{no}")
+            dataset = self.vocabulary().attach(dataset.withColumn("_value", coding.column()), entries, ["_value"])
+        return dataset.drop("_value")
+
+    def features(self) -> DataFrame:
+        """Each ``feature`` with its ``index`` among all, its ``column`` and ``code`` in ``CODED``, and its scaling."""
+        listed = [(no, no, 0, coding.name, coding.centre, coding.scale) for no, coding in enumerate(self.numbers)]
+        numbers = literal_frame(SparkSession.active(), listed, _FEATURES)
+        if self.table is None:
+            return numbers
+        used = [(no, coding) for no, coding in enumerate(self.categories) if coding.size]
+        firsts = accumulate((coding.size for _, coding in used), initial=len(listed))
+        places = [(no, own.name, first, len(listed) + at) for at, ((no, own), first) in enumerate(zip(used, firsts))]
+        places = literal_frame(numbers.sparkSession, places, "col_no int, name string, first int, column int")
+        indicators = self.table.join(F.broadcast(places), "col_no")
+        return numbers.union(indicators.selectExpr("first + code", "column", "code", "name || '_' || value", "0D", "1D"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if not self.category_sizes:
-            return dataset.withColumn(FEATURES, array_to_vector(self.as_array()))
-        return dataset.withColumns({FEATURES: self._as_sparse_vector(), CODED: self.as_array()})
-
-
-def coded_features(rows: DataFrame) -> Column:
-    """The ``CODED`` array of encoded rows, or the plain numbers of rows that have only ``FEATURES``."""
-    return F.col(CODED) if CODED in rows.columns else vector_to_array(FEATURES)
+        names = [f"_code{no}" for no in range(len(self.categories))]
+        codes = [F.coalesce(name, F.lit(-1)) for name, coding in zip(names, self.categories) if coding.size]
+        return self.with_codes(dataset).withColumn(CODED, self.as_array(codes)).drop(*names)
+
+
+def one_hot(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Turn these columns of codes into sparse vectors of so many indicators. A null or negative code sets none."""
+    if not sizes:
+        return rows
+    vectors = [f"_vector{no}" for no in range(len(sizes))]
+    for name, size in sizes.items():
+        # The encoder drops its last category, and reads their number from the metadata instead of scanning the rows.
+        rows = rows.withColumn(name, F.when(F.col(name) >= 0, F.col(name)).otherwise(size))
+        rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+    encoded = OneHotEncoder(inputCols=list(sizes), outputCols=vectors).fit(rows).transform(rows)
+    bare = {
+        name: F.col(vector).alias(name, metadata={"ml_attr": {"num_attrs": size}})
+        for vector, (name, size) in zip(vectors, sizes.items())
+    }
+    return encoded.select(*(bare.get(name, named(name)) for name in rows.columns))
 
 
 def fit_encodings(features: DataFrame, fill: Fill, scalings: Sequence[Scaling]) -> dict[Scaling, Encoding]:
@@ -156,7 +153,7 @@ def fit_encodings(features: DataFrame, fill: Fill, scalings: Sequence[Scaling])
 
     fit_texts = partial(fit_categories, features, categorical_columns(features))
     numbers, categories = concurrently(features.sparkSession, [fit_numbers, fit_texts])
-    return {scaling: Encoding.of(codings, categories) for scaling, codings in numbers.items()}
+    return {scaling: Encoding.of(codings, *categories) for scaling, codings in numbers.items()}
 
 
 def fit_encoding(features: DataFrame, fill: Fill, scaling: Scaling) -> Encoding:
@@ -187,19 +184,20 @@ def number_coding(name: str, summary: NumberSummary, fill: float, scaling: Scali
     raise ValueError(f"Unknown scaling '{scaling}'.")
 
 
-def fit_categories(train: DataFrame, names: Sequence[str], fills_only: bool = False) -> list[CategoryCoding]:
-    """All categories of each column. The commonest, or the smallest of those, fills gaps.
+def fit_categories(train: DataFrame, names: Sequence[str]) -> tuple[list[CategoryCoding], Vocabulary | None]:
+    """The codings and the vocabulary of these columns. The commonest category, or the smallest of those, fills gaps."""
+    if not names:
+        return [], None
+    vocabulary = Vocabulary.learn(category_counts(train, names), ["col_no"])
+    found = {row.col_no: (row.value, row.size) for row in vocabulary.columns(["col_no"]).collect()}
+    return [CategoryCoding(name, *found.get(no, (None, 0))) for no, name in enumerate(names)], vocabulary
 
-    With ``fills_only`` just that one is fetched, so there may be any number of others.
-    """
-    found = [[] for _ in names]
-    if names:
-        counts = category_counts(train, names)
-        counts = first_rows(counts, ["col_no"], [F.desc("n_rows"), "value"]) if fills_only else counts
-        rows = collect_bounded(counts, MAX_CATEGORIES, "categories; drop the columns that merely identify rows")
-        for row in sorted(rows, key=lambda row: (-row.n_rows, row.value)):
-            found[row.col_no].append(row.value)
-    return [CategoryCoding(name, next(iter(values), None), sorted(values)) for name, values in zip(names, found)]
+
+def category_fills(train: DataFrame, names: Sequence[str]) -> list[CategoryCoding]:
+    """Codings that only fill gaps, as those of ``fit_categories`` do."""
+    commonest = first_rows(category_counts(train, names), ["col_no"], [F.desc("n_rows"), "value"])
+    found = dict(commonest.select("col_no", "value").collect())
+    return [CategoryCoding(name, found.get(no)) for no, name in enumerate(names)]
 
 
 def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Scaling) -> DataFrame:
@@ -213,11 +211,11 @@ def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Sca
         features.sparkSession,
         [
             lambda: fit_encoding(train.select(*map(named, numeric)), fill, scaling),
-            lambda: fit_categories(train, categorical, fills_only=True),
+            lambda: category_fills(train, categorical),
             lambda: materialize(category_counts(train, categorical).withColumn("_table", F.lit(0))),
         ],
     )
-    size, n_bytes = counts.agg(F.count("*"), F.sum(F.octet_length("value") + 32)).first()
+    size, n_bytes = counts.agg(F.count("*"), F.sum(F.octet_length("value") + ROW_BYTES)).first()
     hot = HotKeys.of_sizes(features.sparkSession, "_table", {0: size}, size)
     vocabulary = with_position(counts, ["col_no", "value"], hot).select(
         "col_no",
@@ -227,16 +225,12 @@ def model_matrix(features: DataFrame, train: DataFrame, fill: Fill, scaling: Sca
     )
     texts = F.array(*[coding.column() for coding in modes]).cast("array<string>")
     cells = features.select(ROW_ID, F.posexplode(texts).alias("col_no", "value"))
-    if (n_bytes or 0) <= MAX_BROADCAST_VOCABULARY_BYTES:
-        indicators = cells.join(F.broadcast(vocabulary), ["col_no", "value"])
-    else:
-        cells, vocabulary = (side.withColumn("key", F.xxhash64("col_no", "value")) for side in (cells, vocabulary))
-        indicators = HotKeys.find(cells, "key").join(cells, vocabulary, ["key", "col_no", "value"], ROW_ID)
+    indicators = sized_join(cells, vocabulary, ["col_no", "value"], n_bytes or 0)
     values = F.array(*[coding.column() for coding in encoding.numbers]).cast("array<double>")
     numbers = features.select(ROW_ID, F.posexplode(values).alias("feature_index", "value"))
-    return numbers.select(
-        ROW_ID, "feature_index", _pick(encoding.feature_names, "feature_index").alias("feature"), "value"
-    ).union(indicators.select(ROW_ID, "feature_index", "feature", F.lit(1.0)))
+    feature = _pick([coding.name for coding in encoding.numbers], "feature_index").alias("feature")
+    numbers = numbers.select(ROW_ID, "feature_index", feature, "value")
+    return numbers.union(indicators.select(ROW_ID, "feature_index", "feature", F.lit(1.0)))
 
 
 def _pick(names: list[str], place: str) -> Column:

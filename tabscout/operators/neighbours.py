@@ -1,13 +1,14 @@
 """Nearest-neighbour join by Euclidean distance, without comparing every query with every point.
 
-Space is cut level by level into cells of a few thousand points. A query first searches the cell it lies
-in, which bounds the distance to its last neighbour. It then descends the levels again and visits only the
-cells whose bounding box lies within that distance. All levels are tables, so nothing is sized by the data
-except through Spark's own partitioning.
+Space is cut level by level into cells of a few thousand points, and searched best first. Each query keeps the cells
+that it has yet to visit, nearest first, and the neighbours that it has found. A pass joins it with its next few cells:
+an inner one answers with the distances to its children's bounding boxes, and a leaf with its nearest points. Those
+shrink the query's radius, and the cells beyond it are dropped. All of this is held in tables.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,63 +16,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.operators.ordering import first_rows
-from tabscout.operators.skew import SALT, HotKeys
-from tabscout.runtime import as_matrix, concurrently, literal_frame, materialize, ship_package, task_count
+from tabscout.operators.records import Kernel, Record, map_groups, meet
+from tabscout.operators.skew import ROW_BYTES, sized_join
+from tabscout.runtime import as_matrix, materialize, ship_package
 
 CELL_ROWS = 1024
 MAX_CELL_ROWS = 4 * CELL_ROWS
 FAN_OUT = 32
-# Cell numbers hold one digit of base FAN_OUT per level in 64 bits.
 MAX_LEVELS = 12
 SAMPLE_ROWS = 2048
 GAP_BONUS = 8
-MAX_BROADCAST_NUMBERS = 2_000_000
-QUERIES_PER_GROUP = 20_000
+# Once a query has reached a leaf, each pass visits this many times as many cells as the one before, up to a limit.
+VISIT_GROWTH = 6
+MAX_VISITS = 4096
 QUERIES_PER_PRODUCT = 256
 # Distances that agree to this many places tie, and the lower row id wins.
 TIE_PLACES = 9
 
-_VISIT = "row_id bigint, x array<double>, reach double, home bigint, cell bigint"
-_FOUND = "row_id bigint, neighbour_row_id bigint, distance double, label double"
+_QUERY = ["set_id", "row_id"]
+_CUTS = "cell bigint, cuts array<struct<part: bigint, axis: bigint, above: double, into: bigint>>"
+_REPLIES = "set_id bigint, row_id bigint, is_point boolean, id bigint, distance double, label double"
+_TIE_MARGIN = 10.0 ** (1 - TIE_PLACES)
 
 
 def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, slack: float = 0.0, n_categorical: int = 0
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    slack: float = 0.0,
+    charged: Callable[[Kernel], Kernel] = lambda kernel: kernel,
 ) -> DataFrame:
-    """The ``k`` nearest points of every query, as ``(row_id, rank, neighbour_row_id, distance, label)``.
+    """Each query's ``set_id`` and ``row_id`` with the ``k`` nearest points of its set: ``found``, a list in order.
 
-    Both inputs have a ``row_id`` and an array ``x``, and points have a numeric ``label``. The result is exact
-    unless ``slack`` is positive; then each neighbour is at most ``1 + slack`` times as far as the true one.
+    Both inputs have those two ids and an array ``x``. Points also have a numeric ``label``, and ``n_numbers``: the
+    entries of ``x`` after so many are codes of categories, or -1, and count as one-hot indicators would. A neighbour
+    has the fields ``id``, ``distance`` and ``label``.
 
-    The last ``n_categorical`` entries of ``x`` are numbers of categories, or -1, and count as one-hot indicators would.
+    The result is exact unless ``slack`` is positive; then each neighbour is at most ``1 + slack`` times as far as the
+    true one. ``charged`` may wrap the kernel in which queries meet a cell, to measure it.
     """
     ship_package(points.sparkSession)
+    points = points.select(*_QUERY, "x", "label", "n_numbers")
     # Of identical points only the first k can ever be chosen, and without the others every cell can be cut.
-    points = first_rows(points.select("row_id", "x", "label"), [F.xxhash64("x"), F.hash("x")], ["row_id"], k)
-    both = points.unionByName(queries.select("row_id", "x"), allowMissingColumns=True)
-    placed, n_levels = _place(both, n_categorical)
-    points = placed.where(F.col("label").isNotNull())
-    queries = placed.where(F.col("label").isNull()).drop("label")
-
-    def search(asking: pa.Table, known: pa.Table) -> pa.Table:
-        return _search_cell(asking, known, k, n_categorical)
-
-    def visit_children(visits: pa.Table, boxes: pa.Table) -> pa.Table:
-        return _visit_children(visits, boxes, n_categorical)
-
-    found = _by_cell(queries, points, search, _FOUND)
-    if n_levels:
-        steps = [partial(materialize, found), partial(_boxes, points, n_levels)]
-        at_home, levels = concurrently(placed.sparkSession, steps)
-        reach = F.when(F.count("*") == k, F.max("distance") / (1 + slack) + 10.0 ** (1 - TIE_PLACES))
-        visits = queries.join(at_home.groupBy("row_id").agg(reach.alias("reach")), "row_id", "left").selectExpr(
-            "row_id", "x", "coalesce(reach, double('inf')) AS reach", "cell AS home", "0L AS cell"
-        )
-        for boxes in levels:
-            visits = materialize(_by_cell(visits, boxes, visit_children, _VISIT))
-        abroad = visits.where(F.col("cell") != F.col("home")).select(queries.columns)
-        found = at_home.union(_by_cell(abroad, points, search, _FOUND))
-    return first_rows(found, ["row_id"], [F.round("distance", TIE_PLACES), "neighbour_row_id"], k, "rank")
+    points, n_levels = _place(first_rows(points, ["set_id", F.xxhash64("x"), F.hash("x")], ["row_id"], k))
+    contents = points.selectExpr("cell", "n_numbers", "row_id AS id", "x", "cast(NULL AS array<double>) AS high", "label")
+    boxes = _boxes(points, n_levels) if n_levels else None
+    contents = contents.union(boxes) if n_levels else contents
+    waiting = queries.selectExpr(
+        *_QUERY,
+        "x",
+        "double('inf') AS radius",
+        "array(struct(0D AS distance, xxhash64(set_id) AS id)) AS cells",
+        "cast(array() AS array<struct<rounded double, id bigint, distance double, label double>>) AS found",
+    )
+    answered = []
+    for number in count():
+        n_visits = min(VISIT_GROWTH ** max(number - n_levels, 0), MAX_VISITS)
+        visits = waiting.select(*_QUERY, "x", "radius", F.explode(F.slice("cells.id", 1, n_visits)).alias("cell"))
+        replies = meet(visits, boxes if number < n_levels else contents, "cell", charged(partial(_visit, k)), _REPLIES)
+        waiting = materialize(_updated(waiting, replies, n_visits, k, slack))
+        answered.append(waiting.where("size(cells) = 0 AND size(found) > 0").select(*_QUERY, "found"))
+        waiting = waiting.where("size(cells) > 0")
+        if not n_levels or (number >= n_levels and waiting.isEmpty()):
+            return reduce(DataFrame.union, answered)
 
 
 def differing_indicators(left: np.ndarray, right: np.ndarray) -> np.ndarray | int:
@@ -107,51 +114,46 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int, n_categorical: int
     return np.vstack(places), np.vstack(distances)
 
 
-def _place(rows: DataFrame, n_categorical: int) -> tuple[DataFrame, int]:
-    """Give every row a ``cell``, cutting until all cells are small. Also returns how many levels that took."""
-    rows = materialize(rows.withColumn("cell", F.lit(0).cast("bigint")))
-    n_levels = 0
-    is_point = F.col("label").isNotNull()
-    n_cells = 1
-    largest = rows.where(is_point).count()
-    sizes = literal_frame(rows.sparkSession, [(0, largest)], "cell bigint, count bigint")
-    while largest > MAX_CELL_ROWS and n_levels < MAX_LEVELS:
+def _place(points: DataFrame) -> tuple[DataFrame, int]:
+    """Give every point a ``cell`` and its ``ancestors``, cutting until all cells are small. Also counts the levels."""
+    root = {"cell": F.xxhash64("set_id"), "ancestors": F.array().cast("array<bigint>")}
+    points = materialize(points.withColumns(root))
+    for n_levels in count():
+        sizes = points.groupBy("cell").count()
+        n_cells, largest = sizes.agg(F.count("*"), F.max("count")).first()
+        if not n_cells or largest <= MAX_CELL_ROWS or n_levels == MAX_LEVELS:
+            return points, n_levels
         drawn = F.pmod(F.xxhash64("row_id", "count"), F.col("count")) < SAMPLE_ROWS
-        sample = rows.where(is_point).join(_broadcast_if_small(sizes, n_cells), "cell").where(drawn)
-        cuts = sample.groupBy("cell").applyInArrow(
-            lambda table: _cut_cell(table, n_categorical),
-            "cell bigint, cuts array<struct<part: bigint, axis: bigint, above: double, into: bigint>>",
-        )
+        sample = sized_join(points, sizes, ["cell"], n_cells * ROW_BYTES).where(drawn & (F.col("count") > CELL_ROWS))
+        sample = sample.withColumn("n_parts", F.least(F.lit(FAN_OUT), F.col("count") / CELL_ROWS))
+        cuts = materialize(map_groups(sample.groupBy("cell"), _cut_cell, _CUTS))
         part = F.aggregate(
             "cuts",
             F.lit(0).cast("bigint"),
             lambda part, cut: F.when((part == cut.part) & (F.col("x")[cut.axis] > cut.above), cut.into).otherwise(part),
         )
-        rows = rows.join(_broadcast_if_small(materialize(cuts), 4 * FAN_OUT * n_cells), "cell")
-        rows = materialize(rows.withColumn("cell", F.col("cell") * FAN_OUT + part).drop("cuts"))
-        sizes = rows.where(is_point).groupBy("cell").count()
-        n_cells, largest = sizes.agg(F.count("*"), F.max("count")).first()
-        n_levels += 1
-    return rows, n_levels
+        deeper = {"cell": F.xxhash64("cell", part), "ancestors": F.array_append("ancestors", F.col("cell"))}
+        points = sized_join(points, cuts, ["cell"], n_cells * FAN_OUT * ROW_BYTES, "left")
+        points = materialize(points.withColumns(deeper).drop("cuts"))
 
 
-def _cut_cell(sample: pa.Table, n_categorical: int) -> pa.Table:
+def _cut_cell(sample: pa.Table) -> Iterator[Record]:
     """Keep halving the largest part of a cell's sample along its most varied axis."""
+    (cell,) = sample[:1].to_pylist()
     parts = [as_matrix(sample.sort_by("row_id")["x"])]
     cuts = []
-    while len(parts) < min(FAN_OUT, sample["count"][0].as_py() / CELL_ROWS):
+    while len(parts) < cell["n_parts"]:
         part = max(range(len(parts)), key=lambda no: len(parts[no]))
         x = parts[part]
-        axis = int(_spreads(x, n_categorical).argmax())
+        axis = int(_spreads(x, x.shape[1] - cell["n_numbers"]).argmax())
         values = x[:, axis]
-        if values.min() == values.max():
+        if not values.min() < values.max():
             break
         above = min(np.median(values), values[values < values.max()].max())
         cuts.append((part, axis, above, len(parts)))
         parts[part] = x[values <= above]
         parts.append(x[values > above])
-    cut = pa.struct({"part": pa.int64(), "axis": pa.int64(), "above": pa.float64(), "into": pa.int64()})
-    return pa.table({"cell": sample["cell"][:1], "cuts": pa.array([cuts], pa.list_(cut))})
+    yield cell | {"cuts": cuts}
 
 
 def _spreads(x: np.ndarray, n_categorical: int) -> np.ndarray:
@@ -162,64 +164,57 @@ def _spreads(x: np.ndarray, n_categorical: int) -> np.ndarray:
     return np.append(numbers.var(axis=0) * np.where(two_valued, GAP_BONUS, 1), GAP_BONUS * commonest * (1 - commonest))
 
 
-def _boxes(points: DataFrame, n_levels: int) -> list[DataFrame]:
-    """For each level from the top: the corners ``low`` and ``high`` of every ``child``, with its parent ``cell``."""
-    sides = points.select("cell", F.posexplode("x").alias("axis", "low")).withColumn("high", F.col("low"))
-    parent = F.expr(f"cell div {FAN_OUT}")
-    levels = []
-    for _ in range(n_levels):
-        sides = materialize(sides.groupBy("cell", "axis").agg(F.min("low").alias("low"), F.max("high").alias("high")))
-        boxes = sides.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("axis", "low", "high"))).alias("box"))
-        levels.insert(0, boxes.select(parent.alias("cell"), F.col("cell").alias("child"), "box.low", "box.high"))
-        sides = sides.withColumn("cell", parent)
-    return levels
-
-
-def _by_cell(queries: DataFrame, contents: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Bring queries and contents together by ``cell``. A cell that draws very many queries is shared out."""
-    hot = HotKeys.find(queries, "cell", QUERIES_PER_GROUP)
-    tasks = task_count(queries.sparkSession)
-    # The work is far larger than the bytes suggest, so the number of tasks is fixed and not left to adapt.
-    asking, known = (
-        side.repartition(tasks, "cell", SALT).groupBy("cell", SALT)
-        for side in (hot.salted(queries.toDF(*queries.columns), "row_id"), hot.replicated(contents))
+def _boxes(points: DataFrame, n_levels: int) -> DataFrame:
+    """The children of every inner cell, laid out like its points, with the low corner of their box as ``x``."""
+    sides = points.select("cell", "ancestors", "n_numbers", F.posexplode("x").alias("axis", "low"))
+    sides, levels = sides.withColumn("high", F.col("low")), []
+    cell, corners = ["cell", "ancestors", "n_numbers"], (F.min("low").alias("low"), F.max("high").alias("high"))
+    for level in reversed(range(n_levels)):
+        sides = sides.groupBy(*cell, "axis").agg(*corners)
+        sides = materialize(sides) if level else sides
+        boxes = sides.groupBy(cell).agg(F.sort_array(F.collect_list(F.struct("axis", "low", "high"))).alias("box"))
+        levels.append(boxes.selectExpr(f"ancestors[{level}]", "n_numbers", "cell", "box.low", "box.high", "0D"))
+        sides = sides.withColumns({"cell": F.col("ancestors")[level], "ancestors": F.slice("ancestors", 1, level)})
+    return materialize(reduce(DataFrame.union, levels).toDF("cell", "n_numbers", "id", "x", "high", "label"))
+
+
+def _visit(k: int, meeting: Record) -> Iterator[Record]:
+    """What lies within the radius of each visiting query: a leaf's nearest points, or an inner cell's children."""
+    queries, contents = meeting["rows"], meeting["parts"].sort_by("id")
+    x, known = (np.asarray_chkfinite(as_matrix(side["x"])) for side in (queries, contents))
+    n_numbers, is_leaf = contents["n_numbers"][0].as_py(), not contents["high"][0].is_valid
+    if is_leaf:
+        places, distances = nearest(x, known, k, x.shape[1] - n_numbers)
+    else:
+        places = np.tile(np.arange(len(known)), (len(x), 1))
+        boxes = zip(known, as_matrix(contents["high"]), strict=True)
+        distances = np.column_stack([_distances_to_box(x, low, high, n_numbers) for low, high in boxes])
+    is_near = distances <= queries["radius"].to_numpy()[:, None] + _TIE_MARGIN
+    found = {name: contents[name].to_numpy()[places[is_near]] for name in ("id", "label")}
+    row_id = queries["row_id"].to_numpy()[is_near.nonzero()[0]]
+    yield meeting | found | {"row_id": row_id, "is_point": is_leaf, "distance": distances[is_near]}
+
+
+def _distances_to_box(x: np.ndarray, low: np.ndarray, high: np.ndarray, n_numbers: int) -> np.ndarray:
+    squares, codes = (x - x.clip(low, high)) ** 2, slice(n_numbers, None)
+    # A category outside the box differs from all in it, and least from its lowest, which may be -1.
+    squares[:, codes] = (squares[:, codes] > 0) * ((x[:, codes] >= 0).astype(int) + (low[codes] >= 0))
+    return np.sqrt(squares.sum(axis=1))
+
+
+def _updated(waiting: DataFrame, replies: DataFrame, n_visits: int, k: int, slack: float) -> DataFrame:
+    """The queries after a pass: with its points among their best, a smaller radius, and the cells still within it."""
+    gathered = replies.groupBy(_QUERY).agg(
+        F.expr(f"""collect_list(struct(round(distance, {TIE_PLACES}) AS rounded, id, distance, label))
+            FILTER (WHERE is_point) AS points"""),
+        F.expr("collect_list(struct(distance, id)) FILTER (WHERE NOT is_point) AS children"),
     )
-    return asking.cogroup(known).applyInArrow(work, schema)
-
-
-def _visit_children(visits: pa.Table, boxes: pa.Table, n_categorical: int) -> pa.Table:
-    """A visit to each child whose box is within the query's reach."""
-    near = np.zeros((boxes.num_rows, visits.num_rows), bool)
-    if near.size:
-        x = as_matrix(visits["x"])
-        reach = visits["reach"].to_numpy()
-        codes = slice(x.shape[1] - n_categorical, None)
-        for no, (low, high) in enumerate(zip(as_matrix(boxes["low"]), as_matrix(boxes["high"]), strict=True)):
-            squares = (x - x.clip(low, high)) ** 2
-            # A category outside the box differs from all in it, and least from its lowest, which may be -1.
-            squares[:, codes] = (squares[:, codes] > 0) * ((x[:, codes] >= 0).astype(int) + (low[codes] >= 0))
-            near[no] = np.sqrt(squares.sum(axis=1)) <= reach
-    child, visit = np.nonzero(near)
-    found = visits.drop_columns(["cell", SALT]).take(visit).append_column("cell", boxes["child"].take(child))
-    return found.set_column(1, "x", found["x"].cast(pa.list_(pa.float64())))
-
-
-def _search_cell(asking: pa.Table, known: pa.Table, k: int, n_categorical: int) -> pa.Table:
-    known = known.sort_by("row_id")
-    places = np.empty((asking.num_rows, 0), int)
-    distances = np.empty(0)
-    if asking.num_rows and known.num_rows:
-        places, distances = nearest(as_matrix(asking["x"]), as_matrix(known["x"]), k, n_categorical)
-    return pa.table(
-        {
-            "row_id": np.repeat(asking["row_id"].to_numpy(), places.shape[1]),
-            "neighbour_row_id": known["row_id"].take(places.ravel()),
-            "distance": distances.ravel(),
-            "label": known["label"].take(places.ravel()),
-        }
+    unvisited = f"sort_array(concat(slice(cells, {n_visits + 1}, size(cells)), nvl(children, array())))"
+    reach = F.col("radius") / (1 + slack) + _TIE_MARGIN
+    return (
+        waiting.join(gathered.hint("merge"), _QUERY, "left")
+        .withColumn("found", F.expr(f"slice(sort_array(concat(found, nvl(points, array()))), 1, {k})"))
+        .withColumn("radius", F.expr(f"nvl(get(found, {k - 1}).distance, radius)"))
+        .withColumn("cells", F.filter(F.expr(unvisited), lambda own: own.distance <= reach))
+        .drop("points", "children")
     )
-
-
-def _broadcast_if_small(frame: DataFrame, numbers: int) -> DataFrame:
-    """The few cells of the top levels are broadcast; the many below them spread a shuffle evenly."""
-    return F.broadcast(frame) if numbers <= MAX_BROADCAST_NUMBERS else frame

@@ -3,43 +3,69 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabscout.functions.values import finite, named, within_fences
-from tabscout.operators.encoding import CategoryCoding, NumberCoding, Scaling, fit_categories, number_coding
+from tabscout.operators.encoding import (
+    Encoding,
+    NumberCoding,
+    Scaling,
+    category_fills,
+    fit_categories,
+    number_coding,
+    one_hot,
+)
 from tabscout.operators.quantiles import QUARTILES, table_quantiles
 from tabscout.operators.tables import categorical_columns, columns_of, summarize_numbers
 from tabscout.runtime import concurrently
 from tabscout.settings import NUMBER_TYPES
 
+# A schema can't hold a column per category of an id-like column. More indicators than this share one sparse vector.
+MAX_INDICATOR_COLUMNS = 1000
+
 
 @dataclass(frozen=True)
 class Prepared:
-    """Prepared ``rows`` whose categorical columns are not yet spread out, their ``categories``, and a ``log``."""
+    """Prepared ``rows`` whose categorical columns are not yet spread out, the ``encoding`` of those, and a ``log``.
+
+    A category's *slot* is its place among its column's, and slot 0 has no indicator.
+    """
 
     rows: DataFrame
-    categories: list[CategoryCoding]
+    encoding: Encoding
     log: list[str]
 
-    def indicators(self) -> list[tuple[str, str, str]]:
-        """The name, source column and category of every indicator; each column's first category has none.
+    @property
+    def n_indicators(self) -> int:
+        return sum(max(coding.size - 1, 0) for coding in self.encoding.categories)
 
-        Names carry the category's place and not its text, because Spark can't tell 'day' from 'Day' in a name.
-        """
-        return [
-            (f"{coding.name}_{slot}", coding.name, category)
-            for coding in self.categories
-            for slot, category in enumerate(coding.categories[1:], start=1)
-        ]
+    def indicators(self) -> DataFrame:
+        """The ``column``, ``slot`` and ``category`` of every indicator. There must be a categorical column."""
+        names = F.lit([coding.name for coding in self.encoding.categories])
+        found = self.encoding.table.where(F.col("code") > 0)
+        return found.select(names[F.col("col_no")], "code", "value").toDF("column", "slot", "category")
 
     def with_indicators(self) -> DataFrame:
-        """The rows with 0/1 columns in place of the categorical ones."""
-        flags = [named(source).eqNullSafe(value).cast("int").alias(name) for name, source, value in self.indicators()]
-        return self.rows.select("*", *flags).drop(*[coding.name for coding in self.categories])
+        """The rows with the 0/1 columns ``<column>_<slot>``, or the vector ``<column>_indicators``, for each categorical.
+
+        Names carry the slot and not the category, because Spark can't tell 'day' from 'Day' in a name.
+        """
+        rows, added = self.encoding.with_codes(self.rows), []
+        for no, coding in enumerate(self.encoding.categories):
+            code = F.col(f"_code{no}")
+            if coding.size - 1 > MAX_INDICATOR_COLUMNS:
+                rows = one_hot(rows.withColumn(f"_code{no}", code - 1), {f"_code{no}": coding.size - 1})
+                added.append(code.alias(f"{coding.name}_indicators"))
+            else:
+                added += [code.eqNullSafe(at).cast("int").alias(f"{coding.name}_{at}") for at in range(1, coding.size)]
+        others = self.rows.drop(*[coding.name for coding in self.encoding.categories]).columns
+        return rows.select(*map(named, others), *added)
 
     def with_slots(self) -> DataFrame:
-        """The rows with ``<column>_slot``, the place of the row's category, in place of each categorical column."""
-        slots = {coding.name: coding.slot().alias(f"{coding.name}_slot") for coding in self.categories}
-        return self.rows.select(*[slots.get(name, named(name)) for name in self.rows.columns])
+        """The rows with ``<column>_slot`` in place of each categorical column."""
+        codings = enumerate(self.encoding.categories)
+        slots = {coding.name: F.col(f"_code{no}").alias(f"{coding.name}_slot") for no, coding in codings}
+        return self.encoding.with_codes(self.rows).select(*[slots.get(name, named(name)) for name in self.rows.columns])
 
 
 def preprocess(
@@ -60,32 +86,25 @@ def preprocess(
     rows = table.withColumns({name: finite(name) for name in numbers})
     log = []
 
-    def learn(current: DataFrame) -> list:
-        return concurrently(
-            table.sparkSession,
-            [
-                lambda: {name: found for name, found in summarize_numbers(current, numbers).items() if found.count},
-                lambda: fit_categories(current, texts, fills_only=not encode),
-            ],
-        )
+    def summarize(current: DataFrame) -> dict:
+        return {name: found for name, found in summarize_numbers(current, numbers).items() if found.count}
 
-    summaries, categories = learn(rows)
+    summaries, fills = concurrently(table.sparkSession, [lambda: summarize(rows), lambda: category_fills(rows, texts)])
     if fill:
-        codings = [*(NumberCoding(name, summary.mean) for name, summary in summaries.items()), *categories]
+        codings = [*(NumberCoding(name, summary.mean) for name, summary in summaries.items()), *fills]
         rows = rows.withColumns({coding.name: coding.column() for coding in codings})
         log.append("Filled missing numbers with their column's mean and missing categories with its commonest value.")
     if remove_outliers:
         for name, (q1, q3) in table_quantiles(rows, summaries, QUARTILES).items():
             rows = rows.where(within_fences(named(name), q1, q3))
         log.append("Removed the rows with a number more than 1.5 interquartile ranges beyond its quartiles.")
-    if remove_outliers or scaling != "none":
-        summaries, categories = learn(rows)
     if scaling != "none":
-        present = {name: replace(summary, n_rows=summary.count) for name, summary in summaries.items()}
+        present = {name: replace(summary, n_rows=summary.count) for name, summary in summarize(rows).items()}
         codings = [number_coding(name, summary, summary.mean, scaling) for name, summary in present.items()]
         rows = rows.withColumns({coding.name: coding._replace(fill=None).column() for coding in codings})
         log.append(f"Applied {scaling} scaling to the number features.")
     if not encode:
-        return Prepared(rows, [], log)
+        return Prepared(rows, Encoding.of([]), log)
     log.append("One-hot encoded the categorical features, dropping the first category of each.")
-    return Prepared(rows, [coding._replace(fill=None) for coding in categories], log)
+    categories, vocabulary = fit_categories(rows, texts)
+    return Prepared(rows, Encoding.of([], [coding._replace(fill=None) for coding in categories], vocabulary), log)

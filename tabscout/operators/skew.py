@@ -14,6 +14,9 @@ SALT = "_salt"
 # Splitting a key costs more than it saves below this many rows.
 MIN_ROWS_PER_SALT = 20_000
 MATRIX_ROWS_PER_SALT = 64
+MAX_BROADCAST_BYTES = 2**24
+# What a row of a few numbers takes in a broadcast table.
+ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,15 @@ class HotKeys:
         return frame.join(F.broadcast(pieces), self.key, "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
 
+def sized_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], n_bytes: int, how: str = "inner") -> DataFrame:
+    """Join with a lookup of at most ``n_bytes``: broadcast if that is little, else shuffled with its hot keys salted."""
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    rows = rows.withColumns({"_key": F.xxhash64(*on), "_spread": F.spark_partition_id()})
+    lookup = lookup.withColumn("_key", F.xxhash64(*on))
+    return HotKeys.find(rows, "_key").join(rows, lookup, ["_key", *on], "_spread", how).drop("_key", "_spread")
+
+
 def matrix_cells(labels: DataFrame, by: Sequence[str], row: str, column: str) -> DataFrame:
     """The cells of each group's square matrix over its distinct labels ``row``. A large one is made in bands."""
     bands = F.ceil(F.count("*").over(Window.partitionBy(*by)) / MATRIX_ROWS_PER_SALT)

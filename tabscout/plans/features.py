@@ -15,7 +15,7 @@ def preprocess_table(spark: SparkSession, data_dir: str, output_dir: str | None
     prepared = preprocess(read_machine_checks(spark, data_dir, "label"), "label")
     write_prepared(Store(spark, output_dir), prepared)
     rows = prepared.with_slots()
-    return rows.select(*rows.drop("label").columns, F.lit(len(prepared.indicators())).alias("n_indicators"), "label")
+    return rows.select(*rows.drop("label").columns, F.lit(prepared.n_indicators).alias("n_indicators"), "label")
 
 
 def preprocess_table_trimmed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def model_matrix_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_prepared(store: Store, prepared: Prepared) -> None:
-    """Write the prepared table, and a log of the steps that also says what each indicator stands for."""
-    store.write("prepared_table", prepared.with_indicators())
-    meanings = {name: {"column": source, "category": category} for name, source, category in prepared.indicators()}
-    store.write_document("preprocessing_log", {"steps": prepared.log, "indicators": meanings})
+    """Write the prepared table, a table of what each indicator stands for, and a log of the steps."""
+    meanings = {"indicators": prepared.indicators()} if prepared.encoding.categories else {}
+    store.write_all(prepared_table=prepared.with_indicators(), **meanings)
+    store.write_document("preprocessing_log", {"steps": prepared.log, "n_indicators": prepared.n_indicators})

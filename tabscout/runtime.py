@@ -179,33 +179,6 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
-@contextmanager
-def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
-    """Cancel the Spark jobs of the enclosed code once ``seconds`` have passed, and raise ``TimeoutError``."""
-    context = spark.sparkContext
-    tag = f"time-limit-{uuid.uuid4().hex}"
-    finished = threading.Event()
-    expired = threading.Event()
-
-    def watch() -> None:
-        # An iterative fit may be between two jobs, so cancelling is repeated until it stops.
-        while not finished.wait(0.05 if expired.is_set() else seconds):
-            expired.set()
-            context.cancelJobsWithTag(tag)
-
-    context.addJobTag(tag)
-    threading.Thread(target=watch, daemon=True).start()
-    try:
-        yield
-    except Exception as error:
-        if expired.is_set():
-            raise TimeoutError("timeout") from error
-        raise
-    finally:
-        finished.set()
-        context.removeJobTag(tag)
-
-
 def failure_reason(error: Exception) -> str:
     """One line that says why something failed, for a report."""
     cause = getattr(error, "java_exception", None)

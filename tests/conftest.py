@@ -65,8 +65,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("tabscout.operators.skew.MIN_ROWS_PER_SALT", 10)
         patch.setattr("tabscout.operators.corpus.MAX_BROADCAST_COLUMNS", 0)
-        patch.setattr("tabscout.operators.encoding.MAX_BROADCAST_VOCABULARY_BYTES", 0)
-        patch.setattr("tabscout.operators.neighbours.MAX_BROADCAST_NUMBERS", 0)
+        patch.setattr("tabscout.operators.skew.MAX_BROADCAST_BYTES", -1)
         patch.setattr("tabscout.streaming.jobs.MAX_BROADCAST_DATASETS", 0)
         for name, value in settings.items():
             spark.conf.set(name, value)

@@ -1,196 +1,64 @@
-"""The learners themselves: they find planted signal, and fitting in a task agrees with fitting on the cluster."""
-
-from dataclasses import replace
+"""What holds for every learner: it finds planted signal, copes with degenerate sets and can be cross-validated."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from tabscout.learners import cluster, in_task, slots, training_set, trials
-from tabscout.learners.baselines import fit_stacking
-from tabscout.learners.blocks import TaskRows
-from tabscout.learners.pools import Learner, cross_validation_pool, holdout_pool
-from tabscout.learners.stages import PREDICTION, PROBABILITY
-from tabscout.learners.table_trainer import PREDICTED, TableTrainer
-from tabscout.learners.training_set import GROUP, LABEL, TrainingSet
-from tabscout.operators import neighbours
-from tabscout.operators.encoding import FEATURES
+from tabscout.learners import forest, sets, trials
+from tabscout.learners.pools import Learner
+from tabscout.learners.stacking import Stack
+from tabscout.learners.stages import PREDICTED, PREDICTION
+from tabscout.learners.table_trainer import TableTrainer
+from tabscout.operators.encoding import CODED
 from tabscout.plans.benchmarks import cross_validate_tables
 from tabscout.settings import CLASSIFICATION, REGRESSION
 from tabscout.sources.tables import MACHINE_TARGETS, read_machine_checks
-from tests.support import r2, to_pandas
+from tests.support import to_pandas
+from tests.training_sets import RADIUS, TARGETS, Case, X, as_sets, fitted_scores, learners_for
 
-X = np.random.default_rng(2).normal(size=(900, 3)).round(2)
-RADIUS = np.hypot(X[:, 0], X[:, 1])
-TARGETS = {0: RADIUS, 2: (RADIUS > 1.2) * 1.0, 3: np.digitize(RADIUS, [0.9, 1.5]) * 1.0}
+LEARNERS = learners_for(0) | learners_for(3)
 LINEAR = ("logistic", "least_squares", "elastic_net")
-BRIEF_BOOSTING = {"rounds": 2, "depth": 2, "rate": 0.5, "row_share": 0.9}
-
-
-def as_training_set(spark, y: np.ndarray, n_classes: int, **more: np.ndarray) -> TrainingSet:
-    rows = spark.createDataFrame(pd.DataFrame({"row_id": range(len(y)), "x": X.tolist(), LABEL: y, **more}))
-    return TrainingSet(rows.withColumn(FEATURES, array_to_vector("x")).drop("x"), len(y), X.shape[1], n_classes)
-
-
-def learners_for(n_classes: int) -> dict[str, Learner]:
-    task = CLASSIFICATION if n_classes else REGRESSION
-    return holdout_pool(task) | cross_validation_pool(task)
-
-
-@pytest.mark.parametrize(
-    ("n_classes", "name"),
-    [(n, name) for n in TARGETS for name, learner in learners_for(n).items() if learner.family not in LINEAR],
-)
-def test_rings_are_learned_in_a_task(n_classes, name):
-    learner, y = learners_for(n_classes)[name], TARGETS[n_classes]
-    model = in_task.fit(learner, TaskRows({"x": X[:700], "y": y[:700], "row_id": np.arange(700)}), n_classes, 42)
-    scores = in_task.score(learner.family, model, X[700:])
-    if n_classes:
-        assert (scores.argmax(axis=1) == y[700:]).mean() > 0.8 and scores.sum(axis=1) == pytest.approx(1)
-    else:
-        assert np.mean((scores[:, 0] - y[700:]) ** 2) < 0.15 * y.var()
-
-
-@pytest.mark.parametrize(("n_classes", "y"), [(0, [4, 4, 4]), (0, [3, 5]), (1, [0, 0, 0]), (2, [0, 1, 0, 1])])
-def test_constant_features_and_targets_do_no_harm(n_classes, y):
-    block = {"x": np.ones((len(y), 2)), "y": np.array(y, float), "row_id": np.arange(len(y))}
-    for learner in learners_for(n_classes).values():
-        scores = in_task.score(learner.family, in_task.fit(learner, TaskRows(block), n_classes, -1), block["x"])
-        assert scores == pytest.approx(1 / n_classes if n_classes else 4, abs=0.2), learner.name
-
-
-@pytest.mark.filterwarnings("ignore:overflow")
-def test_least_squares_refuses_numbers_that_overflow():
-    block = {"x": np.where(X > 1, 1.7e308, X), "y": RADIUS, "row_id": np.arange(900)}
-    with pytest.raises(ValueError, match="infs"):
-        in_task.fit(learners_for(0)["linear_regression"], TaskRows(block), 0, 42)
-
-
-def test_a_single_tree_takes_the_best_cut():
-    stump = Learner("stump", "tree", {"depth": 1})
-    model = in_task.fit(stump, TaskRows({"x": X, "y": RADIUS, "row_id": np.arange(900)}), 0, 42)
-    sides = [column <= cut for column in X.T for cut in np.unique(column)[:-1]]
-    best = min(left.sum() * RADIUS[left].var() + (~left).sum() * RADIUS[~left].var() for left in sides)
-    assert ((in_task.score("tree", model, X)[:, 0] - RADIUS) ** 2).sum() == pytest.approx(best)
-
-
-@pytest.mark.parametrize(("n_classes", "more"), [(0, {}), (3, {}), (0, {GROUP: np.arange(900) // 6})])
-def test_boosting_gives_the_same_trees_from_many_blocks(spark, monkeypatch, n_classes, more):
-    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {5: 1})
-    monkeypatch.setattr(training_set, "UPDATES_PER_CHECKPOINT", 4)
-    monkeypatch.setattr(training_set, "TOTALS_PER_MERGE", 2)
-    learner = Learner("boosting", "boosting", {"rounds": 6, "depth": 3, "rate": 0.3, "row_share": 0.9})
-    training = as_training_set(spark, TARGETS[3], n_classes, **more)
-    spread_out = cluster.fit(learner, training).arrays
-    in_one_task = cluster.fit_by_size(learner, training).arrays
-    assert spread_out["gain"].any()
-    np.testing.assert_equal(spread_out, in_one_task)
-
-
-@pytest.mark.parametrize(
-    ("n_classes", "name"), [(3, "logistic_regression"), (3, "kernel_svm"), (0, "elastic_net"), (0, "linear_regression")]
-)
-def test_convex_learners_agree_in_both_places(spark, monkeypatch, n_classes, name):
-    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
-    y = np.digitize(X[:, 0] + RADIUS, [0.5, 2]) * 1.0
-    training = as_training_set(spark, y, n_classes)
-    learner = learners_for(n_classes)[name]
-    output = vector_to_array(PROBABILITY)[0] if n_classes else PREDICTION
-    spread_out, in_one_task = (
-        dict(fit(learner, training).transform(training.rows).select("row_id", output).collect())
-        for fit in (cluster.fit, cluster.fit_by_size)
-    )
-    assert spread_out == pytest.approx(in_one_task, abs=1e-3)
+CONSTANT = [(0, [4, 4, 4]), (0, [3, 5]), (1, [0, 0, 0]), (2, [0, 1, 0, 1])]
+CODES = np.column_stack([np.digitize(RADIUS + X[:, 2], [0, 1, 2, 3]) - 1, np.arange(900) % 2])
+FORMS = {(4, 2): np.hstack([X, CODES]), (): np.hstack([X, CODES[:, :1] == range(4), CODES[:, 1:] == range(2)])}
 
 
-@pytest.mark.parametrize(("n_classes", "params"), [(0, {}), (3, {"random_cuts": True, "balanced": True})])
-def test_deep_forests_are_the_same_from_one_block_or_many(spark, monkeypatch, n_classes, params):
-    training = as_training_set(spark, TARGETS[n_classes], n_classes)
-    training = replace(training, rows=training.rows.where("row_id < 700"), n_rows=700)
-    learner = Learner("forest", "forest", {"trees": 30, **params})
-    in_one_task = in_task.score("forest", cluster.fit(learner, training).arrays, X[700:])
-    monkeypatch.setattr(training_set, "MAX_TASK_ROWS", 10)
-    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
-    np.testing.assert_equal(in_task.score("forest", cluster.fit(learner, training).arrays, X[700:]), in_one_task)
-    if n_classes:
-        assert (in_one_task.argmax(axis=1) == TARGETS[3][700:]).mean() > 0.8
-    else:
-        assert r2(pd.Series(RADIUS[700:]), in_one_task[:, 0]) > 0.75
+@pytest.fixture(scope="module", params=LEARNERS)
+def outcome(request, spark) -> tuple[Learner, dict[str, list]]:
+    """A learner with the classes and scores of each of its cases, by their kind. One plan fits them all."""
+    cases = [("rings", Case(X[:700], y[:700], n), X[700:]) for n, y in TARGETS.items()]
+    cases += [("constant", Case(np.ones((len(y), 2)), y, n), np.ones((1, 2))) for n, y in CONSTANT]
+    cases += [("forms", Case(x[:250], TARGETS[n][:250], n, own), x[250:300]) for n in (0, 3) for own, x in FORMS.items()]
+    kinds, cases, unseen = zip(*(entry for entry in cases if request.param in learners_for(entry[1].n_classes)))
+    by_kind = {kind: [] for kind in kinds}
+    for kind, case, scores in zip(kinds, cases, fitted_scores(spark, LEARNERS[request.param], cases, unseen), strict=True):
+        by_kind[kind].append((case.n_classes, scores))
+    return LEARNERS[request.param], by_kind
 
 
-@pytest.mark.parametrize("params", [{"plain": True}, {"trees": 9}, {"trees": 9, "random_cuts": True}])
-def test_deep_trees_learn_a_label_set_by_a_rare_category(params):
-    y = (np.arange(30_000) < 5) * 1.0
-    rows = TaskRows({"x": y[:, None], "y": y, "row_id": np.arange(len(y))}, categories=[2])
-    model = in_task.fit(Learner("forest", "forest", params), rows, 2, 42)
-    assert in_task.score("forest", model, np.array([[0.0], [1.0]])).argmax(axis=1).tolist() == [0, 1]
+def test_rings_are_learned(outcome):
+    learner, found = outcome
+    for n_classes, scores in found["rings"] * (learner.family not in LINEAR):
+        y = TARGETS[n_classes]
+        if n_classes:
+            assert (scores.argmax(axis=1) == y[700:]).mean() > 0.8
+            assert learner.family == "kernel_svm" or scores.sum(axis=1) == pytest.approx(1)
+        else:
+            assert np.mean((scores[:, 0] - y[700:]) ** 2) < 0.15 * y.var()
 
 
-@pytest.mark.parametrize("n_classes", [0, 2])
-def test_a_deep_tree_tells_thousands_of_one_row_categories_apart(n_classes):
-    codes = np.arange(5_000)
-    block = {"x": codes[:, None] * 1.0, "y": (codes % 10 == 0) * 1.0, "row_id": codes}
-    model = in_task.fit(Learner("tree", "tree", {}), TaskRows(block, categories=[len(codes)]), n_classes, 42)
-    assert in_task.score("tree", model, block["x"])[:, -1] == pytest.approx(block["y"], abs=1e-5)
+def test_constant_features_and_targets_do_no_harm(outcome):
+    learner, found = outcome
+    for n_classes, scores in found["constant"]:
+        chances = (scores + 1) / 2 if learner.family == "kernel_svm" and n_classes else scores
+        assert chances == pytest.approx(1 / n_classes if n_classes else 4, abs=0.2)
 
 
-def test_boosting_matches_a_plain_sequential_booster():
-    x, y = X.round(), RADIUS
-    scale = y.std()
-
-    def tree(rows: np.ndarray, errors: np.ndarray, depth: int) -> np.ndarray:
-        def worth(side: np.ndarray) -> float:
-            return errors[side].sum() ** 2 / (side.sum() + 1)
-
-        lefts = [rows & (column <= cut) for column in x.T for cut in np.unique(column[rows])[:-1]]
-        left = max(lefts, key=lambda left: worth(left) + worth(rows & ~left), default=rows)
-        if not depth or worth(left) + worth(rows & ~left) <= worth(rows) + 1e-6 * scale**2:
-            return rows * errors[rows].sum() / (rows.sum() + 1)
-        return tree(left, errors, depth - 1) + tree(rows & ~left, errors, depth - 1)
-
-    expected = np.full(len(y), y.mean())
-    for _ in range(8):
-        expected += 0.3 * tree(np.ones(len(y), bool), y - expected, 3)
-    learner = Learner("boosting", "boosting", {"rounds": 8, "depth": 3, "rate": 0.3})
-    model = in_task.fit(learner, TaskRows({"x": x, "y": y, "row_id": np.arange(len(y))}), 0, 42)
-    assert in_task.score("boosting", model, x)[:, 0] == pytest.approx(expected, abs=1e-5)
-
-
-@pytest.mark.parametrize("flag", [-1.0, 9.0])
-def test_boosting_learns_a_rare_extreme_value(flag):
-    x = np.random.default_rng(0).random((100_000, 1))
-    x[:30] = flag
-    block = {"x": x, "y": x[:, 0] + 100 * (x[:, 0] == flag), "row_id": np.arange(len(x))}
-    learner = Learner("boosting", "boosting", {"rounds": 10, "depth": 2, "rate": 0.5})
-    model = in_task.fit(learner, TaskRows(block), 0, 42)
-    assert in_task.score("boosting", model, x[28:32])[:, 0] == pytest.approx(block["y"][28:32], abs=0.5)
-
-
-def test_sketches_of_parts_merge_into_that_of_the_whole(monkeypatch):
-    monkeypatch.setattr(slots, "SKETCH_BUCKETS", 50)
-    values = np.concatenate([X.ravel(), 1e9 + RADIUS])
-    parts = [slots.Sketch.of(part) for part in np.split(values, [3, 2000])]
-    whole = slots.Sketch.of(values)
-    np.testing.assert_equal(parts[2].merged(parts[0]).merged(parts[1]), whole)
-    assert whole.counts.sum() == len(values) and 20 < len(whole.low) <= 50
-
-
-@pytest.mark.parametrize("name", [name for name in learners_for(3) | learners_for(0) if name != "random_forest"])
-def test_coded_categories_count_as_their_indicators(name):
-    n_classes = 3 if name in learners_for(3) else 0
-    codes = np.column_stack([np.digitize(RADIUS + X[:, 2], [0, 1, 2, 3]) - 1, np.arange(900) % 2])[:300]
-    indicators = np.hstack([X[:300], codes[:, :1] == range(4), codes[:, 1:] == range(2)])
-    learner = learners_for(n_classes)[name]
-    fewer = {key: 20 for key in ("trees", "rounds") if key in learner.params}
-    learner = learner._replace(params=learner.params | fewer)
-
-    def scores(x: np.ndarray, categories: list[int]) -> np.ndarray:
-        rows = TaskRows({"x": x[:250], "y": TARGETS[n_classes][:250], "row_id": np.arange(250)}, categories=categories)
-        return in_task.score(learner.family, in_task.fit(learner, rows, n_classes, 42), x[250:])
-
-    assert scores(np.hstack([X[:300], codes]), [4, 2]) == pytest.approx(scores(indicators, []), abs=1e-3)
+def test_coded_categories_count_as_their_indicators(outcome):
+    scores = [own for _, own in outcome[1]["forms"]]
+    for coded, spelt_out in zip(scores[::2], scores[1::2], strict=True):
+        assert coded == pytest.approx(spelt_out, abs=1e-3)
 
 
 @pytest.mark.parametrize("n_categories", [200, 2000])
@@ -198,85 +66,62 @@ def test_a_label_set_by_many_categories_is_learned(spark, n_categories):
     table = spark.range(8 * n_categories).selectExpr(
         "id AS row_id", f"concat('k', id % {n_categories}) AS kind", f"string(hash(id % {n_categories}) > 0) AS label"
     )
-    logistic = cross_validation_pool(CLASSIFICATION)["logistic_regression"]
+    logistic = LEARNERS["logistic_regression"]
     setup = trials.TrialSetup({CLASSIFICATION: [logistic], REGRESSION: []}, "mean")
     assert cross_validate_tables([(table, "label")], setup).first().score > 0.99
     pipeline = TableTrainer.learn(table, "label", CLASSIFICATION, "mean").fit(logistic)
     assert pipeline.transform(table).where(f"label != {PREDICTED}").isEmpty()
 
 
-def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
-    monkeypatch.setattr(training_set, "SPREAD_FOR_BLOCKS", {3: 1})
-    monkeypatch.setattr(training_set, "UPDATES_PER_CHECKPOINT", 4)
-    learner = Learner("boosting", "boosting", {"rounds": 8, "depth": 2, "rate": 0.3, "row_share": 0.5})
-    training = as_training_set(spark, TARGETS[2], 2)
-    total = training_set.ClusterRows.total
-
-    def total_after_a_loss(rows, *how):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return total(rows, *how)
-
-    monkeypatch.setattr(training_set.ClusterRows, "total", total_after_a_loss)
-    np.testing.assert_equal(cluster.fit(learner, training).arrays, cluster.fit_by_size(learner, training).arrays)
-
-
-def test_neighbour_model_matches_a_full_search_also_when_reloaded(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
-    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 200)
-    training = as_training_set(spark, RADIUS, 0)
-    PipelineModel([cluster.fit(learners_for(0)["knn"], training)]).save(str(tmp_path / "knn"))
-    found = PipelineModel.load(str(tmp_path / "knn")).transform(training.rows).select("row_id", PREDICTION)
-    nearest = np.linalg.norm(X[:, None] - X, axis=2).round(9).argsort(kind="stable")[:, :7]
-    assert [value for _, value in sorted(found.collect())] == pytest.approx(RADIUS[nearest].mean(axis=1))
-
-
 def test_stacking_learns_and_reloads(spark, tmp_path):
-    members = [Learner("forest", "forest", {"trees": 20}), holdout_pool(CLASSIFICATION)["logistic_regression"]]
-    training = as_training_set(spark, TARGETS[3], 3)
-    stack = fit_stacking(replace(training, rows=training.rows.where("row_id < 700"), n_rows=700), members)
+    members = [Learner("forest", "forest", {"trees": 20, "balanced": True}), LEARNERS["logistic_regression"]]
+    stack = PipelineModel(Stack.fit(as_sets(spark, [Case(X[:700], TARGETS[3][:700], 3)]), members, 3).stages(0))
     stack.save(str(tmp_path / "stack"))
+    unseen = as_sets(spark, [Case(X[700:], TARGETS[3][700:], 3)]).rows.withColumnRenamed("x", CODED)
     before, after = (
-        sorted(model.transform(training.rows.where("row_id >= 700")).select("row_id", LABEL, PREDICTION).collect())
+        sorted(model.transform(unseen).select("row_id", "y", PREDICTION).collect())
         for model in (stack, PipelineModel.load(str(tmp_path / "stack")))
     )
     assert before == after and np.mean([label == predicted for _, label, predicted in before]) > 0.8
 
 
-def test_small_and_large_datasets_are_cross_validated_alike(spark, odd_dir, monkeypatch):
-    failing = Learner("mystery", "unknown", {})
-    pools = {
-        CLASSIFICATION: [learners_for(3)["knn"], Learner("forest", "forest", {"trees": 9, "depth": 2}), failing],
-        REGRESSION: [learners_for(0)["elastic_net"], Learner("boosting", "boosting", BRIEF_BOOSTING), failing],
-    }
-    tables = [(read_machine_checks(spark, odd_dir, target), target) for target in MACHINE_TARGETS]
+class TestWithHotKeysAndNoBroadcast:
+    def test_small_and_large_datasets_are_cross_validated_alike(self, spark, odd_dir, monkeypatch, request):
+        failing = Learner("mystery", "unknown", {})
+        booster = Learner("boosting", "boosting", {"rounds": 2, "depth": 2, "rate": 0.5, "row_share": 0.9})
+        pools = {
+            CLASSIFICATION: [LEARNERS["knn"], Learner("forest", "forest", {"trees": 9, "depth": 2}), failing],
+            REGRESSION: [LEARNERS["elastic_net"], booster, failing],
+        }
+        tables = [(read_machine_checks(spark, odd_dir, target), target) for target in MACHINE_TARGETS]
 
-    def evaluate() -> pd.DataFrame:
-        found = to_pandas(cross_validate_tables(tables, trials.TrialSetup(pools, "mean")))
-        return found.set_index(["model", "target_column"]).sort_index()
+        def evaluate() -> pd.DataFrame:
+            found = to_pandas(cross_validate_tables(tables, trials.TrialSetup(pools, "mean")))
+            return found.set_index(["model", "target_column"]).sort_index()
 
-    in_tasks = evaluate()
-    monkeypatch.setattr(training_set, "MAX_TASK_ROWS", 50)
-    on_cluster = evaluate()
-    assert on_cluster.score.values == pytest.approx(in_tasks.score.values, abs=1e-3, nan_ok=True)
-    for found in (in_tasks, on_cluster):
-        assert found.score.count() == found.training_time.count() == 4
-        assert set(found.reason["mystery"]) == {"No learner is known by the name 'mystery'."}
+        small = evaluate()
+        request.getfixturevalue("as_if_huge")
+        monkeypatch.setattr(sets, "BLOCK_ROWS", 50)
+        monkeypatch.setattr(forest, "NODE_ROWS", 50)
+        large = evaluate()
+        assert large.score.values == pytest.approx(small.score.values, abs=1e-3, nan_ok=True)
+        for found in (small, large):
+            assert found.score.count() == found.training_time.count() == 4
+            assert set(found.reason["mystery"]) == {"No learner is known by the name 'mystery'."}
 
 
-@pytest.mark.filterwarnings("ignore:overflow")
 def test_a_broken_dataset_does_not_stop_the_others(spark):
     sound, broken = (spark.range(60).selectExpr(f"{x} AS x", "id * 2 AS y") for x in ("id", "1.7e308 - id * 1e300"))
-    setup = trials.TrialSetup({CLASSIFICATION: [], REGRESSION: [learners_for(0)["linear_regression"]]}, "mean")
+    setup = trials.TrialSetup({CLASSIFICATION: [], REGRESSION: [LEARNERS["linear_regression"]]}, "mean")
     found = cross_validate_tables([(sound, "y"), (broken.withColumnRenamed("y", "z"), "z")], setup).collect()
-    assert {row.target_column: (row.score, bool(row.reason)) for row in found} == {
+    assert {row.target_column: (row.score, "infs" in (row.reason or "")) for row in found} == {
         "y": (pytest.approx(0, abs=1e-6), False),
         "z": (None, True),
     }
 
 
 def test_a_slow_learner_times_out_without_stopping_the_others(spark, odd_dir):
-    pool = [cross_validation_pool(CLASSIFICATION)[name] for name in ("knn", "stochastic_boosting")]
+    pool = [LEARNERS[name] for name in ("knn", "stochastic_boosting")]
     setup = trials.TrialSetup({CLASSIFICATION: pool, REGRESSION: []}, "mean", fit_seconds=0.0)
     found = cross_validate_tables([(read_machine_checks(spark, odd_dir, "label"), "label")], setup).collect()
     assert {row.model: (row.score is None, row.reason) for row in found} == {

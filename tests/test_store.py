@@ -5,7 +5,7 @@ import time
 import pytest
 from pyspark.errors import PythonException
 
-from tabscout.runtime import collect_bounded, failure_reason, time_limit
+from tabscout.runtime import collect_bounded, failure_reason
 from tabscout.sources import store as store_module
 from tabscout.sources.store import Store
 
@@ -51,10 +51,3 @@ def test_a_failure_in_a_task_is_reported_by_its_own_message(spark):
     with pytest.raises(PythonException) as caught:
         spark.range(1).mapInArrow(lambda batches: (int("x") for _ in batches), "id bigint").collect()
     assert failure_reason(caught.value) == "ValueError: invalid literal for int() with base 10: 'x'"
-
-
-def test_time_limit_cancels_running_jobs(spark):
-    started = time.monotonic()
-    with pytest.raises(TimeoutError), time_limit(spark, 0.5):
-        spark.range(10**13).selectExpr("max(sin(id))").collect()
-    assert time.monotonic() - started < 30 and spark.range(3).count() == 3
