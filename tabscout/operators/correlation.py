@@ -1,4 +1,4 @@
-"""Correlations and principal components of every dataset.
+"""The correlations of every two number columns of every dataset.
 
 Each task reduces its rows of a dataset to sums of products, and Spark merges those. What is shuffled
 grows with the square of a dataset's width, but not with its length.
@@ -9,12 +9,11 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscout.functions.values import or_zero, snap_to_zero
+from tabscout.functions.values import or_zero
 from tabscout.operators.corpus import Corpus, is_number
 from tabscout.operators.skew import matrix_cells
 from tabscout.runtime import ship_package
@@ -25,33 +24,6 @@ _PAIR = ("dataset_id", "place_a", "place_b")
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
 
 
-def covariance_summary(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The mean absolute correlation and first two explained-variance ratios of each dataset's numbers ``x``.
-
-    These are centred and divided by the ``span`` in its ``layout``. Datasets with fewer than two have no row.
-    """
-    ship_package(rows.sparkSession)
-    triangles = (
-        rows.select("dataset_id", "x")
-        .where(F.size("x") > 1)
-        .sortWithinPartitions("dataset_id")
-        .mapInArrow(_product_sums, "dataset_id bigint, triangle array<double>")
-        .select("dataset_id", F.posexplode("triangle").alias("cell", "product"))
-        .groupBy("dataset_id", "cell")
-        .agg(F.sum("product").alias("product"))
-        .groupBy("dataset_id")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "product"))).product.alias("triangle"))
-    )
-    summarize = F.pandas_udf(_spectra, "correlation double, first double, second double")
-    summaries = triangles.join(layouts, "dataset_id").withColumn("summary", summarize("triangle", "layout.span"))
-    return summaries.select(
-        "dataset_id",
-        F.col("summary.correlation").alias("mean_abs_correlation"),
-        snap_to_zero(F.col("summary.first")).alias("pca_component_1_var"),
-        snap_to_zero(F.least("summary.second", 1 - F.col("summary.first"))).alias("pca_component_2_var"),
-    )
-
-
 def pairwise_correlations(corpus: Corpus) -> DataFrame:
     """Pearson's r of every two number columns, ``col_no_a <= col_no_b``, over the rows that have both values.
 
@@ -116,7 +88,7 @@ def _merge_moments(parts: DataFrame) -> DataFrame:
     )
 
 
-def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+def dataset_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """Each dataset of a sorted partition, with its rows as one matrix per Arrow batch; nulls become NaN."""
 
     def runs() -> Iterator[tuple[int, np.ndarray]]:
@@ -131,30 +103,8 @@ def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
         yield dataset_id, map(itemgetter(1), found)
 
 
-def _product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for dataset_id, matrices in _matrices(batches):
-        products = sum(x.T @ x for x in matrices)
-        yield pa.record_batch({"dataset_id": [dataset_id], "triangle": [products[np.triu_indices_from(products)]]})
-
-
-def _spectra(triangles: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    rows = []
-    for triangle, span in zip(triangles, spans, strict=True):
-        products = np.zeros((len(span), len(span)))
-        products[np.triu_indices_from(products)] = triangle
-        if not (np.isfinite(products).all() and np.isfinite(span).all()):
-            rows.append((0.0, 0.0, 0.0))
-            continue
-        length = np.sqrt(products.diagonal())
-        scale = span / span.max()
-        correlations = np.abs(products / np.outer(length, length))[np.triu_indices_from(products, 1)]
-        variances = np.linalg.eigvalsh(products * np.outer(scale, scale), "U").clip(min=0)
-        rows.append((min(correlations.mean(), 1.0), *variances[:-3:-1] / variances.sum()))
-    return pd.DataFrame(rows, columns=["correlation", "first", "second"])
-
-
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for dataset_id, matrices in _matrices(batches):
+    for dataset_id, matrices in dataset_matrices(batches):
         first = next(matrices)
         moments = _centred_moments(first)
         for x in matrices:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabscout.functions.targets import task_type
 from tabscout.functions.values import snap_to_zero
 from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_numeric, labels_at, number_at, target_summary
-from tabscout.operators.correlation import covariance_summary
+from tabscout.operators.covariance import covariance_summary
 from tabscout.operators.shallow_tree import bin_of, importance_variance, quantile_cuts
 from tabscout.runtime import concurrently, materialize
 from tabscout.settings import META_FEATURES, TOLERANCE
@@ -42,7 +42,7 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
         layouts = materialize(_layouts(corpus, counts if with_tree else None))
         rows = materialize(_laid_out(corpus, layouts))
         targets = materialize(target_summary(corpus.columns, rows))
-        steps = [lambda: materialize(covariance_summary(rows, layouts))]
+        steps = [lambda: materialize(covariance_summary(corpus, rows, layouts))]
         if with_tree:
             steps.append(lambda: materialize(importance_variance(corpus, rows, targets)))
         return [targets, *concurrently(corpus.spark, steps)]
@@ -91,7 +91,7 @@ def entropy(corpus: Corpus) -> DataFrame:
 def covariation(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean absolute correlation and the variance that two principal components explain."""
     layouts = _layouts(corpus)
-    return _beside_shape(corpus, covariance_summary(_laid_out(corpus, layouts), layouts))
+    return _beside_shape(corpus, covariance_summary(corpus, _laid_out(corpus, layouts), layouts))
 
 
 def importance_spread(corpus: Corpus) -> DataFrame:

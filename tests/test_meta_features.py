@@ -2,12 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabscout.operators import meta_features
+from tabscout.operators import covariance, meta_features
+from tabscout.operators.corpus import Corpus
 from tabscout.plans import profiling
 from tabscout.plans.shared_sql import CORPUS
+from tabscout.runtime import materialize
 from tabscout.sources.datasets import tables_as_corpus
 from tests.support import assert_same_rows, read_input, records, run_sql
 
@@ -84,6 +87,23 @@ def test_meta_pca_variance(spark, odd_dir):
     assert_same_rows(found, [{name: row[name] for name in found[0]} for row in describe_corpus(odd_dir)])
 
 
+def test_thousands_of_columns_match_numpy_and_stay_in_tiles(spark, monkeypatch):
+    random, stored = np.random.default_rng(0), []
+    factored = random.normal(size=(40, 3)) @ random.normal(size=(3, 5000)) + random.normal(size=(40, 5000))
+    matrices = [factored * random.uniform(1, 9, 5000), random.normal(size=(300, 600)), random.normal(size=(9, 3))]
+    cells = [{"dataset_id": no, "row_id": at, "nums": row} for no, x in enumerate(matrices) for at, row in enumerate(x)]
+    rows = spark.createDataFrame(pa.Table.from_pylist(cells)).selectExpr("*", "cast(array() AS array<string>) AS txts")
+    columns = rows.where("row_id = 0").selectExpr("dataset_id", "explode(sequence(0, size(nums) - 1)) AS col_no")
+    columns = columns.selectExpr("*", "'x' AS column_name", "'real' AS data_type", "false AS is_target")
+    monkeypatch.setattr(covariance, "materialize", lambda tiles: stored.append(materialize(tiles)) or stored[-1])
+    found = sorted(meta_features.covariation(Corpus(columns, rows, 5603).materialized()).collect())
+    for x, row in zip(matrices, found, strict=True):
+        variances, width = np.linalg.svd(x - x.mean(axis=0), compute_uv=False) ** 2, x.shape[1]
+        correlation = (np.abs(np.corrcoef(x.T)).sum() - width) / (width * (width - 1))
+        assert row[-3:] == pytest.approx((correlation, *variances[:2] / variances.sum()), rel=1e-9)
+    assert stored[0].selectExpr("max(size(covariance))").first()[0] == covariance.TILE**2
+
+
 def test_shallow_tree_matches_an_exhaustive_one(spark):
     random = np.random.default_rng(5)
     table = pd.DataFrame(random.integers(0, 6, (900, 4)), columns=list("abcd"))
