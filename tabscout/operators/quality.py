@@ -1,5 +1,7 @@
 """Data-quality audits of every dataset, taken on the raw rows with the target included."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -190,16 +192,18 @@ def cleaning_advice(corpus: Corpus) -> DataFrame:
 
 
 def advice_reports(corpus: Corpus, advice: DataFrame) -> DataFrame:
-    """One text ``report`` per dataset, listing every column's missingness and the sentences of ``advice``."""
-    line = F.format_string("  %s: %.1f%%", "column_name", _missing_percent())
-    missing = corpus.stats.groupBy("dataset_id").agg(_lines(line, "col_no").alias("missing"))
-    said = advice.groupBy("dataset_id").agg(
-        _lines(F.concat(F.lit("  "), "sentence"), "advice", "col_no", "other_col_no").alias("advice")
-    )
-    report = F.format_string(
-        "Dataset %d\nMissing cells\n%s\nAdvice\n%s\n", "dataset_id", "missing", F.coalesce("advice", F.lit("  None."))
+    """The text reports as one ``line`` per row, in order: per dataset, its columns' missingness and then the advice."""
+    headings = "stack(3, 0, concat('Dataset ', dataset_id), 1, 'Missing cells', 3, 'Advice') AS (section, line)"
+    datasets = corpus.stats.select("dataset_id").distinct()
+    missing = F.format_string("  %s: %.1f%%", "column_name", _missing_percent())
+    parts = (
+        datasets.selectExpr("dataset_id", headings),
+        corpus.stats.select(*COLUMN, F.lit(2).alias("section"), missing.alias("line")),
+        advice.selectExpr(*COLUMN, "4 AS section", "advice", "other_col_no", "concat('  ', sentence) AS line"),
+        datasets.join(advice, "dataset_id", "left_anti").selectExpr("dataset_id", "4 AS section", "'  None.' AS line"),
     )
-    return missing.join(said, "dataset_id", "left").select("dataset_id", report.alias("report"))
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return lines.orderBy("dataset_id", "section", "advice", "col_no", "other_col_no").select("dataset_id", "line")
 
 
 def fingerprints(corpus: Corpus) -> DataFrame:
@@ -243,7 +247,3 @@ def _distinct_values(values: DataFrame) -> DataFrame:
 
 def _missing_percent() -> Column:
     return 100 * (F.col("n_rows") - F.col("non_null")) / F.col("n_rows")
-
-
-def _lines(line: Column, *order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, line.alias("line")))).line, "\n")

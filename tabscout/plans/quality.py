@@ -39,7 +39,7 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Turn missingness, correlations and outliers into cleaning advice, and write a text report per dataset."""
     corpus = read_corpus(spark, data_dir)
     advice = materialize(quality.cleaning_advice(corpus))
-    Store(spark, output_dir).write("eda_reports", quality.advice_reports(corpus, advice).select("report"), "text")
+    Store(spark, output_dir).write("eda_reports", quality.advice_reports(corpus, advice).select("line"), "text")
     return advice.select("dataset_id", "advice", "col_no", "other_col_no", "column_name", "measure")
 
 

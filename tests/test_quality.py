@@ -1,6 +1,7 @@
 """Estimates, fingerprints, quantiles and reports, which SQL doesn't state."""
 
 import json
+import re
 from itertools import combinations
 from pathlib import Path
 
@@ -93,7 +94,9 @@ def test_dataset_fingerprints(spark, tmp_path):
 
 def test_eda_report_is_written_as_sentences(spark, odd_dir, tmp_path):
     quality.eda_report(spark, odd_dir, tmp_path)
-    text = "".join(path.read_text() for path in tmp_path.glob("eda_reports/*/*.txt"))
+    text = "".join(path.read_text() for path in sorted(tmp_path.glob("eda_reports/*/*.txt")))
+    reports = re.findall(r"Dataset (\d+)\nMissing cells\n(?:  .*%\n)+Advice\n(?:  .*\.\n)+", text)
+    assert len(reports) == text.count("Missing cells") > 5 and reports == sorted(reports, key=int)
     assert "Keep only one of 'x' and 'twin': their correlation is -1.00." in text
     assert "Drop 'nil': 100.0% of its cells are missing." in text and "  price: 0.0%" in text
 
@@ -116,10 +119,12 @@ def test_prepared_table_has_an_indicator_per_slot_but_the_first(spark, odd_dir,
     slots = to_pandas(features.preprocess_table(spark, odd_dir, tmp_path)).set_index("row_id").sort_index()
     written = to_pandas(Store(spark, tmp_path).read("prepared_table")).set_index("row_id").sort_index()
     log = json.loads(next(Path(tmp_path).glob("preprocessing_log/*/*.json")).read_text())
-    assert len(log["steps"]) == 2 and set(slots.n_indicators) == {len(log["indicators"])} and "site" not in written
-    for name in log["indicators"]:
-        column, slot = name.split("_")
-        assert (written[name] == (slots[f"{column}_slot"] == int(slot))).all()
+    indicators = Store(spark, tmp_path).read("indicators").collect()
+    assert len(log["steps"]) == 2 and set(slots.n_indicators) == {len(indicators)} and "site" not in written
+    raw = read_input(odd_dir, "machine_checks").set_index("row_id").sort_index()
+    for column, slot, category in indicators:
+        assert (written[f"{column}_{slot}"] == (slots[f"{column}_slot"] == slot)).all()
+        assert written[f"{column}_{slot}"][raw[column] == category].all()
 
 
 def test_preprocessing_steps_can_be_switched(spark):
