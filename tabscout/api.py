@@ -8,8 +8,9 @@ from tabscout.operators.preprocessing import preprocess
 from tabscout.operators.quality import cleaning_advice, health
 from tabscout.plans.analysis import analyze, audit_csv, audit_table, report_is_stale
 from tabscout.plans.benchmarks import cross_validate_tables, train_selected
+from tabscout.plans.modelling import train_named
 from tabscout.plans.recommending import recommend_csv, recommend_table, saved_recommender
-from tabscout.plans.training import train_from_catalog
+from tabscout.plans.training import train_from_catalog, update_store
 from tabscout.runtime import build_session
 from tabscout.sources.csv_files import UnusableFile, read_csv
 from tabscout.sources.datasets import read_corpus, tables_as_corpus
@@ -39,5 +40,7 @@ __all__ = [
     "saved_recommender",
     "tables_as_corpus",
     "train_from_catalog",
+    "train_named",
     "train_selected",
+    "update_store",
 ]

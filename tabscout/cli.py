@@ -26,7 +26,7 @@ from tabscout.plans import (
 )
 from tabscout.runtime import build_session, materialize
 from tabscout.settings import ACCURATE, MODES, SEED, TEST_SIZE
-from tabscout.sources.csv_files import read_csv
+from tabscout.sources.csv_files import CsvFile
 from tabscout.sources.store import Store
 from tabscout.streaming import jobs as streams
 
@@ -117,15 +117,17 @@ def _train(options: argparse.Namespace) -> None:
 def _recommend(options: argparse.Namespace) -> None:
     """Print the three most promising learners for a table as JSON."""
     recommender = recommending.saved_recommender(_session(), options.archive, options.model_dir)
-    _print_report(recommending.recommend_table(_read(options), recommender, options.target, options.mode))
+    table, target = _read(options)
+    _print_report(recommending.recommend_table(table, recommender, target, options.mode))
 
 
 def _analyze(options: argparse.Namespace) -> None:
     """Audit a table, recommend learners, check them on a holdout split, and write and print the report."""
     spark = _session()
     recommender = analysis.recommender_if_any(spark, options.archive, options.model_dir)
-    settings = (options.target, options.analysis_mode, options.test_size, options.seed, options.table)
-    _print_report(analysis.analyze(_read(options), Store(spark, options.output_dir), recommender, *settings))
+    table, target = _read(options)
+    settings = (target, options.analysis_mode, options.test_size, options.seed, options.table)
+    _print_report(analysis.analyze(table, Store(spark, options.output_dir), recommender, *settings))
 
 
 def _metrics(options: argparse.Namespace) -> None:
@@ -155,13 +157,16 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _read(options: argparse.Namespace) -> DataFrame:
-    """The table at the given path. Text formats are parsed once, because the table is scanned many times."""
+def _read(options: argparse.Namespace) -> tuple[DataFrame, str | None]:
+    """The table at the given path, and its name for the target. Text is parsed once, as it is scanned many times."""
     if options.format == "csv":
-        return read_csv(_session(), options.table, options.target)
+        file = CsvFile.read(_session(), options.table)
+        table = file.table(options.target)
+        return table, options.target and table.columns[file.target_place(options.target)]
     if options.format == "json":
-        return materialize(_session().read.json(options.table, multiLine=options.multi_line, mode="FAILFAST"))
-    return _session().read.load(options.table, options.format)
+        table = materialize(_session().read.json(options.table, multiLine=options.multi_line, mode="FAILFAST"))
+        return table, options.target
+    return _session().read.load(options.table, options.format), options.target
 
 
 def _print_report(report: DataFrame) -> None:

@@ -106,10 +106,11 @@ def agreement(choices: DataFrame, winners: DataFrame) -> DataFrame:
     return both.withColumn("agree", F.col("meta_model") == F.col("benchmark_model"))
 
 
-def outside_gap(results: DataFrame, choices: DataFrame, runs: DataFrame) -> DataFrame:
+def outside_gap(results: DataFrame, choices: DataFrame, runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How far each dataset's recommended model falls behind the best outside search tool.
 
-    ``tools`` lists every tool's best valid score or, if it has none, one of its errors.
+    ``tools`` lists every tool's best valid score or, if it has none, one of its errors. ``by`` names the columns
+    that tell several choices for one dataset apart.
     """
     valid_score = F.when(F.col("error").isNull(), finite("score"))
     failure = F.coalesce(F.min("error"), F.lit("no finite score"))
@@ -126,9 +127,9 @@ def outside_gap(results: DataFrame, choices: DataFrame, runs: DataFrame) -> Data
         F.sort_array(F.collect_list(F.struct("tool", "score", "elapsed_seconds", "error"))).alias("tools"),
     )
     ours = (
-        choices.select("dataset_id", F.col("meta_model").alias("model"))
+        choices.select("dataset_id", *by, F.col("meta_model").alias("model"))
         .join(runs, RUN_KEY, "left")
-        .select("dataset_id", F.col("model").alias("recommended_model"), F.col("score").alias("recommender_score"))
+        .selectExpr("dataset_id", *by, "model AS recommended_model", "score AS recommender_score")
     )
     gap = F.col("best_automl_score") - F.col("recommender_score")
     return outside.join(ours, "dataset_id", "left").withColumn("score_gap", gap)

@@ -1,6 +1,7 @@
 """Sources of a corpus: the dataset repository's tables, or ordinary typed tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +18,13 @@ from tabscout.sources.store import Store
 from tabscout.sources.tables import SCHEMAS, read_table
 
 
-def read_corpus(spark: SparkSession, data_dir: str, with_targets: bool = True) -> Corpus:
-    """All datasets of the repository. The catalog is read only if their targets are wanted."""
+def read_corpus(
+    spark: SparkSession, data_dir: str, with_targets: bool = True, loaded_before: datetime | None = None
+) -> Corpus:
+    """All datasets of the repository, as they are or were at some time. The catalog is read only for their targets."""
     columns, rows = (read_table(spark, data_dir, name) for name in ("dataset_columns", "dataset_rows"))
+    if loaded_before:
+        rows = rows.where(F.col("loaded_at") < loaded_before)
     if not with_targets:
         return Corpus(columns.withColumn("is_target", F.lit(False)), unzip_cells(rows), columns.count())
     marked = mark_catalog_targets(columns, read_table(spark, data_dir, "dataset_catalog"))

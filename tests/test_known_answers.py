@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tabscout.operators.meta_features import describe
-from tabscout.plans import archive, cleaning, quality, scoring, training
+from tabscout.plans import archive, cleaning, features, quality, scoring, training
 from tabscout.sources.datasets import tables_as_corpus
 from tests.support import NAN, at, records, write_table
 
@@ -64,6 +64,70 @@ def test_cv_scores_weigh_folds_equally(spark, tmp_path):
     ]
 
 
+def write_predictions(folder, task: str, pairs: dict[str, list[tuple]]) -> None:
+    write_table(folder, "meta_records", [{"dataset_id": 1, "task_type": task}])
+    rows = [(1, model, no, 0, *pair) for model, own in pairs.items() for no, pair in enumerate(own)]
+    write_table(folder, "fold_predictions", rows + rows[:1])
+
+
+def test_classification_metrics(spark, tmp_path):
+    numbers = [("1", "1.0"), ("1", "1"), ("1", "2"), ("2", "2.0"), ("2", None)]
+    texts = [("1", "1.0"), ("a", "a"), ("a", "A")]
+    write_predictions(tmp_path, "classification", {"numbers": numbers, "texts": texts})
+    assert sorted(scoring.classification_metrics(spark, str(tmp_path)).collect()) == [
+        (1, "numbers", 4, True, 3 / 4, pytest.approx(3 / 4 * 4 / 5 + 1 / 4 * 2 / 3)),
+        (1, "texts", 3, False, 1 / 3, pytest.approx(2 / 3 * 2 / 3)),
+    ]
+
+
+def test_regression_metrics(spark, tmp_path):
+    pairs = {"exact": [("2", "2"), ("2", "2e0")], "off": [("0", "1"), ("4", "11"), ("9", "nan")], "once": [("1", "4")]}
+    write_predictions(tmp_path, "regression", pairs)
+    assert sorted(scoring.regression_metrics(spark, str(tmp_path)).collect()) == [
+        (1, "exact", 2, 0.0, 0.0, 1.0, 1.0),
+        (1, "off", 2, 25.0, 5.0, 1 - 25 / 4, 1 / 6),
+        (1, "once", 1, 9.0, 3.0, None, 1 / 4),
+    ]
+
+
+def test_ranking_rows(spark, tmp_path):
+    write_archive(tmp_path, {}, [(1, "a", 0.625), (1, "b", 0.875), (2, "a", -2.0), (2, "b", -8.0)])
+    tasks = {1: "classification", 2: "regression"}
+    write_table(tmp_path, "meta_records", [{"dataset_id": no, "task_type": task} for no, task in tasks.items()])
+    rows = sorted(archive.ranking_rows(spark, str(tmp_path)).collect())
+    # 12.5 and 17.5 round to even. Every run takes 1 s and 0.5 s, which costs ln(4.5) = 1.504 grades in the fast mode.
+    assert [row.relevance for row in rows] == [12, 18, 11, 16, 0, 0, 0, 0]
+    assert [row.train_label for row in rows] == [12, 18, 11, 16, 20, 5, 18, 3]
+    assert {(row.model, *row[5:9]) for row in rows} == {("a", 0, -0.6875, 1.0, 0.5), ("b", 1, -3.5625, 1.0, 0.5)}
+
+
+def test_iqr_outliers(spark, tmp_path):
+    values = [-5.0, -4.0, 2.0, 3.0, 4.0, 5.0, 6.0, 12.0, 12.5, NAN]
+    write_corpus(tmp_path, {1: ("spread", 10.0, "y", [(x, "a") for x in values]), 2: ("void", 1.0, "y", [(None, "a")])})
+    # The fences are at -4 and 12.
+    found = quality.iqr_outliers(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(1, 0, 2.0, 6.0, 2, 20.0), (2, 0, None, None, 0, 0.0)]
+
+
+def test_impute_missing_cells(spark, tmp_path):
+    gappy = [(1.0, "b"), (2.0, "B"), (4.0, "b"), (9.0, "B"), (NAN, None)]
+    write_corpus(tmp_path, {1: ("no target", 5.0, None, gappy), 2: ("void", 1.0, "y", [(None, None)])})
+    assert sorted(cleaning.impute_missing_cells(spark, str(tmp_path)).collect()) == [
+        (4, 0, 1, 4.0, 3.0, None),
+        (4, 1, 1, None, None, "B"),
+        (5, 0, 2, 0.0, 0.0, None),
+    ]
+
+
+def test_model_matrix_scaled(spark, tmp_path):
+    rows = [(0, 1.0, "day", "a"), (1, 5.0, "Day", "b"), (2, 9.0, "night", None), (3, None, None, None)]
+    write_table(tmp_path, "machine_checks", [dict(zip(("row_id", "load_kw", "shift", "label"), row)) for row in rows])
+    assert sorted(features.model_matrix_scaled(spark, str(tmp_path)).collect()) == [
+        *[(0, 0, "load_kw", -1.0), (0, 2, "shift_day", 1.0), (1, 0, "load_kw", 1.0), (1, 1, "shift_Day", 1.0)],
+        *[(2, 0, "load_kw", 3.0), (3, 0, "load_kw", 0.0), (3, 1, "shift_Day", 1.0)],
+    ]
+
+
 def test_candidate_rows_are_filled_and_scaled_by_the_runs(spark, tmp_path):
     write_archive(tmp_path, {1: 10.0, 2: 40.0, 3: None}, [(1, "a", 0.9), (1, "b", 0.2), (2, "a", 0.7)])
     rows = sorted(archive.candidate_rows(spark, str(tmp_path)).collect())

@@ -10,12 +10,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabscout.learners.explanation import explain
+from tabscout.learners.models import Models
 from tabscout.learners.recommender import RANKING_FEATURES, Recommender, held_out_quality, out_of_fold_scores
-from tabscout.learners.stages import ArrayModel
+from tabscout.learners.stages import SetModel
+from tabscout.learners.trees import LEAF, SHARDS
 from tabscout.operators.ranking import ranking_quality
+from tabscout.operators.records import frame_of
 from tabscout.plans import archive_sql, profiling, recommending, training
 from tabscout.plans.archive import meta_dataset_export, read_archive
 from tabscout.runtime import materialize
+from tabscout.sources.csv_files import read_csv
 from tabscout.sources.store import Store
 from tabscout.sources.tables import read_table
 from tests.support import at, read_input, run_sql, to_pandas, write_table
@@ -166,6 +170,46 @@ def test_recommend_csv_reads_quoted_breaks_and_repeated_names(spark, recommender
     assert len(report.top_3) == 3
 
 
+@pytest.mark.parametrize("prefix", ["", "R"])
+def test_a_csv_column_named_row_id_is_a_feature(spark, recommender, tmp_path, prefix):
+    path = tmp_path / "table.csv"
+    path.write_text("row_id,x,y\n" + "".join(f"{prefix}{no},{no % 3},{no * no}\n" for no in range(8)))
+    described = recommending.recommend_csv(spark, str(path), recommender, "y").first().meta_features
+    assert (described.n_features, described.n_categorical) == (2, len(prefix))
+    assert read_csv(spark, str(path)).columns == ["row_id.1", "x", "y"]
+
+
+def test_reports_show_the_gap_to_outside_tools(spark, medium_dir, model_dir, recommender, tmp_path):
+    found = to_pandas(recommending.recommend_with_outside_gap(spark, medium_dir, tmp_path, model_dir))
+    picks = to_pandas(recommender.recommend(read_table(spark, medium_dir, "meta_records")).where("rank = 1"))
+    outside = run_sql(archive_sql.AUTOML_GAP_REPORT, medium_dir).to_pandas().iloc[:, :5]
+    log = read_input(medium_dir, "model_runs").sort_values(["finished_at", "run_id"])
+    scores = log.drop_duplicates(["dataset_id", "model"], keep="last").query("not skipped")
+    expected = picks.drop(columns="score").merge(outside, how="left").merge(scores, how="left")
+    expected = expected.assign(best_model=expected.model, compared=expected.n_tools.notna())
+    expected["recommender_score"] = expected.score.where(expected.compared)
+    expected["score_gap"] = expected.best_automl_score - expected.recommender_score
+    found, expected = (own[found.columns].set_index(["dataset_id", "mode"]).sort_index() for own in (found, expected))
+    pd.testing.assert_frame_equal(found, expected, check_dtype=False)
+    written = [json.loads(line) for (line,) in Store(spark, tmp_path).read("recommendations", "text").collect()]
+    report = next(own for own in written if own["comparison"])
+    assert len(report["comparison"]["tools"]) == report["comparison"]["n_tools"] and len(report["meta_features"]) == 16
+    assert_evaluated(report["recommender_metrics"])
+
+
+def test_a_table_is_compared_with_outside_tools_unless_that_fails(spark, recommender):
+    table = spark.range(30).selectExpr("id % 7 AS x", "id * id AS y")
+    results = [("one", -3.0, 1.0, None), ("other", -1.0, 2.0, "made up for the test")]
+    outside = spark.createDataFrame(results, "tool string, score double, elapsed_seconds double, error string")
+    scores = spark.createDataFrame([(offer["model"], -5.0) for offer in recommender.offers], "model string, score double")
+    report = recommending.recommend_table(table, recommender, "y", "fast", outside, scores)
+    comparison = report.first().comparison
+    assert (comparison.n_failed_tools, comparison.best_tool, comparison.score_gap) == (1, "one", 2.0)
+    bare = report.drop("comparison").withColumn("dataset_id", F.lit(0))
+    delivered = recommending.with_comparisons(bare, lambda: (outside.drop("tool"), scores)).first()
+    assert delivered.comparison is None and len(delivered.top_3) == 3
+
+
 def test_empty_tables_and_unknown_targets_are_rejected(spark, recommender):
     with pytest.raises(ValueError, match="empty"):
         recommending.recommend_table(spark.range(0), recommender)
@@ -186,15 +230,11 @@ def test_contributions_add_up_to_the_score(spark, odd_dir, model_dir, recommende
 
 def test_an_additive_ranker_is_explained_exactly(spark, odd_dir, recommender):
     stumps = {
-        "roots": np.array([0, 1]),
-        "feature": np.array([0, 16]),
-        "threshold": np.array([-0.3, 3.5]),
-        "child": np.full(4, -1),
-        "value": np.array([1.0, 0.0, 0.0, 2.0]),
-        "n_classes": np.array(0),
-        "target": np.array([0.0, 1.0]),
+        **{"set_id": 0, "part": 0, "tier": 0, "n_classes": 0, "n_numbers": 20, "n_roots": 2, "onward": []},
+        **{"column": [0, 16, 0, 0, 0, 0], "threshold": [-0.3, 3.5, 0, 0, 0, 0], "child": [2, 4, *[LEAF] * 4]},
+        **{"gain": [0.0] * 6, "leaf": [2, 3, 4, 5], "label": [0] * 4, "share": [1.0, 0.0, 0.0, 2.0]},
     }
-    rankers = {"accurate": ArrayModel.of("boosting", 0, stumps)}
+    rankers = {"accurate": SetModel.of(Models("boosting", frame_of(spark, [stumps], SHARDS)), 0, 0)}
     background = np.array(recommender.background)
     additive = Recommender(recommender.offers, recommender.encoding, rankers, recommender.background)
     described = read_table(spark, odd_dir, "meta_records").limit(1).withColumn("meta_n_samples", F.lit(1e12))
