@@ -29,7 +29,7 @@ def softmax(margins: np.ndarray, axis: int) -> np.ndarray:
 
 
 def compact(keys: np.ndarray, bound: int) -> tuple[np.ndarray | None, np.ndarray]:
-    """Keys below ``bound`` as indices to count by. Sparse ones are renumbered, and then their distinct values come too."""
+    """Keys below ``bound`` as indices to count by. Sparse ones are renumbered, and follow their distinct values."""
     return np.unique(keys, return_inverse=True) if bound > 32 * len(keys) else (None, keys)
 
 

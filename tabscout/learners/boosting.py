@@ -9,7 +9,7 @@ nothing to add up between its levels, and runs through the same steps inside its
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -32,16 +32,19 @@ LEAF_PENALTY = 1.0
 MIN_GAIN = 1e-6
 # The blocks' margins are stored anew after so many rounds. In between, each pass adds the latest trees again.
 ROUNDS_PER_CHECKPOINT = 4
-# The histograms of up to so many tasks go straight to their nodes, without being added up by slot on the way.
-TASKS_PER_MERGE = 64
+# Scanning up to so many blocks is quicker than a further stage. They count both children of a split, so that no
+# histogram has to be stored, and send their sums straight to their nodes. The trees are the same.
+FEW_BLOCKS = 32
 MODELS = f"{trees.SHARDS}, cuts array<array<double>>"
 
-_STATE = "set_id bigint, row_id array<bigint>, group array<bigint>, y array<double>, places binary, margins array<double>"
+_STATE = """set_id bigint, row_id array<bigint>, group array<bigint>, y array<double>, places binary,
+    margins array<double>"""
+_NODE = ("set_id", "node")
 _SUMS = ("n_rows", "gradient", "hessian")
 _CELLS = "set_id bigint, node int, slot int, " + ", ".join(f"{name} double" for name in _SUMS)
 _CHOICE = ("node", "split", "gain", "sides")
-_LEVEL = """set_id bigint, node int, split int, gain double, sides array<double>,
-    slot array<int>, n_rows array<double>, gradient array<double>, hessian array<double>"""
+_SPLITS = "set_id bigint, node int, split int, gain double, sides array<double>"
+_HISTOGRAM = "slot array<int>, " + ", ".join(f"{name} array<double>" for name in _SUMS)
 
 
 class Settings(NamedTuple):
@@ -70,24 +73,13 @@ def fit(blocks: Blocks, ledger: Ledger, **params: float) -> DataFrame:
         return _Booster.of(row, facts[row["set_id"]], settings, ranks)
 
     if blocks.most > 1:
-        boosters = {row["set_id"]: booster(row) for row in records(bins.toArrow())}
+        prepare = ledger.charged(lambda row: [booster(row)])
+        boosters = {own.set_id: own for row in records(bins.toArrow()) for own in prepare(row)}
         return frame_of(blocks.table.sparkSession, _fit_across_blocks(blocks, boosters, settings, ledger), MODELS)
 
-    def fit_block(block: Record) -> Iterator[Record]:
-        own, check_time, rounds = booster(block), ledger.timer(), []
-        rows = _Rows(own, own.binned(block))
-        for number in range(settings.rounds):
-            check_time()
-            rounds.append(current := own.new_round(number))
-            rows.start(current)
-            while len(current.open):
-                current.grow(settings, *own.best_splits(current, *rows.histograms(current, current.open)))
-                rows.descend(current.splits[-1])
-            rows.margins += current.value.take(rows.node)
-        yield own.model(rounds)
-
+    fit_block = ledger.charged(lambda block: _fit_block(booster(block), block, ledger.timer()))
     binned = with_bins(blocks, bins, "set_id", sum(own.n_numbers for own in facts.values()))
-    return map_records(binned.repartitionById(blocks.n_tasks, "task"), ledger.charged(fit_block), MODELS)
+    return map_records(binned.repartitionById(blocks.n_tasks, "task"), fit_block, MODELS)
 
 
 def score(model: Record, x: np.ndarray) -> np.ndarray:
@@ -96,53 +88,70 @@ def score(model: Record, x: np.ndarray) -> np.ndarray:
     return softmax(margins, axis=1) if model["n_classes"] else margins
 
 
+def _fit_block(booster: "_Booster", block: Record, check_time: Callable[[], None]) -> Iterator[Record]:
+    rows, rounds = _Rows(booster, booster.binned(block)), []
+    for number in range(booster.settings.rounds):
+        check_time()
+        rounds.append(current := booster.new_round(number))
+        rows.start(current)
+        while len(current.open):
+            current.grow(*booster.best_splits(current, *rows.histograms(current, current.open)))
+            rows.descend(current.splits[-1])
+        rows.margins += current.value.take(rows.node)
+    yield booster.model(rounds)
+
+
 def _fit_across_blocks(
     blocks: Blocks, boosters: Mapping[int, "_Booster"], settings: Settings, ledger: Ledger
 ) -> list[Record]:
     shared = blocks.table.sparkSession.sparkContext.broadcast(boosters)
-    check_time, rounds = ledger.timer(len(boosters)), {set_id: [] for set_id in boosters}
+    check_time, subtracts = ledger.timer(len(boosters)), blocks.total > FEW_BLOCKS
 
     def stored(table: DataFrame, change: partial) -> DataFrame:
         return materialize(map_records(table, ledger.charged(change), _STATE))
 
     state, applied = stored(blocks.table, partial(_bin_block, shared)), 0
+    rounds = {set_id: [] for set_id in boosters.keys() - ledger.errors.keys()}
     for number in range(settings.rounds):
         if number - applied == ROUNDS_PER_CHECKPOINT:
             state = stored(state, partial(_catch_up, shared, {key: own[applied:] for key, own in rounds.items()}))
             applied = number
-        for set_id, booster in boosters.items():
-            rounds[set_id].append(booster.new_round(number))
+        for set_id, own in rounds.items():
+            own.append(boosters[set_id].new_round(number))
         level = None
         for depth in range(1, settings.depth + 1):
             check_time()
             if not (growing := {key: own[applied:] for key, own in rounds.items() if len(own[-1].open)}):
                 break
-            level = _next_level(state, level, shared, growing, ledger, blocks.n_tasks)
-            level = materialize(level) if depth < settings.depth else level
-            chosen = sorted(level.select("set_id", *_CHOICE).collect())
+            cells = map_records(state, ledger.charged(partial(_count_block, shared, growing, subtracts)), _CELLS)
+            cells = _with_siblings(cells, level, growing) if subtracts else cells.repartition(blocks.n_tasks, *_NODE)
+            level = _chosen_splits(cells, shared, {set_id: own[-1] for set_id, own in growing.items()}, subtracts)
+            level = materialize(level) if subtracts and depth < settings.depth else level
+            chosen = sorted((level.drop("slot", *_SUMS) if subtracts else level).collect())
             for set_id, own in growing.items():
-                own[-1].grow(settings, *map(np.array, zip(*(row[1:] for row in chosen if row.set_id == set_id))))
+                own[-1].grow(*map(np.array, zip(*(row[1:] for row in chosen if row.set_id == set_id))))
     shared.unpersist()
-    return [booster.model(rounds[set_id]) for set_id, booster in boosters.items()]
+    return [boosters[set_id].model(own) for set_id, own in rounds.items()]
+
+
+def _with_siblings(cells: DataFrame, parents: DataFrame | None, set_ids: Iterable[int]) -> DataFrame:
+    """The cells of the smaller children, and for each sibling its parent's histogram and those cells negated."""
+    if parents is None:
+        return cells
+    signed = (f"sign * {name} AS {name}" for name in _SUMS)
+    cells = cells.selectExpr("*", "explode(array(1, -1)) AS sign")
+    cells = cells.selectExpr("set_id", "node ^ int(sign < 0) AS node", "slot", *signed)
+    parents = parents.where((F.col("gain") > 0) & F.col("set_id").isin(*set_ids))
+    larger_child, histogram = "2 * node + int(sides[0] < sides[3])", f"inline(arrays_zip(slot, {', '.join(_SUMS)}))"
+    return cells.union(parents.selectExpr("set_id", larger_child, histogram))
 
 
-def _next_level(
-    state: DataFrame, parents: DataFrame | None, shared: Broadcast, growing: dict, ledger: Ledger, n_tasks: int
+def _chosen_splits(
+    cells: DataFrame, shared: Broadcast, current: Mapping[int, "_Round"], with_histograms: bool
 ) -> DataFrame:
-    """A row per node of the growing sets' lowest level, with its best split and its histogram."""
-    cells = map_records(state, ledger.charged(partial(_count_block, shared, growing)), _CELLS)
-    if parents is not None:
-        signed = (f"sign * {name} AS {name}" for name in _SUMS)
-        cells = cells.selectExpr("*", "explode(array(1, -1)) AS sign")
-        cells = cells.selectExpr("set_id", "node ^ int(sign < 0) AS node", "slot", *signed)
-        parents = parents.where(f"gain > 0 AND set_id IN ({', '.join(map(str, growing))})")
-        histogram = f"inline(arrays_zip(slot, {', '.join(_SUMS)}))"
-        cells = cells.union(parents.selectExpr("set_id", "2 * node + int(sides[0] < sides[3])", histogram))
-    if n_tasks <= TASKS_PER_MERGE:
-        cells = cells.repartition(n_tasks, "set_id", "node")
-    histograms = cells.groupBy("set_id", "node", "slot").agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
-    current = {set_id: own[-1] for set_id, own in growing.items()}
-    return map_groups(histograms.where("n_rows > 0").groupBy("set_id", "node"), partial(_choose, shared, current), _LEVEL)
+    histograms = cells.groupBy(*_NODE, "slot").sum(*_SUMS)
+    schema = f"{_SPLITS}, {_HISTOGRAM}" if with_histograms else _SPLITS
+    return map_groups(histograms.groupBy(*_NODE), partial(_choose, shared, current), schema)
 
 
 def _bin_block(shared: Broadcast, block: Record) -> Iterator[Record]:
@@ -153,17 +162,20 @@ def _catch_up(shared: Broadcast, finished: Mapping[int, Sequence["_Round"]], sta
     yield state | {"margins": _Rows(shared.value[state["set_id"]], state, finished[state["set_id"]]).margins.ravel()}
 
 
-def _count_block(shared: Broadcast, growing: Mapping[int, Sequence["_Round"]], state: Record) -> Iterator[Record]:
+def _count_block(
+    shared: Broadcast, growing: Mapping[int, Sequence["_Round"]], only_smaller: bool, state: Record
+) -> Iterator[Record]:
     if state["set_id"] in growing:
         *finished, current = growing[state["set_id"]]
         rows = _Rows(shared.value[state["set_id"]], state, finished)
         rows.start(current)
-        node, slot, sums = rows.histograms(current, current.smaller)
+        node, slot, sums = rows.histograms(current, current.smaller if only_smaller else current.open)
         yield {"set_id": state["set_id"], "node": node, "slot": slot} | dict(zip(_SUMS, sums))
 
 
 def _choose(shared: Broadcast, current: Mapping[int, "_Round"], cells: pa.Table) -> Iterator[Record]:
-    set_ids, node, slot, *sums = (column.to_numpy() for column in cells.sort_by("slot").columns)
+    columns = [column.to_numpy() for column in cells.sort_by("slot").columns]
+    set_ids, node, slot, *sums = (column[columns[-len(_SUMS)] > 0] for column in columns)
     set_id = int(set_ids[0])
     choice = shared.value[set_id].best_splits(current[set_id], node.astype(int), slot.astype(int), np.array(sums))
     yield {"set_id": set_id, "slot": slot} | dict(zip(_SUMS, sums)) | dict(zip(_CHOICE, choice))
@@ -180,13 +192,14 @@ class _Round:
     ones may yet be split, and the ``smaller`` ones have fewer rows than their siblings.
     """
 
-    def __init__(self, number: int, outputs: int, allowed: np.ndarray, none: int):
-        self.number, self.allowed, self.none = number, allowed, none
+    def __init__(self, settings: Settings, number: int, outputs: int, allowed: np.ndarray, none: int):
+        self.settings, self.number, self.allowed, self.none = settings, number, allowed, none
         self.splits, self.gains, self.value = [], [], np.zeros(outputs)
         self.open = self.smaller = np.arange(outputs)
 
-    def grow(self, settings: Settings, node: np.ndarray, split: np.ndarray, gain: np.ndarray, sides: np.ndarray) -> None:
+    def grow(self, node: np.ndarray, split: np.ndarray, gain: np.ndarray, sides: np.ndarray) -> None:
         """Add a level. ``sides`` has each node's ``_SUMS`` on the left and on the right of its split."""
+        settings = self.settings
         self.splits.append(np.full(len(self.value), self.none))
         self.gains.append(np.zeros(len(self.value)))
         self.splits[-1][node], self.gains[-1][node] = split, gain
@@ -227,7 +240,7 @@ class _Booster:
         # The entry after the last is for unseen categories.
         allowed = np.zeros(n_features + 1, bool)
         allowed[drawn[: math.ceil(self.settings.feature_share * n_features)]] = True
-        return _Round(number, _outputs(self.facts), allowed, self.slots.none)
+        return _Round(self.settings, number, _outputs(self.facts), allowed, self.slots.none)
 
     def best_splits(self, current: _Round, node: np.ndarray, slot: np.ndarray, sums: np.ndarray) -> tuple:
         """The ``_CHOICE`` of each node, from the ``_SUMS`` of its slots in order."""
@@ -244,7 +257,8 @@ class _Booster:
         # All slots after the previous one that has rows split the node alike, so the middle one is taken.
         middle = np.maximum(np.minimum((slot.take(best - 1) + chosen) // 2 + 1, chosen), slots.first.take(chosen))
         right = right.take(best, axis=1) * splits
-        return node.take(best), np.where(splits, middle, slots.none), gain * splits, np.concatenate([total - right, right]).T
+        sides = np.concatenate([total - right, right]).T
+        return node.take(best), np.where(splits, middle, slots.none), gain * splits, sides
 
     def model(self, rounds: Sequence[_Round]) -> Record:
         """The rounds as one shard, whose votes add up to the margins."""

@@ -94,13 +94,19 @@ def fit(problem: Problem, blocks: Blocks, ledger: Ledger) -> DataFrame:
         check_all()
         return keyed_sums(blocks.table, ledger.charged(partial(measure, questions)))
 
+    def guarded(set_id: int) -> Solver[_Question, Record | None]:
+        try:
+            return (yield from _solver(problem, set_id, facts[set_id], drawn[set_id]))
+        except ValueError as error:
+            return ledger.fail([set_id], error)
+
     check_all, drawn = ledger.timer(len(facts)), dict.fromkeys(facts, np.empty(0))
     if problem.with_kernel:
         found = map_records(blocks.table, ledger.charged(landmarks), "set_id bigint, x array<double>")
         found = found.where("size(x) > 0").groupBy("set_id").agg(F.flatten(F.collect_list("x")).alias("x"))
         drawn |= {row["set_id"]: row["x"] for row in records(found.toArrow())}
-    solvers = {set_id: _solver(problem, set_id, own, drawn[set_id]) for set_id, own in facts.items()}
-    return frame_of(blocks.table.sparkSession, solve_together(solvers, answer_all).values(), MODELS)
+    solved = solve_together({set_id: guarded(set_id) for set_id in facts}, answer_all)
+    return frame_of(blocks.table.sparkSession, filter(None, solved.values()), MODELS)
 
 
 def score(model: Record, x: np.ndarray) -> np.ndarray:
@@ -156,7 +162,7 @@ class Design:
 
 
 class _Question(NamedTuple):
-    """Asks for the moments of the rows; with ``weights``, for the slope there; with a ``direction``, for the curvature."""
+    """Asks for the rows' moments, or the slope at some ``weights``, or the curvature there along a ``direction``."""
 
     model: Record
     weights: np.ndarray | None = None
@@ -167,7 +173,8 @@ class _Rows:
     """Answers the solver's questions for one block."""
 
     def __init__(self, block: Record):
-        self.x, self.y, self.weight, self.design = features_of(block), block["y"][:, None], block["weight"][:, None], None
+        self.x, self.y, self.weight = features_of(block), block["y"][:, None], block["weight"][:, None]
+        self.design = None
 
     def answer(self, question: _Question) -> np.ndarray:
         model, weights, direction = question

@@ -2,8 +2,8 @@
 
 Each block keeps the values at ``SUMMARY_POINTS`` evenly spaced ranks, with the rows that each stands for. Aggregations
 merge the summaries of ``BLOCKS_PER_MERGE`` blocks and thin them out again, until one is left per column. Each thinning
-moves a rank by under 1/2048 of the rows, however the values cluster: 0.05% up to a thousand blocks, 0.1% up to a million.
-Unlike with a streaming sketch, the result doesn't depend on the order in which tasks finish.
+moves a rank by under 1/2048 of the rows, however the values cluster: 0.05% up to a thousand blocks, and 0.1% up to a
+million. Unlike with a streaming sketch, the result doesn't depend on the order in which tasks finish.
 """
 
 from collections.abc import Iterator, Sequence
@@ -59,7 +59,7 @@ def find_bins(blocks: Blocks, key: str) -> DataFrame:
 
 
 def with_bins(blocks: Blocks, bins: DataFrame, key: str, n_columns: int) -> DataFrame:
-    """Each block with its key's row of ``bins``. They cover ``n_columns`` in all, and are broadcast if those are few."""
+    """Each block with its key's row of ``bins``. Those are broadcast if they cover few ``n_columns`` in all."""
     own = bins.drop(*set(blocks.table.columns) - {key})
     if n_columns * BINS * 8 <= skew.MAX_BROADCAST_BYTES:
         return blocks.table.join(F.broadcast(own), key)

@@ -11,7 +11,7 @@ Each top and each finished batch of subtrees is one shard of the node table. Sco
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 from itertools import accumulate, batched, count
 
@@ -70,7 +70,8 @@ def fit(
     def rule(facts: Facts) -> Rule:
         tries = math.ceil(math.sqrt(facts.n_features) if facts.n_classes else facts.n_features / 3)
         node_rows = max(1, min(NODE_ROWS, NODE_CELLS // facts.n_columns))
-        return Rule(facts, depth, facts.n_features if plain else tries, random_cuts, not (plain or random_cuts), node_rows)
+        bootstrap = not (plain or random_cuts)
+        return Rule(facts, depth, facts.n_features if plain else tries, random_cuts, bootstrap, node_rows)
 
     ship_package(sets.spark)
     sets, rules = sets.weighted(balanced), {set_id: rule(facts) for set_id, facts in sets.facts.items()}
@@ -79,9 +80,9 @@ def fit(
             yield list(own), partial(grow, sets.only(own), own, trees, ledger)
 
 
-def score(shards: DataFrame, rows: DataFrame, charged: Kernel) -> DataFrame:
+def score(shards: DataFrame, rows: DataFrame, charged: Callable[[Kernel], Kernel]) -> DataFrame:
     """The mean vote of each row's trees. Rows meet the shards part by part, so no task holds a whole forest."""
-    roots = materialize(shards.groupBy("tier", "set_id", F.when(F.col("tier") == 0, F.col("part")).alias("part")).count())
+    roots = materialize(shards.selectExpr("tier", "set_id", "if(tier = 0, part, NULL) AS part").distinct())
     n_roots, last_tier = roots.agg(F.count("*"), F.coalesce(F.max("tier"), F.lit(0))).first()
     asking = sized_join(rows, roots.where("tier = 0").select("set_id", "part"), ["set_id"], n_roots * ROW_BYTES)
     ballots = []
@@ -149,7 +150,8 @@ def _tiers(entries: DataFrame, rules: Mapping[int, Rule], ledger: Ledger) -> Ite
         if not n_parts:
             return
         blocks = Blocks.pack(large, facts, n_blocks, most, spark.sparkContext.defaultParallelism)
-        beside = partial(with_bins, blocks, key="part", n_columns=n_parts * max(own.n_columns for own in facts.values()))
+        widest = max(own.n_columns for own in facts.values())
+        beside = partial(with_bins, blocks, key="part", n_columns=n_parts * widest)
         roots = blocks.table.select("set_id", "part", "path", "depth", "n_rows").distinct()
         roots = roots.join(find_bins(blocks, "part").hint("merge"), "part")
         tops = materialize(map_records(roots, partial(_sprout, rules, tier), _TOPS))
@@ -158,11 +160,12 @@ def _tiers(entries: DataFrame, rules: Mapping[int, Rule], ledger: Ledger) -> Ite
             sums = (F.sum(name).alias(name) for name in ("n_rows", "weight", "total"))
             histograms = cells.groupBy("part", "node", "slot", "label").agg(*sums)
             sides = (side.repartition(min(4 * n_parts, task_count(spark)), "part") for side in (tops, histograms))
-            tops = materialize(map_cogroups(*(side.groupBy("part") for side in sides), partial(_advance, rules), _TOPS))
+            groups = [side.groupBy("part") for side in sides]
+            tops = materialize(map_cogroups(*groups, partial(_advance, rules, ledger), _TOPS))
             if tops.where(F.array_contains("child", _OPEN)).isEmpty():
                 break
-        is_open = F.transform("child", lambda child: F.greatest(child, F.lit(ONWARD)))
-        yield tops.withColumn("child", is_open).select(finished.columns)
+        closed = F.transform("child", lambda child: F.when(child == _OPEN, ONWARD).otherwise(child))
+        yield tops.withColumn("child", closed).select(finished.columns)
         entries = map_records(beside(tops), ledger.charged(partial(_pass_down, rules)), _ENTRIES)
 
 
@@ -175,7 +178,10 @@ def _part_ids(set_id: int, paths: np.ndarray) -> np.ndarray:
     return (mixed(paths, set_id) >> 3).astype(int) + 2**61
 
 
-def _entries(block: Record, rule: Rule, row: np.ndarray, path: np.ndarray, depth: np.ndarray, size: np.ndarray) -> Record:
+def _entries(
+    block: Record, rule: Rule, row: np.ndarray, path: np.ndarray, depth: np.ndarray, size: np.ndarray
+) -> Record:
+    """Some rows of a block as ``_ENTRIES`` of the nodes with these paths, depths and sizes."""
     own = {name: block[name][row] for name in ("row_id", "y", "weight")} | {"x": features_of(block)[row]}
     node = {"path": path, "depth": depth, "n_rows": size, "n_blocks": -(-size // rule.node_rows)}
     return own | node | {"set_id": block["set_id"], "part": _part_ids(block["set_id"], path)}
@@ -215,16 +221,20 @@ def _count_block(rules: Mapping[int, Rule], block: Record) -> Iterator[Record]:
     slots, outputs = Slots.of_bins(block["bins"], facts, edge_cuts=True), max(facts.n_classes, 1)
     row = np.flatnonzero(block["child"][node] == _OPEN)
     y, weight = block["y"][row], block["weight"][row]
-    label, target = (y.astype(int), 0) if facts.n_classes else (0, on_grid((y - block["centre"]) / (block["scale"] or 1)))
+    scaled = on_grid((y - block["centre"]) / (block["scale"] or 1))
+    label, target = (y.astype(int), 0) if facts.n_classes else (0, scaled)
     cells = (slots.places(features_of(block)[row]) + node[row] * slots.none) * outputs + label
     keys, sums = tally(cells, len(block["child"]) * slots.none * outputs, weight, weight * target)
     places = dict(zip(("node", "slot", "label"), np.unravel_index(keys, (len(block["child"]), slots.none, outputs))))
     yield {"part": block["part"]} | places | dict(zip(("n_rows", "weight", "total"), sums))
 
 
-def _advance(rules: Mapping[int, Rule], stored: pa.Table, histograms: pa.Table) -> Iterator[Record]:
+def _advance(rules: Mapping[int, Rule], ledger: Ledger, top: pa.Table, histograms: pa.Table) -> list[Record]:
+    return ledger.charged(partial(_split_open_nodes, rules, histograms))(next(records(top)))
+
+
+def _split_open_nodes(rules: Mapping[int, Rule], histograms: pa.Table, top: Record) -> Iterator[Record]:
     """Split the open nodes of a top. One that these cuts can't split goes on to the next tier for cuts of its own."""
-    (top,) = records(stored)
     rule = rules[top["set_id"]]
     slots, n_classes = Slots.of_bins(top["bins"], rule.facts, edge_cuts=True), rule.facts.n_classes
     nodes = [dict(zip(_NODE_FIELDS, fields)) for fields in zip(*map(top.get, _NODE_FIELDS))]
@@ -266,6 +276,7 @@ def _vote(meeting: Record) -> Iterator[Record]:
         reached, sums, n_votes = map(np.concatenate, zip(*votes(shard, x)))
         total = total + np.column_stack([sums, n_votes])
         row, root = np.nonzero(shard["child"][reached] == ONWARD)
-        yield meeting | {"row_id": row_id[row], "part": shard["onward"][reached[row, root]], "is_vote": False, "x": x[row]}
+        onward = shard["onward"][reached[row, root]]
+        yield meeting | {"row_id": row_id[row], "part": onward, "is_vote": False, "x": x[row]}
     voted = total[:, -1] > 0
     yield meeting | {"row_id": row_id[voted], "part": 0, "is_vote": True, "x": np.asarray_chkfinite(total[voted])}

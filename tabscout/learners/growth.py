@@ -104,16 +104,24 @@ class SmallNode:
         return nodes | leaf_votes(*map(np.concatenate, zip(*settled)), rule.facts.n_classes)
 
     def _best_splits(
-        self, bud: np.ndarray, row: np.ndarray, targets: "_Targets", is_live: np.ndarray, path: np.ndarray, tries: np.ndarray
+        self,
+        bud: np.ndarray,
+        row: np.ndarray,
+        targets: "_Targets",
+        is_live: np.ndarray,
+        path: np.ndarray,
+        tries: np.ndarray,
     ) -> tuple:
         """The buds that can be split, each with its best slot, threshold and gain."""
         (live,) = is_live.take(bud).nonzero()
         own, rows = bud.take(live), row.take(live)
         (drawn,) = self.rule.draws(self.salts.take(rows, axis=1), path.take(own), tries.take(own)).ravel().nonzero()
+        column = drawn // max(len(live), 1)
+        at = drawn - column * len(live)
+        place = self.places.take(column * len(self.y) + rows.take(at))
         # Sorting numbers is far quicker than finding their order, so each cell's entry rides in the last bits.
         bits = len(bud).bit_length()
-        cells = (self.places.take(rows, axis=1).astype(int) << bits) + ((own * self.slots.none << bits) + live)
-        cells = np.sort(cells.take(drawn))
+        cells = np.sort((place.astype(int) << bits) + ((own * self.slots.none << bits) + live).take(at))
         entry = cells & (1 << bits) - 1
         own = bud.take(entry)
         place = (cells >> bits) - own * self.slots.none
@@ -160,7 +168,7 @@ def split_large_node(
 
 
 class _Targets(NamedTuple):
-    """Per cell its ``label``, ``weight`` and ``pull``; per node its ``size``, ``purity`` and ``spread``, 0 if it is pure.
+    """Per cell its ``label``, ``weight`` and ``pull``; per node its ``size``, ``purity`` and ``spread``, 0 if pure.
 
     A pull is the weight times that of the cell's class in its node or, for regression, times its deviation in spreads.
     """
@@ -173,7 +181,9 @@ class _Targets(NamedTuple):
     spread: np.ndarray
 
     @classmethod
-    def of(cls, node: np.ndarray, y: np.ndarray, weight: np.ndarray, n_nodes: int, n_classes: int, copies: int = 1) -> Self:
+    def of(
+        cls, node: np.ndarray, y: np.ndarray, weight: np.ndarray, n_nodes: int, n_classes: int, copies: int = 1
+    ) -> Self:
         """The cells hold each row ``copies`` times."""
         size = np.bincount(node, weight, n_nodes).clip(min=1e-300)
         if n_classes:

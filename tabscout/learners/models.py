@@ -46,7 +46,7 @@ class Models:
 
     @classmethod
     def fit(cls, learner: Learner, sets: TrainingSets, ledger: Ledger | None = None) -> Self:
-        """With a ``ledger``, failures are booked there and raised only if no fit could be run. Without, any is raised."""
+        """Any failure is raised, unless it can be booked in a ``ledger`` and some fit could be run."""
         own, tables = ledger or Ledger(sets.spark), []
         for set_ids, step in _fits(learner, sets.only(key for key, facts in sets.facts.items() if facts.n_rows), own):
             try:
@@ -95,7 +95,7 @@ def likeliest(scores: Column) -> Column:
 def describe_settings(learner: Learner) -> str:
     """What is really trained for this learner, approximations included."""
     depth = f"depth up to {learner.params['depth']}" if "depth" in learner.params else "any depth"
-    limits = f"every cut in nodes of up to {forest.NODE_ROWS} rows and {BINS} bins above, {depth}, leaves down to one row"
+    limits = f"every cut in nodes of up to {forest.NODE_ROWS} rows, else {BINS} bins, {depth}, leaves down to one row"
     method = {
         "boosting": f"second-order boosting on {BINS} bins per number, cut at the quantiles of all rows",
         "kernel_svm": f"RBF kernel through about {convex.LANDMARKS} landmarks, the loss squared, solved to convergence",

@@ -7,7 +7,7 @@ category, without ever storing the zeros. They pack the rows into *blocks* of bo
 
 import math
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, batched
 from typing import NamedTuple, Self
@@ -39,7 +39,7 @@ class Facts(NamedTuple):
     n_rows: int
     n_classes: int
     n_numbers: int
-    categories: tuple[int, ...] = ()
+    categories: Sequence[int] = ()
     seed: int = SEED
 
     @property
@@ -106,13 +106,14 @@ class TrainingSets:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored ``table`` with a row per ``block``. No key has more than ``most`` of them.
+    """A stored ``table`` with a row per ``block``. There are up to ``total``, and up to ``most`` for one key.
 
     A block has arrays of its rows' columns, in the order of their ids, and whatever else is equal in all of them.
     """
 
     table: DataFrame
     facts: Mapping[int, Facts]
+    total: int
     most: int
     n_tasks: int
 
@@ -131,7 +132,7 @@ class Blocks:
 
         groups = rows.repartitionById(n_tasks, "task").groupBy("task", "block")
         table = map_groups(groups, pack, ", ".join(f"`{name}` {kinds[name]}" for name in rows.columns))
-        return cls(materialize(table), facts, most, n_tasks)
+        return cls(materialize(table), facts, total, most, n_tasks)
 
 
 def packed_rows(rows: pa.Table) -> Record:

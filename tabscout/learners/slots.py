@@ -28,7 +28,8 @@ class Slots:
         self.last = np.where(self.is_category, slot, self.starts[self.column + 1] - 1)
         self.threshold = self.between(slot - 1, slot)
         code = np.where(self.is_category, self.low, 0).astype(int)
-        self.feature = np.where(code < 0, -1, np.cumsum([0, *[1] * self.n_numbers, *facts.categories])[self.column] + code)
+        first_features = np.cumsum([0, *[1] * self.n_numbers, *facts.categories])
+        self.feature = np.where(code < 0, -1, first_features[self.column] + code)
 
     @classmethod
     def of_bins(cls, bins: Sequence[Mapping] | None, facts: Facts, edge_cuts: bool) -> Self:
@@ -62,7 +63,7 @@ class Slots:
         return np.min_scalar_type(self.none)
 
     def between(self, below: np.ndarray, slot: np.ndarray) -> np.ndarray:
-        """The thresholds of these slots if they lie halfway from an earlier one. A category's is just under its code."""
+        """Thresholds for these slots, halfway from the ones ``below``. A category's is just under its code."""
         lower, upper = self.high[below], self.low[slot]
         halfway = lower / 2 + upper / 2
         return np.where(self.is_category[slot], upper - 0.5, np.where(halfway < upper, halfway, lower))

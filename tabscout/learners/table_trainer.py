@@ -38,7 +38,7 @@ def target_value(table: DataFrame, target: str, task: str) -> Column:
 
 @dataclass(frozen=True)
 class TableTrainer:
-    """Labelled rows with what all learners share: the vocabulary of the classes, if any, and an encoding per scaling."""
+    """Labelled rows with what all learners share: the vocabulary of any classes, and an encoding per scaling."""
 
     rows: DataFrame
     n_rows: int

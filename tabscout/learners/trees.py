@@ -29,7 +29,7 @@ def nodes(shards: DataFrame) -> DataFrame:
 
 
 def importances(shards: DataFrame) -> DataFrame:
-    """Each feature's share of the total gain of its set's splits. A feature is a ``column`` and a category's ``code``."""
+    """Each feature's share of the gain of its set's splits. A feature is a ``column`` and a category's ``code``."""
     code = F.when(F.col("column") >= F.col("n_numbers"), F.ceil("threshold").cast("int")).otherwise(0).alias("code")
     gains = nodes(shards).where("child >= 0").groupBy("set_id", "column", code).agg(F.sum("gain").alias("gain"))
     share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("set_id")))

@@ -115,7 +115,8 @@ class Encoding(VocabularyStage):
         places = [(no, own.name, first, len(listed) + at) for at, ((no, own), first) in enumerate(zip(used, firsts))]
         places = literal_frame(numbers.sparkSession, places, "col_no int, name string, first int, column int")
         indicators = self.table.join(F.broadcast(places), "col_no")
-        return numbers.union(indicators.selectExpr("first + code", "column", "code", "name || '_' || value", "0D", "1D"))
+        indicators = indicators.selectExpr("first + code", "column", "code", "name || '_' || value", "0D", "1D")
+        return numbers.union(indicators)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = [f"_code{no}" for no in range(len(self.categories))]

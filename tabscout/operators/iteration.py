@@ -34,7 +34,9 @@ def solve_together[Q, T](
     return solutions
 
 
-def keyed_sums(table: DataFrame, measure: Callable[[Record], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+def keyed_sums(
+    table: DataFrame, measure: Callable[[Record], Iterable[tuple[int, np.ndarray]]]
+) -> dict[int, np.ndarray]:
     """Add up the vectors that ``measure`` yields for each key: inside tasks first, and then chunk by chunk."""
 
     def partial_sums(rows: Iterator[Record]) -> Iterator[Record]:

@@ -59,7 +59,8 @@ def nearest_neighbours(
     points = points.select(*_QUERY, "x", "label", "n_numbers")
     # Of identical points only the first k can ever be chosen, and without the others every cell can be cut.
     points, n_levels = _place(first_rows(points, ["set_id", F.xxhash64("x"), F.hash("x")], ["row_id"], k))
-    contents = points.selectExpr("cell", "n_numbers", "row_id AS id", "x", "cast(NULL AS array<double>) AS high", "label")
+    no_box = "cast(NULL AS array<double>) AS high"
+    contents = points.selectExpr("cell", "n_numbers", "row_id AS id", "x", no_box, "label")
     boxes = _boxes(points, n_levels) if n_levels else None
     contents = contents.union(boxes) if n_levels else contents
     waiting = queries.selectExpr(

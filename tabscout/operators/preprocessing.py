@@ -46,7 +46,7 @@ class Prepared:
         return found.select(names[F.col("col_no")], "code", "value").toDF("column", "slot", "category")
 
     def with_indicators(self) -> DataFrame:
-        """The rows with the 0/1 columns ``<column>_<slot>``, or the vector ``<column>_indicators``, for each categorical.
+        """The rows with each categorical as 0/1 columns ``<column>_<slot>``, or as a vector ``<column>_indicators``.
 
         Names carry the slot and not the category, because Spark can't tell 'day' from 'Day' in a name.
         """

@@ -4,6 +4,7 @@ A kernel sees a row as a *record*, a dict in which lists of numbers are NumPy ar
 may stand for many rows: a column takes a vector, a list column takes a matrix, and single values are repeated.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain
@@ -11,13 +12,16 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabscout.operators.skew import SALT, HotKeys
 from tabscout.runtime import ship_package, task_count
 
-ROWS_PER_PIECE = 20_000
+ROWS_PER_PIECE = 2**16
+# So many of the largest keys are cut into pieces, which leaves no other with more than that share of the rows.
+MAX_SHARED_KEYS = 50_000
 
 type Record = dict
 type Kernel[T] = Callable[[T], Iterable[Record]]
@@ -80,14 +84,17 @@ def meet(rows: DataFrame, parts: DataFrame, key: str, kernel: Kernel[Record], dd
     The parts of a key must be of bounded size. A key with very many rows is shared out, with a copy of its parts each.
     """
     ship_package(rows.sparkSession)
-    hot = HotKeys.find(rows, key, ROWS_PER_PIECE)
+    tasks = task_count(rows.sparkSession)
+    crowded = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_PIECE).orderBy(F.desc("count"))
+    largest = crowded.take(max(MAX_SHARED_KEYS, 2 * tasks))
+    hot = HotKeys(key, {value: math.ceil(count / ROWS_PER_PIECE) for value, count in largest})
 
     def run(own: pa.Table, known: pa.Table) -> Iterable[Record]:
         return kernel({"set_id": own["set_id"][0].as_py(), "rows": own, "parts": known}) if own and known else ()
 
     # The work is far larger than the bytes suggest, so the number of tasks is fixed and not left to adapt.
     sides = hot.salted(rows.toDF(*rows.columns), "row_id"), hot.replicated(parts)
-    groups = [side.repartition(task_count(rows.sparkSession), key, SALT).groupBy(key, SALT) for side in sides]
+    groups = [side.repartition(tasks, key, SALT).groupBy(key, SALT) for side in sides]
     return map_cogroups(*groups, run, ddl)
 
 

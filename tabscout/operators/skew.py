@@ -78,7 +78,7 @@ class HotKeys:
 
 
 def sized_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], n_bytes: int, how: str = "inner") -> DataFrame:
-    """Join with a lookup of at most ``n_bytes``: broadcast if that is little, else shuffled with its hot keys salted."""
+    """Join with a lookup of at most ``n_bytes``: broadcast if that is little, else shuffled with hot keys salted."""
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     rows = rows.withColumns({"_key": F.xxhash64(*on), "_spread": F.spark_partition_id()})

@@ -30,7 +30,8 @@ def run_changes(log: DataFrame, tasks: DataFrame) -> DataFrame:
     ship_package(log.sparkSession)
     arriving = runs.with_clean_score(log).withColumn("finished_at", F.unix_micros("finished_at"))
     arriving = arriving.select("dataset_id", *_RUN)
-    datasets = arriving.mapInPandas(_latest, arriving.schema).join(tasks, "dataset_id").groupBy("dataset_id", "task_type")
+    arriving = arriving.mapInPandas(_latest, arriving.schema)
+    datasets = arriving.join(tasks, "dataset_id").groupBy("dataset_id", "task_type")
     schemas = f"task_type string, sign int, {_RUN_TYPES}", f"runs array<struct<{_RUN_TYPES}>>"
     return datasets.applyInPandasWithState(_replace, *schemas, "update", GroupStateTimeout.NoTimeout)
 
@@ -75,5 +76,6 @@ def _replace(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
             after[run[0]] = run
     if changed := [model for model, run in after.items() if run is not before.get(model)]:
         state.update((list(after.values()),))
-        signed = [(sign, side[model]) for sign, side in ((-1, before), (1, after)) for model in changed if model in side]
+        signed = [(-1, before[model]) for model in changed if model in before]
+        signed += [(1, after[model]) for model in changed]
         yield pd.DataFrame([(key[1], sign, *run) for sign, run in signed], columns=["task_type", "sign", *_RUN])

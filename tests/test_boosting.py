@@ -37,13 +37,13 @@ def test_boosting_matches_a_plain_sequential_booster(spark, monkeypatch, block_r
     assert fitted_scores(spark, learner, [Case(x, y)])[0][:, 0] == pytest.approx(expected, abs=1e-5)
 
 
-def test_many_blocks_give_the_same_trees_and_all_sets_share_their_jobs(spark, monkeypatch):
+def test_sibling_subtraction_gives_the_same_trees_and_all_sets_share_their_jobs(spark, monkeypatch):
     coded = np.column_stack([X, np.arange(900) % 5 - 1])
     cases = [Case(coded[: 900 - 100 * n], y[: 900 - 100 * n], n, (4,)) for n, y in TARGETS.items()]
     training = as_sets(spark, [*cases, Case(np.ones((300, 1)), RADIUS[:300]), Case(X[:40], TARGETS[3][:40], 3)])
     from_one_block = sorted(Models.fit(BRIEF, training).table.collect())
     monkeypatch.setattr(sets, "BLOCK_ROWS", 200)
-    monkeypatch.setattr("tabscout.learners.boosting.TASKS_PER_MERGE", 1)
+    monkeypatch.setattr("tabscout.learners.boosting.FEW_BLOCKS", 1)
     models, n_jobs = counting_jobs(spark, lambda: Models.fit(BRIEF, training))
     assert any(from_one_block[0].gain) and sorted(models.table.collect()) == from_one_block
     assert n_jobs < 4 * 5 * 3 + 25 and not spark.sparkContext._jsc.getPersistentRDDs()
@@ -71,7 +71,8 @@ def test_cuts_keep_their_ranks_through_every_tier_of_merging(spark, monkeypatch)
     monkeypatch.setattr(cuts, "BLOCKS_PER_MERGE", 3)
     random = np.random.default_rng(0)
     noise, is_rare = random.normal(size=60_000), random.random(60_000) < 0.1
-    x = np.column_stack([np.where(is_rare, 50 * noise, 1e9 + noise / 1e3), np.exp(20 * noise), is_rare * noise, noise.round(1)])
+    clustered = np.where(is_rare, 50 * noise, 1e9 + noise / 1e3)
+    x = np.column_stack([clustered, np.exp(20 * noise), is_rare * noise, noise.round(1)])
     (blocks,) = as_sets(spark, [Case(x, noise)]).in_blocks(lambda facts: 1)
     *many, few = cuts.find_bins(blocks, "set_id").first().bins
     assert few.exact and few.values == list(np.unique(x[:, -1]))

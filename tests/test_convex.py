@@ -33,10 +33,13 @@ def test_the_svm_gradient_vanishes_also_with_a_thousand_classes(spark):
     models = Models.fit(learners_for(3)["kernel_svm"], as_sets(spark, cases))
     for case, model in zip(cases, sorted(models.table.collect()), strict=True):
         weights = np.reshape(model.weights, (-1, max(case.n_classes, 1)))
-        assert model.gradient <= 1e-3 and svm_gradient(model, case, weights) < 1e-3 * svm_gradient(model, case, 0 * weights)
+        assert model.gradient <= 1e-3
+        assert svm_gradient(model, case, weights) < 1e-3 * svm_gradient(model, case, 0 * weights)
 
 
-@pytest.mark.parametrize(("n_classes", "name"), [(3, "logistic_regression"), (0, "elastic_net"), (0, "linear_regression")])
+@pytest.mark.parametrize(
+    ("n_classes", "name"), [(3, "logistic_regression"), (0, "elastic_net"), (0, "linear_regression")]
+)
 def test_one_block_and_many_reach_the_optimum_that_mllib_does(spark, monkeypatch, n_classes, name):
     x = np.column_stack([X, X[:, 0] + X[:, 2] / 100, np.arange(900) % 7])
     training = as_sets(spark, [Case(x, np.digitize(X[:, 0] + RADIUS + (x[:, -1] == 2), [0.5, 2]), n_classes, (7,))])

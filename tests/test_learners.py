@@ -29,12 +29,13 @@ def outcome(request, spark) -> tuple[Learner, dict[str, list]]:
     """A learner with the classes and scores of each of its cases, by their kind. One plan fits them all."""
     cases = [("rings", Case(X[:700], y[:700], n), X[700:]) for n, y in TARGETS.items()]
     cases += [("constant", Case(np.ones((len(y), 2)), y, n), np.ones((1, 2))) for n, y in CONSTANT]
-    cases += [("forms", Case(x[:250], TARGETS[n][:250], n, own), x[250:300]) for n in (0, 3) for own, x in FORMS.items()]
+    for n in (0, 3):
+        cases += [("forms", Case(x[:250], TARGETS[n][:250], n, sizes), x[250:300]) for sizes, x in FORMS.items()]
     kinds, cases, unseen = zip(*(entry for entry in cases if request.param in learners_for(entry[1].n_classes)))
-    by_kind = {kind: [] for kind in kinds}
-    for kind, case, scores in zip(kinds, cases, fitted_scores(spark, LEARNERS[request.param], cases, unseen), strict=True):
+    learner, by_kind = LEARNERS[request.param], {kind: [] for kind in kinds}
+    for kind, case, scores in zip(kinds, cases, fitted_scores(spark, learner, cases, unseen), strict=True):
         by_kind[kind].append((case.n_classes, scores))
-    return LEARNERS[request.param], by_kind
+    return learner, by_kind
 
 
 def test_rings_are_learned(outcome):

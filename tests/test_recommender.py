@@ -201,7 +201,7 @@ def test_a_table_is_compared_with_outside_tools_unless_that_fails(spark, recomme
     table = spark.range(30).selectExpr("id % 7 AS x", "id * id AS y")
     results = [("one", -3.0, 1.0, None), ("other", -1.0, 2.0, "made up for the test")]
     outside = spark.createDataFrame(results, "tool string, score double, elapsed_seconds double, error string")
-    scores = spark.createDataFrame([(offer["model"], -5.0) for offer in recommender.offers], "model string, score double")
+    scores = spark.createDataFrame([(offer["model"], -5.0) for offer in recommender.offers], ["model", "score"])
     report = recommending.recommend_table(table, recommender, "y", "fast", outside, scores)
     comparison = report.first().comparison
     assert (comparison.n_failed_tools, comparison.best_tool, comparison.score_gap) == (1, "one", 2.0)

@@ -45,5 +45,6 @@ def test_a_model_saves_them_as_a_table(table, tmp_path):
     learner = Learner("boosting", "boosting", {"rounds": 1, "depth": 1, "rate": 1.0})
     TableTrainer.learn(table, "label", CLASSIFICATION, "mean").fit(learner).save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
-    assert loaded.stages[0].table.count() == loaded.transform(table).where(f"label = {PREDICTED}").count() == N_CATEGORIES
+    assert loaded.stages[0].table.count() == N_CATEGORIES
+    assert loaded.transform(table).where(f"label = {PREDICTED}").count() == N_CATEGORIES
     assert importances(loaded, 2) == [("x", 1.0), ("kind_k000000", 0.0)]
