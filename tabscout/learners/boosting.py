@@ -75,11 +75,12 @@ def fit(blocks: Blocks, ledger: Ledger, **params: float) -> DataFrame:
     if blocks.most > 1:
         prepare = ledger.charged(lambda row: [booster(row)])
         boosters = {own.set_id: own for row in records(bins.toArrow()) for own in prepare(row)}
-        return frame_of(blocks.table.sparkSession, _fit_across_blocks(blocks, boosters, settings, ledger), MODELS)
+        models = _fit_across_blocks(blocks, boosters, settings, ledger)
+        return materialize(frame_of(blocks.table.sparkSession, models, MODELS))
 
     fit_block = ledger.charged(lambda block: _fit_block(booster(block), block, ledger.timer()))
     binned = with_bins(blocks, bins, "set_id", sum(own.n_numbers for own in facts.values()))
-    return map_records(binned.repartitionById(blocks.n_tasks, "task"), fit_block, MODELS)
+    return materialize(map_records(binned.repartitionById(blocks.n_tasks, "task"), fit_block, MODELS))
 
 
 def score(model: Record, x: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ from tabscout.learners.sets import Blocks, Facts, Ledger, features_of
 from tabscout.operators.iteration import Solver, keyed_sums, solve_together
 from tabscout.operators.neighbours import differing_indicators
 from tabscout.operators.records import Record, frame_of, map_records, records
+from tabscout.runtime import materialize
 
 LANDMARKS = 300
 TUBE = 0.1
@@ -84,7 +85,7 @@ def fit(problem: Problem, blocks: Blocks, ledger: Ledger) -> DataFrame:
         yield solve_together({set_id: solver}, answer)[set_id]
 
     if blocks.most == 1:
-        return map_records(blocks.table, ledger.charged(fit_block), MODELS)
+        return materialize(map_records(blocks.table, ledger.charged(fit_block), MODELS))
 
     def measure(questions: dict[int, _Question], block: Record) -> Iterator[tuple[int, np.ndarray]]:
         if block["set_id"] in questions:
@@ -106,7 +107,7 @@ def fit(problem: Problem, blocks: Blocks, ledger: Ledger) -> DataFrame:
         found = found.where("size(x) > 0").groupBy("set_id").agg(F.flatten(F.collect_list("x")).alias("x"))
         drawn |= {row["set_id"]: row["x"] for row in records(found.toArrow())}
     solved = solve_together({set_id: guarded(set_id) for set_id in facts}, answer_all)
-    return frame_of(blocks.table.sparkSession, filter(None, solved.values()), MODELS)
+    return materialize(frame_of(blocks.table.sparkSession, filter(None, solved.values()), MODELS))
 
 
 def score(model: Record, x: np.ndarray) -> np.ndarray:

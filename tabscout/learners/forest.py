@@ -119,7 +119,7 @@ def _grow_small_sets(sets: TrainingSets, rules: Mapping[int, Rule], n_trees: int
             weights = part["weight"] * [rule.copies(part["row_id"], tree) for tree in some]
             yield _shard(part, rule, 0, len(some)) | root.grow(weights, rule.root_paths(np.array(some)), 0)
 
-    return map_groups(rows.groupBy("task", "part"), lambda own: grow(packed_rows(own.sort_by("row_id"))), SHARDS)
+    return materialize(map_groups(rows.groupBy("task", "part"), partial(_finish, grow), SHARDS))
 
 
 def _grow_large_sets(sets: TrainingSets, rules: Mapping[int, Rule], n_trees: int, ledger: Ledger) -> DataFrame:

@@ -4,6 +4,7 @@ A learner's name stands for one algorithm, whatever the size of a set and wherev
 """
 
 import logging
+import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -33,7 +34,7 @@ _PROBLEMS = {
 # The families whose model is one row that doesn't grow with the training rows, with the function that applies it.
 SCORERS = dict.fromkeys(_PROBLEMS, convex.score) | {"boosting": boosting.score}
 
-# Some sets, and the step that gives their rows of a table of models.
+# Some sets, and the step that stores their rows of a table of models.
 type Fit = tuple[Iterable[int], Callable[[], DataFrame]]
 
 
@@ -50,7 +51,7 @@ class Models:
         own, tables = ledger or Ledger(sets.spark), []
         for set_ids, step in _fits(learner, sets.only(key for key, facts in sets.facts.items() if facts.n_rows), own):
             try:
-                tables.append(materialize(step()))
+                tables.append(step())
             except Exception as error:
                 if ledger is None:
                     raise
@@ -119,12 +120,22 @@ def _fits(learner: Learner, sets: TrainingSets, ledger: Ledger) -> Iterator[Fit]
         for blocks in sets.in_blocks(partial(convex.row_cells, problem)):
             yield blocks.facts, partial(convex.fit, problem, blocks, ledger)
     elif family == "knn":
-        facts = {key: (own.n_classes, own.n_numbers, params["neighbours"]) for key, own in sets.facts.items()}
-        yield facts, partial(sets.beside, "n_classes int, n_numbers int, neighbours int", facts)
+        yield sets.facts, partial(_stored_points, sets, ledger, **params)
     else:
         raise ValueError(f"No learner is known by the name '{learner.name}'.")
 
 
+def _stored_points(sets: TrainingSets, ledger: Ledger, *, neighbours: int) -> DataFrame:
+    """A neighbour model is its training rows. Each set is charged its share of the time that storing them takes."""
+    started, n_rows = time.perf_counter(), sum(own.n_rows for own in sets.facts.values())
+    facts = {set_id: (own.n_classes, own.n_numbers, neighbours) for set_id, own in sets.facts.items()}
+    points = materialize(sets.beside("n_classes int, n_numbers int, neighbours int", facts))
+    seconds = time.perf_counter() - started
+    for set_id, own in sets.facts.items():
+        ledger.book(set_id, seconds * own.n_rows / n_rows)
+    return points
+
+
 def _neighbour_votes(points: DataFrame, rows: DataFrame, charged: Callable) -> DataFrame:
     """The class shares or the mean target of each row's nearest training rows."""
     sets = materialize(points.select("set_id", "n_classes", "neighbours").distinct())

@@ -161,7 +161,7 @@ class Ledger:
                 results = list(kernel(record))
             except Exception as error:
                 reason = failure_reason(error)
-            self._entries.add({record["set_id"]: (time.perf_counter() - started, reason)})
+            self.book(record["set_id"], time.perf_counter() - started, reason)
             return results
 
         return run
@@ -176,6 +176,9 @@ class Ledger:
 
         return check
 
+    def book(self, set_id: int, seconds: float, reason: str | None = None) -> None:
+        self._entries.add({set_id: (seconds, reason)})
+
     def fail(self, set_ids: Iterable[int], error: Exception) -> None:
         self._entries.add(dict.fromkeys(set_ids, (0.0, failure_reason(error))))
 

@@ -10,7 +10,7 @@ from tabscout.learners.recommender import out_of_fold_scores
 from tabscout.plans.archive import read_archive
 from tabscout.runtime import materialize
 from tests.support import counting_jobs
-from tests.training_sets import RADIUS, TARGETS, Case, X, as_sets, fitted_scores
+from tests.training_sets import RADIUS, TARGETS, Case, X, as_sets, assert_cut_at_quantiles, fitted_scores
 
 BRIEF = Learner("boosting", "boosting", {"rounds": 5, "depth": 3, "rate": 0.3, "row_share": 0.9, "min_rows": 9})
 
@@ -76,8 +76,6 @@ def test_cuts_keep_their_ranks_through_every_tier_of_merging(spark, monkeypatch)
     (blocks,) = as_sets(spark, [Case(x, noise)]).in_blocks(lambda facts: 1)
     *many, few = cuts.find_bins(blocks, "set_id").first().bins
     assert few.exact and few.values == list(np.unique(x[:, -1]))
-    wanted, slack = np.arange(1, 255) * len(x) / 255, 1 + 0.002 * len(x)
     for column, found in zip(np.sort(x, axis=0).T, many):
-        below, upto = (column.searchsorted(found.values, side)[:, None] for side in ("left", "right"))
-        is_near = (below - slack <= wanted) & (wanted <= upto + slack)
-        assert not found.exact and len(found.values) <= 254 and is_near.any(axis=0).all() and is_near.any(axis=1).all()
+        assert not found.exact
+        assert_cut_at_quantiles(column, found.values)

@@ -1,7 +1,5 @@
 """The output folder and the session helpers."""
 
-import time
-
 import pytest
 from pyspark.errors import PythonException
 

@@ -60,3 +60,11 @@ def fitted_scores(
     """Each case's scores of its ``unseen`` rows or, without those, of its own."""
     sets = as_sets(spark, cases)
     return scores_of(Models.fit(learner, sets), coded_rows(spark, unseen) if unseen else sets.rows)
+
+
+def assert_cut_at_quantiles(ranked: np.ndarray, cuts: Sequence[float]) -> None:
+    """Every cut is one of the quantiles i/255 of the sorted values and vice versa, within one rank plus 0.2%."""
+    wanted, slack = np.arange(1, 255) * len(ranked) / 255, 1 + 0.002 * len(ranked)
+    below, upto = (ranked.searchsorted(cuts, side)[:, None] for side in ("left", "right"))
+    is_near = (below - slack <= wanted) & (wanted <= upto + slack)
+    assert len(cuts) <= 254 and is_near.any(axis=0).all() and is_near.any(axis=1).all()
