@@ -170,7 +170,8 @@ def _repositioned(pieces: DataFrame, marks: list[bytes], keep_output: bool) -> D
     announced = F.coalesce(*(F.when(F.substring(piece, 1, len(mark)) == mark, no) for no, mark in enumerate(marks)))
     pieces = pieces.withColumn("announced", F.when(F.col("form") != PLAIN, announced))
     so_far = Window.partitionBy("key").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pieces = pieces.withColumn("segment", F.coalesce(F.last("announced", ignorenulls=True).over(so_far), F.lit(_PREFIX)))
+    latest = F.last("announced", ignorenulls=True).over(so_far)
+    pieces = pieces.withColumn("segment", F.coalesce(latest, F.lit(_PREFIX)))
     start = F.coalesce(F.get(F.lit(list(map(len, marks))), "announced"), F.lit(0)) + 1
     output = F.struct(position, piece)
     original = output.withField("position", (1 + F.col("segment")) * _STRETCH + position)

@@ -49,8 +49,8 @@ _IDENTIFIER = re.compile(r"\w++(?:[.:-]\w++)*+")
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = (), min_coverage: float = 0.8) -> DataFrame:
     """Add ``license_matches``: the ``license``, ``form``, ``start``, ``end`` and ``coverage`` of each match, in order.
 
-    Without ``templates``, the built-in notices, tags, links and full texts are looked for. Every known term of a tag such
-    as ``MIT OR Apache-2.0`` is a match.
+    Without ``templates``, the built-in notices, tags, links and full texts are looked for. Every known term of a tag
+    such as ``MIT OR Apache-2.0`` is a match.
 
     Coverage is the share of the template's words that were aligned with equal words. Spans count code points and
     exclude their end. Of overlapping matches, that with the best alignment score stays, then the better covered, then

@@ -185,7 +185,7 @@ def _vote(shapes: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
 
 
 def _votes(shapes: DataFrame, min_docs: int) -> DataFrame:
-    """How many shapes of its leaf have each field. One in under ``min_docs`` lines is no part of a recurring template."""
+    """How many shapes of its leaf have each field. One in under ``min_docs`` lines can't be in a template."""
     return (
         shapes.select("leaf", "count", F.explode("fields").alias("field"))
         .groupBy("leaf", "field")
@@ -195,7 +195,7 @@ def _votes(shapes: DataFrame, min_docs: int) -> DataFrame:
 
 
 def _proposed_templates(shapes: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
-    """Templates of each shape's commonest fields, at least two, if enough of the rarest one's shapes propose the same."""
+    """Templates of each shape's commonest fields, at least two, if enough shapes with the rarest propose the same."""
     needed = F.greatest(F.lit(2), F.ceil(tree.similarity * F.size("fields"))).cast("int").alias("needed")
     facts = shapes.select("leaf", "shape", "n_chars", needed, _characters(F.col("fields")).alias("in_fields"), "fields")
     cells = facts.withColumn("field", F.explode("fields")).drop("fields")

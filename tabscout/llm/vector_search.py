@@ -2,7 +2,7 @@
 
 Vectors are lifted onto a sphere, on which a larger inner product is a smaller distance (Bachrach et al., 2014). Each
 joins the list of its nearest centroid and, near a boundary, a few more. A query walks a graph of the centroids, and
-visits the lists within a ratio of the nearest one's distance. That ratio is set by measuring recall against brute force.
+visits the lists within a ratio of the nearest one's distance. Recall measured against brute force sets that ratio.
 
 The lists are laid end to end and cut into shards of equal size, so a crowded list spans several. A vector or query
 travels once to each shard that it has lists in, and a task holds one shard while its queries stream past.
@@ -293,7 +293,7 @@ def _nearest(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places and scores of each query's best ``k`` among the members that it meets.
 
-    Matrix products draw up a shortlist. Their rounding depends on a row's place, so it has a margin and is scored again.
+    Matrix products draw up a shortlist. Their rounding depends on a row's place, so it has a margin and is rescored.
     """
     margin = 1e-12 * np.abs(queries.x).sum(axis=1) * np.abs(members.x).max()
     floor = np.full(len(queries.ids), -np.finfo(float).max)

@@ -1,12 +1,16 @@
 """The quality classifier, on prose and junk that are made up for the tests."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import xxhash
 
 from tabscout.llm import classifier
+from tabscout.llm.batches import scramble
 from tabscout.llm.classifier import Features, QualityModel, Training, fit, score_quality, train_classifier
 from tabscout.runtime import literal_frame
-from tests.llm.support import ODD_ROWS, documents, prose, results
+from tests.llm.support import ODD_ROWS, documents, prose, results, words_of
 
 SPOILERS = [str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{max(text.split(), key=len)} " * 60]
 
@@ -37,6 +41,40 @@ def test_unseen_texts_are_classified_and_odd_ones_scored(spark):
         assert row["score"] == pytest.approx(np.exp(logits[1]) / np.exp(logits).sum(), abs=1e-5)
 
 
+def plain_shares(text: str, bits: int) -> np.ndarray:
+    """The share of a text's features in each bucket, hashed one feature at a time."""
+    counts, hashes = np.zeros(1 << bits), [xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(text)]
+    for word, whole in zip(words_of(text), hashes):
+        counts[whole >> 64 - bits] += 1
+        for gram in (f" {word} "[at : at + size] for size in (2, 3, 4) for at in range(len(word) + 3 - size)):
+            state = 1
+            for character in gram:
+                state = ((state ^ state >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            counts[state >> 32 - bits] += 1
+    for first, second in pairwise(hashes):
+        counts[int(scramble(np.array([(second - first) % 2**64], np.uint64))[0]) >> 64 - bits] += 4
+    return counts / max(counts.sum(), 1)
+
+
+def test_features_and_training_match_dense_gradient_descent(spark):
+    rows = [*map(example, range(12)), (12, "é😀 é😀", 0), (13, "", 1)]
+    _, texts, labels = zip(*rows)
+    shares, random = np.array([plain_shares(text, 10) for text in texts]), np.random.default_rng(0)
+    vectors, output, bias = np.zeros((1024, 8)), random.normal(0, 8**-0.5, (8, 2)), np.zeros(2)
+
+    def chances(own: np.ndarray) -> np.ndarray:
+        odds = np.exp(own @ vectors @ output + bias)
+        return odds / odds.sum(axis=-1, keepdims=True)
+
+    for step, no in enumerate(np.concatenate([random.permutation(14) for _ in range(3)])):
+        error = (chances(shares[no]) - np.eye(2)[labels[no]]) * (1 - step / 42)
+        slopes = np.outer(shares[no], output @ error), np.outer(shares[no] @ vectors, error)
+        vectors, output, bias = vectors - 30 * slopes[0], output - 0.1 * slopes[1], bias - 0.1 * error
+    model = fit(texts, labels, Features(bucket_bits=10), Training(min_steps=1))
+    found = sorted(score_quality(documents(spark, [row[:2] for row in rows]), model).collect())
+    assert [row.score for row in found] == pytest.approx(chances(shares)[:, 1], abs=1e-4)
+
+
 def test_the_sample_is_bounded_whole_and_repeatable(spark, monkeypatch):
     monkeypatch.setattr(classifier, "fit", lambda texts, labels, *_: (texts, labels))
     docs = documents(spark, [(no, f"{no:010d}") for no in range(50)] * 2)

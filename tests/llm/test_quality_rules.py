@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -96,3 +97,9 @@ def test_without_references_only_the_base_rules_drop_rows(spark):
     kept = drop_low_quality(docs, [])
     assert kept.columns == docs.columns
     assert sorted((row["doc_id"], row["kept"]) for row in results(kept)) == [(no, "mine") for no, _ in JUNK]
+
+
+def test_of_equal_references_the_first_is_the_nearest(spark):
+    docs = documents(spark, CLEAN[::2])
+    twins = [replace(reference, lang=lang) for reference in fit_references(docs) for lang in ("zz", "aa")]
+    assert {row["nearest_lang"] for row in results(judge_quality(docs, twins))} == {"zz"}

@@ -2,8 +2,10 @@
 
 import math
 import random
+import re
 import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +85,42 @@ def test_odd_rows(spark):
     found = results(scan_secrets(documents(spark, rows, "secrets")), rows)
     spans = [(row["doc_id"], span["start"], span["alphabet"]) for row in found for span in row["secrets"]]
     assert spans == [(1, len(LONG_TEXT) + 1, "base64")]
+
+
+def plain_spans(text: str) -> set[tuple]:
+    """The spans by plain regular expressions, and by measuring every window of every run afresh."""
+    assignment = r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)"
+    rules = {"assign": (assignment, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    spans, random_runs = set(), set()
+    for kind, (expression, group, least) in rules.items():
+        spans |= {(kind, *found.span()) for found in re.finditer(expression, text) if len(found[group]) >= least}
+    for alphabet in ALPHABETS:
+        for run in re.finditer(f"[{re.escape(alphabet.characters)}]{{16,}}", text):
+            size = min(len(run[0]), alphabet.window)
+            shorter, usual = (secret_scan._mean_entropy(alphabet, length) for length in (size, alphabet.window))
+            for window in (run[0][at : at + size] for at in range(len(run[0]) - size + 1)):
+                bits = -sum(count / size * math.log2(count / size) for count in Counter(window).values())
+                costs = [secret_scan._spelling_costs(share) / 2**40 for share in (0.1, 0.95)]
+                as_words = min(sum(own[pair] for pair in pairwise(window.encode())) for own in costs)
+                if as_words > (size - 1) * math.log2(len(alphabet.characters)):
+                    bits += 0.3
+                elif size < alphabet.window or not re.search("[0-9]", run[0]):
+                    continue
+                if bits >= alphabet.min_bits * shorter / usual and re.search("[A-Za-z]", run[0]):
+                    random_runs.add(run.span())
+    outer = [own for own in random_runs if sum(start <= own[0] and own[1] <= end for start, end in random_runs) == 1]
+    return spans | {("entropy", *own) for own in outer}
+
+
+def test_all_kinds_of_span_match_a_plain_scan():
+    dice = random.Random(0)
+    glue = [" ", "é", "\n", "", "Token = '", 'api_key":', "PASSWD=", "AKIA", " secret: ab ", "ordinaryCamelCaseName"]
+    alphabets = ["0123456789abcdef", "ab1", *(alphabet.characters for alphabet in ALPHABETS)]
+
+    def piece() -> str:
+        return dice.choice(glue) + "".join(dice.choices(dice.choice(alphabets), k=dice.randint(0, 40)))
+
+    texts = ["".join(piece() for _ in range(6)) for _ in range(150)]
+    found = SecretScanner(allow_list=AllowList(containing="(?!)", after="(?!)")).scan(pa.array(texts)).to_pylist()
+    spans = [{(span["kind"], span["start"], span["end"]) for span in own} for own in found]
+    assert spans == list(map(plain_spans, texts)) and len({kind for own in spans for kind, *_ in own}) == 4
