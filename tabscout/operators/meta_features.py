@@ -5,7 +5,7 @@ Statistics of numbers see gaps as filled with the column's mean, and are 0 witho
 Every function returns one row per dataset that has a varying feature.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,28 +31,34 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
     The rows are read three times, for the columns' totals, the counts of their values and ``_laid_out``. Only the last
     joins them with anything, so they are shuffled at most once.
     """
-    counts, _ = concurrently(corpus.spark, [lambda: materialize(_value_counts(corpus)), lambda: corpus.stats])
+    steps = [lambda: materialize(_value_counts(corpus)), lambda: corpus.stats, lambda: corpus.hot]
+    counts, *_ = concurrently(corpus.spark, steps)
     numeric = _numeric_features(corpus)
 
     def from_counts() -> DataFrame:
         cells = corpus.hot.join(counts, numeric, COLUMN, "value")
-        return materialize(_beside_shape(corpus, _moments(corpus, cells), _entropy(counts, numeric)))
+        return materialize(_with_outlier_share(_beside_shape(corpus, _moments(cells), _entropy(counts, numeric))))
 
     def from_rows() -> list[DataFrame]:
         layouts = materialize(_layouts(corpus, counts if with_tree else None))
         rows = materialize(_laid_out(corpus, layouts))
-        targets = materialize(target_summary(corpus.columns, rows))
-        steps = [lambda: materialize(covariance_summary(corpus, rows, layouts))]
-        if with_tree:
-            steps.append(lambda: materialize(importance_variance(corpus, rows, targets)))
-        return [targets, *concurrently(corpus.spark, steps)]
-
-    measured, (targets, *parts) = concurrently(corpus.spark, [from_counts, from_rows])
-    described = _beside(measured, *parts).join(targets, "dataset_id", "left")
+
+        def from_labels() -> list[DataFrame]:
+            targets = materialize(target_summary(corpus.columns, rows))
+            balance = F.coalesce("class_balance", F.lit(1.0)).alias("class_balance")
+            tree = [importance_variance(corpus, rows, targets)] if with_tree else []
+            return [targets.select("dataset_id", "task_type", balance), *tree]
+
+        from_numbers = partial(covariance_summary, corpus, rows, layouts)
+        covariances, parts = concurrently(corpus.spark, [from_numbers, from_labels])
+        return [covariances, *parts]
+
+    measured, parts = concurrently(corpus.spark, [from_counts, from_rows])
+    described = _beside(measured, *parts)
     described = described.withColumns(
         {
             "task_type": F.coalesce("task_type", task_type(F.lit(True), F.lit(1), F.col("n_samples"))),
-            "class_imbalance_ratio": F.coalesce("class_balance", F.lit(1.0)),
+            "class_imbalance_ratio": F.nvl2("task_type", "class_balance", F.lit(1.0)),
         }
     )
     names = [name for name in META_FEATURES if name in described.columns]
@@ -80,7 +86,7 @@ def shape(corpus: Corpus) -> DataFrame:
 def moments(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean variance, bias-corrected skewness and kurtosis, and the share of z-score outliers."""
     cells = corpus.numbers_of(_numeric_features(corpus)).withColumn("copies", F.lit(1))
-    return _beside_shape(corpus, _moments(corpus, cells))
+    return _with_outlier_share(_beside_shape(corpus, _moments(cells)))
 
 
 def entropy(corpus: Corpus) -> DataFrame:
@@ -149,14 +155,21 @@ def _span() -> Column:
 
 
 def _beside(first: DataFrame, *parts: DataFrame) -> DataFrame:
-    return reduce(lambda left, part: left.join(part, "dataset_id", "left"), parts, first).fillna(0.0)
+    """The datasets of a ``shape`` with the columns of the other parts, or 0. One aggregation replaces the joins."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, first)
+    merged = stacked.groupBy("dataset_id").agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns[1:]))
+    return merged.where(F.col("n_samples").isNotNull()).fillna(0)
 
 
 def _beside_shape(corpus: Corpus, *parts: DataFrame) -> DataFrame:
     return _beside(shape(corpus), *parts)
 
 
-def _moments(corpus: Corpus, cells: DataFrame) -> DataFrame:
+def _with_outlier_share(measured: DataFrame) -> DataFrame:
+    return measured.withColumn("outlier_percentage", F.expr("outliers / (n_samples * n_features)")).drop("outliers")
+
+
+def _moments(cells: DataFrame) -> DataFrame:
     """``cells`` are the ``copies`` of each ``value`` of the numeric features, beside their ``column_stats``."""
     n = F.col("n_rows").cast("double")
     present = F.col("non_null")
@@ -181,15 +194,12 @@ def _moments(corpus: Corpus, cells: DataFrame) -> DataFrame:
     m2 = F.col("m2")
     skewness = F.when(n > 2, F.try_divide("m3", m2**1.5) * F.sqrt(n * (n - 1)) / (n - 2))
     kurtosis = F.when(n > 3, ((n + 1) * (F.try_divide("m4", m2**2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    means = central.groupBy("dataset_id").agg(
+    return central.groupBy("dataset_id").agg(
         F.avg(m2 * span * span * n / (n - 1)).alias("mean_variance"),
         snap_to_zero(F.avg(skewness)).alias("mean_skewness"),
         snap_to_zero(F.avg(kurtosis)).alias("mean_kurtosis"),
         F.sum("outliers").alias("outliers"),
     )
-    sizes = varying_features(corpus).groupBy("dataset_id").agg(F.sum("n_rows").alias("cells"))
-    share = F.col("outliers") / F.col("cells")
-    return means.join(sizes, "dataset_id").withColumn("outlier_percentage", share).drop("outliers", "cells")
 
 
 def _entropy(cells: DataFrame, columns: DataFrame) -> DataFrame:

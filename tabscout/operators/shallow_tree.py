@@ -55,7 +55,7 @@ def importance_variance(corpus: Corpus, binned: DataFrame, targets: DataFrame) -
     levels.append(_best_splits(rows, 2 ** (DEPTH - 1)))
 
     splits = reduce(DataFrame.union, levels).select("dataset_id", F.inline(F.array_compact("splits")))
-    gains = splits.groupBy("dataset_id", "width", "feature").agg(F.sum("gain").alias("gain"))
+    gains = splits.repartition("dataset_id").groupBy("dataset_id", "width", "feature").agg(F.sum("gain").alias("gain"))
     squares, width = F.sum(F.col("gain") ** 2) / F.sum("gain") ** 2, F.max("width")
     variance = F.greatest((squares * width - 1) / width**2, F.lit(0.0))
     return gains.groupBy("dataset_id").agg(variance.alias("feature_importance_var"))
