@@ -190,7 +190,7 @@ def test_reports_show_the_gap_to_outside_tools(spark, medium_dir, model_dir, rec
     expected["recommender_score"] = expected.score.where(expected.compared)
     expected["score_gap"] = expected.best_automl_score - expected.recommender_score
     found, expected = (own[found.columns].set_index(["dataset_id", "mode"]).sort_index() for own in (found, expected))
-    pd.testing.assert_frame_equal(found, expected, check_dtype=False)
+    pd.testing.assert_frame_equal(*(own.fillna({"best_tool": ""}) for own in (found, expected)), check_dtype=False)
     written = [json.loads(line) for (line,) in Store(spark, tmp_path).read("recommendations", "text").collect()]
     report = next(own for own in written if own["comparison"])
     assert len(report["comparison"]["tools"]) == report["comparison"]["n_tools"] and len(report["meta_features"]) == 16
