@@ -16,6 +16,8 @@ from tabscout.settings import NUMBER_TYPES, NUMERIC_TYPES
 
 # Up to this many columns in all, a few numbers per column are small enough to broadcast.
 MAX_BROADCAST_COLUMNS = 200_000
+# Up to this many rows often lie in one row group of a file, which only one task can read.
+MAX_ROWS_TO_SPREAD = 2**20
 
 COLUMN = ["dataset_id", "col_no"]
 LABEL = ("label_number", "label_text")
@@ -96,6 +98,12 @@ class Corpus:
             return rows.join(F.broadcast(lookup), "dataset_id", how)
         return self._salted(rows).join(self.hot.replicated(lookup), ["dataset_id", SALT], how)
 
+    def attach_by_column(self, cells: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
+        """Like ``attach``, for facts about each cell's own column. ``spread_by`` should vary within a column."""
+        if self.column_bound <= MAX_BROADCAST_COLUMNS:
+            return cells.join(F.broadcast(lookup), COLUMN)
+        return self.hot.join(cells, lookup, COLUMN, spread_by)
+
     def only(self, datasets: DataFrame) -> Self:
         """The datasets that occur in ``datasets``, which has at most one row for each dataset of the corpus."""
         ids = datasets.select("dataset_id")
@@ -113,6 +121,12 @@ class Corpus:
         steps = [partial(materialize, self.columns), partial(materialize, self.rows)]
         return type(self)(*concurrently(self.spark, steps), self.column_bound)
 
+    def spread_rows(self) -> DataFrame:
+        """The rows for costly work. A small corpus is dealt over all cores by dataset; a large one is left alone."""
+        if self.hot.total > MAX_ROWS_TO_SPREAD:
+            return self.rows
+        return self._salted(self.rows).repartition(self.spark.sparkContext.defaultParallelism, "dataset_id", SALT)
+
     def sizes(self) -> DataFrame:
         return self.rows.groupBy("dataset_id").agg(F.count("*").alias("n_rows"))
 
@@ -234,8 +248,8 @@ def label_counts(labels: DataFrame) -> DataFrame:
     return labels.groupBy("dataset_id", *LABEL).agg(F.count("*").alias("n_rows"))
 
 
-def target_summary(columns: DataFrame, labels: DataFrame) -> DataFrame:
-    """The task, completeness, range and class balance of every dataset that has a target."""
+def label_summary(labels: DataFrame) -> DataFrame:
+    """The task, completeness, range and class balance of every dataset of rows ``with_labels``."""
     class_size = F.when(has_label(), F.col("n_rows"))
     counts = label_counts(labels).groupBy("dataset_id")
     summary = counts.agg(
@@ -247,16 +261,19 @@ def target_summary(columns: DataFrame, labels: DataFrame) -> DataFrame:
         F.min("label_number").alias("min_label"),
         F.max("label_number").alias("max_label"),
     )
-    target = columns.where("is_target").select("dataset_id", F.col("column_name").alias("target"), "data_type")
     return (
-        summary.join(target, "dataset_id")
-        .withColumn("missing_targets", F.col("n_rows") - F.col("labelled_rows"))
-        .withColumn("task_type", task_type(is_numeric(), F.col("n_unique"), F.col("labelled_rows")))
+        summary.withColumn("missing_targets", F.col("n_rows") - F.col("labelled_rows"))
+        .withColumn("task_type", task_type(F.col("min_label").isNotNull(), F.col("n_unique"), F.col("labelled_rows")))
         .withColumn("class_balance", F.when(is_classification(), F.col("smallest_class") / F.col("largest_class")))
-        .drop("data_type")
     )
 
 
+def target_summary(columns: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``label_summary`` of every dataset that has a target, with the name of that ``target``."""
+    target = columns.where("is_target").select("dataset_id", F.col("column_name").alias("target"))
+    return label_summary(labels).join(target, "dataset_id")
+
+
 def _landmark(number: str) -> Column:
     """The nearest multiple of 2^20. Huge values with a small spread share one, and lose no digits relative to it."""
     return F.rint(F.col(number) / 2**20) * 2**20

@@ -5,6 +5,7 @@ Statistics of numbers see gaps as filled with the column's mean, and are 0 witho
 Every function returns one row per dataset that has a varying feature.
 """
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tabscout.functions.targets import task_type
 from tabscout.functions.values import snap_to_zero
-from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_numeric, labels_at, number_at, target_summary
+from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_numeric, label_summary, labels_at, number_at
 from tabscout.operators.covariance import covariance_summary
+from tabscout.operators.ordering import with_running_total
 from tabscout.operators.shallow_tree import bin_of, importance_variance, quantile_cuts
 from tabscout.runtime import concurrently, materialize
 from tabscout.settings import META_FEATURES, TOLERANCE
@@ -28,38 +30,24 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
 
     A dataset without a target is treated as if it had a constant numeric one.
 
-    The rows are read three times, for the columns' totals, the counts of their values and ``_laid_out``. Only the last
-    joins them with anything, so they are shuffled at most once.
+    The rows are read three times, for the columns' totals, the counts of their values and ``_laid_out``. Moments,
+    entropy and cuts all come from one pass over those counts, so they are never stored.
     """
-    steps = [lambda: materialize(_value_counts(corpus)), lambda: corpus.stats, lambda: corpus.hot]
-    counts, *_ = concurrently(corpus.spark, steps)
-    numeric = _numeric_features(corpus)
-
-    def from_counts() -> DataFrame:
-        cells = corpus.hot.join(counts, numeric, COLUMN, "value")
-        return materialize(_with_outlier_share(_beside_shape(corpus, _moments(cells), _entropy(counts, numeric))))
-
-    def from_rows() -> list[DataFrame]:
-        layouts = materialize(_layouts(corpus, counts if with_tree else None))
-        rows = materialize(_laid_out(corpus, layouts))
-
-        def from_labels() -> list[DataFrame]:
-            targets = materialize(target_summary(corpus.columns, rows))
-            balance = F.coalesce("class_balance", F.lit(1.0)).alias("class_balance")
-            tree = [importance_variance(corpus, rows, targets)] if with_tree else []
-            return [targets.select("dataset_id", "task_type", balance), *tree]
-
-        from_numbers = partial(covariance_summary, corpus, rows, layouts)
-        covariances, parts = concurrently(corpus.spark, [from_numbers, from_labels])
-        return [covariances, *parts]
-
-    measured, parts = concurrently(corpus.spark, [from_counts, from_rows])
-    described = _beside(measured, *parts)
-    described = described.withColumns(
-        {
-            "task_type": F.coalesce("task_type", task_type(F.lit(True), F.lit(1), F.col("n_samples"))),
-            "class_imbalance_ratio": F.nvl2("task_type", "class_balance", F.lit(1.0)),
-        }
+    concurrently(corpus.spark, [lambda: corpus.stats, lambda: corpus.hot])
+    cells = _with_deviations(_counted_values(corpus, ranked=with_tree))
+    measured = _with_entropy(cells, _power_sums(), quantile_cuts() if with_tree else {})
+    profiles = materialize(_summarised(corpus, measured, *_mean_moments(), _mean_entropy(), *_layout(with_tree)))
+    rows = materialize(_laid_out(corpus, profiles))
+
+    def from_labels() -> DataFrame:
+        targets = materialize(label_summary(rows))
+        tasks = targets.select("dataset_id", "task_type", F.coalesce("class_balance", F.lit(1.0)).alias("balance"))
+        return _stacked(tasks, materialize(importance_variance(corpus, rows, targets))) if with_tree else tasks
+
+    parts = concurrently(corpus.spark, [partial(covariance_summary, corpus, rows, profiles), from_labels])
+    constant_task = F.when(F.col("target").isNull(), task_type(F.lit(True), F.lit(1), F.col("n_samples")))
+    described = _beside(profiles.withColumn("constant_task", constant_task), *parts).withColumns(
+        {"task_type": F.coalesce("constant_task", "task_type"), "class_imbalance_ratio": F.col("balance")}
     )
     names = [name for name in META_FEATURES if name in described.columns]
     return described.select("dataset_id", "task_type", *[F.col(name).cast("double") for name in names])
@@ -67,43 +55,32 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
 
 def shape(corpus: Corpus) -> DataFrame:
     """Size, mix of column kinds, missingness and sparsity. Nothing is filled for these."""
-    missing = F.col("n_rows") - F.col("non_null")
-    cells = F.sum("n_rows")
-    return (
-        varying_features(corpus)
-        .groupBy("dataset_id")
-        .agg(
-            F.max("n_rows").alias("n_samples"),
-            F.count("*").cast("int").alias("n_features"),
-            F.count_if(is_numeric()).cast("int").alias("n_numeric"),
-            F.count_if(~is_numeric()).cast("int").alias("n_categorical"),
-            (F.sum(missing) / cells).alias("missing_ratio"),
-            (F.greatest(F.sum(missing), F.sum(F.col("zeros") + missing)) / cells).alias("feature_sparsity"),
-        )
-    )
+    return _summarised(corpus, None)
 
 
 def moments(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean variance, bias-corrected skewness and kurtosis, and the share of z-score outliers."""
-    cells = corpus.numbers_of(_numeric_features(corpus)).withColumn("copies", F.lit(1))
-    return _with_outlier_share(_beside_shape(corpus, _moments(cells)))
+    cells = _with_deviations(_single_values(corpus))
+    return _summarised(corpus, cells.groupBy(COLUMN).agg(*_aliased(_power_sums())), *_mean_moments())
 
 
 def entropy(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean entropy of the numeric features, in bits."""
-    return _beside_shape(corpus, _entropy(corpus.numbers().withColumn("copies", F.lit(1)), _numeric_features(corpus)))
+    return _summarised(corpus, _with_entropy(_single_values(corpus), {}, {}), _mean_entropy())
 
 
 def covariation(corpus: Corpus) -> DataFrame:
     """``shape`` with the mean absolute correlation and the variance that two principal components explain."""
-    layouts = _layouts(corpus)
-    return _beside_shape(corpus, covariance_summary(corpus, _laid_out(corpus, layouts), layouts))
+    profiles = _summarised(corpus, None, *_layout(with_cuts=False))
+    return _beside(profiles, covariance_summary(corpus, _laid_out(corpus, profiles), profiles))
 
 
 def importance_spread(corpus: Corpus) -> DataFrame:
     """``shape`` with the variance of a shallow tree's feature importances."""
-    rows = materialize(_laid_out(corpus, _layouts(corpus, _value_counts(corpus))).drop("x"))
-    return _beside_shape(corpus, importance_variance(corpus, rows, materialize(target_summary(corpus.columns, rows))))
+    cuts = _counted_values(corpus, ranked=True).groupBy(COLUMN).agg(*_aliased(quantile_cuts()))
+    profiles = materialize(_summarised(corpus, cuts, *_layout(with_cuts=True)))
+    rows = materialize(_laid_out(corpus, profiles).drop("x"))
+    return _beside(profiles, importance_variance(corpus, rows, materialize(label_summary(rows))))
 
 
 def readable_profile(described: DataFrame) -> DataFrame:
@@ -122,99 +99,136 @@ def _numeric_features(corpus: Corpus) -> DataFrame:
     return varying_features(corpus).where(is_numeric()).drop("column_name")
 
 
-def _value_counts(corpus: Corpus) -> DataFrame:
-    return corpus.numbers().groupBy(*COLUMN, "value").agg(F.count("*").alias("copies"))
+def _single_values(corpus: Corpus) -> DataFrame:
+    """Like ``_counted_values``, with a row for every cell."""
+    return corpus.numbers_of(_numeric_features(corpus)).withColumn("copies", F.lit(1))
 
 
-def _layouts(corpus: Corpus, counts: DataFrame | None = None) -> DataFrame:
-    """A row per dataset with its ``target`` and the ``layout`` of its numeric features, with cuts from ``counts``."""
-    columns = corpus.stats.where(F.col("is_target") | (F.col("varying") & is_numeric()))
-    if counts is None:
-        columns = columns.withColumn("cuts", F.lit(None).cast("array<double>"))
-    else:
-        columns = columns.join(quantile_cuts(counts, corpus.hot), COLUMN, "left")
-    feature = F.struct("col_no", "mean", _span().alias("span"), "cuts")
-    return columns.groupBy("dataset_id").agg(
-        F.sort_array(F.collect_list(F.when(is_feature(), feature))).alias("layout"),
-        F.max(F.when(F.col("is_target"), F.struct("col_no", is_numeric().alias("numeric")))).alias("target"),
+def _counted_values(corpus: Corpus, ranked: bool) -> DataFrame:
+    """The ``copies`` of each ``value`` of the numeric features, beside their ``column_stats``.
+
+    If ``ranked``, ``before`` counts the column's smaller values.
+    """
+    counts = corpus.numbers().groupBy(*COLUMN, "value").agg(F.count("*").alias("copies"))
+    if ranked:
+        counts = with_running_total(counts, COLUMN, ["value"], "copies", corpus.hot)
+    return corpus.attach_by_column(counts, _numeric_features(corpus), "value")
+
+
+def _summarised(corpus: Corpus, measured: DataFrame | None, *aggregates: Column) -> DataFrame:
+    """``shape``, with further aggregates of the varying features and the target, each beside what was ``measured``."""
+    columns = corpus.stats.where(F.col("varying") | F.col("is_target"))
+    if measured is not None:
+        columns = columns.join(measured.hint("merge"), COLUMN, "left")
+    gaps = F.col("n_rows") - F.col("non_null")
+    cells, missing, blank = (F.sum(F.when(is_feature(), own)) for own in (F.col("n_rows"), gaps, F.col("zeros") + gaps))
+    summary = columns.groupBy("dataset_id").agg(
+        F.max("n_rows").alias("n_samples"),
+        F.count_if(is_feature()).cast("int").alias("n_features"),
+        F.count_if(is_feature() & is_numeric()).cast("int").alias("n_numeric"),
+        F.count_if(is_feature() & ~is_numeric()).cast("int").alias("n_categorical"),
+        F.try_divide(missing, cells).alias("missing_ratio"),
+        F.try_divide(F.greatest(missing, blank), cells).alias("feature_sparsity"),
+        *aggregates,
     )
+    return summary.where(F.col("n_features") > 0).fillna(0)
+
+
+def _layout(with_cuts: bool) -> list[Column]:
+    """Aggregates for a dataset's ``target`` and the ``layout`` of its numeric features."""
+    cuts = F.array(*quantile_cuts()) if with_cuts else F.lit(None).cast("array<double>")
+    feature = F.struct("col_no", "mean", _span().alias("span"), cuts.alias("cuts"))
+    return [
+        F.sort_array(F.collect_list(F.when(is_feature() & is_numeric(), feature))).alias("layout"),
+        F.max(F.when(F.col("is_target"), F.struct("col_no", is_numeric().alias("numeric")))).alias("target"),
+    ]
 
 
-def _laid_out(corpus: Corpus, layouts: DataFrame) -> DataFrame:
+def _laid_out(corpus: Corpus, profiles: DataFrame) -> DataFrame:
     """Each row's label and its filled numeric features: centred and scaled in ``x``, and as the tree's ``bins``."""
     filled = F.transform("layout", lambda column: F.coalesce(number_at(column.col_no), column.mean))
     columns = labels_at(F.col("target.col_no"), F.col("target.numeric")) | {
         "x": F.zip_with(filled, "layout", lambda value, column: (value - column.mean) / column.span),
         "bins": F.zip_with(filled, "layout", lambda value, column: bin_of(value, column.cuts)),
     }
-    return corpus.attach(corpus.rows, layouts).withColumns(columns).select("dataset_id", "row_id", *columns)
+    rows = corpus.attach(corpus.spread_rows(), profiles.select("dataset_id", "layout", "target"))
+    return rows.withColumns(columns).select("dataset_id", "row_id", *columns)
 
 
 def _span() -> Column:
     return F.col("max_value") - F.col("min_value")
 
 
-def _beside(first: DataFrame, *parts: DataFrame) -> DataFrame:
-    """The datasets of a ``shape`` with the columns of the other parts, or 0. One aggregation replaces the joins."""
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, first)
+def _aliased(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _beside(profiles: DataFrame, *parts: DataFrame) -> DataFrame:
+    """The profiled datasets with the columns of the other parts, or 0. One aggregation replaces the joins."""
+    stacked = _stacked(profiles.drop("layout", "target"), *parts)
     merged = stacked.groupBy("dataset_id").agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns[1:]))
     return merged.where(F.col("n_samples").isNotNull()).fillna(0)
 
 
-def _beside_shape(corpus: Corpus, *parts: DataFrame) -> DataFrame:
-    return _beside(shape(corpus), *parts)
+def _with_deviations(cells: DataFrame) -> DataFrame:
+    """Add whether a value is ``far`` from the mean, and its distance ``d`` in spans, whose powers stay in range."""
+    filled_variance = F.col("variance") * (F.col("non_null") - 1) / (F.col("n_rows") - 1)
+    deviation = F.col("value") - F.col("mean")
+    far = F.abs(deviation) > (OUTLIER_DEVIATIONS + TOLERANCE) * F.sqrt(filled_variance)
+    return cells.withColumns({"d": deviation / _span(), "far": far})
 
 
-def _with_outlier_share(measured: DataFrame) -> DataFrame:
-    return measured.withColumn("outlier_percentage", F.expr("outliers / (n_samples * n_features)")).drop("outliers")
+def _power_sums() -> dict[str, Column]:
+    """Aggregates of cells ``_with_deviations``. Filled cells lie on the mean and add nothing."""
+    powers = {f"d{power}": F.expr(f"sum(copies * {' * '.join('d' * power)})") for power in (1, 2, 3, 4)}
+    return powers | {"outliers": F.expr("sum(if(far, copies, 0))")}
 
 
-def _moments(cells: DataFrame) -> DataFrame:
-    """``cells`` are the ``copies`` of each ``value`` of the numeric features, beside their ``column_stats``."""
+def _mean_moments() -> list[Column]:
+    """Aggregates of a dataset's columns with their ``_power_sums``."""
     n = F.col("n_rows").cast("double")
     present = F.col("non_null")
-    span = F.col("span")
-    reach = (OUTLIER_DEVIATIONS + TOLERANCE) * F.sqrt(F.col("variance") * (present - 1) / (n - 1))
-    # Filled cells lie on the mean and add nothing. Dividing by the span keeps the powers within range.
-    deviation = F.col("value") - F.col("mean")
-    cells = cells.withColumns({"span": _span(), "d": deviation / _span(), "far": F.abs(deviation) > reach})
-    powers = cells.groupBy(*COLUMN, "n_rows", "non_null", "span").agg(
-        *[F.expr(f"sum(copies * {' * '.join('d' * power)}) / sum(copies) AS d{power}") for power in (1, 2, 3, 4)],
-        F.expr("sum(if(far, copies, 0)) AS outliers"),
-    )
     # d1 is the rounding error of the mean, which matters for huge values with a small spread.
-    d1, d2, d3, d4 = (F.col(f"d{power}") for power in (1, 2, 3, 4))
-    central = powers.withColumns(
-        {
-            "m2": (d2 - d1**2) * present / n,
-            "m3": (d3 - 3 * d1 * d2 + 2 * d1**3) * present / n,
-            "m4": (d4 - 4 * d1 * d3 + 6 * d1**2 * d2 - 3 * d1**4) * present / n,
-        }
-    )
-    m2 = F.col("m2")
-    skewness = F.when(n > 2, F.try_divide("m3", m2**1.5) * F.sqrt(n * (n - 1)) / (n - 2))
-    kurtosis = F.when(n > 3, ((n + 1) * (F.try_divide("m4", m2**2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    return central.groupBy("dataset_id").agg(
-        F.avg(m2 * span * span * n / (n - 1)).alias("mean_variance"),
+    d1, d2, d3, d4 = (F.try_divide(f"d{power}", present) for power in (1, 2, 3, 4))
+    m2 = (d2 - d1**2) * present / n
+    m3 = (d3 - 3 * d1 * d2 + 2 * d1**3) * present / n
+    m4 = (d4 - 4 * d1 * d3 + 6 * d1**2 * d2 - 3 * d1**4) * present / n
+    skewness = F.when(n > 2, F.try_divide(m3, m2**1.5) * F.sqrt(n * (n - 1)) / (n - 2))
+    kurtosis = F.when(n > 3, ((n + 1) * (F.try_divide(m4, m2**2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    return [
+        F.avg(F.try_divide(m2 * _span() * _span() * n, n - 1)).alias("mean_variance"),
         snap_to_zero(F.avg(skewness)).alias("mean_skewness"),
         snap_to_zero(F.avg(kurtosis)).alias("mean_kurtosis"),
-        F.sum("outliers").alias("outliers"),
-    )
+        F.try_divide(F.sum("outliers"), F.sum(F.when(is_feature(), n))).alias("outlier_percentage"),
+    ]
+
 
+def _with_entropy(cells: DataFrame, sums: Mapping[str, Column], maxima: Mapping[str, Column]) -> DataFrame:
+    """Each column's ``sums`` and ``maxima``, its count of values ``at_mean``, and the ``bits`` that the others add.
 
-def _entropy(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    filled = columns.select(*COLUMN, "mean", F.col("n_rows") - F.col("non_null"))
-    share = F.col("copies") / F.col("n_rows")
-    return (
-        cells.union(filled)
-        .groupBy(*COLUMN, F.rint(F.col("value") * ENTROPY_STEPS))
-        .agg(F.sum("copies").alias("copies"))
-        # Equally common values add the same amount, and n rows allow only about √n different counts.
-        .groupBy(*COLUMN, "copies")
-        .count()
-        .join(columns, COLUMN)
-        .groupBy(COLUMN)
-        .agg(F.sum(-F.col("count") * share * F.log2(share + 1e-12)).alias("bits"))
-        .groupBy("dataset_id")
-        .agg(F.avg("bits").alias("mean_entropy"))
+    Values that round alike are gathered first. Those that round like the mean have yet to be joined by the gaps.
+    """
+    rounded, at_mean = F.rint(F.col("value") * ENTROPY_STEPS), F.col("at_mean")
+    cells = cells.withColumn("at_mean", rounded == F.rint(F.col("mean") * ENTROPY_STEPS))
+    alike = cells.groupBy(*COLUMN, "n_rows", "at_mean", rounded).agg(
+        F.sum("copies").alias("copies"), *_aliased(sums), *_aliased(maxima)
     )
+    return alike.groupBy(COLUMN).agg(
+        F.sum(F.when(at_mean, 0.0).otherwise(_bits(F.col("copies")))).alias("bits"),
+        F.sum(F.when(at_mean, F.col("copies")).otherwise(0)).alias("at_mean"),
+        *(F.sum(name).alias(name) for name in sums),
+        *(F.max(name).alias(name) for name in maxima),
+    )
+
+
+def _mean_entropy() -> Column:
+    return F.avg(F.col("bits") + _bits(F.expr("at_mean + n_rows - non_null"))).alias("mean_entropy")
+
+
+def _bits(copies: Column) -> Column:
+    share = copies / F.col("n_rows")
+    return -share * F.log2(share + 1e-12)

@@ -3,18 +3,17 @@
 Gini impurity and squared error share one formula. Give each row a class and a weight: its label and 1
 for classification, or a single class and its target for regression. If ``L`` and ``R`` are a class's
 weights on the two sides of a cut, the impurity falls by ``ΣL²/n_left + ΣR²/n_right - Σ(L+R)²/n``.
-"""
 
-from functools import reduce
+Ordinary datasets are shuffled by their id once, and all levels reuse that partitioning. The rows of the few hot ones
+stay where they are: their sums are shuffled and their trees broadcast. The trees are the same either way.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscout.functions.targets import is_classification
-from tabscout.operators.corpus import COLUMN, LABEL, Corpus, has_label
-from tabscout.operators.ordering import with_running_total
-from tabscout.operators.skew import HotKeys
-from tabscout.runtime import materialize
+from tabscout.operators.corpus import LABEL, Corpus, has_label
+from tabscout.runtime import task_count
 
 DEPTH = 3
 # The cuts tried are this many exact quantiles of a feature, from its minimum on.
@@ -23,11 +22,9 @@ CUTS = 16
 TARGET_STEPS = 2**20
 
 
-def quantile_cuts(counts: DataFrame, hot: HotKeys) -> DataFrame:
-    """The ``cuts`` of every column, from the ``copies`` of each ``value``. Row ids play no part."""
-    ranked = with_running_total(counts, COLUMN, ["value"], "copies", hot)
-    cuts = [F.expr(f"max(if(before * {CUTS} <= total * {step}, value, NULL))") for step in range(CUTS)]
-    return ranked.groupBy(COLUMN).agg(F.array(*cuts).alias("cuts"))
+def quantile_cuts() -> dict[str, Column]:
+    """Aggregates for a column's cuts, from the number of its ``non_null`` cells that lie ``before`` each ``value``."""
+    return {f"cut{no}": F.expr(f"max(if(before * {CUTS} <= non_null * {no}, value, NULL))") for no in range(CUTS)}
 
 
 def bin_of(value: Column, cuts: Column) -> Column:
@@ -37,28 +34,22 @@ def bin_of(value: Column, cuts: Column) -> Column:
 def importance_variance(corpus: Corpus, binned: DataFrame, targets: DataFrame) -> DataFrame:
     """The population variance of the tree's feature importances, for the datasets whose tree has a split.
 
-    ``binned`` has each row's label and the ``bins`` of its features, and ``targets`` is the ``target_summary``.
+    ``binned`` has each row's label and the ``bins`` of its features, and ``targets`` is their ``label_summary``.
     """
     share = (F.col("label_number") - F.col("min_label")) / (F.col("max_label") - F.col("min_label"))
     usable = binned.where(has_label() & (F.size("bins") > 1))
-    rows = corpus.attach(usable, targets.where(F.col("n_unique") > 1)).withColumns(
-        {
-            "class": F.when(is_classification(), F.xxhash64(*LABEL)).otherwise(0),
-            "weight": F.when(is_classification(), 1.0).otherwise(F.rint(share * TARGET_STEPS)),
-            "node": F.lit(0),
-        }
+    rows = corpus.attach(usable, targets.where(F.col("n_unique") > 1)).select(
+        "dataset_id",
+        "bins",
+        F.when(is_classification(), F.xxhash64(*LABEL)).otherwise(0).alias("class"),
+        F.when(is_classification(), 1.0).otherwise(F.rint(share * TARGET_STEPS)).alias("weight"),
     )
-    levels = []
-    for level in range(DEPTH - 1):
-        levels.append(materialize(_best_splits(rows, 2**level)))
-        rows = _descend(corpus.attach(rows, levels[-1]))
-    levels.append(_best_splits(rows, 2 ** (DEPTH - 1)))
-
-    splits = reduce(DataFrame.union, levels).select("dataset_id", F.inline(F.array_compact("splits")))
-    gains = splits.repartition("dataset_id").groupBy("dataset_id", "width", "feature").agg(F.sum("gain").alias("gain"))
-    squares, width = F.sum(F.col("gain") ** 2) / F.sum("gain") ** 2, F.max("width")
-    variance = F.greatest((squares * width - 1) / width**2, F.lit(0.0))
-    return gains.groupBy("dataset_id").agg(variance.alias("feature_importance_var"))
+    hot = corpus.hot
+    ordinary = rows.where(~hot.is_hot()) if hot else rows
+    found = _spread_of_gains(_grow(ordinary.repartition(task_count(corpus.spark), "dataset_id"), "merge"))
+    if not hot:
+        return found
+    return found.union(_spread_of_gains(_grow(rows.where(hot.is_hot()), "broadcast").repartition("dataset_id")))
 
 
 def _count_below(value: Column, cuts: Column, least: int, most: int) -> Column:
@@ -71,12 +62,39 @@ def _count_below(value: Column, cuts: Column, least: int, most: int) -> Column:
     return F.when(cuts[middle] < value, upper).otherwise(lower)
 
 
-def _best_splits(rows: DataFrame, n_nodes: int) -> DataFrame:
-    """Per dataset, ``splits[node]``: the best ``(gain, feature, cut)``, or null where no cut helps."""
+def _grow(rows: DataFrame, join_hint: str) -> DataFrame:
+    """A row per dataset with its ``width`` and the ``_splits`` of all levels."""
+    trees = _with_next_level(rows, 0)
+    for depth in range(1, DEPTH):
+        trees = _with_next_level(rows.join(trees.drop("width").hint(join_hint), "dataset_id"), depth)
+    return trees
+
+
+def _splits(depth: int) -> list[str]:
+    """The columns with the ``(gain, feature, cut)`` of the nodes above a depth, each null where no cut helps.
+
+    Node ``n`` has the children ``2n + 1`` and ``2n + 2``.
+    """
+    return [f"split{node}" for node in range(2**depth - 1)]
+
+
+def _node_reached(depth: int, node: int = 0) -> Column:
+    """The node that a row arrives at so many levels further down, or null if it meets a leaf before."""
+    if depth == 0:
+        return F.lit(node)
+    split = F.col(f"split{node}")
+    goes_right = F.get("bins", split.feature) > split.cut
+    left, right = (_node_reached(depth - 1, 2 * node + side) for side in (1, 2))
+    return F.when(goes_right, right).when(~goes_right, left)
+
+
+def _with_next_level(rows: DataFrame, depth: int) -> DataFrame:
+    """The trees with the best splits at a depth. Earlier ones are carried along, so that no level is computed twice."""
+    tree = ["dataset_id", "width", *_splits(depth)]
     per_class = (
-        rows.withColumn("width", F.size("bins"))
-        .select("dataset_id", "width", "node", "class", "weight", F.posexplode("bins").alias("feature", "bin"))
-        .groupBy("dataset_id", "width", "node", "feature", "class")
+        rows.withColumns({"width": F.size("bins"), "node": _node_reached(depth)})
+        .select(*tree, "node", "class", "weight", F.posexplode_outer("bins").alias("feature", "bin"))
+        .groupBy(*tree, "node", "feature", "class")
         .agg(
             F.sum("weight").alias("w"),
             F.count("*").alias("n"),
@@ -88,20 +106,21 @@ def _best_splits(rows: DataFrame, n_nodes: int) -> DataFrame:
         f"try_divide(sum(w{cut} * w{cut}), sum(n{cut})) + try_divide(sum(pow(w - w{cut}, 2)), sum(n) - sum(n{cut}))"
         for cut in range(CUTS)
     ]
-    per_feature = per_class.groupBy("dataset_id", "width", "node", "feature").agg(
+    per_feature = per_class.groupBy(*tree, "node", "feature").agg(
         F.array(*map(F.expr, purities)).alias("purities"), F.expr("sum(w * w) / sum(n) AS unsplit")
     )
     best = F.array_max("purities")
     unsplit = F.col("unsplit")
     cut = F.array_position("purities", best) - 1
-    split = F.struct((best - unsplit).alias("gain"), "feature", cut.alias("cut"), "width")
-    useful = per_feature.where(best > unsplit * (1 + 1e-12)).select("dataset_id", "node", split.alias("split"))
-    by_node = [F.max(F.when(F.col("node") == node, F.col("split"))) for node in range(n_nodes)]
-    return useful.groupBy("dataset_id").agg(F.array(*by_node).alias("splits"))
+    split = F.struct((best - unsplit).alias("gain"), "feature", cut.alias("cut"))
+    useful = per_feature.select(*tree, "node", F.when(best > unsplit * (1 + 1e-12), split).alias("split"))
+    nodes = range(2**depth - 1, 2 ** (depth + 1) - 1)
+    return useful.groupBy(tree).agg(*(F.expr(f"max(if(node = {node}, split, NULL)) AS split{node}") for node in nodes))
 
 
-def _descend(rows: DataFrame) -> DataFrame:
-    """Move rows to the next level. Those in a node without a split have reached their leaf and drop out."""
-    split = F.get("splits", F.col("node"))
-    goes_right = (F.get("bins", split.feature) > split.cut).cast("int")
-    return rows.where(split.isNotNull()).withColumn("node", 2 * F.col("node") + goes_right).drop("splits")
+def _spread_of_gains(trees: DataFrame) -> DataFrame:
+    splits = trees.select("dataset_id", "width", F.inline(F.array(_splits(DEPTH)))).where(F.col("gain").isNotNull())
+    gains = splits.groupBy("dataset_id", "width", "feature").agg(F.sum("gain").alias("gain"))
+    squares, width = F.sum(F.col("gain") ** 2) / F.sum("gain") ** 2, F.max("width")
+    variance = F.greatest((squares * width - 1) / width**2, F.lit(0.0))
+    return gains.groupBy("dataset_id").agg(variance.alias("feature_importance_var"))

@@ -24,10 +24,12 @@ class HotKeys:
     """The values of ``key`` that hold more than half a task's fair share, each with its number of pieces.
 
     By that definition there are fewer than two hot keys per task, so the list is safe to broadcast.
+    ``total`` is the number of rows of all keys, where they were counted.
     """
 
     key: str
     salts: Mapping[int, int]
+    total: int | None = None
 
     @classmethod
     def find(cls, frame: DataFrame, key: str, piece_rows: int | None = None) -> Self:
@@ -44,7 +46,8 @@ class HotKeys:
     ) -> Self:
         share = max(MIN_ROWS_PER_SALT, total / (2 * task_count(spark)))
         piece_rows = piece_rows or share
-        return cls(key, {value: math.ceil(size / piece_rows) for value, size in sizes.items() if size > share})
+        salts = {value: math.ceil(size / piece_rows) for value, size in sizes.items() if size > share}
+        return cls(key, salts, total)
 
     def __bool__(self) -> bool:
         return bool(self.salts)

@@ -12,7 +12,7 @@ from tabscout.plans import profiling
 from tabscout.plans.shared_sql import CORPUS
 from tabscout.runtime import materialize
 from tabscout.sources.datasets import tables_as_corpus
-from tests.support import assert_same_rows, read_input, records, run_sql
+from tests.support import assert_same_rows, counting_jobs, read_input, records, run_sql
 
 
 def describe(features: pd.DataFrame, target: pd.Series | None) -> dict | None:
@@ -75,6 +75,11 @@ def test_corpus_meta_features(spark, medium_dir):
     assert np.mean(np.array(check_corpus(spark, medium_dir)) > 0) > 0.7
 
 
+def test_describing_a_corpus_takes_few_jobs(spark, small_dir):
+    _, n_jobs = counting_jobs(spark, lambda: profiling.corpus_meta_features(spark, small_dir))
+    assert n_jobs < 35
+
+
 class TestWithHotKeysAndNoBroadcast:
     def test_corpus_meta_features(self, spark, odd_dir, request):
         plain = sorted(profiling.meta_importance_variance(spark, odd_dir).collect())
@@ -104,7 +109,9 @@ def test_thousands_of_columns_match_numpy_and_stay_in_tiles(spark, monkeypatch):
     assert stored[0].selectExpr("max(size(covariance))").first()[0] == covariance.TILE**2
 
 
-def test_shallow_tree_matches_an_exhaustive_one(spark):
+@pytest.mark.parametrize("rows_per_salt", [20_000, 10], ids=["ordinary", "hot"])
+def test_shallow_tree_matches_an_exhaustive_one(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr("tabscout.operators.skew.MIN_ROWS_PER_SALT", rows_per_salt)
     random = np.random.default_rng(5)
     table = pd.DataFrame(random.integers(0, 6, (900, 4)), columns=list("abcd"))
     table["y"] = table.a * (table.b > 2) + table.c / 2 + random.normal(size=900)
