@@ -1,7 +1,8 @@
 """The correlations of every two number columns of every dataset.
 
 Each task reduces its rows of a dataset to sums of products, and Spark merges those. What is shuffled
-grows with the square of a dataset's width, but not with its length.
+grows with the square of a dataset's width, but not with its length. The pairs of a wide dataset are cut
+into square *tiles*, and a task holds the sums of one tile at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,9 @@ from tabscout.operators.skew import matrix_cells
 from tabscout.runtime import ship_package
 
 REDUNDANT_CORRELATION = 0.9
+TILE = 256
 
+_TILE = ("dataset_id", "first_a", "first_b")
 _PAIR = ("dataset_id", "place_a", "place_b")
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
 
@@ -33,7 +36,7 @@ def pairwise_correlations(corpus: Corpus) -> DataFrame:
     numbers = corpus.columns.where(is_number())
     rows = corpus.packed(corpus.rows, numbers).select("dataset_id", F.col("nums").alias("x"))
     schema = "dataset_id bigint, place_a int, place_b int, n_rows bigint, " + ", ".join(f"{m} double" for m in _MOMENTS)
-    parts = rows.sortWithinPartitions("dataset_id").mapInArrow(_pair_moments, schema)
+    parts = _in_tiles(rows).sortWithinPartitions(*_TILE).mapInArrow(_pair_moments, schema)
     spread = F.sqrt("squares_a") * F.sqrt("squares_b")
     correlation = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("products") / spread)))
     pairs = _merge_moments(parts).select(*_PAIR, "n_rows", correlation.alias("correlation"))
@@ -70,6 +73,14 @@ def redundant_pairs(corpus: Corpus) -> DataFrame:
     return pairwise_correlations(corpus).where(strong & (F.col("col_no_a") < F.col("col_no_b")))
 
 
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    """Each row once per tile on or above the diagonal. ``x`` has its cells from ``first_a`` and from ``first_b`` on."""
+    rows = rows.selectExpr("*", f"explode(sequence(0, size(x) - 1, {TILE})) AS first_b")
+    rows = rows.selectExpr("*", f"explode(sequence(0, first_b, {TILE})) AS first_a")
+    a, b = (f"slice(x, first_{side} + 1, {TILE})" for side in "ab")
+    return rows.selectExpr(*_TILE, f"if(first_a = first_b, {a}, concat({a}, {b})) AS x")
+
+
 def _merge_moments(parts: DataFrame) -> DataFrame:
     """Combine one row of moments per task. Means are taken relative to the lowest, so constants stay exact."""
     pair = Window.partitionBy(*_PAIR)
@@ -88,41 +99,45 @@ def _merge_moments(parts: DataFrame) -> DataFrame:
     )
 
 
-def dataset_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """Each dataset of a sorted partition, with its rows as one matrix per Arrow batch; nulls become NaN."""
+def keyed_matrices(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str]
+) -> Iterator[tuple[list[int], Iterator[np.ndarray]]]:
+    """Each key of a sorted partition, with its rows' ``x`` as one matrix per Arrow batch; nulls become NaN."""
 
-    def runs() -> Iterator[tuple[int, np.ndarray]]:
+    def runs() -> Iterator[tuple[list[int], np.ndarray]]:
         for batch in batches:
-            ids = batch["dataset_id"].to_numpy()
+            keys = np.column_stack([batch[name].to_numpy() for name in by])
             offsets = batch["x"].offsets.to_numpy()
             values = batch["x"].values.to_numpy(zero_copy_only=False)
-            for start, stop in pairwise([0, *np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]):
-                yield int(ids[start]), values[offsets[start] : offsets[stop]].reshape(stop - start, -1)
+            for start, stop in pairwise([0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]):
+                yield keys[start].tolist(), values[offsets[start] : offsets[stop]].reshape(stop - start, -1)
 
-    for dataset_id, found in groupby(runs(), itemgetter(0)):
-        yield dataset_id, map(itemgetter(1), found)
+    for key, found in groupby(runs(), itemgetter(0)):
+        yield key, map(itemgetter(1), found)
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for dataset_id, matrices in dataset_matrices(batches):
-        first = next(matrices)
-        moments = _centred_moments(first)
+    for (dataset_id, first_a, first_b), matrices in keyed_matrices(batches, _TILE):
+        first, start_b = next(matrices), 0 if first_a == first_b else TILE
+        moments = _centred_moments(first, start_b)
         for x in matrices:
-            moments = _pooled(moments, _centred_moments(x))
-        shared = moments[0] > 0
-        places = [place[shared].astype(np.int32) for place in np.triu_indices(first.shape[1])]
+            moments = _pooled(moments, _centred_moments(x, start_b))
+        a, b = np.indices((min(first.shape[1], TILE), first.shape[1] - start_b), np.int32)
+        a, b, shared = a + first_a, b + first_b, moments[0] > 0
+        places = [place[a <= b][shared] for place in (a, b)]
         size, *rest = moments[:, shared]
         ids = np.full(len(size), dataset_id)
         yield pa.record_batch([ids, *places, size.astype(np.int64), *rest], [*_PAIR, "n_rows", *_MOMENTS])
 
 
-def _centred_moments(x: np.ndarray) -> np.ndarray:
-    """The count and ``_MOMENTS`` of every pair in the upper triangle, each centred on its own shared rows."""
+def _centred_moments(x: np.ndarray, start_b: int) -> np.ndarray:
+    """The count and ``_MOMENTS`` of a tile's pairs in the upper triangle, each centred on its own shared rows."""
     present, found = ~np.isnan(x), []
-    for first in range(x.shape[1]):
-        shared = present[:, first, None] & present[:, first:]
+    for first in range(min(x.shape[1], TILE)):
+        partners = slice(max(first, start_b), None)
+        shared = present[:, first, None] & present[:, partners]
         mean_a, a = _centre(x[:, first, None], shared)
-        mean_b, b = _centre(x[:, first:], shared)
+        mean_b, b = _centre(x[:, partners], shared)
         found.append(np.stack([shared.sum(0), mean_a, mean_b, (a * a).sum(0), (b * b).sum(0), (a * b).sum(0)]))
     return np.hstack(found)
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tabscout.functions.values import finite, or_zero, snap_to_zero
 from tabscout.operators.corpus import Corpus
-from tabscout.operators.correlation import dataset_matrices
+from tabscout.operators.correlation import keyed_matrices
 from tabscout.operators.iteration import Solver, keyed_sums, solve_together
 from tabscout.operators.records import Record, fold_groups, map_batches
-from tabscout.runtime import literal_frame, materialize, ship_package
+from tabscout.runtime import literal_frame, materialize, ship_package, task_count
 
 TILE = 512
 CHUNK_CELLS = 2**23
@@ -67,11 +67,13 @@ def covariance_tiles(corpus: Corpus, rows: DataFrame, layouts: DataFrame) -> Dat
     spans = {f"span_{side}": F.slice("span", F.col(f"first_{side}") + 1, TILE) for side in "ab"}
     products = corpus.attach(products, layouts.select("dataset_id", "layout.span"))
     products = products.withColumns(spans | {"widest": F.array_max("span")}).drop("span")
-    return materialize(fold_groups(products.groupBy(_TILE), _summed_tile, _TILES))
+    # Many small tiles are far more work than their bytes suggest, so the number of tasks is not left to adapt.
+    tiles = products.repartition(task_count(corpus.spark), *_TILE).groupBy(_TILE)
+    return materialize(fold_groups(tiles, _summed_tile, _TILES))
 
 
 def _product_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-    for dataset_id, matrices in dataset_matrices(batches):
+    for (dataset_id,), matrices in keyed_matrices(batches, ["dataset_id"]):
         for x in _chunks(matrices):
             squares = np.einsum("rc,rc->c", x, x)
             for first_a, first_b in combinations_with_replacement(range(0, x.shape[1], TILE), 2):

@@ -10,13 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabscout.operators.correlation import pairwise_correlations
+from tabscout.operators.correlation import TILE, pairwise_correlations
 from tabscout.operators.preprocessing import preprocess
 from tabscout.operators.quality import estimated_cardinality
 from tabscout.operators.quantiles import table_quantiles
 from tabscout.operators.tables import summarize_numbers
 from tabscout.plans import features, quality, quality_sql
-from tabscout.sources.datasets import tables_as_corpus
+from tabscout.sources.datasets import read_corpus, tables_as_corpus
 from tabscout.sources.store import Store
 from tests.odd_tables import write_corpus
 from tests.support import NAN, read_input, run_sql, to_pandas
@@ -74,6 +74,18 @@ def test_correlations_merge_across_batches_and_tasks(spark):
         assert row.correlation == (None if constant else pytest.approx(expected.loc[row.name_a, row.name_b], abs=1e-7))
 
 
+def test_correlations_of_a_dataset_of_several_tiles_match_pandas(spark, tmp_path):
+    random, width = np.random.default_rng(0), 2 * TILE + 9
+    x = random.normal(size=(30, width)) + random.normal(size=(30, 1))
+    x[random.random(x.shape) < 0.2] = NAN
+    write_corpus(tmp_path, {1: (None, [(f"c{no}", "real") for no in range(width)], x.tolist())})
+    found = to_pandas(pairwise_correlations(read_corpus(spark, str(tmp_path)))).sort_values(["col_no_a", "col_no_b"])
+    pairs, present = np.triu_indices(width), np.isfinite(x).astype(int)
+    assert np.array_equal([found.col_no_a, found.col_no_b], pairs)
+    assert np.array_equal(found.n_rows, (present.T @ present)[pairs])
+    np.testing.assert_allclose(found.correlation, pd.DataFrame(x).corr().to_numpy()[pairs], atol=1e-12)
+
+
 def test_dataset_fingerprints(spark, tmp_path):
     columns = [("x", "real"), ("s", "string"), ("t", "string")]
     rows = [[0.0, "a", None], [None, None, "b"], [None, None, "b"], [1, "", ""]]
