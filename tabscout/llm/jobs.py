@@ -1,7 +1,5 @@
 """Each operator applied to a whole table of the input folder, as a function ``(spark, data_dir)``."""
 
-import sys
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +70,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``pages`` as web archives that hold each payload once, and list the captures as they are read back.
 
-    The archives are fresh, so records of any length are trusted, and damage is an error rather than a missing row.
+    The archives are fresh, so damage is an error rather than a missing row.
     """
     folder = output_dir or new_shared_folder(spark)
     write_archives(spread(read_table(spark, data_dir, "pages")), folder)
     bare_digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
-    captures = read_archives(spark, folder, max_record_bytes=sys.maxsize, strict=True).captures()
+    captures = read_archives(spark, folder, strict=True).captures()
     return captures.select("page_id", "payload_bytes", bare_digest, "record_type", "refers_to")
 
 

@@ -44,6 +44,8 @@ _ITEMS = pa.schema(
         ("date", pa.string()),
         ("payload_digest", pa.string()),
         ("http_headers", pa.string()),
+        ("payload_bytes", pa.int64()),
+        ("part", pa.int64()),
         ("payload", pa.binary()),
     ]
 )
@@ -58,7 +60,11 @@ class Archives:
 
     @property
     def records(self) -> DataFrame:
-        """The sound records. ``payload`` is what follows the HTTP headers, if any, exactly as it was captured."""
+        """The sound records. ``payload`` is what follows the HTTP headers, if any, exactly as it was captured.
+
+        A very large one has several rows, whose payloads follow each other by ``part``. Part 0 has the headers and the
+        ``payload_bytes`` of all parts.
+        """
         return self.items.where(F.col("problem").isNull()).drop("end", "problem")
 
     @property
@@ -72,8 +78,8 @@ class Archives:
         For a revisit, ``payload_bytes`` and the page id ``refers_to`` are those of its response, or null if it is lost.
         """
         records = materialize(
-            self.records.where(F.col("record_type").isin("response", "revisit"))
-            .withColumn("own_bytes", F.length("payload").cast("long"))
+            self.records.where(F.col("record_type").isin("response", "revisit") & (F.col("part") == 0))
+            .withColumnRenamed("payload_bytes", "own_bytes")
             .drop("payload", "http_headers")
         )
         is_revisit = F.col("record_type") == "revisit"
@@ -137,8 +143,8 @@ def read_archives(
 ) -> Archives:
     """Read every ``.warc`` and ``.warc.gz`` file below ``folder``, skipping and logging whatever is damaged.
 
-    A task streams its files and holds one record at a time. A record above ``max_record_bytes`` is a gap too, as its
-    length is more likely corrupt than true. Fields that a record lacks are null; an empty folder has no rows.
+    A task streams its files and holds one record at a time. A record above ``max_record_bytes`` is checked as a
+    stream and comes in parts of that size. Fields that a record lacks are null; an empty folder has no rows.
     With ``strict``, for archives that have to be complete, a gap fails the job that reads it.
 
     A file above ``split_bytes`` is shared among tasks, in pieces of about that size that begin at sound records.
@@ -261,7 +267,7 @@ def _read_piece(max_record_bytes: int, strict: bool, location: str, start: int,
 
 def _as_row(record: Record) -> dict:
     fields, headers, payload = record.fields, None, record.block
-    if fields.get("content-type", "").startswith("application/http"):
+    if record.part == 0 and fields.get("content-type", "").startswith("application/http"):
         head, _, payload = payload.partition(b"\r\n\r\n")
         headers = head.decode("latin-1")
     page_id = re.fullmatch(r"-?[0-9]{1,19}", fields.get("page-id", ""))
@@ -275,6 +281,8 @@ def _as_row(record: Record) -> dict:
         "date": fields["warc-date"],
         "payload_digest": fields.get("warc-payload-digest"),
         "http_headers": headers,
+        "payload_bytes": None if record.part else int(fields["content-length"]) - len(record.block) + len(payload),
+        "part": record.part,
         "payload": payload,
     }
 

@@ -7,7 +7,7 @@ import io
 import math
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 MAX_RECORD_BYTES = 256 << 20
@@ -23,11 +23,15 @@ _INFLATE_BYTES = 1 << 14
 
 
 class Record(NamedTuple):
-    """A record that passed every check, with its fields by lower-case name and its (member's) place in the file."""
+    """A record that passed every check, with its fields by lower-case name and its (member's) place in the file.
+
+    A block that is too large to hold comes in several of these, numbered by ``part``.
+    """
 
     offset: int
     fields: dict[str, str]
     block: bytes
+    part: int = 0
 
 
 class Gap(NamedTuple):
@@ -60,6 +64,9 @@ def salvage(
     reported as one, with the first problem. A gap in a member of several records covers the whole member, although
     its sound records are returned.
 
+    A block above ``max_record_bytes`` is checked as a stream, and then read again in parts of that size. Going back
+    inside a gzip member means inflating it from its start.
+
     ``start`` and ``stop`` confine the reading to a piece of the file, and should come from ``next_cut``.
     """
     gap = None
@@ -102,13 +109,42 @@ class _BadMember(Exception):
 class _Cursor:
     """A position in a stream of chunks, with the bytes that have been read beyond it."""
 
-    def __init__(self, chunks: Iterator[bytes], position: int = 0) -> None:
-        self.chunks, self.position, self.ahead = chunks, position, bytearray()
+    def __init__(self, chunks_from: Callable[[int], Iterator[bytes]], position: int = 0) -> None:
+        self.chunks_from = chunks_from
+        self.seek(position)
 
     @classmethod
     def in_file(cls, file: BinaryIO, position: int) -> "_Cursor":
-        file.seek(position)
-        return cls(iter(lambda: file.read(_READ_BYTES), b""), position)
+        size = file.seek(0, io.SEEK_END)
+
+        def chunks_from(position: int) -> Iterator[bytes]:
+            file.seek(min(position, size))
+            return iter(lambda: file.read(_READ_BYTES), b"")
+
+        return cls(chunks_from, position)
+
+    @classmethod
+    def in_member(cls, outer: "_Cursor") -> "_Cursor":
+        offset = outer.position
+
+        def chunks_from(position: int) -> Iterator[bytes]:
+            if outer.position != offset:
+                outer.seek(offset)
+            for chunk in _inflate(outer):
+                yield chunk[position:]
+                position = max(position - len(chunk), 0)
+
+        return cls(chunks_from)
+
+    def seek(self, position: int) -> None:
+        self.chunks, self.position, self.ahead = self.chunks_from(position), position, bytearray()
+
+    def stream(self, start: int, end: int, step: int) -> Iterator[bytes]:
+        """The bytes from ``start`` to ``end``, so many at a time."""
+        self.seek(start)
+        while part := bytes(self.peek(min(end - self.position, step))):
+            self.advance(len(part))
+            yield part
 
     def has(self, size: int) -> bool:
         while len(self.ahead) < size and (chunk := next(self.chunks, None)) is not None:
@@ -141,27 +177,24 @@ def _scan(file: BinaryIO, limit: int, start: int, stop: float) -> Iterator[Recor
             if cursor.peek(len(_GZIP_MAGIC)) == _GZIP_MAGIC:
                 yield from _scan_member(cursor, limit)
             else:
-                yield _take_record(cursor, offset, limit)
+                yield from _take_record(cursor, offset, limit)
         except (_BadRecord, _BadMember) as problem:
             # A broken member may have swallowed the start of the next one.
-            cursor = cursor if cursor.position == offset else _Cursor.in_file(file, offset)
+            if cursor.position != offset:
+                cursor.seek(offset)
             cursor.advance_to_next(_ANY_START, stop)
             yield Gap(offset, cursor.position, str(problem))
 
 
 def _scan_member(outer: _Cursor, limit: int) -> Iterator[Record | Gap]:
     offset, first_problem = outer.position, None
-    inner = _Cursor(_inflate(outer))
+    inner = _Cursor.in_member(outer)
     while inner.has(1):
         try:
-            record = _take_record(inner, offset, limit)
+            yield from _take_record(inner, offset, limit)
         except _BadRecord as problem:
             first_problem = first_problem or str(problem)
             inner.advance_to_next(_VERSION_LINE)
-        else:
-            # Looking past a member's last record verifies the checksum before the record is given out.
-            inner.has(1)
-            yield record
     if first_problem:
         yield Gap(offset, outer.position, first_problem)
 
@@ -180,8 +213,8 @@ def _inflate(cursor: _Cursor) -> Iterator[bytes]:
         yield plain
 
 
-def _take_record(cursor: _Cursor, offset: int, limit: int) -> Record:
-    """The record at the cursor, which moves past it only if it is sound."""
+def _take_record(cursor: _Cursor, offset: int, limit: int) -> Iterator[Record]:
+    """The parts of the record at the cursor, which moves past it only if it is sound."""
     if not _VERSION_LINE.match(cursor.peek(_VERSION_BYTES)):
         raise _BadRecord("no version line")
     while (header_end := cursor.ahead.find(_BLANK_LINE)) < 0:
@@ -191,15 +224,37 @@ def _take_record(cursor: _Cursor, offset: int, limit: int) -> Record:
 
     start = header_end + len(_BLANK_LINE)
     end = start + int(fields["content-length"])
-    if end > limit:
-        raise _BadRecord("record too large")
+    if end - start > limit:
+        blocks = _take_large_block(cursor, start, end, fields.get("warc-block-digest", ""), limit)
+        yield from (Record(offset, fields, block, part) for part, block in enumerate(blocks))
+        return
     if not cursor.has(end + len(_BLANK_LINE)) or not cursor.ahead.startswith(_BLANK_LINE, end):
         raise _BadRecord("wrong length")
     block = bytes(cursor.ahead[start:end])
-    if not _digest_holds(fields.get("warc-block-digest", ""), block):
+    if not _digest_holds(fields.get("warc-block-digest", ""), [block]):
         raise _BadRecord("wrong block digest")
     cursor.advance(end + len(_BLANK_LINE))
-    return Record(offset, fields, block)
+    # Looking past a member's last record verifies the checksum before the record is given out.
+    cursor.has(1)
+    yield Record(offset, fields, block)
+
+
+def _take_large_block(cursor: _Cursor, start: int, end: int, digest: str, limit: int) -> Iterator[bytes]:
+    """The block that lies so far ahead, in parts. The length may be corrupt, so the trailer is checked first."""
+    position = cursor.position
+    start, end = position + start, position + end
+    try:
+        cursor.seek(end)
+        # The byte after the trailer is asked for too, so that a member's checksum is verified.
+        if not cursor.peek(len(_BLANK_LINE) + 1).startswith(_BLANK_LINE):
+            raise _BadRecord("wrong length")
+        if not _digest_holds(digest, cursor.stream(start, end, _READ_BYTES)):
+            raise _BadRecord("wrong block digest")
+    except (_BadRecord, _BadMember) as problem:
+        cursor.seek(position)
+        raise _BadRecord(str(problem)) from problem
+    yield from cursor.stream(start, end, limit)
+    cursor.advance(len(cursor.peek(len(_BLANK_LINE))))
 
 
 def _parse_fields(header: str) -> dict[str, str]:
@@ -214,10 +269,13 @@ def _parse_fields(header: str) -> dict[str, str]:
     return fields
 
 
-def _digest_holds(labelled: str, block: bytes) -> bool:
+def _digest_holds(labelled: str, parts: Iterable[bytes]) -> bool:
     """Whether a base32 or hexadecimal digest is right. One that is absent or of an unknown kind can't be wrong."""
     algorithm, _, stated = labelled.lower().partition(":")
     if algorithm not in ("sha1", "sha256", "md5"):
         return True
-    digest = hashlib.new(algorithm, block).digest()
+    running = hashlib.new(algorithm)
+    for part in parts:
+        running.update(part)
+    digest = running.digest()
     return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -35,8 +36,11 @@ def record(no: int, compress: bool) -> bytes:
 
 
 def scan(data: bytes, **limits: int) -> tuple[list[bytes], list[Gap]]:
-    items = list(salvage(io.BytesIO(data), **limits))
-    return [item.block for item in items if isinstance(item, Record)], [item for item in items if isinstance(item, Gap)]
+    items, blocks = list(salvage(io.BytesIO(data), **limits)), []
+    for item in items:
+        if isinstance(item, Record):
+            blocks.append(blocks.pop() + item.block if item.part else item.block)
+    return blocks, [item for item in items if isinstance(item, Gap)]
 
 
 @pytest.fixture(params=[True, False], ids=["gzip", "plain"])
@@ -67,9 +71,31 @@ def test_flipped_bytes_noise_and_a_lost_end_are_quarantined(members):
     assert [gap[:2] for gap in gaps] == [(offsets[no], offsets[no + 1]) for no in (1, 3, 5)]
 
 
-def test_an_oversized_record_is_a_gap(members):
-    blocks, gaps = scan(b"".join(members), max_record_bytes=len(record(3, False)))
-    assert blocks == BLOCKS[:4] + BLOCKS[5:] and [gap.problem for gap in gaps] == ["record too large"]
+def test_a_record_too_large_to_hold_comes_in_parts(members):
+    data = b"".join(members)
+    assert scan(data, max_record_bytes=300) == (BLOCKS, [])
+    assert max(len(item.block) for item in salvage(io.BytesIO(data), 300)) == 300 < len(BLOCKS[4]) / 2
+
+
+def test_damage_anywhere_in_a_large_record_costs_what_it_does_in_a_small_one(members):
+    large = members[4]
+    for at in range(1, len(large)):
+        for damaged in (large[:at], large[:at] + bytes([large[at] ^ 1]) + large[at + 1 :]):
+            data = b"".join([members[1], damaged, members[3]])
+            (blocks, gaps), (held_blocks, held_gaps) = scan(data, max_record_bytes=300), scan(data)
+            assert blocks == held_blocks and [gap[:2] for gap in gaps] == [gap[:2] for gap in held_gaps]
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_a_large_record_is_never_held_whole(tmp_path, compress):
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:large>", "WARC-Date": "2024-01-01T00:00:00Z"}
+    (tmp_path / "large").write_bytes(serialize(fields, bytes(64 << 20), compress))
+    tracemalloc.start()
+    with open(tmp_path / "large", "rb") as file:
+        size = sum(len(item.block) for item in salvage(file, 1 << 20))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert size == 64 << 20 and peak < 12 << 20
 
 
 def test_records_are_salvaged_from_inside_one_large_member():
@@ -77,6 +103,7 @@ def test_records_are_salvaged_from_inside_one_large_member():
     plain[1] = plain[1].replace(b"Content-Length: ", b"Content-Length: 9")
     data = gzip.compress(b"".join(plain))
     assert scan(data) == ([BLOCKS[0], *BLOCKS[2:4]], [Gap(0, len(data), "wrong length")])
+    assert scan(data, max_record_bytes=300) == scan(data)
 
 
 @pytest.mark.parametrize(("min_revisit_bytes", "revisits"), [(0, {7: 3, None: 3, 5: 4}), (1, {7: 3, None: 3})])
@@ -101,6 +128,16 @@ def test_pages_round_trip(spark, tmp_path, min_revisit_bytes, revisits):
     )
 
 
+def test_the_parts_of_a_large_page_make_one_capture(spark, tmp_path):
+    pages = literal_frame(spark, [(no, None, LONG_TEXT) for no in (1, 2)], "page_id bigint, url string, html string")
+    write_archives(pages, str(tmp_path))
+    archives, payload = read_archives(spark, str(tmp_path), max_record_bytes=5000, strict=True), LONG_TEXT.encode()
+    parts = archives.records.where("page_id = 1").orderBy("part").collect()
+    assert len(parts) > 1 and b"".join(row.payload for row in parts) == payload
+    captures = archives.captures().select("page_id", "payload_bytes", "refers_to")
+    assert sorted(captures.collect()) == [(1, len(payload), None), (2, len(payload), 1)]
+
+
 def test_reader_logs_the_gaps_of_each_file(spark, tmp_path):
     first = record(1, True)
     (tmp_path / "broken.warc.gz").write_bytes(first + record(2, True)[:50] + record(3, True))
