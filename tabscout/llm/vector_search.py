@@ -19,14 +19,15 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscout.llm.batches import offsets_of, ranges, sliced_udf
 from tabscout.llm.centroids import CentroidGraph
 from tabscout.llm.joins import Lookup
 from tabscout.operators.ordering import first_rows
-from tabscout.runtime import literal_frame, materialize, ship_package
+from tabscout.operators.records import frame_of
+from tabscout.runtime import as_matrix, literal_frame, materialize, ship_package
 
 logger = logging.getLogger(__name__)
 
@@ -39,6 +40,8 @@ CALIBRATION_QUERIES = 128
 _PRODUCTS_PER_STEP = 1 << 20
 _QUERIES_PER_STEP = 1024
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_LISTS = "list bigint, n_postings bigint, centroid array<float>, edges array<bigint>"
+_SETTINGS = "width int, radius double, shard_size bigint, max_replicas int, max_neighbours int"
 
 
 class Sphere(NamedTuple):
@@ -151,6 +154,35 @@ class VectorIndex:
         shard_size = min(SHARD_POSTINGS, math.ceil(offsets[-1] / spark.sparkContext.defaultParallelism))
         return cls(postings, Directory(sphere, graph, offsets, shard_size, max_replicas), max_neighbours)
 
+    def save(self, folder: str) -> None:
+        """Write the index as Parquet into a new folder, so that other applications can search it without building it.
+
+        The settings are written last, so a save that was interrupted can't be loaded.
+        """
+        spark, directory = self.postings.sparkSession, self.directory
+        self.postings.write.parquet(f"{folder}/postings")
+        settings = (None,) * 4
+        if directory:
+            graph, sizes = directory.graph, np.diff(directory.offsets)
+            lists = {"list": np.arange(len(sizes)), "n_postings": sizes}
+            lists |= {"centroid": graph.centroids, "edges": graph.edges}
+            frame_of(spark, [lists], _LISTS).write.parquet(f"{folder}/lists")
+            settings = (*directory.sphere, directory.shard_size, directory.max_replicas)
+        literal_frame(spark, [(*settings, self.max_neighbours)], _SETTINGS).write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open a saved index. Only the directory is fetched, which has a row per list."""
+        width, radius, shard_size, max_replicas, max_neighbours = spark.read.parquet(f"{folder}/settings").first()
+        postings = spark.read.parquet(f"{folder}/postings")
+        if width is None:
+            return cls(postings, None, max_neighbours)
+        ship_package(spark)
+        lists = spark.read.parquet(f"{folder}/lists").toArrow().sort_by("list")
+        graph = CentroidGraph(as_matrix(lists["centroid"]), as_matrix(lists["edges"]))
+        offsets = offsets_of(lists["n_postings"].to_numpy())
+        return cls(postings, Directory(Sphere(width, radius), graph, offsets, shard_size, max_replicas), max_neighbours)
+
     def search(self, queries: DataFrame, recall: float = 0.97, ratio: float | None = None) -> DataFrame:
         """The nearest rows found for each query, as ``query_id, rank, vec_id, score``, never one with its own id.
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tabscout.llm import jobs, vector_search
@@ -85,6 +86,18 @@ def test_nothing_is_found_without_candidates_or_queries(spark, rows):
     assert found.collect() == [] and found.columns == ["query_id", "rank", "vec_id", "score"]
 
 
+@pytest.mark.parametrize("n_rows", [0, 2, 1500])
+def test_a_saved_index_finds_the_same_and_is_not_overwritten(spark, tmp_path, n_rows):
+    table = as_table(spark, enumerate(clustered(n_rows).tolist()))
+    index, queries = VectorIndex.build(table, max_neighbours=5), table.where("vec_id % 20 = 0")
+    index.save(str(tmp_path))
+    found = VectorIndex.load(spark, str(tmp_path)).search(queries).collect()
+    assert sorted(found) == sorted(index.search(queries).collect())
+    assert len(found) == math.ceil(n_rows / 20) * min(5, n_rows - 1)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(str(tmp_path))
+
+
 def test_the_graph_finds_the_centroids_that_a_full_scan_does():
     points = (clustered(20_000) / 10).astype(np.float32)
     graph = CentroidGraph.fit(points, 600, seed=0)
