@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -33,7 +34,7 @@ MIN_GAIN = 1e-6
 # The blocks' margins are stored anew after so many rounds. In between, each pass adds the latest trees again.
 ROUNDS_PER_CHECKPOINT = 4
 # Scanning up to so many blocks is quicker than a further stage. They count both children of a split, so that no
-# histogram has to be stored, and send their sums straight to their nodes. The trees are the same.
+# histogram has to be stored, and send their histograms whole to the tasks that choose. The trees are the same.
 FEW_BLOCKS = 32
 MODELS = f"{trees.SHARDS}, cuts array<array<double>>"
 
@@ -41,10 +42,12 @@ _STATE = """set_id bigint, row_id array<bigint>, group array<bigint>, y array<do
     margins array<double>"""
 _NODE = ("set_id", "node")
 _SUMS = ("n_rows", "gradient", "hessian")
-_CELLS = "set_id bigint, node int, slot int, " + ", ".join(f"{name} double" for name in _SUMS)
+_CELL = ("slot", *_SUMS)
 _CHOICE = ("node", "split", "gain", "sides")
 _SPLITS = "set_id bigint, node int, split int, gain double, sides array<double>"
 _HISTOGRAM = "slot array<int>, " + ", ".join(f"{name} array<double>" for name in _SUMS)
+_PARTS = f"set_id bigint, node int, {_HISTOGRAM}"
+_CELLS = f"inline(arrays_zip({', '.join(_CELL)}))"
 
 
 class Settings(NamedTuple):
@@ -107,6 +110,7 @@ def _fit_across_blocks(
 ) -> list[Record]:
     shared = blocks.table.sparkSession.sparkContext.broadcast(boosters)
     check_time, subtracts = ledger.timer(len(boosters)), blocks.total > FEW_BLOCKS
+    node = [F.col(name) for name in _NODE]
 
     def stored(table: DataFrame, change: partial) -> DataFrame:
         return materialize(map_records(table, ledger.charged(change), _STATE))
@@ -124,35 +128,33 @@ def _fit_across_blocks(
             check_time()
             if not (growing := {key: own[applied:] for key, own in rounds.items() if len(own[-1].open)}):
                 break
-            cells = map_records(state, ledger.charged(partial(_count_block, shared, growing, subtracts)), _CELLS)
-            cells = _with_siblings(cells, level, growing) if subtracts else cells.repartition(blocks.n_tasks, *_NODE)
-            level = _chosen_splits(cells, shared, {set_id: own[-1] for set_id, own in growing.items()}, subtracts)
+            parts = map_records(state, ledger.charged(partial(_count_block, shared, growing, subtracts)), _PARTS)
+            parts = _summed_by_slot(parts, level, growing) if subtracts else parts.repartition(blocks.n_tasks, *node)
+            choose = partial(_choose, shared, {set_id: own[-1] for set_id, own in growing.items()})
+            level = map_groups(parts.groupBy(*node), choose, f"{_SPLITS}, {_HISTOGRAM}" if subtracts else _SPLITS)
             level = materialize(level) if subtracts and depth < settings.depth else level
-            chosen = sorted((level.drop("slot", *_SUMS) if subtracts else level).collect())
+            chosen = sorted((level.drop(*_CELL) if subtracts else level).collect())
             for set_id, own in growing.items():
                 own[-1].grow(*map(np.array, zip(*(row[1:] for row in chosen if row.set_id == set_id))))
     shared.unpersist()
     return [boosters[set_id].model(own) for set_id, own in rounds.items()]
 
 
-def _with_siblings(cells: DataFrame, parents: DataFrame | None, set_ids: Iterable[int]) -> DataFrame:
+def _summed_by_slot(parts: DataFrame, parents: DataFrame | None, set_ids: Iterable[int]) -> DataFrame:
+    """The ``_PARTS`` of any number of blocks as one part per slot, for the smaller children and their siblings."""
+    cells = parts.selectExpr(*_NODE, _CELLS)
+    cells = cells if parents is None else _with_siblings(cells, parents, set_ids)
+    sums = cells.groupBy(*_NODE, "slot").agg(*(F.expr(f"array(sum({name})) AS {name}") for name in _SUMS))
+    return sums.withColumn("slot", F.array("slot"))
+
+
+def _with_siblings(cells: DataFrame, parents: DataFrame, set_ids: Iterable[int]) -> DataFrame:
     """The cells of the smaller children, and for each sibling its parent's histogram and those cells negated."""
-    if parents is None:
-        return cells
     signed = (f"sign * {name} AS {name}" for name in _SUMS)
     cells = cells.selectExpr("*", "explode(array(1, -1)) AS sign")
     cells = cells.selectExpr("set_id", "node ^ int(sign < 0) AS node", "slot", *signed)
     parents = parents.where((F.col("gain") > 0) & F.col("set_id").isin(*set_ids))
-    larger_child, histogram = "2 * node + int(sides[0] < sides[3])", f"inline(arrays_zip(slot, {', '.join(_SUMS)}))"
-    return cells.union(parents.selectExpr("set_id", larger_child, histogram))
-
-
-def _chosen_splits(
-    cells: DataFrame, shared: Broadcast, current: Mapping[int, "_Round"], with_histograms: bool
-) -> DataFrame:
-    histograms = cells.groupBy(*_NODE, "slot").sum(*_SUMS)
-    schema = f"{_SPLITS}, {_HISTOGRAM}" if with_histograms else _SPLITS
-    return map_groups(histograms.groupBy(*_NODE), partial(_choose, shared, current), schema)
+    return cells.union(parents.selectExpr("set_id", "2 * node + int(sides[0] < sides[3])", _CELLS))
 
 
 def _bin_block(shared: Broadcast, block: Record) -> Iterator[Record]:
@@ -171,15 +173,19 @@ def _count_block(
         rows = _Rows(shared.value[state["set_id"]], state, finished)
         rows.start(current)
         node, slot, sums = rows.histograms(current, current.smaller if only_smaller else current.open)
-        yield {"set_id": state["set_id"], "node": node, "slot": slot} | dict(zip(_SUMS, sums))
-
-
-def _choose(shared: Broadcast, current: Mapping[int, "_Round"], cells: pa.Table) -> Iterator[Record]:
-    columns = [column.to_numpy() for column in cells.sort_by("slot").columns]
-    set_ids, node, slot, *sums = (column[columns[-len(_SUMS)] > 0] for column in columns)
-    set_id = int(set_ids[0])
-    choice = shared.value[set_id].best_splits(current[set_id], node.astype(int), slot.astype(int), np.array(sums))
-    yield {"set_id": set_id, "slot": slot} | dict(zip(_SUMS, sums)) | dict(zip(_CHOICE, choice))
+        for start, end in pairwise([*Runs(node).starts, len(node)]):
+            histogram = zip(_CELL, (slot[start:end], *sums[:, start:end]))
+            yield {"set_id": state["set_id"], "node": node[start]} | dict(histogram)
+
+
+def _choose(shared: Broadcast, current: Mapping[int, "_Round"], parts: pa.Table) -> Iterator[Record]:
+    """Add up the ``_PARTS`` of one node's histogram, and find its best split."""
+    set_id, node = (parts[name][0].as_py() for name in _NODE)
+    slot, *values = (parts[name].combine_chunks().flatten().to_numpy() for name in _CELL)
+    sums = np.array([np.bincount(slot, own) for own in values])
+    slot = np.flatnonzero(sums[0])
+    choice = shared.value[set_id].best_splits(current[set_id], np.full(len(slot), node), slot, sums[:, slot])
+    yield {"set_id": set_id} | dict(zip(_CELL, (slot, *sums[:, slot]))) | dict(zip(_CHOICE, choice))
 
 
 def _outputs(facts: Facts) -> int:
