@@ -99,7 +99,7 @@ def _fit_block(booster: "_Booster", block: Record, check_time: Callable[[], None
         rounds.append(current := booster.new_round(number))
         rows.start(current)
         while len(current.open):
-            current.grow(*booster.best_splits(current, *rows.histograms(current, current.open)))
+            current.grow(*booster.best_splits(current, *rows.next_histograms(current)))
             rows.descend(current.splits[-1])
         rows.margins += current.value.take(rows.node)
     yield booster.model(rounds)
@@ -305,7 +305,7 @@ class _Rows:
         self.places = np.frombuffer(state["places"], booster.slots.place_type).reshape(-1, len(self.row))
         self.margins = state["margins"].reshape(-1, len(self.row)).copy()
         self.derivatives = objectives.derivatives(state["y"], booster.facts.n_classes, state["group"])
-        self.roots = np.indices(self.margins.shape)[0]
+        self.roots, self.parents = np.indices(self.margins.shape)[0], None
         for own in finished:
             self._walk(own)
             self.margins += own.value.take(self.node)
@@ -330,6 +330,35 @@ class _Rows:
         rank = keys // n_slots
         return wanted.take(rank), keys - rank * n_slots, sums
 
+    def next_histograms(self, current: _Round) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``histograms`` of the open nodes, for rows that are asked once at every level.
+
+        While a level has fewer slots than the rows have cells, only the smaller children are counted, and their
+        siblings are what remains of the ``parents``.
+        """
+        n_slots, smaller = self.booster.slots.none, current.smaller
+        if len(current.value) * n_slots > self.node.size * len(self.places):
+            return self.histograms(current, current.open)
+        level = self._counted(len(current.value), smaller)
+        if current.splits:
+            level[:, smaller ^ 1] = self.parents.take(smaller // 2, axis=1) - level.take(smaller, axis=1)
+        self.parents, sums = level, level.take(current.open, axis=1).reshape(len(_SUMS), -1)
+        keys = np.flatnonzero(sums[0] > 0)
+        rank = keys // n_slots
+        return current.open.take(rank), keys - rank * n_slots, sums.take(keys, axis=1)
+
+    def _counted(self, n_nodes: int, wanted: np.ndarray) -> np.ndarray:
+        """The ``_SUMS`` of the wanted nodes' drawn rows, indexed by sum, node and slot."""
+        n_slots, is_wanted = self.booster.slots.none, np.bincount(wanted, minlength=n_nodes) > 0
+        entry = np.flatnonzero(is_wanted.take(self.node) & self.drawn)
+        row, offset = entry % len(self.row), self.node.take(entry) * n_slots
+        sums, values = np.zeros((len(_SUMS), n_nodes * n_slots)), (1.0, *(part.take(entry) for part in self.pulls))
+        for places in self.places:
+            cells = offset + places.take(row)
+            for total, own in zip(sums, values):
+                np.add.at(total, cells, own)
+        return sums.reshape(len(_SUMS), n_nodes, n_slots)
+
     def _walk(self, current: _Round) -> None:
         self.node = self.roots
         for split in current.splits:
