@@ -5,7 +5,8 @@ product, and then searches along it. So blocks send a vector per class, and one
 sets of several blocks share their passes. A set that is a single block runs through the same steps inside its task.
 
 The kernel is approximated through a few hundred landmark rows (Williams and Seeger, 2001), with one machine per class
-against the rest, and the hinge or ε-insensitive loss squared (Chapelle, 2007).
+against the rest, and the hinge or ε-insensitive loss squared (Chapelle, 2007). With few classes, each machine gets a
+matrix of its own. That is its Hessian, so a step takes one pass and no product.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +28,8 @@ LANDMARKS = 300
 TUBE = 0.1
 # The preconditioner is a full matrix for up to so many numbers, and a diagonal for all other features.
 MAX_DENSE = 512
+# Up to so many classes, a matrix for each machine costs less than the products that it saves.
+FEW_CLASSES = 4
 MAX_PRODUCTS = 200
 MAX_HALVINGS = 20
 ROWS_PER_STEP = 2048
@@ -192,9 +195,11 @@ class _Rows:
         if model["loss"] == "logistic":
             curvature = curvature * (1 - curvature)
         typical = self.weight * curvature.mean(axis=1, keepdims=True)
-        leading = design.dense[:, :MAX_DENSE] * np.sqrt(typical)
+        # The machines of two classes mirror each other, so the typical curvature is that of both.
+        bends = self.weight * curvature if model["few_machines"] and model["n_classes"] > 2 else typical
+        matrices = [_upper_gram(design.dense[:, :MAX_DENSE], own) for own in bends.T]
         parts = design.transposed_times(self.weight * slope), design.transposed_times(typical, design.dense**2)
-        return np.concatenate([[(self.weight * loss).sum()], *map(np.ravel, (*parts, leading.T @ leading))])
+        return np.concatenate([[(self.weight * loss).sum()], *map(np.ravel, parts), *matrices])
 
     def _derivatives(self, model: Record, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The loss and its first derivative at each margin, and the second one or the class probabilities."""
@@ -212,6 +217,22 @@ class _Rows:
         return error**2 / 2, error, (error != 0) | (model["loss"] == "squares")
 
 
+def _upper_gram(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The upper triangle of the rows' weighted outer products. Rows without weight cost nothing."""
+    active = weight > 0
+    scaled = x[active] * np.sqrt(weight[active, None])
+    return (scaled.T @ scaled)[np.tri(x.shape[1], dtype=bool).T]
+
+
+def _inverse_root(upper: np.ndarray, addition: np.ndarray) -> np.ndarray:
+    """A matrix ``root`` such that ``root.T @ root`` inverts the sum of an ``_upper_gram`` and a symmetric matrix."""
+    gram = np.zeros_like(addition)
+    gram[np.tri(len(gram), dtype=bool).T] = upper
+    gram += np.triu(gram, 1).T + addition
+    size = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
+    return np.linalg.inv(np.linalg.cholesky(gram / np.outer(size, size) + 1e-10 * np.eye(len(size)))) / size
+
+
 def _solver(problem: Problem, set_id: int, facts: Facts, landmarks: np.ndarray) -> Solver[_Question, Record]:
     """Centre the set and, for a kernel, take gamma = 1 / (features × variance of all cells). Then minimise."""
     model = facts._asdict() | {"set_id": set_id, "loss": problem.loss}
@@ -220,6 +241,7 @@ def _solver(problem: Problem, set_id: int, facts: Facts, landmarks: np.ndarray)
     marks = np.unique(landmarks.reshape(-1, facts.n_columns), axis=0)
     model |= {"centre": np.array(centre), "landmarks": marks.ravel(), "gamma": 1 / spread if spread > 0 else 1.0}
     model["offset"] = 0.0 if facts.n_classes else mean_target
+    model["few_machines"] = problem.loss == "hinge" and facts.n_classes <= FEW_CLASSES
 
     ridge, lasso = (factor * (facts.n_rows if problem.averaged else 1) for factor in (problem.ridge, problem.lasso))
     design = Design(model, marks)
@@ -259,20 +281,20 @@ class _Point(NamedTuple):
 
 def _evaluate(model: Record, penalty: _Penalty, weights: np.ndarray) -> Solver[_Question, _Point]:
     sums = np.asarray_chkfinite((yield _Question(model, weights)))
-    (loss,), slope, diagonal, gram = np.split(sums, np.cumsum([1, weights.size, len(weights)]))
+    (loss,), slope, diagonal, matrices = np.split(sums, np.cumsum([1, weights.size, len(weights)]))
     lasso = penalty.lasso * (np.arange(len(weights)) > 0)[:, None]
     value = loss + np.vdot(weights, penalty.times(weights)) / 2 + (lasso * np.abs(weights)).sum()
     slope = slope.reshape(weights.shape) + penalty.times(weights)
     slope = np.where(weights == 0, slope - slope.clip(-lasso, lasso), slope + lasso * np.sign(weights))
     free = (lasso == 0) | (weights != 0) | (slope != 0)
 
-    gram = gram.reshape(penalty.leading.shape) + penalty.leading
-    size = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
-    root = np.linalg.inv(np.linalg.cholesky(gram / np.outer(size, size) + 1e-10 * np.eye(len(size)))) / size
-    diagonal = diagonal[len(size) :, None] + penalty.damping
+    size = len(penalty.leading)
+    roots = [_inverse_root(upper, penalty.leading) for upper in matrices.reshape(-1, size * (size + 1) // 2)]
+    diagonal = diagonal[size:, None] + penalty.damping
 
     def rescale(pull: np.ndarray) -> np.ndarray:
-        return free * np.vstack([root.T @ (root @ pull[: len(size)]), pull[len(size) :] / diagonal])
+        leading = [root.T @ (root @ own) for root, own in zip(roots, np.hsplit(pull[:size], len(roots)))]
+        return free * np.vstack([np.hstack(leading), pull[size:] / diagonal])
 
     return _Point(weights, value, slope, free, rescale)
 
@@ -301,9 +323,11 @@ def _newton(problem: Problem, model: Record, penalty: _Penalty, shape: tuple) ->
 
 
 def _newton_direction(model: Record, penalty: _Penalty, point: _Point) -> Solver[_Question, np.ndarray]:
-    """Conjugate gradients, until a tenth of the residual is left."""
+    """Conjugate gradients, until a tenth of the residual is left. The Hessian as preconditioner leaves none."""
     direction, residual = np.zeros_like(point.weights), -point.slope
     search = point.rescale(residual)
+    if model["few_machines"] and len(search) == len(penalty.leading):
+        return search
     length = first = np.vdot(residual, search)
     for _ in range(MAX_PRODUCTS):
         product = (yield _Question(model, point.weights, search)).reshape(search.shape)

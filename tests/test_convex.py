@@ -5,11 +5,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
-from tabscout.learners import mllib, sets
+from tabscout.learners import convex, mllib, sets
 from tabscout.learners.convex import TUBE
 from tabscout.learners.models import Models
 from tabscout.learners.stages import PREDICTION
 from tabscout.operators.encoding import CODED
+from tests.support import counting_jobs
 from tests.training_sets import RADIUS, TARGETS, Case, X, as_sets, learners_for, scores_of
 
 
@@ -37,6 +38,22 @@ def test_the_svm_gradient_vanishes_also_with_a_thousand_classes(spark):
         assert svm_gradient(model, case, weights) < 1e-3 * svm_gradient(model, case, 0 * weights)
 
 
+def test_a_matrix_per_class_reaches_the_same_svm_in_under_half_the_jobs(spark, monkeypatch):
+    monkeypatch.setattr(sets, "BLOCK_ROWS", 450)
+    case, learner = Case(X, TARGETS[3], 3), learners_for(3)["kernel_svm"]
+    training = as_sets(spark, [case])
+    direct, few_jobs = counting_jobs(spark, lambda: Models.fit(learner, training))
+    monkeypatch.setattr(sets, "BLOCK_ROWS", len(X))
+    in_one_block = Models.fit(learner, training)
+    monkeypatch.setattr(sets, "BLOCK_ROWS", 450)
+    monkeypatch.setattr(convex, "FEW_CLASSES", 0)
+    by_products, many_jobs = counting_jobs(spark, lambda: Models.fit(learner, training))
+    margins = scores_of(direct, training.rows)[0]
+    assert margins == pytest.approx(scores_of(in_one_block, training.rows)[0], abs=1e-4)
+    assert margins == pytest.approx(scores_of(by_products, training.rows)[0], abs=0.02)
+    assert 2 * few_jobs < many_jobs
+
+
 @pytest.mark.parametrize(
     ("n_classes", "name"), [(3, "logistic_regression"), (0, "elastic_net"), (0, "linear_regression")]
 )
