@@ -1,11 +1,11 @@
 """Quality rules: reject texts that are short, repetitive, or distributed unlike any known language.
 
 A text's histograms of character classes and of common words are compared with each language's reference by
-Jensen-Shannon distance. Judging is a single pass of built-in expressions, without a shuffle.
+Jensen-Shannon distance. Judging is a single pass of built-in expressions. The references of the commonest languages
+are part of its plan, and those of any others are joined by ``lang``.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscout.llm.documents import WORD, bind, packed, shielded, text_of, unpacked, with_fields
-from tabscout.runtime import collect_bounded, concurrently
+from tabscout.llm.joins import Lookup
+from tabscout.runtime import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -25,13 +26,15 @@ CHARACTER_CLASSES = (
     r"[\p{Lu}\p{Lt}]+",
     r"\p{N}+",
 )
-MAX_LANGUAGES = 2_000
+# Every text is compared with so many of the commonest languages, and with its own however rare that is.
+SHARED_LANGUAGES = 2_000
 # Distinct words over the square root of all words (Guiraud's index). Prose reaches 5 or more.
 MIN_VARIETY = 3
 
 # Each text's words share this weight. Sums of whole numbers don't depend on the order of addition.
 _TEXT_WEIGHT = 1 << 24
 _REFERENCES = "array<struct<lang string, class_shares array<double>, words array<string>, word_shares array<double>>>"
+_FIELDS = ("lang", "class_shares", "words", "word_shares")
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,29 @@ class LanguageReference:
     word_shares: Sequence[float]
 
 
+@dataclass(frozen=True)
+class References(Sequence[LanguageReference]):
+    """The ``shared`` references, as a sequence, and a table with the ``own`` reference of each ``rare`` language."""
+
+    shared: Sequence[LanguageReference]
+    rare: Lookup | None = None
+
+    def __len__(self) -> int:
+        return len(self.shared)
+
+    def __getitem__(self, index: int) -> LanguageReference:
+        return self.shared[index]
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Add ``own``, an array of each row's rare reference or of none, and whether its ``lang`` ``has_reference``."""
+        none = F.array().cast(_REFERENCES)
+        if self.rare:
+            rows = self.rare.attach(rows.withColumn("task", F.spark_partition_id()), "task", "left")
+        rows = rows.withColumn("own", F.coalesce("own", none) if self.rare else none)
+        is_shared = F.col("lang").isin([reference.lang for reference in self.shared])
+        return rows.withColumn("has_reference", F.col("lang").isNull() | is_shared | (F.size("own") > 0))
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of the rules. Distances lie between 0 (equal histograms) and 1 (nothing in common).
@@ -61,24 +87,29 @@ class QualityRules:
 
 def fit_references(
     docs: DataFrame, *, common_words: int = 25, max_word_chars: int = 6, min_words: int = 50, min_docs: int = 10
-) -> list[LanguageReference]:
+) -> References:
     """Learn a reference for each value of ``lang`` that has ``min_docs`` usable texts, from all those texts.
 
     Common words are the most frequent ones of up to ``max_word_chars``; longer ones tell of topic, not of language.
     The corpus may be the unfiltered one: class shares are medians, every text weighs the same, and texts of under
     ``min_words`` words or with hardly any distinct ones don't vote on words. Ties between words go by spelling.
-    Texts with a null ``lang`` form a reference only if no named language does. More than ``MAX_LANGUAGES`` are refused.
+    Texts with a null ``lang`` form a reference only if no named language does, and an empty table gives none.
+
+    There may be any number of languages. The ``SHARED_LANGUAGES`` with the most texts, by name on a tie, are fetched,
+    and the others stay in a table.
     """
     texts = docs.select("lang", text_of().alias("text"))
-    classes, words = concurrently(
-        docs.sparkSession,
-        [
-            lambda: _median_class_shares(texts, min_docs),
-            lambda: _commonest_words(texts, common_words, max_word_chars, min_words, min_docs),
-        ],
-    )
-    languages = sorted(words.keys() - {None}) or list(words)
-    return [LanguageReference(lang, classes[lang], list(words[lang]), list(words[lang].values())) for lang in languages]
+    classes = _median_class_shares(texts, min_docs).withColumnRenamed("lang", "of_lang")
+    words = _commonest_words(texts, common_words, max_word_chars, min_words, min_docs)
+    table = materialize(words.join(classes, F.col("lang").eqNullSafe(F.col("of_lang"))))
+    largest = table.orderBy(F.isnull("lang"), F.desc("n_docs"), "lang").select(*_FIELDS).take(SHARED_LANGUAGES + 1)
+    named = [row for row in largest if row.lang is not None] or largest
+    shared = [LanguageReference(*row) for row in sorted(named[:SHARED_LANGUAGES])]
+    if len(named) == len(shared):
+        return References(shared)
+    rare = table.where(~F.col("lang").isin([reference.lang for reference in shared]))
+    rare = rare.select("lang", F.array(F.struct(*_FIELDS)).alias("own"))
+    return References(shared, Lookup(rare, ["lang"], extra_bytes=F.octet_length(F.to_json("own"))))
 
 
 def judge_quality(
@@ -92,22 +123,22 @@ def judge_quality(
     - ``base_failed``: too few words, or too many of them repeated. Null and empty texts fail so;
     - ``nearest_lang``, ``class_distance`` and ``word_distance``: the reference that fits best, the first on a tie.
 
-    A text is kept if it passes the base rules and some reference is within both limits, whatever its ``lang`` says.
+    A text is kept if it passes the base rules and some reference is within both limits: a shared one, whatever the
+    text's ``lang`` says, or after those the one of its own rare language.
     A distance that can't be judged is null and rejects nothing: below its minimum length, without any reference,
     and for words if ``lang`` names a language that has no reference.
 
     Long texts are measured whole. Repeated rows get equal results, an empty table gives none, and other columns are
     carried along unless a result has their name.
     """
-    known = [reference.lang for reference in references]
-    has_reference = F.col("lang").isNull() | F.col("lang").isin(known)
+    references = references if isinstance(references, References) else References(references)
     text = text_of("row.text")
 
     def measures(words: Column) -> Column:
-        nearest = _nearest_reference(text, words, F.col("has_reference"), references, rules)
+        nearest = _nearest_reference(text, words, references, rules)
         return F.struct(*_base_measures(text, words), nearest.alias("nearest"))
 
-    frame = with_fields(packed(docs, has_reference=has_reference), bind(_words(text), measures))
+    frame = with_fields(references.beside(packed(docs, lang=F.col("lang"))), bind(_words(text), measures))
     frame = frame.select("*", "nearest.*")
 
     n_words, n_repeat_words = F.col("n_words"), F.col("n_repeat_words")
@@ -123,7 +154,10 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged, whatever their names.
+
+    Null and empty texts go, long ones are judged whole, repeated rows stay or go together, and an empty table is empty.
+    """
     return judge_quality(shielded(docs, "text", "lang"), references, rules).where("kept").select("row.*")
 
 
@@ -211,8 +245,8 @@ def _class_shares(text: Column) -> Column:
     return bind(F.concat(F.array(F.length(text)), lengths(F.replace(text, F.lit(" ")), CHARACTER_CLASSES)), shares)
 
 
-def _word_shares(words: Column, vocabulary: Sequence[str]) -> Column:
-    """A map from the words of the vocabulary that occur to their shares of all words."""
+def _word_shares(words: Column, is_common: Callable[[Column], Column]) -> Column:
+    """A map from the common words that occur to their shares of all words."""
 
     def shares(hits: Column) -> Column:
         def entry(word: Column) -> Column:
@@ -220,23 +254,29 @@ def _word_shares(words: Column, vocabulary: Sequence[str]) -> Column:
 
         return F.map_from_entries(F.transform(F.array_distinct(hits), entry))
 
-    return bind(F.filter(words, lambda word: word.isin(vocabulary)), shares)
+    return bind(F.filter(words, is_common), shares)
 
 
 def _with_rest(shares: Column) -> Column:
     return bind(shares, lambda shares: F.array_append(shares, F.greatest(1 - _total(shares, "double"), F.lit(0.0))))
 
 
-def _nearest_reference(
-    text: Column, words: Column, has_reference: Column, references: Sequence[LanguageReference], rules: QualityRules
-) -> Column:
-    """The reference with the least ``excess``, which is the larger of its two distances, each over its limit."""
+def _nearest_reference(text: Column, words: Column, references: References, rules: QualityRules) -> Column:
+    """The reference with the least ``excess``, which is the larger of its two distances, each over its limit.
+
+    It reads the columns that ``References.beside`` adds.
+    """
     table = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
+    table = F.concat(table, "own")
     vocabulary = sorted({word for reference in references for word in reference.words})
-    judge_words = has_reference & (F.size(words) >= max(rules.min_words_for_common_words, 1))
+
+    def is_common(word: Column) -> Column:
+        return word.isin(vocabulary) | F.array_contains(F.get("own", 0).words, word)
+
+    judge_words = F.col("has_reference") & (F.size(words) >= max(rules.min_words_for_common_words, 1))
     histograms = F.struct(
         F.when(F.length(text) >= max(rules.min_chars_for_classes, 1), _class_shares(text)).alias("classes"),
-        F.when(judge_words, _word_shares(words, vocabulary)).alias("words"),
+        F.when(judge_words, _word_shares(words, is_common)).alias("words"),
     )
 
     def distances(own: Column, reference: Column) -> Column:
@@ -261,18 +301,17 @@ def _nearest_reference(
     return F.array_min(bind(histograms, fits))
 
 
-def _median_class_shares(texts: DataFrame, min_docs: int) -> dict[str | None, list[float]]:
+def _median_class_shares(texts: DataFrame, min_docs: int) -> DataFrame:
     shares = with_fields(texts.where(F.col("text") != ""), F.struct(_class_shares(F.col("text")).alias("shares")))
     # An exact median keeps a count per distinct value, and rounding leaves 1,001 of those.
     medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(len(CHARACTER_CLASSES) + 2)]
     languages = shares.groupBy("lang").agg(F.array(medians).alias("medians"), F.count("*").alias("n_docs"))
-    rows = collect_bounded(languages.where(F.col("n_docs") >= min_docs), MAX_LANGUAGES, "languages")
-    return {row.lang: [median / (sum(row.medians) or 1) for median in row.medians] for row in rows}
+    total = _total(F.col("medians"), "double")
+    scaled = F.transform("medians", lambda median: F.when(total > 0, median / total).otherwise(0.0))
+    return languages.where(F.col("n_docs") >= min_docs).select("lang", "n_docs", scaled.alias("class_shares"))
 
 
-def _commonest_words(
-    texts: DataFrame, count: int, max_chars: int, min_words: int, min_docs: int
-) -> dict[str | None, dict[str, float]]:
+def _commonest_words(texts: DataFrame, count: int, max_chars: int, min_words: int, min_docs: int) -> DataFrame:
     words = F.col("words")
     usable = (F.size(words) >= min_words) & (F.size(F.array_distinct(words)) >= MIN_VARIETY * F.sqrt(F.size(words)))
     voters = with_fields(texts, F.struct(_words(F.col("text")).alias("words"))).where(usable)
@@ -287,8 +326,6 @@ def _commonest_words(
     total = F.max("weight").over(Window.partitionBy("lang"))
     top = ranked.where(F.col("place") <= count + 1).withColumn("total", total)
     top = top.where(F.col("word").isNotNull() & (F.col("total") >= min_docs * _TEXT_WEIGHT))
-
-    shares = defaultdict(dict)
-    for row in sorted(collect_bounded(top, MAX_LANGUAGES * count, "common words"), key=lambda row: row.place):
-        shares[row.lang][row.word] = row.weight / row.total
-    return dict(shares)
+    entry = F.struct("place", "word", (F.col("weight") / F.col("total")).alias("share"))
+    languages = top.groupBy("lang").agg(F.sort_array(F.collect_list(entry)).alias("top"))
+    return languages.selectExpr("lang", "top.word AS words", "top.share AS word_shares")

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from tabscout.llm import joins, quality_rules
 from tabscout.llm.quality_rules import LanguageReference, drop_low_quality, fit_references, judge_quality
 from tests.llm.support import FUNCTION_WORDS, LONG_TEXT, ODD_ROWS, documents, prose, results, words_of
 
@@ -103,3 +104,39 @@ def test_of_equal_references_the_first_is_the_nearest(spark):
     docs = documents(spark, CLEAN[::2])
     twins = [replace(reference, lang=lang) for reference in fit_references(docs) for lang in ("zz", "aa")]
     assert {row["nearest_lang"] for row in results(judge_quality(docs, twins))} == {"zz"}
+
+
+def dialect(no: int, marker: int) -> str:
+    """A text whose commonest word no other ``marker`` gives."""
+    return " ".join(f"w{marker} topical{word}{no}" for word in range(60))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_rare_languages_are_judged_like_shared_ones(spark, monkeypatch, broadcast_bytes):
+    rows = [(100 * lang + no, dialect(no, lang), f"l{lang}", None) for lang in range(4) for no in range(12 + lang % 2)]
+    rows += [(900, dialect(0, 7), "l2", None), (901, dialect(0, 1), None, None), (902, None, "l2", None)]
+    docs = documents(spark, rows, "own", "task", "has_reference")
+    expected = {row.doc_id: row.asDict() for row in judge_quality(docs, fit_references(docs)).collect()}
+    # Text 900 is equally far from all references, so the first shared one is its nearest.
+    assert expected[900]["nearest_lang"] == "l0"
+    expected[900]["nearest_lang"] = "l1"
+    monkeypatch.setattr(quality_rules, "SHARED_LANGUAGES", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    references = fit_references(docs)
+    found = judge_quality(docs, references).collect()
+    assert [reference.lang for reference in references] == ["l1"] and len(found) == len(rows)
+    assert {row.doc_id: row.asDict() for row in found} == expected
+    assert {row.doc_id for row in found if not row.kept} == {900, 902}
+
+
+def test_any_number_of_languages_gets_references(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "SHARED_LANGUAGES", 3)
+    docs = documents(spark, [(no, dialect(0, no), f"l{no}", None) for no in range(2_500)])
+    judged = judge_quality(docs, fit_references(docs, min_docs=1))
+    assert judged.where("kept AND nearest_lang = lang AND word_distance < 0.01").count() == 2_500
+
+
+def test_unnamed_texts_form_a_reference_only_when_alone(spark):
+    unnamed = [(100 + no, dialect(no, 0), None, None) for no in range(40)]
+    for rows, languages in ((unnamed, [None]), (unnamed + CLEAN, ["de", "en"]), ([], [])):
+        assert [reference.lang for reference in fit_references(documents(spark, rows))] == languages
