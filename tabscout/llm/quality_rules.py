@@ -2,7 +2,7 @@
 
 A text's histograms of character classes and of common words are compared with each language's reference by
 Jensen-Shannon distance. Judging is a single pass of built-in expressions. The references of the commonest languages
-are part of its plan, and those of any others are joined by ``lang``.
+are part of its plan, so they need no shuffle, and those of any others are joined by ``lang``.
 """
 
 import json
@@ -271,7 +271,8 @@ def _nearest_reference(text: Column, words: Column, references: References, rule
     vocabulary = sorted({word for reference in references for word in reference.words})
 
     def is_common(word: Column) -> Column:
-        return word.isin(vocabulary) | F.array_contains(F.get("own", 0).words, word)
+        is_shared = word.isin(vocabulary)
+        return is_shared | F.array_contains(F.get("own", 0).words, word) if references.rare else is_shared
 
     judge_words = F.col("has_reference") & (F.size(words) >= max(rules.min_words_for_common_words, 1))
     histograms = F.struct(
