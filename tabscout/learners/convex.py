@@ -323,7 +323,7 @@ def _newton(problem: Problem, model: Record, penalty: _Penalty, shape: tuple) ->
 
 
 def _newton_direction(model: Record, penalty: _Penalty, point: _Point) -> Solver[_Question, np.ndarray]:
-    """Conjugate gradients, until a tenth of the residual is left. The Hessian as preconditioner leaves none."""
+    """Conjugate gradients until a tenth of the residual is left, unless the preconditioner is the Hessian itself."""
     direction, residual = np.zeros_like(point.weights), -point.slope
     search = point.rescale(residual)
     if model["few_machines"] and len(search) == len(penalty.leading):
