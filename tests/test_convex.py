@@ -67,3 +67,11 @@ def test_one_block_and_many_reach_the_optimum_that_mllib_does(spark, monkeypatch
     for block_rows in (900, 300):
         monkeypatch.setattr(sets, "BLOCK_ROWS", block_rows)
         assert scores_of(Models.fit(learner, training), training.rows)[0][:, 0] == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_sums_that_a_pass_sends_do_not_grow_with_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sets, "BLOCK_ROWS", 2)
+    (blocks,) = as_sets(spark, [Case(X, RADIUS)] * 6).in_blocks(lambda facts: 1)
+    n_sums = blocks.table.selectExpr("spark_partition_id()", "set_id").distinct().count()
+    assert n_sums < 8 * spark.sparkContext.defaultParallelism + 6
+    assert blocks.table.selectExpr("sum(size(y))").first()[0] == 6 * len(X)
