@@ -79,3 +79,15 @@ def test_cuts_keep_their_ranks_through_every_tier_of_merging(spark, monkeypatch)
     for column, found in zip(np.sort(x, axis=0).T, many):
         assert not found.exact
         assert_cut_at_quantiles(column, found.values)
+
+
+@pytest.mark.parametrize("level_cells", [2**20, 5_000])
+def test_a_level_across_blocks_takes_one_job_however_wide_it_is(spark, monkeypatch, level_cells):
+    training = as_sets(spark, [Case(X, y, n) for n, y in TARGETS.items()])
+    learner = BRIEF._replace(params=BRIEF.params | {"rounds": 8})
+    from_one_block = sorted(Models.fit(learner, training).table.collect())
+    monkeypatch.setattr(sets, "BLOCK_ROWS", 200)
+    monkeypatch.setattr("tabscout.learners.boosting.LEVEL_CELLS", level_cells)
+    monkeypatch.setattr("tabscout.learners.boosting.ROUNDS_PER_CHECKPOINT", 3)
+    models, n_jobs = counting_jobs(spark, lambda: Models.fit(learner, training))
+    assert n_jobs < 8 * 3 + 20 and sorted(models.table.collect()) == from_one_block
