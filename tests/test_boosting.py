@@ -6,7 +6,7 @@ import pytest
 from tabscout.learners import cuts, sets
 from tabscout.learners.models import Models
 from tabscout.learners.pools import Learner
-from tabscout.learners.recommender import out_of_fold_scores
+from tabscout.learners.recommender import Recommender, fit_and_evaluate, held_out_quality, out_of_fold_scores
 from tabscout.plans.archive import read_archive
 from tabscout.runtime import materialize
 from tests.support import counting_jobs
@@ -91,3 +91,13 @@ def test_a_level_across_blocks_takes_one_job_however_wide_it_is(spark, monkeypat
     monkeypatch.setattr("tabscout.learners.boosting.ROUNDS_PER_CHECKPOINT", 3)
     models, n_jobs = counting_jobs(spark, lambda: Models.fit(learner, training))
     assert n_jobs < 8 * 3 + 20 and sorted(models.table.collect()) == from_one_block
+
+
+def test_the_final_rankers_share_their_passes_with_those_of_the_folds(spark, odd_dir, monkeypatch):
+    runs, learner = materialize(read_archive(spark, odd_dir)), BRIEF._replace(params=BRIEF.params | {"min_rows": 1})
+    alone, quality, fit, fits = Recommender.fit(runs, learner), held_out_quality(runs, learner), Models.fit, []
+    monkeypatch.setattr(Models, "fit", lambda *given: fits.append(given) or fit(*given))
+    together = fit_and_evaluate(runs, learner)
+    assert len(fits) == 1 and together.metrics == quality and together.rankers
+    for mode, ranker in alone.rankers.items():
+        assert together.rankers[mode].table.drop("part").collect() == ranker.table.drop("part").collect()
