@@ -98,12 +98,6 @@ class Corpus:
             return rows.join(F.broadcast(lookup), "dataset_id", how)
         return self._salted(rows).join(self.hot.replicated(lookup), ["dataset_id", SALT], how)
 
-    def attach_by_column(self, cells: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
-        """Like ``attach``, for facts about each cell's own column. ``spread_by`` should vary within a column."""
-        if self.column_bound <= MAX_BROADCAST_COLUMNS:
-            return cells.join(F.broadcast(lookup), COLUMN)
-        return self.hot.join(cells, lookup, COLUMN, spread_by)
-
     def only(self, datasets: DataFrame) -> Self:
         """The datasets that occur in ``datasets``, which has at most one row for each dataset of the corpus."""
         ids = datasets.select("dataset_id")

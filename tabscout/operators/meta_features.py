@@ -5,7 +5,8 @@ Statistics of numbers see gaps as filled with the column's mean, and are 0 witho
 Every function returns one row per dataset that has a varying feature.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,12 +18,15 @@ from tabscout.operators.corpus import COLUMN, Corpus, is_feature, is_numeric, la
 from tabscout.operators.covariance import covariance_summary
 from tabscout.operators.ordering import with_running_total
 from tabscout.operators.shallow_tree import bin_of, importance_variance, quantile_cuts
-from tabscout.runtime import concurrently, materialize
+from tabscout.operators.skew import HotKeys
+from tabscout.runtime import concurrently, materialize, task_count
 from tabscout.settings import META_FEATURES, TOLERANCE
 
 OUTLIER_DEVIATIONS = 3.0
 # For entropy, values that agree to four decimal places are one value.
 ENTROPY_STEPS = 10_000
+# A task counts and sorts the values of about so many rows, which it can do without spilling.
+ROWS_PER_TASK = 2**17
 
 
 def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
@@ -34,8 +38,8 @@ def describe(corpus: Corpus, with_tree: bool = True) -> DataFrame:
     entropy and cuts all come from one pass over those counts, so they are never stored.
     """
     concurrently(corpus.spark, [lambda: corpus.stats, lambda: corpus.hot])
-    cells = _with_deviations(_counted_values(corpus, ranked=with_tree))
-    measured = _with_entropy(cells, _power_sums(), quantile_cuts() if with_tree else {})
+    cuts = quantile_cuts() if with_tree else {}
+    measured = _measured(corpus, lambda cells: _with_entropy(_with_deviations(cells), _power_sums(), cuts), with_tree)
     profiles = materialize(_summarised(corpus, measured, *_mean_moments(), _mean_entropy(), *_layout(with_tree)))
     rows = materialize(_laid_out(corpus, profiles))
 
@@ -77,7 +81,7 @@ def covariation(corpus: Corpus) -> DataFrame:
 
 def importance_spread(corpus: Corpus) -> DataFrame:
     """``shape`` with the variance of a shallow tree's feature importances."""
-    cuts = _counted_values(corpus, ranked=True).groupBy(COLUMN).agg(*_aliased(quantile_cuts()))
+    cuts = _measured(corpus, lambda cells: cells.groupBy(COLUMN).agg(*_aliased(quantile_cuts())), ranked=True)
     profiles = materialize(_summarised(corpus, cuts, *_layout(with_cuts=True)))
     rows = materialize(_laid_out(corpus, profiles).drop("x"))
     return _beside(profiles, importance_variance(corpus, rows, materialize(label_summary(rows))))
@@ -100,19 +104,29 @@ def _numeric_features(corpus: Corpus) -> DataFrame:
 
 
 def _single_values(corpus: Corpus) -> DataFrame:
-    """Like ``_counted_values``, with a row for every cell."""
+    """Like the counts of ``_measured``, with a row for every cell."""
     return corpus.numbers_of(_numeric_features(corpus)).withColumn("copies", F.lit(1))
 
 
-def _counted_values(corpus: Corpus, ranked: bool) -> DataFrame:
-    """The ``copies`` of each ``value`` of the numeric features, beside their ``column_stats``.
+def _measured(corpus: Corpus, measure: Callable[[DataFrame], DataFrame], ranked: bool) -> DataFrame:
+    """Each numeric feature's ``measure`` of the ``copies`` of each ``value``, which have its ``column_stats`` beside.
 
-    If ``ranked``, ``before`` counts the column's smaller values.
+    If ``ranked``, ``before`` counts the column's smaller values. Ordinary datasets' cells are shuffled once, by column
+    and before anything is added to them, and all later steps reuse that. Only hot datasets' columns are split further.
     """
-    counts = corpus.numbers().groupBy(*COLUMN, "value").agg(F.count("*").alias("copies"))
-    if ranked:
-        counts = with_running_total(counts, COLUMN, ["value"], "copies", corpus.hot)
-    return corpus.attach_by_column(counts, _numeric_features(corpus), "value")
+    hot, cells, features = corpus.hot, corpus.numbers(), _numeric_features(corpus)
+
+    def counted(own: DataFrame, split: HotKeys) -> DataFrame:
+        counts = own.groupBy(*COLUMN, "value").agg(F.count("*").alias("copies"))
+        return with_running_total(counts, COLUMN, ["value"], "copies", split) if ranked else counts
+
+    n_tasks = max(task_count(corpus.spark), math.ceil(hot.total / ROWS_PER_TASK))
+    ordinary = (cells.where(~hot.is_hot()) if hot else cells).repartition(n_tasks, *COLUMN)
+    measured = measure(counted(ordinary, HotKeys(hot.key, {})).join(features.hint("merge"), COLUMN))
+    if not hot:
+        return measured
+    few_features = F.broadcast(features.where(hot.is_hot()))
+    return measured.union(measure(counted(cells.where(hot.is_hot()), hot).join(few_features, COLUMN)))
 
 
 def _summarised(corpus: Corpus, measured: DataFrame | None, *aggregates: Column) -> DataFrame:

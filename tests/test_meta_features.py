@@ -80,6 +80,16 @@ def test_describing_a_corpus_takes_few_jobs(spark, small_dir):
     assert n_jobs < 35
 
 
+def test_values_are_counted_and_measured_where_their_column_is(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr("tabscout.operators.corpus.MAX_BROADCAST_COLUMNS", 0)
+    stored = []
+    monkeypatch.setattr(meta_features, "materialize", lambda frame: stored.append(frame) or materialize(frame))
+    profiling.corpus_meta_features(spark, odd_dir)
+    stored[0].explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(key in line for line in shuffles for key in ("value#", "at_mean#", "_salt#"))
+
+
 class TestWithHotKeysAndNoBroadcast:
     def test_corpus_meta_features(self, spark, odd_dir, request):
         plain = sorted(profiling.meta_importance_variance(spark, odd_dir).collect())
