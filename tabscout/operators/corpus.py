@@ -176,6 +176,14 @@ class Corpus:
         renumbered = F.row_number().over(Window.partitionBy("dataset_id").orderBy(order)) - 1
         return replace(self, columns=columns.select(self.columns.columns).withColumn("col_no", renumbered), rows=rows)
 
+    def targets_only(self) -> Self:
+        """The corpus without its features, computed once, so that steps on the labels don't each move whole rows."""
+        columns = self.columns.where("is_target")
+        targets = type(self)(columns, self.rows, columns.count())
+        labels = materialize(targets.with_labels().select("dataset_id", "row_id", *LABEL))
+        rows = labels.withColumns({"nums": F.array("label_number"), "txts": F.array("label_text")}).drop(*LABEL)
+        return replace(targets, columns=columns.withColumn("col_no", F.lit(0)), rows=rows)
+
     def _salted(self, rows: DataFrame) -> DataFrame:
         return rows if SALT in rows.columns else self.hot.salted(rows, "row_id")
 

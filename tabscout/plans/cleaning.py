@@ -48,7 +48,7 @@ def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the classes of every classification dataset from 0, and write the mapping that undoes it."""
-    corpus = read_corpus(spark, data_dir)
+    corpus = read_corpus(spark, data_dir).targets_only()
     indexes = Store(spark, output_dir).write("class_labels", cleaning.class_indexes(corpus))
     return cleaning.encode_labels(corpus, indexes).select("row_id", "dataset_id", "class_index", "n_classes")
 

@@ -31,6 +31,11 @@ def test_only_the_needed_kind_of_cell_is_read(spark, odd_dir, capsys, job, unrea
     assert scans and not any(unread in scan for scan in scans)
 
 
+def test_labels_are_encoded_without_moving_the_features_again(spark, odd_dir, capsys):
+    encoded = cleaning.label_encode(spark, odd_dir)
+    assert "cells" not in plan_of(encoded, capsys) and not encoded.isEmpty()
+
+
 def test_only_a_scan_with_few_row_groups_is_spread(spark, tmp_path, capsys):
     cores = spark.sparkContext.defaultParallelism
     for name, n_files in (("one", 1), ("many", cores)):
