@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tabscout.learners import cuts, sets
+from tabscout.learners import boosting, cuts, sets
 from tabscout.learners.models import Models
 from tabscout.learners.pools import Learner
 from tabscout.learners.recommender import Recommender, fit_and_evaluate, held_out_quality, out_of_fold_scores
@@ -101,3 +101,34 @@ def test_the_final_rankers_share_their_passes_with_those_of_the_folds(spark, odd
     assert len(fits) == 1 and together.metrics == quality and together.rankers
     for mode, ranker in alone.rankers.items():
         assert together.rankers[mode].table.drop("part").collect() == ranker.table.drop("part").collect()
+
+
+def small_block(set_id: int, n_classes: int, settings: boosting.Settings) -> dict:
+    rows = slice(40 * set_id, 40 * set_id + (1, 2, 30, 75)[set_id % 4])
+    x = np.column_stack([X[rows, : 1 + set_id % 3].round(1), np.arange(900)[rows] % 4 - 1])
+    facts = sets.Facts(len(x), n_classes, x.shape[1] - 1, (3,), seed=set_id % 2)
+    bins = [{"values": np.unique(column), "exact": True} for column in x.T[:-1]]
+    block = {"set_id": set_id, "row_id": np.arange(900)[rows], "x": x.ravel(), "y": TARGETS[n_classes][rows]}
+    block |= {"centre": 1.0, "scale": 0.5, "bins": bins}
+    return block | {"booster": boosting._Booster.of(block, facts, settings, False)}
+
+
+@pytest.mark.parametrize("limits", [{}, {"min_rows": 9}, {"row_share": 0.7, "feature_share": 0.6, "min_weight": 1}])
+def test_small_sets_share_their_steps_and_get_the_models_that_they_get_alone(spark, monkeypatch, limits):
+    settings, ledger = boosting.Settings(12, 4, 0.3, **limits), sets.Ledger(spark)
+    blocks = [small_block(set_id, list(TARGETS)[set_id // 7], settings) for set_id in range(21)]
+    alone = {block["set_id"]: boosting._fit_batch([block], ledger)[0] for block in blocks}
+    steps, grow = [], boosting._Round.grow
+    monkeypatch.setattr(boosting._Round, "grow", lambda *given: steps.append(1) or grow(*given))
+    batches = boosting._batches({block["set_id"]: block["booster"].facts for block in blocks}, settings.depth)
+    found = {own["set_id"]: own for ids in batches for own in boosting._fit_batch([blocks[no] for no in ids], ledger)}
+    assert len(steps) <= len(TARGETS) * 12 * 4 and found.keys() == alone.keys()
+    for set_id, model in alone.items():
+        np.testing.assert_equal(found[set_id], model)
+
+
+def test_a_set_that_fails_does_not_stop_the_others_of_its_batch(spark):
+    blocks, ledger = [small_block(set_id, 0, boosting.Settings(3, 2, 0.3)) for set_id in range(4)], sets.Ledger(spark)
+    blocks[2]["x"][0] = np.inf
+    assert [model["set_id"] for model in boosting._fit_batch(blocks, ledger)] == [0, 1, 3]
+    assert list(ledger.errors) == [2] and all(ledger.seconds(set_id) > 0 for set_id in range(4))
