@@ -1,9 +1,12 @@
 """Boosting against a plain booster, across blocks, and on cuts that follow ranks."""
 
+import pickle
+from itertools import permutations
+
 import numpy as np
 import pytest
 
-from tabscout.learners import boosting, cuts, sets
+from tabscout.learners import boosting, cuts, objectives, sets
 from tabscout.learners.models import Models
 from tabscout.learners.pools import Learner
 from tabscout.learners.recommender import Recommender, fit_and_evaluate, held_out_quality, out_of_fold_scores
@@ -132,3 +135,53 @@ def test_a_set_that_fails_does_not_stop_the_others_of_its_batch(spark):
     blocks[2]["x"][0] = np.inf
     assert [model["set_id"] for model in boosting._fit_batch(blocks, ledger)] == [0, 1, 3]
     assert list(ledger.errors) == [2] and all(ledger.seconds(set_id) > 0 for set_id in range(4))
+
+
+def test_ranking_gradients_are_those_of_every_pair_of_a_group():
+    random = np.random.default_rng(0)
+    group = np.arange(40).repeat(random.integers(1, 9, 40))
+    grade, scores = random.integers(1, 4, len(group)) * 1.0, random.normal(size=len(group)).round()
+    expected = np.zeros((2, len(group)))
+    for rows in (np.flatnonzero(group == own) for own in range(40)):
+        discounts = 1 / np.log2(2 + np.arange(len(rows)))
+        ideal = np.sort(grade[rows] - grade[rows].min())[::-1] @ discounts
+        discount = dict(zip(sorted(rows, key=lambda row: -scores[row]), discounts))
+        for better, worse in (pair for pair in permutations(rows, 2) if grade[pair[0]] > grade[pair[1]]):
+            wrong = 1 / (1 + np.exp(scores[better] - scores[worse]))
+            pull = wrong * (grade[better] - grade[worse]) / ideal * abs(discount[better] - discount[worse])
+            expected[:, [better, worse]] += [[-pull, pull], [2 * pull * (1 - wrong)] * 2]
+    assert np.array(objectives.derivatives(grade, 0, group)(scores[None])) == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_ranking_block_keeps_a_group_s_features_once_and_gives_the_same_trees(monkeypatch):
+    random, group = np.random.default_rng(0), np.arange(500).repeat(8)
+    x = np.column_stack([random.integers(0, 200, (500, 16))[group], random.integers(0, 7, (4000, 4))]) * 1.0
+    block = {"set_id": 0, "row_id": np.arange(4000), "group": group, "x": x.ravel()}
+    block["y"] = (x[:, 0] // 50 + x[:, -1]) % 6
+    block["bins"] = [{"values": np.unique(column), "exact": True} for column in x.T[:-1]]
+    booster = boosting._Booster.of(block, sets.Facts(4000, 0, 19, (7,)), boosting.Settings(4, 5, 0.3, 0.9), True)
+    assert len(pickle.dumps(booster.binned(block))) < 32 * len(x)
+    monkeypatch.setattr(boosting, "ROWS_PER_SCAN", 1)
+    (found,) = boosting._fit_block(booster, block, lambda: None)
+    monkeypatch.setattr(boosting, "ROWS_PER_SCAN", 10_000)
+    monkeypatch.setattr(boosting._Rows, "next_histograms", boosting._Rows.histograms)
+    np.testing.assert_equal(found, next(boosting._fit_block(booster, block, lambda: None)))
+    assert {0, 19} <= set(found["column"][found["child"] >= 0])
+
+
+def test_sets_in_several_lanes_get_the_models_of_single_blocks(spark, monkeypatch):
+    training = as_sets(spark, [Case(X[start:], y[start:], n) for start in (0, 200, 400) for n, y in TARGETS.items()])
+    learner = BRIEF._replace(params=BRIEF.params | {"rounds": 2})
+    from_one_block = sorted(Models.fit(learner, training).table.collect())
+    lanes, fit_lane = [], boosting._fit_across_blocks
+    monkeypatch.setattr(sets, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(boosting, "_fit_across_blocks", lambda *given: lanes.append(1) or fit_lane(*given))
+    assert sorted(Models.fit(learner, training).table.collect()) == from_one_block and len(lanes) == 2
+
+
+def test_histograms_travel_in_half_their_bytes_and_arrive_exactly():
+    sums = np.random.default_rng(0).integers(-(2**30), 2**30, (3, 4, 500)) / 2.0**20
+    sums[0], sums[1:, 2, 7] = np.arange(500), (-(2.0**30) - 2.0**-20, 2.0**11)
+    packed = boosting._packed(sums)
+    assert sum(own.nbytes for own in packed) < 0.51 * sums.nbytes
+    assert np.array_equal(boosting._unpacked(0, packed)[1], sums)
