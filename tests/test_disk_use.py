@@ -4,13 +4,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from tabscout.learners import boosting, forest, sets
-from tabscout.learners.models import Models
+from tabscout.learners.models import Models, fit_and_score
 from tabscout.learners.pools import Learner
-from tests.training_sets import RADIUS, Case, X, as_sets
+from tests.training_sets import RADIUS, TARGETS, Case, X, as_sets, coded_rows, scores_of
 
 
 def shuffle_files(spark: SparkSession) -> set[Path]:
@@ -47,3 +48,22 @@ def test_a_booster_keeps_one_stored_copy_of_its_blocks_and_leaves_none(spark, mo
     monkeypatch.setattr(boosting, "_grow_round", lambda *given: kept.append(on_disk()) or grow(*given))
     Models.fit(Learner("boosting", "boosting", {"rounds": 8, "depth": 1, "rate": 0.3}), training)
     assert len(stored) == 3 and max(kept) == 1 and not on_disk()
+
+
+@pytest.mark.parametrize(("node_rows", "levels"), [(1_000, 12), (350, 12), (250, 1)])
+def test_forests_that_vote_as_they_grow_score_the_same_without_being_stored(spark, monkeypatch, node_rows, levels):
+    coded, learner = np.column_stack([X, np.arange(900) % 5 - 1]), Learner("forest", "forest", {"trees": 3})
+    cases = [Case(coded[:700], y[:700], n, (4,)) for n, y in ((0, RADIUS), (3, TARGETS[3]), (2, X[:, 0] > 2))]
+    training, unseen = as_sets(spark, cases), coded_rows(spark, [coded[700:], coded[899:], coded[800:]])
+    monkeypatch.setattr(forest, "NODE_ROWS", node_rows)
+    monkeypatch.setattr(forest, "LEVELS_PER_TIER", levels)
+    monkeypatch.setattr(sets, "BLOCK_ROWS", 300)
+    learner = learner._replace(params=learner.params | {"depth": 2}) if levels == 1 else learner
+    expected = np.concatenate([own.ravel() for own in scores_of(Models.fit(learner, training), unseen)])
+    stored, frame_type, ledgers = [], type(unseen), (sets.Ledger(spark), sets.Ledger(spark))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: stored.extend(frame.columns) or checkpoint(frame))
+    monkeypatch.setattr(forest, "WAVE_ENTRIES", 4_000 if levels > 1 else 8_000)
+    found = [score for row in sorted(fit_and_score(learner, training, unseen, *ledgers).collect()) for score in row[2]]
+    assert found == pytest.approx(expected, abs=1e-12) and ("threshold" in stored) == (levels == 1)
+    assert all(own.seconds(set_id) > 0 and not own.errors for own in ledgers for set_id in training.facts)
