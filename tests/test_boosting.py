@@ -1,6 +1,7 @@
 """Boosting against a plain booster, across blocks, and on cuts that follow ranks."""
 
 import pickle
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -185,3 +186,19 @@ def test_histograms_travel_in_half_their_bytes_and_arrive_exactly():
     packed = boosting._packed(sums)
     assert sum(own.nbytes for own in packed) < 0.51 * sums.nbytes
     assert np.array_equal(boosting._unpacked(0, packed)[1], sums)
+
+
+def test_a_full_block_of_many_classes_is_counted_exactly_without_a_copy_of_its_gradients_per_column():
+    x = np.random.default_rng(0).integers(0, 50, (sets.BLOCK_ROWS, 16)) * (np.arange(16.0) > 0) * 1.0
+    block = {"set_id": 0, "row_id": np.arange(len(x)), "x": x.ravel(), "y": x[:, 1] % 8}
+    block["bins"] = [{"values": np.unique(column), "exact": True} for column in x.T]
+    booster = boosting._Booster.of(block, sets.Facts(len(x), 8, 16), boosting.Settings(1, 1, 0.3), False)
+    rows, current = boosting._Rows(booster, booster.binned(block)), booster.new_round(0)
+    rows.start(0)
+    tracemalloc.start()
+    try:
+        counted, peak = rows.counted(current), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_equal(current.open_cells(counted), rows.histograms(current))
+    assert peak < 8 * rows.pulls.nbytes

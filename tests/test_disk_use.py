@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tabscout.learners import boosting, forest, sets
 from tabscout.learners.models import Models, fit_and_score
 from tabscout.learners.pools import Learner
+from tabscout.learners.stacking import Stack, stacked_scores
 from tests.training_sets import RADIUS, TARGETS, Case, X, as_sets, coded_rows, scores_of
 
 
@@ -67,3 +68,13 @@ def test_forests_that_vote_as_they_grow_score_the_same_without_being_stored(spar
     found = [score for row in sorted(fit_and_score(learner, training, unseen, *ledgers).collect()) for score in row[2]]
     assert found == pytest.approx(expected, abs=1e-12) and ("threshold" in stored) == (levels == 1)
     assert all(own.seconds(set_id) > 0 and not own.errors for own in ledgers for set_id in training.facts)
+
+
+def test_a_stack_that_is_only_evaluated_scores_the_same_without_storing_its_forests(spark, monkeypatch):
+    training, unseen = as_sets(spark, [Case(X[:700], TARGETS[3][:700], 3)]), coded_rows(spark, [X[700:]])
+    members = [Learner("forest", "forest", {"trees": 5, "balanced": True})]
+    (expected,) = scores_of(Stack.fit(training, members, 2), unseen)
+    stored, checkpoint = [], type(unseen).checkpoint
+    monkeypatch.setattr(type(unseen), "checkpoint", lambda frame: stored.extend(frame.columns) or checkpoint(frame))
+    found = np.array([row.scores for row in sorted(stacked_scores(training, unseen, members, 2).collect())])
+    assert found == pytest.approx(expected, abs=1e-12) and "threshold" not in stored
