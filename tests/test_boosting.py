@@ -11,6 +11,7 @@ from tabscout.learners import boosting, cuts, objectives, sets
 from tabscout.learners.models import Models
 from tabscout.learners.pools import Learner
 from tabscout.learners.recommender import Recommender, fit_and_evaluate, held_out_quality, out_of_fold_scores
+from tabscout.operators.records import records
 from tabscout.plans.archive import read_archive
 from tabscout.runtime import materialize
 from tests.support import counting_jobs
@@ -202,3 +203,17 @@ def test_a_full_block_of_many_classes_is_counted_exactly_without_a_copy_of_its_g
         tracemalloc.stop()
     np.testing.assert_equal(current.open_cells(counted), rows.histograms(current))
     assert peak < 8 * rows.pulls.nbytes
+
+
+def test_sets_of_one_block_find_the_same_bins_in_their_own_task(spark):
+    noise = np.random.default_rng(0).normal(size=5_000)
+    cases = [Case(np.column_stack([noise, noise.round(2), noise.round()]), 1e6 + noise), Case(X, RADIUS)]
+    cases += [Case(X[:4], np.array([-2.0, 0, 0, 2]) * 2.0**power) for power in range(-20, 20)]
+    training = as_sets(spark, [*cases, Case(X[:9], np.full(9, 0.1))])
+    (blocks,) = training.in_blocks(boosting.row_cells)
+    merged = {own["set_id"]: own for own in records(cuts.find_bins(blocks, "set_id").toArrow())}
+    for block in records(blocks.table.toArrow()):
+        found = cuts.block_bins(block, 3)
+        found["bins"] = [own | {"column": no, "values": list(own["values"])} for no, own in enumerate(found["bins"])]
+        assert found == {name: merged[block["set_id"]][name] for name in found}
+    assert counting_jobs(spark, lambda: Models.fit(BRIEF, training))[1] <= 8
