@@ -217,3 +217,20 @@ def test_sets_of_one_block_find_the_same_bins_in_their_own_task(spark):
         found["bins"] = [own | {"column": no, "values": list(own["values"])} for no, own in enumerate(found["bins"])]
         assert found == {name: merged[block["set_id"]][name] for name in found}
     assert counting_jobs(spark, lambda: Models.fit(BRIEF, training))[1] <= 8
+
+
+def test_a_round_counts_only_the_columns_that_it_drew_and_grows_the_same_trees(monkeypatch):
+    block = small_block(11, 3, boosting.Settings(12, 4, 0.3, feature_share=0.3))
+    booster, new_round = block["booster"], boosting._Booster.new_round
+    rows = boosting._Rows(booster, booster.binned(block))
+    rows.start(0)
+    assert rows.counted(booster.new_round(0))[0, 0].sum() <= 2 * len(block["y"])
+    (found,) = boosting._fit_block(booster, block, lambda: None)
+
+    def with_all_columns(*given):
+        current = new_round(*given)
+        current.columns = list(range(booster.slots.n_columns))
+        return current
+
+    monkeypatch.setattr(boosting._Booster, "new_round", with_all_columns)
+    np.testing.assert_equal(found, next(boosting._fit_block(booster, block, lambda: None)))
