@@ -234,3 +234,19 @@ def test_a_round_counts_only_the_columns_that_it_drew_and_grows_the_same_trees(m
 
     monkeypatch.setattr(boosting._Booster, "new_round", with_all_columns)
     np.testing.assert_equal(found, next(boosting._fit_block(booster, block, lambda: None)))
+
+
+@pytest.mark.parametrize("depth", [1, 4, 5, 6, 7])
+@pytest.mark.parametrize("n_classes", TARGETS)
+def test_many_rows_get_the_same_scores_without_walking_shallow_trees(monkeypatch, n_classes, depth):
+    x = np.column_stack([X, (TARGETS[3] + np.arange(900) % 3) % 5 - 1])
+    block = {"set_id": 0, "row_id": np.arange(900), "x": x.ravel(), "y": TARGETS[n_classes]}
+    facts, settings = sets.Facts(900, n_classes, 3, (4,)), boosting.Settings(12, depth, 0.3)
+    booster = boosting._Booster.of(block | cuts.block_bins(block, 3), facts, settings, False)
+    (model,) = boosting._fit_block(booster, block, lambda: None)
+    edges = np.array([np.nan, np.inf, -np.inf, *model["threshold"]])
+    x = np.vstack([x, edges[:, None].repeat(4, axis=1)])
+    walked = np.vstack([boosting.score(model, x[start : start + 100]) for start in range(0, len(x), 100)])
+    if depth <= 6:
+        monkeypatch.setattr("tabscout.learners.trees.walk", None)
+    assert np.array_equal(boosting.score(model, x), walked)
