@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tabscout.learners import explanation
 from tabscout.learners.explanation import explain
 from tabscout.learners.models import Models
 from tabscout.learners.recommender import RANKING_FEATURES, Recommender, held_out_quality, out_of_fold_scores
@@ -241,3 +242,19 @@ def test_an_additive_ranker_is_explained_exactly(spark, odd_dir, recommender):
     found = {row.feature: row.contribution for row in explain(additive, described, count=20).collect()}
     moved = {"meta_n_samples": -(background[:, 0] <= -0.3).mean(), "model_id": 2 * (background[:, 16] <= 3.5).mean()}
     assert found == dict.fromkeys(RANKING_FEATURES, 0.0) | moved
+
+
+def test_a_dataset_is_explained_alike_in_any_company_without_a_row_per_step(spark, medium_dir, recommender, capsys):
+    described = read_table(spark, medium_dir, "meta_records")
+    found = explain(recommender, described)
+    found.explain()
+    assert "taken" not in capsys.readouterr().out
+    first = sorted(found.collect())[:5]
+    assert sorted(explain(recommender, described.where(F.col("dataset_id") == first[0].dataset_id)).collect()) == first
+
+
+def test_features_share_an_interaction_evenly_in_every_chunk_of_rows():
+    x = np.random.default_rng(0).normal(size=(explanation.ROWS_PER_STEP + 9, 4))
+    found = explanation._shares(np.zeros((2, 4)), lambda rows: 7 + rows[:, [0]] * rows[:, [1]] + rows[:, [2]], x)
+    half = x[:, 0] * x[:, 1] / 2
+    assert found[:, :3] == pytest.approx(np.column_stack([half, half, x[:, 2]])) and (found[:, 3:] == [0, 7]).all()
