@@ -1,10 +1,38 @@
 """Steps and tasks wait only for what they need."""
 
 import socket
+from threading import Event
 from unittest.mock import Mock, call
 
+import pytest
+
 from tabscout import runtime
-from tabscout.operators import records
+from tabscout.operators import quality, records
+from tabscout.plans import recommending
+
+PATIENCE_SECONDS = 600
+
+
+@pytest.fixture
+def train_until(recommender, monkeypatch):
+    """Make a module's training last until the step ``name`` of ``owner`` is done, and fail if that waits for it."""
+
+    def arrange(module, owner, name):
+        step, done = getattr(owner, name), Event()
+
+        def noted(*args, **options):
+            result = step(*args, **options)
+            done.set()
+            return result
+
+        def train(*_):
+            assert done.wait(PATIENCE_SECONDS), f"{name} waits for the recommender"
+            return recommender
+
+        monkeypatch.setattr(owner, name, noted)
+        monkeypatch.setattr(module, "saved_recommender", train)
+
+    return arrange
 
 
 def test_a_kernel_turns_off_tcp_delays_before_it_reads_its_input(monkeypatch):
@@ -16,3 +44,13 @@ def test_a_kernel_turns_off_tcp_delays_before_it_reads_its_input(monkeypatch):
         rows, options = records._run(lambda rows: (rows, list(tcp.setsockopt.mock_calls)), [1, 2])
     assert rows == [1, 2]
     assert options == [call(socket.IPPROTO_TCP, option, True) for option in (socket.TCP_NODELAY, socket.TCP_QUICKACK)]
+
+
+def test_an_action_s_error_is_raised_even_if_nobody_waited_for_it(spark):
+    with pytest.raises(ZeroDivisionError), runtime.meanwhile(spark, lambda: 1 / 0):
+        pass
+
+
+def test_a_table_is_summarised_while_the_recommender_is_trained(spark, odd_dir, train_until):
+    train_until(recommending, quality, "summary")
+    assert not recommending.recommend_for_table(spark, odd_dir).isEmpty()
