@@ -7,8 +7,9 @@ from unittest.mock import Mock, call
 import pytest
 
 from tabscout import runtime
-from tabscout.operators import quality, records
+from tabscout.operators import meta_features, quality, records
 from tabscout.plans import recommending
+from tabscout.streaming import jobs
 
 PATIENCE_SECONDS = 600
 
@@ -54,3 +55,9 @@ def test_an_action_s_error_is_raised_even_if_nobody_waited_for_it(spark):
 def test_a_table_is_summarised_while_the_recommender_is_trained(spark, odd_dir, train_until):
     train_until(recommending, quality, "summary")
     assert not recommending.recommend_for_table(spark, odd_dir).isEmpty()
+
+
+def test_requests_are_described_while_the_recommender_is_trained(spark, small_dir, train_until):
+    train_until(jobs, meta_features, "describe")
+    answered = jobs.recommend_request_stream(spark, small_dir).where("status = 'ok'").collect()
+    assert answered and all(row.best_model for row in answered)
