@@ -8,8 +8,9 @@ import pytest
 
 from tabscout import runtime
 from tabscout.operators import meta_features, quality, records
-from tabscout.plans import recommending
+from tabscout.plans import recommending, upload_analysis
 from tabscout.streaming import jobs
+from tests.support import at, write_table
 
 PATIENCE_SECONDS = 600
 
@@ -61,3 +62,10 @@ def test_requests_are_described_while_the_recommender_is_trained(spark, small_di
     train_until(jobs, meta_features, "describe")
     answered = jobs.recommend_request_stream(spark, small_dir).where("status = 'ok'").collect()
     assert answered and all(row.best_model for row in answered)
+
+
+def test_an_upload_s_details_are_written_while_the_recommender_is_trained(spark, train_until, tmp_path):
+    text = "x,y\n" + "".join(f"{no},{no * no}\n" for no in range(10))
+    write_table(tmp_path, "csv_uploads", [(1, 1, at(0), "f", text, "y", "Meta only", 0.2, 1)])
+    train_until(upload_analysis, upload_analysis, "write_details")
+    assert upload_analysis.analyze_uploads(spark, str(tmp_path)).first().recommended
