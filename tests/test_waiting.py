@@ -1,13 +1,14 @@
 """Steps and tasks wait only for what they need."""
 
 import socket
+import time
 from threading import Event
 from unittest.mock import Mock, call
 
 import pytest
 
 from tabscout import runtime
-from tabscout.operators import meta_features, quality, records
+from tabscout.operators import corpus, meta_features, quality, records
 from tabscout.plans import recommending, upload_analysis
 from tabscout.streaming import jobs
 from tests.support import at, write_table
@@ -69,3 +70,19 @@ def test_an_upload_s_details_are_written_while_the_recommender_is_trained(spark,
     write_table(tmp_path, "csv_uploads", [(1, 1, at(0), "f", text, "y", "Meta only", 0.2, 1)])
     train_until(upload_analysis, upload_analysis, "write_details")
     assert upload_analysis.analyze_uploads(spark, str(tmp_path)).first().recommended
+
+
+@pytest.mark.parametrize(
+    ("name", "owner", "scan"),
+    [("hot", corpus.HotKeys, "find"), ("stats", corpus, "column_stats"), ("targets", corpus, "target_summary")],
+)
+def test_concurrent_steps_share_one_scan_of_a_corpus(spark, monkeypatch, name, owner, scan):
+    def slow_scan(*_):
+        time.sleep(1)
+        return spark.range(1)
+
+    monkeypatch.setattr(owner, scan, scans := Mock(side_effect=slow_scan))
+    monkeypatch.setattr(corpus.Corpus, "with_labels", Mock())
+    shared = corpus.Corpus(spark.range(1), spark.range(1), 1)
+    first, *others = runtime.concurrently(spark, [lambda: getattr(shared, name)] * 3)
+    assert scans.call_count == 1 and all(own is first for own in others)
