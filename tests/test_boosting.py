@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tabscout.learners import boosting, cuts, objectives, sets
-from tabscout.learners.models import Models
+from tabscout.learners.models import Models, fit_and_score
 from tabscout.learners.pools import Learner
 from tabscout.learners.recommender import Recommender, fit_and_evaluate, held_out_quality, out_of_fold_scores
 from tabscout.operators.records import records
@@ -250,3 +250,22 @@ def test_many_rows_get_the_same_scores_without_walking_shallow_trees(monkeypatch
     if depth <= 6:
         monkeypatch.setattr("tabscout.learners.trees.walk", None)
     assert np.array_equal(boosting.score(model, x), walked)
+
+
+def test_evaluated_boosters_of_one_block_give_the_same_scores_without_being_stored(spark, monkeypatch):
+    monkeypatch.setattr(sets, "BLOCK_ROWS", 700)
+    sizes = [(0, 60), (0, 80), (2, 70), (3, 600), (0, 900), (2, 50)]
+    cases = [Case(X[:size], TARGETS[n_classes][:size], n_classes) for n_classes, size in sizes]
+    training = as_sets(spark, [*cases, Case(X[:60] + np.inf, RADIUS[:60])])
+    rows = training.rows.where("set_id <> 5 AND row_id > 0")
+    expected = Models.fit(BRIEF, training, sets.Ledger(spark)).score(rows).collect()
+    stored, fitting, scoring = [], sets.Ledger(spark), sets.Ledger(spark)
+
+    def fit(blocks, ledger, original=boosting.fit, **params):
+        stored.extend(blocks.facts)
+        return original(blocks, ledger, **params)
+
+    monkeypatch.setattr(boosting, "fit", fit)
+    assert sorted(fit_and_score(BRIEF, training, rows, fitting, scoring).collect()) == sorted(expected)
+    assert stored == [4] and list(fitting.errors) == [6]
+    assert all(fitting.seconds(set_id) and scoring.seconds(set_id) for set_id in range(5))
